@@ -14,21 +14,28 @@ _FIELD_DIGITS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd":
 
 
 def _shape(date_format: str, year_check: str = "") -> str:
-    """The regular expression for the digits and separators of a format."""
-    unknown = set(re.findall(r"y+|M+|d+|[A-Za-z]", date_format)) - set(_FIELD_DIGITS)
-    if unknown:
-        raise ValueError(f"Date format {date_format!r} may only use the fields {', '.join(_FIELD_DIGITS)}")
+    """The regular expression for the digits and separators of a format, with a group for each field."""
+    fields = re.findall(r"y+|M+|d+|[A-Za-z]", date_format)
+    if not set(fields) <= set(_FIELD_DIGITS) or sorted(field[0] for field in fields) != ["M", "d", "y"]:
+        raise ValueError(f"Date format {date_format!r} must hold yyyy, MM or M, dd or d, and no other letters")
     digits = {**_FIELD_DIGITS, "yyyy": year_check + _FIELD_DIGITS["yyyy"]}
-    return "^" + re.sub(r"y+|M+|d+", lambda field: digits[field[0]], re.escape(date_format)) + r"\z"
+    return "^" + re.sub(r"y+|M+|d+", lambda field: f"({digits[field[0]]})", re.escape(date_format)) + r"\z"
+
+
+def _read_as(text: Column, date_format: str) -> Column:
+    shape, order = _shape(date_format, "(?!0000)"), [field[0] for field in re.findall("y+|M+|d+", date_format)]
+    year_first = "-".join(f"${order.index(field) + 1}" for field in "yMd")
+    iso = text if re.fullmatch("y+-M+-d+", date_format) else F.regexp_replace(text, shape, year_first)
+    return F.when(text.rlike(shape), iso.try_cast("date"))
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The date by the first format that the whole text matches, in the years 1 to 9999, else null.
+    """The date by the first format that reads the whole text as a day in the years 1 to 9999, else null.
 
-    The shape is tested first, because Spark's parser pays for an exception on every mismatch and is
-    lenient under the legacy parser policy.
+    The fields are put in ISO order and cast. Spark's format parser would pay for an exception on every
+    mismatch, and its strictness depends on the session's parser policy.
     """
-    return F.coalesce(*[F.when(text.rlike(_shape(f, "(?!0000)")), F.try_to_date(text, f)) for f in formats])
+    return F.coalesce(*[_read_as(text, date_format) for date_format in formats])
 
 
 def undated_reason(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:

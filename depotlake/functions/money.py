@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Amounts of this magnitude or more are taken for misread values and left out of sums.
 AMOUNT_LIMIT = 1e12
 
+_LOW_BITS = 21
+
 
 def cents(amount: Column) -> Column:
     """An amount in whole cents, ties away from zero; null for null, NaN and implausible magnitudes.
@@ -20,7 +22,7 @@ def cents(amount: Column) -> Column:
     size = F.abs(amount)
     below = F.floor(size * 100)
     nearest = below + (size >= (below + 0.5) / 100).cast("long")
-    return F.when(size < AMOUNT_LIMIT, (nearest * F.signum(amount).cast("long")).cast("decimal(18,0)"))
+    return F.when(size < AMOUNT_LIMIT, nearest * F.signum(amount).cast("long"))
 
 
 def to_amount(total: Column) -> Column:
@@ -33,9 +35,19 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_cents(amount: Column) -> Column:
+    """Aggregate: the sum of whole cents as a decimal, or 0 where there is nothing to add.
+
+    One 64-bit sum could overflow, and a decimal sum is several times slower. The high and the low
+    bits are therefore summed apart, which is safe for hundreds of billions of amounts at the limit.
+    """
+    high, low = F.sum(F.shiftright(amount, _LOW_BITS)), F.sum(amount.bitwiseAND(2**_LOW_BITS - 1))
+    return F.zeroifnull(high.cast("decimal(19,0)") * 2**_LOW_BITS + low).cast("decimal(26,0)")
+
+
 def revenue_cents() -> Column:
     """Aggregate: the exact sum of ``totalprice`` in cents."""
-    return sum_or_zero(cents(F.col("totalprice")))
+    return sum_cents(cents(F.col("totalprice")))
 
 
 def revenue() -> Column:

@@ -1,13 +1,15 @@
 """CSV fields and header names."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A comma and the field after it: quoted as a whole (group 1), or else plain text (group 2).
+# A separator and the field after it: quoted as a whole (group 1), or else plain text (group 2).
 # The quantifiers are possessive so that a very long field cannot overflow the matcher's stack.
-_FIELD = r'(?s),(?:"((?:[^"\\]++|\\.)*+)"(?=,|\z)|([^,]*+))'
+_FIELD = r'(?s){0}(?:"((?:[^"\\]++|\\.)*+)"(?={0}|\z)|([^{0}]*+))'
 
 
 def is_blank(text: Column) -> Column:
@@ -15,15 +17,16 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.ltrim(text) == "")
 
 
-def split_fields(line: Column) -> Column:
-    """All comma-separated fields of one line, however many, with enclosing quotes removed.
+def split_fields(line: Column, separator: str = ",") -> Column:
+    """All fields of one line, however many, with enclosing quotes removed.
 
-    Inside quotes, commas are text and a backslash escapes a quote. A line holds no line feed, so
-    that can stand in for the separating commas. Lines without quotes skip the pattern altogether.
+    Inside quotes, separators are text and a backslash escapes a quote. A line holds no line feed, so
+    that can stand in for the true separators. Lines without quotes skip the pattern altogether.
     """
-    separated = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    literal = re.escape(separator)
+    separated = F.regexp_replace(F.concat(F.lit(separator), line), _FIELD.format(literal), "\n$1$2")
     unescaped = F.replace(F.substr(separated, F.lit(2)), F.lit('\\"'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, literal))
 
 
 def field_at(fields: Column, index: Column) -> Column:

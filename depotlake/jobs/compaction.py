@@ -6,37 +6,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlake.operators.routing import filter_dated
 from depotlake.schema import PARTITION_KEYS
+from depotlake.sources.catalog import Month
 from depotlake.sources.lake import SalesLake
+from depotlake.sources.partitioned import MAX_ROWS_PER_FILE, files_of
+from depotlake.sources.workspace import materialize
 
-# Low enough that a file's share of a month stays well under the table's limit of rows per file.
-TARGET_ROWS_PER_FILE = 750_000
+
+def _file_sizes(lake: SalesLake) -> DataFrame:
+    return filter_dated(lake.locate()).groupBy(*PARTITION_KEYS, "file").agg(F.count("*").alias("lines"))
+
+
+def _by_month(file_sizes: DataFrame) -> DataFrame:
+    return file_sizes.groupBy(*PARTITION_KEYS).agg(F.sum("lines").alias("lines"), F.count("*").alias("files"))
 
 
 def month_files(lake: SalesLake) -> DataFrame:
     """Per month, its ``lines`` and the number of ``files`` that hold them."""
-    per_file = lake.read_keyed().groupBy(*PARTITION_KEYS, F.input_file_name()).count()
-    return per_file.groupBy(*PARTITION_KEYS).agg(F.sum("count").alias("lines"), F.count("*").alias("files"))
+    return _by_month(_file_sizes(lake))
 
 
-def compact_partitions(lake: SalesLake, rows_per_file: int = TARGET_ROWS_PER_FILE) -> list[tuple[int, int]]:
-    """Rewrite every month that has more files than its rows need, and return those months.
+def compact_partitions(lake: SalesLake, max_rows: int = MAX_ROWS_PER_FILE) -> list[Month]:
+    """Combine each month's files of less than half ``max_rows`` rows, and return the months that changed.
 
-    A large month is written by as many tasks as it gets files. Rows are dealt out by their position
-    in storage and not by value, so even a month of identical rows is split evenly.
+    Larger files stay as they are, so the work follows what was appended since the last run. The new
+    files are about three quarters full, each written by a task of its own. Rows are dealt out by
+    their position in storage and not by value, so even a month of identical rows is split evenly.
     """
-    lake.finish_rewrites()
-    needed = {
-        (month.year, month.month): math.ceil(month.lines / rows_per_file)
-        for month in month_files(lake).where(F.col("files") > F.ceil(F.col("lines") / rows_per_file)).collect()
-    }
+    lake.recover()
+    small = materialize(_file_sizes(lake).where(F.col("lines") * 2 < max_rows))
+    needed = {}
+    for year, month, lines, files in _by_month(small).collect():
+        if (enough := math.ceil(lines / (0.75 * max_rows))) < files:
+            needed[year, month] = enough
+    if not needed:
+        return []
 
     def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         files = F.str_to_map(F.lit(",".join(f"{year}/{month}:{n}" for (year, month), n in needed.items())))
-        position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        file_no = F.pmod(position, files[F.concat_ws("/", *keys)].cast("int"))
-        dealt = rows.withColumn("file_no", file_no).repartition(sum(needed.values()), *keys, "file_no")
-        return dealt.drop("file_no")
+        file_no = F.pmod(F.xxhash64("file", "row_no"), files[F.concat_ws("/", *keys)].cast("int"))
+        dealt = rows.withColumn("file_no", file_no).drop("file", "row_no")
+        return dealt.repartition(sum(needed.values()), *keys, "file_no").drop("file_no")
 
-    lake.replace_partitions(lake.read_keyed().where(lake.within(needed)), needed, deal_out)
-    return sorted(needed)
+    old_files = files_of(small.where(lake.within(needed)))
+    return lake.rewrite(old_files, lake.locate(old_files), arrange=deal_out).partitions

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.operators.cleaning import UNDATED_NOTES, clean_sales
-from depotlake.operators.joins import broadcast_if_few, lookup
+from depotlake.operators.joins import broadcast_if_small, lookup, lookup_table
 from depotlake.operators.routing import filter_undated, has_undated, route_counts
+from depotlake.quality.amounts import with_decimal_points, writes_decimal_commas
+from depotlake.quality.dates import MONTH_FIRST_FORMATS, writes_month_first
 from depotlake.schema import DATE_FORMATS, PARTITION_KEYS
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import Partition
+from depotlake.sources.partitioned import Change
 from depotlake.sources.tables import append_if_any
 from depotlake.sources.workspace import materialize
 
@@ -21,10 +23,10 @@ def clean_deliveries(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS)
 
 
 def append_sales(
-    lake: SalesLake, raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS
-) -> dict[Partition, int]:
-    """Clean lines and add them to their own months, however old. Returns the rows added per month."""
-    return lake.append(clean_deliveries(raw, date_formats))
+    lake: SalesLake, raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS, name: str | None = None
+) -> Change:
+    """Clean lines and add them to their own months, however old. Under a ``name`` this happens only once."""
+    return lake.append(clean_deliveries(raw, date_formats), name)
 
 
 def screen_deliveries(raw: DataFrame, quarantine: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
@@ -35,7 +37,7 @@ def screen_deliveries(raw: DataFrame, quarantine: str, date_formats: Sequence[st
         .agg(*route_counts(), has_undated(), F.count_distinct(*PARTITION_KEYS).alias("partitions"))
         .withColumn("held", F.col("undated_rows") > F.col("dated_rows"))
     )
-    held = broadcast_if_few(screened.where("held").select("delivery_id"))
+    held = broadcast_if_small(screened.where("held").select("delivery_id"))
     append_if_any(lookup(raw, held, ["delivery_id"], "left_semi"), quarantine, skip_stored=True)
     return screened
 
@@ -56,23 +58,43 @@ def _current_lines(raw: DataFrame) -> DataFrame:
     return lookup(raw, latest, ["order_id"], "left").where(is_current).drop("latest")
 
 
-def upsert_resent_orders(lake: SalesLake, raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> None:
+def upsert_resent_orders(lake: SalesLake, raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Change:
     """Merge deliveries by order: the latest delivery of an order replaces its stored rows in any month.
 
     New rows are stored with the ``origin`` ``replaced`` or ``inserted``. A rerun recognises its own
     rows, by delivery or, without an order id, by line, and so ends in the same lake.
     """
-    lake.finish_rewrites()
-    lines = materialize(clean_deliveries(_current_lines(raw), date_formats))
-    ordered = lines.dropna(subset="order_id")
-    orders = ordered.select("order_id", F.col("delivery_id").alias("new_delivery")).distinct()
-    own_insert = F.col("delivery_id").eqNullSafe(F.col("new_delivery")) & F.col("origin").eqNullSafe("inserted")
-    known = materialize(
-        lookup(lake.read(), orders, ["order_id"])
-        .where(~own_insert)
-        .select("order_id", F.lit("replaced").alias("origin"))
-        .distinct()
+    lines = clean_deliveries(_current_lines(raw), date_formats)
+    order_or_line = ["order_id", F.when(F.isnull("order_id"), F.col("line_id"))]
+
+    def with_origin(replaced: DataFrame) -> DataFrame:
+        inserted = F.col("origin").eqNullSafe("inserted")
+        known = (
+            replaced.dropna(subset="order_id")
+            .groupBy("order_id")
+            .agg(F.bool_and(inserted).alias("was_inserted"), F.max("delivery_id").alias("stored_delivery"))
+        )
+        own_insert = F.col("was_inserted") & (F.col("stored_delivery") == F.col("delivery_id"))
+        origin = F.when(F.isnull("was_inserted") | own_insert, "inserted").otherwise("replaced")
+        return lookup(lines, known, ["order_id"], "left").select(*lines.columns, origin.alias("origin"))
+
+    return lake.merge(lines, order_or_line, with_origin)
+
+
+def reload_misread_deliveries(lake: SalesLake, raw: DataFrame) -> Change:
+    """Correct the stored lines of the deliveries that write the month first or use decimal commas.
+
+    A corrected line moves to its right month and keeps its time of loading. Lines that are not in
+    the lake, perhaps because their order was sent again, stay out of it.
+    """
+    habits = raw.groupBy("delivery_id").agg(writes_month_first(), writes_decimal_commas())
+    misread = lookup(raw, lookup_table(habits.where("month_first OR decimal_comma")), ["delivery_id"])
+    lines, month_first = with_decimal_points(materialize(misread)), F.col("month_first")
+    corrected = clean_deliveries(lines.where(month_first), MONTH_FIRST_FORMATS).union(
+        clean_deliveries(lines.where(~month_first))
     )
-    rows = lookup(lines, known, ["order_id"], "left").fillna({"origin": "inserted"})
-    order_or_line = F.struct("order_id", F.when(F.isnull("order_id"), F.col("line_id")).alias("line_id"))
-    lake.replace_rows(order_or_line, lines, rows)
+
+    def in_place_of(stored: DataFrame) -> DataFrame:
+        return stored.select("line_id", "loaded_at", "origin").join(corrected, "line_id")
+
+    return lake.merge(corrected, ["line_id"], in_place_of)

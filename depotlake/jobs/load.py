@@ -1,4 +1,8 @@
-"""The batch load: sales CSV files in, registered Parquet table out."""
+"""The batch load: sales CSV files in, registered Parquet table out.
+
+The text is scanned twice, once for each file's header and once for its records. It is parsed once,
+never cached, and shuffled once, by month.
+"""
 
 import logging
 from collections.abc import Iterator, Sequence
@@ -9,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotlake.operators.cleaning import clean_files
 from depotlake.operators.headers import file_layouts
-from depotlake.operators.joins import broadcast_if_few
 from depotlake.operators.records import file_headers
+from depotlake.operators.routing import route_counts
 from depotlake.schema import DATE_FORMATS, TABLE_NAME
 from depotlake.sources.catalog import Month
 from depotlake.sources.csv_files import open_lines
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.partitioned import KEYLESS
 from depotlake.sources.tables import append_if_any
-from depotlake.sources.workspace import cached, materialize
+from depotlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +46,12 @@ class ParsedFiles:
     rows: DataFrame
 
 
-@contextmanager
 def parse_lines(
     lines: DataFrame, file_key: str, date_formats: Sequence[str] = DATE_FORMATS, strip_mark: bool = True
-) -> Iterator[ParsedFiles]:
-    """Parse CSV lines once, for any number of counts and writes within the block."""
+) -> ParsedFiles:
+    """Find the layout of every file now, and declare how its records are cleaned."""
     layouts = materialize(file_layouts(file_headers(lines, file_key, strip_mark)))
-    with cached(clean_files(lines, broadcast_if_few(layouts), file_key, date_formats)) as rows:
-        yield ParsedFiles(layouts, rows)
+    return ParsedFiles(layouts, clean_files(lines, layouts, file_key, date_formats))
 
 
 @contextmanager
@@ -58,30 +60,28 @@ def ingest_files(
 ) -> Iterator[ParsedFiles]:
     """Read and clean CSV files, each by its own header, for use within the block."""
     with open_lines(spark, paths) as lines:
-        with parse_lines(lines, "source_file", date_formats, strip_mark=False) as parsed:
-            yield parsed
+        yield parse_lines(lines, "source_file", date_formats, strip_mark=False)
 
 
 def load_files(
     lake: SalesLake,
     paths: str | Sequence[str],
     date_formats: Sequence[str] = DATE_FORMATS,
-    resume: bool = False,
+    name: str | None = None,
 ) -> LoadReport:
     """Clean CSV files, append their rows to a lake and register the months they fall in.
 
     A file whose header names a column twice is rejected and listed in the lake's ``rejected_files``
     folder; the others are loaded. Nothing is deduplicated, so loading a file again doubles its rows.
-    With ``resume``, rows that an earlier attempt stored from the same paths are not added again.
+    A load that is given a ``name`` can be retried: its rows are added once in all.
     """
     with ingest_files(lake.spark, paths, date_formats) as parsed:
-        counts = lake.append_missing(parsed.rows, ["source_file"]) if resume else lake.append(parsed.rows)
-    rejected = parsed.layouts.where("rejected").select("source_file", "clashing_names", "header_text")
-    append_if_any(rejected, lake.side_folder(REJECTED_FOLDER), skip_stored=True)
-    undated_rows = counts.pop(KEYLESS, 0)
-    report = LoadReport(sum(counts.values()), undated_rows, sorted(counts), rejected)
-    log.info("Loaded %d dated and %d undated rows into %s", report.dated_rows, undated_rows, lake.root)
-    return report
+        rejected = parsed.layouts.where("rejected").select("source_file", "clashing_names", "header_text")
+        append_if_any(rejected, lake.side_folder(REJECTED_FOLDER), skip_stored=True)
+        change = lake.append(parsed.rows, name)
+        dated_rows, undated_rows = lake.read(change.added).agg(*route_counts()).first()
+    log.info("Loaded %d dated and %d undated rows into %s", dated_rows, undated_rows, lake.root)
+    return LoadReport(dated_rows, undated_rows, [month for month in change.partitions if month != KEYLESS], rejected)
 
 
 def load_sales(

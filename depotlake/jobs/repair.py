@@ -6,56 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.operators.cleaning import derive_year_month
-from depotlake.operators.joins import lookup
-from depotlake.operators.routing import filter_dated, filter_undated
+from depotlake.operators.joins import broadcast_if_small, lookup, lookup_table
+from depotlake.operators.routing import filter_undated
 from depotlake.quality.dates import RECOVERY_FORMATS, possible_dates
-from depotlake.schema import SALES_COLUMNS
+from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources import storage
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import KEYLESS
+from depotlake.sources.partitioned import Change, files_of
 from depotlake.sources.tables import append_if_any, small_table
 from depotlake.sources.workspace import materialize
 
 REMOVED_FOLDER = "removed_rows"
 
 
+def _repeated_rows(stored: DataFrame) -> DataFrame:
+    """The rows that an earlier load had stored already.
+
+    Only a hash of each row is shuffled to find those that may have come with several loads. Just
+    these are then compared column by column.
+    """
+    hashed = stored.withColumn("hash", F.xxhash64(*SALES_COLUMNS))
+    reloaded = hashed.groupBy("hash").agg((F.min("loaded_at") < F.max("loaded_at")).alias("again")).where("again")
+    suspects = materialize(lookup(hashed, lookup_table(reloaded.select("hash")), ["hash"], "left_semi"))
+    first_loads = suspects.groupBy(*SALES_COLUMNS).agg(F.min("loaded_at").alias("first_load"))
+    later = lookup(suspects, first_loads, SALES_COLUMNS).where(F.col("loaded_at") > F.col("first_load"))
+    return later.select(*stored.columns)
+
+
 def remove_doubled_loads(lake: SalesLake) -> DataFrame:
     """Remove rows that a later load appended again, and return the lake's folder of removed rows.
 
     Of rows equal in all sales columns, those of the earliest load all stay, since an order may
-    really hold a line twice. Only months with doubled rows are rewritten, and the removed rows are
+    really hold a line twice. Only files with doubled rows are rewritten, and the removed rows are
     set aside before that.
     """
-    lake.finish_rewrites()
-    stored = lake.read()
-    doubled = materialize(
-        stored.groupBy(*SALES_COLUMNS)
-        .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
-        .where(F.col("first_load") < F.col("last_load"))
-        .drop("last_load")
-    )
-    affected = lake.count_rows(doubled)
-    marked = lookup(stored.where(lake.within(affected)), doubled, SALES_COLUMNS, "left")
-    is_repeat = F.coalesce(F.col("loaded_at") > F.col("first_load"), F.lit(False))
-    repeats = marked.where(is_repeat).drop("first_load")
-    removed = append_if_any(repeats, lake.side_folder(REMOVED_FOLDER), skip_stored=True)
-    lake.replace_partitions(marked.where(~is_repeat).drop("first_load"), affected)
+    lake.recover()
+    repeats, place = materialize(_repeated_rows(lake.locate())), ["file", "row_no"]
+    removed = append_if_any(repeats.drop(*place), lake.side_folder(REMOVED_FOLDER), skip_stored=True)
+    if files := files_of(repeats):
+        kept = lake.locate(files).join(broadcast_if_small(repeats.select(*place)), place, "left_anti")
+        lake.rewrite(files, kept.drop(*place))
     return removed
 
 
-def recover_undated_rows(lake: SalesLake, formats: Sequence[str] = RECOVERY_FORMATS) -> None:
+def recover_undated_rows(lake: SalesLake, formats: Sequence[str] = RECOVERY_FORMATS) -> Change:
     """Retry the undated rows' date text and move those with exactly one reading into their month.
 
     Moved rows keep ``raw_order_date`` and ``reason``, so they can be told from rows that arrived dated.
+    Leaving the undated folder and entering the table is one change, so no stop loses or doubles a row.
     """
-    lake.finish_rewrites()
-    dates = F.col("dates")
-    retried = lake.read_keyless().withColumn("dates", possible_dates(F.col("raw_order_date"), formats))
-    recovered = F.size(dates) == 1
-    retried = retried.withColumn("order_date", F.when(recovered, dates[0]).otherwise(F.col("order_date")))
-    retried = materialize(derive_year_month(retried, where=recovered).drop("dates"))
-    if lake.append_missing(filter_dated(retried), ["loaded_at", "raw_order_date"]):
-        lake.replace_partitions(filter_undated(retried), [KEYLESS])
+    lake.recover()
+    dates, recovered = possible_dates(F.col("raw_order_date"), formats), F.size("dates") == 1
+    files = files_of(filter_undated(lake.locate()).withColumn("dates", dates).where(recovered))
+    retried = (
+        lake.read(files)
+        .withColumn("dates", dates)
+        .withColumn("order_date", F.when(recovered, F.get("dates", 0)).otherwise(F.col("order_date")))
+    )
+    return lake.rewrite(files, derive_year_month(retried, where=recovered).drop("dates"))
 
 
 def repair_catalog(lake: SalesLake) -> DataFrame:
@@ -64,10 +72,11 @@ def repair_catalog(lake: SalesLake) -> DataFrame:
     The ``finding`` is ``empty`` (unregistered now), ``missing`` (added), ``misplaced`` (repointed) or
     ``ok``. ``old_location`` and ``new_location`` are the folder before and after, null if unregistered.
     """
-    lake.finish_rewrites()
+    lake.recover()
     catalog = lake.catalog
     catalog.create()
-    lines, registered = lake.count_rows(lake.read_keyed()), catalog.locations()
+    lines = {(year, month): n for year, month, n in lake.read_keyed().groupBy(*PARTITION_KEYS).count().collect()}
+    registered = catalog.locations()
     folders = {month: lake.folder(month) for month in lines}
 
     findings = dict.fromkeys(registered, "empty")

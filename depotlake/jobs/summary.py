@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from depotlake.functions.money import revenue
 from depotlake.schema import PARTITION_KEYS
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import KEYLESS, Partition, PartitionedTable
+from depotlake.sources.partitioned import Partition, PartitionedTable
 
 SUMMARY_FOLDER = "monthly_summary"
 SUMMARY_SCHEMA = """
@@ -24,15 +24,16 @@ def refresh_monthly_summary(lake: SalesLake, months: Collection[Partition] | Non
     Distinct customers cannot be added up, so a touched month is recomputed from its own folder.
     That also makes a second refresh harmless.
     """
-    summary, rows = summary_table(lake), lake.read_keyed()
-    summary.finish_rewrites()
-    if months is None:
-        months = {*lake.count_rows(rows), *summary.count_rows(summary.read())}
-    months = set(months) - {KEYLESS}
+    summary = summary_table(lake)
+    lake.recover()
+    summary.recover()
+    stored = summary.files()
+    months = {*lake.files(), *stored} if months is None else set(months)
     figures = (
-        rows.where(lake.within(months))
+        lake.read_keyed()
+        .where(lake.within(months))
         .groupBy(*PARTITION_KEYS, "region", "category")
         .agg(F.count("*").alias("lines"), F.count_distinct("customer_id").alias("customers"), revenue())
     )
-    summary.replace_partitions(figures, months)
+    summary.rewrite([file for month in months for file in stored.get(month, [])], figures)
     return summary

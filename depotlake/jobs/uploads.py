@@ -1,18 +1,17 @@
 """Loads from the upload archive: ``uploads`` lists the versions of objects, ``lines`` holds their text."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from depotlake.functions.money import revenue
 from depotlake.jobs.load import ParsedFiles, parse_lines
-from depotlake.operators.joins import broadcast_if_few, lookup
+from depotlake.operators.joins import broadcast_if_small, lookup, lookup_table
 from depotlake.operators.notifications import started_records
 from depotlake.operators.routing import route_counts
 from depotlake.operators.versions import OBJECT, VERSION, latest_versions, uploaded_files, version_at
+from depotlake.quality.runs import RUNNING, SUCCEEDED
 from depotlake.schema import DATE_FORMATS
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.tables import append_if_any, read_folder
@@ -25,23 +24,18 @@ FINISHED_SCHEMA = """
 
 APPLIED_FOLDER = "applied_versions"
 
-# The states of a run that leave nothing to do for its upload.
-COVERED_STATES = ("SUCCEEDED", "RUNNING")
 
-
-def _parse_uploads(
-    chosen: DataFrame, lines: DataFrame, date_formats: Sequence[str]
-) -> AbstractContextManager[ParsedFiles]:
-    ids = broadcast_if_few(chosen.select("upload_id").distinct())
+def _parse_uploads(chosen: DataFrame, lines: DataFrame, date_formats: Sequence[str]) -> ParsedFiles:
+    ids = lookup_table(chosen.select("upload_id").distinct())
     return parse_lines(lookup(lines, ids, ["upload_id"], "left_semi"), "upload_id", date_formats)
 
 
-def _with_results(chosen: DataFrame, parsed: ParsedFiles) -> DataFrame:
-    """Add whether each upload is ``rejected``, and the rows and revenue that it holds."""
-    totals = parsed.rows.groupBy("upload_id").agg(*route_counts(), revenue())
-    judged = lookup(chosen, parsed.layouts.select("upload_id", "rejected"), ["upload_id"], "left")
+def _with_results(loads: DataFrame, key: Sequence[str], layouts: DataFrame, added: DataFrame) -> DataFrame:
+    """Add whether each load's upload is ``rejected``, and the rows and revenue that were stored for it."""
+    totals = added.groupBy(*key).agg(*route_counts(), revenue())
+    judged = lookup(loads, layouts.select("upload_id", "rejected"), ["upload_id"], "left")
     nothing = {"rejected": False, "dated_rows": 0, "undated_rows": 0, "revenue": 0.0}
-    return lookup(judged, totals, ["upload_id"], "left").fillna(nothing)
+    return lookup(judged, totals, key, "left").fillna(nothing)
 
 
 def load_notified_uploads(
@@ -56,15 +50,17 @@ def load_notified_uploads(
     The ``outcome`` is ``loaded``, ``rejected`` or ``missing``; neither of the last two stops the job.
     A file that is announced twice is parsed once and appended twice.
     """
-    started = materialize(started_records(messages).select("message_id", "record_no", "received_at", "object_uri"))
+    record = ["message_id", "record_no"]
+    started = materialize(started_records(messages).select(*record, "received_at", "object_uri"))
     requests = materialize(version_at(started, uploads, "received_at"))
+    parsed = _parse_uploads(requests, lines, date_formats)
+    loads = requests.dropna(subset="upload_id").select(*record, "upload_id", F.col("received_at").alias("loaded_at"))
+    change = lake.append(parsed.rows.join(broadcast_if_small(loads), "upload_id"))
     outcome = F.when(F.isnull("upload_id"), "missing").when(F.col("rejected"), "rejected").otherwise("loaded")
-    loads = requests.select("upload_id", F.col("received_at").alias("loaded_at"))
-    with _parse_uploads(requests, lines, date_formats) as parsed:
-        lake.append(parsed.rows.join(loads, "upload_id"))
-        report = _with_results(requests, parsed).withColumn("outcome", outcome)
-        columns = ("object_uri", "upload_id", "outcome", "dated_rows", "undated_rows", "revenue")
-        return materialize(report.select("message_id", "record_no", *columns))
+    report = _with_results(requests, record, parsed.layouts, lake.read(change.added)).select(
+        *record, "object_uri", "upload_id", outcome.alias("outcome"), "dated_rows", "undated_rows", "revenue"
+    )
+    return materialize(report)
 
 
 def pending_uploads(uploads: DataFrame, runs: DataFrame) -> DataFrame:
@@ -74,7 +70,7 @@ def pending_uploads(uploads: DataFrame, runs: DataFrame) -> DataFrame:
         lookup(runs, newest, ["object_uri"])
         .where(F.col("started_at") >= F.col("uploaded_at"))
         .groupBy("upload_id")
-        .agg(F.count("*").alias("runs"), F.bool_or(F.col("run_state").isin(*COVERED_STATES)).alias("covered"))
+        .agg(F.count("*").alias("runs"), F.bool_or(F.col("run_state").isin(SUCCEEDED, RUNNING)).alias("covered"))
     )
     return (
         lookup(newest, attempts, ["upload_id"], "left")
@@ -92,15 +88,16 @@ def resume_unloaded_uploads(
 ) -> DataFrame:
     """Load every pending upload once, and return the lake's record of the uploads finished this way.
 
-    Recorded uploads are skipped. If the job stopped between appending and recording, the rerun adds
-    only the rows that are still missing.
+    Recorded uploads are skipped. If the job stopped between storing and recording, the rerun replaces
+    the rows that it finds of its uploads.
     """
     record = lake.side_folder(FINISHED_FOLDER)
-    finished = read_folder(lake.spark, record, StructType.fromDDL(FINISHED_SCHEMA))
+    finished = read_folder(lake.spark, record, FINISHED_SCHEMA)
     remaining = materialize(pending_uploads(uploads, runs).join(finished, "upload_id", "left_anti"))
-    with _parse_uploads(remaining, lines, date_formats) as parsed:
-        lake.append_missing(parsed.rows, ["upload_id"])
-        return append_if_any(materialize(_with_results(remaining, parsed).select(*finished.columns)), record)
+    parsed = _parse_uploads(remaining, lines, date_formats)
+    change = lake.merge(parsed.rows, ["upload_id"])
+    results = _with_results(remaining, ["upload_id"], parsed.layouts, lake.read(change.added))
+    return append_if_any(materialize(results.select(*finished.columns)), record)
 
 
 def replace_reuploaded_files(
@@ -115,10 +112,10 @@ def replace_reuploaded_files(
     offered = uploaded_files(uploads).select(*OBJECT, *VERSION)
     applied = read_folder(lake.spark, record, offered.schema)
     unseen = materialize(offered.join(applied.select("upload_id"), "upload_id", "left_anti"))
-    with _parse_uploads(unseen, lines, date_formats) as parsed:
-        accepted = unseen.join(parsed.layouts.where("rejected"), "upload_id", "left_anti")
-        newest = latest_versions(accepted.unionByName(applied))
-        winners = materialize(newest.join(applied.select("upload_id"), "upload_id", "left_anti"))
-        sources = broadcast_if_few(winners.select("upload_id", *OBJECT))
-        lake.replace_rows(F.struct(*OBJECT), winners, lookup(parsed.rows, sources, ["upload_id"]))
+    parsed = _parse_uploads(unseen, lines, date_formats)
+    accepted = unseen.join(parsed.layouts.where("rejected"), "upload_id", "left_anti")
+    newest = latest_versions(accepted.unionByName(applied))
+    winners = materialize(newest.join(applied.select("upload_id"), "upload_id", "left_anti"))
+    rows = lookup(parsed.rows, broadcast_if_small(winners.select("upload_id", *OBJECT)), ["upload_id"])
+    lake.merge(winners, OBJECT, lambda superseded: rows)
     append_if_any(winners, record)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from depotlake.functions.money import cents, sum_or_zero, to_amount
 from depotlake.functions.numbers import is_finite, ratio
-from depotlake.operators.joins import lookup
+from depotlake.operators.joins import lookup, lookup_table
 from depotlake.schema import SALES_COLUMNS
 from depotlake.sources.workspace import materialize
 
@@ -21,32 +21,34 @@ MISREAD_FACTOR = 10
 # Doubled or misread lines explain a day once they make up this share of its lines or revenue.
 EVIDENCE_SHARE = 0.25
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-DEVIATION_SCALE = 1.4826
+# Fewer repeated lines than this may be what orders really hold.
+MIN_REPEATS = 5
+
+# In a normal distribution, this share of values lies more than this many deviations to one side.
+TAIL_SHARE = 0.05
+TAIL_DEVIATIONS = 1.645
 
 
 def _daily_figures(sales: DataFrame) -> DataFrame:
-    """Per region and day: lines, revenue, and the shares of them that look doubled or misread."""
-    price, amount = F.col("unit_price"), cents(F.col("totalprice")) * F.col("copies")
+    """Per region and day: lines, revenue, and how much of them looks doubled or misread."""
+    price, amount = F.col("unit_price"), F.col("cents").cast("decimal(15,0)") * F.col("count")
     typical = (
         sales.where(F.isnotnull("product") & (price > 0) & is_finite(price))
         .groupBy("product")
-        .agg(F.exp(F.avg(F.ln(price))).alias("typical_price"))
-    )
-    lines = (
-        sales.dropna(subset=["region", "order_date"])
-        .groupBy(*SALES_COLUMNS)
-        .agg(F.count("*").alias("copies"))
+        .agg(F.percentile_approx(price, 0.5, 100).alias("typical_price"))
     )
     misread = ratio(F.col("totalprice"), F.col("quantity")) > F.col("typical_price") * MISREAD_FACTOR
+    line = [F.xxhash64(*SALES_COLUMNS), cents(F.col("totalprice")).alias("cents"), misread.alias("misread")]
     return (
-        lookup(lines, typical, ["product"], "left")
-        .groupBy("region", F.col("order_date").alias("sales_date"))
+        lookup(sales.dropna(subset=["region", "order_date"]), lookup_table(typical), ["product"], "left")
+        .groupBy("region", F.col("order_date").alias("sales_date"), *line)
+        .count()
+        .groupBy("region", "sales_date")
         .agg(
-            F.sum("copies").alias("lines"),
+            F.sum("count").alias("lines"),
             to_amount(sum_or_zero(amount)).alias("revenue"),
-            (1 - F.count("*") / F.sum("copies")).alias("doubled_share"),
-            F.zeroifnull(ratio(F.sum(F.when(misread, amount)), F.sum(F.abs(amount)))).alias("misread_share"),
+            F.sum(F.col("count") - 1).alias("repeated_lines"),
+            F.zeroifnull(ratio(F.sum(F.when(F.col("misread"), amount)), F.sum(F.abs(amount)))).alias("misread_share"),
         )
     )
 
@@ -85,12 +87,14 @@ def _expected(figure: str) -> Column:
 def _score(figure: str) -> Column:
     """The distance from the expected value in the region's robust standard deviations.
 
-    Square roots make the noise of quiet and busy days comparable. The floor keeps a region with next
-    to no noise from being flagged for a change of a few percent.
+    Square roots make the noise of quiet and busy days comparable. Bulk orders stretch it upwards only,
+    so each side has its own deviation. The floor keeps a region with next to no noise from being
+    flagged for a change of a few percent.
     """
     expected = F.sqrt(f"expected_{figure}")
     residual = F.sqrt(F.greatest(figure, F.lit(0))) - expected
-    deviation = F.percentile(F.abs(residual), 0.5).over(Window.partitionBy("region")) * DEVIATION_SCALE
+    tails = F.percentile(residual, [TAIL_SHARE, 1 - TAIL_SHARE]).over(Window.partitionBy("region"))
+    deviation = F.when(residual < 0, -tails[0]).otherwise(tails[1]) / TAIL_DEVIATIONS
     return residual / F.greatest(deviation, expected / 20)
 
 
@@ -109,9 +113,10 @@ def detect_revenue_anomalies(sales: DataFrame, threshold: float = 3.5) -> DataFr
         .withColumns({f"{figure}_score": _score(figure) for figure in ("lines", "revenue")})
     )
     score = F.col("revenue_score")
+    looks_doubled = F.col("repeated_lines") >= F.greatest(F.col("lines") * EVIDENCE_SHARE, F.lit(MIN_REPEATS))
     cause = (
         F.when((score > 1) & (F.col("misread_share") >= EVIDENCE_SHARE), "misread_prices")
-        .when((score > 0) & (F.col("doubled_share") >= EVIDENCE_SHARE), "doubled_load")
+        .when((score > 0) & looks_doubled, "doubled_load")
         .when(F.col("lines_score") <= -threshold, "missing_load")
         .when((score <= -threshold) & (F.col("lines") * 2 < F.col("expected_lines")), "missing_load")
         .when(score <= -threshold, "lost_totals")
@@ -127,6 +132,6 @@ def detect_revenue_anomalies(sales: DataFrame, threshold: float = 3.5) -> DataFr
         "lines",
         "expected_lines",
         "lines_score",
-        "doubled_share",
+        "repeated_lines",
         "misread_share",
     ).dropna(subset="suspected_cause")

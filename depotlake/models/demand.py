@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.money import sum_or_zero
 from depotlake.functions.numbers import is_finite, ratio
-from depotlake.operators.joins import lookup
+from depotlake.operators.joins import lookup, lookup_table
 from depotlake.operators.quantiles import lower_percentile, rank_values
 from depotlake.quality.attributes import usual_categories
 from depotlake.sources.workspace import materialize
@@ -61,7 +61,7 @@ def forecast_weekly_demand(sales: DataFrame, cutoff: date, horizon: int = 8) ->
     weekly = sold.groupBy("product", "week").agg(F.sum("quantity").alias("units"))
     weekly = materialize(weekly.join(usual_categories(sold.where(week < 0)), "product", "left"))
 
-    def units_from(first: int):
+    def units_from(first: int) -> Column:
         return F.array(*[sum_or_zero(F.when(week == first + ahead, units)) for ahead in range(horizon)])
 
     recency = F.when(week.between(-WEEKS_PER_YEAR, -1), week + WEEKS_PER_YEAR + 1)
@@ -102,7 +102,7 @@ def price_elasticity(sales: DataFrame, min_lines: int = 30, misread_factor: floa
     medians = medians.agg(lower_percentile("unit_price", 50).alias("median_price"))
     y, x, varies = F.ln(quantity), F.ln(price), F.min(quantity) < F.max(quantity)
     return (
-        lookup(lines, medians, group)
+        lookup(lines, lookup_table(medians), group)
         .where(price <= F.col("median_price") * misread_factor)
         .groupBy(*group)
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depotlake.functions.numbers import parse_amount
 from depotlake.functions.text import is_blank, split_fields
 from depotlake.operators.headers import resolve_headers
-from depotlake.operators.joins import broadcast_if_few, lookup
+from depotlake.operators.joins import broadcast_if_small, lookup
 from depotlake.operators.records import file_records
 from depotlake.schema import HEADER_ALIASES, PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources.workspace import materialize
@@ -17,7 +17,7 @@ MIN_SIMILARITY = 0.6
 
 def value_pattern(value: Column) -> Column:
     """What a value looks like: its text with each run of digits as one 9, and a number's magnitude."""
-    magnitude = F.floor(F.log2(F.abs(parse_amount(value))))
+    magnitude = F.when(value.rlike(r"^ *[+-]?[0-9.,]+ *\z"), F.floor(F.log2(F.abs(parse_amount(value)))))
     return F.xxhash64(F.regexp_replace(F.lower(F.trim(value)), "[0-9]+", "9"), magnitude)
 
 
@@ -53,7 +53,7 @@ def match_unknown_headers(
     is_unknown = ~F.col("normal_name").isin(*SALES_COLUMNS, *HEADER_ALIASES)
 
     counts = (
-        file_records(lines, broadcast_if_few(accepted.select(file_key, "header_no", "layout")), file_key)
+        file_records(lines, broadcast_if_small(accepted.select(file_key, "header_no", "layout")), file_key)
         .select("layout", F.posexplode(split_fields(F.col("line_text"))).alias("index", "value"))
         .where(~is_blank(F.col("value")))
         .groupBy("layout", (F.col("index") + 1).alias("field_no"), value_pattern(F.col("value")).alias("pattern"))
@@ -82,7 +82,12 @@ def match_unknown_headers(
 
 
 def apply_matches(layouts: DataFrame, matches: DataFrame, file_key: str) -> DataFrame:
-    """Let the suggested fields feed their sales columns, so that cleaning keeps their data."""
-    suggested = matches.groupBy(file_key).pivot("suggested_target", list(SALES_COLUMNS)).agg(F.min("field_no") - 1)
+    """The layouts of the files that got a suggestion, changed so that cleaning keeps the suggested fields."""
+    suggested = (
+        matches.dropna(subset="suggested_target")
+        .groupBy(file_key)
+        .pivot("suggested_target", list(SALES_COLUMNS))
+        .agg(F.min("field_no") - 1)
+    )
     indexes = F.struct(*[F.coalesce(F.col("indexes")[name], name).alias(name) for name in SALES_COLUMNS])
-    return layouts.join(suggested, file_key, "left").withColumn("indexes", indexes).select(*layouts.columns)
+    return layouts.join(suggested, file_key).withColumn("indexes", indexes).select(*layouts.columns)

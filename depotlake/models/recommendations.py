@@ -9,7 +9,7 @@ does not depend on row order or partitioning.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlake.operators.joins import lookup
@@ -17,39 +17,68 @@ from depotlake.operators.ordered import number_rows
 from depotlake.sources.workspace import materialize
 
 # Every group starts out with this many purchases, spread over the products by overall popularity.
-PRIOR_PURCHASES = 200
+PRIOR_PURCHASES = 500
 
 # Log-probabilities are summed in whole millionths.
 LOG_SCALE = 1_000_000
 
 
-def _product_chances(purchases: DataFrame, members: DataFrame, groups: int) -> DataFrame:
-    """Per product, its smoothed share of each group's purchases, as the array ``chances``."""
-    in_group = [F.col("taste") == group for group in range(groups)]
-    sizes = dict(members.groupBy("taste").agg(F.sum("bought")).collect())
-    prior = F.count("*") * (PRIOR_PURCHASES / max(sum(sizes.values()), 1))
-    chances = [(F.count_if(in_group[g]) + prior) / (sizes.get(g, 0) + PRIOR_PURCHASES) for g in range(groups)]
-    return lookup(purchases, members, ["customer_id"]).groupBy("product").agg(F.array(*chances).alias("chances"))
+def _group_sizes(members: DataFrame, groups: int) -> list[int]:
+    """Each group's number of purchases, with those it starts out with."""
+    bought = dict(members.groupBy("taste").agg(F.sum("bought")).collect())
+    return [bought.get(group, 0) + PRIOR_PURCHASES for group in range(groups)]
 
 
-def _likeliest_groups(purchases: DataFrame, chances: DataFrame, groups: int) -> DataFrame:
-    """Each customer's ``taste``: the group under which their purchases are most likely."""
-    weights = chances.select("product", F.transform("chances", lambda p: F.floor(F.ln(p) * LOG_SCALE)).alias("logs"))
-    fits = F.array(*[F.sum(F.col("logs")[group]) for group in range(groups)])
+def _product_counts(purchases: DataFrame, sizes: list[int]) -> DataFrame:
+    """Per product, the array ``counts`` of its purchases in each group, with its share of the prior."""
+    prior = F.count("*") * (PRIOR_PURCHASES / max(sum(sizes) - len(sizes) * PRIOR_PURCHASES, 1))
+    counts = [F.count_if(F.col("taste") == group) + prior for group in range(len(sizes))]
+    return purchases.groupBy("product").agg(F.array(*counts).alias("counts"))
+
+
+def _whole_log(count: Column) -> Column:
+    return F.floor(F.ln(count) * LOG_SCALE)
+
+
+def _likeliest_groups(purchases: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each customer's new ``taste``: the group under which their purchases are most likely.
+
+    Their own purchases are first taken out of their present group, or they would hardly ever leave it.
+    """
+    products = _product_counts(purchases, sizes).withColumn("logs", F.transform("counts", _whole_log))
+    taste, bought = F.col("taste"), F.col("bought")
+
+    def fit(size: Column, group: Column) -> Column:
+        staying = F.col("without_own") - bought * _whole_log(size - bought)
+        return F.when(group == taste, staying).otherwise(F.get("sums", group) - bought * _whole_log(size))
+
     return (
-        lookup(purchases, weights, ["product"])
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("bought"), (F.array_position(fits, F.array_max(fits)) - 1).alias("taste"))
+        lookup(purchases, products, ["product"])
+        .groupBy("customer_id", taste)
+        .agg(
+            F.count("*").alias("bought"),
+            F.array(*[F.sum(F.col("logs")[group]) for group in range(len(sizes))]).alias("sums"),
+            F.sum(_whole_log(F.get("counts", taste) - 1)).alias("without_own"),
+        )
+        .withColumn("fits", F.transform(F.lit(sizes), fit))
+        .select("customer_id", bought, (F.array_position("fits", F.array_max("fits")) - 1).cast("int").alias("taste"))
     )
 
 
 def learn_tastes(purchases: DataFrame, groups: int, passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Fit the mixture to distinct ``customer_id, product`` rows; return the members and the product chances."""
-    first_guess = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(groups)).alias("taste")
+    """Fit the mixture to distinct ``customer_id, product`` rows.
+
+    Returns each customer's ``taste``, and per taste and product a ``score``: its share of the group's purchases.
+    """
+    first_guess = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(groups)).cast("int").alias("taste")
     members = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), first_guess))
     for _ in range(passes):
-        members = materialize(_likeliest_groups(purchases, _product_chances(purchases, members, groups), groups))
-    return members, _product_chances(purchases, members, groups)
+        sizes = _group_sizes(members, groups)
+        members = materialize(_likeliest_groups(lookup(purchases, members, ["customer_id"]), sizes))
+    sizes = _group_sizes(members, groups)
+    counts = _product_counts(lookup(purchases, members, ["customer_id"]), sizes)
+    shares = F.zip_with("counts", F.lit(sizes), lambda count, size: count / size)
+    return members, counts.select("product", F.posexplode(shares).alias("taste", "score"))
 
 
 def recommend_products(
@@ -65,8 +94,7 @@ def recommend_products(
         .groupBy(*pair)
         .agg(F.bool_or(early).alias("bought_before"), F.bool_or(~early).alias("bought_later"))
     )
-    members, chances = learn_tastes(history.where("bought_before").select(*pair), groups, passes, seed)
-    scores = chances.select("product", F.posexplode("chances").alias("taste", "score"))
+    members, scores = learn_tastes(history.where("bought_before").select(*pair), groups, passes, seed)
     charts = number_rows(scores.withColumn("falling", -F.col("score")), ["taste"], ["falling", "product"], "rank")
 
     # The top of a chart holds enough new products once it is longer by all that the customer has bought.

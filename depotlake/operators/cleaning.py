@@ -12,6 +12,7 @@ from depotlake.functions import numbers
 from depotlake.functions.dates import parse_date, undated_reason
 from depotlake.functions.text import field_at, split_fields
 from depotlake.operators.headers import normalize_headers, resolve_aliases
+from depotlake.operators.joins import broadcast_if_small
 from depotlake.operators.records import file_records
 from depotlake.operators.routing import has_keys
 from depotlake.schema import DATE_FORMATS, NUMBER_COLUMNS, PARTITION_KEYS, SALES_COLUMNS, SALES_SCHEMA
@@ -83,14 +84,18 @@ def clean_sales(
 
 
 def clean_files(
-    lines: DataFrame, layouts: DataFrame, file_key: str, date_formats: Sequence[str] = DATE_FORMATS
+    lines: DataFrame,
+    layouts: DataFrame,
+    file_key: str,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    separator: str = ",",
 ) -> DataFrame:
-    """Clean the records of many CSV files at once, each by its own layout. Rejected files give no rows."""
+    """Clean the records of many CSV files at once, each by its own stored layout. Rejected files give no rows."""
     indexes = F.col("indexes")
-    accepted = layouts.where(~F.col("rejected")).select(file_key, "header_no", indexes)
+    accepted = broadcast_if_small(layouts.where(~F.col("rejected")).select(file_key, "header_no", indexes))
     text = (
         file_records(lines, accepted, file_key)
-        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text"), separator))
         .withColumns({name: field_at(F.col("fields"), indexes[name]) for name in SALES_COLUMNS})
     )
     cleaned = _clean_values(text, lambda name: indexes[name].isNotNull(), date_formats)

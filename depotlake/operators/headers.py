@@ -38,7 +38,7 @@ def _field_index(names: Column, target: str) -> Column:
     return F.when(~F.array_contains(names, "order_date"), index) if target in PARTITION_KEYS else index
 
 
-def file_layouts(headers: DataFrame) -> DataFrame:
+def file_layouts(headers: DataFrame, separator: str = ",") -> DataFrame:
     """Add to each file's header how the file is to be read.
 
     ``raw_names`` and ``names`` hold the header's fields as written and normalised. A file is
@@ -48,7 +48,7 @@ def file_layouts(headers: DataFrame) -> DataFrame:
     names = F.col("names")
     repeats = F.filter(names, lambda name, i: (name != "") & (F.array_position(names, name) <= i))
     return (
-        headers.withColumn("raw_names", split_fields(F.col("header_text")))
+        headers.withColumn("raw_names", split_fields(F.col("header_text"), separator))
         .withColumn("names", F.transform("raw_names", normal_name))
         .withColumn("clashing_names", F.array_distinct(repeats))
         .withColumns(
@@ -60,6 +60,16 @@ def file_layouts(headers: DataFrame) -> DataFrame:
     )
 
 
+def layouts_separated_by(headers: DataFrame, separator: str) -> DataFrame:
+    """The layouts of the files whose header names more sales columns at this separator than at commas."""
+
+    def known_names(at: str) -> Column:
+        names = F.transform(split_fields(F.col("header_text"), at), normal_name)
+        return F.size(F.array_intersect(names, F.lit([*SALES_COLUMNS, *HEADER_ALIASES])))
+
+    return file_layouts(headers.where(known_names(separator) > known_names(",")), separator)
+
+
 def resolve_headers(layouts: DataFrame, file_key: str) -> DataFrame:
     """One row per header field, with the sales column that it feeds as ``target``."""
     index = F.col("index")

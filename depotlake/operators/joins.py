@@ -1,11 +1,13 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data, and broadcasts of a checked size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
+from depotlake.sources.workspace import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,6 +23,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(names), same_key, how).drop(*names.values())
 
 
-def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of short rows and mark it for broadcast if it is small; else it is shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def fits_broadcast(table: DataFrame) -> Column:
+    """Aggregate: whether the table is within ``MAX_BROADCAST_BYTES``, by a generous measure of every row."""
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) * 2 + 16 * (len(table.columns) + 2)
+    return F.zeroifnull(F.sum(row_bytes)) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored or cached table and mark it for broadcast if it fits; else a join shuffles it."""
+    return F.broadcast(table) if table.agg(fits_broadcast(table)).first()[0] else table
+
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once and broadcast it if it fits.
+
+    Adaptive execution would also notice a small side, but only after shuffling the large one.
+    """
+    return broadcast_if_small(materialize(table))

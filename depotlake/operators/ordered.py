@@ -1,6 +1,6 @@
 """Running totals and previous values over groups that may be too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,58 +9,67 @@ from depotlake.operators.joins import lookup
 from depotlake.sources.workspace import materialize
 
 _BLOCK = "_block"
+_CARRY = "_carry"
 _EVERYTHING = "_everything"
 
 
+def _carries(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Collection[str], remembered: Collection[str]
+) -> DataFrame:
+    """For each block of a group that spans several, what the block cannot know from its own rows."""
+    position = F.struct(*order)
+    summaries = blocks.groupBy(_BLOCK, *keys).agg(
+        *[F.sum(column).alias(f"_sum_{column}") for column in summed],
+        *[F.max_by(column, F.when(F.isnotnull(column), position)).alias(f"_last_{column}") for column in remembered],
+    )
+    group = Window.partitionBy(*keys).orderBy(_BLOCK)
+    earlier, whole = (group.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    carry = F.struct(
+        *[F.sum(f"_sum_{column}").over(earlier).alias(f"before_{column}") for column in summed],
+        *[F.sum(f"_sum_{column}").over(whole).alias(f"total_{column}") for column in summed],
+        *[F.last(f"_last_{column}", True).over(earlier).alias(f"last_{column}") for column in remembered],
+    )
+    spans_blocks = F.count("*").over(whole) > 1
+    return summaries.select(_BLOCK, *keys, F.when(spans_blocks, carry).alias(_CARRY)).dropna(subset=_CARRY)
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     running: Mapping[str, str] | None = None,
+    totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add what a window over ``keys`` in ascending ``order`` would, without sorting a group in one task.
 
-    ``running`` maps a new column to the column that it sums up to and including the row.
-    ``previous`` maps a new column to the column whose last non-null value before the row it holds.
-    ``keys`` and ``order`` together must identify a row.
+    Each mapping leads from a new column to the column that it is made from: ``running`` sums it up to
+    and including the row, ``totals`` over the whole group, and ``previous`` takes its last non-null
+    value before the row. ``keys`` and ``order`` together must identify a row.
 
     The rows are range-partitioned into blocks of similar size and each block is scanned on its own.
-    A group that continues from earlier blocks then gets their summary carried in. That is at most
-    one group per block, so the carry is safe to broadcast.
+    A group that reaches into other blocks then gets their summary carried in. Only a block's first
+    and last group can do that, so the carry has at most two rows per block and is safe to broadcast.
     """
-    running, previous = running or {}, previous or {}
+    running, totals, previous = running or {}, totals or {}, previous or {}
     if not keys:
         rows, keys = rows.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    carries = _carries(blocks, keys, order, {*running.values(), *totals.values()}, {*previous.values()})
 
-    position = F.struct(*order)
-    summaries = blocks.groupBy(_BLOCK, *keys).agg(
-        *[F.sum(column).alias(name) for name, column in running.items()],
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(name) for name, c in previous.items()],
+    in_block, carry = Window.partitionBy(_BLOCK, *keys).orderBy(*order), F.col(_CARRY)
+    before_row, up_to_row, whole = (
+        in_block.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)
     )
-    earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        *[F.sum(name).over(earlier_blocks).alias(name) for name in running],
-        *[F.last(name, ignorenulls=True).over(earlier_blocks).alias(name) for name in previous],
-    )
-    continues = F.count("*").over(earlier_blocks) > 0
-    carries = summaries.select(_BLOCK, *keys, F.when(continues, carry).alias("_carry")).dropna(subset="_carry")
-
-    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
-    up_to_row = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_row = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.col("_carry")
-    sums = {
-        name: F.zeroifnull(F.sum(column).over(up_to_row)) + F.zeroifnull(carried[name])
-        for name, column in running.items()
-    }
-    lasts = {
-        name: F.coalesce(F.last(column, ignorenulls=True).over(before_row), carried[name])
-        for name, column in previous.items()
-    }
+    added = {}
+    for name, column in running.items():
+        added[name] = F.zeroifnull(F.sum(column).over(up_to_row)) + F.zeroifnull(carry[f"before_{column}"])
+    for name, column in totals.items():
+        added[name] = F.coalesce(carry[f"total_{column}"], F.sum(column).over(whole))
+    for name, column in previous.items():
+        added[name] = F.coalesce(F.last(column, True).over(before_row), carry[f"last_{column}"])
     joined = lookup(blocks, F.broadcast(carries), [_BLOCK, *keys], "left")
-    return joined.withColumns({**sums, **lasts}).drop(_BLOCK, _EVERYTHING, "_carry")
+    return joined.withColumns(added).drop(_BLOCK, _EVERYTHING, _CARRY)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlake.operators.joins import lookup
 from depotlake.operators.ordered import scan_in_order
 
 
@@ -20,8 +19,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, *measures: Col
     one, and ``group_size`` all of the group's rows.
     """
     counted = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("frequency"), *measures)
-    ranked = scan_in_order(counted, keys, [value], running={"up_to": "frequency"})
-    return lookup(ranked, ranked.groupBy(*keys).agg(F.sum("frequency").alias("group_size")), keys)
+    return scan_in_order(counted, keys, [value], running={"up_to": "frequency"}, totals={"group_size": "frequency"})
 
 
 def lower_percentile(value: str, percent: int) -> Column:

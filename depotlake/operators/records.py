@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlake.functions.text import BYTE_ORDER_MARK, field_at, is_blank, split_fields
-from depotlake.operators.joins import lookup
+from depotlake.operators.joins import lookup, lookup_table
 
 
 def file_headers(lines: DataFrame, file_key: str, strip_mark: bool = True) -> DataFrame:
@@ -49,7 +49,7 @@ def csv_scan(lines: DataFrame, file_key: str) -> DataFrame:
     text = F.when(is_header, F.col("header_text")).otherwise(F.col("line_text"))
     fitted = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: field_at(F.col("fields"), i))
     return (
-        lookup(lines.where(~is_blank(F.col("line_text"))), headers, [file_key])
+        lookup(lines.where(~is_blank(F.col("line_text"))), lookup_table(headers), [file_key])
         .where(F.col("line_no") >= F.col("header_no"))
         .withColumn("fields", split_fields(text))
         .select(file_key, "line_no", is_header.alias("is_header"), fitted.alias("fields"))

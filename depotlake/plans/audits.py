@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlake.quality import attributes, dates, deliveries, files, products, rows, runs
+from depotlake.quality import amounts, attributes, dates, deliveries, files, products, rows, runs
 from depotlake.sources.tables import read_table, save_table
 from depotlake.sources.workspace import new_folder
 
@@ -29,6 +29,11 @@ def detect_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.detect_date_order(read_table(spark, data_dir, "raw_order_lines"))
 
 
+def detect_decimal_commas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line's amounts, read with a decimal comma where its delivery writes numbers that way."""
+    return amounts.detect_decimal_commas(read_table(spark, data_dir, "raw_order_lines"))
+
+
 def cleaning_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning reads, reinterprets and loses, per delivery and field."""
     return deliveries.cleaning_loss_profile(read_table(spark, data_dir, "raw_order_lines"))
@@ -54,6 +59,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.late_arrivals(read_table(spark, data_dir, "sales_history"))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's reported revenue changed with the loads of later months."""
+    return rows.revenue_restatements(read_table(spark, data_dir, "sales_history"))
+
+
 def partition_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column, month by month."""
     return rows.partition_column_stats(read_table(spark, data_dir, "sales_history"))
@@ -83,3 +93,9 @@ def unify_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load runs' outcomes, durations and overlap per day."""
     return runs.load_run_health(read_table(spark, data_dir, "load_runs"))
+
+
+def trace_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each uploaded file got on its way to the lake."""
+    tables = [read_table(spark, data_dir, name) for name in ("uploads", "upload_notifications", "load_runs")]
+    return runs.trace_uploads(*tables)

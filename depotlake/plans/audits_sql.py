@@ -1,14 +1,19 @@
 """What the runs in ``audits`` return, in DuckDB SQL over the input tables."""
 
 from depotlake.plans.shared_sql import (
+    CLASSIFIED,
     CLEANED,
     CSV_LINES,
+    EXACT_REVENUE,
+    FILES,
+    HABITS,
     HEADERS,
     REVENUE,
+    amount,
     date_as,
     double,
     money,
-    order_date,
+    with_decimal_point,
 )
 from depotlake.schema import NUMBER_COLUMNS, TEXT_COLUMNS
 
@@ -41,22 +46,15 @@ DUPLICATE_UPLOADS = """
     WINDOW copies AS (PARTITION BY content ORDER BY uploaded_at, upload_id)
     QUALIFY upload_id <> original_upload_id"""
 
-_SLASH_DATE = r"\d\d?/\d\d?/\d{4}"
-
 DETECT_DATE_ORDER = f"""
-    WITH readings AS (
-        SELECT line_id, delivery_id, {order_date("order_date")} AS default_date,
-               regexp_full_match(order_date, '{_SLASH_DATE}') AS slashed,
-               {date_as("order_date", _SLASH_DATE, "%m/%d/%Y")} AS month_day,
-               {date_as("order_date", _SLASH_DATE, "%d/%m/%Y")} AS day_month
-        FROM raw_order_lines),
-    votes AS (
-        SELECT delivery_id,
-               count(month_day) FILTER (day_month IS NULL) > count(day_month) FILTER (month_day IS NULL) AS month_first
-        FROM readings GROUP BY delivery_id)
-    SELECT line_id, delivery_id, month_first, default_date,
-           IF(month_first AND slashed, month_day, default_date) AS order_date
-    FROM readings JOIN votes USING (delivery_id)"""
+    WITH {HABITS} SELECT line_id, delivery_id, month_first, default_date, meant AS order_date FROM habits"""
+
+DETECT_DECIMAL_COMMAS = f"""
+    WITH {HABITS}
+    SELECT line_id, delivery_id, decimal_comma,
+           {amount("unit_price")} AS default_price, {amount(with_decimal_point("unit_price"))} AS unit_price,
+           {amount("total_price")} AS default_total, {amount(with_decimal_point("total_price"))} AS total_price
+    FROM habits"""
 
 _REINTERPRETED = {
     "unit_price": "contains(r.unit_price, ',')",
@@ -119,6 +117,18 @@ LATE_ARRIVALS = f"""
            min(days) FILTER (covers) AS p95_lag_days, max(days) AS max_lag_days
     FROM lags GROUP BY order_month"""
 
+REVENUE_RESTATEMENTS = f"""
+    WITH steps AS (
+        SELECT date_trunc('month', order_date)::DATE AS order_month, date_trunc('month', loaded_at)::DATE AS load_month,
+               count(*) AS added_lines, {EXACT_REVENUE} AS added
+        FROM sales_history WHERE order_date IS NOT NULL GROUP BY 1, 2),
+    summed AS (
+        SELECT s.*, sum(o.added) FILTER (o.load_month <= s.load_month) AS so_far, sum(o.added) AS final
+        FROM steps s JOIN steps o USING (order_month) GROUP BY ALL)
+    SELECT order_month, load_month, added_lines, {double("added")} AS added_revenue,
+           {double("so_far")} AS reported_revenue, IF(final > 0, so_far::DOUBLE / final::DOUBLE, NULL) AS share_of_final
+    FROM summed"""
+
 
 def _column_stats(name: str) -> str:
     number = f"IF(isfinite({name}), {name}, NULL)" if name in NUMBER_COLUMNS else "NULL"
@@ -190,3 +200,22 @@ LOAD_RUN_HEALTH = """
            count(*) FILTER (ok AND attempt > 1) AS reloads, median(seconds) AS median_seconds,
            coalesce(max(under_way) FILTER (seconds > 0), 0) AS peak_runs
     FROM runs GROUP BY run_date"""
+
+TRACE_UPLOADS = f"""
+    WITH {FILES}, {CLASSIFIED},
+    versions AS (
+        SELECT *, lead(uploaded_at, 1, 'infinity') OVER (PARTITION BY object_uri ORDER BY uploaded_at, upload_id)
+                      AS replaced_at
+        FROM files),
+    happened AS (
+        SELECT object_uri, started_at AS moment, run_state, ended_at FROM load_runs
+        UNION ALL SELECT object_uri, received_at, NULL, NULL FROM classified WHERE status = 'started')
+    SELECT upload_id, v.object_uri, count(moment) - count(run_state) AS notifications, count(run_state) AS runs,
+           count(*) FILTER (run_state = 'SUCCEEDED') AS succeeded,
+           min(epoch_us(ended_at) - epoch_us(uploaded_at)) FILTER (run_state = 'SUCCEEDED') / 1e6 AS seconds_to_load,
+           CASE WHEN succeeded > 1 THEN 'loaded_again' WHEN succeeded = 1 THEN 'loaded'
+                WHEN bool_or(run_state = 'RUNNING') THEN 'running' WHEN runs > 0 THEN 'failed'
+                WHEN notifications > 0 THEN 'not_started' ELSE 'unannounced' END AS finding
+    FROM versions v LEFT JOIN happened h
+        ON h.object_uri = v.object_uri AND moment >= uploaded_at AND moment < replaced_at
+    GROUP BY upload_id, v.object_uri"""

@@ -69,6 +69,11 @@ def reorder_intervals(spark: SparkSession, data_dir: str, report_date: date = RE
     return customers.reorder_intervals(read_table(spark, data_dir, "sales_history"), report_date)
 
 
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return with the purchase before it, and those that no purchase covers."""
+    return customers.match_returns(read_table(spark, data_dir, "sales_history"))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per month and region, and estimate every grain from the stored sketches."""
     sketches = estimates.customer_sketches(read_table(spark, data_dir, "sales_history"))

@@ -120,6 +120,17 @@ REORDER_INTERVALS = """
            DATE '2025-07-01' - last_date > 2 * median_gap_days AS overdue
     FROM gaps GROUP BY customer_id, product HAVING purchase_days >= 3"""
 
+MATCH_RETURNS = """
+    WITH returned AS (
+        SELECT customer_id, product, order_date AS return_date, -sum(quantity)::BIGINT AS returned_units
+        FROM sales_history WHERE quantity < 0 GROUP BY ALL)
+    SELECT customer_id, product, return_date, returned_units,
+           max(order_date) FILTER (quantity > 0) AS purchase_date, sum(quantity)::BIGINT AS net_units,
+           CASE WHEN purchase_date IS NULL THEN 'no_purchase' WHEN net_units < 0 THEN 'more_than_bought'
+                ELSE 'ok' END AS finding
+    FROM returned JOIN sales_history USING (customer_id, product) WHERE order_date <= return_date
+    GROUP BY 1, 2, 3, 4"""
+
 HEAVY_CUSTOMER_PRODUCTS = """
     SELECT customer_id, product, count(*) AS estimated_lines, (sum(count(*)) OVER ())::BIGINT AS total_lines
     FROM sales_history WHERE customer_id IS NOT NULL AND product IS NOT NULL GROUP BY customer_id, product

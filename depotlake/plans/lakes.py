@@ -2,9 +2,10 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from depotlake.operators.routing import has_keys
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.tables import read_table
@@ -30,7 +31,6 @@ def routed_rows(lake: SalesLake) -> DataFrame:
     return dated.union(lake.read_keyless().select(F.lit("undated"), *SALES_COLUMNS))
 
 
-def rows_by_folder(lake: SalesLake) -> DataFrame:
-    """Like ``routed_rows``, with year and month both null for everything in the undated folder."""
-    dated = F.col("route") == "dated"
-    return routed_rows(lake).withColumns({key: F.when(dated, F.col(key)) for key in PARTITION_KEYS})
+def by_folder(rows: DataFrame) -> GroupedData:
+    """Group sales rows by year and month, with both null for everything in the undated folder."""
+    return rows.groupBy(*[F.when(has_keys(), F.col(key)).alias(key) for key in PARTITION_KEYS])

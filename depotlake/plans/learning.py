@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from depotlake.models import anomalies, customers, demand, headers, recommendations
+from depotlake.operators.cleaning import clean_files
 from depotlake.operators.headers import file_layouts
 from depotlake.operators.records import file_headers
 from depotlake.plans.dashboard import REPORT_DATE
+from depotlake.schema import SALES_COLUMNS
 from depotlake.sources.tables import read_table
 from depotlake.sources.workspace import materialize
 
@@ -47,3 +49,12 @@ def match_unknown_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "upload_lines")
     layouts = materialize(file_layouts(file_headers(lines, "upload_id")))
     return headers.match_unknown_headers(lines, layouts, "upload_id")
+
+
+def rescue_unknown_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the uploads with a foreign or misspelt header, cleaned with the columns matched to them."""
+    lines = read_table(spark, data_dir, "upload_lines")
+    layouts = materialize(file_layouts(file_headers(lines, "upload_id")))
+    matches = headers.match_unknown_headers(lines, layouts, "upload_id")
+    repaired = materialize(headers.apply_matches(layouts, matches, "upload_id"))
+    return clean_files(lines, repaired, "upload_id").select("upload_id", *SALES_COLUMNS)

@@ -24,13 +24,13 @@ def _run(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery],
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per order day and region, corrected as late lines come."""
     path = _run(spark, data_dir, orders.stream_daily_revenue, "raw_order_lines")
-    return orders.daily_revenue_table(spark, path).read().drop("order_month")
+    return orders.daily_revenue_table(spark, path).read().drop("order_year")
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per order."""
     path = _run(spark, data_dir, orders.stream_current_orders, "raw_order_lines")
-    return orders.current_orders_table(spark, path).read().drop("first_month")
+    return orders.current_orders(spark, path)
 
 
 def stream_dispatch_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from depotlake.jobs import deliveries, dispatch, load, uploads
 from depotlake.operators import cleaning, headers, notifications, records, routing, settling
 from depotlake.operators.joins import lookup
 from depotlake.operators.versions import uploaded_files
-from depotlake.plans.lakes import empty_lake, history_lake, routed_rows, rows_by_folder
-from depotlake.schema import PARTITION_KEYS, TABLE_FOLDER, TABLE_NAME
+from depotlake.plans.lakes import by_folder, empty_lake, history_lake, routed_rows
+from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS, TABLE_FOLDER, TABLE_NAME
+from depotlake.session import batched_listing
 from depotlake.sources import storage
 from depotlake.sources.csv_files import write_csv_files
-from depotlake.sources.tables import read_table, small_table
-from depotlake.sources.workspace import new_folder
+from depotlake.sources.tables import read_table
+from depotlake.sources.workspace import materialize, new_folder
 from depotlake.streaming import arrival
 from depotlake.streaming.replay import cut_into_waves
 
@@ -45,11 +46,10 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str, waves: int = 2) -> Dat
     for wave in range(waves):
         arriving = files.where(wave_of("uploaded_at") == wave)
         write_csv_files(lookup(lines, arriving, ["upload_id"], "left_semi"), landing)
-        arrival.ingest_on_arrival(lake, landing, checkpoint).awaitTermination()
-    return (
-        rows_by_folder(lake)
-        .groupBy(*PARTITION_KEYS)
-        .agg(F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"), units(), revenue())
+        with batched_listing(spark):
+            arrival.ingest_on_arrival(lake, landing, checkpoint).awaitTermination()
+    return by_folder(routed_rows(lake)).agg(
+        F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"), units(), revenue()
     )
 
 
@@ -68,15 +68,15 @@ def resume_unloaded_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw lines to a lake that holds the history, and count each month before and after."""
     lake = empty_lake(spark)
-    before = lake.append(read_table(spark, data_dir, "sales_history"))
-    added = deliveries.append_sales(lake, read_table(spark, data_dir, "raw_order_lines"))
-    written = small_table(
-        spark,
-        [(*(month or (None, None)), before.get(month, 0), added.get(month, 0)) for month in {*before, *added}],
-        "year int, month int, rows_before bigint, rows_added bigint",
-    )
-    after = rows_by_folder(lake).groupBy(*PARTITION_KEYS).agg(F.count("*").alias("rows_after"), revenue())
-    return lookup(written, after, PARTITION_KEYS, "left")
+    changes = {
+        "rows_before": lake.append(read_table(spark, data_dir, "sales_history")),
+        "rows_added": deliveries.append_sales(lake, read_table(spark, data_dir, "raw_order_lines")),
+    }
+    months = by_folder(routed_rows(lake)).agg(F.count("*").alias("rows_after"), revenue())
+    for name, change in changes.items():
+        written = by_folder(lake.read(change.added)).agg(F.count("*").alias(name))
+        months = lookup(months, written, PARTITION_KEYS, "left")
+    return months.select(*PARTITION_KEYS, *changes, "rows_after", "revenue").fillna(0, list(changes))
 
 
 def scan_month(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 5) -> DataFrame:
@@ -100,6 +100,13 @@ def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.resolve_headers(headers.file_layouts(found), "upload_id")
 
 
+def clean_semicolon_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the uploads that separate fields by semicolons, of which a standard load keeps only nulls."""
+    lines = read_table(spark, data_dir, "upload_lines")
+    layouts = materialize(headers.layouts_separated_by(records.file_headers(lines, "upload_id"), ";"))
+    return cleaning.clean_files(lines, layouts, "upload_id", separator=";").select("upload_id", *SALES_COLUMNS)
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order lines as the 13 typed sales columns."""
     return cleaning.clean_sales(read_table(spark, data_dir, "raw_order_lines"), keep=["line_id"])

@@ -10,10 +10,12 @@ from depotlake.plans.shared_sql import (
     FOLDER,
     HEADERS,
     LOADED,
+    LOADED_AT_SEMICOLONS,
     REVENUE,
     SALES,
     UNITS,
 )
+from depotlake.schema import HEADER_ALIASES, SALES_COLUMNS
 
 _UPLOAD_TOTALS = f"""
     totals AS (
@@ -74,6 +76,13 @@ CSV_SCAN = f"""
 
 RESOLVE_HEADERS = f"WITH {HEADERS} SELECT * FROM header_fields"
 
+_KNOWN_NAMES = f"len(list_intersect(names, {[*SALES_COLUMNS, *HEADER_ALIASES]}))"
+
+CLEAN_SEMICOLON_FILES = f"""
+    WITH at_commas AS (WITH {HEADERS} SELECT upload_id, {_KNOWN_NAMES} AS known FROM headers), {LOADED_AT_SEMICOLONS}
+    SELECT upload_id, {SALES} FROM loaded JOIN headers USING (upload_id) JOIN at_commas USING (upload_id)
+    WHERE {_KNOWN_NAMES} > known"""
+
 CLEAN_SALES = f"WITH {CLEANED} SELECT line_id, {SALES} FROM cleaned"
 
 SCREEN_DELIVERIES = f"""

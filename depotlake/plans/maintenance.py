@@ -77,6 +77,14 @@ def upsert_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read().select(*SALES_COLUMNS, "origin").fillna({"origin": "kept"})
 
 
+def reload_misread_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw lines, correct those with swapped dates or hundredfold prices, and return the lake."""
+    lake, raw = empty_lake(spark), read_table(spark, data_dir, "raw_order_lines")
+    deliveries.append_sales(lake, raw)
+    deliveries.reload_misread_deliveries(lake, raw)
+    return lake.read().select("line_id", *SALES_COLUMNS)
+
+
 def remove_doubled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, remove what later loads appended again, and return the repaired lake."""
     lake = history_lake(spark, data_dir)
@@ -115,6 +123,6 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the history, append the raw lines, and refresh only the months that they touched."""
     lake = history_lake(spark, data_dir)
     summary.refresh_monthly_summary(lake)
-    touched = deliveries.append_sales(lake, read_table(spark, data_dir, "raw_order_lines"))
+    touched = deliveries.append_sales(lake, read_table(spark, data_dir, "raw_order_lines")).partitions
     stored = summary.refresh_monthly_summary(lake, touched)
     return stored.read().withColumn("refreshed", stored.within(touched))

@@ -1,6 +1,17 @@
 """What the runs in ``maintenance`` return, in DuckDB SQL over the input tables."""
 
-from depotlake.plans.shared_sql import CLEANED, DATED, FILES, LOADED, REVENUE, SALES, date_as
+from depotlake.plans.shared_sql import (
+    CLEANED,
+    DATED,
+    FILES,
+    HABITS,
+    LOADED,
+    REVENUE,
+    SALES,
+    cleaned,
+    date_as,
+    with_decimal_point,
+)
 
 _KNOWN = "known AS (SELECT * FROM catalog_partitions WHERE table_name = 'processed_sales')"
 _MONTH_FOLDER = "'processed/year=' || year || '/month=' || month || '/'"
@@ -36,6 +47,16 @@ UPSERT_RESENT_ORDERS = f"""
     UNION ALL SELECT {SALES}, 'replaced' FROM winners SEMI JOIN sales_history USING (order_id)
     UNION ALL SELECT {SALES}, 'inserted' FROM winners ANTI JOIN sales_history USING (order_id)"""
 
+RELOAD_MISREAD_DELIVERIES = f"""
+    WITH {HABITS},
+    corrected AS (
+        SELECT * REPLACE (meant::VARCHAR AS order_date, {with_decimal_point("unit_price")} AS unit_price,
+                          {with_decimal_point("discount")} AS discount,
+                          {with_decimal_point("total_price")} AS total_price)
+        FROM habits),
+    {cleaned("corrected")}
+    SELECT line_id, {SALES} FROM cleaned"""
+
 REMOVE_DOUBLED_LOADS = f"""
     SELECT {SALES}, loaded_at FROM sales_history QUALIFY loaded_at = min(loaded_at) OVER (PARTITION BY {SALES})"""
 

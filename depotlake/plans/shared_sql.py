@@ -66,33 +66,73 @@ _TYPED = f"""{amount("unit_price")} AS unit_price, {quantity("quantity")} AS qua
 
 FILLED_TOTAL = "coalesce(total_price, unit_price * quantity * (1 - discount))"
 
-# ``cleaned``: the raw order lines in the sales columns.
-CLEANED = f"""
-    typed AS (SELECT * REPLACE ({_TYPED}), r.order_date AS raw_order_date FROM raw_order_lines r),
-    cleaned AS (
-        SELECT *, {rounded(FILLED_TOTAL, 2)} AS totalprice,
-               year(order_date)::INT AS year, month(order_date)::INT AS month
-        FROM typed)"""
-
-# ``csv_lines``: the uploads' headers and records with all their fields.
-CSV_LINES = r"""
-    unmarked AS (
-        SELECT upload_id, line_no,
-               IF(line_no = min(line_no) OVER (PARTITION BY upload_id) AND starts_with(line_text, chr(65279)),
-                  line_text[2:], line_text) AS line_text
-        FROM upload_lines),
-    split_lines AS (
-        SELECT *, list_transform(
-            regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1),
-            lambda f: replace(IF(regexp_full_match(f, '"(?:[^"\\]|\\.)*"'), f[2:-2], f), '\"', '"')) AS fields
-        FROM unmarked WHERE trim(line_text, ' ') <> ''),
-    csv_lines AS (
-        SELECT *, row_number() OVER file = 1 AS is_header, first(len(fields)) OVER file AS width,
-               first(line_text) OVER file AS header_text
-        FROM split_lines WINDOW file AS (PARTITION BY upload_id ORDER BY line_no))"""
+
+def cleaned(raw: str) -> str:
+    """``cleaned``: the lines of a table of raw order lines in the sales columns."""
+    return f"""
+        typed AS (SELECT * REPLACE ({_TYPED}), r.order_date AS raw_order_date FROM {raw} r),
+        cleaned AS (
+            SELECT *, {rounded(FILLED_TOTAL, 2)} AS totalprice,
+                   year(order_date)::INT AS year, month(order_date)::INT AS month
+            FROM typed)"""
+
+
+CLEANED = cleaned("raw_order_lines")
+
+_SLASH_DATE = r"\d\d?/\d\d?/\d{4}"
+
+
+def _has_decimal(mark: str, text: str) -> str:
+    grouping = ",.".replace(mark, "")
+    return rf"coalesce(regexp_full_match({text}, ' *[+-]?[\d{grouping}]*[{mark}]\d\d? *'), false)"
+
+
+def with_decimal_point(text: str) -> str:
+    """A number from ``habits`` as it would be written with a decimal point."""
+    return f"IF(decimal_comma AND {_has_decimal(',', text)}, replace(replace({text}, '.', ''), ',', '.'), {text})"
+
+
+# ``habits``: the raw order lines with how their delivery writes dates and numbers, and the date that was meant.
+HABITS = f"""
+    evidence AS (
+        SELECT *, {order_date("order_date")} AS default_date,
+               {date_as("order_date", _SLASH_DATE, "%m/%d/%Y")} AS month_day,
+               {date_as("order_date", _SLASH_DATE, "%d/%m/%Y")} AS day_month,
+               {_has_decimal(",", "unit_price")}::INT + {_has_decimal(",", "total_price")}::INT AS commas,
+               {_has_decimal(".", "unit_price")}::INT + {_has_decimal(".", "total_price")}::INT AS points
+        FROM raw_order_lines),
+    votes AS (
+        SELECT delivery_id, sum(commas) > sum(points) AS decimal_comma,
+               count(month_day) FILTER (day_month IS NULL) > count(day_month) FILTER (month_day IS NULL) AS month_first
+        FROM evidence GROUP BY delivery_id),
+    habits AS (
+        SELECT *, IF(month_first AND regexp_full_match(order_date, '{_SLASH_DATE}'), month_day, default_date) AS meant
+        FROM evidence JOIN votes USING (delivery_id))"""
+
+
+def _csv_lines(separator: str) -> str:
+    """``csv_lines``: the uploads' headers and records with all their fields."""
+    return rf"""
+        unmarked AS (
+            SELECT upload_id, line_no,
+                   IF(line_no = min(line_no) OVER (PARTITION BY upload_id) AND starts_with(line_text, chr(65279)),
+                      line_text[2:], line_text) AS line_text
+            FROM upload_lines),
+        split_lines AS (
+            SELECT *, list_transform(
+                regexp_extract_all(line_text || '{separator}', '("(?:[^"\\]|\\.)*"|[^{separator}]*){separator}', 1),
+                lambda f: replace(IF(regexp_full_match(f, '"(?:[^"\\]|\\.)*"'), f[2:-2], f), '\"', '"')) AS fields
+            FROM unmarked WHERE trim(line_text, ' ') <> ''),
+        csv_lines AS (
+            SELECT *, row_number() OVER file = 1 AS is_header, first(len(fields)) OVER file AS width,
+                   first(line_text) OVER file AS header_text
+            FROM split_lines WINDOW file AS (PARTITION BY upload_id ORDER BY line_no))"""
+
+
+CSV_LINES = _csv_lines(",")
 
 # ``headers``: one row per file with its normal names. ``header_fields``: one row per name.
-HEADERS = rf"""{CSV_LINES},
+_HEADERS = r"""
     named AS (
         SELECT upload_id, fields, list_transform(fields, lambda f:
             replace(lower(regexp_replace(f, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' ', '_')) AS names
@@ -111,6 +151,8 @@ HEADERS = rf"""{CSV_LINES},
                END AS target, rejected
         FROM (SELECT *, unnest(range(1, len(names) + 1)) AS i FROM headers))"""
 
+HEADERS = f"{CSV_LINES}, {_HEADERS}"
+
 
 def _field(target: str) -> str:
     return f"nullif(fields[list_position(targets, '{target}')], '')"
@@ -119,7 +161,7 @@ def _field(target: str) -> str:
 _FIELDS = ", ".join(f"{_field(name)} AS {name}" for name in SALES.replace(",", " ").split() if name != "totalprice")
 
 # ``loaded``: the rows that each upload gives, in the sales columns.
-LOADED = f"""{HEADERS},
+_LOADED = f"""
     layouts AS (
         SELECT upload_id, list(target ORDER BY field_no) AS targets FROM header_fields
         WHERE NOT rejected GROUP BY upload_id),
@@ -134,6 +176,9 @@ LOADED = f"""{HEADERS},
                   {rounded(FILLED_TOTAL, 2)}, total_price) AS totalprice
         FROM file_values)"""
 
+LOADED = f"{HEADERS}, {_LOADED}"
+LOADED_AT_SEMICOLONS = f"{_csv_lines(';')}, {_HEADERS}, {_LOADED}"
+
 # ``files``: the uploads that are no folders, with their address.
 FILES = """
     files AS (

@@ -49,7 +49,7 @@ def default_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years and months that uploads without a date column supply themselves, with their lines."""
     lines = read_table(spark, data_dir, "upload_lines")
     dateless = headers.file_layouts(file_headers(lines, "upload_id")).where(F.isnull("indexes.order_date"))
-    rows = cleaning.clean_files(lines, dateless, "upload_id")
+    rows = cleaning.clean_files(lines, materialize(dateless), "upload_id")
     return rows.groupBy("upload_id", *PARTITION_KEYS).agg(F.count("*").alias("lines"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.dates import parse_date
-from depotlake.operators.joins import lookup
+from depotlake.operators.joins import lookup, lookup_table
 from depotlake.schema import DATE_FORMATS
 
 # The further formats that undated rows are retried with.
@@ -15,6 +15,9 @@ RECOVERY_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyyMMdd", "d.M.yyyy", "d-M-yyyy",
 DAY_FIRST = "d/M/yyyy"
 MONTH_FIRST = "M/d/yyyy"
 
+# The formats for a sender who writes the month first. As a mere fallback it would still swap 10/11/2024.
+MONTH_FIRST_FORMATS = tuple(MONTH_FIRST if "/" in date_format else date_format for date_format in DATE_FORMATS)
+
 
 def possible_dates(text: Column, formats: Sequence[str] = RECOVERY_FORMATS) -> Column:
     """Every distinct date that a text could mean, ignoring outer spaces and a time of day."""
@@ -32,25 +35,22 @@ def recovery_outcome(rows: DataFrame, formats: Sequence[str] = RECOVERY_FORMATS)
     return rows.dropna(subset="reason").withColumn("outcome", outcome)
 
 
+def writes_month_first() -> Column:
+    """Aggregate over raw lines: whether more slash dates are real only as month/day than only as day/month."""
+    month_first, day_first = (F.count(parse_date(F.col("order_date"), [f])) for f in (MONTH_FIRST, DAY_FIRST))
+    return (month_first > day_first).alias("month_first")
+
+
 def detect_date_order(raw: DataFrame) -> DataFrame:
     """Read each line's date the way its delivery writes dates.
 
-    A delivery is ``month_first`` if more of its slash dates make sense only as month/day than only as
-    day/month. Its slash dates are then all read that way; as a mere fallback, 10/11/2024 would still be
-    swapped. ``default_date`` is what a standard load would have read.
+    ``default_date`` is what a standard load would have read.
     """
     text = F.col("order_date")
-    as_month_first, as_day_first = (parse_date(text, [f]).isNotNull().cast("int") for f in (MONTH_FIRST, DAY_FIRST))
-    month_first_deliveries = (
-        raw.where(text.contains("/"))
-        .groupBy("delivery_id")
-        .agg((F.sum(as_month_first - as_day_first) > 0).alias("month_first"))
-        .where("month_first")
-    )
-    swapped_formats = [MONTH_FIRST if "/" in f else f for f in DATE_FORMATS]
-    order_date = F.when(F.col("month_first"), parse_date(text, swapped_formats)).otherwise(F.col("default_date"))
+    deliveries = raw.where(text.contains("/")).groupBy("delivery_id").agg(writes_month_first()).where("month_first")
+    order_date = F.when(F.col("month_first"), parse_date(text, MONTH_FIRST_FORMATS)).otherwise(F.col("default_date"))
     return (
-        lookup(raw, month_first_deliveries, ["delivery_id"], "left")
+        lookup(raw, lookup_table(deliveries), ["delivery_id"], "left")
         .fillna({"month_first": False})
         .withColumn("default_date", parse_date(text))
         .select("line_id", "delivery_id", "month_first", "default_date", order_date.alias("order_date"))

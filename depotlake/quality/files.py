@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depotlake.functions.objects import sender
 from depotlake.functions.text import split_fields
 from depotlake.operators.headers import file_layouts
-from depotlake.operators.joins import broadcast_if_few, lookup
+from depotlake.operators.joins import lookup, lookup_table
 from depotlake.operators.ordered import number_rows, scan_in_order
 from depotlake.operators.records import file_headers, file_records
 from depotlake.operators.versions import OBJECT, VERSION
@@ -16,7 +16,7 @@ from depotlake.sources.workspace import materialize
 def malformed_csv_records(lines: DataFrame) -> DataFrame:
     """The records that a load would silently pad, cut or take for data, with their ``problem``."""
     headers = file_headers(lines, "upload_id")
-    headers = headers.withColumn("expected_fields", F.size(split_fields(F.col("header_text"))))
+    headers = lookup_table(headers.withColumn("expected_fields", F.size(split_fields(F.col("header_text")))))
     text, expected, found = F.col("line_text"), F.col("expected_fields"), F.col("found_fields")
     problem = (
         F.when(text == F.col("header_text"), "repeated_header")
@@ -77,7 +77,7 @@ def content_digests(lines: DataFrame) -> DataFrame:
 
 def duplicate_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """The uploads whose exact content came before, under any name, with the upload that had it first."""
-    suspects = lookup(lines, broadcast_if_few(_possible_copies(lines)), ["upload_id"], "left_semi")
+    suspects = lookup(lines, lookup_table(_possible_copies(lines)), ["upload_id"], "left_semi")
     files = materialize(uploads.join(content_digests(suspects), "upload_id"))
     originals = files.groupBy("digest").agg(F.min(F.struct(*VERSION, F.struct(*OBJECT).alias("object"))).alias("first"))
     return (

@@ -1,11 +1,11 @@
 """Checks on stored sales rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlake.functions.money import cents, sum_or_zero, to_amount
-from depotlake.functions.numbers import is_finite, line_total
-from depotlake.operators.joins import lookup
+from depotlake.functions.money import cents, revenue_cents, sum_cents, sum_or_zero, to_amount
+from depotlake.functions.numbers import is_finite, line_total, ratio
+from depotlake.operators.joins import lookup, lookup_table
 from depotlake.operators.quantiles import lower_percentile, rank_values
 from depotlake.schema import NUMBER_COLUMNS, PARTITION_KEYS, TEXT_COLUMNS
 
@@ -16,7 +16,7 @@ def total_mismatches(sales: DataFrame, tolerance_cents: int = 1) -> DataFrame:
     computed = line_total(F.col("unit_price"), F.col("quantity"), F.col("discount"))
     return (
         sales.withColumns({"stated": cents(F.col("totalprice")), "expected": cents(computed)})
-        .where(F.abs(stated.cast("long") - expected.cast("long")) > tolerance_cents)
+        .where(F.abs(stated - expected) > tolerance_cents)
         .select(
             "order_id",
             "product",
@@ -29,24 +29,27 @@ def total_mismatches(sales: DataFrame, tolerance_cents: int = 1) -> DataFrame:
 
 
 def conflicting_orders(sales: DataFrame) -> DataFrame:
-    """The orders whose lines disagree on customer, customer type, region or date. Nulls never conflict."""
+    """The orders whose lines disagree on customer, customer type, region or date. Nulls never conflict.
+
+    Several distinct counts multiply the rows that are shuffled, so they are made only for the few
+    orders in which a smallest and a largest value differ.
+    """
     facts = {
         "customer_id": "customers",
         "customer_type": "customer_types",
         "region": "regions",
         "order_date": "order_dates",
     }
+    disagrees = F.greatest(*[F.min(fact) != F.max(fact) for fact in facts]).alias("disagrees")
+    conflicting = sales.dropna(subset="order_id").groupBy("order_id").agg(disagrees).where("disagrees")
     return (
-        sales.dropna(subset="order_id")
-        .groupBy("order_id", "loaded_at", *facts)
-        .count()
+        lookup(sales, lookup_table(conflicting.select("order_id")), ["order_id"], "left_semi")
         .groupBy("order_id")
         .agg(
-            F.sum("count").alias("lines"),
+            F.count("*").alias("lines"),
             F.count_distinct("loaded_at").alias("loads"),
             *[F.count_distinct(fact).alias(name) for fact, name in facts.items()],
         )
-        .where(F.greatest(*facts.values()) > 1)
     )
 
 
@@ -62,19 +65,44 @@ def late_arrivals(sales: DataFrame) -> DataFrame:
         ["order_month"],
         "lag",
         F.count_if(late).alias("late_lines"),
-        F.sum(amount).alias("cents"),
-        F.sum(F.when(late, amount)).alias("late_cents"),
+        sum_cents(amount).alias("cents"),
+        sum_cents(F.when(late, amount)).alias("late_cents"),
     )
     return lags.groupBy("order_month").agg(
         F.sum("frequency").alias("lines"),
         F.sum("late_lines").alias("late_lines"),
-        to_amount(sum_or_zero("cents")).alias("revenue"),
-        to_amount(sum_or_zero("late_cents")).alias("late_revenue"),
+        to_amount(F.sum("cents")).alias("revenue"),
+        to_amount(F.sum("late_cents")).alias("late_revenue"),
         lower_percentile("lag", 95).alias("p95_lag_days"),
         F.max("lag").alias("max_lag_days"),
     )
 
 
+def revenue_restatements(sales: DataFrame) -> DataFrame:
+    """What each order month's revenue stood at by the end of every month in which a load added to it.
+
+    ``share_of_final`` tells how long to wait before a month's figure can be trusted.
+    """
+    steps = (
+        sales.dropna(subset="order_date")
+        .groupBy(
+            F.trunc("order_date", "month").alias("order_month"),
+            F.trunc(F.col("loaded_at").cast("date"), "month").alias("load_month"),
+        )
+        .agg(F.count("*").alias("added_lines"), revenue_cents().alias("cents"))
+    )
+    month = Window.partitionBy("order_month")
+    so_far, final = F.sum("cents").over(month.orderBy("load_month")), F.sum("cents").over(month)
+    return steps.select(
+        "order_month",
+        "load_month",
+        "added_lines",
+        to_amount(F.col("cents")).alias("added_revenue"),
+        to_amount(so_far).alias("reported_revenue"),
+        ratio(so_far, final).alias("share_of_final"),
+    )
+
+
 def partition_column_stats(sales: DataFrame) -> DataFrame:
     """Profile each column month by month: nulls, exact distinct values, finite extremes and text length."""
     kinds = {"text": TEXT_COLUMNS, "number": NUMBER_COLUMNS, "day": ("order_date",)}
@@ -115,7 +143,7 @@ def price_outliers(sales: DataFrame, factor: float = 10, min_prices: int = 10) -
         .agg(lower_percentile("unit_price", 50).alias("median_price"))
     )
     return (
-        lookup(priced, medians, ["product"])
+        lookup(priced, lookup_table(medians), ["product"])
         .where((price > median * factor) | (price * factor < median))
         .select("order_id", "product", "order_date", price, median, (price / median).alias("ratio"))
     )

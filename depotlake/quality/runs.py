@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.dates import seconds_between
+from depotlake.operators.notifications import started_records
 from depotlake.operators.ordered import scan_in_order
 from depotlake.operators.quantiles import interpolated_percentile, rank_values
+from depotlake.operators.versions import uploaded_files, version_at
+from depotlake.sources.workspace import materialize
 
+# The states that the scheduler gives a run.
 SUCCEEDED = "SUCCEEDED"
+RUNNING = "RUNNING"
 FAILED_STATES = ("FAILED", "STOPPED", "TIMEOUT")
 
 
@@ -60,3 +65,43 @@ def load_run_health(runs: DataFrame) -> DataFrame:
         "median_seconds",
         F.zeroifnull("peak_runs").alias("peak_runs"),
     )
+
+
+def trace_uploads(uploads: DataFrame, messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Follow every uploaded file to the lake, and say where it got stuck.
+
+    Notification records and runs belong to the version that their object had at the time. The
+    ``finding`` is ``unannounced``, ``not_started``, ``failed``, ``running``, ``loaded``, or
+    ``loaded_again`` if several runs succeeded and so doubled the file's rows.
+    """
+    announced = started_records(messages).select("object_uri", F.col("received_at").alias("moment"))
+    attempts = runs.select("object_uri", F.col("started_at").alias("moment"), "run_state", "ended_at")
+    events = materialize(attempts.unionByName(announced, allowMissingColumns=True))
+    state = F.col("run_state")
+    progress = (
+        version_at(events, uploads, "moment")
+        .groupBy("upload_id")
+        .agg(
+            F.count_if(state.isNull()).alias("notifications"),
+            F.count(state).alias("runs"),
+            F.count_if(state == SUCCEEDED).alias("succeeded"),
+            F.count_if(state == RUNNING).alias("running"),
+            F.min(F.when(state == SUCCEEDED, F.col("ended_at"))).alias("loaded_at"),
+        )
+    )
+    finding = (
+        F.when(F.col("succeeded") > 1, "loaded_again")
+        .when(F.col("succeeded") == 1, "loaded")
+        .when(F.col("running") > 0, "running")
+        .when(F.col("runs") > 0, "failed")
+        .when(F.col("notifications") > 0, "not_started")
+        .otherwise("unannounced")
+    )
+    traced = uploaded_files(uploads).join(progress, "upload_id", "left")
+    return traced.select(
+        "upload_id",
+        "object_uri",
+        *[F.zeroifnull(name).alias(name) for name in ("notifications", "runs", "succeeded")],
+        seconds_between(F.col("uploaded_at"), F.col("loaded_at")).cast("double").alias("seconds_to_load"),
+        finding.alias("finding"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotlake.functions.money import revenue, revenue_cents, to_amount
 from depotlake.functions.numbers import ratio
+from depotlake.operators.joins import lookup, lookup_table
 from depotlake.operators.ordered import scan_in_order
 from depotlake.operators.quantiles import lower_percentile, rank_values
 from depotlake.sources.workspace import materialize
@@ -50,20 +51,22 @@ def customer_rfm(sales: DataFrame, report_date: date) -> DataFrame:
 
 def customer_revenue_concentration(sales: DataFrame) -> DataFrame:
     """Rank customers by revenue; class A brings the first 80% of the total, B the next 15%, C the rest."""
-    customers = materialize(
+    customers = (
         sales.dropna(subset="customer_id")
         .groupBy("customer_id")
         .agg(revenue_cents().alias("cents"))
         .where(F.col("cents") > 0)
+        .withColumns({"falling": -F.col("cents"), "one": F.lit(1)})
     )
     ranked = scan_in_order(
-        customers.withColumns({"falling": -F.col("cents"), "one": F.lit(1)}),
+        customers,
         [],
         ["falling", "customer_id"],
         running={"place": "one", "so_far": "cents"},
+        totals={"total": "cents"},
     )
     total, before = F.col("total"), (F.col("so_far") - F.col("cents")) * 100
-    return ranked.withColumn("total", customers.agg(F.sum("cents")).scalar()).select(
+    return ranked.select(
         "customer_id",
         "place",
         to_amount(F.col("cents")).alias("revenue"),
@@ -94,21 +97,52 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 
 def reorder_intervals(sales: DataFrame, report_date: date, min_days: int = 3) -> DataFrame:
-    """How often each customer rebuys each product; ``overdue`` after more than twice the usual gap."""
+    """How often each customer rebuys each product; ``overdue`` after more than twice the usual gap.
+
+    The windows and the median see one row per purchase day, so the calendar bounds their size.
+    """
     in_order = Window.partitionBy("customer_id", "product").orderBy("order_date")
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gap = F.datediff("order_date", F.lag("order_date").over(in_order))
     return (
         sales.where((F.col("quantity") > 0) & (F.col("order_date") < report_date))
         .select("customer_id", "product", "order_date")
         .dropna()
         .distinct()
-        .withColumn("gap", F.datediff("order_date", F.lag("order_date").over(in_order)))
-        .groupBy("customer_id", "product")
+        .withColumns({"gap": gap, "purchase_days": F.count("*").over(all_days)})
+        .where(F.col("purchase_days") >= min_days)
+        .groupBy("customer_id", "product", "purchase_days")
         .agg(
-            F.count("*").alias("purchase_days"),
             F.max("order_date").alias("last_date"),
             F.median("gap").alias("median_gap_days"),
             F.max("gap").alias("max_gap_days"),
         )
-        .where(F.col("purchase_days") >= min_days)
         .withColumn("overdue", F.datediff(F.lit(report_date), "last_date") > F.col("median_gap_days") * 2)
     )
+
+
+def match_returns(sales: DataFrame) -> DataFrame:
+    """Per customer, product and day with returns: the latest purchase up to then, and whether it adds up.
+
+    The ``finding`` is ``no_purchase``, ``more_than_bought`` if all returns so far exceed all purchases
+    so far, or else ``ok``. Only the history of the few pairs that have a return is shuffled.
+    """
+    pair, quantity = ["customer_id", "product"], F.col("quantity").cast("long")
+    lines = sales.select(*pair, "order_date", "quantity").dropna()
+    returning = lookup_table(lines.where(quantity < 0).select(*pair).distinct())
+    so_far = Window.partitionBy(*pair).orderBy("order_date")
+    finding = F.when(F.isnull("purchase_date"), "no_purchase").when(F.col("net_units") < 0, "more_than_bought")
+    return (
+        lookup(lines, returning, pair, "left_semi")
+        .groupBy(*pair, "order_date")
+        .agg(F.sum(F.greatest(quantity, F.lit(0))).alias("bought"), F.sum(quantity).alias("net"))
+        .select(
+            *pair,
+            F.col("order_date").alias("return_date"),
+            (F.col("bought") - F.col("net")).alias("returned_units"),
+            F.max(F.when(F.col("bought") > 0, F.col("order_date"))).over(so_far).alias("purchase_date"),
+            F.sum("net").over(so_far).alias("net_units"),
+        )
+        .where(F.col("returned_units") > 0)
+        .withColumn("finding", finding.otherwise("ok"))
+    )

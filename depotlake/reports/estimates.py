@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from depotlake.functions.money import revenue
 from depotlake.functions.numbers import is_finite
-from depotlake.operators.joins import broadcast_if_few, lookup
+from depotlake.operators.joins import broadcast_if_small, lookup
 from depotlake.schema import PARTITION_KEYS
 from depotlake.sources.workspace import materialize
 
@@ -88,7 +88,7 @@ def sample_orders(sales: DataFrame, per_month: int = 100, seed: int = 0) -> Data
         .join(orders.groupBy(*PARTITION_KEYS).count(), list(PARTITION_KEYS))
         .select(*order, (F.col("count") / F.least("count", F.lit(per_month))).alias("weight"))
     )
-    return lookup(sales, broadcast_if_few(drawn), order)
+    return lookup(sales, broadcast_if_small(drawn), order)
 
 
 def summarize_sample(extract: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlake.functions.money import cents, revenue_cents, sum_or_zero, to_amount, units
+from depotlake.functions.money import cents, revenue_cents, sum_cents, sum_or_zero, to_amount, units
 from depotlake.functions.numbers import ratio
 from depotlake.operators.joins import lookup
 from depotlake.operators.quantiles import interpolated_percentile, rank_values
@@ -37,24 +37,44 @@ def monthly_revenue_trend(sales: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_per_cell(dated: DataFrame, column: str, name: str) -> DataFrame:
+    """Count a column's distinct values in every cell of the cube.
+
+    ``cube`` would shuffle each value sixteen times. Here a value's finest cells, which cannot outnumber
+    the cube's own, are brought together once. They are rolled up and made distinct within that task,
+    and only counts are shuffled from there.
+    """
+    rolled_up, subsets = F.col("rolled_up"), 2 ** len(CUBE_DIMENSIONS)
+    cell = [
+        F.when(rolled_up.bitwiseAND(subsets >> place) == 0, F.col(dimension)).alias(dimension)
+        for place, dimension in enumerate(CUBE_DIMENSIONS, start=1)
+    ]
+    finest = dated.select(column, *CUBE_DIMENSIONS).dropna(subset=column).distinct().repartition(column)
+    return (
+        finest.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(subsets - 1))))
+        .select(column, rolled_up, *cell)
+        .distinct()
+        .groupBy(rolled_up, *CUBE_DIMENSIONS)
+        .agg(F.count("*").alias(name))
+    )
+
+
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Key figures for every combination of the dashboard's filters.
 
     ``rolled_up`` has a bit for each dimension that a row sums over (8 year, 4 region, 2 category,
     1 customer type), which tells totals from groups of nulls. Each measure is reduced to the finest
-    cells before it is expanded sixteenfold.
+    cells before it is rolled up.
     """
-    dated, rolled_up = filter_dated(sales), F.grouping_id().cast("int").alias("rolled_up")
+    dated, sums = filter_dated(sales), [F.sum(name).alias(name) for name in ("lines", "units", "cents")]
     cube = (
         dated.groupBy(*CUBE_DIMENSIONS)
         .agg(F.count("*").alias("lines"), units(), revenue_cents().alias("cents"))
         .cube(*CUBE_DIMENSIONS)
-        .agg(rolled_up, *[F.sum(name).alias(name) for name in ("lines", "units", "cents")])
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
     )
     for column, name in (("order_id", "orders"), ("customer_id", "customers")):
-        ids = dated.select(*CUBE_DIMENSIONS, column).dropna(subset=column).distinct()
-        counted = ids.cube(*CUBE_DIMENSIONS).agg(rolled_up, F.count_distinct(column).alias(name))
-        cube = cube.unionByName(counted, allowMissingColumns=True)
+        cube = cube.unionByName(_distinct_per_cell(dated, column, name), allowMissingColumns=True)
     return cube.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
         *[sum_or_zero(name).alias(name) for name in ("lines", "orders", "customers", "units")],
         to_amount(F.sum("cents")).alias("revenue"),
@@ -155,7 +175,7 @@ def discount_band(discount: Column) -> Column:
 def discount_cost(sales: DataFrame) -> DataFrame:
     """How much list value discounts give away, by category, customer type and depth of discount."""
     amounts = {"listed": cents(F.col("unit_price") * F.col("quantity")), "paid": cents(F.col("totalprice"))}
-    listed, paid = F.sum("listed"), F.sum("paid")
+    listed, paid = sum_cents(F.col("listed")), sum_cents(F.col("paid"))
     return (
         sales.withColumns(amounts)
         .dropna(subset=list(amounts))
@@ -178,7 +198,7 @@ def price_volume_bridge(sales: DataFrame) -> DataFrame:
         .withColumn("cents", cents(F.col("totalprice")))
         .dropna(subset=["product", "year", "month", "cents"])
         .groupBy("product", "year", "month")
-        .agg(units(), F.sum("cents").alias("cents"))
+        .agg(units(), sum_cents(F.col("cents")).alias("cents"))
     )
     same_month = Window.partitionBy("product", "month").orderBy("year")
     prior_units, prior_cents = F.col("prior.units"), F.col("prior.cents")
@@ -187,7 +207,7 @@ def price_volume_bridge(sales: DataFrame) -> DataFrame:
     volume = F.round(halves.cast("decimal(20,0)") / 2)
     return (
         months.withColumn("prior", F.lag(F.struct("year", "units", "cents")).over(same_month))
-        .where(F.col("prior.year") + 1 == F.col("year"))
+        .where(F.col("prior.year").cast("long") + 1 == F.col("year"))
         .select(
             "product",
             "year",

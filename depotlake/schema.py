@@ -38,6 +38,8 @@ LINEAGE_SCHEMA = StructType(
         StructField("upload_id", LongType()),
         StructField("bucket_name", StringType()),
         StructField("object_key", StringType()),
+        StructField("message_id", LongType()),
+        StructField("record_no", IntegerType()),
         StructField("delivery_id", LongType()),
         StructField("line_id", LongType()),
         StructField("origin", StringType()),

@@ -1,7 +1,7 @@
 """Spark sessions for the command line, and settings that last for one step."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.variant.allowDuplicateKeys": "true",
+        # Lets Spark drop the checkpoints of finished steps, which a long-running stream would pile up.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression doubles the time spent building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -35,3 +37,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``temporary_settings``, but leave alone those that the session has chosen itself."""
+    return temporary_settings(spark, {k: v for k, v in settings.items() if spark.conf.get(k, None) is None})
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, list many folders with two tasks per core. By default Spark starts one per folder."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})

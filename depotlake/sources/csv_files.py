@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlake.functions.text import BYTE_ORDER_MARK
-from depotlake.operators.joins import broadcast_if_few, lookup
+from depotlake.operators.joins import broadcast_if_small, lookup
 from depotlake.operators.records import file_headers
+from depotlake.session import batched_listing, default_settings
 from depotlake.sources import storage
-from depotlake.sources.workspace import cached, materialize
+from depotlake.sources.workspace import materialize
 
-MAX_LINES_PER_FILE = 1_000_000
+MAX_LINES_PER_FILE = 250_000
 
 
 @contextmanager
@@ -20,19 +21,35 @@ def open_lines(spark: SparkSession, paths: str | Sequence[str]) -> Iterator[Data
     """The lines of files and folders as ``source_file, line_no, line_text``, for use within the block.
 
     Paths are taken literally and folders are searched to any depth. Large files are read in parallel
-    splits, so ``line_no`` is no count but a value that sorts a file's lines. It is only meaningful
-    within one scan, which is why the lines are cached: every file is fetched from the store once.
+    splits, so ``line_no`` is no count but a value that sorts a file's lines. It depends on where the
+    splits fall. The block keeps them in place from scan to scan, even if executors come and go.
     """
     literal = [storage.escape_glob(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    text = spark.read.text(list(dict.fromkeys(literal)), recursiveFileLookup=True)
-    position = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("row"))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        position.alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
-    with cached(lines):
-        yield lines
+    fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, fixed_splits), batched_listing(spark):
+        text = spark.read.text(list(dict.fromkeys(literal)), recursiveFileLookup=True)
+        position = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("row"))
+        yield text.select(
+            F.col("_metadata.file_path").alias("source_file"),
+            position.alias("line_no"),
+            F.col("value").alias("line_text"),
+        )
+
+
+def _in_parts(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Add the ``part`` of its upload that each line goes to, and a copy of the header to every later part."""
+    sizes = lines.groupBy("upload_id").agg(F.count("*").alias("lines"), F.max("line_no").alias("last_no"))
+    long_uploads = materialize(sizes.where(F.col("lines") > max_lines))
+    if long_uploads.isEmpty():
+        return lines.withColumn("part", F.lit(0))
+    headers = materialize(file_headers(lines, "upload_id").join(long_uploads, "upload_id"))
+    start = F.col("header_no").cast("double")
+    progress = F.try_divide(F.col("line_no") - start, F.col("last_no") - start + 1)
+    part = F.greatest(F.floor(progress * F.ceil(F.col("lines") / max_lines)), F.lit(0)).alias("part")
+    text = lookup(lines, broadcast_if_small(headers), ["upload_id"], "left")
+    copies = text.where(F.col("lines").isNotNull()).select("upload_id", part, "header_no", "header_text").distinct()
+    copies = copies.where("part > 0").withColumn("header_text", F.concat(F.lit(BYTE_ORDER_MARK), "header_text"))
+    return text.select("upload_id", part, "line_no", "line_text").union(copies)
 
 
 def write_csv_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
@@ -42,21 +59,12 @@ def write_csv_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PE
     ``max_lines`` lines is continued in further files that each repeat its header, so that no task
     writes a huge upload alone.
     """
-    headers = materialize(file_headers(lines, "upload_id"))
-    part = F.expr(f"greatest(line_no - header_no, 0) div {max_lines:d}").alias("part")
-    text = lookup(lines, broadcast_if_few(headers.drop("header_text")), ["upload_id"], "left").select(
-        "upload_id", part, "line_no", "line_text"
-    )
-    continued = text.where(F.col("part") > 0).select("upload_id", "part").distinct()
-    repeated_headers = lookup(continued, headers, ["upload_id"]).select(
-        "upload_id", "part", "header_no", F.concat(F.lit(BYTE_ORDER_MARK), "header_text")
-    )
     (
-        text.union(repeated_headers)
-        .withColumn("upload", F.concat_ws("_", "upload_id", "part"))
+        _in_parts(lines, max_lines)
+        .select(F.concat_ws("_", "upload_id", "part").alias("upload"), "line_no", "line_text")
         .repartition(lines.sparkSession.sparkContext.defaultParallelism, "upload")
         .sortWithinPartitions("upload", "line_no")
-        .select("upload", "line_text")
+        .drop("line_no")
         .write.partitionBy("upload")
         .mode("append")
         .text(folder)

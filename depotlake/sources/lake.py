@@ -1,6 +1,6 @@
 """The sales lake: month folders, the undated folder and the catalog table over them."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from depotlake.schema import PARTITION_KEYS, STORED_SCHEMA, TABLE_FOLDER, TABLE_NAME, UNDATED_FOLDER
 from depotlake.sources import storage
 from depotlake.sources.catalog import CatalogTable, Month
-from depotlake.sources.partitioned import KEYLESS, Partition, PartitionedTable
+from depotlake.sources.partitioned import KEYLESS, Change, PartitionedTable
 
 
 class SalesLake(PartitionedTable):
@@ -48,7 +48,7 @@ class SalesLake(PartitionedTable):
         """Make months visible to SQL, creating the table if it is absent. Safe to repeat."""
         if self.database:
             self.catalog.create()
-            self.catalog.add_partitions({month: self.folder(month) for month in months})
+            self.catalog.add_partitions({month: self.folder(month) for month in months if month != KEYLESS})
             self.catalog.refresh()
 
     def scan_month(self, year: int, month: int) -> DataFrame:
@@ -71,5 +71,5 @@ class SalesLake(PartitionedTable):
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         return rows.withColumn("loaded_at", F.lit(now.isoformat()).cast("timestamp_ntz"))
 
-    def _on_change(self, partitions: Collection[Partition]) -> None:
-        self.register(partition for partition in partitions if partition != KEYLESS)
+    def _on_change(self, change: Change) -> None:
+        self.register(change.partitions)

@@ -1,31 +1,65 @@
-"""A partitioned Parquet folder whose appends and rewrites can be repeated after a stop."""
+"""A partitioned Parquet folder whose appends and rewrites can be repeated after a stop.
+
+Spark can neither overwrite files that it is reading nor tell whether an append has run before. So
+every change is first written to a staging folder, then noted down, and only then moved into place.
+Beside the table, ``<path>_changes`` holds:
+
+``staged``
+    new files on their way into the table;
+``pending`` and ``done``
+    one note per change, which lists its files;
+``superseded``
+    the files that rewrites took out of the table. They are kept, so that a rewrite can be undone.
+"""
 
 import json
+import re
+import uuid
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotlake.operators.joins import lookup
+from depotlake.operators.joins import fits_broadcast, lookup
 from depotlake.operators.routing import cluster_by_partition, has_keys
+from depotlake.session import batched_listing
 from depotlake.sources import storage
-from depotlake.sources.tables import no_rows, read_folder
+from depotlake.sources.tables import no_rows
+from depotlake.sources.workspace import cached
 
 Partition = tuple[int, ...]
-Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # Stands for the rows that lack a partition key.
 KEYLESS: Partition = ()
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+# How Spark names the folder of a null partition value.
+_NULL_FOLDER = "=__HIVE_DEFAULT_PARTITION__/"
+
+
+@dataclass(frozen=True)
+class Change:
+    """The files that a write added to a table, and the partitions that gained or lost a file."""
+
+    added: list[str]
+    partitions: list[Partition]
+
+
+def files_of(located: DataFrame) -> list[str]:
+    """The files that rows from ``PartitionedTable.locate`` lie in."""
+    return sorted(unquote(row.file) for row in located.select("file").distinct().collect())
+
 
 class PartitionedTable:
     """Snappy Parquet in ``key=value`` folders with integer keys; rows lacking a key lie in a side folder.
 
-    Any Parquet reader can read the folders. Only one job may write at a time. Rows stay on the
-    executors; the application holds just the list of partitions.
+    Any Parquet reader can read the folders. Only one job may write at a time. A write that is given
+    a ``name`` is applied once, however often it is called. Rows stay on the executors; the
+    application holds just lists of files, as it does for any scan.
     """
 
     def __init__(
@@ -40,158 +74,181 @@ class PartitionedTable:
         self.path = storage.qualified(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = tuple(keys)
-        self.keyless_path = keyless_path or f"{self.path}_keyless"
-        self._rewrites = storage.join(self.path, "_rewrites")
+        self.keyless_path = storage.qualified(spark, keyless_path or f"{self.path}_keyless")
+        self.changes_path = f"{self.path}_changes"
 
     def folder(self, partition: Partition) -> str:
         if partition == KEYLESS:
             return self.keyless_path
-        return storage.join(self.path, *[f"{key}={value}" for key, value in zip(self.keys, partition)])
+        return storage.join(self.path, *self._folder_names(partition))
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs to one of the partitions. On stored rows this prunes folders."""
         name = F.when(has_keys(self.keys), F.concat_ws("/", *self.keys)).otherwise("")
         return name.isin(["/".join(map(str, partition)) for partition in partitions])
 
-    def count_rows(self, rows: DataFrame) -> dict[Partition, int]:
-        """How many of the rows belong to each partition."""
-        keyed = has_keys(self.keys)
-        counts = rows.groupBy(*[F.when(keyed, F.col(key)).alias(key) for key in self.keys]).count().collect()
-        return {KEYLESS if None in values else tuple(values): count for *values, count in counts}
+    def files(self) -> dict[Partition, list[str]]:
+        """The data files of every partition that has any."""
+        keyed = storage.find(self.spark, self.path, "".join(f"{key}=*/" for key in self.keys) + "[!_.]*")
+        found = {}
+        for file in keyed + storage.find(self.spark, self.keyless_path, "[!_.]*"):
+            found.setdefault(self._partition_of(file), []).append(file)
+        return found
+
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """The rows of some files, or else all rows, as stored at the time of the call."""
+        return self.locate(files).drop("file", "row_no")
 
     def read_keyed(self) -> DataFrame:
         """The rows in partition folders. Other folders below the table's path are not looked at."""
-        folders = storage.find(self.spark, self.path, f"{self.keys[0]}=*")
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(storage.escape_glob, folders)).select(*self.schema.names)
+        return self._scan(self._top_folders(), self.path).drop("file", "row_no")
 
     def read_keyless(self) -> DataFrame:
-        return read_folder(self.spark, self.keyless_path, self.schema)
-
-    def read(self) -> DataFrame:
-        """All rows, as stored at the time of the call."""
-        return self.read_keyed().unionByName(self.read_keyless())
-
-    def append(self, rows: DataFrame) -> dict[Partition, int]:
-        """Add rows without changing existing files, and return how many each partition got.
-
-        The rows are evaluated up to three times, so cache them if they are costly to compute.
-        """
-        self.finish_rewrites()
-        counts = self.count_rows(rows)
-        self._write(self._as_added(rows), counts, "append")
-        self._on_change(counts)
-        return counts
+        return self._scan(self._keyless_folders(), self.keyless_path).drop("file", "row_no")
 
-    def append_missing(self, rows: DataFrame, source: Sequence[str]) -> dict[Partition, int]:
-        """Like ``append``, but leave out what an interrupted attempt has stored already.
-
-        The ``source`` columns tell these rows from those of other loads. Rows are subtracted copy by
-        copy, so a line that a file holds twice ends up stored twice.
-        """
-        self.finish_rewrites()
-        counts = self.count_rows(rows)
-        nearby = self.read().where(self.within(counts))
-        stored = lookup(nearby, rows.select(*source).distinct(), source, "left_semi")
-        if stored.isEmpty():
-            self._write(self._as_added(rows), counts, "append")
+    def locate(self, files: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with each row's ``file`` and its ``row_no`` there."""
+        if files is None:
+            keyed, keyless = self._top_folders(), self._keyless_folders()
         else:
-            self.append(rows.exceptAll(stored.select(*rows.columns)))
-        self._on_change(counts)
-        return counts
+            keyless = {file for file in files if self._partition_of(file) == KEYLESS}
+            keyed = set(files) - keyless
+        rows = self._scan(keyed, self.path)
+        return rows.union(self._scan(keyless, self.keyless_path)) if keyless else rows
 
-    def replace_rows(self, key: Column, stale: DataFrame, rows: DataFrame) -> None:
-        """Replace the stored rows whose ``key`` occurs in ``stale`` with ``rows``, in whatever partition.
+    def append(self, rows: DataFrame, name: str | None = None) -> Change:
+        """Add rows, in few files per partition, without changing existing files. They are evaluated once."""
+        return self.rewrite([], self._as_added(rows), name)
 
-        Only partitions that lose a row are rewritten; the others are appended to or left alone.
-        If the keys of ``rows`` occur in ``stale`` too, a repeat ends in the same table. Neither
-        DataFrame may be a lazy read of this table.
-        """
-        self.finish_rewrites()
-        stored, rows = self.read().withColumn("_key", key), self._as_added(rows)
-        stale_keys = stale.select(key.alias("_key")).distinct()
-        affected = self.count_rows(lookup(stored, stale_keys, ["_key"], "left_semi"))
-        in_affected = self.within(affected)
-        self.append(rows.where(~in_affected))
-        kept = lookup(stored.where(in_affected), stale_keys, ["_key"], "left_anti").drop("_key")
-        self.replace_partitions(kept.unionByName(rows.where(in_affected), allowMissingColumns=True), affected)
-
-    def upsert(self, rows: DataFrame, identity: Sequence[str]) -> None:
-        """Insert rows, replacing stored rows of the same identity. A row never changes its partition."""
-        self.finish_rewrites()
-        touched = self.count_rows(rows)
-        stored = self.read().where(self.within(touched))
-        kept = lookup(stored, rows.select(*identity), identity, "left_anti")
-        self.replace_partitions(kept.unionByName(rows), touched)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition], arrange: Arrangement = cluster_by_partition
-    ) -> None:
-        """Make ``rows`` the whole content of the partitions. They may be computed from this table.
-
-        Spark's partition overwrite is not atomic, so the new content is staged in full first. If the
-        job stops while overwriting, the next writer completes the rewrite from the staged copy.
+    def merge(
+        self,
+        changes: DataFrame,
+        on: Sequence[Column | str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        name: str | None = None,
+    ) -> Change:
+        """Replace the stored rows that equal any of ``changes`` in ``on``, in whatever partition they lie.
+
+        Their place is taken by ``changes``, or by what ``combine`` makes of the replaced rows. Only the
+        files that hold such a row are rewritten. To find them, just the ``on`` columns are read, and
+        only in row groups whose range of the first one overlaps that of the changes.
         """
-        if not partitions:
-            return
-        with storage.staging_folder(self.spark, self._rewrites) as staged:
-            self._checked(rows).write.parquet(storage.join(staged, "rows"))
-            filled = set(self.count_rows(self._staged_rows(staged)))
-            if not filled.issubset(partitions):
-                raise ValueError(f"Rows of other partitions: {sorted(filled.difference(partitions))}")
-            scope = {"filled": list(filled), "emptied": list(set(partitions) - filled)}
-            storage.write_note(self.spark, storage.join(staged, "scope"), json.dumps(scope))
-            self._publish(staged, arrange)
-
-    def finish_rewrites(self) -> None:
-        """Complete a rewrite that an earlier job staged but did not publish. Writers call this first."""
-        for note in storage.find(self.spark, self._rewrites, "*/scope"):
-            staged = note.removesuffix("/scope")
-            if not storage.exists(self.spark, storage.join(staged, "published")):
-                self._publish(staged, cluster_by_partition)
-
-    def _staged_rows(self, staged: str) -> DataFrame:
-        return read_folder(self.spark, storage.join(staged, "rows"), self.schema)
-
-    def _publish(self, staged: str, arrange: Arrangement) -> None:
-        scope = json.loads(storage.read_note(self.spark, storage.join(staged, "scope")))
-        filled = list(map(tuple, scope["filled"]))
-        self._write(self._staged_rows(staged), filled, "overwrite", arrange)
-        for emptied in map(tuple, scope["emptied"]):
-            nothing = no_rows(self.spark, self.schema).drop(*self.keys[: len(emptied)])
-            nothing.write.parquet(self.folder(emptied), mode="overwrite")
-        self._on_change(filled)
-        storage.write_note(self.spark, storage.join(staged, "published"), "")
-
-    def _write(
+        if self.is_applied(name):
+            return Change([], [])
+        match = {f"_on_{i}": F.col(column) if isinstance(column, str) else column for i, column in enumerate(on)}
+        with cached(changes), cached(changes.withColumns(match).select(*match).distinct()) as keys:
+            wanted, in_range = _key_filters(keys)
+            files = files_of(lookup(self.locate().withColumns(match).where(in_range), wanted, [*match], "left_semi"))
+            stored = self.read(files).withColumns(match)
+            kept, replaced = (lookup(stored, wanted, [*match], how).drop(*match) for how in ("anti", "semi"))
+            rows = self._as_added(combine(replaced) if combine else changes)
+            return self.rewrite(files, kept.unionByName(rows, allowMissingColumns=True) if files else rows, name)
+
+    def rewrite(
         self,
+        files: Collection[str],
         rows: DataFrame,
-        partitions: Collection[Partition],
-        mode: str,
-        arrange: Arrangement = cluster_by_partition,
-    ) -> None:
-        rows, keyed = self._checked(rows), has_keys(self.keys)
-        options = {"compression": "snappy", "maxRecordsPerFile": MAX_ROWS_PER_FILE}
-        if any(partition != KEYLESS for partition in partitions):
-            writer = arrange(rows.where(keyed), self.keys).write.partitionBy(*self.keys)
-            writer.options(**options, partitionOverwriteMode="dynamic").parquet(self.path, mode=mode)
-        if KEYLESS in partitions:
-            writer = rows.where(~keyed).hint("rebalance").write
-            writer.options(**options).parquet(self.keyless_path, mode=mode)
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """Refuse columns that a later read would fail on or a later rewrite would lose."""
+        name: str | None = None,
+        arrange: Callable[[DataFrame, Sequence[str]], DataFrame] = cluster_by_partition,
+    ) -> Change:
+        """Take files out of the table and put rows in, which may be computed from those files."""
+        if self.is_applied(name):
+            return Change([], [])
+        name = name or uuid.uuid4().hex
+        superseded = storage.join(self.changes_path, "superseded", name)
+        with storage.staging_folder(self.spark, storage.join(self.changes_path, "staged")) as staging:
+            staged = self._stage(arrange(rows, self.keys), staging)
+            moves = {
+                "in": {file: _moved_to(self.folder(self._partition_of(file)), file) for file in staged},
+                "out": {
+                    file: _moved_to(storage.join(superseded, *self._folder_names(self._partition_of(file))), file)
+                    for file in files
+                },
+            }
+            storage.write_note(self.spark, self._note("pending", name), json.dumps(moves))
+            self.recover()
+        return self._change(moves)
+
+    def recover(self) -> None:
+        """Carry out the change that is noted as pending, if any. Call this before reading in order to write."""
+        for note in storage.find(self.spark, self.changes_path, "pending/*.json"):
+            moves = json.loads(storage.read_note(self.spark, note))
+            storage.move_files(self.spark, moves["in"])
+            storage.move_files(self.spark, moves["out"])
+            self._on_change(self._change(moves))
+            storage.move_files(self.spark, {note: _moved_to(storage.join(self.changes_path, "done"), note)})
+
+    def is_applied(self, name: str | None) -> bool:
+        """Finish any interrupted change, then tell whether one of this name has been made."""
+        self.recover()
+        return name is not None and storage.exists(self.spark, self._note("done", name))
+
+    def _stage(self, rows: DataFrame, staging: str) -> list[str]:
+        """Write rows in a single pass and return the files.
+
+        Rows that lack a key are then read back and written again, as their side folder has no
+        ``key=value`` names to keep the keys that they do have.
+        """
         known = {(field.name, field.dataType.simpleString()) for field in self.schema}
-        foreign = [column for column in rows.dtypes if column not in known]
-        if foreign:
+        if foreign := [column for column in rows.dtypes if column not in known]:
             raise ValueError(f"Columns that do not fit the table at {self.path}: {foreign}")
-        return rows
+        options = {"compression": "snappy", "maxRecordsPerFile": MAX_ROWS_PER_FILE}
+        by_key, side = storage.join(staging, "keyed"), storage.join(staging, "keyless")
+        rows.write.options(**options).partitionBy(*self.keys).parquet(by_key)
+        files = storage.find(self.spark, by_key, "*/" * len(self.keys) + "part-*")
+        if keyless := [file for file in files if _NULL_FOLDER in file]:
+            self._scan(keyless, by_key).select(*rows.columns).write.options(**options).parquet(side)
+        return [file for file in files if _NULL_FOLDER not in file] + storage.find(self.spark, side, "part-*")
+
+    def _scan(self, paths: Collection[str], base: str) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, f"{self.schema.toDDL()}, file string, row_no bigint")
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
+        with batched_listing(self.spark):
+            rows = reader.parquet(*map(storage.escape_glob, sorted(paths)))
+        return rows.selectExpr(*self.schema.names, "_metadata.file_path AS file", "_metadata.row_index AS row_no")
+
+    def _top_folders(self) -> list[str]:
+        return storage.find(self.spark, self.path, f"{self.keys[0]}=*")
+
+    def _keyless_folders(self) -> list[str]:
+        return [self.keyless_path] if storage.exists(self.spark, self.keyless_path) else []
+
+    def _folder_names(self, partition: Partition) -> list[str]:
+        return [f"{key}={value}" for key, value in zip(self.keys, partition)]
+
+    def _partition_of(self, file: str) -> Partition:
+        folders = [name.partition("=") for name in file.split("/")[-len(self.keys) - 1 : -1]]
+        if tuple(key for key, _, _ in folders) != self.keys:
+            return KEYLESS
+        return tuple(int(value) for _, _, value in folders)
+
+    def _note(self, state: str, name: str) -> str:
+        if not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"The name of a change may hold letters, digits, '-' and '_' only: {name!r}")
+        return storage.join(self.changes_path, state, f"{name}.json")
+
+    def _change(self, moves: dict[str, dict[str, str]]) -> Change:
+        added = list(moves["in"].values())
+        return Change(added, sorted({self._partition_of(file) for file in [*added, *moves["out"]]}))
 
     def _as_added(self, rows: DataFrame) -> DataFrame:
         """New rows as they are to be stored."""
         return rows
 
-    def _on_change(self, partitions: Collection[Partition]) -> None:
-        """Called after every write with the partitions that received rows."""
+    def _on_change(self, change: Change) -> None:
+        """Called once the files of a change are in place; again if the job stops before it is noted as done."""
+
+
+def _moved_to(folder: str, file: str) -> str:
+    return storage.join(folder, file.rpartition("/")[2])
+
+
+def _key_filters(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The keys, marked for broadcast if they fit, and the range of the first as a filter for Parquet scans."""
+    first = keys.schema[0]
+    # Passed as text, the bounds stay exact and free of any time zone.
+    bounds = [bound(first.name).cast("string") for bound in (F.min, F.max)]
+    small, has_null, *ends = keys.agg(fits_broadcast(keys), F.bool_or(F.isnull(first.name)), *bounds).first()
+    in_range = F.col(first.name).between(*[F.lit(end).cast(first.dataType) for end in ends])
+    return F.broadcast(keys) if small else keys, in_range | F.isnull(first.name) if has_null else in_range

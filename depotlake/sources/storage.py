@@ -2,14 +2,18 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# An object store takes long for one move but serves many at once.
+CONCURRENT_MOVES = 16
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,17 +44,30 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or [])
 
 
+def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move each file to its target. Files that have arrived there already are passed over."""
+
+    def move(source: str, target: str) -> None:
+        (store, old), (_, new) = _locate(spark, source), _locate(spark, target)
+        if store.exists(old) or not store.exists(new):
+            store.mkdirs(new.getParent())
+            if not store.rename(old, new):
+                raise OSError(f"Could not move {source} to {target}")
+
+    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        list(pool.map(move, targets, targets.values()))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    store, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}")
-    stream = store.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    store, location = _locate(spark, draft)
+    stream = store.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not store.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+    move_files(spark, {draft: path})
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -64,7 +81,10 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder and remove it once the block has succeeded. After a failure it stays."""
+    """Make a new folder and remove it once the block has succeeded. After a failure it stays.
+
+    This is the only place where the library deletes anything.
+    """
     path = join(parent, uuid.uuid4().hex)
     store, location = _locate(spark, path)
     store.mkdirs(location)

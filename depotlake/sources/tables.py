@@ -44,8 +44,9 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE).parquet(folder)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in fields]).limit(0)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -55,7 +56,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet folder. One that was never written has no rows."""
     if not storage.exists(spark, path):
         return no_rows(spark, schema)

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depotlake.jobs.load import load_files
 from depotlake.schema import DATE_FORMATS
+from depotlake.sources import storage
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.tables import MAX_FILE_AGE
-from depotlake.streaming.runner import for_each_batch
+from depotlake.streaming.runner import store_batches
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,17 +32,15 @@ def ingest_on_arrival(
     """
     listing = lake.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     arrivals = listing.load(
-        landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE
+        storage.escape_glob(landing),
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=MAX_FILE_AGE,
     )
-    may_be_replayed = True
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        # Only the first batch after a start can have been stored, wholly or in part, before.
-        nonlocal may_be_replayed
+    def load(batch: DataFrame, name: str) -> None:
         # Spark lists a batch's files several times if one of them has a glob character in its name.
-        paths = sorted(row.path for row in batch.distinct().collect())
-        if paths:
-            load_files(lake, paths, date_formats, resume=may_be_replayed)
-        may_be_replayed = False
+        if paths := sorted(row.path for row in batch.distinct().collect()):
+            load_files(lake, paths, date_formats, name)
 
-    return for_each_batch(arrivals.select("path"), load, checkpoint, interval)
+    return store_batches(arrivals.select("path"), lake, load, checkpoint, interval)

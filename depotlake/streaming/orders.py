@@ -5,36 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotlake.functions.dates import month_number
-from depotlake.functions.money import revenue, revenue_cents, to_amount
+from depotlake.functions.money import cents, revenue, to_amount
 from depotlake.operators.cleaning import clean_sales
-from depotlake.operators.joins import broadcast_if_few, lookup
+from depotlake.operators.joins import lookup
 from depotlake.sources.partitioned import PartitionedTable
-from depotlake.sources.workspace import cached, materialize
-from depotlake.streaming.runner import for_each_batch, upsert_changes
+from depotlake.streaming.runner import store_batches, upsert_changes
 
 # A line that is received more than this many days after its order date counts as late.
 LATE_AFTER_DAYS = 7
 
 _DAILY_REVENUE_SCHEMA = """
-    order_date date, region string, lines bigint, late_lines bigint, revenue double, order_month int"""
-_CURRENT_ORDERS_SCHEMA = """
+    order_date date, region string, lines bigint, late_lines bigint, revenue double, order_year int"""
+_ORDER_VERSIONS_SCHEMA = """
     order_id string, delivery_id bigint, versions bigint, lines bigint, order_date date, revenue double,
-    first_month int"""
-_ORDER_PARTS_SCHEMA = """
-    order_id string, delivery_id bigint, batch_id bigint, received_at timestamp_ntz, lines bigint,
-    order_date date, cents decimal(28,0), received_month int"""
+    received_at timestamp_ntz, cents decimal(38,0), outdated int, received_month int"""
 
 
 def daily_revenue_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Daily figures by the month of their day; those of undated lines lie under month 0."""
-    return PartitionedTable(spark, path, _DAILY_REVENUE_SCHEMA, ["order_month"])
+    """Daily figures by the year of their day; those of undated lines lie under year 0."""
+    return PartitionedTable(spark, path, _DAILY_REVENUE_SCHEMA, ["order_year"])
 
 
 def stream_daily_revenue(raw: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep revenue per order day and region current in ``daily_revenue_table``.
 
-    Spark holds the running totals, one per day and region, and emits those that changed. Storing
-    totals and not increments makes a replayed batch harmless.
+    Spark holds the running totals, one per day and region, and emits those that changed.
     """
     table = daily_revenue_table(raw.sparkSession, path)
     late = F.datediff(F.col("received_at").cast("date"), "order_date") > LATE_AFTER_DAYS
@@ -42,69 +37,69 @@ def stream_daily_revenue(raw: DataFrame, path: str, checkpoint: str, interval: s
         clean_sales(raw, keep=["received_at"])
         .groupBy("order_date", "region")
         .agg(F.count("*").alias("lines"), F.count_if(late).alias("late_lines"), revenue())
-        .withColumn("order_month", F.zeroifnull(month_number(F.col("order_date"))))
+        .withColumn("order_year", F.zeroifnull(F.year("order_date")))
     )
     return upsert_changes(totals, table, ["order_date", "region"], checkpoint, interval)
 
 
-def current_orders_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Orders by the month they were first seen in, which never changes and keeps updates close together."""
-    return PartitionedTable(spark, path, _CURRENT_ORDERS_SCHEMA, ["first_month"])
+def order_versions_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """One row per order and delivery: the current ones under ``outdated=0``, the others under ``outdated=1``."""
+    return PartitionedTable(spark, path, _ORDER_VERSIONS_SCHEMA, ["outdated", "received_month"])
 
 
-def _order_parts(lines: DataFrame, batch_id: int) -> DataFrame:
-    """What one batch holds of each order and delivery."""
-    return lines.groupBy("order_id", "delivery_id").agg(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        F.max("received_at").alias("received_at"),
-        F.count("*").alias("lines"),
-        F.min("order_date").alias("order_date"),
-        revenue_cents().alias("cents"),
-        month_number(F.max("received_at")).alias("received_month"),
-    )
+def current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The one current row of every order in ``order_versions_table``."""
+    current = order_versions_table(spark, path).read().where(F.col("outdated") == 0)
+    return current.select("order_id", "delivery_id", "versions", "lines", "order_date", "revenue")
 
 
-def _current_versions(parts: DataFrame) -> DataFrame:
-    """Put the parts of each delivery together and pick every order's latest delivery."""
-    version = F.struct(
+def _totals_by_delivery(parts: DataFrame) -> DataFrame:
+    """Add up lines, or earlier totals of lines, per order and delivery."""
+    return parts.groupBy("order_id", "delivery_id").agg(
         F.max("received_at").alias("received_at"),
-        "delivery_id",
         F.sum("lines").alias("lines"),
         F.min("order_date").alias("order_date"),
-        to_amount(F.sum("cents")).alias("revenue"),
+        F.zeroifnull(F.sum(F.col("cents").cast("decimal(38,0)"))).alias("cents"),
+    )
+
+
+def _mark_current(versions: DataFrame) -> DataFrame:
+    """Count each order's deliveries and mark all but its latest as outdated."""
+    orders = versions.groupBy("order_id").agg(
+        F.max(F.struct("received_at", "delivery_id")).alias("latest"), F.count("*").alias("versions")
     )
-    return (
-        parts.groupBy("order_id", "delivery_id")
-        .agg(version.alias("version"), F.min(F.struct("batch_id", "received_month")).alias("first"))
-        .groupBy("order_id")
-        .agg(
-            F.max("version").alias("latest"),
-            F.count("*").alias("versions"),
-            F.min("first")["received_month"].alias("first_month"),
-        )
-        .select("order_id", "versions", "first_month", "latest.*")
-        .drop("received_at")
+    return lookup(versions, orders, ["order_id"]).select(
+        *versions.columns,
+        "versions",
+        to_amount(F.col("cents")).alias("revenue"),
+        (F.col("delivery_id") != F.col("latest.delivery_id")).cast("int").alias("outdated"),
+        month_number(F.col("received_at")).alias("received_month"),
     )
 
 
 def stream_current_orders(raw: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Keep one row per order, from its latest delivery, in ``current_orders_table``.
+    """Keep one row per order, from its latest delivery, for ``current_orders`` to read.
 
-    An order can be sent again at any time, so its state could never leave a state store. Each batch is
-    instead summed up per order and delivery into a table beside the result, and the orders that it
-    touched are recomputed from there. A replayed batch adds identical parts, which count once.
+    An order can be sent again at any time, so its state could never leave a state store. The table
+    holds it instead: each batch is summed up per order and delivery and merged with the stored rows
+    of just those orders.
     """
-    spark = raw.sparkSession
-    orders = current_orders_table(spark, path)
-    history = PartitionedTable(spark, f"{orders.path}_parts", _ORDER_PARTS_SCHEMA, ["received_month"])
-
-    def apply(lines: DataFrame, batch_id: int) -> None:
-        with cached(_order_parts(lines, batch_id)) as parts:
-            history.append(parts)
-            touched = broadcast_if_few(parts.select("order_id").distinct())
-            known = lookup(history.read(), touched, ["order_id"], "left_semi").distinct()
-            orders.upsert(materialize(_current_versions(known)), ["order_id"])
-
-    lines = clean_sales(raw.dropna(subset="order_id"), keep=["delivery_id", "received_at"])
-    needed = lines.select("order_id", "delivery_id", "received_at", "order_date", "totalprice")
-    return for_each_batch(needed, apply, checkpoint, interval)
+    table = order_versions_table(raw.sparkSession, path)
+
+    def store(batch: DataFrame, name: str) -> None:
+        parts = _totals_by_delivery(batch)
+
+        def add_parts(stored: DataFrame) -> DataFrame:
+            return _mark_current(_totals_by_delivery(parts.union(stored.select(*parts.columns))))
+
+        table.merge(parts, ["order_id"], add_parts, name)
+
+    lines = clean_sales(raw.dropna(subset="order_id"), keep=["delivery_id", "received_at"]).select(
+        "order_id",
+        "delivery_id",
+        "received_at",
+        F.lit(1).alias("lines"),
+        "order_date",
+        cents(F.col("totalprice")).alias("cents"),
+    )
+    return store_batches(lines, table, store, checkpoint, interval)

@@ -1,13 +1,13 @@
-"""How the streaming jobs are started."""
+"""How the streaming jobs are started, and how their batches reach a table exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from depotlake.session import temporary_settings
+from depotlake.session import default_settings, temporary_settings
 from depotlake.sources.partitioned import PartitionedTable
-from depotlake.sources.workspace import cached
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -24,29 +24,47 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with temporary_settings(spark, {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None}):
+    with default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def for_each_batch(
+def store_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    table: PartitionedTable,
+    store: Callable[[DataFrame, str], object],
     checkpoint: str,
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that hands each batch to ``handle``, the last one possibly again after a stop."""
+    """Start a query that calls ``store`` with each batch and the name to change ``table`` under.
+
+    After a stop Spark hands out the last batch again. Its name is then the same, so a batch that has
+    reached the table is not stored twice.
+    """
+    query_id = Future()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = f"{query_id.result()}-{batch_id}"
+        if table.is_applied(name):
+            # A stateful query saves its state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        # Such a query also runs without adaptive execution, which the batch's own joins and writes need.
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            store(batch, name)
+
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return start(stream.sparkSession, writer, checkpoint, interval)
+    query = start(stream.sparkSession, writer, checkpoint, interval)
+    query_id.set_result(query.id)
+    return query
 
 
 def upsert_changes(
-    totals: DataFrame, table: PartitionedTable, identity: Sequence[str], checkpoint: str, interval: str | None
+    totals: DataFrame, table: PartitionedTable, identity: list[str], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Start a query that upserts the changed groups of a streaming aggregation into a table."""
 
-    def store(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            table.upsert(changes, identity)
+    def store(changes: DataFrame, name: str) -> None:
+        table.merge(changes, identity, name=name)
 
-    return for_each_batch(totals, store, checkpoint, interval, output_mode="update")
+    return store_batches(totals, table, store, checkpoint, interval, output_mode="update")

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from depotlake.functions.dates import as_utc_instant, month_number
 from depotlake.operators.versions import uploaded_files
 from depotlake.sources.partitioned import PartitionedTable
-from depotlake.sources.workspace import cached, materialize
-from depotlake.streaming.runner import for_each_batch
+from depotlake.streaming.runner import store_batches
 
 # A run belongs to an upload if it starts at most this long after it.
 MATCH_MINUTES = 15
@@ -65,16 +64,12 @@ def stream_upload_run_match(
     matches = files.join(starts, follows, "left").select(
         "upload_id", "run_id", "object_uri", delay.alias("delay_seconds"), _upload_month()
     )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            table.append_missing(batch, ["upload_id", "run_id"])
-
-    return for_each_batch(matches, store, checkpoint, interval)
+    return store_batches(matches, table, table.append, checkpoint, interval)
 
 
 def close_matches(uploads: DataFrame, path: str) -> None:
     """After both streams have ended, record the last uploads as misses: no watermark will pass them."""
     table = matches_table(uploads.sparkSession, path)
+    table.recover()
     waiting = uploaded_files(uploads).join(table.read().select("upload_id").distinct(), "upload_id", "left_anti")
-    table.append(materialize(waiting.select("upload_id", "object_uri", _upload_month())))
+    table.append(waiting.select("upload_id", "object_uri", _upload_month()))

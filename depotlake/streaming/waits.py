@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotlake.functions.dates import month_number
-from depotlake.operators.joins import broadcast_if_few, lookup
+from depotlake.operators.joins import lookup
 from depotlake.operators.settling import TIMEOUT_SECONDS, WAIT, decide_waits
 from depotlake.sources.partitioned import PartitionedTable
-from depotlake.sources.workspace import cached, materialize
-from depotlake.streaming.runner import for_each_batch
+from depotlake.sources.workspace import materialize
+from depotlake.streaming.runner import store_batches
 
 _WAITS_SCHEMA = """
     wait_id bigint, object_uri string, wait_state string, decided_at timestamp_ntz, size_bytes bigint,
@@ -29,6 +29,15 @@ def _carried_readings(open_waits: DataFrame) -> DataFrame:
     return sizes.unionByName(starts, allowMissingColumns=True)
 
 
+def _continue_waits(known: DataFrame, readings: DataFrame, timeout_seconds: float) -> DataFrame:
+    """The new state of the waits that have readings, given the rows that are ``known`` of them."""
+    known, is_open = materialize(known), F.col("wait_state") == "open"
+    undecided = lookup(readings, known.where(~is_open), WAIT, "left_anti")
+    states = decide_waits(_carried_readings(known.where(is_open)).unionByName(undecided), timeout_seconds)
+    states = states.drop("readings").withColumn("start_month", month_number(F.col("started_at")))
+    return known.where(~is_open).unionByName(states)
+
+
 def stream_settled_objects(
     readings: DataFrame,
     path: str,
@@ -43,15 +52,7 @@ def stream_settled_objects(
     """
     table = waits_table(readings.sparkSession, path)
 
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        table.finish_rewrites()
-        with cached(batch):
-            touched = broadcast_if_few(batch.select(*WAIT).distinct())
-            known = materialize(lookup(table.read(), touched, WAIT, "left_semi"))
-            is_open = F.col("wait_state") == "open"
-            undecided = lookup(batch, known.where(~is_open), WAIT, "left_anti")
-            states = decide_waits(_carried_readings(known.where(is_open)).unionByName(undecided), timeout_seconds)
-            states = states.drop("readings").withColumn("start_month", month_number(F.col("started_at")))
-            table.upsert(materialize(states), WAIT)
-
-    return for_each_batch(readings, decide, checkpoint, interval)
+    def store(batch: DataFrame, name: str) -> None:
+        table.merge(batch, WAIT, lambda known: _continue_waits(known, batch, timeout_seconds), name)
+
+    return store_batches(readings, table, store, checkpoint, interval)
