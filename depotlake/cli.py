@@ -1,0 +1,220 @@
+"""Load sales CSV files into a Parquet lake, maintain it and report on it."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from depotlake.jobs import compaction, dispatch, load, repair, summary
+from depotlake.models import anomalies, demand, recommendations
+from depotlake.models import customers as customer_models
+from depotlake.plans import audits, dashboard, learning, live, loading, maintenance, steps
+from depotlake.quality import attributes, products, rows
+from depotlake.reports import baskets, customers, estimates, revenue
+from depotlake.schema import DATE_FORMATS, TABLE_NAME
+from depotlake.session import build_session
+from depotlake.sources.lake import SalesLake
+from depotlake.sources.tables import SCHEMAS, save_table
+from depotlake.streaming import arrival
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+# The reports that need nothing but a lake's rows, and those that also need the day they are made for.
+PLAIN_REPORTS = (
+    revenue.monthly_revenue_trend,
+    revenue.sales_cube,
+    revenue.top_products_by_region,
+    revenue.order_value_distribution,
+    revenue.discount_cost,
+    revenue.price_volume_bridge,
+    customers.customer_revenue_concentration,
+    customers.cohort_retention,
+    customers.match_returns,
+    baskets.basket_pairs,
+    baskets.frequent_baskets,
+    estimates.approx_amount_quantiles,
+    estimates.approx_heavy_customer_products,
+    estimates.sample_orders,
+    rows.total_mismatches,
+    rows.conflicting_orders,
+    rows.late_arrivals,
+    rows.revenue_restatements,
+    rows.partition_column_stats,
+    rows.price_outliers,
+    attributes.customer_attribute_history,
+    attributes.fill_missing_attributes,
+    products.unify_product_names,
+    demand.price_elasticity,
+    anomalies.detect_revenue_anomalies,
+)
+DATED_REPORTS = (
+    customers.customer_rfm,
+    customers.reorder_intervals,
+    customer_models.segment_customers,
+    customer_models.predict_repeat_purchase,
+    demand.forecast_weekly_demand,
+    recommendations.recommend_products,
+)
+REPORTS = {report.__name__: report for report in PLAIN_REPORTS + DATED_REPORTS}
+
+PLANS = {
+    name: plan
+    for module in (loading, maintenance, audits, dashboard, live, learning, steps)
+    for name, plan in inspect.getmembers(module, inspect.isfunction)
+    if plan.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> SalesLake:
+    return SalesLake(spark, args.root, args.database, args.table)
+
+
+def _registered_lake(spark: SparkSession, args: argparse.Namespace) -> SalesLake:
+    """The lake with its table in the catalog. Without a metastore, every session starts with an empty one."""
+    lake = _lake(spark, args)
+    if not spark.catalog.tableExists(lake.catalog.name):
+        lake.register(lake.files())
+    return lake
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Clean CSV files, append them to the lake and list any that were rejected."""
+    report = load.load_files(_lake(spark, args), args.paths, args.date_formats, args.name)
+    print(f"Added {report.dated_rows} dated rows in {len(report.months)} months and {report.undated_rows} undated rows")
+    return None if report.rejected_files.isEmpty() else report.rejected_files
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load each file that arrives in a landing folder exactly once."""
+    lake = _lake(spark, args)
+    arrival.ingest_on_arrival(lake, args.landing, args.checkpoint, args.interval, args.date_formats).awaitTermination()
+
+
+def _dispatch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a load request for each file that upload notifications announce, and reply to each message."""
+    messages = spark.read.schema(SCHEMAS["upload_notifications"]).parquet(args.messages)
+    return dispatch.dispatch_notifications(messages, args.requests, args.root)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run SQL over the lake's table."""
+    return _registered_lake(spark, args).query(args.statement)
+
+
+def _month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch one month's order lines."""
+    return _registered_lake(spark, args).scan_month(args.year, args.month)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Combine each month's small files."""
+    print(f"Compacted {len(compaction.compact_partitions(_lake(spark, args)))} months")
+
+
+def _repair_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make the catalog agree with the month folders."""
+    return repair.repair_catalog(_lake(spark, args))
+
+
+def _remove_doubles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set aside the rows that a later load appended again."""
+    return repair.remove_doubled_loads(_lake(spark, args))
+
+
+def _recover_undated(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move undated rows whose date has exactly one reading into their month."""
+    print(f"Changed {len(repair.recover_undated_rows(_lake(spark, args)).partitions)} folders")
+
+
+def _refresh_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the monthly summary up to date, for some months or for all."""
+    return summary.refresh_monthly_summary(_lake(spark, args), args.months).read()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a report, check or model on the lake's rows."""
+    report, sales = REPORTS[args.report], _lake(spark, args).read()
+    return report(sales, args.as_of) if report in DATED_REPORTS else report(sales)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry out a complete run over a folder of input tables."""
+    return PLANS[args.plan](spark, args.data_dir)
+
+
+def _year_month(text: str) -> tuple[int, int]:
+    year, month = text.split("-")
+    return int(year), int(month)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="depotlake", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else local")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, on_lake: bool = True, needs_database: bool = False) -> Callable:
+        """Declare a command with the common options, and return the function that adds its own."""
+        own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        own.set_defaults(command=command)
+        own.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+        if on_lake:
+            own.add_argument("--root", required=True, help="the lake's folder")
+            own.add_argument("--database", required=needs_database, help="the catalog database of the table")
+            own.add_argument("--table", default=TABLE_NAME, help="the table's name (default: %(default)s)")
+        return own.add_argument
+
+    formats = {"nargs": "+", "default": DATE_FORMATS, "metavar": "FORMAT", "help": "tried in this order"}
+
+    option = add("load", _load)
+    option("paths", nargs="+", help="CSV files, or folders of them")
+    option("--date-formats", **formats)
+    option("--name", help="a name under which this load is applied only once")
+
+    option = add("watch", _watch)
+    option("landing", help="the folder in which files arrive")
+    option("--checkpoint", required=True, help="where progress is saved")
+    option("--interval", help="keep running and look this often, such as '1 minute'")
+    option("--date-formats", **formats)
+
+    option = add("dispatch", _dispatch, on_lake=False)
+    option("messages", help="Parquet with message_id, received_at and payload")
+    option("--requests", required=True, help="the folder that the load requests are added to")
+    option("--root", required=True, help="the lake that the files are to be loaded into")
+
+    option = add("sql", _sql, needs_database=True)
+    option("statement")
+
+    option = add("month", _month, needs_database=True)
+    option("year", type=int)
+    option("month", type=int)
+
+    add("compact", _compact)
+    add("repair-catalog", _repair_catalog, needs_database=True)
+    add("remove-doubles", _remove_doubles)
+    add("recover-undated", _recover_undated)
+
+    option = add("refresh-summary", _refresh_summary)
+    option("--months", nargs="+", type=_year_month, metavar="YYYY-MM")
+
+    option = add("report", _report)
+    option("report", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    tomorrow = date.today() + timedelta(days=1)
+    option("--as-of", type=date.fromisoformat, default=tomorrow, help="the first day that counts as the future")
+
+    option = add("run", _run, on_lake=False)
+    option("plan", choices=PLANS, metavar="NAME", help=", ".join(PLANS))
+    option("--data-dir", required=True, help="the folder that holds the tables as NAME.parquet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    result = args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+    if result is None:
+        return
+    if args.output:
+        save_table(result, args.output)
+    else:
+        result.show(truncate=False)

@@ -29,9 +29,9 @@ def split_fields(line: Column, separator: str = ",") -> Column:
     return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, literal))
 
 
-def field_at(fields: Column, index: Column) -> Column:
-    """The field at an index from 0; null if it is empty or the record does not reach that far."""
-    return F.nullif(F.get(fields, index), F.lit(""))
+def field_at(fields: Column, field_no: Column) -> Column:
+    """The field with a number from 1; null if it is empty or the record does not reach that far."""
+    return F.nullif(F.try_element_at(fields, field_no), F.lit(""))
 
 
 def normal_name(name: Column) -> Column:

@@ -91,12 +91,12 @@ def clean_files(
     separator: str = ",",
 ) -> DataFrame:
     """Clean the records of many CSV files at once, each by its own stored layout. Rejected files give no rows."""
-    indexes = F.col("indexes")
-    accepted = broadcast_if_small(layouts.where(~F.col("rejected")).select(file_key, "header_no", indexes))
+    field_numbers = [(F.col("indexes")[name] + 1).alias(f"{name}_no") for name in SALES_COLUMNS]
+    accepted = broadcast_if_small(layouts.where(~F.col("rejected")).select(file_key, "header_no", *field_numbers))
     text = (
         file_records(lines, accepted, file_key)
         .withColumn("fields", split_fields(F.col("line_text"), separator))
-        .withColumns({name: field_at(F.col("fields"), indexes[name]) for name in SALES_COLUMNS})
+        .withColumns({name: field_at(F.col("fields"), F.col(f"{name}_no")) for name in SALES_COLUMNS})
     )
-    cleaned = _clean_values(text, lambda name: indexes[name].isNotNull(), date_formats)
+    cleaned = _clean_values(text, lambda name: F.isnotnull(f"{name}_no"), date_formats)
     return conform_schema(cleaned, keep=[file_key, *UNDATED_NOTES])

@@ -17,25 +17,35 @@ EMPTY_VALUES = ("null", "{}", "[]", '""')
 
 
 def _records(payload: Column) -> Column:
-    """The payload's top-level list ``Records``; null for any other payload.
+    """The payload's top-level list ``Records``, null for any other payload.
 
-    The parser ignores whatever follows the first JSON value. As a member of an enclosing object, a
-    payload with trailing text is broken, as it should be.
+    Each record is reduced to a struct of its ``BODY_MEMBERS``, or to null if it is no object. The
+    struct's fields are renamed by position, as Spark would take ``s3`` and ``S3`` for one name.
     """
+    # The parser ignores what follows the first JSON value. Within an enclosing one, such text is a fault.
     enclosed = F.try_parse_json(F.concat(F.lit('[{"payload":'), payload, F.lit("}]")))
-    return F.try_variant_get(enclosed, "$[0].payload.Records", "array<variant>")
+    by_name = ", ".join(f"{name}: variant" for name in BODY_MEMBERS)
+    by_position = ", ".join(f"member_{i}: variant" for i in range(len(BODY_MEMBERS)))
+    records = F.try_variant_get(enclosed, "$[0].payload.Records", f"array<struct<{by_name}>>")
+    return records.cast(f"array<struct<{by_position}>>")
 
 
 def _text(value: Column, path: str) -> Column:
     """The JSON string at a path; null if it is absent or of another type."""
-    member = F.try_variant_get(value, path, "variant")
-    return F.when(F.to_json(member).startswith('"'), member.cast("string"))
+    is_text = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
+    return F.when(is_text, F.try_variant_get(value, path, "string"))
+
+
+def _is_body(member: Column) -> Column:
+    """Whether a member is present and not empty. The usual one has a bucket and is not looked at further."""
+    has_bucket = F.try_variant_get(member, "$.bucket", "variant").isNotNull()
+    return has_bucket | ~F.to_json(member).isin(*EMPTY_VALUES)
 
 
 def _unpack(record: Column) -> Column:
-    members = [F.try_variant_get(record, f"$.{name}", "variant") for name in BODY_MEMBERS]
-    body = F.coalesce(*[F.when(~F.to_json(member).isin(*EMPTY_VALUES), member) for member in members])
-    return F.struct(F.to_json(record).startswith("{").alias("is_object"), body.alias("body"))
+    members = [record[f"member_{i}"] for i in range(len(BODY_MEMBERS))]
+    body = F.coalesce(*[F.when(_is_body(member), member) for member in members])
+    return F.struct(record.isNotNull().alias("is_object"), body.alias("body"))
 
 
 def _read(unpacked: Column) -> Column:
@@ -48,9 +58,13 @@ def _read(unpacked: Column) -> Column:
     )
 
 
+def _decode(record: Column) -> Column:
+    return record.withField("object_key", decode_key(record["encoded_key"]))
+
+
 def _screen(record: Column) -> Column:
-    bucket_name, key = record["bucket_name"], decode_key(record["encoded_key"])
-    complete = bucket_name.isNotNull() & record["encoded_key"].isNotNull()
+    bucket_name, key = record["bucket_name"], record["object_key"]
+    complete = bucket_name.isNotNull() & key.isNotNull()
     status = (
         F.when(record["without_body"], "skipped")
         .when(~complete, "error")
@@ -77,7 +91,7 @@ def screened_records(payload: Column) -> Column:
     The status is ``skipped`` for a record without a body, ``error`` for one that is no object or lacks
     bucket or key, ``ignored`` for a folder, and else ``started``, whatever the event or file suffix.
     """
-    return F.transform(announced_records(payload), _screen)
+    return F.transform(F.transform(announced_records(payload), _decode), _screen)
 
 
 def _one_row_per_record(messages: DataFrame, records: Column) -> DataFrame:

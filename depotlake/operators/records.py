@@ -47,7 +47,7 @@ def csv_scan(lines: DataFrame, file_key: str) -> DataFrame:
     headers = file_headers(lines, file_key).withColumn("width", F.size(split_fields(F.col("header_text"))))
     is_header = F.col("line_no") == F.col("header_no")
     text = F.when(is_header, F.col("header_text")).otherwise(F.col("line_text"))
-    fitted = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: field_at(F.col("fields"), i))
+    fitted = F.transform(F.sequence(F.lit(1), "width"), lambda field_no: field_at(F.col("fields"), field_no))
     return (
         lookup(lines.where(~is_blank(F.col("line_text"))), lookup_table(headers), [file_key])
         .where(F.col("line_no") >= F.col("header_no"))

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.dtypes == [(n, SPARK_TYPES.get(str(t), t)) for n, t in zip(expected.columns, expected.types)]
     assert_same_rows(result, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
