@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotlake.functions.objects import STORE_SCHEME
 from depotlake.jobs import compaction, dispatch, load, repair, summary
 from depotlake.models import anomalies, demand, recommendations
 from depotlake.models import customers as customer_models
@@ -16,7 +17,7 @@ from depotlake.reports import baskets, customers, estimates, revenue
 from depotlake.schema import DATE_FORMATS, TABLE_NAME
 from depotlake.session import build_session
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.tables import SCHEMAS, save_table
+from depotlake.sources.tables import SCHEMAS, save_table, stream_table
 from depotlake.streaming import arrival
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -81,7 +82,7 @@ def _registered_lake(spark: SparkSession, args: argparse.Namespace) -> SalesLake
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Clean CSV files, append them to the lake and list any that were rejected."""
-    report = load.load_files(_lake(spark, args), args.paths, args.date_formats, args.name)
+    report = load.load_files(_lake(spark, args), args.paths, args.date_formats, args.name, args.replace)
     print(f"Added {report.dated_rows} dated rows in {len(report.months)} months and {report.undated_rows} undated rows")
     return None if report.rejected_files.isEmpty() else report.rejected_files
 
@@ -92,6 +93,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     arrival.ingest_on_arrival(lake, args.landing, args.checkpoint, args.interval, args.date_formats).awaitTermination()
 
 
+def _listen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load each file that upload notifications announce, in place of its earlier version."""
+    messages = stream_table(spark, args.messages, "upload_notifications")
+    arrival.ingest_on_notification(
+        _lake(spark, args), messages, args.checkpoint, args.interval, args.date_formats, args.store
+    ).awaitTermination()
+
+
 def _dispatch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a load request for each file that upload notifications announce, and reply to each message."""
     messages = spark.read.schema(SCHEMAS["upload_notifications"]).parquet(args.messages)
@@ -149,63 +158,76 @@ def _year_month(text: str) -> tuple[int, int]:
     return int(year), int(month)
 
 
+def _lake_options(needs_database: bool = False) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--root", required=True, help="the lake's folder")
+    options.add_argument("--database", required=needs_database, help="the catalog database of the table")
+    options.add_argument("--table", default=TABLE_NAME, help="the table's name (default: %(default)s)")
+    return options
+
+
+def _loading_options(streaming: bool = False) -> argparse.ArgumentParser:
+    options = _lake_options()
+    options.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, metavar="FORMAT", help="tried in order")
+    if streaming:
+        options.add_argument("--checkpoint", required=True, help="where progress is saved")
+        options.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    return options
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="depotlake", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else local")
+    parser.set_defaults(output=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
 
-    def add(name: str, command: Command, on_lake: bool = True, needs_database: bool = False) -> Callable:
-        """Declare a command with the common options, and return the function that adds its own."""
-        own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        own = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
-        own.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
-        if on_lake:
-            own.add_argument("--root", required=True, help="the lake's folder")
-            own.add_argument("--database", required=needs_database, help="the catalog database of the table")
-            own.add_argument("--table", default=TABLE_NAME, help="the table's name (default: %(default)s)")
-        return own.add_argument
-
-    formats = {"nargs": "+", "default": DATE_FORMATS, "metavar": "FORMAT", "help": "tried in this order"}
-
-    option = add("load", _load)
-    option("paths", nargs="+", help="CSV files, or folders of them")
-    option("--date-formats", **formats)
-    option("--name", help="a name under which this load is applied only once")
-
-    option = add("watch", _watch)
-    option("landing", help="the folder in which files arrive")
-    option("--checkpoint", required=True, help="where progress is saved")
-    option("--interval", help="keep running and look this often, such as '1 minute'")
-    option("--date-formats", **formats)
-
-    option = add("dispatch", _dispatch, on_lake=False)
-    option("messages", help="Parquet with message_id, received_at and payload")
-    option("--requests", required=True, help="the folder that the load requests are added to")
-    option("--root", required=True, help="the lake that the files are to be loaded into")
-
-    option = add("sql", _sql, needs_database=True)
-    option("statement")
-
-    option = add("month", _month, needs_database=True)
-    option("year", type=int)
-    option("month", type=int)
-
-    add("compact", _compact)
-    add("repair-catalog", _repair_catalog, needs_database=True)
-    add("remove-doubles", _remove_doubles)
-    add("recover-undated", _recover_undated)
-
-    option = add("refresh-summary", _refresh_summary)
-    option("--months", nargs="+", type=_year_month, metavar="YYYY-MM")
-
-    option = add("report", _report)
-    option("report", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+        return own
+
+    command = add("load", _load, _loading_options())
+    command.add_argument("paths", nargs="+", help="CSV files, or folders of them")
+    command.add_argument("--name", help="a name under which this load is applied only once")
+    command.add_argument("--replace", action="store_true", help="replace rows loaded from the same paths before")
+
+    command = add("watch", _watch, _loading_options(streaming=True))
+    command.add_argument("landing", help="the folder in which files arrive")
+
+    command = add("listen", _listen, _loading_options(streaming=True))
+    command.add_argument("messages", help="the folder in which notifications arrive as Parquet")
+    command.add_argument("--store", default=STORE_SCHEME, help="what precedes bucket/key (default: %(default)s)")
+
+    command = add("dispatch", _dispatch, output)
+    command.add_argument("messages", help="notifications as Parquet")
+    command.add_argument("--requests", required=True, help="the folder that the load requests are added to")
+    command.add_argument("--root", required=True, help="the lake that the files are to be loaded into")
+
+    command = add("sql", _sql, _lake_options(needs_database=True), output)
+    command.add_argument("statement")
+
+    command = add("month", _month, _lake_options(needs_database=True), output)
+    command.add_argument("year", type=int)
+    command.add_argument("month", type=int)
+
+    add("compact", _compact, _lake_options())
+    add("repair-catalog", _repair_catalog, _lake_options(needs_database=True), output)
+    add("remove-doubles", _remove_doubles, _lake_options(), output)
+    add("recover-undated", _recover_undated, _lake_options())
+
+    command = add("refresh-summary", _refresh_summary, _lake_options(), output)
+    command.add_argument("--months", nargs="+", type=_year_month, metavar="YYYY-MM")
+
     tomorrow = date.today() + timedelta(days=1)
-    option("--as-of", type=date.fromisoformat, default=tomorrow, help="the first day that counts as the future")
+    command = add("report", _report, _lake_options(), output)
+    command.add_argument("report", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    command.add_argument("--as-of", type=date.fromisoformat, default=tomorrow, help="the first day of the future")
 
-    option = add("run", _run, on_lake=False)
-    option("plan", choices=PLANS, metavar="NAME", help=", ".join(PLANS))
-    option("--data-dir", required=True, help="the folder that holds the tables as NAME.parquet")
+    command = add("run", _run, output)
+    command.add_argument("plan", choices=PLANS, metavar="NAME", help=", ".join(PLANS))
+    command.add_argument("--data-dir", required=True, help="the folder that holds the tables as NAME.parquet")
     return parser
 
 

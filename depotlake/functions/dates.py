@@ -60,7 +60,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def as_utc_instant(moment: Column) -> Column:
-    """A zoneless UTC timestamp as an instant, which is the type that watermarks need."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros((seconds_between(epoch, moment) * 1_000_000).cast("long"))
+def event_time(moment: Column) -> Column:
+    """A zoneless timestamp as an instant for watermarks; only differences between such instants mean anything.
+
+    Spark's first watermark is the start of 1970 and would drop all rows up to then. Time is therefore
+    counted from the day before the year 1.
+    """
+    origin = F.lit("0000-12-31").cast("timestamp_ntz")
+    return F.timestamp_micros((seconds_between(origin, moment) * 1_000_000).cast("long"))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How the address of an object begins.
+STORE_SCHEME = "s3://"
+
 
 def decode_key(encoded: Column) -> Column:
     """Form-decode a key once. A stray ``%`` stays, and invalid UTF-8 becomes U+FFFD."""
@@ -13,7 +16,7 @@ def decode_key(encoded: Column) -> Column:
 
 def object_uri(bucket_name: Column, object_key: Column) -> Column:
     """The address of an object whose key is not encoded."""
-    return F.concat(F.lit("s3://"), bucket_name, F.lit("/"), object_key)
+    return F.concat(F.lit(STORE_SCHEME), bucket_name, F.lit("/"), object_key)
 
 
 def is_folder(object_key: Column) -> Column:

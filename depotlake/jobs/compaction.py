@@ -1,7 +1,8 @@
 """Rewrite the small files that appends leave behind into few large ones."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from depotlake.schema import PARTITION_KEYS
 from depotlake.sources.catalog import Month
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.partitioned import MAX_ROWS_PER_FILE, files_of
+from depotlake.sources.tables import small_table
 from depotlake.sources.workspace import materialize
 
 
@@ -27,27 +29,32 @@ def month_files(lake: SalesLake) -> DataFrame:
     return _by_month(_file_sizes(lake))
 
 
+def _deal_out(located: DataFrame, new_files: Mapping[Month, int]) -> DataFrame:
+    """Give every new file a task of its own, and spread each month's rows evenly over its tasks.
+
+    Rows are dealt by their position in storage and not by value, so even identical rows are split up.
+    """
+    first_tasks = accumulate(new_files.values(), initial=0)
+    shares = [(*month, first, files) for (month, files), first in zip(new_files.items(), first_tasks)]
+    tasks = small_table(located.sparkSession, shares, "year int, month int, first_task int, tasks int")
+    task = (F.col("first_task") + F.pmod(F.xxhash64("file", "row_no"), F.col("tasks"))).cast("int")
+    dealt = located.join(F.broadcast(tasks), list(PARTITION_KEYS)).repartitionById(sum(new_files.values()), task)
+    return dealt.drop("file", "row_no", "first_task", "tasks")
+
+
 def compact_partitions(lake: SalesLake, max_rows: int = MAX_ROWS_PER_FILE) -> list[Month]:
     """Combine each month's files of less than half ``max_rows`` rows, and return the months that changed.
 
     Larger files stay as they are, so the work follows what was appended since the last run. The new
-    files are about three quarters full, each written by a task of its own. Rows are dealt out by
-    their position in storage and not by value, so even a month of identical rows is split evenly.
+    files are up to three quarters full.
     """
     lake.recover()
     small = materialize(_file_sizes(lake).where(F.col("lines") * 2 < max_rows))
-    needed = {}
+    new_files = {}
     for year, month, lines, files in _by_month(small).collect():
         if (enough := math.ceil(lines / (0.75 * max_rows))) < files:
-            needed[year, month] = enough
-    if not needed:
+            new_files[year, month] = enough
+    if not new_files:
         return []
-
-    def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        files = F.str_to_map(F.lit(",".join(f"{year}/{month}:{n}" for (year, month), n in needed.items())))
-        file_no = F.pmod(F.xxhash64("file", "row_no"), files[F.concat_ws("/", *keys)].cast("int"))
-        dealt = rows.withColumn("file_no", file_no).drop("file", "row_no")
-        return dealt.repartition(sum(needed.values()), *keys, "file_no").drop("file_no")
-
-    old_files = files_of(small.where(lake.within(needed)))
-    return lake.rewrite(old_files, lake.locate(old_files), arrange=deal_out).partitions
+    old_files = files_of(small.where(lake.within(new_files)))
+    return lake.rewrite(old_files, _deal_out(lake.locate(old_files), new_files), clustered=True).partitions

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotlake.operators.cleaning import clean_files
 from depotlake.operators.headers import file_layouts
@@ -68,17 +69,24 @@ def load_files(
     paths: str | Sequence[str],
     date_formats: Sequence[str] = DATE_FORMATS,
     name: str | None = None,
+    replace: bool = False,
 ) -> LoadReport:
     """Clean CSV files, append their rows to a lake and register the months they fall in.
 
     A file whose header names a column twice is rejected and listed in the lake's ``rejected_files``
     folder; the others are loaded. Nothing is deduplicated, so loading a file again doubles its rows.
-    A load that is given a ``name`` can be retried: its rows are added once in all.
+    There are two ways to prevent that. A load that is given a ``name`` adds its rows once, however
+    often it is retried. With ``replace``, each file's rows take the place of those that the lake
+    holds from the same path, which costs a scan of that one column.
     """
     with ingest_files(lake.spark, paths, date_formats) as parsed:
         rejected = parsed.layouts.where("rejected").select("source_file", "clashing_names", "header_text")
         append_if_any(rejected, lake.side_folder(REJECTED_FOLDER), skip_stored=True)
-        change = lake.append(parsed.rows, name)
+        if replace:
+            accepted = parsed.layouts.where(~F.col("rejected")).select("source_file")
+            change = lake.merge(accepted, ["source_file"], lambda earlier: parsed.rows, name)
+        else:
+            change = lake.append(parsed.rows, name)
         dated_rows, undated_rows = lake.read(change.added).agg(*route_counts()).first()
     log.info("Loaded %d dated and %d undated rows into %s", dated_rows, undated_rows, lake.root)
     return LoadReport(dated_rows, undated_rows, [month for month in change.partitions if month != KEYLESS], rejected)

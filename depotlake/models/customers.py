@@ -77,12 +77,14 @@ def segment_customers(sales: DataFrame, report_date: date, segments: int = 5, se
     """
     customers = materialize(customer_totals(sales, report_date))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "orders", "revenue")]
-    scales = customers.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
-    if not any(spread for _, spread in scales):
+    moments = [F.array(F.avg(value), F.stddev_pop(value)) for value in logs]
+    different, *scales = customers.agg(F.approx_count_distinct(F.array(*logs)), *moments).first()
+    if different < 2:
         return customers.withColumn("segment", F.lit(0))
     point = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, scales)]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+    # Spark's k-means fails if it is asked for more centres than there are different points.
+    model = KMeans(k=min(segments, different), seed=seed, maxIter=50, tol=0.005).fit(points)
     revenues = [centre[-1] for centre in model.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=revenues.__getitem__)
     segment = F.array_position(F.lit(by_revenue), F.col("prediction")).cast("int") - 1

@@ -68,7 +68,9 @@ def scan_in_order(
         added[name] = F.coalesce(carry[f"total_{column}"], F.sum(column).over(whole))
     for name, column in previous.items():
         added[name] = F.coalesce(F.last(column, True).over(before_row), carry[f"last_{column}"])
-    joined = lookup(blocks, F.broadcast(carries), [_BLOCK, *keys], "left")
+    # Hashing the block numbers would put several blocks in some tasks and none in others.
+    one_per_task = blocks.repartitionById(blocks.rdd.getNumPartitions() or 1, _BLOCK)
+    joined = lookup(one_per_task, F.broadcast(carries), [_BLOCK, *keys], "left")
     return joined.withColumns(added).drop(_BLOCK, _EVERYTHING, _CARRY)
 
 

@@ -47,9 +47,10 @@ DAILY_MOVING_REVENUE = f"""
 
 ORDER_VALUE_DISTRIBUTION = f"""
     WITH totals AS (
-        SELECT date_trunc('month', min(order_date))::DATE AS order_month, count(*) AS n, {REVENUE} AS worth
+        SELECT date_trunc('month', min(order_date))::DATE AS order_month, count(*) AS n,
+               {EXACT_REVENUE} AS exact_worth, {REVENUE} AS worth
         FROM sales_history WHERE order_id IS NOT NULL GROUP BY order_id)
-    SELECT order_month, count(*) AS orders, avg(n) AS mean_lines, avg(worth) AS mean_value,
+    SELECT order_month, count(*) AS orders, avg(n) AS mean_lines, sum(exact_worth) / count(*) AS mean_value,
            quantile_cont(worth, 0.5) AS median_value, quantile_cont(worth, 0.9) AS p90_value,
            max(worth) AS max_value
     FROM totals WHERE order_month IS NOT NULL GROUP BY order_month"""

@@ -1,5 +1,6 @@
 """CSV files in the landing store."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -7,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlake.functions.text import BYTE_ORDER_MARK
-from depotlake.operators.joins import broadcast_if_small, lookup
+from depotlake.operators.joins import lookup, lookup_table
 from depotlake.operators.records import file_headers
 from depotlake.session import batched_listing, default_settings
 from depotlake.sources import storage
-from depotlake.sources.workspace import materialize
 
 MAX_LINES_PER_FILE = 250_000
 
@@ -36,36 +36,40 @@ def open_lines(spark: SparkSession, paths: str | Sequence[str]) -> Iterator[Data
         )
 
 
-def _in_parts(lines: DataFrame, max_lines: int) -> DataFrame:
+def _in_parts(lines: DataFrame, long_uploads: DataFrame, max_lines: int) -> DataFrame:
     """Add the ``part`` of its upload that each line goes to, and a copy of the header to every later part."""
-    sizes = lines.groupBy("upload_id").agg(F.count("*").alias("lines"), F.max("line_no").alias("last_no"))
-    long_uploads = materialize(sizes.where(F.col("lines") > max_lines))
-    if long_uploads.isEmpty():
-        return lines.withColumn("part", F.lit(0))
-    headers = materialize(file_headers(lines, "upload_id").join(long_uploads, "upload_id"))
+    headers = lookup_table(file_headers(lines, "upload_id").join(long_uploads, "upload_id"))
     start = F.col("header_no").cast("double")
     progress = F.try_divide(F.col("line_no") - start, F.col("last_no") - start + 1)
-    part = F.greatest(F.floor(progress * F.ceil(F.col("lines") / max_lines)), F.lit(0)).alias("part")
-    text = lookup(lines, broadcast_if_small(headers), ["upload_id"], "left")
-    copies = text.where(F.col("lines").isNotNull()).select("upload_id", part, "header_no", "header_text").distinct()
-    copies = copies.where("part > 0").withColumn("header_text", F.concat(F.lit(BYTE_ORDER_MARK), "header_text"))
+    parts = F.ceil(F.col("lines") / max_lines)
+    part = F.greatest(F.least(F.floor(progress * parts), parts - 1), F.lit(0)).alias("part")
+    text = lookup(lines, headers, ["upload_id"], "left")
+    # A reader drops one byte-order mark, so this one protects any that the header itself begins with.
+    header_copy = F.concat(F.lit(BYTE_ORDER_MARK), "header_text")
+    copies = text.select("upload_id", part, "header_no", header_copy).where(F.col("part") > 0).distinct()
     return text.select("upload_id", part, "line_no", "line_text").union(copies)
 
 
 def write_csv_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
-    """Restore archived uploads (``upload_id, line_no, line_text``) as CSV files below a folder.
+    """Restore archived uploads (``upload_id, line_no, line_text``) as CSV files in ``<folder>/upload_id=N``.
 
-    Files are named by upload id, as object keys need not be valid file names. An upload of more than
-    ``max_lines`` lines is continued in further files that each repeat its header, so that no task
-    writes a huge upload alone.
+    An upload of more than ``max_lines`` lines is continued in further files that each repeat its
+    header, so that no task writes a huge upload alone.
     """
+    sizes = lines.groupBy("upload_id").agg(F.count("*").alias("lines"), F.max("line_no").alias("last_no"))
+    total, longest = sizes.agg(F.sum("lines"), F.max("lines")).fillna(0).first()
+    if longest > max_lines:
+        parts = _in_parts(lines, sizes.where(F.col("lines") > max_lines), max_lines)
+    else:
+        parts = lines.withColumn("part", F.lit(0))
+    # The parts of an upload go to consecutive tasks, and so never share a file.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(total / max_lines))
+    task = F.pmod(F.hash("upload_id") + F.col("part"), F.lit(tasks)).cast("int")
     (
-        _in_parts(lines, max_lines)
-        .select(F.concat_ws("_", "upload_id", "part").alias("upload"), "line_no", "line_text")
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "upload")
-        .sortWithinPartitions("upload", "line_no")
-        .drop("line_no")
-        .write.partitionBy("upload")
+        parts.repartitionById(tasks, task)
+        .sortWithinPartitions("upload_id", "line_no")
+        .select("upload_id", "line_text")
+        .write.partitionBy("upload_id")
         .mode("append")
         .text(folder)
     )

@@ -57,9 +57,9 @@ def files_of(located: DataFrame) -> list[str]:
 class PartitionedTable:
     """Snappy Parquet in ``key=value`` folders with integer keys; rows lacking a key lie in a side folder.
 
-    Any Parquet reader can read the folders. Only one job may write at a time. A write that is given
-    a ``name`` is applied once, however often it is called. Rows stay on the executors; the
-    application holds just lists of files, as it does for any scan.
+    Any Parquet reader can read the folders. Appends may run side by side, but a merge or rewrite needs
+    the table to itself. A write that is given a ``name`` is applied once, however often it is called.
+    Rows stay on the executors; the application holds just lists of files, as it does for any scan.
     """
 
     def __init__(
@@ -133,6 +133,7 @@ class PartitionedTable:
         files that hold such a row are rewritten. To find them, just the ``on`` columns are read, and
         only in row groups whose range of the first one overlaps that of the changes.
         """
+        self.recover()
         if self.is_applied(name):
             return Change([], [])
         match = {f"_on_{i}": F.col(column) if isinstance(column, str) else column for i, column in enumerate(on)}
@@ -145,19 +146,18 @@ class PartitionedTable:
             return self.rewrite(files, kept.unionByName(rows, allowMissingColumns=True) if files else rows, name)
 
     def rewrite(
-        self,
-        files: Collection[str],
-        rows: DataFrame,
-        name: str | None = None,
-        arrange: Callable[[DataFrame, Sequence[str]], DataFrame] = cluster_by_partition,
+        self, files: Collection[str], rows: DataFrame, name: str | None = None, clustered: bool = False
     ) -> Change:
-        """Take files out of the table and put rows in, which may be computed from those files."""
+        """Take files out of the table and put rows in, which may be computed from those files.
+
+        The rows are shuffled by partition, unless the caller has ``clustered`` them for the write already.
+        """
         if self.is_applied(name):
             return Change([], [])
         name = name or uuid.uuid4().hex
         superseded = storage.join(self.changes_path, "superseded", name)
         with storage.staging_folder(self.spark, storage.join(self.changes_path, "staged")) as staging:
-            staged = self._stage(arrange(rows, self.keys), staging)
+            staged = self._stage(rows if clustered else cluster_by_partition(rows, self.keys), staging)
             moves = {
                 "in": {file: _moved_to(self.folder(self._partition_of(file)), file) for file in staged},
                 "out": {
@@ -166,22 +166,29 @@ class PartitionedTable:
                 },
             }
             storage.write_note(self.spark, self._note("pending", name), json.dumps(moves))
-            self.recover()
+            self._carry_out(self._note("pending", name))
         return self._change(moves)
 
     def recover(self) -> None:
-        """Carry out the change that is noted as pending, if any. Call this before reading in order to write."""
+        """Finish every change that was interrupted. Call this before reading the table in order to rewrite it."""
         for note in storage.find(self.spark, self.changes_path, "pending/*.json"):
-            moves = json.loads(storage.read_note(self.spark, note))
-            storage.move_files(self.spark, moves["in"])
-            storage.move_files(self.spark, moves["out"])
-            self._on_change(self._change(moves))
-            storage.move_files(self.spark, {note: _moved_to(storage.join(self.changes_path, "done"), note)})
+            self._carry_out(note)
 
     def is_applied(self, name: str | None) -> bool:
-        """Finish any interrupted change, then tell whether one of this name has been made."""
-        self.recover()
-        return name is not None and storage.exists(self.spark, self._note("done", name))
+        """Whether a change of this name has been made. One that was interrupted is finished first."""
+        if name is None:
+            return False
+        if storage.exists(self.spark, self._note("pending", name)):
+            self._carry_out(self._note("pending", name))
+        return storage.exists(self.spark, self._note("done", name))
+
+    def _carry_out(self, note: str) -> None:
+        """Make the moves that a pending note lists, and note them as done. Every step can be repeated."""
+        moves = json.loads(storage.read_note(self.spark, note))
+        storage.move_files(self.spark, moves["in"])
+        storage.move_files(self.spark, moves["out"])
+        self._on_change(self._change(moves))
+        storage.move_files(self.spark, {note: _moved_to(storage.join(self.changes_path, "done"), note)})
 
     def _stage(self, rows: DataFrame, staging: str) -> list[str]:
         """Write rows in a single pass and return the files.

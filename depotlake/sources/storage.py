@@ -2,14 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import compress
 
 from pyspark.sql import SparkSession
 
-# An object store takes long for one move but serves many at once.
-CONCURRENT_MOVES = 16
+# An object store takes long for one call but serves many at once.
+CONCURRENT_CALLS = 16
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,6 +39,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def existing_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of the paths at which there is a file, and not a folder or nothing."""
+
+    def is_file(path: str) -> bool:
+        store, location = _locate(spark, path)
+        return store.isFile(location)
+
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        return list(compress(paths, pool.map(is_file, paths)))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
     store, location = _locate(spark, join(escape_glob(folder), pattern))
@@ -54,7 +66,7 @@ def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
             if not store.rename(old, new):
                 raise OSError(f"Could not move {source} to {target}")
 
-    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
         list(pool.map(move, targets, targets.values()))
 
 

@@ -75,7 +75,7 @@ def append_if_any(rows: DataFrame, path: str, skip_stored: bool = False) -> Data
     With ``skip_stored``, rows that the folder holds already are left out, so a rerun adds nothing.
     """
     spark = rows.sparkSession
-    if skip_stored and storage.exists(spark, path):
+    if skip_stored and storage.exists(spark, path) and not rows.isEmpty():
         rows = rows.exceptAll(read_folder(spark, path, rows.schema))
     if not rows.isEmpty():
         rows.hint("rebalance").write.parquet(path, mode="append")

@@ -1,17 +1,30 @@
-"""Load every sales file that arrives in a landing folder, exactly once."""
+"""Load sales files as they arrive, by watching their folder or by following the store's notifications.
+
+A CSV stream would need one header for all files. These streams therefore carry only paths, and the
+batch load reads the files, each by its own header.
+"""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from depotlake.functions.objects import STORE_SCHEME
 from depotlake.jobs.load import load_files
+from depotlake.operators.notifications import started_records
 from depotlake.schema import DATE_FORMATS
 from depotlake.sources import storage
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.tables import MAX_FILE_AGE
+from depotlake.sources.tables import MAX_FILE_AGE, append_if_any, small_table
 from depotlake.streaming.runner import store_batches
 
+# The most paths that the application holds, and hands to one load, at a time.
+FILES_PER_LOAD = 2000
+
+MISSING_FOLDER = "missing_files"
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -21,20 +34,18 @@ def ingest_on_arrival(
     checkpoint: str,
     interval: str | None = None,
     date_formats: Sequence[str] = DATE_FORMATS,
-    files_per_batch: int = 2000,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> StreamingQuery:
-    """Watch a folder and load its new files, each by its own header.
+    """Watch a folder and load each new file exactly once, also across a stop and restart.
 
-    A CSV stream would need one header for all files, so the stream carries only paths, at most
-    ``files_per_batch`` at a time, and the batch load reads them. Files must appear complete: upload
-    under a name that starts with ``_`` or ``.``, which Spark does not list, and then rename. A file
-    that is overwritten in place is not loaded again.
+    Files must appear complete: upload under a name that starts with ``_`` or ``.``, which Spark does
+    not list, and then rename. A file that is overwritten in place is not loaded again.
     """
     listing = lake.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     arrivals = listing.load(
         storage.escape_glob(landing),
         recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
+        maxFilesPerTrigger=files_per_load,
         maxFileAge=MAX_FILE_AGE,
     )
 
@@ -44,3 +55,32 @@ def ingest_on_arrival(
             load_files(lake, paths, date_formats, name)
 
     return store_batches(arrivals.select("path"), lake, load, checkpoint, interval)
+
+
+def ingest_on_notification(
+    lake: SalesLake,
+    messages: DataFrame,
+    checkpoint: str,
+    interval: str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    store: str = STORE_SCHEME,
+    files_per_load: int = FILES_PER_LOAD,
+) -> StreamingQuery:
+    """Load every file that a stream of upload notifications announces, from ``<store><bucket>/<key>``.
+
+    No folder is listed, so this suits a landing store of any size. A file's rows replace those loaded
+    from its path before: a repeated message doubles nothing, and a corrected upload takes effect.
+    Paths that hold no file by then are listed in the lake's ``missing_files`` folder.
+    """
+    announced = started_records(messages).select(F.concat(F.lit(store), "bucket_name", F.lit("/"), "object_key"))
+
+    def load(batch: DataFrame, name: str) -> None:
+        remaining = (path for (path,) in batch.distinct().toLocalIterator())
+        while paths := list(islice(remaining, files_per_load)):
+            found = storage.existing_files(lake.spark, paths)
+            missing = small_table(lake.spark, [(path,) for path in set(paths) - set(found)], "path string")
+            append_if_any(missing, lake.side_folder(MISSING_FOLDER), skip_stored=True)
+            if found:
+                load_files(lake, found, date_formats, replace=True)
+
+    return store_batches(announced, lake, load, checkpoint, interval)

@@ -9,7 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from depotlake.session import default_settings, temporary_settings
 from depotlake.sources.partitioned import PartitionedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeps the state of a join in one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -18,11 +25,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
     A checkpoint fixes the state store and its number of partitions for good. Unless the session has
     chosen, state goes to RocksDB, which is not limited by the heap, with one partition per core.
     """
-    defaults = {
-        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if spark.conf.get(_STATE_STORE, None) is None:
+        defaults.update(_ROCKSDB_SETTINGS)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depotlake.functions.dates import as_utc_instant, month_number
+from depotlake.functions.dates import event_time, month_number
 from depotlake.operators.versions import uploaded_files
 from depotlake.sources.partitioned import PartitionedTable
 from depotlake.streaming.runner import store_batches
@@ -45,12 +45,12 @@ def stream_upload_run_match(
     uploaded, started = F.col("uploaded"), F.col("started")
     files = (
         uploaded_files(uploads)
-        .select("upload_id", "object_uri", "uploaded_at", as_utc_instant(F.col("uploaded_at")).alias("uploaded"))
+        .select("upload_id", "object_uri", "uploaded_at", event_time(F.col("uploaded_at")).alias("uploaded"))
         .withColumn("slot", _slot(uploaded))
         .withWatermark("uploaded", max_disorder)
     )
     starts = (
-        runs.select("run_id", F.col("object_uri").alias("run_uri"), as_utc_instant(F.col("started_at")).alias("started"))
+        runs.select("run_id", F.col("object_uri").alias("run_uri"), event_time(F.col("started_at")).alias("started"))
         .withColumn("run_slot", F.explode(F.array(_slot(started) - 1, _slot(started))))
         .withWatermark("started", max_disorder)
     )

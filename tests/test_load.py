@@ -1,6 +1,7 @@
 """The batch load, from files on disk to SQL."""
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -78,6 +79,26 @@ def test_loading_again_doubles_the_rows_unless_the_load_is_named(lake, tmp_path)
     assert counts == [1, 2, 3, 3]
 
 
+def test_a_replacing_load_takes_out_only_the_same_files_rows(lake, tmp_path):
+    landing = tmp_path / "landing"
+    for name in ("corrected", "broken", "other"):
+        write_file(landing / f"{name}.csv", "Order_ID", name)
+    load_files(lake, str(landing))
+    corrected = write_file(landing / "corrected.csv", "Order_ID,Order_Date", "new,2025-05-07")
+    broken = write_file(landing / "broken.csv", "Order_ID,order id", "a,b")
+    load_files(lake, [corrected, broken], replace=True)
+    assert_same_rows(lake.read().select("order_id", "month"), [("new", 5), ("broken", None), ("other", None)])
+
+
+def test_loads_can_run_side_by_side(lake, tmp_path):
+    lake.catalog.create()
+    sources = [write_file(tmp_path / f"{i}.csv", HEADER, LINE, "undated") for i in range(4)]
+    with ThreadPoolExecutor() as pool:
+        reports = list(pool.map(lambda source: load_files(lake, source), sources))
+    assert {(report.dated_rows, report.undated_rows) for report in reports} == {(1, 1)}
+    assert (lake.catalog.read().count(), lake.read_keyless().count()) == (4, 4)
+
+
 def test_any_file_name_and_line_ending_is_read(lake, tmp_path):
     names = ["a b.csv", "x[1].csv", "100%.csv", "a+b=c.csv", "{x,y}*.csv", "notes"]
     paths = [write_file(tmp_path / name, HEADER, LINE) for name in names]
@@ -130,5 +151,5 @@ def test_uploads_restored_in_parts_load_like_the_originals(spark, lake, tmp_path
     lines = upload_lines(spark, {1: long_upload, 2: [HEADER, LINE], 3: [" "] * 20})
     write_csv_files(lines, str(tmp_path / "landing"), max_lines=10)
     load_files(lake, str(tmp_path / "landing"))
-    assert len(list((tmp_path / "landing").glob("upload=1_*"))) == 5
+    assert len(list((tmp_path / "landing").glob("upload_id=1/part-*"))) == 5
     assert_same_rows(lake.read().select(*SALES_COLUMNS), parse_lines(lines, "upload_id").rows.select(*SALES_COLUMNS))

@@ -6,7 +6,7 @@ import pytest
 
 from depotlake.sources.tables import stream_table
 from depotlake.streaming import notifications, orders, runs, waits
-from depotlake.streaming.arrival import ingest_on_arrival
+from depotlake.streaming.arrival import ingest_on_arrival, ingest_on_notification
 from tests.compare import assert_same_rows
 from tests.rows import NOON, at, messages, payload, raw_lines, record, table, write_file
 from tests.stops import stop_at_move
@@ -51,6 +51,25 @@ def test_every_arriving_file_is_loaded_once(spark, lake, tmp_path):
     assert spark.read.parquet(lake.side_folder("rejected_files")).count() == 1
 
 
+def test_announced_files_are_loaded_in_their_latest_version(spark, lake, tmp_path):
+    def announce(*keys: str) -> None:
+        inbox = str(tmp_path / "inbox")
+        messages(spark, payload(*map(record, keys))).write.parquet(inbox, mode="append")
+        stream = stream_table(spark, inbox, "upload_notifications")
+        progress = str(tmp_path / "progress")
+        ingest_on_notification(lake, stream, progress, store=f"{tmp_path}/", files_per_load=2).awaitTermination()
+
+    for name, order in (("a b.csv", "old"), ("c.csv", "C"), ("unannounced.csv", "D")):
+        write_file(tmp_path / "landing" / name, "Order_ID,Order_Date", f"{order},2025-05-07")
+    announce("a+b.csv", "c.csv", "c.csv", "expired.csv", "folder/", "")
+    write_file(tmp_path / "landing" / "a b.csv", "Order_Date,Order_ID", "2025-06-07,new")
+    announce("a%20b.csv", "c.csv", "expired.csv")
+
+    assert_same_rows(lake.catalog.read().select("order_id", "month"), [("new", 6), ("C", 5)])
+    missing = [(f"{tmp_path}/landing/{key}",) for key in ("expired.csv", "")]
+    assert_same_rows(spark.read.parquet(lake.side_folder("missing_files")), missing)
+
+
 def test_daily_revenue_corrects_old_days_and_counts_a_replayed_batch_once(spark, deliver, output):
     on_time = {"received_at": datetime(2025, 5, 14, 23, 59)}
     with stop_at_move(2):
@@ -129,3 +148,11 @@ def test_uploads_are_matched_across_batches_and_missed_once(spark, deliver, outp
     for _ in range(2):
         runs.close_matches(table(spark, "uploads", [*uploads, last_upload]), output)
     assert_same_rows(stored(), [*expected, (5, None, None)])
+
+
+def test_an_upload_with_a_zeroed_clock_is_matched_too(spark, deliver, output):
+    zero = datetime(1970, 1, 1)
+    uploads = table(spark, "uploads", [(1, "b", "k", zero)])
+    attempts = table(spark, "load_runs", [(2, "s3://b/k", zero, None, "RUNNING")])
+    deliver(runs.stream_upload_run_match, uploads=uploads, load_runs=attempts)
+    assert_same_rows(runs.matches_table(spark, output).read().select("run_id", "delay_seconds"), [(2, 0.0)])
