@@ -144,7 +144,8 @@ def _refresh_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report, check or model on the lake's rows."""
-    report, sales = REPORTS[args.report], _lake(spark, args).read()
+    report = REPORTS[args.report]
+    sales = _lake(spark, args).read()
     return report(sales, args.as_of) if report in DATED_REPORTS else report(sales)
 
 

@@ -23,7 +23,8 @@ def _shape(date_format: str, year_check: str = "") -> str:
 
 
 def _read_as(text: Column, date_format: str) -> Column:
-    shape, order = _shape(date_format, "(?!0000)"), [field[0] for field in re.findall("y+|M+|d+", date_format)]
+    shape = _shape(date_format, "(?!0000)")
+    order = [field[0] for field in re.findall("y+|M+|d+", date_format)]
     year_first = "-".join(f"${order.index(field) + 1}" for field in "yMd")
     iso = text if re.fullmatch("y+-M+-d+", date_format) else F.regexp_replace(text, shape, year_first)
     return F.when(text.rlike(shape), iso.try_cast("date"))

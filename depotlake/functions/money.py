@@ -41,7 +41,8 @@ def sum_cents(amount: Column) -> Column:
     One 64-bit sum could overflow, and a decimal sum is several times slower. The high and the low
     bits are therefore summed apart, which is safe for hundreds of billions of amounts at the limit.
     """
-    high, low = F.sum(F.shiftright(amount, _LOW_BITS)), F.sum(amount.bitwiseAND(2**_LOW_BITS - 1))
+    high = F.sum(F.shiftright(amount, _LOW_BITS))
+    low = F.sum(amount.bitwiseAND(2**_LOW_BITS - 1))
     return F.zeroifnull(high.cast("decimal(19,0)") * 2**_LOW_BITS + low).cast("decimal(26,0)")
 
 

@@ -89,7 +89,8 @@ def reload_misread_deliveries(lake: SalesLake, raw: DataFrame) -> Change:
     """
     habits = raw.groupBy("delivery_id").agg(writes_month_first(), writes_decimal_commas())
     misread = lookup(raw, lookup_table(habits.where("month_first OR decimal_comma")), ["delivery_id"])
-    lines, month_first = with_decimal_points(materialize(misread)), F.col("month_first")
+    lines = with_decimal_points(materialize(misread))
+    month_first = F.col("month_first")
     corrected = clean_deliveries(lines.where(month_first), MONTH_FIRST_FORMATS).union(
         clean_deliveries(lines.where(~month_first))
     )

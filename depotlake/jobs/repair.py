@@ -41,7 +41,8 @@ def remove_doubled_loads(lake: SalesLake) -> DataFrame:
     set aside before that.
     """
     lake.recover()
-    repeats, place = materialize(_repeated_rows(lake.locate())), ["file", "row_no"]
+    repeats = materialize(_repeated_rows(lake.locate()))
+    place = ["file", "row_no"]
     removed = append_if_any(repeats.drop(*place), lake.side_folder(REMOVED_FOLDER), skip_stored=True)
     if files := files_of(repeats):
         kept = lake.locate(files).join(broadcast_if_small(repeats.select(*place)), place, "left_anti")
@@ -56,7 +57,8 @@ def recover_undated_rows(lake: SalesLake, formats: Sequence[str] = RECOVERY_FORM
     Leaving the undated folder and entering the table is one change, so no stop loses or doubles a row.
     """
     lake.recover()
-    dates, recovered = possible_dates(F.col("raw_order_date"), formats), F.size("dates") == 1
+    dates = possible_dates(F.col("raw_order_date"), formats)
+    recovered = F.size("dates") == 1
     files = files_of(filter_undated(lake.locate()).withColumn("dates", dates).where(recovered))
     retried = (
         lake.read(files)

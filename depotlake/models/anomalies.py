@@ -31,7 +31,8 @@ TAIL_DEVIATIONS = 1.645
 
 def _daily_figures(sales: DataFrame) -> DataFrame:
     """Per region and day: lines, revenue, and how much of them looks doubled or misread."""
-    price, amount = F.col("unit_price"), F.col("cents").cast("decimal(15,0)") * F.col("count")
+    price = F.col("unit_price")
+    amount = F.col("cents").cast("decimal(15,0)") * F.col("count")
     typical = (
         sales.where(F.isnotnull("product") & (price > 0) & is_finite(price))
         .groupBy("product")

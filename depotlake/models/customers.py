@@ -25,7 +25,9 @@ def _snapshots(sales: DataFrame, as_of: list[date], horizon_days: int) -> DataFr
     """Each customer as known on each ``as_of`` day, and whether they ``ordered_again`` in the days after."""
     age = F.datediff("as_of", "order_date")
     past_age = F.when(age > 0, age)
-    recency, tenure, days = F.min(past_age), F.max(past_age), F.count(past_age)
+    recency = F.min(past_age)
+    tenure = F.max(past_age)
+    days = F.count(past_age)
     missed_orders = recency * days / (tenure - recency + horizon_days)
     activity = [F.count_if(past_age <= span) for span in ACTIVITY_DAYS]
     return (

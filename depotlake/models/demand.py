@@ -24,7 +24,8 @@ SEASON_REACH = 2
 
 def _category_forecasts(weekly: DataFrame, horizon: int) -> DataFrame:
     """Per category, an array of ``forecasts``: its level, moved as it moved at this time in earlier years."""
-    week, units = F.col("week") + F.col("years_back") * WEEKS_PER_YEAR, F.col("units")
+    week = F.col("week") + F.col("years_back") * WEEKS_PER_YEAR
+    units = F.col("units")
     in_level = week.between(-LEVEL_WEEKS, -1)
     around = [week.between(ahead - SEASON_REACH, ahead + SEASON_REACH) for ahead in range(horizon)]
     years = (
@@ -77,7 +78,8 @@ def forecast_weekly_demand(sales: DataFrame, cutoff: date, horizon: int = 8) ->
     )
     weights = weekly.groupBy("known_category").agg(F.sum(units * recency).alias("category_weight"))
     categories = lookup(_category_forecasts(weekly, horizon), weights, ["known_category"])
-    ahead, share = F.col("ahead"), F.zeroifnull(ratio(F.col("weight"), F.col("category_weight")))
+    ahead = F.col("ahead")
+    share = F.zeroifnull(ratio(F.col("weight"), F.col("category_weight")))
     return (
         lookup(products, categories, ["known_category"])
         .select("*", F.posexplode("forecasts").alias("ahead", "category_units"))
@@ -96,11 +98,15 @@ def price_elasticity(sales: DataFrame, min_lines: int = 30, misread_factor: floa
 
     Lines priced more than ``misread_factor`` times above their group's median are taken for misread.
     """
-    group, price, quantity = ["product", "customer_type"], F.col("unit_price"), F.col("quantity")
+    group = ["product", "customer_type"]
+    price = F.col("unit_price")
+    quantity = F.col("quantity")
     lines = sales.dropna(subset=group).where((quantity > 0) & (price > 0) & is_finite(price))
     medians = rank_values(lines, group, "unit_price").groupBy(*group)
     medians = medians.agg(lower_percentile("unit_price", 50).alias("median_price"))
-    y, x, varies = F.ln(quantity), F.ln(price), F.min(quantity) < F.max(quantity)
+    y = F.ln(quantity)
+    x = F.ln(price)
+    varies = F.min(quantity) < F.max(quantity)
     return (
         lookup(lines, lookup_table(medians), group)
         .where(price <= F.col("median_price") * misread_factor)

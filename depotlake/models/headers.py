@@ -49,7 +49,8 @@ def match_unknown_headers(
     """
     accepted = layouts.where(~F.col("rejected")).withColumn("layout", F.xxhash64("names"))
     distinct = materialize(accepted.dropDuplicates(["layout"]))
-    fields, field = resolve_headers(distinct, "layout"), ["layout", "field_no"]
+    fields = resolve_headers(distinct, "layout")
+    field = ["layout", "field_no"]
     is_unknown = ~F.col("normal_name").isin(*SALES_COLUMNS, *HEADER_ALIASES)
 
     counts = (

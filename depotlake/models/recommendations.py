@@ -88,7 +88,8 @@ def recommend_products(
 
     ``bought_later`` tells whether a suggestion came true; lines from the cut-off on decide nothing else.
     """
-    pair, early = ["customer_id", "product"], F.col("order_date") < cutoff
+    pair = ["customer_id", "product"]
+    early = F.col("order_date") < cutoff
     history = materialize(
         sales.dropna(subset=[*pair, "order_date"])
         .groupBy(*pair)

@@ -57,7 +57,9 @@ def _clean_values(text: DataFrame, supplied: Callable[[str], Column], date_forma
             "raw_order_date": F.col("order_date"),
         }
     )
-    total, written, undated = F.col("totalprice"), F.col("raw_order_date"), ~has_keys()
+    total = F.col("totalprice")
+    written = F.col("raw_order_date")
+    undated = ~has_keys()
     filled = numbers.impute_total(total, F.col("unit_price"), F.col("quantity"), F.col("discount"))
     has_all_numbers = reduce(and_, map(supplied, NUMBER_COLUMNS))
     return derive_year_month(typed, where=supplied("order_date")).withColumns(

@@ -63,7 +63,8 @@ def _decode(record: Column) -> Column:
 
 
 def _screen(record: Column) -> Column:
-    bucket_name, key = record["bucket_name"], record["object_key"]
+    bucket_name = record["bucket_name"]
+    key = record["object_key"]
     complete = bucket_name.isNotNull() & key.isNotNull()
     status = (
         F.when(record["without_body"], "skipped")

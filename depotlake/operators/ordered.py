@@ -51,13 +51,17 @@ def scan_in_order(
     A group that reaches into other blocks then gets their summary carried in. Only a block's first
     and last group can do that, so the carry has at most two rows per block and is safe to broadcast.
     """
-    running, totals, previous = running or {}, totals or {}, previous or {}
+    running = running or {}
+    totals = totals or {}
+    previous = previous or {}
     if not keys:
-        rows, keys = rows.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
+        rows = rows.withColumn(_EVERYTHING, F.lit(True))
+        keys = [_EVERYTHING]
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
     carries = _carries(blocks, keys, order, {*running.values(), *totals.values()}, {*previous.values()})
 
-    in_block, carry = Window.partitionBy(_BLOCK, *keys).orderBy(*order), F.col(_CARRY)
+    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
+    carry = F.col(_CARRY)
     before_row, up_to_row, whole = (
         in_block.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)
     )

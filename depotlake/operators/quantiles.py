@@ -29,7 +29,8 @@ def lower_percentile(value: str, percent: int) -> Column:
 
 def interpolated_percentile(value: str, percent: int) -> Column:
     """Aggregate over ``rank_values``: the value at position ``percent / 100 * (n - 1)``, counted from 0."""
-    hundredths, last = (F.col("group_size") - 1) * percent, (F.col("up_to") - 1) * 100
+    hundredths = (F.col("group_size") - 1) * percent
+    last = (F.col("up_to") - 1) * 100
     below = F.min(F.when(last + 100 > hundredths, F.col(value))).cast("double")
     above = F.min(F.when(last >= hundredths, F.col(value))).cast("double")
     return below + (above - below) * (F.max(hundredths) % 100) / 100

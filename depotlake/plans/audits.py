@@ -20,7 +20,8 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads whose content came before and would double the sales."""
-    uploads, lines = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
+    uploads = read_table(spark, data_dir, "uploads")
+    lines = read_table(spark, data_dir, "upload_lines")
     return files.duplicate_uploads(uploads, lines)
 
 

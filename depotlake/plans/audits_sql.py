@@ -10,7 +10,6 @@ from depotlake.plans.shared_sql import (
     HEADERS,
     REVENUE,
     amount,
-    date_as,
     double,
     money,
     with_decimal_point,

@@ -31,7 +31,8 @@ REVENUE_BY_CATEGORY = f"""
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the uploads as CSV files, load them into an empty lake and read every row back."""
-    lake, landing = empty_lake(spark), new_folder(spark, "landing")
+    lake = empty_lake(spark)
+    landing = new_folder(spark, "landing")
     write_csv_files(read_table(spark, data_dir, "upload_lines"), landing)
     load.load_sales(spark, [landing], lake.root, lake.database, lake.table)
     return routed_rows(lake)
@@ -39,7 +40,9 @@ def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_on_arrival(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Let the uploads arrive in waves, with the watcher stopped in between, and total the lake by month."""
-    lake, landing, checkpoint = empty_lake(spark), new_folder(spark, "landing"), new_folder(spark, "progress")
+    lake = empty_lake(spark)
+    landing = new_folder(spark, "landing")
+    checkpoint = new_folder(spark, "progress")
     files = uploaded_files(read_table(spark, data_dir, "uploads"))
     lines = read_table(spark, data_dir, "upload_lines")
     wave_of = cut_into_waves(files, "uploaded_at", waves)
@@ -138,7 +141,8 @@ def classify_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request a load for every announced file, and reply to each message."""
-    messages, root = read_table(spark, data_dir, "upload_notifications"), new_folder(spark, "lake")
+    messages = read_table(spark, data_dir, "upload_notifications")
+    root = new_folder(spark, "lake")
     return dispatch.dispatch_notifications(messages, storage.join(root, "load_requests"), root)
 
 

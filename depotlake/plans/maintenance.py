@@ -63,8 +63,10 @@ def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_reuploaded_files(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Apply the uploads in batches, each version replacing its object's earlier rows; return the lake."""
-    lake, versions = empty_lake(spark), read_table(spark, data_dir, "uploads")
-    lines, batch_of = read_table(spark, data_dir, "upload_lines"), cut_into_waves(versions, "uploaded_at", batches)
+    lake = empty_lake(spark)
+    versions = read_table(spark, data_dir, "uploads")
+    lines = read_table(spark, data_dir, "upload_lines")
+    batch_of = cut_into_waves(versions, "uploaded_at", batches)
     for batch in range(batches):
         uploads.replace_reuploaded_files(lake, versions.where(batch_of("uploaded_at") == batch), lines)
     return lake.read().select("upload_id", *SALES_COLUMNS)
@@ -79,7 +81,8 @@ def upsert_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_misread_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw lines, correct those with swapped dates or hundredfold prices, and return the lake."""
-    lake, raw = empty_lake(spark), read_table(spark, data_dir, "raw_order_lines")
+    lake = empty_lake(spark)
+    raw = read_table(spark, data_dir, "raw_order_lines")
     deliveries.append_sales(lake, raw)
     deliveries.reload_misread_deliveries(lake, raw)
     return lake.read().select("line_id", *SALES_COLUMNS)

@@ -198,7 +198,8 @@ _DECODED_KEY = f"""IF(encoded_key = '', '', array_to_string(list_transform(
 
 
 def _member(name: str) -> str:
-    return f"""CASE WHEN (record -> '{name}')::VARCHAR NOT IN ('null', '{{}}', '[]', '""') THEN record -> '{name}' END"""
+    member = f"record -> '{name}'"
+    return f"""CASE WHEN ({member})::VARCHAR NOT IN ('null', '{{}}', '[]', '""') THEN {member} END"""
 
 
 def _string(path: str) -> str:

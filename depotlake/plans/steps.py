@@ -30,7 +30,8 @@ def _discount() -> Column:
 
 
 def _filled_total() -> Column:
-    total, price = numbers.parse_amount(F.col("total_price")), numbers.parse_amount(F.col("unit_price"))
+    total = numbers.parse_amount(F.col("total_price"))
+    price = numbers.parse_amount(F.col("unit_price"))
     return numbers.impute_total(total, price, numbers.parse_quantity(F.col("quantity")), _discount())
 
 
@@ -131,14 +132,16 @@ def cluster_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dated lines to month folders and read them back."""
-    lake, rows = empty_lake(spark), filter_dated(spark, data_dir)
+    lake = empty_lake(spark)
+    rows = filter_dated(spark, data_dir)
     lake.append(rows)
     return lake.read_keyed().select(*rows.columns)
 
 
 def append_undated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the undated lines to their folder and read them back."""
-    lake, rows = empty_lake(spark), filter_undated(spark, data_dir)
+    lake = empty_lake(spark)
+    rows = filter_undated(spark, data_dir)
     lake.append(rows)
     return lake.read_keyless().select(*rows.columns)
 

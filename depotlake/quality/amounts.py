@@ -35,7 +35,8 @@ def detect_decimal_commas(raw: DataFrame) -> DataFrame:
     ``default_price`` and ``default_total`` are what a standard load would have read.
     """
     deliveries = raw.groupBy("delivery_id").agg(writes_decimal_commas()).where("decimal_comma")
-    price, total = parse_amount(F.col("unit_price")), parse_amount(F.col("total_price"))
+    price = parse_amount(F.col("unit_price"))
+    total = parse_amount(F.col("total_price"))
     marked = (
         lookup(raw, lookup_table(deliveries), ["delivery_id"], "left")
         .fillna({"decimal_comma": False})

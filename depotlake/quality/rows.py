@@ -55,7 +55,8 @@ def conflicting_orders(sales: DataFrame) -> DataFrame:
 
 def late_arrivals(sales: DataFrame) -> DataFrame:
     """Per order month, how long lines took to be loaded and how much revenue came after the month ended."""
-    load_date, amount = F.col("loaded_at").cast("date"), cents(F.col("totalprice"))
+    load_date = F.col("loaded_at").cast("date")
+    amount = cents(F.col("totalprice"))
     late = F.trunc(load_date, "month") > F.col("order_month")
     lines = sales.withColumns(
         {"order_month": F.trunc("order_date", "month"), "lag": F.datediff(load_date, "order_date")}
@@ -92,7 +93,8 @@ def revenue_restatements(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("added_lines"), revenue_cents().alias("cents"))
     )
     month = Window.partitionBy("order_month")
-    so_far, final = F.sum("cents").over(month.orderBy("load_month")), F.sum("cents").over(month)
+    so_far = F.sum("cents").over(month.orderBy("load_month"))
+    final = F.sum("cents").over(month)
     return steps.select(
         "order_month",
         "load_month",

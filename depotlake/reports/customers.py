@@ -65,7 +65,8 @@ def customer_revenue_concentration(sales: DataFrame) -> DataFrame:
         running={"place": "one", "so_far": "cents"},
         totals={"total": "cents"},
     )
-    total, before = F.col("total"), (F.col("so_far") - F.col("cents")) * 100
+    total = F.col("total")
+    before = (F.col("so_far") - F.col("cents")) * 100
     return ranked.select(
         "customer_id",
         "place",
@@ -127,7 +128,8 @@ def match_returns(sales: DataFrame) -> DataFrame:
     The ``finding`` is ``no_purchase``, ``more_than_bought`` if all returns so far exceed all purchases
     so far, or else ``ok``. Only the history of the few pairs that have a return is shuffled.
     """
-    pair, quantity = ["customer_id", "product"], F.col("quantity").cast("long")
+    pair = ["customer_id", "product"]
+    quantity = F.col("quantity").cast("long")
     lines = sales.select(*pair, "order_date", "quantity").dropna()
     returning = lookup_table(lines.where(quantity < 0).select(*pair).distinct())
     so_far = Window.partitionBy(*pair).orderBy("order_date")

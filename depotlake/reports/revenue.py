@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from depotlake.functions.money import cents, revenue_cents, sum_cents, sum_or_zero, to_amount, units
 from depotlake.functions.numbers import ratio
-from depotlake.operators.joins import lookup
 from depotlake.operators.quantiles import interpolated_percentile, rank_values
 from depotlake.operators.routing import filter_dated
 from depotlake.sources.workspace import materialize
@@ -44,7 +43,8 @@ def _distinct_per_cell(dated: DataFrame, column: str, name: str) -> DataFrame:
     the cube's own, are brought together once. They are rolled up and made distinct within that task,
     and only counts are shuffled from there.
     """
-    rolled_up, subsets = F.col("rolled_up"), 2 ** len(CUBE_DIMENSIONS)
+    rolled_up = F.col("rolled_up")
+    subsets = 2 ** len(CUBE_DIMENSIONS)
     cell = [
         F.when(rolled_up.bitwiseAND(subsets >> place) == 0, F.col(dimension)).alias(dimension)
         for place, dimension in enumerate(CUBE_DIMENSIONS, start=1)
@@ -66,7 +66,8 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     1 customer type), which tells totals from groups of nulls. Each measure is reduced to the finest
     cells before it is rolled up.
     """
-    dated, sums = filter_dated(sales), [F.sum(name).alias(name) for name in ("lines", "units", "cents")]
+    dated = filter_dated(sales)
+    sums = [F.sum(name).alias(name) for name in ("lines", "units", "cents")]
     cube = (
         dated.groupBy(*CUBE_DIMENSIONS)
         .agg(F.count("*").alias("lines"), units(), revenue_cents().alias("cents"))
@@ -175,7 +176,8 @@ def discount_band(discount: Column) -> Column:
 def discount_cost(sales: DataFrame) -> DataFrame:
     """How much list value discounts give away, by category, customer type and depth of discount."""
     amounts = {"listed": cents(F.col("unit_price") * F.col("quantity")), "paid": cents(F.col("totalprice"))}
-    listed, paid = sum_cents(F.col("listed")), sum_cents(F.col("paid"))
+    listed = sum_cents(F.col("listed"))
+    paid = sum_cents(F.col("paid"))
     return (
         sales.withColumns(amounts)
         .dropna(subset=list(amounts))

@@ -31,7 +31,8 @@ class SalesLake(PartitionedTable):
         self.root = storage.qualified(spark, root)
         self.database = database
         self.table = table
-        path, undated_path = storage.join(self.root, table_folder), storage.join(self.root, undated_folder)
+        path = storage.join(self.root, table_folder)
+        undated_path = storage.join(self.root, undated_folder)
         super().__init__(spark, path, STORED_SCHEMA, PARTITION_KEYS, undated_path)
 
     @property

@@ -109,7 +109,8 @@ class PartitionedTable:
     def locate(self, files: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, with each row's ``file`` and its ``row_no`` there."""
         if files is None:
-            keyed, keyless = self._top_folders(), self._keyless_folders()
+            keyed = self._top_folders()
+            keyless = self._keyless_folders()
         else:
             keyless = {file for file in files if self._partition_of(file) == KEYLESS}
             keyed = set(files) - keyless
@@ -200,7 +201,8 @@ class PartitionedTable:
         if foreign := [column for column in rows.dtypes if column not in known]:
             raise ValueError(f"Columns that do not fit the table at {self.path}: {foreign}")
         options = {"compression": "snappy", "maxRecordsPerFile": MAX_ROWS_PER_FILE}
-        by_key, side = storage.join(staging, "keyed"), storage.join(staging, "keyless")
+        by_key = storage.join(staging, "keyed")
+        side = storage.join(staging, "keyless")
         rows.write.options(**options).partitionBy(*self.keys).parquet(by_key)
         files = storage.find(self.spark, by_key, "*/" * len(self.keys) + "part-*")
         if keyless := [file for file in files if _NULL_FOLDER in file]:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,8 +44,10 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in fields]).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in fields]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -31,7 +31,8 @@ def _carried_readings(open_waits: DataFrame) -> DataFrame:
 
 def _continue_waits(known: DataFrame, readings: DataFrame, timeout_seconds: float) -> DataFrame:
     """The new state of the waits that have readings, given the rows that are ``known`` of them."""
-    known, is_open = materialize(known), F.col("wait_state") == "open"
+    known = materialize(known)
+    is_open = F.col("wait_state") == "open"
     undecided = lookup(readings, known.where(~is_open), WAIT, "left_anti")
     states = decide_waits(_carried_readings(known.where(is_open)).unionByName(undecided), timeout_seconds)
     states = states.drop("readings").withColumn("start_month", month_number(F.col("started_at")))

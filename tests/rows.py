@@ -15,7 +15,9 @@ NAN = float("nan")
 INF = float("inf")
 NOON = datetime(2025, 7, 1, 12)
 
-HEADER = "Order_ID,Customer_ID,Customer_Type,Product,Category,Unit_Price,Quantity,Discount,Total_Price,Region,Order_Date"
+HEADER = (
+    "Order_ID,Customer_ID,Customer_Type,Product,Category,Unit_Price,Quantity,Discount,Total_Price,Region,Order_Date"
+)
 
 _TEXT = {
     "order_id": "ORD1",

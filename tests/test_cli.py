@@ -8,7 +8,8 @@ from tests.rows import messages, payload, record, write_file
 
 
 def test_from_files_to_a_report(spark, lake, tmp_path, capsys):
-    source = write_file(tmp_path / "landing/a.csv", "Customer_ID,Total_Price,Order_Date", "C,5,5/7/2025", "C,2,8.6.2025")
+    lines = ["Customer_ID,Total_Price,Order_Date", "C,5,5/7/2025", "C,2,8.6.2025"]
+    source = write_file(tmp_path / "landing/a.csv", *lines)
     root, formats = ["--root", lake.root], ["--date-formats", "M/d/yyyy"]
 
     cli.main(["load", source, *root, *formats])

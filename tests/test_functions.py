@@ -59,7 +59,8 @@ def test_dates_are_read_strictly_under_any_parser_policy(spark, policy):
 
 
 def test_other_date_formats_can_be_chosen(spark):
-    cases = {"10/11/2024": date(2024, 10, 11), "3/7/2024": date(2024, 3, 7), "20240307": date(2024, 3, 7), "7.3.24": None}
+    cases = {"10/11/2024": date(2024, 10, 11), "3/7/2024": date(2024, 3, 7), "20240307": date(2024, 3, 7)}
+    cases |= dict.fromkeys(["27/10/2024", "2024-03-07"])
     assert_gives(spark, lambda value: dates.parse_date(value, ["M/d/yyyy", "yyyyMMdd"]), cases)
 
 
@@ -98,8 +99,10 @@ def test_revenue_is_exact_beyond_64_bits_and_zero_without_amounts(spark):
 
 
 def test_keys_decode_like_the_standard_library(spark):
+    # These keys are made up, and most are badly encoded on purpose.
     draw = random.Random(2)
-    pieces = ["a", "+", "%", "%2", "%2B", "%25", "%2f", "ü", "%C3", "%BC", "%E2%82", "%AC", "%ED%A0", "%80", "%F0", "%-1"]
+    pieces = ["a", "+", "%", "%2", "%2B", "%25", "%2f", "%-1", "ü"]
+    pieces += ["%C3", "%BC", "%E2%82", "%AC", "%ED%A0", "%80", "%F0"]
     keys = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000)]
     assert apply(spark, objects.decode_key, keys) == [unquote_plus(key) for key in keys]
 

@@ -177,8 +177,13 @@ def test_resuming_loads_each_pending_upload_once_across_a_stop(spark, lake):
     keys = ["done", "running", "failed", "newer", "clash", "folder/"]
     versions = table(spark, "uploads", [(i, "b", key, at(10)) for i, key in enumerate(keys)])
     lines = upload_lines(spark, {i: CLASH if key == "clash" else orders(key) for i, key in enumerate(keys)})
-    attempts = [("done", 10, "SUCCEEDED"), ("running", 11, "RUNNING"), ("failed", 11, "FAILED"), ("newer", 9, "SUCCEEDED")]
-    runs = table(spark, "load_runs", [(i, f"s3://b/{k}", at(t), None, state) for i, (k, t, state) in enumerate(attempts)])
+    attempts = [
+        (1, "s3://b/done", at(10), None, "SUCCEEDED"),
+        (2, "s3://b/running", at(11), None, "RUNNING"),
+        (3, "s3://b/failed", at(11), None, "FAILED"),
+        (4, "s3://b/newer", at(9), None, "SUCCEEDED"),
+    ]
+    runs = table(spark, "load_runs", attempts)
 
     with stop_at_move(3):
         uploads.resume_unloaded_uploads(lake, versions, runs, lines)

@@ -42,7 +42,8 @@ def root_mean_square(values: pd.Series) -> float:
 
 def test_the_forecast_beats_last_years_sales(spark, data_root):
     weeks = learning.forecast_weekly_demand(spark, str(data_root / "sf0.01")).toPandas()
-    error, naive_error = (root_mean_square(weeks[name] - weeks.actual_units) for name in ("forecast_units", "baseline_units"))
+    error = root_mean_square(weeks.forecast_units - weeks.actual_units)
+    naive_error = root_mean_square(weeks.baseline_units - weeks.actual_units)
     assert error <= 0.9 * naive_error
     assert np.isfinite(weeks.forecast_units).all() and (weeks.forecast_units >= 0).all()
 
@@ -153,6 +154,7 @@ def test_foreign_headers_are_matched_by_their_values_and_notes_are_not(spark):
     layouts = parse_lines(lines, "upload_id").layouts
     matches = headers.match_unknown_headers(lines, layouts, "upload_id")
     expected = {"Auftrag": "order_id", "Preis": "unit_price", "Menge": "quantity", "Datum": "order_date"}
-    assert dict(matches.select("raw_name", "suggested_target").collect()) == expected | dict.fromkeys(["Notiz", "", "Shipped"])
+    expected |= dict.fromkeys(["Notiz", "", "Shipped"])
+    assert dict(matches.select("raw_name", "suggested_target").collect()) == expected
     rescued = clean_files(lines, headers.apply_matches(layouts, matches, "upload_id"), "upload_id")
     assert rescued.dropna(subset=["order_id", "unit_price", "quantity", "month"]).count() == 30

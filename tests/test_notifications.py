@@ -84,7 +84,8 @@ def poll(checks: list[tuple], timeout: int) -> tuple:
 @pytest.mark.parametrize("timeout", [5, 30])
 def test_decisions_equal_a_polling_loop(spark, many_tasks, timeout):
     draw = random.Random(6)
-    readings = [(i, draw.randrange(80), "k", at(draw.randrange(45)), draw.choice([None, *range(6)])) for i in range(500)]
+    sizes = [None, *range(6)]
+    readings = [(i, draw.randrange(80), "k", at(draw.randrange(45)), draw.choice(sizes)) for i in range(500)]
     readings += [(1000 + i, 99, "k", at(i / 100), i + 1) for i in range(400)] + [(2000, 99, "k", at(4.5), 400)]
     expected = [
         (wait, "k", *poll(sorted((moment, i, size) for i, own, _, moment, size in readings if own == wait), timeout))

@@ -20,9 +20,9 @@ def test_malformed_records_get_their_first_problem(spark):
 
 
 def test_header_drift_ignores_case_but_not_order(spark, many_tasks):
-    headers = {1: "A,B", 2: " a,b", 3: "B,A", 4: "B,C,", 5: "X"}
+    lines = upload_lines(spark, {1: ["A,B"], 2: [" a,b"], 3: ["B,A"], 4: ["B,C,"], 5: ["X"]})
     uploads = [(i, "b", "south" if i == 5 else f"north/{i}.csv", NOON) for i in range(1, 7)]
-    drift = files.header_drift(table(spark, "uploads", uploads), upload_lines(spark, {i: [h] for i, h in headers.items()}))
+    drift = files.header_drift(table(spark, "uploads", uploads), lines)
     assert_same_rows(drift, [(3, "b", "north", 2, [], []), (4, "b", "north", 3, ["", "c"], ["a"])])
 
 
@@ -75,17 +75,20 @@ def test_deliveries_are_grouped_through_chains_but_not_by_null_orders(spark):
 
 def test_a_total_may_be_off_by_one_cent(spark):
     history = sales(spark, *[sale(totalprice=total) for total in (10.014, 10.015, 9.98, NAN, 1e12, None)])
-    assert_same_rows(rows.total_mismatches(history).select("stated_total", "difference"), [(10.02, 0.02), (9.98, -0.02)])
+    found = rows.total_mismatches(history).select("stated_total", "difference")
+    assert_same_rows(found, [(10.02, 0.02), (9.98, -0.02)])
 
 
 def test_nulls_never_conflict_within_an_order(spark):
-    other = [sale(order_id="B"), sale(None, order_id="B", region=None), sale(order_id=None), sale(order_id=None, region="")]
-    history = sales(spark, sale(), sale(region="north", loaded_at=at(1)), *other)
+    with_gaps = [sale(order_id="B"), sale(None, order_id="B", region=None)]
+    without_id = [sale(order_id=None), sale(order_id=None, region="South")]
+    history = sales(spark, sale(), sale(region="north", loaded_at=at(1)), *with_gaps, *without_id)
     assert_same_rows(rows.conflicting_orders(history), [("ORD1", 2, 2, 1, 1, 2, 1)])
 
 
 def test_column_stats_count_nan_once_and_both_zeros_once(spark):
-    history = sales(spark, *[sale(None, discount=value, product="🍺") for value in (NAN, NAN, 0.0, -0.0, INF, 2.0, None)])
+    discounts = [NAN, NAN, 0.0, -0.0, INF, 2.0, None]
+    history = sales(spark, *[sale(None, discount=discount, product="🍺") for discount in discounts])
     stats = rows.partition_column_stats(history).where("column_name IN ('discount', 'product')").drop("year", "month")
     assert_same_rows(stats, [("discount", 7, 1, 4, 0.0, 2.0, None), ("product", 7, 0, 1, None, None, 1)])
 
@@ -98,7 +101,8 @@ def test_price_outliers_lie_strictly_beyond_the_factor(spark, many_tasks):
 
 def test_a_returning_customer_state_starts_a_new_period(spark):
     regions = [(1, "North"), (2, "North"), (2, "South"), (5, "South"), (6, None), (9, "North")]
-    periods = attributes.customer_attribute_history(sales(spark, *[sale(date(2025, 5, d), region=r) for d, r in regions]))
+    history = sales(spark, *[sale(date(2025, 5, day), region=region) for day, region in regions])
+    periods = attributes.customer_attribute_history(history)
     found = [(p.valid_from.day, p.valid_to and p.valid_to.day, p.region, p.order_days) for p in periods.collect()]
     assert_same_rows(found, [(1, 5, "North", 2), (5, 9, "South", 1), (9, None, "North", 1)])
 
@@ -172,5 +176,6 @@ def test_tracing_says_where_an_upload_got_stuck(spark):
     uploads = table(spark, "uploads", [(i, "landing", key, NOON) for i, key in enumerate(states)])
     announced = table(spark, "upload_notifications", [(1, at(1), payload(record("not_started")))])
     attempts = [(f"s3://landing/{key}", at(2), at(3), state) for key in states for state in states[key]]
-    traced = runs.trace_uploads(uploads, announced, table(spark, "load_runs", [(i, *a) for i, a in enumerate(attempts)]))
+    log = table(spark, "load_runs", [(run_id, *attempt) for run_id, attempt in enumerate(attempts)])
+    traced = runs.trace_uploads(uploads, announced, log)
     assert_same_rows(traced.select("upload_id", "finding"), enumerate(states))

@@ -121,7 +121,9 @@ def test_frequent_baskets_are_all_the_frequent_subsets(spark):
 
 
 def test_customer_estimates_hold_at_every_grain_and_ignore_repeats(spark, lines):
-    crowd = spark.range(100_000).selectExpr("string(id) customer_id", "2025 year", "int(id % 2 + 1) month", "'South' region")
+    crowd = spark.range(100_000).selectExpr(
+        "string(id) AS customer_id", "2025 AS year", "int(id % 2 + 1) AS month", "'South' AS region"
+    )
     history = sales(spark, *lines).select(*crowd.columns).union(crowd)
     exact = history.dropna(subset=["customer_id", "year"]).rollup("year", "month", "region")
     exact = exact.agg(F.grouping_id(), F.count("*"), F.count_distinct("customer_id")).collect()

@@ -71,9 +71,9 @@ def test_announced_files_are_loaded_in_their_latest_version(spark, lake, tmp_pat
 
 
 def test_daily_revenue_corrects_old_days_and_counts_a_replayed_batch_once(spark, deliver, output):
-    on_time = {"received_at": datetime(2025, 5, 14, 23, 59)}
+    first = raw_lines(spark, {"received_at": datetime(2025, 5, 14, 23, 59)}, {"order_date": "x", "region": None})
     with stop_at_move(2):
-        deliver(orders.stream_daily_revenue, raw_order_lines=raw_lines(spark, on_time, {"order_date": "x", "region": None}))
+        deliver(orders.stream_daily_revenue, raw_order_lines=first)
     deliver(orders.stream_daily_revenue, raw_order_lines=raw_lines(spark, {"total_price": "0.105"}, first_id=3))
     assert_same_rows(
         orders.daily_revenue_table(spark, output).read().drop("order_year"),
@@ -100,7 +100,8 @@ def test_an_upload_event_is_requested_once_however_it_is_encoded(spark, deliver,
     later = payload(record("a+b", sequencer="2"), record("c", sequencer=3))
     deliver(notifications.stream_dispatch_once, upload_notifications=messages(spark, *[first] * 100))
     deliver(notifications.stream_dispatch_once, upload_notifications=messages(spark, later, first))
-    assert_same_rows(spark.read.parquet(output).select("object_key", "sequencer"), [("a b", "1"), ("a b", "2"), ("c", None)])
+    requests = spark.read.parquet(output).select("object_key", "sequencer")
+    assert_same_rows(requests, [("a b", "1"), ("a b", "2"), ("c", None)])
 
 
 def test_hourly_statuses_include_messages_without_records(spark, deliver, output):
