@@ -1,147 +1,105 @@
-"""Which products are bought together. A basket is the set of products of one order."""
+"""Which products are bought together.
+
+A basket is the set of distinct products of one order, dated or not. Lines without an order id or a
+product belong to none, and neither repeated lines nor quantities matter.
+"""
 
 import math
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlake.operators.joins import lookup
-from depotlake.operators.ordered import number_rows
+from depotlake.operators.itemsets import frequent_pairs, frequent_sets
+from depotlake.operators.joins import broadcast_if_small, lookup, lookup_table
 from depotlake.sources.workspace import materialize
 
 # A basket up to this size is combined directly, at a fixed cost per line. Wider ones never are.
 NARROW_BASKET = 16
 
-# Wide baskets are multiplied as 0/1 matrices of about this many baskets by this many products.
-TILE_BASKETS = 1024
-TILE_PRODUCTS = 512
 
+@dataclass(frozen=True)
+class _Baskets:
+    """``contents`` has one row per ``basket`` and ``product``, and says whether the basket is ``wide``."""
 
-def _basket_items(sales: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct ``order_id, product`` rows, and the number of baskets."""
-    items = materialize(sales.select("order_id", "product").dropna().distinct())
-    return items, items.select("order_id").distinct().count()
+    contents: DataFrame
+    count: int
 
 
-def _products_in(items: DataFrame, min_baskets: int) -> DataFrame:
-    counted = items.groupBy("product").agg(F.count("*").alias("baskets"))
-    return counted.where(F.col("baskets") >= min_baskets)
+def _find_baskets(sales: DataFrame) -> _Baskets:
+    contents = materialize(sales.select(F.col("order_id").alias("basket"), "product").dropna().distinct())
+    # One row for each wide basket, and one without an id for all the narrow ones.
+    wide_id = F.when(F.col("count") > NARROW_BASKET, F.col("basket")).alias("basket")
+    tally = materialize(contents.groupBy("basket").count().groupBy(wide_id).count())
+    wide = broadcast_if_small(tally.select("basket", F.lit(True).alias("wide")))
+    marked = lookup(contents, wide, ["basket"], "left").fillna({"wide": False})
+    return _Baskets(marked, tally.agg(F.sum("count")).first()[0] or 0)
 
 
-def _count_in_narrow(members: DataFrame) -> DataFrame:
-    """Shared baskets per pair of items ``a < b``, summed within each task before any shuffle."""
-    items = F.col("items")
-    return (
-        members.groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select(items, F.posexplode(items).alias("index", "a"))
-        .select("a", F.explode(F.slice(items, F.col("index") + 2, F.size(items))).alias("b"))
-        .groupBy("a", "b")
-        .count()
-    )
+def _number_products(baskets: _Baskets, min_baskets: int) -> DataFrame:
+    """The products that are in enough ``baskets``, each with an ``item`` number that rises with that count."""
+    counted = baskets.contents.groupBy("product").agg(F.count("*").alias("baskets"))
+    frequent = counted.where(F.col("baskets") >= min_baskets)
+    return lookup_table(frequent.orderBy("baskets", "product").withColumn("item", F.monotonically_increasing_id()))
+
+
+def _pairs(members: DataFrame, min_baskets: int) -> DataFrame:
+    narrow = members.where(~F.col("wide")).select("basket", "item")
+    wide = members.where("wide").select("basket", "item")
+    return frequent_pairs(narrow, wide, min_baskets)
 
 
-def _count_by_matrix(members: DataFrame) -> DataFrame:
-    """Shared baskets per pair, as tiles of the basket-by-item matrix multiplied with itself."""
-    shards = max(1, math.ceil(members.select("order_id").distinct().count() / TILE_BASKETS))
-    placed = members.withColumn("block", F.floor(F.col("item") / TILE_PRODUCTS))
-    blocks = placed.select("order_id", F.col("block").alias("other")).distinct()
-
-    def multiply(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        rows, baskets = pd.factorize(tile["order_id"])
-        items, first, columns = np.unique(tile["item"], return_index=True, return_inverse=True)
-        holds = np.zeros((len(baskets), len(items)), np.float32)
-        holds[rows, columns] = 1
-        low, high = (tile["block"].to_numpy()[first] == block for block in key[1:])
-        shared = holds[:, low].T @ holds[:, high]
-        i, j = np.nonzero(shared * (items[low, None] < items[None, high]))
-        return pd.DataFrame({"a": items[low][i], "b": items[high][j], "count": shared[i, j].astype(np.int64)})
-
-    tiles = {
-        "shard": F.pmod(F.xxhash64("order_id"), F.lit(shards)),
-        "low": F.least("block", "other"),
-        "high": F.greatest("block", "other"),
-    }
-    tiled = lookup(placed, blocks, ["order_id"]).withColumns(tiles)
-    return tiled.groupBy(*tiles).applyInPandas(multiply, "a bigint, b bigint, count bigint")
-
-
-def _count_by_probing(pairs: DataFrame, seldom: DataFrame, members: DataFrame) -> DataFrame:
-    """Shared baskets of known pairs, found by looking into the few baskets of their ``seldom`` item."""
-    either_way = pairs.select("a", "b", F.explode(F.create_map("a", "b", "b", "a")).alias("item", "partner"))
-    probes = lookup(either_way, seldom.select("order_id", "item"), ["item"])
-    partners = members.select("order_id", F.col("item").alias("partner"))
-    found = lookup(probes, partners, ["order_id", "partner"], "left_semi")
-    return found.groupBy("a", "b").agg(F.count_distinct("order_id").alias("count"))
-
-
-def basket_pairs(sales: DataFrame, min_baskets: int = 5, narrow_basket: int = NARROW_BASKET) -> DataFrame:
-    """The product pairs that share at least ``min_baskets`` baskets, with confidence and lift.
-
-    The counts are exact, although a wide basket is never expanded into its pairs. Products that
-    occur in many wide baskets are counted by matrix products. Any other product can only reach the
-    threshold with a partner that it also meets in a narrow basket, so just those pairs are looked up.
+def basket_pairs(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
+    """The product pairs that share at least ``min_baskets`` baskets, for cross-selling. All counts are exact.
+
+    ``product_a`` is the smaller name. ``confidence_ab`` is the share of its baskets that also hold
+    ``product_b``, and ``confidence_ba`` the reverse. ``lift`` compares the shared baskets with the
+    number that chance would give.
     """
-    items, baskets = _basket_items(sales)
-    products = materialize(number_rows(_products_in(items, min_baskets), [], ["product"], "item"))
-    members = lookup(items, products.select("product", "item"), ["product"]).drop("product")
-    wide_orders = items.groupBy("order_id").agg((F.count("*") > narrow_basket).alias("wide")).where("wide")
-    members = materialize(lookup(members, wide_orders, ["order_id"], "left"))
-
-    wide = members.where("wide").drop("wide")
-    often = wide.groupBy("item").count().where(F.col("count") >= min_baskets)
-    in_narrow = materialize(_count_in_narrow(members.where(F.isnull("wide"))))
-    pairs = (
-        in_narrow.union(_count_by_matrix(lookup(wide, often, ["item"], "left_semi")))
-        .union(_count_by_probing(in_narrow, lookup(wide, often, ["item"], "left_anti"), wide))
-        .groupBy("a", "b")
-        .agg(F.sum("count").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    for side in "ab":
-        names = {"item": side, "product": f"product_{side}", "baskets": f"baskets_{side}"}
-        pairs = lookup(pairs, products.withColumnsRenamed(names), [side])
-    confidence = F.col("baskets") / F.col("baskets_a")
+    baskets = _find_baskets(sales)
+    products = _number_products(baskets, min_baskets)
+    pairs = _pairs(lookup(baskets.contents, products, ["product"]), min_baskets)
+    for side in ("a", "b"):
+        named = products.select(F.col("item").alias(side), F.struct("product", "baskets").alias(f"named_{side}"))
+        pairs = lookup(pairs, named, [side])
+    first = F.least("named_a", "named_b")
+    second = F.greatest("named_a", "named_b")
+    confidence = F.col("baskets") / first["baskets"]
     return pairs.select(
-        "product_a",
-        "product_b",
+        first["product"].alias("product_a"),
+        second["product"].alias("product_b"),
         "baskets",
         confidence.alias("confidence_ab"),
-        (F.col("baskets") / F.col("baskets_b")).alias("confidence_ba"),
-        (confidence * baskets / F.col("baskets_b")).alias("lift"),
+        (F.col("baskets") / second["baskets"]).alias("confidence_ba"),
+        (confidence * baskets.count / second["baskets"]).alias("lift"),
     )
 
 
 def frequent_baskets(sales: DataFrame, min_baskets: int = 5, one_in: int = 1000) -> DataFrame:
-    """All sets of two or more products found in ``min_baskets`` baskets and in one of every ``one_in``.
+    """Candidates for bundles: all sets of two or more products in ``min_baskets`` baskets and one in ``one_in``.
 
-    Rare products are removed first. That bounds every basket, as at most ``one_in`` times the mean
-    basket size of products can be frequent. A set is ``maximal`` if no larger one contains it.
+    ``products`` has the sorted names, one per line, and ``support`` their share of all baskets. A set
+    is ``maximal`` if no larger one contains it. Rare products are removed first. That bounds every
+    basket, as at most ``one_in`` times the mean basket size of products can be frequent.
     """
-    items, baskets = _basket_items(sales)
-    threshold = max(min_baskets, math.ceil(baskets / one_in))
-    transactions = materialize(
-        lookup(items, _products_in(items, threshold), ["product"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    # FP-growth rounds support times transactions up, so half a basket less gives exactly the threshold.
-    support = (threshold - 0.5) / max(transactions.count(), threshold)
-    found = FPGrowth(minSupport=support).fit(transactions).freqItemsets
-    sets = materialize(
-        found.where((F.size("items") > 1) & (F.col("freq") >= threshold)).withColumn("items", F.sort_array("items"))
-    )
-    subsets = F.explode(F.transform("items", lambda product: F.array_remove("items", product)))
-    contained = sets.select(subsets.alias("items"), F.lit(True).alias("contained")).distinct()
-    return sets.join(contained, "items", "left").select(
-        F.array_join("items", "\n").alias("products"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / baskets).alias("support"),
-        F.isnull("contained").alias("maximal"),
+    baskets = _find_baskets(sales)
+    threshold = max(min_baskets, math.ceil(baskets.count / one_in))
+    products = _number_products(baskets, threshold).drop("baskets")
+    members = lookup(baskets.contents, products, ["product"])
+    sets = materialize(frequent_sets(members, materialize(_pairs(members, threshold)), threshold))
+
+    by_item = sets.withColumn("item", F.explode("items"))
+    contained = by_item.select(F.array_remove("items", F.col("item")).alias("items"), F.lit(True).alias("contained"))
+    return (
+        lookup(by_item, products, ["item"])
+        .groupBy("items", "baskets")
+        .agg(F.sort_array(F.collect_list("product")).alias("names"))
+        .join(contained.distinct(), "items", "left")
+        .select(
+            F.array_join("names", "\n").alias("products"),
+            F.size("items").alias("set_size"),
+            "baskets",
+            (F.col("baskets") / baskets.count).alias("support"),
+            F.isnull("contained").alias("maximal"),
+        )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from depotlake.functions.money import revenue as revenue_sum
 from depotlake.functions.money import units
+from depotlake.operators import itemsets
 from depotlake.reports import baskets, customers, estimates, revenue
 from tests.compare import assert_same_rows
 from tests.rows import INF, NAN, sale, sales
@@ -94,8 +95,8 @@ def basket_lines(spark, contents: list[set]):
 
 
 def test_basket_pairs_are_exact_for_narrow_and_wide_baskets(spark, monkeypatch):
-    monkeypatch.setattr(baskets, "TILE_PRODUCTS", 16)
-    monkeypatch.setattr(baskets, "TILE_BASKETS", 4)
+    monkeypatch.setattr(itemsets, "TILE_ITEMS", 16)
+    monkeypatch.setattr(itemsets, "TILE_BASKETS", 4)
     draw, names = random.Random(9), [f"P{i}" for i in range(60)]
     contents = [set(draw.sample(names, size)) for size in [1, 2, 5, 16] * 15 + [17, 25] * 5 + [60]]
     singles = Counter(name for basket in contents for name in basket)
@@ -120,6 +121,13 @@ def test_frequent_baskets_are_all_the_frequent_subsets(spark):
     assert_same_rows(baskets.frequent_baskets(basket_lines(spark, contents)), expected)
 
 
+def test_one_order_of_every_product_tips_sets_over_the_threshold(spark):
+    bundles = [{f"P{i}a", f"P{i}b", f"P{i}c"} for i in range(700)]
+    history = basket_lines(spark, bundles * 4 + [set.union(*bundles)])
+    found = baskets.frequent_baskets(history).groupBy("set_size", "baskets", "maximal").count()
+    assert_same_rows(found, [(2, 5, False, 2100), (3, 5, True, 700)])
+
+
 def test_customer_estimates_hold_at_every_grain_and_ignore_repeats(spark, lines):
     crowd = spark.range(100_000).selectExpr(
         "string(id) AS customer_id", "2025 AS year", "int(id % 2 + 1) AS month", "'South' AS region"
