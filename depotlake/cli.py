@@ -82,7 +82,7 @@ def _registered_lake(spark: SparkSession, args: argparse.Namespace) -> SalesLake
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Clean CSV files, append them to the lake and list any that were rejected."""
-    report = load.load_files(_lake(spark, args), args.paths, args.date_formats, args.name, args.replace)
+    report = load.load_files(_lake(spark, args), args.paths, args.date_formats, args.name, args.replace, args.separator)
     print(f"Added {report.dated_rows} dated rows in {len(report.months)} months and {report.undated_rows} undated rows")
     return None if report.rejected_files.isEmpty() else report.rejected_files
 
@@ -145,8 +145,9 @@ def _refresh_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report, check or model on the lake's rows."""
     report = REPORTS[args.report]
-    sales = _lake(spark, args).read()
-    return report(sales, args.as_of) if report in DATED_REPORTS else report(sales)
+    lake = _registered_lake(spark, args) if args.publish else _lake(spark, args)
+    result = report(lake.read(), args.as_of) if report in DATED_REPORTS else report(lake.read())
+    return lake.publish(args.report, result) if args.publish else result
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -191,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("load", _load, _loading_options())
     command.add_argument("paths", nargs="+", help="CSV files, or folders of them")
+    command.add_argument("--separator", default=",", help="the character between fields (default: %(default)s)")
     command.add_argument("--name", help="a name under which this load is applied only once")
     command.add_argument("--replace", action="store_true", help="replace rows loaded from the same paths before")
 
@@ -225,6 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("report", _report, _lake_options(), output)
     command.add_argument("report", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     command.add_argument("--as-of", type=date.fromisoformat, default=tomorrow, help="the first day of the future")
+    command.add_argument("--publish", action="store_true", help="store the result as the table NAME in the database")
 
     command = add("run", _run, output)
     command.add_argument("plan", choices=PLANS, metavar="NAME", help=", ".join(PLANS))

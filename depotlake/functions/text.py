@@ -11,6 +11,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The quantifiers are possessive so that a very long field cannot overflow the matcher's stack.
 _FIELD = r'(?s){0}(?:"((?:[^"\\]++|\\.)*+)"(?={0}|\z)|([^{0}]*+))'
 
+# What Python's ``str.strip`` removes. The look-behind makes the matcher try each inner run only once.
+_OUTER_SPACE = r"(?U)^{0}++|(?<!{0}){0}++\z".format(r"[\s\x1c-\x1f]")
+
 
 def is_blank(text: Column) -> Column:
     """Whether a text is null, empty or only spaces."""
@@ -36,5 +39,5 @@ def field_at(fields: Column, field_no: Column) -> Column:
 
 def normal_name(name: Column) -> Column:
     """A header name without outer white space, in lower case, with each space made an underscore."""
-    stripped = F.regexp_replace(name, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
+    stripped = F.regexp_replace(name, _OUTER_SPACE, "")
     return F.replace(F.lower(stripped), F.lit(" "), F.lit("_"))

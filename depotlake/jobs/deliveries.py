@@ -30,7 +30,11 @@ def append_sales(
 
 
 def screen_deliveries(raw: DataFrame, quarantine: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """Count each delivery's dated and undated lines, and quarantine those that are mostly undated."""
+    """Count each delivery's dated and undated lines and its months, before anything is loaded.
+
+    A delivery with more undated lines than dated ones is ``held``: all its lines go, unchanged, to the
+    ``quarantine`` folder.
+    """
     screened = materialize(
         clean_deliveries(raw, date_formats)
         .groupBy("delivery_id")
@@ -61,8 +65,10 @@ def _current_lines(raw: DataFrame) -> DataFrame:
 def upsert_resent_orders(lake: SalesLake, raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Change:
     """Merge deliveries by order: the latest delivery of an order replaces its stored rows in any month.
 
-    New rows are stored with the ``origin`` ``replaced`` or ``inserted``. A rerun recognises its own
-    rows, by delivery or, without an order id, by line, and so ends in the same lake.
+    The latest is the one that holds the order's last received line, the highest on a tie. Lines without
+    an order id replace nothing. New rows are stored with the ``origin`` ``replaced`` or ``inserted``. A
+    rerun recognises its own rows, by delivery or, without an order id, by line, and so ends in the same
+    lake.
     """
     lines = clean_deliveries(_current_lines(raw), date_formats)
     order_or_line = ["order_id", F.when(F.isnull("order_id"), F.col("line_id"))]

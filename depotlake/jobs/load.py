@@ -1,7 +1,8 @@
 """The batch load: sales CSV files in, registered Parquet table out.
 
-The text is scanned twice, once for each file's header and once for its records. It is parsed once,
-never cached, and shuffled once, by month.
+Spark's CSV reader would apply one file's header to all the others, so the files are read as text. It
+is scanned twice, once for each file's header and once for its records. It is parsed once, never
+cached, and shuffled once, by month.
 """
 
 import logging
@@ -48,20 +49,24 @@ class ParsedFiles:
 
 
 def parse_lines(
-    lines: DataFrame, file_key: str, date_formats: Sequence[str] = DATE_FORMATS, strip_mark: bool = True
+    lines: DataFrame,
+    file_key: str,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    separator: str = ",",
+    strip_mark: bool = True,
 ) -> ParsedFiles:
     """Find the layout of every file now, and declare how its records are cleaned."""
-    layouts = materialize(file_layouts(file_headers(lines, file_key, strip_mark)))
-    return ParsedFiles(layouts, clean_files(lines, layouts, file_key, date_formats))
+    layouts = materialize(file_layouts(file_headers(lines, file_key, strip_mark), separator))
+    return ParsedFiles(layouts, clean_files(lines, layouts, file_key, date_formats, separator))
 
 
 @contextmanager
 def ingest_files(
-    spark: SparkSession, paths: str | Sequence[str], date_formats: Sequence[str] = DATE_FORMATS
+    spark: SparkSession, paths: str | Sequence[str], date_formats: Sequence[str] = DATE_FORMATS, separator: str = ","
 ) -> Iterator[ParsedFiles]:
     """Read and clean CSV files, each by its own header, for use within the block."""
     with open_lines(spark, paths) as lines:
-        yield parse_lines(lines, "source_file", date_formats, strip_mark=False)
+        yield parse_lines(lines, "source_file", date_formats, separator, strip_mark=False)
 
 
 def load_files(
@@ -70,6 +75,7 @@ def load_files(
     date_formats: Sequence[str] = DATE_FORMATS,
     name: str | None = None,
     replace: bool = False,
+    separator: str = ",",
 ) -> LoadReport:
     """Clean CSV files, append their rows to a lake and register the months they fall in.
 
@@ -79,7 +85,7 @@ def load_files(
     often it is retried. With ``replace``, each file's rows take the place of those that the lake
     holds from the same path, which costs a scan of that one column.
     """
-    with ingest_files(lake.spark, paths, date_formats) as parsed:
+    with ingest_files(lake.spark, paths, date_formats, separator) as parsed:
         rejected = parsed.layouts.where("rejected").select("source_file", "clashing_names", "header_text")
         append_if_any(rejected, lake.side_folder(REJECTED_FOLDER), skip_stored=True)
         if replace:

@@ -15,6 +15,7 @@ SUMMARY_SCHEMA = """
 
 
 def summary_table(lake: SalesLake) -> PartitionedTable:
+    """Lines, distinct customers and revenue per month, region and category, stored beside the lake."""
     return PartitionedTable(lake.spark, lake.side_folder(SUMMARY_FOLDER), SUMMARY_SCHEMA, PARTITION_KEYS)
 
 

@@ -105,8 +105,9 @@ def replace_reuploaded_files(
 ) -> None:
     """Apply a batch of uploads so that each object contributes only its newest accepted version.
 
-    Applied versions are recorded beside the lake, because a version without rows leaves no other
-    trace. So batches may come in any order, and applying one again touches no file.
+    A rejected version changes nothing, and one without records leaves the object no rows. Applied
+    versions are recorded beside the lake, because such a version leaves no other trace. So batches may
+    come in any order, and applying one again touches no file.
     """
     record = lake.side_folder(APPLIED_FOLDER)
     offered = uploaded_files(uploads).select(*OBJECT, *VERSION)

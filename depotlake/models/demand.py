@@ -96,7 +96,9 @@ def forecast_weekly_demand(sales: DataFrame, cutoff: date, horizon: int = 8) ->
 def price_elasticity(sales: DataFrame, min_lines: int = 30, misread_factor: float = 10) -> DataFrame:
     """Per product and customer type, the least-squares line of ln(quantity) on ln(price).
 
-    Lines priced more than ``misread_factor`` times above their group's median are taken for misread.
+    Its slope is the ``elasticity``. Lines need a positive quantity and price, and those priced more than
+    ``misread_factor`` times their group's lower median are taken for misread. A group needs ``min_lines``
+    remaining lines and two different prices.
     """
     group = ["product", "customer_type"]
     price = F.col("unit_price")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from depotlake.operators.joins import lookup
 from depotlake.operators.ordered import number_rows
-from depotlake.sources.workspace import materialize
+from depotlake.sources.workspace import materialize, store_pass
 
 # Every group starts out with this many purchases, spread over the products by overall popularity.
 PRIOR_PURCHASES = 500
@@ -71,10 +71,10 @@ def learn_tastes(purchases: DataFrame, groups: int, passes: int, seed: int) -> t
     Returns each customer's ``taste``, and per taste and product a ``score``: its share of the group's purchases.
     """
     first_guess = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(groups)).cast("int").alias("taste")
-    members = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), first_guess))
+    members = store_pass(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), first_guess))
     for _ in range(passes):
         sizes = _group_sizes(members, groups)
-        members = materialize(_likeliest_groups(lookup(purchases, members, ["customer_id"]), sizes))
+        members = store_pass(_likeliest_groups(lookup(purchases, members, ["customer_id"]), sizes))
     sizes = _group_sizes(members, groups)
     counts = _product_counts(lookup(purchases, members, ["customer_id"]), sizes)
     shares = F.zip_with("counts", F.lit(sizes), lambda count, size: count / size)

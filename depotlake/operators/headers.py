@@ -38,6 +38,13 @@ def _field_index(names: Column, target: str) -> Column:
     return F.when(~F.array_contains(names, "order_date"), index) if target in PARTITION_KEYS else index
 
 
+def _repeated(names: Column) -> Column:
+    """The non-empty names that occur more than once. Sorting keeps this fast for a header of any width."""
+    ordered = F.sort_array(F.array_remove(names, ""))
+    repeats = F.zip_with(ordered, F.array_prepend(ordered, ""), lambda name, before: F.when(name == before, name))
+    return F.array_distinct(F.array_compact(repeats))
+
+
 def file_layouts(headers: DataFrame, separator: str = ",") -> DataFrame:
     """Add to each file's header how the file is to be read.
 
@@ -46,11 +53,10 @@ def file_layouts(headers: DataFrame, separator: str = ",") -> DataFrame:
     the index of the field that feeds it.
     """
     names = F.col("names")
-    repeats = F.filter(names, lambda name, i: (name != "") & (F.array_position(names, name) <= i))
     return (
         headers.withColumn("raw_names", split_fields(F.col("header_text"), separator))
         .withColumn("names", F.transform("raw_names", normal_name))
-        .withColumn("clashing_names", F.array_distinct(repeats))
+        .withColumn("clashing_names", _repeated(names))
         .withColumns(
             {
                 "rejected": F.size("clashing_names") > 0,
@@ -71,14 +77,18 @@ def layouts_separated_by(headers: DataFrame, separator: str) -> DataFrame:
 
 
 def resolve_headers(layouts: DataFrame, file_key: str) -> DataFrame:
-    """One row per header field, with the sales column that it feeds as ``target``."""
+    """One row per header field, numbered from 1, with the sales column that it feeds as ``target``.
+
+    An alias feeds its column only if the file lacks the column's own name, and year and month only if it
+    lacks a date column. No field of a ``rejected`` file has a target.
+    """
     index = F.col("index")
     target = F.coalesce(*[F.when(F.col("indexes")[name] == index, name) for name in SALES_COLUMNS])
     return layouts.select("*", F.posexplode("raw_names").alias("index", "raw_name")).select(
         file_key,
         (index + 1).alias("field_no"),
         "raw_name",
-        F.get("names", index).alias("normal_name"),
+        normal_name(F.col("raw_name")).alias("normal_name"),
         F.when(~F.col("rejected"), target).alias("target"),
         "rejected",
     )

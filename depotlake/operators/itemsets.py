@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.operators.joins import lookup, lookup_table
-from depotlake.sources.workspace import materialize
+from depotlake.sources.workspace import materialize, store_pass
 
 # Wide baskets are multiplied as 0/1 matrices of about this many baskets by this many items.
 TILE_BASKETS = 1024
@@ -126,7 +126,7 @@ def frequent_sets(members: DataFrame, pairs: DataFrame, min_baskets: int) -> Dat
     growing = _grow(_merge_equal(singles), partners)
 
     found = [pairs.select(F.array("a", "b").alias("items"), "baskets")]
-    while not (larger := materialize(_merge_equal(_grow(growing, partners)))).isEmpty():
+    while not (larger := store_pass(_merge_equal(_grow(growing, partners)))).isEmpty():
         counted = larger.groupBy("items").agg(F.sum("baskets").alias("baskets"))
         found.append(counted.where(F.col("baskets") >= min_baskets))
         growing = lookup(larger.where(F.size("options") > 0), found[-1], ["items"], "left_semi")

@@ -7,7 +7,7 @@ found by aggregation and joined back, so no file is ever sorted or gathered in o
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlake.functions.text import BYTE_ORDER_MARK, field_at, is_blank, split_fields
+from depotlake.functions.text import BYTE_ORDER_MARK, is_blank, split_fields
 from depotlake.operators.joins import lookup, lookup_table
 
 
@@ -43,14 +43,18 @@ def file_records(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFra
 
 
 def csv_scan(lines: DataFrame, file_key: str) -> DataFrame:
-    """Headers and records as arrays of untyped fields, padded or cut to the width of their own header."""
+    """Headers and records as arrays of untyped ``fields``, padded or cut to the width of their own header.
+
+    Blank lines are skipped. Nothing is trimmed, empty fields are null, and a line that repeats the header
+    is a record like any other.
+    """
     headers = file_headers(lines, file_key).withColumn("width", F.size(split_fields(F.col("header_text"))))
     is_header = F.col("line_no") == F.col("header_no")
     text = F.when(is_header, F.col("header_text")).otherwise(F.col("line_text"))
-    fitted = F.transform(F.sequence(F.lit(1), "width"), lambda field_no: field_at(F.col("fields"), field_no))
+    padded = F.concat(split_fields(text), F.array_repeat(F.lit(""), "width"))
+    fitted = F.transform(F.slice(padded, 1, "width"), lambda field: F.nullif(field, F.lit("")))
     return (
         lookup(lines.where(~is_blank(F.col("line_text"))), lookup_table(headers), [file_key])
         .where(F.col("line_no") >= F.col("header_no"))
-        .withColumn("fields", split_fields(text))
         .select(file_key, "line_no", is_header.alias("is_header"), fitted.alias("fields"))
     )

@@ -16,6 +16,7 @@ def has_keys(keys: Sequence[str] = PARTITION_KEYS) -> Column:
 
 
 def filter_dated(rows: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
+    """The rows that have all partition keys, and so belong in the table."""
     return rows.where(has_keys(keys))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotlake.plans.lakes import empty_lake
 from depotlake.quality import amounts, attributes, dates, deliveries, files, products, rows, runs
 from depotlake.sources.tables import read_table, save_table
 from depotlake.sources.workspace import new_folder
@@ -76,9 +77,9 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer table with validity periods for type and region."""
+    """Publish a customer table with validity periods for type and region."""
     periods = attributes.customer_attribute_history(read_table(spark, data_dir, "sales_history"))
-    return save_table(periods, new_folder(spark, "customers"))
+    return empty_lake(spark).publish("customer_attribute_history", periods)
 
 
 def fill_missing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotlake.plans.lakes import empty_lake
 from depotlake.reports import baskets, customers, estimates, revenue
 from depotlake.sources.tables import read_table, save_table
 from depotlake.sources.workspace import new_folder
@@ -17,9 +18,9 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the key figures for every combination of the dashboard's filters."""
+    """Publish a table of key figures for every combination of the dashboard's filters."""
     cube = revenue.sales_cube(read_table(spark, data_dir, "sales_history"))
-    return save_table(cube, new_folder(spark, "cube"))
+    return empty_lake(spark).publish("sales_cube", cube)
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

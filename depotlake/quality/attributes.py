@@ -12,8 +12,9 @@ CUSTOMER_ATTRIBUTES = ("customer_type", "region")
 def customer_attribute_history(sales: DataFrame) -> DataFrame:
     """One row per customer and period with the same type and region, without gaps or overlaps.
 
-    A day's state is the one on most of its lines. The windows run over one row per customer and
-    day, so their size is bounded by the calendar, however many lines a customer has.
+    A day's state is the one on most of its lines, the smallest on a tie; lines that lack either attribute
+    are ignored. A period lasts until ``valid_to``, the first order day in another state, which is null
+    for the last. The windows run over one row per customer and day, so the calendar bounds their size.
     """
     fewest_against = F.struct((-F.col("count")).alias("against"), F.struct(*CUSTOMER_ATTRIBUTES).alias("state"))
     days = (
@@ -70,8 +71,9 @@ def _customers_as_of_loads(sales: DataFrame) -> DataFrame:
 def fill_missing_attributes(sales: DataFrame) -> DataFrame:
     """The lines that lack category, customer type or region, completed from other lines where possible.
 
-    Customers move, so their attributes come from the latest load up to the line's own. ``filled``
-    counts the values that were found.
+    The category is the product's most frequent one. Customers move, so their attributes come from the
+    latest load up to the line's own that has one. Ties go to the smallest value. ``filled`` counts the
+    values that were found.
     """
     attributes = ("category", *CUSTOMER_ATTRIBUTES)
     gaps = sales.where(F.isnull("category") | F.isnull("customer_type") | F.isnull("region"))

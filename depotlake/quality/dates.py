@@ -42,9 +42,10 @@ def writes_month_first() -> Column:
 
 
 def detect_date_order(raw: DataFrame) -> DataFrame:
-    """Read each line's date the way its delivery writes dates.
+    """Read each line's date the way its delivery writes dates, instead of swapping or losing it.
 
-    ``default_date`` is what a standard load would have read.
+    In a ``month_first`` delivery, slash dates are read as month/day only, padded or not. ``default_date``
+    is what a standard load would have read.
     """
     text = F.col("order_date")
     deliveries = raw.where(text.contains("/")).groupBy("delivery_id").agg(writes_month_first()).where("month_first")

@@ -58,6 +58,9 @@ def cleaning_loss_profile(raw: DataFrame) -> DataFrame:
 def overlapping_delivery_groups(raw: DataFrame) -> DataFrame:
     """Group deliveries that share orders, directly or through a chain; they must be reloaded together.
 
+    Every delivery gets a row. ``group_id`` is its group's smallest delivery, and ``shared_orders`` counts
+    its orders that another delivery holds too.
+
     Every delivery of an order is linked to the order's first delivery only, which connects the same
     groups as linking all pairs would.
     """

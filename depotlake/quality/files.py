@@ -14,7 +14,11 @@ from depotlake.sources.workspace import materialize
 
 
 def malformed_csv_records(lines: DataFrame) -> DataFrame:
-    """The records that a load would silently pad, cut or take for data, with their ``problem``."""
+    """The records that a load would silently pad, cut or take for data.
+
+    The ``problem`` is the first that applies of ``repeated_header``, ``empty`` (every field is),
+    ``short`` and ``long``. Files that a load would reject are checked too.
+    """
     headers = file_headers(lines, "upload_id")
     headers = lookup_table(headers.withColumn("expected_fields", F.size(split_fields(F.col("header_text")))))
     text, expected, found = F.col("line_text"), F.col("expected_fields"), F.col("found_fields")
@@ -32,7 +36,11 @@ def malformed_csv_records(lines: DataFrame) -> DataFrame:
 
 
 def header_drift(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """The uploads whose normalised header differs from that of their sender's previous upload."""
+    """The uploads whose normalised header differs from that of their sender's previous upload to the bucket.
+
+    ``added_names`` and ``removed_names`` are sorted; both are empty if only order or repetition changed.
+    Uploads without a header are passed over.
+    """
     headers = uploads.join(file_layouts(file_headers(lines, "upload_id")), "upload_id").select(
         "bucket_name",
         sender(F.col("object_key")).alias("sender"),
@@ -76,7 +84,11 @@ def content_digests(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """The uploads whose exact content came before, under any name, with the upload that had it first."""
+    """The uploads whose exact content came before, under any name, and would double the sales if loaded.
+
+    The original is the earliest upload of the same lines in the same order. ``same_object`` tells whether
+    both have the same bucket and key. Uploads without lines are ignored.
+    """
     suspects = lookup(lines, lookup_table(_possible_copies(lines)), ["upload_id"], "left_semi")
     files = materialize(uploads.join(content_digests(suspects), "upload_id"))
     originals = files.groupBy("digest").agg(F.min(F.struct(*VERSION, F.struct(*OBJECT).alias("object"))).alias("first"))

@@ -61,10 +61,11 @@ def _typo_targets(forms: DataFrame, weight_ratio: int) -> DataFrame:
 
 
 def unify_product_names(sales: DataFrame, weight_ratio: int = TYPO_WEIGHT_RATIO) -> DataFrame:
-    """Map every stored product name to a ``canonical_product``.
+    """Map every stored product name to a ``canonical_product``: the commonest spelling of the right name.
 
     ``match_kind`` is ``same``, ``variant`` for other case, spacing or Unicode form, or ``typo`` for a
-    name one edit away from a far more common one. Digits must agree, so pack sizes are never merged.
+    name one edit away from one with at least ``weight_ratio`` times as many lines. Digits must agree, so
+    pack sizes are never merged. Corrections are not followed further, and ties go to the smallest text.
     """
     counted = sales.dropna(subset="product").groupBy("product").agg(F.count("*").alias("lines"))
     spellings = materialize(counted.withColumn("form", name_form(F.col("product"))))

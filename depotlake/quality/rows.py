@@ -11,7 +11,11 @@ from depotlake.schema import NUMBER_COLUMNS, PARTITION_KEYS, TEXT_COLUMNS
 
 
 def total_mismatches(sales: DataFrame, tolerance_cents: int = 1) -> DataFrame:
-    """The lines whose total, which no load checks, is off from price, quantity and discount."""
+    """The lines whose total, which no load checks, is off from price, quantity and discount.
+
+    Both amounts are rounded to cents, and ``difference`` is the stated one less the expected one. Lines
+    for which either is null, NaN or implausibly large are skipped.
+    """
     stated, expected = F.col("stated"), F.col("expected")
     computed = line_total(F.col("unit_price"), F.col("quantity"), F.col("discount"))
     return (
@@ -54,7 +58,12 @@ def conflicting_orders(sales: DataFrame) -> DataFrame:
 
 
 def late_arrivals(sales: DataFrame) -> DataFrame:
-    """Per order month, how long lines took to be loaded and how much revenue came after the month ended."""
+    """Per order month, how long lines took to be loaded and how much revenue came after the month ended.
+
+    A line's lag is the days from its order date to its load, and may be negative. It is late if it was
+    loaded in a later calendar month. ``p95_lag_days`` is the smallest lag that 95% of the lines do not
+    exceed.
+    """
     load_date = F.col("loaded_at").cast("date")
     amount = cents(F.col("totalprice"))
     late = F.trunc(load_date, "month") > F.col("order_month")
@@ -106,7 +115,11 @@ def revenue_restatements(sales: DataFrame) -> DataFrame:
 
 
 def partition_column_stats(sales: DataFrame) -> DataFrame:
-    """Profile each column month by month: nulls, exact distinct values, finite extremes and text length."""
+    """Profile each column month by month, to spot loads that lost a column or brought wild values.
+
+    Null years and months form groups too. Distinct values are counted exactly, NaN as one. Number columns
+    get the extremes of their finite values, and text columns their greatest length.
+    """
     kinds = {"text": TEXT_COLUMNS, "number": NUMBER_COLUMNS, "day": ("order_date",)}
     cells = [
         F.struct(
@@ -135,7 +148,11 @@ def partition_column_stats(sales: DataFrame) -> DataFrame:
 
 
 def price_outliers(sales: DataFrame, factor: float = 10, min_prices: int = 10) -> DataFrame:
-    """The lines priced over ``factor`` times above or below their product's median, as misread commas are."""
+    """The lines priced over ``factor`` times above or below their product's median, as misread commas are.
+
+    The median is the lower one of the product's positive prices, and needs ``min_prices`` of them. Zero
+    and negative prices count as outliers; NaN and the infinities do not.
+    """
     price, median = F.col("unit_price"), F.col("median_price")
     priced = sales.where(F.isnotnull("product") & is_finite(price))
     medians = (

@@ -33,7 +33,12 @@ def _peak_runs(timed: DataFrame) -> DataFrame:
 
 
 def load_run_health(runs: DataFrame) -> DataFrame:
-    """Per day: runs by outcome, successes for objects loaded before, median duration and peak overlap."""
+    """Per day on which runs started: how many succeeded or failed, how long they took and how many overlapped.
+
+    ``reloads`` counts successes for an object that had one before. Only runs that ended after they
+    started count towards ``median_seconds`` and ``peak_runs``, the most that were under way when one of
+    the day's began.
+    """
     runs = runs.withColumn("run_date", F.col("started_at").cast("date"))
     succeeded = F.col("run_state") == SUCCEEDED
     days = runs.groupBy("run_date").agg(

@@ -27,10 +27,11 @@ def customer_totals(sales: DataFrame, report_date: date) -> DataFrame:
 
 
 def customer_rfm(sales: DataFrame, report_date: date) -> DataFrame:
-    """Score customers from 1 to 5 on recency, frequency and revenue, by the share who do strictly worse.
+    """Score customers from 1 to 5 on recency, frequency and revenue, from the lines before a date.
 
-    A customer beats at least a fifth of the others exactly if their value exceeds the lower 20th
-    percentile, and so on. So twelve cut points are all that has to be brought to the customers.
+    A score is 1 plus the number of whole fifths of all customers who do strictly worse, so equal values
+    score alike. A customer beats a fifth exactly if their value exceeds the lower 20th percentile, and so
+    on. Twelve cut points are therefore all that has to be brought to the customers.
     """
     customers = materialize(customer_totals(sales, report_date))
     measures = {"r_score": -F.col("recency_days"), "f_score": F.col("orders"), "m_score": F.col("revenue")}
@@ -50,7 +51,11 @@ def customer_rfm(sales: DataFrame, report_date: date) -> DataFrame:
 
 
 def customer_revenue_concentration(sales: DataFrame) -> DataFrame:
-    """Rank customers by revenue; class A brings the first 80% of the total, B the next 15%, C the rest."""
+    """Rank the customers with positive revenue, ties by id, and class them by their running share of it.
+
+    A customer is in class A if the places before them hold less than 80% of the total, in B if less than
+    95%, and else in C.
+    """
     customers = (
         sales.dropna(subset="customer_id")
         .groupBy("customer_id")
@@ -77,7 +82,11 @@ def customer_revenue_concentration(sales: DataFrame) -> DataFrame:
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """Follow each month's new customers: how many order again in each later month, and for how much."""
+    """Follow each month's new customers: how many order again in each later month, and for how much.
+
+    A customer's cohort is the month of their first order date. ``retention`` is the share of the cohort
+    that ordered ``months_since`` calendar months later. Months in which none did have no row.
+    """
     cohorts = (
         sales.dropna(subset=["customer_id", "order_date"])
         .groupBy("customer_id", F.trunc("order_date", "month").alias("order_month"))
@@ -98,9 +107,11 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 
 def reorder_intervals(sales: DataFrame, report_date: date, min_days: int = 3) -> DataFrame:
-    """How often each customer rebuys each product; ``overdue`` after more than twice the usual gap.
+    """How often each customer rebuys each product, for those bought on at least ``min_days`` days.
 
-    The windows and the median see one row per purchase day, so the calendar bounds their size.
+    Only days before ``report_date`` with a positive quantity count. A purchase is ``overdue`` after more
+    than twice the median gap. The windows and the median see one row per purchase day, so the calendar
+    bounds their size.
     """
     in_order = Window.partitionBy("customer_id", "product").orderBy("order_date")
     all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -31,7 +31,10 @@ def customer_sketches(sales: DataFrame) -> DataFrame:
 
 
 def approx_active_customers(sketches: DataFrame) -> DataFrame:
-    """Distinct customers by region, month, year and overall, from ``customer_sketches`` alone."""
+    """Estimate distinct customers at the ``grain`` region, month, year and all, from ``customer_sketches`` alone.
+
+    Columns outside a row's grain are null. ``lines`` is exact.
+    """
     grain = F.get(F.lit(["region", "month", "year", "all"]), F.bit_count(F.grouping_id()))
     customers = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     return (
@@ -75,9 +78,10 @@ def approx_heavy_customer_products(sales: DataFrame, one_in: int = 1000) -> Data
 
 
 def sample_orders(sales: DataFrame, per_month: int = 100, seed: int = 0) -> DataFrame:
-    """All lines of an equal-chance sample of each month's orders, with the ``weight`` that scales them up.
+    """All lines of ``per_month`` orders from each month, with the ``weight`` that scales them up to it.
 
-    The orders with the smallest seeded hash are drawn, so the draw does not depend on row order.
+    The orders with the smallest seeded hash are drawn. So each has the same chance, and the draw does not
+    depend on row order. A month with fewer orders is taken whole.
     """
     order = [*PARTITION_KEYS, "order_id"]
     orders = sales.select(*order).dropna().distinct()

@@ -15,7 +15,12 @@ CUBE_DIMENSIONS = ("year", "region", "category", "customer_type")
 
 
 def monthly_revenue_trend(sales: DataFrame) -> DataFrame:
-    """Each category's monthly revenue against the month before, the year before and the year to date."""
+    """Each category's monthly revenue against the month before, the year before and the year to date.
+
+    Lines need a year and a month from 1 to 12; a null category is a group. A month without lines has no
+    row, and counts as 0 for later ones. ``yoy_growth`` is null unless the year before had positive
+    revenue.
+    """
     months = (
         sales.where(F.isnotnull("year") & F.col("month").between(1, 12))
         .groupBy("category", "year", "month")
@@ -60,11 +65,11 @@ def _distinct_per_cell(dated: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
-    """Key figures for every combination of the dashboard's filters.
+    """Key figures of the dated lines for every combination of the dashboard's filters.
 
-    ``rolled_up`` has a bit for each dimension that a row sums over (8 year, 4 region, 2 category,
-    1 customer type), which tells totals from groups of nulls. Each measure is reduced to the finest
-    cells before it is rolled up.
+    ``rolled_up`` has a bit for each dimension that a row sums over (8 year, 4 region, 2 category, 1
+    customer type), which tells totals from groups of nulls. ``orders`` and ``customers`` are exact
+    distinct counts. Each measure is reduced to the finest cells before it is rolled up.
     """
     dated = filter_dated(sales)
     sums = [F.sum(name).alias(name) for name in ("lines", "units", "cents")]
@@ -83,7 +88,11 @@ def sales_cube(sales: DataFrame) -> DataFrame:
 
 
 def top_products_by_region(sales: DataFrame, places: int = 10) -> DataFrame:
-    """The best-selling products of each region and year, with their share of its revenue."""
+    """The best-selling products of each region and year, with their share of its whole revenue.
+
+    Dated lines with a region and a product count. Products are placed by falling revenue, ties by name.
+    Spark cuts each task's products to ``places`` per group before it shuffles them.
+    """
     products = (
         sales.dropna(subset=["year", "month", "region", "product"])
         .groupBy("year", "region", "product")
@@ -105,7 +114,11 @@ def top_products_by_region(sales: DataFrame, places: int = 10) -> DataFrame:
 
 
 def daily_moving_revenue(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each region's revenue on every day of a period, with trailing sums that reach back before it."""
+    """Each region's revenue on every day of a period, with trailing sums over 7 and 28 days.
+
+    Both ends belong to the period. A region with any line in it gets a row for every day, with 0 where it
+    sold nothing. The trailing sums include sales from before the period.
+    """
     lead_in = first_day - timedelta(days=27)
     sold = (
         sales.where(F.isnotnull("region") & F.col("order_date").between(lead_in, last_day))
@@ -136,7 +149,11 @@ def daily_moving_revenue(sales: DataFrame, first_day: date, last_day: date) -> D
 
 
 def order_value_distribution(sales: DataFrame) -> DataFrame:
-    """Per month of their first line: the number of orders, their size and exact percentiles of their value."""
+    """Per month: the number of orders, their mean size, and the mean and exact percentiles of their value.
+
+    An order's value is the revenue of all its lines, undated ones too. It belongs to the month of its
+    earliest date, and is left out if it has none. Percentiles interpolate between neighbouring values.
+    """
     orders = (
         sales.dropna(subset="order_id")
         .groupBy("order_id")
@@ -163,6 +180,7 @@ def order_value_distribution(sales: DataFrame) -> DataFrame:
 
 
 def discount_band(discount: Column) -> Column:
+    """How deep a discount is: ``unknown``, ``invalid`` outside 0 to 1, ``none``, ``low``, ``medium`` or ``high``."""
     return (
         F.when(discount.isNull(), "unknown")
         .when(~discount.between(0, 1), "invalid")
@@ -174,7 +192,12 @@ def discount_band(discount: Column) -> Column:
 
 
 def discount_cost(sales: DataFrame) -> DataFrame:
-    """How much list value discounts give away, by category, customer type and depth of discount."""
+    """How much list value discounts give away, by category, customer type and ``discount_band``.
+
+    A line's list value is price times quantity. Lines count, returns included, if both that and their
+    total are plausible amounts. ``effective_discount`` is the share given away, null unless the list
+    value is positive.
+    """
     amounts = {"listed": cents(F.col("unit_price") * F.col("quantity")), "paid": cents(F.col("totalprice"))}
     listed = sum_cents(F.col("listed"))
     paid = sum_cents(F.col("paid"))
@@ -194,7 +217,12 @@ def discount_cost(sales: DataFrame) -> DataFrame:
 
 
 def price_volume_bridge(sales: DataFrame) -> DataFrame:
-    """Split each product's change in monthly revenue against the year before into volume and price."""
+    """Split each product's change in monthly revenue against the year before into volume and price.
+
+    Lines need a positive quantity and a plausible total, and a month needs such lines in both years.
+    ``volume_effect`` values the change in units at the earlier mean price, rounded to cents.
+    ``price_effect`` is the rest, so the two add up exactly to the change.
+    """
     months = (
         sales.where(F.col("quantity") > 0)
         .withColumn("cents", cents(F.col("totalprice")))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from depotlake.schema import SALES_SCHEMA
 
@@ -87,8 +88,20 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
+        """The rows that SQL sees: those of the registered months."""
         return self.spark.table(self.name)
 
+    def point_neighbour(self, table: str, schema: StructType, location: str) -> DataFrame:
+        """Make an unpartitioned table in the same database show a folder, creating it if it is absent."""
+        if table.lower() == self.table.lower():
+            raise ValueError(f"{table} is the name of the sales table")
+        self.create()
+        name = f"{_identifier(self.database)}.{_identifier(table)}"
+        folder = _literal(location)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING PARQUET LOCATION {folder}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+        return self.spark.table(name)
+
     def _location_of(self, month: Month) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {_partition(month)}").collect()
         return next(row.data_type for row in details if row.col_name == "Location")

@@ -1,5 +1,6 @@
 """The sales lake: month folders, the undated folder and the catalog table over them."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
@@ -10,6 +11,9 @@ from depotlake.schema import PARTITION_KEYS, STORED_SCHEMA, TABLE_FOLDER, TABLE_
 from depotlake.sources import storage
 from depotlake.sources.catalog import CatalogTable, Month
 from depotlake.sources.partitioned import KEYLESS, Change, PartitionedTable
+from depotlake.sources.tables import save_table
+
+PUBLISHED_FOLDER = "published"
 
 
 class SalesLake(PartitionedTable):
@@ -65,6 +69,14 @@ class SalesLake(PartitionedTable):
         finally:
             self.spark.catalog.setCurrentDatabase(current)
 
+    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store a result as a table in the lake's database, for a dashboard to read, and return that table.
+
+        Each version gets a folder of its own, so readers see the old one until the new one is complete.
+        """
+        folder = storage.join(self.side_folder(PUBLISHED_FOLDER), table, uuid.uuid4().hex)
+        return self.catalog.point_neighbour(table, save_table(rows, folder).schema, folder)
+
     def _as_added(self, rows: DataFrame) -> DataFrame:
         """Rows without a ``loaded_at`` get the present UTC time, which tells one load from the next."""
         if "loaded_at" in rows.columns:

@@ -78,6 +78,7 @@ class PartitionedTable:
         self.changes_path = f"{self.path}_changes"
 
     def folder(self, partition: Partition) -> str:
+        """Where the files of a partition lie."""
         if partition == KEYLESS:
             return self.keyless_path
         return storage.join(self.path, *self._folder_names(partition))
@@ -104,6 +105,7 @@ class PartitionedTable:
         return self._scan(self._top_folders(), self.path).drop("file", "row_no")
 
     def read_keyless(self) -> DataFrame:
+        """The rows in the side folder."""
         return self._scan(self._keyless_folders(), self.keyless_path).drop("file", "row_no")
 
     def locate(self, files: Collection[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from depotlake.sources import storage
+from depotlake.sources.tables import save_table
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_pass(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a written table, for results that a loop feeds back into itself.
+
+    A checkpoint inherits the optimizer's size estimate. Every self-join squares that number, until
+    merely computing it stalls the application. A written table starts afresh from its real size.
+    """
+    return save_table(rows, new_folder(rows.sparkSession, "pass"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions within a block. Lost parts are computed again from their source."""

@@ -25,8 +25,11 @@ def stream_dispatch_once(
 ) -> StreamingQuery:
     """Append one load request per upload event to ``path``, however often and however late it is announced.
 
+    An event is a decoded address and a sequencer, which may be null. Seen events are kept without a time
+    limit.
+
     Streaming deduplication sends all copies of an event to one task. A first stage, salted by message,
-    therefore leaves only a few copies of even a flood. Seen events are kept without a time limit.
+    therefore leaves only a few copies of even a flood.
     """
     event = ["object_uri", "sequencer"]
     lane = F.pmod(F.xxhash64("message_id"), F.lit(DEDUPLICATION_LANES))
@@ -42,13 +45,18 @@ def stream_dispatch_once(
 
 
 def hourly_status_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """One row per clock hour that has messages, partitioned by year."""
     return PartitionedTable(spark, path, _HOURLY_STATUS_SCHEMA, ["year"])
 
 
 def stream_status_per_hour(
     messages: DataFrame, path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the counts of messages and of records by status current in ``hourly_status_table``."""
+    """Keep the counts of messages and of records by status current in ``hourly_status_table``.
+
+    ``empty_messages`` are those without records, broken ones included. There is no watermark, so a late
+    message corrects its hour; the state is one row per hour.
+    """
     statuses = F.posexplode_outer(screened_records(F.col("payload"))["status"]).alias("index", "status")
     totals = (
         messages.select(hour_start(F.col("received_at")).alias("hour_start"), statuses)

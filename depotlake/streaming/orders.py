@@ -27,9 +27,10 @@ def daily_revenue_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def stream_daily_revenue(raw: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Keep revenue per order day and region current in ``daily_revenue_table``.
+    """Keep lines, late lines and revenue per order day and region current in ``daily_revenue_table``.
 
-    Spark holds the running totals, one per day and region, and emits those that changed.
+    Undated lines show under a null day. Spark holds the running totals, one per day and region, and emits
+    those that changed.
     """
     table = daily_revenue_table(raw.sparkSession, path)
     late = F.datediff(F.col("received_at").cast("date"), "order_date") > LATE_AFTER_DAYS

@@ -16,6 +16,7 @@ _MATCHES_SCHEMA = "upload_id bigint, run_id bigint, object_uri string, delay_sec
 
 
 def matches_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """One row per upload and matching run, or with a null run for a miss, partitioned by month of upload."""
     return PartitionedTable(spark, path, _MATCHES_SCHEMA, ["upload_month"])
 
 

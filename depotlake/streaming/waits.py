@@ -19,6 +19,7 @@ _WAITS_SCHEMA = """
 
 
 def waits_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """One row per wait, as ``decide_waits`` gives it, partitioned by the month in which it began."""
     return PartitionedTable(spark, path, _WAITS_SCHEMA, ["start_month"])
 
 

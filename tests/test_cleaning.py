@@ -114,6 +114,14 @@ def test_header_fields_show_the_column_they_feed(spark):
     )
 
 
+def test_a_huge_first_line_is_still_a_header(spark):
+    junk = ",".join(f"c{i}" for i in range(50_000)) + " " * 100_000 + "x"
+    lines = upload_lines(spark, {1: [f"Order_ID,{junk}", "ORD1"], 2: [f"C7,{junk}", "1"]})
+    parsed = parse_lines(lines, "upload_id")
+    assert_same_rows(parsed.layouts.select("upload_id", "clashing_names"), [(1, []), (2, ["c7"])])
+    assert_same_rows(parsed.rows.select("order_id"), [("ORD1",)])
+
+
 def test_a_row_is_dated_only_with_both_keys(spark):
     rows = sales(spark, sale(), sale(order_date=None, month=13), sale(month=None), sale(year=None), sale(None))
     assert (routing.filter_dated(rows).count(), routing.filter_undated(rows).count()) == (2, 3)

@@ -23,7 +23,8 @@ def test_from_files_to_a_report(spark, lake, tmp_path, capsys):
         ("month", "2025", "6"): ("totalprice", [2.0]),
         ("repair-catalog",): ("finding", ["ok", "ok"]),
         ("refresh-summary", "--months", "2025-05"): ("revenue", [5.0]),
-        ("report", "monthly_revenue_trend"): ("ytd_revenue", [5.0, 7.0]),
+        ("report", "monthly_revenue_trend", "--publish"): ("ytd_revenue", [5.0, 7.0]),
+        ("sql", "SELECT * FROM monthly_revenue_trend"): ("revenue", [5.0, 2.0]),
         ("report", "customer_rfm", "--as-of", "2025-06-01"): ("recency_days", [25]),
     }
     for number, (command, (column, expected)) in enumerate(results.items()):

@@ -1,6 +1,7 @@
 """The batch load, from files on disk to SQL."""
 
 import gzip
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from depotlake import load_files, load_sales
+from depotlake import clean_sales, load_files, load_sales
 from depotlake.jobs.load import parse_lines
 from depotlake.operators import joins
 from depotlake.schema import SALES_COLUMNS, SALES_SCHEMA
@@ -130,6 +131,20 @@ def test_month_first_dates_load_with_their_own_format(lake, tmp_path):
     assert load_files(lake, source, ["M/d/yyyy"]).months == [(2023, 8), (2023, 10)]
 
 
+def test_semicolon_files_load_with_their_own_separator(lake, tmp_path):
+    load_files(lake, write_file(tmp_path / "a.csv", "Product;Quantity", '"Cola; 0,5 l";3'), separator=";")
+    assert_same_rows(lake.read().select("product", "quantity"), [("Cola; 0,5 l", 3)])
+
+
+def test_a_load_reads_a_file_as_sparks_csv_reader_does(spark, lake, tmp_path):
+    draw = random.Random(14)
+    fields = ["", '""', " 2 ", "3.7", '"1,250.005"', r'"say \"hi\", twice"', "2024-03-07", "07/03/2024", "Käse"]
+    records = [",".join(draw.choices(fields, k=draw.randint(2, 14))) for _ in range(500)]
+    source = write_file(tmp_path / "a.csv", HEADER, *records)
+    load_files(lake, source)
+    assert_same_rows(lake.read().select(*SALES_COLUMNS), clean_sales(spark.read.csv(source, header=True)))
+
+
 def test_a_month_is_scanned_without_reading_the_others(lake, tmp_path):
     load_files(lake, write_file(tmp_path / "a.csv", "Order_Date", "2025-05-01", "2025-06-01"))
     [june] = (tmp_path / "lake/processed/year=2025/month=6").glob("*.parquet")

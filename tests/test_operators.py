@@ -63,9 +63,9 @@ def test_quantiles_are_exact(spark, many_tasks, skewed_rows):
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
-    chain = random.Random(5).sample(range(100, 164), 64)
+    chain = random.Random(5).sample(range(100, 5100), 5000)
     links = [*zip(chain, chain[1:]), *[(50, spoke) for spoke in range(10, 40)], (7, 7), (1, 2), (2, 1)]
-    expected = [(node, 100) for node in range(101, 164)] + [(node, 10) for node in [*range(11, 40), 50]] + [(2, 1)]
+    expected = [(node, 100) for node in range(101, 5100)] + [(node, 10) for node in [*range(11, 40), 50]] + [(2, 1)]
     assert_same_rows(connected_components(small_table(spark, links, "a bigint, b bigint")), expected)
 
 

@@ -93,6 +93,14 @@ def test_a_failed_registration_raises(spark, lake):
         SalesLake(spark, lake.root, lake.database, "flat").register([(2025, 5)])
 
 
+def test_publishing_again_replaces_what_sql_sees_but_never_the_sales_table(spark, lake):
+    for size in (3, 2):
+        lake.publish("figures", spark.range(size))
+        assert lake.query("SELECT * FROM figures").count() == size
+    with pytest.raises(ValueError, match="sales table"):
+        lake.publish(lake.table, spark.range(1))
+
+
 def test_results_never_overwrite_a_folder(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         save_table(spark.range(1), str(tmp_path))
