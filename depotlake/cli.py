@@ -133,8 +133,10 @@ def _remove_doubles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _recover_undated(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Move undated rows whose date has exactly one reading into their month."""
-    print(f"Changed {len(repair.recover_undated_rows(_lake(spark, args)).partitions)} folders")
+    """Move undated rows into their month if their date text, or else their order, gives exactly one date."""
+    lake = _lake(spark, args)
+    changed = {*repair.recover_undated_rows(lake).partitions, *repair.date_rows_by_order(lake).partitions}
+    print(f"Changed {len(changed)} folders")
 
 
 def _refresh_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

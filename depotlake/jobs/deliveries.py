@@ -13,9 +13,11 @@ from depotlake.quality.dates import MONTH_FIRST_FORMATS, writes_month_first
 from depotlake.schema import DATE_FORMATS, PARTITION_KEYS
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.partitioned import Change
-from depotlake.sources.tables import append_if_any
+from depotlake.sources.tables import append_if_any, read_folder
 from depotlake.sources.workspace import materialize
 
+WITHDRAWN_FOLDER = "withdrawn_rows"
+
 
 def clean_deliveries(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """The sales columns of each line, with its ids and, if it is undated, its date text and the reason."""
@@ -105,3 +107,18 @@ def reload_misread_deliveries(lake: SalesLake, raw: DataFrame) -> Change:
         return stored.select("line_id", "loaded_at", "origin").join(corrected, "line_id")
 
     return lake.merge(corrected, ["line_id"], in_place_of)
+
+
+def withdraw_deliveries(lake: SalesLake, deliveries: DataFrame) -> DataFrame:
+    """Undo the loads of the given ``delivery_id`` values, and return the lake's folder of withdrawn rows.
+
+    Their rows leave every month and the undated folder, after they have been set aside.
+    """
+    folder = lake.side_folder(WITHDRAWN_FOLDER)
+
+    def set_aside(withdrawn: DataFrame) -> DataFrame:
+        append_if_any(withdrawn, folder, skip_stored=True)
+        return withdrawn.limit(0)
+
+    lake.merge(deliveries.select("delivery_id").dropna(), ["delivery_id"], set_aside)
+    return read_folder(lake.spark, folder, lake.schema)

@@ -18,6 +18,8 @@ from depotlake.sources.workspace import materialize
 
 REMOVED_FOLDER = "removed_rows"
 
+DATED_BY_ORDER = "dated_by_order"
+
 
 def _repeated_rows(stored: DataFrame) -> DataFrame:
     """The rows that an earlier load had stored already.
@@ -68,6 +70,32 @@ def recover_undated_rows(lake: SalesLake, formats: Sequence[str] = RECOVERY_FORM
     return lake.rewrite(files, derive_year_month(retried, where=recovered).drop("dates"))
 
 
+def date_rows_by_order(lake: SalesLake) -> Change:
+    """Give undated rows the date of their order, where its other lines agree on one, and move them to that month.
+
+    This reaches rows whose own date text is lost or beyond repair. Moved rows get the ``origin``
+    ``dated_by_order``. Only files of the undated folder are rewritten.
+    """
+    lake.recover()
+    undated = filter_undated(lake.locate())
+    incomplete = lookup_table(undated.select("order_id").dropna().distinct())
+    agreed = lookup_table(
+        lookup(lake.read(), incomplete, ["order_id"], "left_semi")
+        .groupBy("order_id")
+        .agg(F.when(F.min("order_date") == F.max("order_date"), F.min("order_date")).alias("agreed_date"))
+        .dropna()
+    )
+    files = files_of(lookup(undated, agreed, ["order_id"], "left_semi"))
+    found = F.isnotnull("agreed_date")
+    completed = lookup(lake.read(files), agreed, ["order_id"], "left").withColumns(
+        {
+            "order_date": F.coalesce("agreed_date", "order_date"),
+            "origin": F.when(found, DATED_BY_ORDER).otherwise(F.col("origin")),
+        }
+    )
+    return lake.rewrite(files, derive_year_month(completed, where=found).drop("agreed_date"))
+
+
 def repair_catalog(lake: SalesLake) -> DataFrame:
     """Make the catalog agree with the month folders, changing no data file, and report each month.
 

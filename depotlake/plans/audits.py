@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotlake.jobs.uploads import load_notified_uploads
 from depotlake.plans.lakes import empty_lake
-from depotlake.quality import amounts, attributes, dates, deliveries, files, products, rows, runs
+from depotlake.quality import amounts, attributes, dates, deliveries, files, products, rows, runs, uploads
 from depotlake.sources.tables import read_table, save_table
 from depotlake.sources.workspace import new_folder
 
 
+def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The uploads and their lines."""
+    return read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
+
+
 def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV records that a load would pad, cut or take for data."""
     found = files.malformed_csv_records(read_table(spark, data_dir, "upload_lines"))
@@ -16,14 +22,35 @@ def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads with which a sender changed its columns."""
-    return files.header_drift(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines"))
+    return files.header_drift(*_archive(spark, data_dir))
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads whose content came before and would double the sales."""
-    uploads = read_table(spark, data_dir, "uploads")
-    lines = read_table(spark, data_dir, "upload_lines")
-    return files.duplicate_uploads(uploads, lines)
+    return files.duplicate_uploads(*_archive(spark, data_dir))
+
+
+def partly_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads most of whose records came before, even if the file as a whole is new."""
+    return uploads.partly_repeated_uploads(*_archive(spark, data_dir))
+
+
+def diff_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each new version of a file kept, added and removed."""
+    return uploads.diff_reuploaded_files(*_archive(spark, data_dir))
+
+
+def sender_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans in which a sender uploaded nothing for unusually long."""
+    return uploads.sender_silences(read_table(spark, data_dir, "uploads"))
+
+
+def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what the notifications announce, then check whether the lake holds each upload's records once."""
+    lake = empty_lake(spark)
+    versions, lines = _archive(spark, data_dir)
+    load_notified_uploads(lake, read_table(spark, data_dir, "upload_notifications"), versions, lines)
+    return uploads.reconcile_uploads(lines, lake.read())
 
 
 def detect_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +73,11 @@ def overlapping_delivery_groups(spark: SparkSession, data_dir: str) -> DataFrame
     return deliveries.overlapping_delivery_groups(read_table(spark, data_dir, "raw_order_lines"))
 
 
+def resent_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders changed from one delivery to the next."""
+    return deliveries.resent_order_changes(read_table(spark, data_dir, "raw_order_lines"))
+
+
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines whose total disagrees with price, quantity and discount."""
     return rows.total_mismatches(read_table(spark, data_dir, "sales_history"))

@@ -1,5 +1,6 @@
 """What the runs in ``audits`` return, in DuckDB SQL over the input tables."""
 
+from depotlake.plans.loading_sql import LOAD_NOTIFIED_UPLOADS
 from depotlake.plans.shared_sql import (
     CLASSIFIED,
     CLEANED,
@@ -218,3 +219,60 @@ TRACE_UPLOADS = f"""
     FROM versions v LEFT JOIN happened h
         ON h.object_uri = v.object_uri AND moment >= uploaded_at AND moment < replaced_at
     GROUP BY upload_id, v.object_uri"""
+
+PARTLY_REPEATED_UPLOADS = f"""
+    WITH {CSV_LINES},
+    owned AS (
+        SELECT upload_id, first(upload_id) OVER (PARTITION BY line_text ORDER BY uploaded_at, upload_id) AS source
+        FROM csv_lines JOIN uploads USING (upload_id) WHERE NOT is_header),
+    sources AS (SELECT upload_id, source, count(*) AS n FROM owned GROUP BY ALL)
+    SELECT upload_id, sum(n)::BIGINT AS records, (sum(n) FILTER (source <> upload_id))::BIGINT AS repeated_records,
+           first(source ORDER BY n DESC, source) FILTER (source <> upload_id) AS source_upload_id
+    FROM sources GROUP BY upload_id HAVING repeated_records * 2 >= records"""
+
+DIFF_REUPLOADED_FILES = f"""
+    WITH {CSV_LINES}, {FILES},
+    steps AS (
+        SELECT upload_id, lag(upload_id) OVER (
+            PARTITION BY bucket_name, object_key ORDER BY uploaded_at, upload_id) AS previous_upload_id
+        FROM files QUALIFY previous_upload_id IS NOT NULL),
+    records AS (
+        SELECT upload_id AS file, line_text, row_number() OVER (PARTITION BY upload_id, line_text) AS copy
+        FROM csv_lines WHERE NOT is_header),
+    new AS (SELECT upload_id, file, line_text, copy FROM steps JOIN records ON file = upload_id),
+    old AS (SELECT upload_id, file, line_text, copy FROM steps JOIN records ON file = previous_upload_id)
+    SELECT upload_id, previous_upload_id, count(in_new + in_old) AS kept_records,
+           count(in_new) - kept_records AS added_records, count(in_old) - kept_records AS removed_records
+    FROM steps LEFT JOIN (
+        SELECT upload_id, new.copy AS in_new, old.copy AS in_old
+        FROM new FULL JOIN old USING (upload_id, line_text, copy)) USING (upload_id)
+    GROUP BY upload_id, previous_upload_id"""
+
+SENDER_SILENCES = f"""
+    WITH {FILES},
+    days AS (SELECT DISTINCT split_part(object_key, '/', 1) AS sender, uploaded_at::DATE AS last_upload_on FROM files),
+    gaps AS (
+        SELECT *, lead(last_upload_on) OVER (PARTITION BY sender ORDER BY last_upload_on) AS resumed_on FROM days)
+    SELECT *, (coalesce(resumed_on, max(last_upload_on) OVER ()) - last_upload_on)::INT AS gap_days,
+           median(resumed_on - last_upload_on) OVER (PARTITION BY sender) AS median_gap_days,
+           count(*) OVER (PARTITION BY sender) AS upload_days
+    FROM gaps QUALIFY upload_days >= 5 AND gap_days > 3 * median_gap_days"""
+
+RECONCILE_UPLOADS = f"""
+    WITH {HEADERS},
+    loads AS (SELECT upload_id, count(*) AS n FROM ({LOAD_NOTIFIED_UPLOADS}) WHERE outcome = 'loaded' GROUP BY ALL)
+    SELECT upload_id, count(*) AS records, records * coalesce(n, 0) AS stored_rows,
+           CASE WHEN rejected THEN 'rejected' WHEN n = 1 THEN 'complete' WHEN n > 1 THEN 'too_many'
+                ELSE 'not_loaded' END AS finding
+    FROM csv_lines JOIN headers USING (upload_id) LEFT JOIN loads USING (upload_id)
+    WHERE NOT is_header GROUP BY upload_id, rejected, n"""
+
+RESENT_ORDER_CHANGES = f"""
+    WITH {CLEANED},
+    versions AS (
+        SELECT order_id, delivery_id, max(received_at) AS received_at, count(*) AS n, {EXACT_REVENUE} AS exact
+        FROM cleaned WHERE order_id IS NOT NULL GROUP BY order_id, delivery_id)
+    SELECT order_id, delivery_id, lag(delivery_id) OVER sent AS previous_delivery_id,
+           n - lag(n) OVER sent AS lines_change, {double("exact - lag(exact) OVER sent")} AS revenue_change
+    FROM versions WINDOW sent AS (PARTITION BY order_id ORDER BY received_at, delivery_id)
+    QUALIFY previous_delivery_id IS NOT NULL"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depotlake.functions.money import revenue
 from depotlake.jobs import compaction, deliveries, repair, summary, uploads
 from depotlake.operators.routing import distinct_partitions, filter_dated
-from depotlake.plans.lakes import empty_lake, history_lake
+from depotlake.plans.lakes import by_folder, empty_lake, history_lake
 from depotlake.quality.dates import recovery_outcome
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources import storage
@@ -88,6 +88,17 @@ def reload_misread_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read().select("line_id", *SALES_COLUMNS)
 
 
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw lines unscreened, take back the deliveries that screening holds, and show where each line is."""
+    lake = empty_lake(spark)
+    raw = read_table(spark, data_dir, "raw_order_lines")
+    deliveries.append_sales(lake, raw)
+    held = deliveries.screen_deliveries(raw, lake.side_folder("held")).where("held")
+    withdrawn = deliveries.withdraw_deliveries(lake, held).withColumn("withdrawn", F.lit(True))
+    lines = lake.read().withColumn("withdrawn", F.lit(False)).unionByName(withdrawn)
+    return lines.select("line_id", "delivery_id", *PARTITION_KEYS, "withdrawn")
+
+
 def remove_doubled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, remove what later loads appended again, and return the repaired lake."""
     lake = history_lake(spark, data_dir)
@@ -103,6 +114,14 @@ def recover_undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery_outcome(lake.read()).select("line_id", "outcome", "order_date", *PARTITION_KEYS)
 
 
+def date_rows_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, date its undated rows from the rest of their order, and total each folder."""
+    lake = history_lake(spark, data_dir)
+    repair.date_rows_by_order(lake)
+    moved = F.count_if(F.col("origin") == repair.DATED_BY_ORDER)
+    return by_folder(lake.read()).agg(F.count("*").alias("lines"), moved.alias("moved_lines"), revenue())
+
+
 def compact_partitions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Append the history in batches by day of loading, compact it, and total each month with its files."""
     lake = empty_lake(spark)

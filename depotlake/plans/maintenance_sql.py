@@ -4,6 +4,7 @@ from depotlake.plans.shared_sql import (
     CLEANED,
     DATED,
     FILES,
+    FOLDER,
     HABITS,
     LOADED,
     REVENUE,
@@ -94,3 +95,20 @@ REFRESH_MONTHLY_SUMMARY = f"""
     SELECT year, month, region, category, count(*) AS lines, count(DISTINCT customer_id) AS customers,
            {REVENUE} AS revenue, bool_or(bool_or(added)) OVER (PARTITION BY year, month) AS refreshed
     FROM lake WHERE {DATED} GROUP BY year, month, region, category"""
+
+DATE_ROWS_BY_ORDER = f"""
+    WITH orders AS (
+        SELECT order_id, min(order_date) AS day FROM sales_history
+        GROUP BY order_id HAVING count(DISTINCT order_date) = 1),
+    repaired AS (
+        SELECT totalprice, NOT {DATED} AND day IS NOT NULL AS moved,
+               IF(moved, year(day), h.year)::INT AS year, IF(moved, month(day), h.month)::INT AS month
+        FROM sales_history h LEFT JOIN orders USING (order_id))
+    SELECT {FOLDER}, count(*) AS lines, count(*) FILTER (moved) AS moved_lines, {REVENUE} AS revenue
+    FROM repaired GROUP BY 1, 2"""
+
+WITHDRAW_DELIVERIES = f"""
+    WITH {CLEANED}
+    SELECT line_id, delivery_id, year, month,
+           2 * count(order_date) OVER delivery < count(*) OVER delivery AS withdrawn
+    FROM cleaned WINDOW delivery AS (PARTITION BY delivery_id)"""

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from depotlake.functions import numbers
 from depotlake.functions.dates import parse_date
+from depotlake.functions.money import revenue_cents, to_amount
 from depotlake.functions.text import is_blank
+from depotlake.operators.cleaning import clean_sales
 from depotlake.operators.components import connected_components
 from depotlake.operators.joins import lookup
+from depotlake.operators.ordered import scan_in_order
 from depotlake.sources.workspace import materialize
 
 _READERS = {
@@ -85,3 +88,28 @@ def overlapping_delivery_groups(raw: DataFrame) -> DataFrame:
     return lookup(deliveries, groups, ["group_id"]).select(
         "delivery_id", "group_id", "group_deliveries", "group_lines", F.zeroifnull("shared").alias("shared_orders")
     )
+
+
+def resent_order_changes(raw: DataFrame) -> DataFrame:
+    """For each delivery that sends an order again, how its lines and revenue differ from the delivery before.
+
+    This shows what merging by order would change. Deliveries follow each other by the time of the
+    order's last line in them, then by id.
+    """
+    version = F.struct("delivery_id", F.count("*").alias("lines"), revenue_cents().alias("cents"))
+    versions = (
+        clean_sales(raw.dropna(subset="order_id"), keep=["delivery_id", "received_at"])
+        .groupBy("order_id", "delivery_id")
+        .agg(F.max("received_at").alias("received_at"), version.alias("new"))
+    )
+    return (
+        scan_in_order(versions, ["order_id"], ["received_at", "delivery_id"], previous={"old": "new"})
+        .dropna(subset="old")
+        .select(
+            "order_id",
+            "delivery_id",
+            F.col("old.delivery_id").alias("previous_delivery_id"),
+            (F.col("new.lines") - F.col("old.lines")).alias("lines_change"),
+            to_amount(F.col("new.cents") - F.col("old.cents")).alias("revenue_change"),
+        )
+    )

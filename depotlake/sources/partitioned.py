@@ -9,7 +9,7 @@ Beside the table, ``<path>_changes`` holds:
 ``pending`` and ``done``
     one note per change, which lists its files;
 ``superseded``
-    the files that rewrites took out of the table. They are kept, so that a rewrite can be undone.
+    the files that rewrites took out of the table. They are kept, so a mistaken rewrite loses nothing.
 """
 
 import json

@@ -35,9 +35,9 @@ def replay(
 
     ``start_job`` gets one stream per table. The first table decides where the waves are cut.
     """
-    first, rows = next(iter(tables.items()))
-    spark = rows.sparkSession
-    wave_of = cut_into_waves(rows, ARRIVAL_COLUMNS[first], waves)
+    first = next(iter(tables))
+    spark = tables[first].sparkSession
+    wave_of = cut_into_waves(tables[first], ARRIVAL_COLUMNS[first], waves)
     for wave in range(waves):
         for name, rows in tables.items():
             rows.where(wave_of(ARRIVAL_COLUMNS[name]) == wave).write.parquet(storage.join(inbox, name), "append")

@@ -1,5 +1,6 @@
 """Headers, records and cleaning, for named columns and for the lines of many files."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from depotlake import clean_sales
 from depotlake.jobs.load import parse_lines
 from depotlake.operators import headers, records, routing
 from depotlake.schema import SALES_COLUMNS, SALES_SCHEMA
+from depotlake.session import temporary_settings
 from depotlake.sources.tables import small_table
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import raw_lines, sale, sales, upload_lines
@@ -74,6 +76,13 @@ def test_cleaning_needs_no_shuffle_and_no_python(spark, tmp_path):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_generated_cleaning_code_stays_small_enough_for_the_jvm_to_compile(spark):
+    rows = parse_lines(upload_lines(spark, {1: ["Order_ID", "ORD1"]}), "upload_id").rows
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(rows, "codegen"))
+    assert max(map(int, method_bytes)) < 8000
+
+
 def test_scan_pads_cuts_and_skips_blank_lines(spark):
     files = {
         1: [MARK, "  ", "a,b", "1", "", '1,"2,3",4', "a,b", '"",'],

@@ -102,6 +102,25 @@ def test_rows_with_one_reading_leave_the_undated_folder(spark, lake):
     assert_same_rows(lake.read_keyless().select("raw_order_date"), zip(texts[2:]))
 
 
+def test_an_undated_row_takes_its_orders_date_only_if_that_is_certain(spark, lake):
+    days = {"A": [JUNE, JUNE, None], "B": [JANUARY, JUNE, None], "C": [None], None: [JUNE, None]}
+    lake.append(sales(spark, *[sale(day, order_id=order) for order in days for day in days[order]]))
+    repair.date_rows_by_order(lake)
+    assert_same_rows(lake.catalog.read().where("order_id = 'A'").select("order_date", "month"), [(JUNE, 6)] * 3)
+    assert_same_rows(lake.read_keyless().select("order_id"), [("B",), ("C",), (None,)])
+    assert repair.date_rows_by_order(lake).partitions == []
+
+
+def test_a_withdrawn_delivery_is_set_aside_once_even_across_a_stop(spark, lake):
+    lake.append(sales(spark, sale()))
+    deliveries.append_sales(lake, raw_lines(spark, {}, {"delivery_id": 2}, {"delivery_id": 2, "order_date": None}))
+    unwanted = raw_lines(spark, {"delivery_id": 2}, {"delivery_id": None})
+    with stop_at_move(0):
+        deliveries.withdraw_deliveries(lake, unwanted)
+    assert_same_rows(deliveries.withdraw_deliveries(lake, unwanted).select("line_id", "month"), [(2, 5), (3, None)])
+    assert_same_rows(lake.read().select("delivery_id"), [(1,), (None,)])
+
+
 def test_compaction_bounds_file_sizes_and_changes_no_row(spark, lake):
     for _ in range(3):
         lake.append(sales(spark, *[sale()] * 450, sale(JUNE, totalprice=NAN), sale(None)))

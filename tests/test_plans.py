@@ -43,16 +43,23 @@ PLANS_WITH_SQL = {
     maintenance.replace_reuploaded_files: maintenance_sql.REPLACE_REUPLOADED_FILES,
     maintenance.upsert_resent_orders: maintenance_sql.UPSERT_RESENT_ORDERS,
     maintenance.reload_misread_deliveries: maintenance_sql.RELOAD_MISREAD_DELIVERIES,
+    maintenance.withdraw_deliveries: maintenance_sql.WITHDRAW_DELIVERIES,
     maintenance.remove_doubled_loads: maintenance_sql.REMOVE_DOUBLED_LOADS,
     maintenance.recover_undated_rows: maintenance_sql.RECOVER_UNDATED_ROWS,
+    maintenance.date_rows_by_order: maintenance_sql.DATE_ROWS_BY_ORDER,
     maintenance.refresh_monthly_summary: maintenance_sql.REFRESH_MONTHLY_SUMMARY,
     audits.malformed_csv_records: audits_sql.MALFORMED_CSV_RECORDS,
     audits.header_drift: audits_sql.HEADER_DRIFT,
     audits.duplicate_uploads: audits_sql.DUPLICATE_UPLOADS,
+    audits.partly_repeated_uploads: audits_sql.PARTLY_REPEATED_UPLOADS,
+    audits.diff_reuploaded_files: audits_sql.DIFF_REUPLOADED_FILES,
+    audits.sender_silences: audits_sql.SENDER_SILENCES,
+    audits.reconcile_uploads: audits_sql.RECONCILE_UPLOADS,
     audits.detect_date_order: audits_sql.DETECT_DATE_ORDER,
     audits.detect_decimal_commas: audits_sql.DETECT_DECIMAL_COMMAS,
     audits.cleaning_loss_profile: audits_sql.CLEANING_LOSS_PROFILE,
     audits.overlapping_delivery_groups: audits_sql.OVERLAPPING_DELIVERY_GROUPS,
+    audits.resent_order_changes: audits_sql.RESENT_ORDER_CHANGES,
     audits.total_mismatches: audits_sql.TOTAL_MISMATCHES,
     audits.conflicting_orders: audits_sql.CONFLICTING_ORDERS,
     audits.late_arrivals: audits_sql.LATE_ARRIVALS,

@@ -75,6 +75,16 @@ def test_a_lake_works_below_an_awkward_path(spark, lake, tmp_path):
     assert awkward.read().count() == 2
 
 
+def test_folders_written_by_another_job_can_be_taken_over(spark, lake):
+    rows = sales(spark, sale(), sale(None)).drop("loaded_at")
+    rows.dropna(subset="year").write.partitionBy("year", "month").parquet(lake.path)
+    rows.where("year IS NULL").write.parquet(storage.join(lake.path, "no_date"))
+    adopted = SalesLake(spark, lake.root, lake.database, undated_folder="processed/no_date")
+    adopted.register(adopted.files())
+    adopted.append(rows)
+    assert (adopted.catalog.read().count(), adopted.read_keyless().count(), adopted.read().count()) == (2, 2, 4)
+
+
 def test_registering_keeps_known_locations_and_can_be_repeated(lake):
     lake.catalog.create()
     lake.catalog.add_partitions({(2020, 1): storage.join(lake.root, "old")})
