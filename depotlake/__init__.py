@@ -2,7 +2,8 @@
 
 from depotlake.jobs.load import LoadReport, load_files, load_sales
 from depotlake.operators.cleaning import clean_sales
+from depotlake.schema import CsvFormat
 from depotlake.session import build_session
 from depotlake.sources.lake import SalesLake
 
-__all__ = ["LoadReport", "SalesLake", "build_session", "clean_sales", "load_files", "load_sales"]
+__all__ = ["CsvFormat", "LoadReport", "SalesLake", "build_session", "clean_sales", "load_files", "load_sales"]

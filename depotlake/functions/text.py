@@ -1,15 +1,13 @@
 """CSV fields and header names."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A separator and the field after it: quoted as a whole (group 1), or else plain text (group 2).
+# A comma and the field after it: quoted as a whole (group 1), or else plain text (group 2).
 # The quantifiers are possessive so that a very long field cannot overflow the matcher's stack.
-_FIELD = r'(?s){0}(?:"((?:[^"\\]++|\\.)*+)"(?={0}|\z)|([^{0}]*+))'
+_FIELD = r'(?s),(?:"((?:[^"\\]++|\\.)*+)"(?=,|\z)|([^,]*+))'
 
 # What Python's ``str.strip`` removes. The look-behind makes the matcher try each inner run only once.
 _OUTER_SPACE = r"(?U)^{0}++|(?<!{0}){0}++\z".format(r"[\s\x1c-\x1f]")
@@ -20,16 +18,18 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.ltrim(text) == "")
 
 
-def split_fields(line: Column, separator: str = ",") -> Column:
+def split_fields(line: Column, separator: Column | str = ",") -> Column:
     """All fields of one line, however many, with enclosing quotes removed.
 
-    Inside quotes, separators are text and a backslash escapes a quote. A line holds no line feed, so
-    that can stand in for the true separators. Lines without quotes skip the pattern altogether.
+    The separator is one character other than a letter or digit, and may differ from row to row. Inside
+    quotes, separators are text and a backslash escapes a quote. A line holds no line feed, so that can
+    stand in for the true separators. Lines without quotes skip the pattern altogether.
     """
-    literal = re.escape(separator)
-    separated = F.regexp_replace(F.concat(F.lit(separator), line), _FIELD.format(literal), "\n$1$2")
+    separator = F.lit(separator)
+    escaped = F.concat(F.lit("\\"), separator)
+    separated = F.regexp_replace(F.concat(separator, line), F.replace(F.lit(_FIELD), F.lit(","), escaped), "\n$1$2")
     unescaped = F.replace(F.substr(separated, F.lit(2)), F.lit('\\"'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, literal))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, escaped))
 
 
 def field_at(fields: Column, field_no: Column) -> Column:

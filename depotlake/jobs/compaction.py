@@ -11,22 +11,15 @@ from depotlake.operators.routing import filter_dated
 from depotlake.schema import PARTITION_KEYS
 from depotlake.sources.catalog import Month
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import MAX_ROWS_PER_FILE, files_of
+from depotlake.sources.partitioned import files_of
 from depotlake.sources.tables import small_table
 from depotlake.sources.workspace import materialize
 
 
-def _file_sizes(lake: SalesLake) -> DataFrame:
-    return filter_dated(lake.locate()).groupBy(*PARTITION_KEYS, "file").agg(F.count("*").alias("lines"))
-
-
-def _by_month(file_sizes: DataFrame) -> DataFrame:
-    return file_sizes.groupBy(*PARTITION_KEYS).agg(F.sum("lines").alias("lines"), F.count("*").alias("files"))
-
-
 def month_files(lake: SalesLake) -> DataFrame:
-    """Per month, its ``lines`` and the number of ``files`` that hold them."""
-    return _by_month(_file_sizes(lake))
+    """Per month, its ``lines`` and the number of ``files`` that hold them. No column is read."""
+    months = filter_dated(lake.locate()).groupBy(*PARTITION_KEYS)
+    return months.agg(F.count("*").alias("lines"), F.count_if(F.col("row_no") == 0).alias("files"))
 
 
 def _deal_out(located: DataFrame, new_files: Mapping[Month, int]) -> DataFrame:
@@ -42,16 +35,18 @@ def _deal_out(located: DataFrame, new_files: Mapping[Month, int]) -> DataFrame:
     return dealt.drop("file", "row_no", "first_task", "tasks")
 
 
-def compact_partitions(lake: SalesLake, max_rows: int = MAX_ROWS_PER_FILE) -> list[Month]:
+def compact_partitions(lake: SalesLake, max_rows: int | None = None) -> list[Month]:
     """Combine each month's files of less than half ``max_rows`` rows, and return the months that changed.
 
-    Larger files stay as they are, so the work follows what was appended since the last run. The new
-    files are up to three quarters full.
+    ``max_rows`` is by default the lake's limit per file. Larger files stay as they are, so the work
+    follows what was appended since the last run. The new files are up to three quarters full.
     """
     lake.recover()
-    small = materialize(_file_sizes(lake).where(F.col("lines") * 2 < max_rows))
+    max_rows = max_rows or lake.max_rows_per_file
+    sizes = filter_dated(lake.locate()).groupBy(*PARTITION_KEYS, "file").count()
+    small = materialize(sizes.where(F.col("count") * 2 < max_rows))
     new_files = {}
-    for year, month, lines, files in _by_month(small).collect():
+    for year, month, lines, files in small.groupBy(*PARTITION_KEYS).agg(F.sum("count"), F.count("*")).collect():
         if (enough := math.ceil(lines / (0.75 * max_rows))) < files:
             new_files[year, month] = enough
     if not new_files:

@@ -86,7 +86,7 @@ def upsert_resent_orders(lake: SalesLake, raw: DataFrame, date_formats: Sequence
         origin = F.when(F.isnull("was_inserted") | own_insert, "inserted").otherwise("replaced")
         return lookup(lines, known, ["order_id"], "left").select(*lines.columns, origin.alias("origin"))
 
-    return lake.merge(lines, order_or_line, with_origin)
+    return lake.merge(raw, order_or_line, with_origin)
 
 
 def reload_misread_deliveries(lake: SalesLake, raw: DataFrame) -> Change:
@@ -106,7 +106,7 @@ def reload_misread_deliveries(lake: SalesLake, raw: DataFrame) -> Change:
     def in_place_of(stored: DataFrame) -> DataFrame:
         return stored.select("line_id", "loaded_at", "origin").join(corrected, "line_id")
 
-    return lake.merge(corrected, ["line_id"], in_place_of)
+    return lake.merge(lines, ["line_id"], in_place_of)
 
 
 def withdraw_deliveries(lake: SalesLake, deliveries: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's CSV reader would apply one file's header to all the others, so the files are read as text. It
 is scanned twice, once for each file's header and once for its records. It is parsed once, never
-cached, and shuffled once, by month.
+cached, and shuffled once, by month. Detecting each file's dialect takes one more scan.
 """
 
 import logging
@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlake.operators.cleaning import clean_files
-from depotlake.operators.headers import file_layouts
+from depotlake.operators.cleaning import clean_fields, file_fields
+from depotlake.operators.headers import file_layouts, likeliest_separator
 from depotlake.operators.records import file_headers
 from depotlake.operators.routing import route_counts
-from depotlake.schema import DATE_FORMATS, TABLE_NAME
+from depotlake.quality.dialects import ISO_FORMAT, file_dialects, in_standard_dialect
+from depotlake.schema import SEPARATORS, STANDARD_CSV, TABLE_NAME, CsvFormat
 from depotlake.sources.catalog import Month
 from depotlake.sources.csv_files import open_lines
 from depotlake.sources.lake import SalesLake
@@ -48,34 +49,48 @@ class ParsedFiles:
     rows: DataFrame
 
 
+def find_layouts(
+    lines: DataFrame, file_key: str, csv_format: CsvFormat = STANDARD_CSV, strip_mark: bool = True
+) -> DataFrame:
+    """Read every file's header now, and store how the file is to be split."""
+    separator = likeliest_separator([csv_format.separator, *SEPARATORS]) if csv_format.detect else csv_format.separator
+    return materialize(file_layouts(file_headers(lines, file_key, strip_mark), separator))
+
+
 def parse_lines(
-    lines: DataFrame,
-    file_key: str,
-    date_formats: Sequence[str] = DATE_FORMATS,
-    separator: str = ",",
-    strip_mark: bool = True,
+    lines: DataFrame, file_key: str, csv_format: CsvFormat = STANDARD_CSV, strip_mark: bool = True
 ) -> ParsedFiles:
     """Find the layout of every file now, and declare how its records are cleaned."""
-    layouts = materialize(file_layouts(file_headers(lines, file_key, strip_mark), separator))
-    return ParsedFiles(layouts, clean_files(lines, layouts, file_key, date_formats, separator))
+    layouts = find_layouts(lines, file_key, csv_format, strip_mark)
+    fields = file_fields(lines, layouts, file_key)
+    date_formats = csv_format.date_formats
+    if csv_format.detect:
+        fields = in_standard_dialect(fields, file_key)
+        date_formats = list(dict.fromkeys([ISO_FORMAT, *date_formats]))
+    return ParsedFiles(layouts, clean_fields(fields, file_key, date_formats))
+
+
+def detect_dialects(lines: DataFrame, file_key: str, strip_mark: bool = True) -> DataFrame:
+    """How a detecting load would read each accepted file that has records. Nothing is loaded."""
+    layouts = find_layouts(lines, file_key, CsvFormat(detect=True), strip_mark)
+    return materialize(file_dialects(file_fields(lines, layouts, file_key), file_key))
 
 
 @contextmanager
 def ingest_files(
-    spark: SparkSession, paths: str | Sequence[str], date_formats: Sequence[str] = DATE_FORMATS, separator: str = ","
+    spark: SparkSession, paths: str | Sequence[str], csv_format: CsvFormat = STANDARD_CSV
 ) -> Iterator[ParsedFiles]:
     """Read and clean CSV files, each by its own header, for use within the block."""
     with open_lines(spark, paths) as lines:
-        yield parse_lines(lines, "source_file", date_formats, separator, strip_mark=False)
+        yield parse_lines(lines, "source_file", csv_format, strip_mark=False)
 
 
 def load_files(
     lake: SalesLake,
     paths: str | Sequence[str],
-    date_formats: Sequence[str] = DATE_FORMATS,
+    csv_format: CsvFormat = STANDARD_CSV,
     name: str | None = None,
     replace: bool = False,
-    separator: str = ",",
 ) -> LoadReport:
     """Clean CSV files, append their rows to a lake and register the months they fall in.
 
@@ -85,7 +100,7 @@ def load_files(
     often it is retried. With ``replace``, each file's rows take the place of those that the lake
     holds from the same path, which costs a scan of that one column.
     """
-    with ingest_files(lake.spark, paths, date_formats, separator) as parsed:
+    with ingest_files(lake.spark, paths, csv_format) as parsed:
         rejected = parsed.layouts.where("rejected").select("source_file", "clashing_names", "header_text")
         append_if_any(rejected, lake.side_folder(REJECTED_FOLDER), skip_stored=True)
         if replace:
@@ -104,7 +119,7 @@ def load_sales(
     output_root: str,
     database: str | None = None,
     table: str = TABLE_NAME,
-    date_formats: Sequence[str] = DATE_FORMATS,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> LoadReport:
     """Load CSV files into the lake at ``output_root``. Without a database nothing is registered."""
-    return load_files(SalesLake(spark, output_root, database, table), paths, date_formats)
+    return load_files(SalesLake(spark, output_root, database, table), paths, csv_format)

@@ -1,5 +1,7 @@
 """The dashboard's monthly summary, kept current month by month."""
 
+import hashlib
+import posixpath
 from collections.abc import Collection
 
 from pyspark.sql import functions as F
@@ -7,34 +9,59 @@ from pyspark.sql import functions as F
 from depotlake.functions.money import revenue
 from depotlake.schema import PARTITION_KEYS
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import Partition, PartitionedTable
+from depotlake.sources.partitioned import KEYLESS, Partition, PartitionedTable
+from depotlake.sources.tables import small_table
 
 SUMMARY_FOLDER = "monthly_summary"
 SUMMARY_SCHEMA = """
-    year int, month int, region string, category string, lines bigint, customers bigint, revenue double"""
+    year int, month int, region string, category string, lines bigint, customers bigint, revenue double,
+    fingerprint string"""
 
 
 def summary_table(lake: SalesLake) -> PartitionedTable:
-    """Lines, distinct customers and revenue per month, region and category, stored beside the lake."""
+    """Lines, distinct customers and revenue per month, region and category, stored beside the lake.
+
+    ``fingerprint`` stands for the files that the month had when it was summarised.
+    """
     return PartitionedTable(lake.spark, lake.side_folder(SUMMARY_FOLDER), SUMMARY_SCHEMA, PARTITION_KEYS)
 
 
+def _fingerprints(lake: SalesLake) -> dict[Partition, str]:
+    """A hash of each month's file names. Files are never altered, so it changes whenever the rows do."""
+    return {
+        month: hashlib.sha256("/".join(map(posixpath.basename, files)).encode()).hexdigest()
+        for month, files in lake.files().items()
+        if month != KEYLESS
+    }
+
+
+def stale_months(lake: SalesLake) -> set[Partition]:
+    """The months that a load, merge or repair has changed since they were summarised. No sales row is read."""
+    stored = summary_table(lake).read().select(*PARTITION_KEYS, "fingerprint").distinct().collect()
+    summarised = {((year, month), fingerprint) for year, month, fingerprint in stored}
+    return {month for month, _ in summarised ^ _fingerprints(lake).items()}
+
+
 def refresh_monthly_summary(lake: SalesLake, months: Collection[Partition] | None = None) -> PartitionedTable:
-    """Summarise the given months afresh, or all months without any, and leave the others' files alone.
+    """Summarise the given months afresh, or else the stale ones, and leave the others' files alone.
 
     Distinct customers cannot be added up, so a touched month is recomputed from its own folder.
-    That also makes a second refresh harmless.
+    A refresh that was missed or stopped is made up for by the next one.
     """
     summary = summary_table(lake)
     lake.recover()
     summary.recover()
-    stored = summary.files()
-    months = {*lake.files(), *stored} if months is None else set(months)
+    months = stale_months(lake) if months is None else set(months)
+    if not months:
+        return summary
+    fingerprints = [(*month, fingerprint) for month, fingerprint in _fingerprints(lake).items()]
     figures = (
         lake.read_keyed()
         .where(lake.within(months))
         .groupBy(*PARTITION_KEYS, "region", "category")
         .agg(F.count("*").alias("lines"), F.count_distinct("customer_id").alias("customers"), revenue())
+        .join(small_table(lake.spark, fingerprints, "year int, month int, fingerprint string"), list(PARTITION_KEYS))
     )
+    stored = summary.files()
     summary.rewrite([file for month in months for file in stored.get(month, [])], figures)
     return summary

@@ -12,7 +12,7 @@ from depotlake.operators.notifications import started_records
 from depotlake.operators.routing import route_counts
 from depotlake.operators.versions import OBJECT, VERSION, latest_versions, uploaded_files, version_at
 from depotlake.quality.runs import RUNNING, SUCCEEDED
-from depotlake.schema import DATE_FORMATS
+from depotlake.schema import STANDARD_CSV, CsvFormat
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.tables import append_if_any, read_folder
 from depotlake.sources.workspace import materialize
@@ -25,9 +25,9 @@ FINISHED_SCHEMA = """
 APPLIED_FOLDER = "applied_versions"
 
 
-def _parse_uploads(chosen: DataFrame, lines: DataFrame, date_formats: Sequence[str]) -> ParsedFiles:
+def _parse_uploads(chosen: DataFrame, lines: DataFrame, csv_format: CsvFormat) -> ParsedFiles:
     ids = lookup_table(chosen.select("upload_id").distinct())
-    return parse_lines(lookup(lines, ids, ["upload_id"], "left_semi"), "upload_id", date_formats)
+    return parse_lines(lookup(lines, ids, ["upload_id"], "left_semi"), "upload_id", csv_format)
 
 
 def _with_results(loads: DataFrame, key: Sequence[str], layouts: DataFrame, added: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def load_notified_uploads(
     messages: DataFrame,
     uploads: DataFrame,
     lines: DataFrame,
-    date_formats: Sequence[str] = DATE_FORMATS,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> DataFrame:
     """Load the version that each started record announced, and report per record what it added.
 
@@ -53,7 +53,7 @@ def load_notified_uploads(
     record = ["message_id", "record_no"]
     started = materialize(started_records(messages).select(*record, "received_at", "object_uri"))
     requests = materialize(version_at(started, uploads, "received_at"))
-    parsed = _parse_uploads(requests, lines, date_formats)
+    parsed = _parse_uploads(requests, lines, csv_format)
     loads = requests.dropna(subset="upload_id").select(*record, "upload_id", F.col("received_at").alias("loaded_at"))
     change = lake.append(parsed.rows.join(broadcast_if_small(loads), "upload_id"))
     outcome = F.when(F.isnull("upload_id"), "missing").when(F.col("rejected"), "rejected").otherwise("loaded")
@@ -84,7 +84,7 @@ def resume_unloaded_uploads(
     uploads: DataFrame,
     runs: DataFrame,
     lines: DataFrame,
-    date_formats: Sequence[str] = DATE_FORMATS,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> DataFrame:
     """Load every pending upload once, and return the lake's record of the uploads finished this way.
 
@@ -94,14 +94,14 @@ def resume_unloaded_uploads(
     record = lake.side_folder(FINISHED_FOLDER)
     finished = read_folder(lake.spark, record, FINISHED_SCHEMA)
     remaining = materialize(pending_uploads(uploads, runs).join(finished, "upload_id", "left_anti"))
-    parsed = _parse_uploads(remaining, lines, date_formats)
-    change = lake.merge(parsed.rows, ["upload_id"])
+    parsed = _parse_uploads(remaining, lines, csv_format)
+    change = lake.merge(remaining, ["upload_id"], lambda earlier: parsed.rows)
     results = _with_results(remaining, ["upload_id"], parsed.layouts, lake.read(change.added))
     return append_if_any(materialize(results.select(*finished.columns)), record)
 
 
 def replace_reuploaded_files(
-    lake: SalesLake, uploads: DataFrame, lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS
+    lake: SalesLake, uploads: DataFrame, lines: DataFrame, csv_format: CsvFormat = STANDARD_CSV
 ) -> None:
     """Apply a batch of uploads so that each object contributes only its newest accepted version.
 
@@ -113,7 +113,7 @@ def replace_reuploaded_files(
     offered = uploaded_files(uploads).select(*OBJECT, *VERSION)
     applied = read_folder(lake.spark, record, offered.schema)
     unseen = materialize(offered.join(applied.select("upload_id"), "upload_id", "left_anti"))
-    parsed = _parse_uploads(unseen, lines, date_formats)
+    parsed = _parse_uploads(unseen, lines, csv_format)
     accepted = unseen.join(parsed.layouts.where("rejected"), "upload_id", "left_anti")
     newest = latest_versions(accepted.unionByName(applied))
     winners = materialize(newest.join(applied.select("upload_id"), "upload_id", "left_anti"))

@@ -13,7 +13,7 @@ from depotlake.functions.dates import parse_date, undated_reason
 from depotlake.functions.text import field_at, split_fields
 from depotlake.operators.headers import normalize_headers, resolve_aliases
 from depotlake.operators.joins import broadcast_if_small
-from depotlake.operators.records import file_records
+from depotlake.operators.records import HEADER_PLACE, file_records
 from depotlake.operators.routing import has_keys
 from depotlake.schema import DATE_FORMATS, NUMBER_COLUMNS, PARTITION_KEYS, SALES_COLUMNS, SALES_SCHEMA
 
@@ -85,20 +85,29 @@ def clean_sales(
     return conform_schema(_clean_values(text, lambda name: F.lit(name in named.columns), date_formats), keep=keep)
 
 
-def clean_files(
-    lines: DataFrame,
-    layouts: DataFrame,
-    file_key: str,
-    date_formats: Sequence[str] = DATE_FORMATS,
-    separator: str = ",",
-) -> DataFrame:
-    """Clean the records of many CSV files at once, each by its own stored layout. Rejected files give no rows."""
+def file_fields(lines: DataFrame, layouts: DataFrame, file_key: str) -> DataFrame:
+    """The records of many CSV files in the sales columns, still as text, each file by its own stored layout.
+
+    ``<column>_no`` is the number of the field that feeds a column, null if the file has none. Rejected
+    files give no rows.
+    """
     field_numbers = [(F.col("indexes")[name] + 1).alias(f"{name}_no") for name in SALES_COLUMNS]
-    accepted = broadcast_if_small(layouts.where(~F.col("rejected")).select(file_key, "header_no", *field_numbers))
-    text = (
-        file_records(lines, accepted, file_key)
-        .withColumn("fields", split_fields(F.col("line_text"), separator))
+    accepted = layouts.where(~F.col("rejected")).select(file_key, *HEADER_PLACE, "separator", *field_numbers)
+    return (
+        file_records(lines, broadcast_if_small(accepted), file_key)
+        .withColumn("fields", split_fields(F.col("line_text"), F.col("separator")))
         .withColumns({name: field_at(F.col("fields"), F.col(f"{name}_no")) for name in SALES_COLUMNS})
     )
-    cleaned = _clean_values(text, lambda name: F.isnotnull(f"{name}_no"), date_formats)
+
+
+def clean_fields(fields: DataFrame, file_key: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Clean the records that ``file_fields`` gives."""
+    cleaned = _clean_values(fields, lambda name: F.isnotnull(f"{name}_no"), date_formats)
     return conform_schema(cleaned, keep=[file_key, *UNDATED_NOTES])
+
+
+def clean_files(
+    lines: DataFrame, layouts: DataFrame, file_key: str, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
+    """Split and clean the records of many CSV files at once."""
+    return clean_fields(file_fields(lines, layouts, file_key), file_key, date_formats)

@@ -5,13 +5,13 @@ where any number of layouts is resolved in a single plan.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.text import normal_name, split_fields
-from depotlake.schema import HEADER_ALIASES, PARTITION_KEYS, SALES_COLUMNS
+from depotlake.schema import HEADER_ALIASES, PARTITION_KEYS, SALES_COLUMNS, SEPARATORS
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def _repeated(names: Column) -> Column:
     return F.array_distinct(F.array_compact(repeats))
 
 
-def file_layouts(headers: DataFrame, separator: str = ",") -> DataFrame:
-    """Add to each file's header how the file is to be read.
+def file_layouts(headers: DataFrame, separator: Column | str = ",") -> DataFrame:
+    """Add to each file's header how the file is to be read, at which ``separator`` and into which columns.
 
     ``raw_names`` and ``names`` hold the header's fields as written and normalised. A file is
     ``rejected`` if it has ``clashing_names``. ``indexes`` is a struct with, for each sales column,
@@ -54,7 +54,8 @@ def file_layouts(headers: DataFrame, separator: str = ",") -> DataFrame:
     """
     names = F.col("names")
     return (
-        headers.withColumn("raw_names", split_fields(F.col("header_text"), separator))
+        headers.withColumn("separator", F.lit(separator))
+        .withColumn("raw_names", split_fields(F.col("header_text"), F.col("separator")))
         .withColumn("names", F.transform("raw_names", normal_name))
         .withColumn("clashing_names", _repeated(names))
         .withColumns(
@@ -66,14 +67,15 @@ def file_layouts(headers: DataFrame, separator: str = ",") -> DataFrame:
     )
 
 
-def layouts_separated_by(headers: DataFrame, separator: str) -> DataFrame:
-    """The layouts of the files whose header names more sales columns at this separator than at commas."""
+def likeliest_separator(separators: Sequence[str] = SEPARATORS) -> Column:
+    """The separator at which ``header_text`` names the most sales columns; the earliest on a tie."""
 
-    def known_names(at: str) -> Column:
-        names = F.transform(split_fields(F.col("header_text"), at), normal_name)
-        return F.size(F.array_intersect(names, F.lit([*SALES_COLUMNS, *HEADER_ALIASES])))
+    def rated(separator: Column, place: Column) -> Column:
+        names = F.transform(split_fields(F.col("header_text"), separator), normal_name)
+        known = F.size(F.array_intersect(names, F.lit([*SALES_COLUMNS, *HEADER_ALIASES])))
+        return F.struct(known, -place, separator.alias("separator"))
 
-    return file_layouts(headers.where(known_names(separator) > known_names(",")), separator)
+    return F.array_max(F.transform(F.lit(list(separators)), rated))["separator"]
 
 
 def resolve_headers(layouts: DataFrame, file_key: str) -> DataFrame:

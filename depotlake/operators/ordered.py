@@ -1,4 +1,4 @@
-"""Running totals and previous values over groups that may be too large for one task."""
+"""Running totals, previous values and as-of joins over groups that may be too large for one task."""
 
 from collections.abc import Collection, Mapping, Sequence
 
@@ -81,3 +81,20 @@ def scan_in_order(
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, or all rows without ``keys``, spread over tasks as above."""
     return scan_in_order(rows.withColumn("_one", F.lit(1)), keys, order, running={name: "_one"}).drop("_one")
+
+
+def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
+    """Add to each row the other columns of the latest event with its ``keys`` up to its ``moment``, or nulls.
+
+    Of events at the same moment, that with the greatest other columns counts. Rows and events are
+    merged into one timeline, so a key with many of both never pairs them up. Rows should carry an id,
+    by which those of one key and moment are spread over tasks.
+    """
+    place = [*keys, moment]
+    own = [name for name in rows.columns if name not in place]
+    details = F.struct(*[name for name in events.columns if name not in place])
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
+        events.select(*place, F.lit(False).alias("_is_row"), details.alias("_event")), allowMissingColumns=True
+    )
+    scanned = scan_in_order(timeline, keys, [moment, "_is_row", "_event", *own], previous={"_latest": "_event"})
+    return scanned.where("_is_row").select(*rows.columns, "_latest.*")

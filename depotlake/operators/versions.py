@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.objects import is_folder, object_uri
-from depotlake.operators.joins import lookup
-from depotlake.operators.ordered import scan_in_order
+from depotlake.operators.ordered import as_of_join
 
 OBJECT = ("bucket_name", "object_key")
 VERSION = ("uploaded_at", "upload_id")
@@ -23,20 +22,6 @@ def latest_versions(uploads: DataFrame) -> DataFrame:
 
 
 def version_at(requests: DataFrame, uploads: DataFrame, moment: str) -> DataFrame:
-    """Add the ``upload_id`` that each request's ``object_uri`` had at its ``moment``; null if none yet.
-
-    Uploads and requests are merged into one timeline per object, so an object with many versions
-    and many requests never pairs them all up.
-    """
-    versions = uploaded_files(uploads).select(
-        "object_uri", F.col("uploaded_at").alias(moment), F.lit(False).alias("asks"), "upload_id"
-    )
-    questions = requests.select("object_uri", moment, F.lit(True).alias("asks")).distinct()
-    timeline = scan_in_order(
-        versions.unionByName(questions, allowMissingColumns=True),
-        ["object_uri"],
-        [moment, "asks", "upload_id"],
-        previous={"current": "upload_id"},
-    )
-    answers = timeline.where("asks").select("object_uri", moment, F.col("current").alias("upload_id"))
-    return lookup(requests, answers, ["object_uri", moment])
+    """Add the ``upload_id`` that each request's ``object_uri`` had at its ``moment``; null if none yet."""
+    versions = uploaded_files(uploads).select("object_uri", F.col("uploaded_at").alias(moment), "upload_id")
+    return as_of_join(requests, versions, ["object_uri"], moment)

@@ -133,3 +133,8 @@ def trace_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each uploaded file got on its way to the lake."""
     tables = [read_table(spark, data_dir, name) for name in ("uploads", "upload_notifications", "load_runs")]
     return runs.trace_uploads(*tables)
+
+
+def premature_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load runs that began before their upload was known to be complete."""
+    return runs.premature_loads(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "size_readings"))

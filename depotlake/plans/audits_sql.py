@@ -5,6 +5,7 @@ from depotlake.plans.shared_sql import (
     CLASSIFIED,
     CLEANED,
     CSV_LINES,
+    DECISIONS,
     EXACT_REVENUE,
     FILES,
     HABITS,
@@ -220,6 +221,19 @@ TRACE_UPLOADS = f"""
         ON h.object_uri = v.object_uri AND moment >= uploaded_at AND moment < replaced_at
     GROUP BY upload_id, v.object_uri"""
 
+PREMATURE_LOADS = f"""
+    WITH {DECISIONS},
+    waits AS (SELECT wait_id, object_uri, min(observed_at) AS began FROM size_readings GROUP BY ALL),
+    judged AS (
+        SELECT r.*, wait_id FROM load_runs r LEFT JOIN waits w ON w.object_uri = r.object_uri AND began <= started_at
+        QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY began DESC, wait_id DESC) = 1)
+    SELECT run_id, object_uri, run_state, wait_id,
+           CASE WHEN wait_id IS NULL THEN 'unchecked' WHEN deciding IS NULL THEN 'open'
+                WHEN NOT deciding.settles THEN 'timed_out'
+                WHEN deciding.observed_at > started_at THEN 'too_early' END AS finding,
+           IF(finding = 'too_early', epoch_us(deciding.observed_at) - epoch_us(started_at), NULL) / 1e6 AS seconds_early
+    FROM judged LEFT JOIN decisions USING (wait_id, object_uri) WHERE finding IS NOT NULL"""
+
 PARTLY_REPEATED_UPLOADS = f"""
     WITH {CSV_LINES},
     owned AS (

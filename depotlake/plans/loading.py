@@ -9,7 +9,7 @@ from depotlake.operators import cleaning, headers, notifications, records, routi
 from depotlake.operators.joins import lookup
 from depotlake.operators.versions import uploaded_files
 from depotlake.plans.lakes import by_folder, empty_lake, history_lake, routed_rows
-from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS, TABLE_FOLDER, TABLE_NAME
+from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS, TABLE_FOLDER, TABLE_NAME, CsvFormat
 from depotlake.session import batched_listing
 from depotlake.sources import storage
 from depotlake.sources.csv_files import write_csv_files
@@ -106,8 +106,22 @@ def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_semicolon_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the uploads that separate fields by semicolons, of which a standard load keeps only nulls."""
     lines = read_table(spark, data_dir, "upload_lines")
-    layouts = materialize(headers.layouts_separated_by(records.file_headers(lines, "upload_id"), ";"))
-    return cleaning.clean_files(lines, layouts, "upload_id", separator=";").select("upload_id", *SALES_COLUMNS)
+    layouts = headers.file_layouts(records.file_headers(lines, "upload_id"), headers.likeliest_separator([",", ";"]))
+    with_semicolons = materialize(layouts).where(F.col("separator") == ";")
+    return cleaning.clean_files(lines, with_semicolons, "upload_id").select("upload_id", *SALES_COLUMNS)
+
+
+def detect_file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload's separator, date order and decimal mark."""
+    return load.detect_dialects(read_table(spark, data_dir, "upload_lines"), "upload_id")
+
+
+def load_mixed_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every upload by its own separator, date order and decimal mark, and read the lake back."""
+    lake = empty_lake(spark)
+    lines = read_table(spark, data_dir, "upload_lines")
+    lake.append(load.parse_lines(lines, "upload_id", CsvFormat(detect=True)).rows)
+    return lake.read().select("upload_id", *SALES_COLUMNS)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

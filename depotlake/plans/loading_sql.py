@@ -6,16 +6,18 @@ from depotlake.plans.shared_sql import (
     CSV_LINES,
     DATED,
     DECISIONS,
+    DIALECTS,
     FILES,
     FOLDER,
     HEADERS,
+    KNOWN_NAMES,
     LOADED,
     LOADED_AT_SEMICOLONS,
+    LOADED_BY_DIALECT,
     REVENUE,
     SALES,
     UNITS,
 )
-from depotlake.schema import HEADER_ALIASES, SALES_COLUMNS
 
 _UPLOAD_TOTALS = f"""
     totals AS (
@@ -76,12 +78,14 @@ CSV_SCAN = f"""
 
 RESOLVE_HEADERS = f"WITH {HEADERS} SELECT * FROM header_fields"
 
-_KNOWN_NAMES = f"len(list_intersect(names, {[*SALES_COLUMNS, *HEADER_ALIASES]}))"
-
 CLEAN_SEMICOLON_FILES = f"""
-    WITH at_commas AS (WITH {HEADERS} SELECT upload_id, {_KNOWN_NAMES} AS known FROM headers), {LOADED_AT_SEMICOLONS}
+    WITH at_commas AS (WITH {HEADERS} SELECT upload_id, {KNOWN_NAMES} AS known FROM headers), {LOADED_AT_SEMICOLONS}
     SELECT upload_id, {SALES} FROM loaded JOIN headers USING (upload_id) JOIN at_commas USING (upload_id)
-    WHERE {_KNOWN_NAMES} > known"""
+    WHERE {KNOWN_NAMES} > known"""
+
+DETECT_FILE_DIALECTS = f"WITH {DIALECTS} SELECT * FROM dialects"
+
+LOAD_MIXED_DIALECTS = f"WITH {LOADED_BY_DIALECT} SELECT upload_id, {SALES} FROM loaded"
 
 CLEAN_SALES = f"WITH {CLEANED} SELECT line_id, {SALES} FROM cleaned"
 

@@ -147,4 +147,4 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.refresh_monthly_summary(lake)
     touched = deliveries.append_sales(lake, read_table(spark, data_dir, "raw_order_lines")).partitions
     stored = summary.refresh_monthly_summary(lake, touched)
-    return stored.read().withColumn("refreshed", stored.within(touched))
+    return stored.read().drop("fingerprint").withColumn("refreshed", stored.within(touched))

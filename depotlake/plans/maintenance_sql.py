@@ -9,9 +9,10 @@ from depotlake.plans.shared_sql import (
     LOADED,
     REVENUE,
     SALES,
+    WITH_DECIMAL_POINTS,
     cleaned,
-    date_as,
-    with_decimal_point,
+    day_text,
+    possible_dates,
 )
 
 _KNOWN = "known AS (SELECT * FROM catalog_partitions WHERE table_name = 'processed_sales')"
@@ -50,35 +51,17 @@ UPSERT_RESENT_ORDERS = f"""
 
 RELOAD_MISREAD_DELIVERIES = f"""
     WITH {HABITS},
-    corrected AS (
-        SELECT * REPLACE (meant::VARCHAR AS order_date, {with_decimal_point("unit_price")} AS unit_price,
-                          {with_decimal_point("discount")} AS discount,
-                          {with_decimal_point("total_price")} AS total_price)
-        FROM habits),
+    corrected AS (SELECT * REPLACE (meant::VARCHAR AS order_date, {WITH_DECIMAL_POINTS}) FROM habits),
     {cleaned("corrected")}
     SELECT line_id, {SALES} FROM cleaned"""
 
 REMOVE_DOUBLED_LOADS = f"""
     SELECT {SALES}, loaded_at FROM sales_history QUALIFY loaded_at = min(loaded_at) OVER (PARTITION BY {SALES})"""
 
-_RECOVERY_LAYOUTS = (
-    (r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d"),
-    (r"\d{4}/\d\d?/\d\d?", "%Y/%m/%d"),
-    (r"\d{8}", "%Y%m%d"),
-    (r"\d\d?\.\d\d?\.\d{4}", "%d.%m.%Y"),
-    (r"\d\d?-\d\d?-\d{4}", "%d-%m-%Y"),
-    (r"\d\d?/\d\d?/\d{4}", "%d/%m/%Y"),
-    (r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y"),
-)
-
 RECOVER_UNDATED_ROWS = f"""
     WITH {CLEANED},
-    undated AS (
-        SELECT line_id, split_part(replace(trim(raw_order_date, ' '), 'T', ' '), ' ', 1) AS written
-        FROM cleaned WHERE order_date IS NULL),
-    readings AS (
-        SELECT line_id, list_distinct([{", ".join(date_as("written", *way) for way in _RECOVERY_LAYOUTS)}]) AS dates
-        FROM undated)
+    undated AS (SELECT line_id, {day_text("raw_order_date")} AS written FROM cleaned WHERE order_date IS NULL),
+    readings AS (SELECT line_id, {possible_dates("written")} AS dates FROM undated)
     SELECT line_id, ['unreadable', 'recovered', 'ambiguous'][len(dates) + 1] AS outcome,
            IF(len(dates) = 1, dates[1], NULL) AS order_date,
            year(order_date)::INT AS year, month(order_date)::INT AS month

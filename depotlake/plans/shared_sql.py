@@ -4,6 +4,8 @@ They are written for plainness and deliberately by other means than the Spark co
 windows, self-joins and decimal text instead of the forms that scale.
 """
 
+from depotlake.schema import HEADER_ALIASES, SALES_COLUMNS, SEPARATORS
+
 SALES = """order_id, customer_id, customer_type, product, category, unit_price, quantity, discount,
     totalprice, region, order_date, year, month"""
 
@@ -81,6 +83,29 @@ CLEANED = cleaned("raw_order_lines")
 
 _SLASH_DATE = r"\d\d?/\d\d?/\d{4}"
 
+_RECOVERY_LAYOUTS = (
+    (r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d"),
+    (r"\d{4}/\d\d?/\d\d?", "%Y/%m/%d"),
+    (r"\d{8}", "%Y%m%d"),
+    (r"\d\d?\.\d\d?\.\d{4}", "%d.%m.%Y"),
+    (r"\d\d?-\d\d?-\d{4}", "%d-%m-%Y"),
+    (_SLASH_DATE, "%d/%m/%Y"),
+    (_SLASH_DATE, "%m/%d/%Y"),
+)
+
+
+def day_text(text: str) -> str:
+    return f"split_part(replace(trim({text}, ' '), 'T', ' '), ' ', 1)"
+
+
+def possible_dates(text: str) -> str:
+    return f"list_distinct([{', '.join(date_as(text, *way) for way in _RECOVERY_LAYOUTS)}])"
+
+
+def _slash_readings(text: str) -> str:
+    return f"""{date_as(text, _SLASH_DATE, "%m/%d/%Y")} AS month_day,
+        {date_as(text, _SLASH_DATE, "%d/%m/%Y")} AS day_month"""
+
 
 def _has_decimal(mark: str, text: str) -> str:
     grouping = ",.".replace(mark, "")
@@ -92,14 +117,18 @@ def with_decimal_point(text: str) -> str:
     return f"IF(decimal_comma AND {_has_decimal(',', text)}, replace(replace({text}, '.', ''), ',', '.'), {text})"
 
 
+WITH_DECIMAL_POINTS = ", ".join(
+    f"{with_decimal_point(name)} AS {name}" for name in ("unit_price", "discount", "total_price")
+)
+
+_DECIMAL_MARKS = f"""
+    {_has_decimal(",", "unit_price")}::INT + {_has_decimal(",", "total_price")}::INT AS commas,
+    {_has_decimal(".", "unit_price")}::INT + {_has_decimal(".", "total_price")}::INT AS points"""
+
 # ``habits``: the raw order lines with how their delivery writes dates and numbers, and the date that was meant.
 HABITS = f"""
     evidence AS (
-        SELECT *, {order_date("order_date")} AS default_date,
-               {date_as("order_date", _SLASH_DATE, "%m/%d/%Y")} AS month_day,
-               {date_as("order_date", _SLASH_DATE, "%d/%m/%Y")} AS day_month,
-               {_has_decimal(",", "unit_price")}::INT + {_has_decimal(",", "total_price")}::INT AS commas,
-               {_has_decimal(".", "unit_price")}::INT + {_has_decimal(".", "total_price")}::INT AS points
+        SELECT *, {order_date("order_date")} AS default_date, {_slash_readings("order_date")}, {_DECIMAL_MARKS}
         FROM raw_order_lines),
     votes AS (
         SELECT delivery_id, sum(commas) > sum(points) AS decimal_comma,
@@ -120,7 +149,7 @@ def _csv_lines(separator: str) -> str:
             FROM upload_lines),
         split_lines AS (
             SELECT *, list_transform(
-                regexp_extract_all(line_text || '{separator}', '("(?:[^"\\]|\\.)*"|[^{separator}]*){separator}', 1),
+                regexp_extract_all(line_text || '{separator}', '("(?:[^"\\]|\\.)*"|[^{separator}]*)[{separator}]', 1),
                 lambda f: replace(IF(regexp_full_match(f, '"(?:[^"\\]|\\.)*"'), f[2:-2], f), '\"', '"')) AS fields
             FROM unmarked WHERE trim(line_text, ' ') <> ''),
         csv_lines AS (
@@ -160,24 +189,69 @@ def _field(target: str) -> str:
 
 _FIELDS = ", ".join(f"{_field(name)} AS {name}" for name in SALES.replace(",", " ").split() if name != "totalprice")
 
-# ``loaded``: the rows that each upload gives, in the sales columns.
-_LOADED = f"""
+# ``file_text``: each accepted upload's records in the sales columns, as text.
+_FILE_TEXT = f"""
     layouts AS (
         SELECT upload_id, list(target ORDER BY field_no) AS targets FROM header_fields
         WHERE NOT rejected GROUP BY upload_id),
     file_text AS (
         SELECT upload_id, targets, {_FIELDS}, {_field("totalprice")} AS total_price
-        FROM csv_lines JOIN layouts USING (upload_id) WHERE NOT is_header),
-    file_values AS (SELECT * REPLACE ({_TYPED}) FROM file_text),
-    loaded AS (
-        SELECT * REPLACE (coalesce(year(order_date), {integer("year")})::INT AS year,
-                          coalesce(month(order_date), {integer("month")})::INT AS month),
-               IF(list_has_all(targets, ['unit_price', 'quantity', 'discount', 'totalprice']),
-                  {rounded(FILLED_TOTAL, 2)}, total_price) AS totalprice
-        FROM file_values)"""
-
-LOADED = f"{HEADERS}, {_LOADED}"
-LOADED_AT_SEMICOLONS = f"{_csv_lines(';')}, {_HEADERS}, {_LOADED}"
+        FROM csv_lines JOIN layouts USING (upload_id) WHERE NOT is_header)"""
+
+
+def _loaded(text: str) -> str:
+    """``loaded``: the rows that each upload gives, from a table like ``file_text``."""
+    return f"""
+        file_values AS (SELECT * REPLACE ({_TYPED}) FROM {text}),
+        loaded AS (
+            SELECT * REPLACE (coalesce(year(order_date), {integer("year")})::INT AS year,
+                              coalesce(month(order_date), {integer("month")})::INT AS month),
+                   IF(list_has_all(targets, ['unit_price', 'quantity', 'discount', 'totalprice']),
+                      {rounded(FILLED_TOTAL, 2)}, total_price) AS totalprice
+            FROM file_values)"""
+
+
+def _split_at(separator: str) -> str:
+    return f"{_csv_lines(separator)}, {_HEADERS}, {_FILE_TEXT}"
+
+
+LOADED = f"{_split_at(',')}, {_loaded('file_text')}"
+LOADED_AT_SEMICOLONS = f"{_split_at(';')}, {_loaded('file_text')}"
+
+# How many sales columns a row of ``headers`` names.
+KNOWN_NAMES = f"len(list_intersect(names, {[*SALES_COLUMNS, *HEADER_ALIASES]}))"
+
+
+def _at_every_separator(columns: str, table: str) -> str:
+    return " UNION ALL ".join(
+        f"(WITH {_split_at(separator)} SELECT '{separator}' AS separator, {place} AS place, {columns} FROM {table})"
+        for place, separator in enumerate(SEPARATORS)
+    )
+
+
+# ``dialects``: how each upload is written. ``written``: its records, split at its own separator.
+DIALECTS = f"""
+    separators AS (
+        SELECT upload_id, first(separator ORDER BY known DESC, place) AS separator
+        FROM ({_at_every_separator(f"upload_id, {KNOWN_NAMES} AS known", "headers")}) GROUP BY upload_id),
+    written AS (
+        SELECT *, {day_text("order_date")} AS day_text, {possible_dates("day_text")} AS dates,
+               {_slash_readings("day_text")}, {_DECIMAL_MARKS}
+        FROM ({_at_every_separator("*", "file_text")}) JOIN separators USING (upload_id, separator)),
+    dialects AS (
+        SELECT upload_id, separator, count(*) AS records,
+               CASE sign(count(month_day) FILTER (day_month IS NULL) - count(day_month) FILTER (month_day IS NULL))
+                    WHEN 1 THEN 'month_first' WHEN -1 THEN 'day_first' END AS date_order,
+               sum(commas) > sum(points) AS decimal_comma
+        FROM written GROUP BY upload_id, separator)"""
+
+LOADED_BY_DIALECT = f"""{DIALECTS},
+    standard_text AS (
+        SELECT * REPLACE ({WITH_DECIMAL_POINTS},
+            CASE WHEN len(dates) = 1 THEN dates[1]::VARCHAR WHEN len(dates) = 0 OR date_order IS NULL THEN order_date
+                 ELSE IF(date_order = 'month_first', month_day, day_month)::VARCHAR END AS order_date)
+        FROM written JOIN dialects USING (upload_id)),
+    {_loaded("standard_text")}"""
 
 # ``files``: the uploads that are no folders, with their address.
 FILES = """

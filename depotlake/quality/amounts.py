@@ -11,22 +11,22 @@ _DECIMAL_COMMA = r"^ *[+-]?[0-9.]*,[0-9]{1,2} *\z"
 _DECIMAL_POINT = r"^ *[+-]?[0-9,]*\.[0-9]{1,2} *\z"
 
 
-def writes_decimal_commas() -> Column:
+def writes_decimal_commas(total: str = "total_price") -> Column:
     """Aggregate over raw lines: whether more prices and totals have a decimal comma than a decimal point."""
     commas, points = (
-        F.count_if(F.col("unit_price").rlike(shape)) + F.count_if(F.col("total_price").rlike(shape))
+        F.count_if(F.col("unit_price").rlike(shape)) + F.count_if(F.col(total).rlike(shape))
         for shape in (_DECIMAL_COMMA, _DECIMAL_POINT)
     )
     return (commas > points).alias("decimal_comma")
 
 
-def with_decimal_points(raw: DataFrame) -> DataFrame:
+def with_decimal_points(raw: DataFrame, total: str = "total_price") -> DataFrame:
     """In the lines marked ``decimal_comma``, rewrite numbers such as ``1.234,5`` as ``1234.5``."""
 
     def rewritten(text: Column) -> Column:
         return F.when(F.col("decimal_comma") & text.rlike(_DECIMAL_COMMA), F.translate(text, ",.", ".")).otherwise(text)
 
-    return raw.withColumns({name: rewritten(F.col(name)) for name in ("unit_price", "discount", "total_price")})
+    return raw.withColumns({name: rewritten(F.col(name)) for name in ("unit_price", "discount", total)})
 
 
 def detect_decimal_commas(raw: DataFrame) -> DataFrame:

@@ -9,19 +9,25 @@ from depotlake.functions.dates import parse_date
 from depotlake.operators.joins import lookup, lookup_table
 from depotlake.schema import DATE_FORMATS
 
-# The further formats that undated rows are retried with.
-RECOVERY_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyyMMdd", "d.M.yyyy", "d-M-yyyy", "d/M/yyyy", "M/d/yyyy")
-
 DAY_FIRST = "d/M/yyyy"
 MONTH_FIRST = "M/d/yyyy"
 
+# The further formats that undated rows are retried with. Only the last two can read one text differently.
+UNAMBIGUOUS_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyyMMdd", "d.M.yyyy", "d-M-yyyy")
+RECOVERY_FORMATS = (*UNAMBIGUOUS_FORMATS, DAY_FIRST, MONTH_FIRST)
+
 # The formats for a sender who writes the month first. As a mere fallback it would still swap 10/11/2024.
 MONTH_FIRST_FORMATS = tuple(MONTH_FIRST if "/" in date_format else date_format for date_format in DATE_FORMATS)
 
 
+def day_text(text: Column) -> Column:
+    """A date as written, without outer spaces and a time of day."""
+    return F.regexp_extract(text, "^ *([^ T]*)", 1)
+
+
 def possible_dates(text: Column, formats: Sequence[str] = RECOVERY_FORMATS) -> Column:
-    """Every distinct date that a text could mean, ignoring outer spaces and a time of day."""
-    day = F.regexp_extract(text, "^ *([^ T]*)", 1)
+    """Every distinct date that the ``day_text`` of a text could mean."""
+    day = day_text(text)
     return F.array_distinct(F.array_compact(F.array(*[parse_date(day, [f]) for f in formats])))
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from depotlake.functions.dates import seconds_between
 from depotlake.operators.notifications import started_records
-from depotlake.operators.ordered import scan_in_order
+from depotlake.operators.ordered import as_of_join, scan_in_order
 from depotlake.operators.quantiles import interpolated_percentile, rank_values
+from depotlake.operators.settling import TIMEOUT_SECONDS, WAIT, decide_waits
 from depotlake.operators.versions import uploaded_files, version_at
 from depotlake.sources.workspace import materialize
 
@@ -79,8 +80,8 @@ def trace_uploads(uploads: DataFrame, messages: DataFrame, runs: DataFrame) -> D
     ``finding`` is ``unannounced``, ``not_started``, ``failed``, ``running``, ``loaded``, or
     ``loaded_again`` if several runs succeeded and so doubled the file's rows.
     """
-    announced = started_records(messages).select("object_uri", F.col("received_at").alias("moment"))
-    attempts = runs.select("object_uri", F.col("started_at").alias("moment"), "run_state", "ended_at")
+    announced = started_records(messages).select("message_id", "object_uri", F.col("received_at").alias("moment"))
+    attempts = runs.select("run_id", "object_uri", F.col("started_at").alias("moment"), "run_state", "ended_at")
     events = materialize(attempts.unionByName(announced, allowMissingColumns=True))
     state = F.col("run_state")
     progress = (
@@ -110,3 +111,26 @@ def trace_uploads(uploads: DataFrame, messages: DataFrame, runs: DataFrame) -> D
         seconds_between(F.col("uploaded_at"), F.col("loaded_at")).cast("double").alias("seconds_to_load"),
         finding.alias("finding"),
     )
+
+
+def premature_loads(runs: DataFrame, readings: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
+    """The runs that began before their upload was known to be complete, and so may have loaded half a file.
+
+    A run is judged by the latest wait for its object that had begun by then, the highest on a tie. The
+    ``finding`` is ``unchecked`` without one, ``timed_out`` or ``open`` if the wait never settled, and
+    ``too_early`` if it settled only ``seconds_early`` after the run's start.
+    """
+    waits = decide_waits(readings, timeout_seconds).select(*WAIT, "started_at", "wait_state", "decided_at")
+    early_by = seconds_between(F.col("started_at"), F.col("decided_at")).cast("double")
+    finding = (
+        F.when(F.isnull("wait_id"), "unchecked")
+        .when(F.col("wait_state") != "settled", F.col("wait_state"))
+        .when(early_by > 0, "too_early")
+    )
+    return (
+        as_of_join(runs.drop("ended_at"), waits, ["object_uri"], "started_at")
+        .withColumn("finding", finding)
+        .dropna(subset="finding")
+        .withColumn("seconds_early", F.when(F.col("finding") == "too_early", early_by))
+        .select("run_id", "object_uri", "run_state", "wait_id", "finding", "seconds_early")
+    )

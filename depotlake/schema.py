@@ -1,5 +1,8 @@
 """The sales table's columns and the input conventions that feed them."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -61,7 +64,30 @@ HEADER_ALIASES = {"total_price": "totalprice", "unitprice": "unit_price"}
 # The date formats that a load tries, in this order.
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd-MM-yyyy")
 
+# The separators that a load can detect.
+SEPARATORS = (",", ";", "\t", "|")
+
 # Default names of the catalog table, its folder and the folder of undated rows.
 TABLE_NAME = "processed_sales"
 TABLE_FOLDER = "processed"
 UNDATED_FOLDER = "no_date"
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How the files of a load are written.
+
+    With ``detect``, each file's own separator, date order and decimal mark are worked out from its
+    content, and the other two settings only decide where the content does not.
+    """
+
+    separator: str = ","
+    date_formats: Sequence[str] = DATE_FORMATS
+    detect: bool = False
+
+    def __post_init__(self):
+        if len(self.separator) != 1 or self.separator.isalnum() or self.separator in '"\\\r\n':
+            raise ValueError(f"{self.separator!r} cannot separate fields")
+
+
+STANDARD_CSV = CsvFormat()

@@ -13,6 +13,7 @@ Beside the table, ``<path>_changes`` holds:
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -30,11 +31,14 @@ from depotlake.sources import storage
 from depotlake.sources.tables import no_rows
 from depotlake.sources.workspace import cached
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[int, ...]
 
 # Stands for the rows that lack a partition key.
 KEYLESS: Partition = ()
 
+# The most rows in one file, unless the session sets ``spark.sql.files.maxRecordsPerFile``.
 MAX_ROWS_PER_FILE = 1_000_000
 
 # How Spark names the folder of a null partition value.
@@ -77,6 +81,11 @@ class PartitionedTable:
         self.keyless_path = storage.qualified(spark, keyless_path or f"{self.path}_keyless")
         self.changes_path = f"{self.path}_changes"
 
+    @property
+    def max_rows_per_file(self) -> int:
+        chosen = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+        return chosen if chosen > 0 else MAX_ROWS_PER_FILE
+
     def folder(self, partition: Partition) -> str:
         """Where the files of a partition lie."""
         if partition == KEYLESS:
@@ -136,16 +145,22 @@ class PartitionedTable:
         files that hold such a row are rewritten. To find them, just the ``on`` columns are read, and
         only in row groups whose range of the first one overlaps that of the changes.
         """
+        if combine is None:
+            with cached(changes):
+                return self.merge(changes, on, lambda replaced: changes, name)
         self.recover()
         if self.is_applied(name):
             return Change([], [])
+        if not self._top_folders() and not self._keyless_folders():
+            return self.append(combine(self.read([])), name)
         match = {f"_on_{i}": F.col(column) if isinstance(column, str) else column for i, column in enumerate(on)}
-        with cached(changes), cached(changes.withColumns(match).select(*match).distinct()) as keys:
+        with cached(changes.withColumns(match).select(*match).distinct()) as keys:
             wanted, in_range = _key_filters(keys)
             files = files_of(lookup(self.locate().withColumns(match).where(in_range), wanted, [*match], "left_semi"))
             stored = self.read(files).withColumns(match)
-            kept, replaced = (lookup(stored, wanted, [*match], how).drop(*match) for how in ("anti", "semi"))
-            rows = self._as_added(combine(replaced) if combine else changes)
+            kept = lookup(stored, wanted, [*match], "left_anti").drop(*match)
+            replaced = lookup(stored, wanted, [*match], "left_semi").drop(*match)
+            rows = self._as_added(combine(replaced))
             return self.rewrite(files, kept.unionByName(rows, allowMissingColumns=True) if files else rows, name)
 
     def rewrite(
@@ -158,23 +173,21 @@ class PartitionedTable:
         if self.is_applied(name):
             return Change([], [])
         name = name or uuid.uuid4().hex
-        superseded = storage.join(self.changes_path, "superseded", name)
         with storage.staging_folder(self.spark, storage.join(self.changes_path, "staged")) as staging:
             staged = self._stage(rows if clustered else cluster_by_partition(rows, self.keys), staging)
             moves = {
-                "in": {file: _moved_to(self.folder(self._partition_of(file)), file) for file in staged},
-                "out": {
-                    file: _moved_to(storage.join(superseded, *self._folder_names(self._partition_of(file))), file)
-                    for file in files
-                },
+                "in": {file: storage.moved_to(self.folder(self._partition_of(file)), file) for file in staged},
+                "out": {file: self._superseded_path(file, name) for file in files},
             }
             storage.write_note(self.spark, self._note("pending", name), json.dumps(moves))
             self._carry_out(self._note("pending", name))
+        log.info("Change %s added %d files to %s and took out %d", name, len(staged), self.path, len(files))
         return self._change(moves)
 
     def recover(self) -> None:
         """Finish every change that was interrupted. Call this before reading the table in order to rewrite it."""
         for note in storage.find(self.spark, self.changes_path, "pending/*.json"):
+            log.warning("Finishing the interrupted change %s", note)
             self._carry_out(note)
 
     def is_applied(self, name: str | None) -> bool:
@@ -191,7 +204,7 @@ class PartitionedTable:
         storage.move_files(self.spark, moves["in"])
         storage.move_files(self.spark, moves["out"])
         self._on_change(self._change(moves))
-        storage.move_files(self.spark, {note: _moved_to(storage.join(self.changes_path, "done"), note)})
+        storage.move_files(self.spark, {note: storage.moved_to(storage.join(self.changes_path, "done"), note)})
 
     def _stage(self, rows: DataFrame, staging: str) -> list[str]:
         """Write rows in a single pass and return the files.
@@ -202,7 +215,7 @@ class PartitionedTable:
         known = {(field.name, field.dataType.simpleString()) for field in self.schema}
         if foreign := [column for column in rows.dtypes if column not in known]:
             raise ValueError(f"Columns that do not fit the table at {self.path}: {foreign}")
-        options = {"compression": "snappy", "maxRecordsPerFile": MAX_ROWS_PER_FILE}
+        options = {"compression": "snappy", "maxRecordsPerFile": self.max_rows_per_file}
         by_key = storage.join(staging, "keyed")
         side = storage.join(staging, "keyless")
         rows.write.options(**options).partitionBy(*self.keys).parquet(by_key)
@@ -234,6 +247,10 @@ class PartitionedTable:
             return KEYLESS
         return tuple(int(value) for _, _, value in folders)
 
+    def _superseded_path(self, file: str, name: str) -> str:
+        folder = storage.join(self.changes_path, "superseded", name, *self._folder_names(self._partition_of(file)))
+        return storage.moved_to(folder, file)
+
     def _note(self, state: str, name: str) -> str:
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"The name of a change may hold letters, digits, '-' and '_' only: {name!r}")
@@ -251,10 +268,6 @@ class PartitionedTable:
         """Called once the files of a change are in place; again if the job stops before it is noted as done."""
 
 
-def _moved_to(folder: str, file: str) -> str:
-    return storage.join(folder, file.rpartition("/")[2])
-
-
 def _key_filters(keys: DataFrame) -> tuple[DataFrame, Column]:
     """The keys, marked for broadcast if they fit, and the range of the first as a filter for Parquet scans."""
     first = keys.schema[0]

@@ -1,5 +1,6 @@
 """File system calls for any store that the cluster is configured for. No row data passes through here."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,8 +14,12 @@ from pyspark.sql import SparkSession
 CONCURRENT_CALLS = 16
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -56,15 +61,30 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or [])
 
 
+def moved_to(folder: str, file: str) -> str:
+    """The path of a file in another folder."""
+    return join(folder, posixpath.basename(file))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
 def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    """Move each file to its target. Files that have arrived there already are passed over."""
+    """Move each file to its target, within one store. Files that have arrived there already are passed over."""
+    if not targets:
+        return
+    store, _ = _locate(spark, next(iter(targets)))
+    as_path = _path_class(spark)
+    for folder in set(map(posixpath.dirname, targets.values())):
+        store.mkdirs(as_path(folder))
 
     def move(source: str, target: str) -> None:
-        (store, old), (_, new) = _locate(spark, source), _locate(spark, target)
-        if store.exists(old) or not store.exists(new):
-            store.mkdirs(new.getParent())
-            if not store.rename(old, new):
-                raise OSError(f"Could not move {source} to {target}")
+        old, new = as_path(source), as_path(target)
+        arrived = store.rename(old, new) if store.exists(old) else store.exists(new)
+        if not arrived:
+            raise OSError(f"Could not move {source} to {target}")
 
     with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
         list(pool.map(move, targets, targets.values()))
@@ -97,7 +117,7 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
     This is the only place where the library deletes anything.
     """
-    path = join(parent, uuid.uuid4().hex)
+    path = join(parent, f"staging-{uuid.uuid4().hex}")
     store, location = _locate(spark, path)
     store.mkdirs(location)
     yield path

@@ -1,9 +1,11 @@
 """The input tables with their declared schemas, and plain Parquet results."""
 
+import posixpath
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,14 +72,30 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
+def save_csv(rows: DataFrame, path: str) -> None:
+    """Store rows in a new folder of CSV files with headers, quoted as spreadsheets expect and not trimmed."""
+    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that equal no stored one. ``exceptAll`` would rebuild all copies of a row in one task."""
+    known = stored.distinct().toDF(*[f"_stored_{name}" for name in stored.columns])
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in rows.columns], "left_anti")
+
+
 def append_if_any(rows: DataFrame, path: str, skip_stored: bool = False) -> DataFrame:
     """Add rows to a Parquet folder in few files, writing nothing without any; return the whole folder.
 
     With ``skip_stored``, rows that the folder holds already are left out, so a rerun adds nothing.
+    The files are staged beside the folder, because Spark's own appends to one folder cannot overlap.
     """
     spark = rows.sparkSession
-    if skip_stored and storage.exists(spark, path) and not rows.isEmpty():
-        rows = rows.exceptAll(read_folder(spark, path, rows.schema))
+    path = storage.qualified(spark, path)
     if not rows.isEmpty():
-        rows.hint("rebalance").write.parquet(path, mode="append")
+        check = skip_stored and storage.exists(spark, path)
+        new = _not_among(rows, read_folder(spark, path, rows.schema)) if check else rows
+        with storage.staging_folder(spark, posixpath.dirname(path)) as staging:
+            staged = save_table(new.hint("rebalance"), storage.join(staging, "rows"))
+            files = [] if check and staged.isEmpty() else storage.find(spark, staging, "rows/part-*")
+            storage.move_files(spark, {file: storage.moved_to(path, file) for file in files})
     return read_folder(spark, path, rows.schema)

@@ -4,7 +4,6 @@ A CSV stream would need one header for all files. These streams therefore carry
 batch load reads the files, each by its own header.
 """
 
-from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from depotlake.functions.objects import STORE_SCHEME
 from depotlake.jobs.load import load_files
 from depotlake.operators.notifications import started_records
-from depotlake.schema import DATE_FORMATS
+from depotlake.schema import STANDARD_CSV, CsvFormat
 from depotlake.sources import storage
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.tables import MAX_FILE_AGE, append_if_any, small_table
@@ -33,7 +32,7 @@ def ingest_on_arrival(
     landing: str,
     checkpoint: str,
     interval: str | None = None,
-    date_formats: Sequence[str] = DATE_FORMATS,
+    csv_format: CsvFormat = STANDARD_CSV,
     files_per_load: int = FILES_PER_LOAD,
 ) -> StreamingQuery:
     """Watch a folder and load each new file exactly once, also across a stop and restart.
@@ -52,7 +51,7 @@ def ingest_on_arrival(
     def load(batch: DataFrame, name: str) -> None:
         # Spark lists a batch's files several times if one of them has a glob character in its name.
         if paths := sorted(row.path for row in batch.distinct().collect()):
-            load_files(lake, paths, date_formats, name)
+            load_files(lake, paths, csv_format, name)
 
     return store_batches(arrivals.select("path"), lake, load, checkpoint, interval)
 
@@ -62,7 +61,7 @@ def ingest_on_notification(
     messages: DataFrame,
     checkpoint: str,
     interval: str | None = None,
-    date_formats: Sequence[str] = DATE_FORMATS,
+    csv_format: CsvFormat = STANDARD_CSV,
     store: str = STORE_SCHEME,
     files_per_load: int = FILES_PER_LOAD,
 ) -> StreamingQuery:
@@ -81,6 +80,6 @@ def ingest_on_notification(
             missing = small_table(lake.spark, [(path,) for path in set(paths) - set(found)], "path string")
             append_if_any(missing, lake.side_folder(MISSING_FOLDER), skip_stored=True)
             if found:
-                load_files(lake, found, date_formats, replace=True)
+                load_files(lake, found, csv_format, replace=True)
 
     return store_batches(announced, lake, load, checkpoint, interval)

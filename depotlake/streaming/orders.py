@@ -9,6 +9,7 @@ from depotlake.functions.money import cents, revenue, to_amount
 from depotlake.operators.cleaning import clean_sales
 from depotlake.operators.joins import lookup
 from depotlake.sources.partitioned import PartitionedTable
+from depotlake.sources.workspace import cached
 from depotlake.streaming.runner import store_batches, upsert_changes
 
 # A line that is received more than this many days after its order date counts as late.
@@ -93,7 +94,8 @@ def stream_current_orders(raw: DataFrame, path: str, checkpoint: str, interval:
         def add_parts(stored: DataFrame) -> DataFrame:
             return _mark_current(_totals_by_delivery(parts.union(stored.select(*parts.columns))))
 
-        table.merge(parts, ["order_id"], add_parts, name)
+        with cached(parts):
+            table.merge(parts, ["order_id"], add_parts, name)
 
     lines = clean_sales(raw.dropna(subset="order_id"), keep=["delivery_id", "received_at"]).select(
         "order_id",

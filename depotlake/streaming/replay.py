@@ -1,5 +1,6 @@
 """Feed stored tables to a streaming job in time order, to backfill its output or to try it out."""
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -33,12 +34,20 @@ def replay(
 ) -> None:
     """Deliver all rows of the tables in waves, starting the job for each wave and letting it stop after.
 
-    ``start_job`` gets one stream per table. The first table decides where the waves are cut.
+    ``start_job`` gets one stream per table. The first table decides where the waves are cut. Each table
+    is written once, and its files are then moved into the ``inbox`` wave by wave.
     """
     first = next(iter(tables))
     spark = tables[first].sparkSession
     wave_of = cut_into_waves(tables[first], ARRIVAL_COLUMNS[first], waves)
-    for wave in range(waves):
+    with storage.staging_folder(spark, inbox) as waiting:
         for name, rows in tables.items():
-            rows.where(wave_of(ARRIVAL_COLUMNS[name]) == wave).write.parquet(storage.join(inbox, name), "append")
-        start_job(*[stream_table(spark, storage.join(inbox, name), name) for name in tables]).awaitTermination()
+            numbered = rows.withColumn("wave", wave_of(ARRIVAL_COLUMNS[name]))
+            numbered.write.partitionBy("wave").parquet(storage.join(waiting, name))
+            storage.make_folder(spark, storage.join(inbox, name))
+        for wave in range(waves):
+            for name in tables:
+                files = storage.find(spark, waiting, f"{name}/wave={wave}/part-*")
+                targets = {file: storage.join(inbox, name, f"{uuid.uuid4().hex}.parquet") for file in files}
+                storage.move_files(spark, targets)
+            start_job(*[stream_table(spark, storage.join(inbox, name), name) for name in tables]).awaitTermination()

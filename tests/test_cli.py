@@ -1,10 +1,12 @@
 """The command line, run within the tests' Spark session."""
 
+import csv
+
 import pytest
 
 from depotlake import cli
 from tests.compare import assert_same_rows
-from tests.rows import messages, payload, record, write_file
+from tests.rows import NOON, messages, payload, raw_lines, record, table, upload_lines, write_file
 
 
 def test_from_files_to_a_report(spark, lake, tmp_path, capsys):
@@ -33,6 +35,48 @@ def test_from_files_to_a_report(spark, lake, tmp_path, capsys):
         assert_same_rows(spark.read.parquet(output).select(column), zip(expected))
 
 
+def test_deliveries_are_appended_merged_withdrawn_and_exported(spark, lake, tmp_path):
+    first, second, root = str(tmp_path / "first"), str(tmp_path / "second"), ["--root", lake.root]
+    product = ' Cola "Zero", 1 l'
+    raw_lines(spark, {"order_id": "A"}, {"order_id": "B", "delivery_id": 2}).write.parquet(first)
+    raw_lines(spark, {"order_id": "A", "delivery_id": 3, "product": product}, first_id=3).write.parquet(second)
+
+    cli.main(["append", first, *root])
+    cli.main(["upsert", second, *root])
+    cli.main(["withdraw", "2", *root])
+    export = ["--database", lake.database, "--output", str(tmp_path / "export"), "--format", "csv"]
+    cli.main(["sql", "SELECT order_id, product FROM processed_sales", *root, *export])
+
+    [file] = (tmp_path / "export").glob("*.csv")
+    assert list(csv.reader(file.read_text().splitlines())) == [["order_id", "product"], ["A", product]]
+
+
+def test_dialects_are_shown_and_archived_uploads_resumed_by_them(spark, lake, tmp_path, capsys):
+    lines = ["Order_ID;Order_Date", "A;8/23/2023"]
+    cli.main(["dialects", write_file(tmp_path / "a.csv", *lines)])
+    assert "month_first" in capsys.readouterr().out
+
+    archive = {
+        "uploads": table(spark, "uploads", [(1, "landing", "a.csv", NOON)]),
+        "upload_lines": upload_lines(spark, {1: lines}),
+        "load_runs": table(spark, "load_runs", []),
+    }
+    for name, rows in archive.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    cli.main(["resume", "--data-dir", str(tmp_path), "--root", lake.root, "--detect"])
+    assert list(lake.files()) == [(2023, 8)]
+
+
+def test_a_stream_follows_one_folder_per_input(spark, tmp_path):
+    inbox, live = str(tmp_path / "inbox"), str(tmp_path / "live")
+    raw_lines(spark, {}, {}).write.parquet(inbox)
+    options = [inbox, "--into", live, "--checkpoint", str(tmp_path / "progress")]
+    cli.main(["stream", "daily_revenue", *options])
+    assert_same_rows(spark.read.parquet(live).select("lines", "revenue"), [(2, 20.0)])
+    with pytest.raises(SystemExit, match="uploads, load_runs"):
+        cli.main(["stream", "upload_run_match", *options])
+
+
 def test_dispatch_shows_the_replies(spark, tmp_path, capsys):
     inbox, requests = str(tmp_path / "inbox"), str(tmp_path / "requests")
     messages(spark, payload(record("a.csv"), {})).write.parquet(inbox)

@@ -168,6 +168,18 @@ def test_a_summary_refresh_touches_only_the_given_months(spark, lake):
     assert stored.files()[2025, 1] == january
 
 
+def test_a_summary_finds_the_months_that_changed_by_itself(spark, lake):
+    lake.append(sales(spark, sale(JANUARY, order_id="stays"), sale(order_id="moves"), sale(None)))
+    january = summary.refresh_monthly_summary(lake).files()[2025, 1]
+    lake.merge(sales(spark, sale(JUNE, order_id="moves")), ["order_id"])
+    assert summary.stale_months(lake) == {(2025, 5), (2025, 6)}
+
+    stored = summary.refresh_monthly_summary(lake)
+    files = stored.files()
+    assert_same_rows(stored.read().select("month", "lines"), [(1, 1), (6, 1)])
+    assert files[2025, 1] == january and summary.refresh_monthly_summary(lake).files() == files
+
+
 def test_every_notification_loads_the_version_of_its_moment(spark, lake):
     keys = [("a b", 10), ("a b", 30), ("clash", 0), ("empty", 0)]
     versions = table(spark, "uploads", [(i, "landing", key, at(moment)) for i, (key, moment) in enumerate(keys, 1)])

@@ -8,10 +8,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from depotlake import clean_sales, load_files, load_sales
-from depotlake.jobs.load import parse_lines
+from depotlake import CsvFormat, clean_sales, load_files, load_sales
+from depotlake.jobs.load import ingest_files, parse_lines
 from depotlake.operators import joins
 from depotlake.schema import SALES_COLUMNS, SALES_SCHEMA
 from depotlake.session import temporary_settings
@@ -115,6 +115,15 @@ def test_a_missing_file_fails_the_load_before_anything_is_stored(lake, tmp_path)
     assert lake.files() == {}
 
 
+def test_a_file_that_is_overwritten_during_its_load_is_not_read_by_the_old_header(spark, lake, tmp_path):
+    source = write_file(tmp_path / "a.csv", "Product,Region", "Cola,North")
+    with ingest_files(spark, source) as parsed:
+        write_file(tmp_path / "a.csv", "Region,Product", "North,Cola")
+        with pytest.raises(SparkRuntimeException, match="a.csv changed while it was being read"):
+            lake.append(parsed.rows)
+    assert lake.files() == {}
+
+
 @pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_a_large_file_is_read_in_splits_and_loses_only_its_header(spark, lake, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
@@ -128,11 +137,11 @@ def test_a_large_file_is_read_in_splits_and_loses_only_its_header(spark, lake, t
 
 def test_month_first_dates_load_with_their_own_format(lake, tmp_path):
     source = write_file(tmp_path / "a.csv", "Order_Date", "8/23/2023", "10/11/2023")
-    assert load_files(lake, source, ["M/d/yyyy"]).months == [(2023, 8), (2023, 10)]
+    assert load_files(lake, source, CsvFormat(date_formats=["M/d/yyyy"])).months == [(2023, 8), (2023, 10)]
 
 
 def test_semicolon_files_load_with_their_own_separator(lake, tmp_path):
-    load_files(lake, write_file(tmp_path / "a.csv", "Product;Quantity", '"Cola; 0,5 l";3'), separator=";")
+    load_files(lake, write_file(tmp_path / "a.csv", "Product;Quantity", '"Cola; 0,5 l";3'), CsvFormat(separator=";"))
     assert_same_rows(lake.read().select("product", "quantity"), [("Cola; 0,5 l", 3)])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from depotlake.operators import joins
 from depotlake.operators.components import connected_components
-from depotlake.operators.ordered import number_rows, scan_in_order
+from depotlake.operators.ordered import as_of_join, number_rows, scan_in_order
 from depotlake.operators.quantiles import interpolated_percentile, lower_percentile, rank_values
 from depotlake.operators.versions import version_at
 from depotlake.session import temporary_settings
@@ -52,6 +52,22 @@ def test_one_large_group_is_numbered_by_several_tasks(spark, many_tasks):
     assert len({row.task for row in numbered}) > 1
 
 
+def test_an_as_of_join_equals_searching_all_events(spark, many_tasks, skewed_rows):
+    rows = [(key, step // 20, step) for key, step, value in skewed_rows if value is None]
+    events = [(key, step // 20, value) for key, step, value in skewed_rows[40:] if value is not None]
+    expected = []
+    for key, moment, row_id in rows:
+        earlier = [(when, value) for own, when, value in events if own == key and when <= moment]
+        expected.append((key, moment, row_id, max(earlier)[1] if earlier else None))
+    joined = as_of_join(
+        small_table(spark, rows, "key string, moment int, id int"),
+        small_table(spark, events, "key string, moment int, value int"),
+        ["key"],
+        "moment",
+    )
+    assert_same_rows(joined, expected)
+
+
 def test_quantiles_are_exact(spark, many_tasks, skewed_rows):
     ranked = rank_values(small_table(spark, skewed_rows, "key string, step int, value int"), ["key"], "value")
     found = ranked.groupBy("key").agg(lower_percentile("value", 95), interpolated_percentile("value", 37))

@@ -32,6 +32,8 @@ PLANS_WITH_SQL = {
     loading.resolve_headers: loading_sql.RESOLVE_HEADERS,
     loading.clean_sales: loading_sql.CLEAN_SALES,
     loading.clean_semicolon_files: loading_sql.CLEAN_SEMICOLON_FILES,
+    loading.detect_file_dialects: loading_sql.DETECT_FILE_DIALECTS,
+    loading.load_mixed_dialects: loading_sql.LOAD_MIXED_DIALECTS,
     loading.screen_deliveries: loading_sql.SCREEN_DELIVERIES,
     loading.quarantine_undated: loading_sql.QUARANTINE_UNDATED,
     loading.partition_manifest: loading_sql.PARTITION_MANIFEST,
@@ -70,6 +72,7 @@ PLANS_WITH_SQL = {
     audits.fill_missing_attributes: audits_sql.FILL_MISSING_ATTRIBUTES,
     audits.load_run_health: audits_sql.LOAD_RUN_HEALTH,
     audits.trace_uploads: audits_sql.TRACE_UPLOADS,
+    audits.premature_loads: audits_sql.PREMATURE_LOADS,
     dashboard.monthly_revenue_trend: dashboard_sql.MONTHLY_REVENUE_TREND,
     dashboard.sales_cube: dashboard_sql.SALES_CUBE,
     dashboard.top_products_by_region: dashboard_sql.TOP_PRODUCTS_BY_REGION,

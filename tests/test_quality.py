@@ -179,3 +179,14 @@ def test_tracing_says_where_an_upload_got_stuck(spark):
     log = table(spark, "load_runs", [(run_id, *attempt) for run_id, attempt in enumerate(attempts)])
     traced = runs.trace_uploads(uploads, announced, log)
     assert_same_rows(traced.select("upload_id", "finding"), enumerate(states))
+
+
+def test_a_load_is_premature_unless_its_latest_wait_had_settled(spark, many_tasks):
+    checks = {1: [(0, 5), (2, 5)], 2: [(100, 1), (131, 2)], 3: [(200, None)]}
+    readings = [(moment, wait, "k", at(moment), size) for wait in checks for moment, size in checks[wait]]
+    starts = [-1, 0.5, 2, 99, 140, 200]
+    attempts = table(spark, "load_runs", [(run, "k", at(start), None, "FAILED") for run, start in enumerate(starts)])
+    assert_same_rows(
+        runs.premature_loads(attempts, table(spark, "size_readings", readings)).drop("object_uri", "run_state"),
+        [(0, None, "unchecked", None), (1, 1, "too_early", 1.5), (4, 2, "timed_out", None), (5, 3, "open", None)],
+    )

@@ -1,5 +1,6 @@
 """Changes to a partitioned table survive a stop at any point, and the catalog follows them."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from depotlake import SalesLake
+from depotlake.session import temporary_settings
 from depotlake.sources import storage
 from depotlake.sources.partitioned import KEYLESS, PartitionedTable
 from depotlake.sources.tables import append_if_any, save_table, small_table
@@ -122,6 +124,27 @@ def test_a_side_folder_keeps_repeats_but_gains_nothing_from_a_rerun(spark, tmp_p
     assert_same_rows(append_if_any(rows, path, skip_stored=True), rows)
 
 
+def test_a_rerun_adds_no_file_and_later_rows_still_arrive(spark, tmp_path):
+    folder = tmp_path / "side"
+    for _ in range(2):
+        append_if_any(spark.range(2), str(folder), skip_stored=True)
+    assert len(list(folder.glob("part-*"))) == 1
+    assert_same_rows(append_if_any(spark.range(3), str(folder), skip_stored=True), spark.range(3))
+    assert list(tmp_path.iterdir()) == [folder]
+
+
+def test_appends_to_one_side_folder_can_overlap(spark, tmp_path):
+    path = str(tmp_path / "side")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda number: append_if_any(spark.range(number, number + 1), path), range(6)))
+    assert_same_rows(spark.read.parquet(path), spark.range(6))
+
+
+def test_the_session_chooses_how_many_rows_a_file_holds(spark, stored):
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        assert len(stored.append(small_table(spark, [("x", 0, 7)] * 5, SCHEMA)).added) == 3
+
+
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     folder = new_folder(spark, "trial")
     assert folder.startswith(spark.sparkContext.getCheckpointDir()) and folder != new_folder(spark, "trial")
