@@ -22,12 +22,13 @@ from depotlake.schema import SEPARATORS, STANDARD_CSV, TABLE_NAME, CsvFormat
 from depotlake.sources.catalog import Month
 from depotlake.sources.csv_files import open_lines
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import KEYLESS
-from depotlake.sources.tables import append_if_any
+from depotlake.sources.partitioned import KEYLESS, Change
+from depotlake.sources.tables import append_if_any, read_folder
 from depotlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+ACCEPTED_FOLDER = "accepted_files"
 REJECTED_FOLDER = "rejected_files"
 
 
@@ -85,6 +86,22 @@ def ingest_files(
         yield parse_lines(lines, "source_file", csv_format, strip_mark=False)
 
 
+def _store(lake: SalesLake, parsed: ParsedFiles, name: str | None, replace: bool) -> Change:
+    """Add the files' rows to the lake, with ``replace`` in place of earlier rows from the same paths.
+
+    Every load lists its paths before it stores a row. A path that is not on that list can have no rows
+    yet, so the lake is searched only for files that really come again.
+    """
+    folder = lake.side_folder(ACCEPTED_FOLDER)
+    accepted = parsed.layouts.where(~F.col("rejected")).select("source_file")
+    listed_before = read_folder(lake.spark, folder, accepted.schema)
+    append_if_any(accepted, folder)
+    repeated = accepted.join(listed_before, "source_file", "left_semi")
+    if replace and not repeated.isEmpty():
+        return lake.merge(repeated, ["source_file"], lambda earlier: parsed.rows, name)
+    return lake.append(parsed.rows, name)
+
+
 def load_files(
     lake: SalesLake,
     paths: str | Sequence[str],
@@ -98,16 +115,12 @@ def load_files(
     folder; the others are loaded. Nothing is deduplicated, so loading a file again doubles its rows.
     There are two ways to prevent that. A load that is given a ``name`` adds its rows once, however
     often it is retried. With ``replace``, each file's rows take the place of those that the lake
-    holds from the same path, which costs a scan of that one column.
+    holds from the same path.
     """
     with ingest_files(lake.spark, paths, csv_format) as parsed:
         rejected = parsed.layouts.where("rejected").select("source_file", "clashing_names", "header_text")
         append_if_any(rejected, lake.side_folder(REJECTED_FOLDER), skip_stored=True)
-        if replace:
-            accepted = parsed.layouts.where(~F.col("rejected")).select("source_file")
-            change = lake.merge(accepted, ["source_file"], lambda earlier: parsed.rows, name)
-        else:
-            change = lake.append(parsed.rows, name)
+        change = _store(lake, parsed, name, replace)
         dated_rows, undated_rows = lake.read(change.added).agg(*route_counts()).first()
     log.info("Loaded %d dated and %d undated rows into %s", dated_rows, undated_rows, lake.root)
     return LoadReport(dated_rows, undated_rows, [month for month in change.partitions if month != KEYLESS], rejected)

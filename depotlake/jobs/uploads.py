@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotlake.functions.money import revenue
 from depotlake.jobs.load import ParsedFiles, parse_lines
-from depotlake.operators.joins import broadcast_if_small, lookup, lookup_table
+from depotlake.operators.joins import broadcast_if_small, join_many, lookup, lookup_table
 from depotlake.operators.notifications import started_records
 from depotlake.operators.routing import route_counts
 from depotlake.operators.versions import OBJECT, VERSION, latest_versions, uploaded_files, version_at
@@ -55,7 +55,7 @@ def load_notified_uploads(
     requests = materialize(version_at(started, uploads, "received_at"))
     parsed = _parse_uploads(requests, lines, csv_format)
     loads = requests.dropna(subset="upload_id").select(*record, "upload_id", F.col("received_at").alias("loaded_at"))
-    change = lake.append(parsed.rows.join(broadcast_if_small(loads), "upload_id"))
+    change = lake.append(join_many(parsed.rows, loads, "upload_id"))
     outcome = F.when(F.isnull("upload_id"), "missing").when(F.col("rejected"), "rejected").otherwise("loaded")
     report = _with_results(requests, record, parsed.layouts, lake.read(change.added)).select(
         *record, "object_uri", "upload_id", outcome.alias("outcome"), "dated_rows", "undated_rows", "revenue"

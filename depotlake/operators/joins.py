@@ -9,6 +9,9 @@ from depotlake.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# In a join of many to many, one task pairs a row with about this many others at most.
+PARTNERS_PER_LANE = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key. A null key matches a null key.
@@ -40,3 +43,20 @@ def lookup_table(table: DataFrame) -> DataFrame:
     Adaptive execution would also notice a small side, but only after shuffling the large one.
     """
     return broadcast_if_small(materialize(table))
+
+
+def join_many(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join rows to a stored table of distinct rows, where one key may be frequent on both sides.
+
+    Adaptive execution balances a join's input but not its output, so one task would multiply all rows
+    of such a key. Its rows in ``table`` are therefore dealt into lanes, and a copy of its ``rows`` for
+    each lane is spread over all tasks. Without such a key, nothing extra is shuffled.
+    """
+    lanes = table.groupBy(key).agg(F.ceil(F.count("*") / PARTNERS_PER_LANE).alias("_lanes"))
+    if lanes.where(F.col("_lanes") > 1).isEmpty():
+        return lookup(rows, broadcast_if_small(table), [key])
+    lanes = lookup_table(lanes)
+    dealt = lookup(table, lanes, [key]).withColumn("_lane", F.pmod(F.xxhash64(*table.columns), "_lanes"))
+    copies = lookup(rows, lanes, [key]).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    spread = copies.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    return lookup(spread, lookup_table(dealt.drop("_lanes")), [key, "_lane"]).drop("_lanes", "_lane")

@@ -1,5 +1,7 @@
 """One spelling for each product."""
 
+import hashlib
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,26 @@ def _with_edit_keys(forms: DataFrame) -> DataFrame:
     A place is a character or the gap before one. Two different forms share a key exactly if they hold
     the same digits and are one insertion, deletion or replacement apart.
     """
-    form, place = F.col("form"), F.col("place")
-    left = F.left(form, F.shiftright(place, 1))
-    right = F.substr(form, F.shiftright(place + 1, 1) + 1)
-    places = forms.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(form) * 2)))
-    return places.withColumn("key", F.unhex(F.md5(F.concat_ws("\n", "digits", left, right))))
+
+    # Running hashes take one step per character. Spark's would read a long name anew for every place.
+    def running_hashes(text: str, start: str) -> list[bytes]:
+        state = hashlib.blake2s(start.encode(), digest_size=12)
+        hashes = [state.digest()]
+        for character in text:
+            state.update(character.encode())
+            hashes.append(state.digest())
+        return hashes
+
+    def keys_of(form: str, digits: str) -> list[bytes]:
+        before = running_hashes(form, f"{digits}\n")
+        after = running_hashes(form[::-1], "")[::-1]
+        return [left + right for left, right in [*zip(before, after), *zip(before, after[1:])]]
+
+    @F.pandas_udf("array<binary>")
+    def edit_keys(texts: pd.Series, digits: pd.Series) -> pd.Series:
+        return pd.Series(map(keys_of, texts, digits), dtype=object)
+
+    return forms.select("rank", "weight", F.explode(edit_keys("form", "digits")).alias("key"))
 
 
 def _typo_targets(forms: DataFrame, weight_ratio: int) -> DataFrame:
@@ -53,7 +70,7 @@ def _typo_targets(forms: DataFrame, weight_ratio: int) -> DataFrame:
     common = _with_edit_keys(sized.where(F.col("weight") >= F.col("lightest") * weight_ratio))
     best = common.groupBy("key").agg(F.min("rank").alias("best_rank"), F.max("weight").alias("best_weight"))
     return (
-        lookup(rare.select("rank", "weight", "key"), best, ["key"])
+        lookup(rare, best, ["key"])
         .where(F.col("best_weight") >= F.col("weight") * weight_ratio)
         .groupBy("rank")
         .agg(F.min("best_rank").alias("target_rank"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count, islice
+from itertools import islice
 from unittest.mock import patch
 
 import pytest
@@ -14,12 +14,16 @@ from depotlake.sources import storage
 def stop_at_move(number: int) -> Iterator[None]:
     """Expect the block to fail at its ``number``-th move of files, counted from 0, with half of them moved.
 
-    One change to a table makes four: its note, the new files, the old files and its note again.
+    One change to a table makes four: its note, the new files, the old files and its note again. Moves
+    before the first note, which go to side folders, are not counted.
     """
-    move_files, calls = storage.move_files, count()
+    move_files = storage.move_files
+    counted = []
 
     def move_or_stop(spark, targets) -> None:
-        if next(calls) != number:
+        if counted or any("/pending/" in target for target in targets.values()):
+            counted.append(targets)
+        if len(counted) != number + 1:
             return move_files(spark, targets)
         move_files(spark, dict(islice(targets.items(), len(targets) // 2)))
         raise OSError("stopped by the test")

@@ -18,6 +18,7 @@ from depotlake.session import temporary_settings
 from depotlake.sources.csv_files import write_csv_files
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import HEADER, upload_lines, write_file
+from tests.stops import stop_at_move
 
 LINE = 'ORD1,CUS1,B2B,"Cola, 1 l",Soft,"1,250.00",2,10,,North,07/03/2024'
 
@@ -91,6 +92,22 @@ def test_a_replacing_load_takes_out_only_the_same_files_rows(lake, tmp_path):
     assert_same_rows(lake.read().select("order_id", "month"), [("new", 5), ("broken", None), ("other", None)])
 
 
+def test_a_replacing_load_of_a_new_file_does_not_search_the_lake(lake, tmp_path):
+    load_files(lake, write_file(tmp_path / "a.csv", HEADER, LINE))
+    [stored] = (tmp_path / "lake/processed").rglob("*.parquet")
+    stored.write_text("made unreadable for the test")
+    assert load_files(lake, write_file(tmp_path / "b.csv", HEADER, LINE), replace=True).dated_rows == 1
+
+
+@pytest.mark.parametrize("move", [0, 1, 3], ids=["listed", "noted", "stored"])
+def test_a_replacing_load_can_be_repeated_after_a_stop(lake, tmp_path, move):
+    source = write_file(tmp_path / "a.csv", HEADER, LINE, "undated")
+    with stop_at_move(move):
+        load_files(lake, source, replace=True)
+    load_files(lake, source, replace=True)
+    assert_same_rows(lake.read().select("order_id"), [("ORD1",), ("undated",)])
+
+
 def test_loads_can_run_side_by_side(lake, tmp_path):
     lake.catalog.create()
     sources = [write_file(tmp_path / f"{i}.csv", HEADER, LINE, "undated") for i in range(4)]

@@ -99,6 +99,16 @@ def test_lookup_splits_a_hot_key_even_next_to_an_aggregation(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_the_pairs_of_a_key_that_is_frequent_on_both_sides_are_made_by_many_tasks(spark):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 20, numPartitions=1).select(key, F.col("id").alias("line"))
+    partners = spark.range(5, 2000).select(key, F.col("id").alias("partner"))
+    joined = joins.join_many(rows, partners, "key")
+    assert_same_rows(joined, rows.join(partners, "key"))
+    pairs = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(pairs) < sum(pairs) / 4
+
+
 @pytest.mark.parametrize("limit, strategy", [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)

@@ -150,6 +150,13 @@ def test_product_names_unify_as_by_comparing_all_pairs(spark, many_tasks):
     assert {row[-1] for row in expected} == {"typo", "same", "variant"}
 
 
+def test_a_typo_is_found_at_the_end_of_a_very_long_name(spark):
+    name = "long name " * 20_000 + "a"
+    lines = sales(spark, *[sale(product=name)] * 20, sale(product=name + "b"))
+    unified = products.unify_product_names(lines).select("lines", "canonical_product", "match_kind")
+    assert_same_rows(unified, [(20, name, "same"), (1, name, "typo")])
+
+
 def test_runs_overlap_across_midnight_but_not_end_to_start(spark, many_tasks):
     midnight = 12 * 3600
     attempts = [
