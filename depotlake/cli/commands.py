@@ -133,6 +133,16 @@ def recover_undated(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Changed {len(changed)} folders")
 
 
+def correct_prices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the stored prices and totals that lost their decimal comma and are a hundred times too large."""
+    print(f"Changed {len(repair.correct_hundredfold_prices(_lake(spark, args)).partitions)} folders")
+
+
+def unify_labels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give each product, category, region and customer type one spelling."""
+    print(f"Changed {len(repair.unify_labels(_lake(spark, args)).partitions)} folders")
+
+
 def refresh_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring the monthly summary up to date, for some months or for all that have changed."""
     return summary.refresh_monthly_summary(_lake(spark, args), args.months).read().drop("fingerprint")

@@ -98,6 +98,8 @@ def _add_maintenance(add: AddCommand) -> None:
     add(commands.repair_catalog, _registered_lake, _output)
     add(commands.remove_doubles, _lake, _output)
     add(commands.recover_undated, _lake)
+    add(commands.correct_prices, _lake)
+    add(commands.unify_labels, _lake)
 
     command = add(commands.refresh_summary, _lake, _output)
     command.add_argument("--months", nargs="+", type=_year_month, metavar="YYYY-MM")

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlake.operators.notifications import started_records, summarize_notifications
+from depotlake.operators.notifications import screen_messages, started_records, summarize_notifications
 from depotlake.sources.tables import append_if_any
+from depotlake.sources.workspace import materialize
 
 
 def dispatch_notifications(messages: DataFrame, requests_path: str, output_root: str) -> DataFrame:
     """Append one load request per started record to ``requests_path``, and return each message's reply."""
-    requests = started_records(messages).select(
+    screened = materialize(screen_messages(messages))
+    requests = started_records(screened).select(
         "message_id", "record_no", "received_at", "object_uri", F.lit(output_root).alias("output_root")
     )
     append_if_any(requests, requests_path)
-    return summarize_notifications(messages)
+    return summarize_notifications(screened)

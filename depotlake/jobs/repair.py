@@ -1,14 +1,16 @@
-"""Jobs that put a lake right: doubled loads, undated rows that can be dated, and a stale catalog."""
+"""Jobs that put a lake right: doubled loads, undated rows, misread prices, stray spellings and a stale catalog."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlake.operators.cleaning import derive_year_month
+from depotlake.functions.numbers import round_total
 from depotlake.operators.joins import broadcast_if_small, lookup, lookup_table
-from depotlake.operators.routing import filter_undated
+from depotlake.operators.routing import has_keys
 from depotlake.quality.dates import RECOVERY_FORMATS, possible_dates
+from depotlake.quality.products import label_variants
+from depotlake.quality.rows import median_prices
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources import storage
 from depotlake.sources.lake import SalesLake
@@ -18,7 +20,12 @@ from depotlake.sources.workspace import materialize
 
 REMOVED_FOLDER = "removed_rows"
 
+# The ``origin`` of rows in which a repair has inferred a value.
 DATED_BY_ORDER = "dated_by_order"
+PRICE_CORRECTED = "price_corrected"
+
+# The text columns that reports group by.
+LABEL_COLUMNS = ("customer_type", "product", "category", "region")
 
 
 def _repeated_rows(stored: DataFrame) -> DataFrame:
@@ -52,22 +59,22 @@ def remove_doubled_loads(lake: SalesLake) -> DataFrame:
     return removed
 
 
+def _dated(day: Column) -> dict[str, Column]:
+    """The values of a row that gets a date."""
+    return {"order_date": day, "year": F.year(day), "month": F.month(day)}
+
+
 def recover_undated_rows(lake: SalesLake, formats: Sequence[str] = RECOVERY_FORMATS) -> Change:
     """Retry the undated rows' date text and move those with exactly one reading into their month.
 
     Moved rows keep ``raw_order_date`` and ``reason``, so they can be told from rows that arrived dated.
     Leaving the undated folder and entering the table is one change, so no stop loses or doubles a row.
     """
-    lake.recover()
-    dates = possible_dates(F.col("raw_order_date"), formats)
-    recovered = F.size("dates") == 1
-    files = files_of(filter_undated(lake.locate()).withColumn("dates", dates).where(recovered))
-    retried = (
-        lake.read(files)
-        .withColumn("dates", dates)
-        .withColumn("order_date", F.when(recovered, F.get("dates", 0)).otherwise(F.col("order_date")))
+    return lake.update(
+        lambda rows: rows.withColumn("dates", possible_dates(F.col("raw_order_date"), formats)),
+        where=~has_keys() & (F.size("dates") == 1),
+        values=_dated(F.get("dates", 0)),
     )
-    return lake.rewrite(files, derive_year_month(retried, where=recovered).drop("dates"))
 
 
 def date_rows_by_order(lake: SalesLake) -> Change:
@@ -77,23 +84,65 @@ def date_rows_by_order(lake: SalesLake) -> Change:
     ``dated_by_order``. Only files of the undated folder are rewritten.
     """
     lake.recover()
-    undated = filter_undated(lake.locate())
-    incomplete = lookup_table(undated.select("order_id").dropna().distinct())
+    incomplete = lookup_table(lake.read_keyless().select("order_id").dropna().distinct())
     agreed = lookup_table(
         lookup(lake.read(), incomplete, ["order_id"], "left_semi")
         .groupBy("order_id")
         .agg(F.when(F.min("order_date") == F.max("order_date"), F.min("order_date")).alias("agreed_date"))
         .dropna()
     )
-    files = files_of(lookup(undated, agreed, ["order_id"], "left_semi"))
-    found = F.isnotnull("agreed_date")
-    completed = lookup(lake.read(files), agreed, ["order_id"], "left").withColumns(
-        {
-            "order_date": F.coalesce("agreed_date", "order_date"),
-            "origin": F.when(found, DATED_BY_ORDER).otherwise(F.col("origin")),
-        }
+    return lake.update(
+        lambda rows: lookup(rows, agreed, ["order_id"], "left"),
+        where=~has_keys() & F.isnotnull("agreed_date"),
+        values={**_dated(F.col("agreed_date")), "origin": F.lit(DATED_BY_ORDER)},
+    )
+
+
+def correct_hundredfold_prices(lake: SalesLake, tolerance: float = 2) -> Change:
+    """Divide by 100 the stored prices whose decimal comma a load deleted, where the raw text is long gone.
+
+    Such a price is a whole number whose hundredth lies within a factor of ``tolerance`` of its product's
+    median. The line's total is divided too, unless it fits the corrected price already. Corrected rows
+    get the ``origin`` ``price_corrected``.
+    """
+    lake.recover()
+    medians = lookup_table(median_prices(lake.read()))
+    median = F.col("median_price")
+    price = F.col("unit_price") / 100
+    total = F.col("totalprice")
+    total_fits = F.abs(total) <= F.abs(price * F.col("quantity")) * tolerance
+    return lake.update(
+        lambda rows: lookup(rows, medians, ["product"], "left"),
+        where=(F.col("unit_price") == F.rint("unit_price")) & (price / median).between(1 / tolerance, tolerance),
+        values={
+            "unit_price": price,
+            "totalprice": F.when(total_fits, total).otherwise(round_total(total / 100)),
+            "origin": F.lit(PRICE_CORRECTED),
+        },
+    )
+
+
+def unify_labels(lake: SalesLake, columns: Sequence[str] = LABEL_COLUMNS) -> Change:
+    """Give labels that differ only in case, spacing or Unicode form their commonest spelling.
+
+    Reports compare text exactly, so ``north`` would otherwise show as a region of its own. Misspelt
+    labels stay: one letter is all that tells ``B2B`` from ``B2C``.
+    """
+    lake.recover()
+    variants = lookup_table(label_variants(lake.read(), columns))
+    usual = {column: f"usual_{column}" for column in columns}
+
+    def with_usual(rows: DataFrame) -> DataFrame:
+        for column, name in usual.items():
+            own = variants.where(F.col("column_name") == column).select("label", "usual").toDF(column, name)
+            rows = lookup(rows, own, [column], "left")
+        return rows
+
+    return lake.update(
+        with_usual,
+        where=F.coalesce(*usual.values()).isNotNull(),
+        values={column: F.coalesce(name, column) for column, name in usual.items()},
     )
-    return lake.rewrite(files, derive_year_month(completed, where=found).drop("agreed_date"))
 
 
 def repair_catalog(lake: SalesLake) -> DataFrame:

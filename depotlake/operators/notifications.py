@@ -15,19 +15,22 @@ BODY_MEMBERS = ("s3", "S3")
 # The JSON values that count as no body.
 EMPTY_VALUES = ("null", "{}", "[]", '""')
 
+# What a record tells beyond its object's address. None of it affects the record's status.
+EVENT_DETAILS = ("sequencer", "event_name", "size_bytes")
+
 
 def _records(payload: Column) -> Column:
     """The payload's top-level list ``Records``, null for any other payload.
 
-    Each record is reduced to a struct of its ``BODY_MEMBERS``, or to null if it is no object. The
-    struct's fields are renamed by position, as Spark would take ``s3`` and ``S3`` for one name.
+    Each record is reduced to a struct of its event's name and ``BODY_MEMBERS``, or to null if it is no
+    object. The fields are renamed by position, as Spark would take ``s3`` and ``S3`` for one name.
     """
     # The parser ignores what follows the first JSON value. Within an enclosing one, such text is a fault.
     enclosed = F.try_parse_json(F.concat(F.lit('[{"payload":'), payload, F.lit("}]")))
     by_name = ", ".join(f"{name}: variant" for name in BODY_MEMBERS)
     by_position = ", ".join(f"member_{i}: variant" for i in range(len(BODY_MEMBERS)))
-    records = F.try_variant_get(enclosed, "$[0].payload.Records", f"array<struct<{by_name}>>")
-    return records.cast(f"array<struct<{by_position}>>")
+    records = F.try_variant_get(enclosed, "$[0].payload.Records", f"array<struct<eventName: string, {by_name}>>")
+    return records.cast(f"array<struct<event_name: string, {by_position}>>")
 
 
 def _text(value: Column, path: str) -> Column:
@@ -45,7 +48,7 @@ def _is_body(member: Column) -> Column:
 def _unpack(record: Column) -> Column:
     members = [record[f"member_{i}"] for i in range(len(BODY_MEMBERS))]
     body = F.coalesce(*[F.when(_is_body(member), member) for member in members])
-    return F.struct(record.isNotNull().alias("is_object"), body.alias("body"))
+    return F.struct(record.isNotNull().alias("is_object"), record["event_name"].alias("event_name"), body.alias("body"))
 
 
 def _read(unpacked: Column) -> Column:
@@ -55,6 +58,8 @@ def _read(unpacked: Column) -> Column:
         _text(body, "$.bucket.name").alias("bucket_name"),
         _text(body, "$.object.key").alias("encoded_key"),
         _text(body, "$.object.sequencer").alias("sequencer"),
+        unpacked["event_name"].alias("event_name"),
+        F.try_variant_get(body, "$.object.size", "string").try_cast("bigint").alias("size_bytes"),
     )
 
 
@@ -77,17 +82,17 @@ def _screen(record: Column) -> Column:
         F.when(complete, bucket_name).alias("bucket_name"),
         F.when(complete, key).alias("object_key"),
         object_uri(bucket_name, key).alias("object_uri"),
-        record["sequencer"].alias("sequencer"),
+        *[record[name].alias(name) for name in EVENT_DETAILS],
     )
 
 
 def announced_records(payload: Column) -> Column:
-    """A payload's records in order, as ``without_body, bucket_name, encoded_key, sequencer``."""
+    """A payload's records in order, as ``without_body, bucket_name, encoded_key`` and ``EVENT_DETAILS``."""
     return F.transform(F.transform(_records(payload), _unpack), _read)
 
 
 def screened_records(payload: Column) -> Column:
-    """A payload's records in order, as ``status, bucket_name, object_key, object_uri, sequencer``.
+    """A payload's records in order, as ``status, bucket_name, object_key, object_uri`` and ``EVENT_DETAILS``.
 
     The status is ``skipped`` for a record without a body, ``error`` for one that is no object or lacks
     bucket or key, ``ignored`` for a folder, and else ``started``, whatever the event or file suffix.
@@ -95,20 +100,31 @@ def screened_records(payload: Column) -> Column:
     return F.transform(F.transform(announced_records(payload), _decode), _screen)
 
 
-def _one_row_per_record(messages: DataFrame, records: Column) -> DataFrame:
-    kept = [name for name in messages.columns if name != "payload"]
-    exploded = messages.select(*kept, F.posexplode(records).alias("index", "record"))
-    return exploded.select(*kept, (F.col("index") + 1).alias("record_no"), "record.*")
+def screen_messages(messages: DataFrame) -> DataFrame:
+    """Put each message's ``screened_records`` in place of its ``payload``, as the array ``records``.
+
+    Messages that are screened already stay as they are, so the steps below can share one stored parse.
+    """
+    if "payload" not in messages.columns:
+        return messages
+    return messages.withColumn("records", screened_records(F.col("payload"))).drop("payload")
+
+
+def _one_row_per_record(messages: DataFrame) -> DataFrame:
+    kept = [name for name in messages.columns if name not in ("payload", "records")]
+    exploded = messages.select(*kept, F.posexplode_outer("records").alias("index", "record"))
+    # A plain explode would have Spark filter out empty arrays first, and parse every payload again for that.
+    return exploded.dropna(subset="index").select(*kept, (F.col("index") + 1).alias("record_no"), "record.*")
 
 
 def explode_notifications(messages: DataFrame) -> DataFrame:
     """One row per record, numbered from 1, with the fields of ``announced_records`` in place of ``payload``."""
-    return _one_row_per_record(messages, announced_records(F.col("payload")))
+    return _one_row_per_record(messages.withColumn("records", announced_records(F.col("payload"))))
 
 
 def classify_notifications(messages: DataFrame) -> DataFrame:
     """One row per record, numbered from 1, with the fields of ``screened_records`` in place of ``payload``."""
-    return _one_row_per_record(messages, screened_records(F.col("payload")))
+    return _one_row_per_record(screen_messages(messages))
 
 
 def started_records(messages: DataFrame) -> DataFrame:
@@ -118,10 +134,10 @@ def started_records(messages: DataFrame) -> DataFrame:
 
 def summarize_notifications(messages: DataFrame) -> DataFrame:
     """The reply to each message: 400 without records, else 200 and a status per record, even if all fail."""
-    records = F.col("screened")
+    records = F.col("records")
     any_records = F.coalesce(F.array_size(records) > 0, F.lit(False))
     started = F.filter(records, lambda record: record["status"] == "started")
-    return messages.withColumn("screened", screened_records(F.col("payload"))).select(
+    return screen_messages(messages).select(
         "message_id",
         F.when(any_records, 200).otherwise(400).alias("status_code"),
         F.when(~any_records, "no records").alias("message"),

@@ -72,10 +72,14 @@ def csv_scan(lines: DataFrame, file_key: str) -> DataFrame:
     headers = file_headers(lines, file_key).withColumn("width", F.size(split_fields(F.col("header_text"))))
     is_header = F.col("line_no") == F.col("header_no")
     text = F.when(is_header, F.col("header_text")).otherwise(F.col("line_text"))
-    padded = F.concat(split_fields(text), F.array_repeat(F.lit(""), "width"))
+    found = F.col("found")
+    padded = F.concat(found, F.array_repeat(F.lit(""), "width"))
     fitted = F.transform(F.slice(padded, 1, "width"), lambda field: F.nullif(field, F.lit("")))
+    is_complete = (F.size(found) == F.col("width")) & ~F.array_contains(found, "")
+    fields = F.when(is_complete, found).otherwise(fitted)
     return (
         lookup(lines.where(~is_blank(F.col("line_text"))), lookup_table(headers), [file_key])
         .where(F.col("line_no") >= F.col("header_no"))
-        .select(file_key, "line_no", is_header.alias("is_header"), fitted.alias("fields"))
+        .withColumn("found", split_fields(text))
+        .select(file_key, "line_no", is_header.alias("is_header"), fields.alias("fields"))
     )

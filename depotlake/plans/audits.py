@@ -138,3 +138,8 @@ def trace_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def premature_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load runs that began before their upload was known to be complete."""
     return runs.premature_loads(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "size_readings"))
+
+
+def needless_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notification records that start a load for a removed, empty, foreign or already announced file."""
+    return runs.needless_load_requests(read_table(spark, data_dir, "upload_notifications"))

@@ -234,6 +234,16 @@ PREMATURE_LOADS = f"""
            IF(finding = 'too_early', epoch_us(deciding.observed_at) - epoch_us(started_at), NULL) / 1e6 AS seconds_early
     FROM judged LEFT JOIN decisions USING (wait_id, object_uri) WHERE finding IS NOT NULL"""
 
+NEEDLESS_LOAD_REQUESTS = f"""
+    WITH {CLASSIFIED}
+    SELECT message_id, record_no, object_uri,
+           CASE WHEN (record ->> 'eventName') LIKE 'ObjectRemoved%' THEN 'removal'
+                WHEN (body ->> '$.object.size') = '0' THEN 'empty'
+                WHEN NOT regexp_matches(lower(object_uri), '[.]csv([.]gz|[.]bz2)?$') THEN 'not_csv'
+                WHEN row_number() OVER (PARTITION BY object_uri, sequencer
+                                        ORDER BY received_at, message_id, record_no) > 1 THEN 'repeat' END AS reason
+    FROM classified WHERE status = 'started' QUALIFY reason IS NOT NULL"""
+
 PARTLY_REPEATED_UPLOADS = f"""
     WITH {CSV_LINES},
     owned AS (

@@ -150,7 +150,7 @@ def partition_manifest(spark: SparkSession, data_dir: str, root: str = TABLE_FOL
 def classify_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every notification record with its status and decoded object."""
     messages = read_table(spark, data_dir, "upload_notifications")
-    return notifications.classify_notifications(messages).drop("received_at", "sequencer")
+    return notifications.classify_notifications(messages).drop("received_at", *notifications.EVENT_DETAILS)
 
 
 def dispatch_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

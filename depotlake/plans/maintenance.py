@@ -122,6 +122,20 @@ def date_rows_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_folder(lake.read()).agg(F.count("*").alias("lines"), moved.alias("moved_lines"), revenue())
 
 
+def correct_hundredfold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, correct the prices that lost their decimal comma, and return the lake."""
+    lake = history_lake(spark, data_dir)
+    repair.correct_hundredfold_prices(lake)
+    return lake.read().select(*SALES_COLUMNS, F.col("origin").eqNullSafe(repair.PRICE_CORRECTED).alias("corrected"))
+
+
+def unify_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, give each product, category, region and customer type one spelling, and return the lake."""
+    lake = history_lake(spark, data_dir)
+    repair.unify_labels(lake)
+    return lake.read().select(*SALES_COLUMNS)
+
+
 def compact_partitions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Append the history in batches by day of loading, compact it, and total each month with its files."""
     lake = empty_lake(spark)

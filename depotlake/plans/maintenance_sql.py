@@ -1,5 +1,6 @@
 """What the runs in ``maintenance`` return, in DuckDB SQL over the input tables."""
 
+from depotlake.jobs.repair import LABEL_COLUMNS
 from depotlake.plans.shared_sql import (
     CLEANED,
     DATED,
@@ -13,6 +14,7 @@ from depotlake.plans.shared_sql import (
     cleaned,
     day_text,
     possible_dates,
+    rounded,
 )
 
 _KNOWN = "known AS (SELECT * FROM catalog_partitions WHERE table_name = 'processed_sales')"
@@ -95,3 +97,32 @@ WITHDRAW_DELIVERIES = f"""
     SELECT line_id, delivery_id, year, month,
            2 * count(order_date) OVER delivery < count(*) OVER delivery AS withdrawn
     FROM cleaned WINDOW delivery AS (PARTITION BY delivery_id)"""
+
+CORRECT_HUNDREDFOLD_PRICES = f"""
+    WITH medians AS (
+        SELECT product, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price
+        FROM sales_history WHERE unit_price > 0 AND isfinite(unit_price) GROUP BY product HAVING count(*) >= 10),
+    judged AS (
+        SELECT *, coalesce(unit_price % 1 = 0 AND unit_price / 100 / median_price BETWEEN 0.5 AND 2, false) AS corrected
+        FROM sales_history LEFT JOIN medians USING (product)),
+    repaired AS (
+        SELECT * REPLACE (IF(corrected, unit_price / 100, unit_price) AS unit_price,
+            IF(NOT corrected OR abs(totalprice) <= abs(unit_price / 100 * quantity) * 2,
+               totalprice, {rounded("totalprice / 100", 2)}) AS totalprice)
+        FROM judged)
+    SELECT {SALES}, corrected FROM repaired"""
+
+
+def _usual(column: str) -> str:
+    return f"(SELECT usual FROM spellings WHERE column_name = '{column}' AND label = {column}) AS {column}"
+
+
+# DuckDB has no NFKC, so this holds for text without ligatures, wide letters and the like.
+UNIFY_LABELS = rf"""
+    WITH labels AS (UNPIVOT sales_history ON {", ".join(LABEL_COLUMNS)} INTO NAME column_name VALUE label),
+    spellings AS (
+        SELECT column_name, label, first(label) OVER (
+            PARTITION BY column_name, trim(regexp_replace(lower(nfc_normalize(label)), '[\s\p{{Zs}}]+', ' ', 'g'), ' ')
+            ORDER BY count(*) DESC, label) AS usual
+        FROM labels GROUP BY column_name, label)
+    SELECT * EXCLUDE (loaded_at) REPLACE ({", ".join(map(_usual, LABEL_COLUMNS))}) FROM sales_history"""

@@ -294,7 +294,7 @@ CLASSIFIED = f"""
         FROM (SELECT *, {_string("$.bucket.name")} AS bucket, {_string("$.object.key")} AS encoded_key,
                      {_string("$.object.sequencer")} AS sequencer FROM bodies)),
     classified AS (
-        SELECT message_id, received_at, record_no, sequencer,
+        SELECT message_id, received_at, record_no, record, body, sequencer,
                's3://' || bucket || '/' || decoded_key AS object_uri,
                CASE WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'error'
                     WHEN body IS NULL THEN 'skipped'

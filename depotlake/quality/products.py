@@ -1,6 +1,7 @@
-"""One spelling for each product."""
+"""One spelling for each product, region and other label."""
 
 import hashlib
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,20 @@ def name_form(name: Column) -> Column:
     return F.trim(F.regexp_replace(folded(name), r"\s+", " "))
 
 
+def label_variants(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``, every ``label`` that has the ``name_form`` of a commoner one, which is the ``usual``.
+
+    All columns are counted in one pass, and only their distinct values are normalised. Ties go to the
+    smallest text.
+    """
+    labels = sales.unpivot([], list(columns), "column_name", "label").dropna().groupBy("column_name", "label").count()
+    spellings = materialize(labels.withColumn("form", name_form(F.col("label"))))
+    commonest = F.min(F.struct(-F.col("count"), "label"))["label"]
+    usual = spellings.groupBy("column_name", "form").agg(commonest.alias("usual"))
+    variants = lookup(spellings, usual, ["column_name", "form"]).where(F.col("label") != F.col("usual"))
+    return variants.select("column_name", "label", "usual")
+
+
 def _with_edit_keys(forms: DataFrame) -> DataFrame:
     """One row per place where a form could be edited, with a ``key`` for the text left and right of it.
 

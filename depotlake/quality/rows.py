@@ -147,22 +147,26 @@ def partition_column_stats(sales: DataFrame) -> DataFrame:
     )
 
 
+def median_prices(sales: DataFrame, min_prices: int = 10) -> DataFrame:
+    """Each product's ``median_price``: the lower median of its positive, finite prices, given ``min_prices``."""
+    price = F.col("unit_price")
+    priced = sales.where(F.isnotnull("product") & (price > 0) & is_finite(price))
+    return (
+        rank_values(priced, ["product"], "unit_price")
+        .where(F.col("group_size") >= min_prices)
+        .groupBy("product")
+        .agg(lower_percentile("unit_price", 50).alias("median_price"))
+    )
+
+
 def price_outliers(sales: DataFrame, factor: float = 10, min_prices: int = 10) -> DataFrame:
     """The lines priced over ``factor`` times above or below their product's median, as misread commas are.
 
-    The median is the lower one of the product's positive prices, and needs ``min_prices`` of them. Zero
-    and negative prices count as outliers; NaN and the infinities do not.
+    Zero and negative prices count as outliers; NaN and the infinities do not.
     """
     price, median = F.col("unit_price"), F.col("median_price")
-    priced = sales.where(F.isnotnull("product") & is_finite(price))
-    medians = (
-        rank_values(priced.where(price > 0), ["product"], "unit_price")
-        .where(F.col("group_size") >= min_prices)
-        .groupBy("product")
-        .agg(lower_percentile("unit_price", 50).alias("median_price"))
-    )
     return (
-        lookup(priced, lookup_table(medians), ["product"])
+        lookup(sales.where(is_finite(price)), lookup_table(median_prices(sales, min_prices)), ["product"])
         .where((price > median * factor) | (price * factor < median))
         .select("order_id", "product", "order_date", price, median, (price / median).alias("ratio"))
     )

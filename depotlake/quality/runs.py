@@ -1,9 +1,10 @@
-"""Checks on the scheduler's log of load runs."""
+"""Checks on the loads that the upload handler requests and the scheduler runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.dates import seconds_between
+from depotlake.operators.joins import lookup
 from depotlake.operators.notifications import started_records
 from depotlake.operators.ordered import as_of_join, scan_in_order
 from depotlake.operators.quantiles import interpolated_percentile, rank_values
@@ -16,6 +17,10 @@ SUCCEEDED = "SUCCEEDED"
 RUNNING = "RUNNING"
 FAILED_STATES = ("FAILED", "STOPPED", "TIMEOUT")
 
+# How the store's name for a removal begins, and how the key of a plain or compressed CSV file ends.
+REMOVAL_EVENT = "ObjectRemoved"
+CSV_SUFFIX = r"(?i)\.csv(\.gz|\.bz2)?\z"
+
 
 def _peak_runs(timed: DataFrame) -> DataFrame:
     """Per day, the most runs under way when one began: a running total of starts less ends."""
@@ -134,3 +139,26 @@ def premature_loads(runs: DataFrame, readings: DataFrame, timeout_seconds: float
         .withColumn("seconds_early", F.when(F.col("finding") == "too_early", early_by))
         .select("run_id", "object_uri", "run_state", "wait_id", "finding", "seconds_early")
     )
+
+
+def needless_load_requests(messages: DataFrame) -> DataFrame:
+    """The notification records that start a load which can only fail, add junk or double a file.
+
+    The handler filters by neither event nor suffix, and this shows what that costs. The ``reason`` is
+    the first that applies of ``removal``, ``empty``, ``not_csv``, and ``repeat`` for an address and
+    sequencer that an earlier record had.
+    """
+    event = ["object_uri", "sequencer"]
+    arrival = F.struct("received_at", "message_id", "record_no")
+    started = materialize(started_records(messages).drop("bucket_name", "object_key"))
+    reason = (
+        F.when(F.col("event_name").startswith(REMOVAL_EVENT), "removal")
+        .when(F.col("size_bytes") == 0, "empty")
+        .when(~F.col("object_uri").rlike(CSV_SUFFIX), "not_csv")
+        .when(arrival > F.col("first_arrival"), "repeat")
+    )
+    return (
+        lookup(started, started.groupBy(*event).agg(F.min(arrival).alias("first_arrival")), event)
+        .select("message_id", "record_no", "object_uri", reason.alias("reason"))
+        .dropna(subset="reason")
+    )

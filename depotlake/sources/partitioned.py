@@ -16,7 +16,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -163,6 +163,19 @@ class PartitionedTable:
             rows = self._as_added(combine(replaced))
             return self.rewrite(files, kept.unionByName(rows, allowMissingColumns=True) if files else rows, name)
 
+    def update(self, prepare: Callable[[DataFrame], DataFrame], where: Column, values: Mapping[str, Column]) -> Change:
+        """Set ``values`` in the rows that meet a condition, and move those whose keys change.
+
+        ``prepare`` adds the columns that both need to stored rows, and must neither add nor drop a row.
+        Only the files that hold a matching row are rewritten.
+        """
+        self.recover()
+        files = files_of(prepare(self.locate()).where(where))
+        if not files:
+            return Change([], [])
+        assignments = {name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()}
+        return self.rewrite(files, prepare(self.read(files)).withColumns(assignments).select(*self.schema.names))
+
     def rewrite(
         self, files: Collection[str], rows: DataFrame, name: str | None = None, clustered: bool = False
     ) -> Change:

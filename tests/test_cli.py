@@ -17,7 +17,7 @@ def test_from_files_to_a_report(spark, lake, tmp_path, capsys):
     cli.main(["load", source, *root, *formats])
     assert "Added 1 dated rows in 1 months and 1 undated rows" in capsys.readouterr().out
     cli.main(["watch", str(tmp_path / "landing"), "--checkpoint", str(tmp_path / "progress"), *root, *formats])
-    for command in ("recover-undated", "compact", "remove-doubles"):
+    for command in ("recover-undated", "correct-prices", "unify-labels", "compact", "remove-doubles"):
         cli.main([command, *root])
 
     results = {

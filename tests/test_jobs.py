@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from depotlake import SalesLake
 from depotlake.jobs import compaction, deliveries, repair, summary, uploads
 from depotlake.sources import storage
+from depotlake.sources.partitioned import KEYLESS
 from tests.compare import assert_same_rows
 from tests.rows import NAN, at, payload, raw_lines, record, sale, sales, table, upload_lines
 from tests.stops import stop_at_move
@@ -111,6 +112,39 @@ def test_an_undated_row_takes_its_orders_date_only_if_that_is_certain(spark, lak
     assert repair.date_rows_by_order(lake).partitions == []
 
 
+def test_only_a_whole_price_near_a_hundred_medians_is_corrected(spark, lake):
+    cases = [
+        ((175.0, 875.0), (1.75, 8.75)),
+        ((175.0, 8.75), (1.75, 8.75)),
+        ((400.0, None), (4.0, None)),
+        ((401.0, 2005.0), (401.0, 2005.0)),
+        ((175.5, 877.5), (175.5, 877.5)),
+        ((NAN, NAN), (NAN, NAN)),
+    ]
+    suspects = [sale(unit_price=price, totalprice=total) for (price, total), _ in cases]
+    lake.append(sales(spark, *[sale(JANUARY)] * 10, *suspects, sale(JANUARY, product="Rare", unit_price=200.0)))
+    january = lake.files()[2025, 1]
+
+    with stop_at_move(2):
+        repair.correct_hundredfold_prices(lake)
+    assert repair.correct_hundredfold_prices(lake).partitions == []
+
+    assert_same_rows(lake.scan_month(2025, 5).select("unit_price", "totalprice"), [after for _, after in cases])
+    assert lake.files()[2025, 1] == january
+
+
+def test_labels_take_the_commonest_spelling_of_their_own_column(spark, lake):
+    usual = sale(JANUARY, product="Kölsch fine")
+    variant = sale(None, product="Ko\N{COMBINING DIAERESIS}lsch  \N{LATIN SMALL LIGATURE FI}ne", region=" NORTH")
+    others = [sale(product="north", customer_type="B2C", category=None), sale(region="Nord")]
+    lake.append(sales(spark, usual, usual, variant, *others))
+    columns = sales(spark).columns
+
+    assert repair.unify_labels(lake).partitions == [KEYLESS]
+    unified = sale(None, product="Kölsch fine")
+    assert_same_rows(lake.read().select(*columns), sales(spark, usual, usual, unified, *others))
+
+
 def test_a_withdrawn_delivery_is_set_aside_once_even_across_a_stop(spark, lake):
     lake.append(sales(spark, sale()))
     deliveries.append_sales(lake, raw_lines(spark, {}, {"delivery_id": 2}, {"delivery_id": 2, "order_date": None}))

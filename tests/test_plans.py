@@ -49,6 +49,8 @@ PLANS_WITH_SQL = {
     maintenance.remove_doubled_loads: maintenance_sql.REMOVE_DOUBLED_LOADS,
     maintenance.recover_undated_rows: maintenance_sql.RECOVER_UNDATED_ROWS,
     maintenance.date_rows_by_order: maintenance_sql.DATE_ROWS_BY_ORDER,
+    maintenance.correct_hundredfold_prices: maintenance_sql.CORRECT_HUNDREDFOLD_PRICES,
+    maintenance.unify_labels: maintenance_sql.UNIFY_LABELS,
     maintenance.refresh_monthly_summary: maintenance_sql.REFRESH_MONTHLY_SUMMARY,
     audits.malformed_csv_records: audits_sql.MALFORMED_CSV_RECORDS,
     audits.header_drift: audits_sql.HEADER_DRIFT,
@@ -73,6 +75,7 @@ PLANS_WITH_SQL = {
     audits.load_run_health: audits_sql.LOAD_RUN_HEALTH,
     audits.trace_uploads: audits_sql.TRACE_UPLOADS,
     audits.premature_loads: audits_sql.PREMATURE_LOADS,
+    audits.needless_load_requests: audits_sql.NEEDLESS_LOAD_REQUESTS,
     dashboard.monthly_revenue_trend: dashboard_sql.MONTHLY_REVENUE_TREND,
     dashboard.sales_cube: dashboard_sql.SALES_CUBE,
     dashboard.top_products_by_region: dashboard_sql.TOP_PRODUCTS_BY_REGION,

@@ -8,7 +8,7 @@ from datetime import date
 
 from depotlake.quality import amounts, attributes, dates, deliveries, files, products, rows, runs
 from tests.compare import assert_same_rows
-from tests.rows import INF, NAN, NOON, at, payload, raw_lines, record, sale, sales, table, upload_lines
+from tests.rows import INF, NAN, NOON, at, messages, payload, raw_lines, record, sale, sales, table, upload_lines
 
 
 def test_malformed_records_get_their_first_problem(spark):
@@ -197,3 +197,15 @@ def test_a_load_is_premature_unless_its_latest_wait_had_settled(spark, many_task
         runs.premature_loads(attempts, table(spark, "size_readings", readings)).drop("object_uri", "run_state"),
         [(0, None, "unchecked", None), (1, 1, "too_early", 1.5), (4, 2, "timed_out", None), (5, 3, "open", None)],
     )
+
+
+def test_needless_requests_get_their_first_reason(spark):
+    empty = record("notes.txt")
+    empty["s3"]["object"]["size"] = 0
+    removed = record("a.csv", sequencer="2") | {"eventName": "ObjectRemoved:Delete"}
+    first = payload(record("a.csv", sequencer="1"), record("b.CSV.gz"), record("folder/"), empty, record("a.csv.bak"))
+    later = payload(record("%61.csv", sequencer="1"), removed, record("a.csv", sequencer="3") | {"eventName": {}})
+    assert_same_rows(
+        runs.needless_load_requests(messages(spark, first, later)).drop("object_uri"),
+        [(1, 4, "empty"), (1, 5, "not_csv"), (2, 1, "repeat"), (2, 2, "removal")],
+    )
