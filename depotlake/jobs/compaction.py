@@ -11,7 +11,7 @@ from depotlake.operators.routing import filter_dated
 from depotlake.schema import PARTITION_KEYS
 from depotlake.sources.catalog import Month
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import files_of
+from depotlake.sources.partitioned import PLACE_COLUMNS, files_of
 from depotlake.sources.tables import small_table
 from depotlake.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ def _deal_out(located: DataFrame, new_files: Mapping[Month, int]) -> DataFrame:
     tasks = small_table(located.sparkSession, shares, "year int, month int, first_task int, tasks int")
     task = (F.col("first_task") + F.pmod(F.xxhash64("file", "row_no"), F.col("tasks"))).cast("int")
     dealt = located.join(F.broadcast(tasks), list(PARTITION_KEYS)).repartitionById(sum(new_files.values()), task)
-    return dealt.drop("file", "row_no", "first_task", "tasks")
+    return dealt.drop(*PLACE_COLUMNS, "first_task", "tasks")
 
 
 def compact_partitions(lake: SalesLake, max_rows: int | None = None) -> list[Month]:

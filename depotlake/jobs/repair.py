@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.numbers import round_total
-from depotlake.operators.joins import broadcast_if_small, lookup, lookup_table
+from depotlake.operators.joins import is_small, lookup, lookup_table
 from depotlake.operators.routing import has_keys
 from depotlake.quality.dates import RECOVERY_FORMATS, possible_dates
 from depotlake.quality.products import label_variants
@@ -14,7 +14,7 @@ from depotlake.quality.rows import median_prices
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources import storage
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import Change, files_of
+from depotlake.sources.partitioned import PLACE_COLUMNS, Change, files_of
 from depotlake.sources.tables import append_if_any, small_table
 from depotlake.sources.workspace import materialize
 
@@ -51,11 +51,12 @@ def remove_doubled_loads(lake: SalesLake) -> DataFrame:
     """
     lake.recover()
     repeats = materialize(_repeated_rows(lake.locate()))
-    place = ["file", "row_no"]
-    removed = append_if_any(repeats.drop(*place), lake.side_folder(REMOVED_FOLDER), skip_stored=True)
+    removed = append_if_any(repeats.drop(*PLACE_COLUMNS), lake.side_folder(REMOVED_FOLDER), skip_stored=True)
     if files := files_of(repeats):
-        kept = lake.locate(files).join(broadcast_if_small(repeats.select(*place)), place, "left_anti")
-        lake.rewrite(files, kept.drop(*place))
+        places = repeats.select("file", "row_no")
+        in_place = is_small(places)
+        kept = lake.locate(files).join(F.broadcast(places) if in_place else places, places.columns, "left_anti")
+        lake.rewrite(files, kept.drop(*PLACE_COLUMNS), clustered=in_place)
     return removed
 
 
@@ -119,6 +120,7 @@ def correct_hundredfold_prices(lake: SalesLake, tolerance: float = 2) -> Change:
             "totalprice": F.when(total_fits, total).otherwise(round_total(total / 100)),
             "origin": F.lit(PRICE_CORRECTED),
         },
+        in_place=is_small(medians),
     )
 
 
@@ -142,6 +144,7 @@ def unify_labels(lake: SalesLake, columns: Sequence[str] = LABEL_COLUMNS) -> Cha
         with_usual,
         where=F.coalesce(*usual.values()).isNotNull(),
         values={column: F.coalesce(name, column) for column, name in usual.items()},
+        in_place=is_small(variants),
     )
 
 

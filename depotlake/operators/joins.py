@@ -32,9 +32,14 @@ def fits_broadcast(table: DataFrame) -> Column:
     return F.zeroifnull(F.sum(row_bytes)) <= MAX_BROADCAST_BYTES
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure a stored or cached table, and tell whether it may be broadcast."""
+    return table.agg(fits_broadcast(table)).first()[0]
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored or cached table and mark it for broadcast if it fits; else a join shuffles it."""
-    return F.broadcast(table) if table.agg(fits_broadcast(table)).first()[0] else table
+    """Mark a stored or cached table for broadcast if it fits; else a join shuffles it."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup_table(table: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from depotlake.operators.joins import fits_broadcast, lookup
 from depotlake.operators.routing import cluster_by_partition, has_keys
-from depotlake.session import batched_listing
+from depotlake.session import batched_listing, default_settings
 from depotlake.sources import storage
 from depotlake.sources.tables import no_rows
 from depotlake.sources.workspace import cached
@@ -41,6 +41,15 @@ KEYLESS: Partition = ()
 # The most rows in one file, unless the session sets ``spark.sql.files.maxRecordsPerFile``.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# A writing task gets this many shuffled bytes for each row that a file may hold. A sales row takes about 60.
+TASK_BYTES_PER_ROW = 40
+
+# A merge combines the files below this size that it rewrites, so that a stream leaves no pile of tiny ones.
+SMALL_FILE_BYTES = 2**19
+
+# What ``locate`` tells about a row.
+PLACE_COLUMNS = ("file", "file_bytes", "row_no")
+
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "=__HIVE_DEFAULT_PARTITION__/"
 
@@ -53,9 +62,9 @@ class Change:
     partitions: list[Partition]
 
 
-def files_of(located: DataFrame) -> list[str]:
-    """The files that rows from ``PartitionedTable.locate`` lie in."""
-    return sorted(unquote(row.file) for row in located.select("file").distinct().collect())
+def files_of(located: DataFrame) -> dict[str, int]:
+    """The files that rows from ``PartitionedTable.locate`` lie in, with their sizes in bytes."""
+    return {unquote(file): size for file, size in located.select("file", "file_bytes").distinct().collect()}
 
 
 class PartitionedTable:
@@ -107,18 +116,18 @@ class PartitionedTable:
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of some files, or else all rows, as stored at the time of the call."""
-        return self.locate(files).drop("file", "row_no")
+        return self.locate(files).drop(*PLACE_COLUMNS)
 
     def read_keyed(self) -> DataFrame:
         """The rows in partition folders. Other folders below the table's path are not looked at."""
-        return self._scan(self._top_folders(), self.path).drop("file", "row_no")
+        return self._scan(self._top_folders(), self.path).drop(*PLACE_COLUMNS)
 
     def read_keyless(self) -> DataFrame:
         """The rows in the side folder."""
-        return self._scan(self._keyless_folders(), self.keyless_path).drop("file", "row_no")
+        return self._scan(self._keyless_folders(), self.keyless_path).drop(*PLACE_COLUMNS)
 
     def locate(self, files: Collection[str] | None = None) -> DataFrame:
-        """Like ``read``, with each row's ``file`` and its ``row_no`` there."""
+        """Like ``read``, with each row's ``file``, the ``file_bytes`` of that, and its ``row_no`` there."""
         if files is None:
             keyed = self._top_folders()
             keyless = self._keyless_folders()
@@ -155,26 +164,43 @@ class PartitionedTable:
             return self.append(combine(self.read([])), name)
         match = {f"_on_{i}": F.col(column) if isinstance(column, str) else column for i, column in enumerate(on)}
         with cached(changes.withColumns(match).select(*match).distinct()) as keys:
-            wanted, in_range = _key_filters(keys)
-            files = files_of(lookup(self.locate().withColumns(match).where(in_range), wanted, [*match], "left_semi"))
-            stored = self.read(files).withColumns(match)
-            kept = lookup(stored, wanted, [*match], "left_anti").drop(*match)
-            replaced = lookup(stored, wanted, [*match], "left_semi").drop(*match)
-            rows = self._as_added(combine(replaced))
-            return self.rewrite(files, kept.unionByName(rows, allowMissingColumns=True) if files else rows, name)
-
-    def update(self, prepare: Callable[[DataFrame], DataFrame], where: Column, values: Mapping[str, Column]) -> Change:
+            broadcast, in_range = _measure_keys(keys)
+            wanted = F.broadcast(keys) if broadcast else keys
+
+            def compared(files: Collection[str], how: str) -> DataFrame:
+                return lookup(self.read(files).withColumns(match), wanted, [*match], how).drop(*match)
+
+            found = files_of(lookup(self.locate().withColumns(match).where(in_range), wanted, [*match], "left_semi"))
+            rows = self._as_added(combine(compared(found, "left_semi")))
+            # After a broadcast join, what stays of a file is still together and needs no shuffle.
+            in_place = {file for file, size in found.items() if broadcast and size >= SMALL_FILE_BYTES}
+            if others := found.keys() - in_place:
+                rows = compared(others, "left_anti").unionByName(rows, allowMissingColumns=True)
+            rows = cluster_by_partition(rows, self.keys)
+            if in_place:
+                rows = compared(in_place, "left_anti").unionByName(rows, allowMissingColumns=True)
+            return self.rewrite(found, rows, name, clustered=True)
+
+    def update(
+        self,
+        prepare: Callable[[DataFrame], DataFrame],
+        where: Column,
+        values: Mapping[str, Column],
+        in_place: bool = False,
+    ) -> Change:
         """Set ``values`` in the rows that meet a condition, and move those whose keys change.
 
         ``prepare`` adds the columns that both need to stored rows, and must neither add nor drop a row.
-        Only the files that hold a matching row are rewritten.
+        Only the files that hold a matching row are rewritten. If no key changes and ``prepare`` shuffles
+        nothing, that can be done ``in_place``: file by file, without a shuffle.
         """
         self.recover()
         files = files_of(prepare(self.locate()).where(where))
         if not files:
             return Change([], [])
         assignments = {name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()}
-        return self.rewrite(files, prepare(self.read(files)).withColumns(assignments).select(*self.schema.names))
+        updated = prepare(self.read(files)).withColumns(assignments).select(*self.schema.names)
+        return self.rewrite(files, updated, clustered=in_place)
 
     def rewrite(
         self, files: Collection[str], rows: DataFrame, name: str | None = None, clustered: bool = False
@@ -231,19 +257,29 @@ class PartitionedTable:
         options = {"compression": "snappy", "maxRecordsPerFile": self.max_rows_per_file}
         by_key = storage.join(staging, "keyed")
         side = storage.join(staging, "keyless")
-        rows.write.options(**options).partitionBy(*self.keys).parquet(by_key)
+        with default_settings(rows.sparkSession, self._write_settings()):
+            rows.write.options(**options).partitionBy(*self.keys).parquet(by_key)
         files = storage.find(self.spark, by_key, "*/" * len(self.keys) + "part-*")
         if keyless := [file for file in files if _NULL_FOLDER in file]:
             self._scan(keyless, by_key).select(*rows.columns).write.options(**options).parquet(side)
         return [file for file in files if _NULL_FOLDER not in file] + storage.find(self.spark, side, "part-*")
 
+    def _write_settings(self) -> dict[str, str]:
+        return {
+            # A large partition is split into tasks of this size, which write one file each.
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.max_rows_per_file * TASK_BYTES_PER_ROW),
+            # The JVM only interprets longer methods. Beyond this, Spark generates code per operator instead.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
+        }
+
     def _scan(self, paths: Collection[str], base: str) -> DataFrame:
         if not paths:
-            return no_rows(self.spark, f"{self.schema.toDDL()}, file string, row_no bigint")
+            return no_rows(self.spark, f"{self.schema.toDDL()}, file string, file_bytes bigint, row_no bigint")
         reader = self.spark.read.schema(self.schema).option("basePath", base)
         with batched_listing(self.spark):
             rows = reader.parquet(*map(storage.escape_glob, sorted(paths)))
-        return rows.selectExpr(*self.schema.names, "_metadata.file_path AS file", "_metadata.row_index AS row_no")
+        place = ["_metadata.file_path AS file", "_metadata.file_size AS file_bytes", "_metadata.row_index AS row_no"]
+        return rows.selectExpr(*self.schema.names, *place)
 
     def _top_folders(self) -> list[str]:
         return storage.find(self.spark, self.path, f"{self.keys[0]}=*")
@@ -281,11 +317,11 @@ class PartitionedTable:
         """Called once the files of a change are in place; again if the job stops before it is noted as done."""
 
 
-def _key_filters(keys: DataFrame) -> tuple[DataFrame, Column]:
-    """The keys, marked for broadcast if they fit, and the range of the first as a filter for Parquet scans."""
+def _measure_keys(keys: DataFrame) -> tuple[bool, Column]:
+    """Whether the keys may be broadcast, and the range of the first as a filter for Parquet scans."""
     first = keys.schema[0]
     # Passed as text, the bounds stay exact and free of any time zone.
     bounds = [bound(first.name).cast("string") for bound in (F.min, F.max)]
     small, has_null, *ends = keys.agg(fits_broadcast(keys), F.bool_or(F.isnull(first.name)), *bounds).first()
     in_range = F.col(first.name).between(*[F.lit(end).cast(first.dataType) for end in ends])
-    return F.broadcast(keys) if small else keys, in_range | F.isnull(first.name) if has_null else in_range
+    return small, (in_range | F.isnull(first.name) if has_null else in_range)

@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from depotlake import SalesLake
+from depotlake.operators import joins
 from depotlake.session import temporary_settings
-from depotlake.sources import storage
+from depotlake.sources import partitioned, storage
 from depotlake.sources.partitioned import KEYLESS, PartitionedTable
 from depotlake.sources.tables import append_if_any, save_table, small_table
 from depotlake.sources.workspace import new_folder
@@ -34,6 +35,21 @@ def test_a_merge_moves_rows_between_partitions_and_leaves_other_files(spark, sto
     assert change.partitions == [KEYLESS, (1,), (3,)] and stored.files()[(2,)] == untouched
 
 
+@pytest.mark.parametrize(
+    "small_file_bytes, broadcast_limit, files",
+    [(2**20, 2**20, 1), (0, 2**20, 2), (0, 0, 1)],
+    ids=["small files are combined", "large files are not shuffled", "too many keys to broadcast"],
+)
+def test_a_merge_gives_the_same_rows_by_every_route(
+    spark, stored, monkeypatch, small_file_bytes, broadcast_limit, files
+):
+    monkeypatch.setattr(partitioned, "SMALL_FILE_BYTES", small_file_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+    stored.merge(small_table(spark, [("a", 9, 1), ("c", 8, None)], SCHEMA), ["name"])
+    assert_same_rows(stored.read(), [("a", 9, 1), ("b", 2, 1), ("c", 8, None), (None, 4, None)])
+    assert len(stored.files()[(1,)]) == files and (2,) not in stored.files()
+
+
 @pytest.mark.parametrize("move", range(4))
 def test_a_named_change_is_applied_once_wherever_it_stops(spark, stored, move):
     def add_one() -> None:
