@@ -43,7 +43,7 @@ def compact_partitions(lake: SalesLake, max_rows: int | None = None) -> list[Mon
     """
     lake.recover()
     max_rows = max_rows or lake.max_rows_per_file
-    sizes = filter_dated(lake.locate()).groupBy(*PARTITION_KEYS, "file").count()
+    sizes = filter_dated(lake.locate()).groupBy(*PARTITION_KEYS, "file", "file_bytes").count()
     small = materialize(sizes.where(F.col("count") * 2 < max_rows))
     new_files = {}
     for year, month, lines, files in small.groupBy(*PARTITION_KEYS).agg(F.sum("count"), F.count("*")).collect():

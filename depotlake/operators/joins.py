@@ -14,7 +14,7 @@ PARTNERS_PER_LANE = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key. A null key matches a null key.
+    """Join rows to a table with few rows per key. A null key matches a null key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. That fails for a plain join

@@ -44,15 +44,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def existing_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Those of the paths at which there is a file, and not a folder or nothing."""
+def readable_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of the paths at which there is a file, unless Spark would skip it for a leading ``_`` or ``.``."""
 
-    def is_file(path: str) -> bool:
+    def is_readable(path: str) -> bool:
         store, location = _locate(spark, path)
-        return store.isFile(location)
+        return not posixpath.basename(path).startswith(("_", ".")) and store.isFile(location)
 
     with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
-        return list(compress(paths, pool.map(is_file, paths)))
+        return list(compress(paths, pool.map(is_readable, paths)))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -69,14 +69,15 @@ def ingest_on_notification(
 
     No folder is listed, so this suits a landing store of any size. A file's rows replace those loaded
     from its path before: a repeated message doubles nothing, and a corrected upload takes effect.
-    Paths that hold no file by then are listed in the lake's ``missing_files`` folder.
+    Paths that hold no file by then, or one whose name hides it from Spark, are listed in the lake's
+    ``missing_files`` folder.
     """
     announced = started_records(messages).select(F.concat(F.lit(store), "bucket_name", F.lit("/"), "object_key"))
 
     def load(batch: DataFrame, name: str) -> None:
         remaining = (path for (path,) in batch.distinct().toLocalIterator())
         while paths := list(islice(remaining, files_per_load)):
-            found = storage.existing_files(lake.spark, paths)
+            found = storage.readable_files(lake.spark, paths)
             missing = small_table(lake.spark, [(path,) for path in set(paths) - set(found)], "path string")
             append_if_any(missing, lake.side_folder(MISSING_FOLDER), skip_stored=True)
             if found:

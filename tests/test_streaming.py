@@ -59,14 +59,14 @@ def test_announced_files_are_loaded_in_their_latest_version(spark, lake, tmp_pat
         progress = str(tmp_path / "progress")
         ingest_on_notification(lake, stream, progress, store=f"{tmp_path}/", files_per_load=2).awaitTermination()
 
-    for name, order in (("a b.csv", "old"), ("c.csv", "C"), ("unannounced.csv", "D")):
+    for name, order in (("a b.csv", "old"), ("c.csv", "C"), ("unannounced.csv", "D"), ("_hidden.csv", "E")):
         write_file(tmp_path / "landing" / name, "Order_ID,Order_Date", f"{order},2025-05-07")
-    announce("a+b.csv", "c.csv", "c.csv", "expired.csv", "folder/", "")
+    announce("a+b.csv", "c.csv", "c.csv", "expired.csv", "folder/", "", "_hidden.csv")
     write_file(tmp_path / "landing" / "a b.csv", "Order_Date,Order_ID", "2025-06-07,new")
     announce("a%20b.csv", "c.csv", "expired.csv")
 
     assert_same_rows(lake.catalog.read().select("order_id", "month"), [("new", 6), ("C", 5)])
-    missing = [(f"{tmp_path}/landing/{key}",) for key in ("expired.csv", "")]
+    missing = [(f"{tmp_path}/landing/{key}",) for key in ("expired.csv", "", "_hidden.csv")]
     assert_same_rows(spark.read.parquet(lake.side_folder("missing_files")), missing)
 
 
