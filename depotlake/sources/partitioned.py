@@ -265,9 +265,10 @@ class PartitionedTable:
         return [file for file in files if _NULL_FOLDER not in file] + storage.find(self.spark, side, "part-*")
 
     def _write_settings(self) -> dict[str, str]:
+        task_bytes = max(self.max_rows_per_file, MAX_ROWS_PER_FILE) * TASK_BYTES_PER_ROW
         return {
-            # A large partition is split into tasks of this size, which write one file each.
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.max_rows_per_file * TASK_BYTES_PER_ROW),
+            # A large partition is split into tasks of this size, so larger files need larger tasks.
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
             # The JVM only interprets longer methods. Beyond this, Spark generates code per operator instead.
             "spark.sql.codegen.hugeMethodLimit": "8000",
         }
