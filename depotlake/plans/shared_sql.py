@@ -28,9 +28,9 @@ def money(amount: str) -> str:
 
 
 def rounded(number: str, places: int) -> str:
-    """A double rounded on its shortest decimal form, ties away from zero."""
-    exact = double(f"round(({number})::VARCHAR::DECIMAL(38, 22), {places})")
-    return f"CASE WHEN abs({number}) < 1e16 THEN {exact} ELSE {number} END"
+    """A double rounded on its shortest decimal form, ties away from zero. NaN and huge values stay."""
+    exact = double(f"round(try_cast(({number})::VARCHAR AS DECIMAL(38, 22)), {places})")
+    return f"coalesce({exact}, {number})"
 
 
 EXACT_REVENUE = f"coalesce(sum({money('totalprice')}), 0)"
