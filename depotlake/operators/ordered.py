@@ -73,7 +73,7 @@ def scan_in_order(
     for name, column in previous.items():
         added[name] = F.coalesce(F.last(column, True).over(before_row), carry[f"last_{column}"])
     # Hashing the block numbers would put several blocks in some tasks and none in others.
-    one_per_task = blocks.repartitionById(blocks.rdd.getNumPartitions() or 1, _BLOCK)
+    one_per_task = blocks.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BLOCK)
     joined = lookup(one_per_task, F.broadcast(carries), [_BLOCK, *keys], "left")
     return joined.withColumns(added).drop(_BLOCK, _EVERYTHING, _CARRY)
 

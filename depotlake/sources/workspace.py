@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
     """A shared path that nothing has used yet."""
-    return storage.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return storage.join(parent or shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared folder for tables that are read only within a block. It is removed afterwards."""
+    return storage.staging_folder(spark, shared_root(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,13 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_pass(rows: DataFrame) -> DataFrame:
+def store_pass(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a written table, for results that a loop feeds back into itself.
 
     A checkpoint inherits the optimizer's size estimate. Every self-join squares that number, until
     merely computing it stalls the application. A written table starts afresh from its real size.
     """
-    return save_table(rows, new_folder(rows.sparkSession, "pass"))
+    return save_table(rows, new_folder(rows.sparkSession, "pass", parent))
 
 
 @contextmanager
