@@ -1,6 +1,6 @@
 """Array helpers for the work inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,18 @@ def code_points(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return points, pc.utf8_length(texts).to_numpy()
 
 
+def character_table(points: np.ndarray) -> tuple[list[str], Callable[[Iterable, type], np.ndarray]]:
+    """The distinct characters among code points, and a function that lays out a value for each by code point."""
+    present = np.flatnonzero(np.bincount(points))
+
+    def table(values: Iterable, dtype: type) -> np.ndarray:
+        by_point = np.zeros(present.max(initial=0) + 1, dtype)
+        by_point[present] = list(values)
+        return by_point
+
+    return list(map(chr, present)), table
+
+
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_pylist()), np.uint64, len(strings))
 

@@ -1,22 +1,47 @@
 """Each corpus operator applied to its whole table in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlake.llm.byte_bpe import Vocabulary, decode, encode
+from depotlake.llm.crf import ChainCrf
+from depotlake.llm.decontamination import flag_contaminated
 from depotlake.llm.embedding_dedup import similar_vector_groups
 from depotlake.llm.html_text import extract_main_text
+from depotlake.llm.language_id import fit_language_identifier, identify_language
+from depotlake.llm.language_model import score_texts
 from depotlake.llm.line_dedup import delete_repeated_runs
+from depotlake.llm.quality import fit_quality_model, quality
 from depotlake.llm.sharding import write_shards
 from depotlake.llm.simhash import near_duplicate_groups
+from depotlake.operators.joins import lookup_table
 from depotlake.sources import storage
 from depotlake.sources.workspace import new_folder
 
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+# Losing a good document is worse than keeping a bad one.
+MIN_QUALITY = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with whatever columns it has."""
     return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
 
 
+def fold(count: int) -> Column:
+    """A document's fold among ``count``, by its id. Without an id it is in none: neither learned from nor held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ChainCrf:
+    """Fit the quality model to those documents that ``labels`` covers, except for the first of five folds."""
+    labels = read_table(spark, data_dir, "labels").where(fold(5) != 0).select("doc_id", "quality").distinct()
+    return fit_quality_model(docs.select("doc_id", "text").join(lookup_table(labels), "doc_id"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as eight shuffled shards of equal length, and list what the files hold."""
     stored = write_shards(read_table(spark, data_dir, "documents"), new_folder(spark, "shards"), shards=8)
@@ -54,3 +79,47 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document repeats benchmark items, as they are or with other numbers, names and units."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, whether that is enough to keep it, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    score = quality(quality_model(spark, docs, data_dir))["score"]
+    scored = docs.select("doc_id", fold(5).eqNullSafe(0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the second of three folds."""
+    docs = read_table(spark, data_dir, "documents")
+    guess = identify_language(fit_language_identifier(docs.where(fold(3) != 1)))
+    guessed = docs.select("doc_id", fold(3).eqNullSafe(1).alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.language").alias("lang_pred"), "guess.score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and perplexity, by a model that has not seen the first of ten folds."""
+    scored = score_texts(read_table(spark, data_dir, "documents"), learn_from=fold(10) != 0)
+    measures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scored.select("doc_id", fold(10).eqNullSafe(0).alias("held_out"), *measures)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document, and give the number of its tokens and digests of both results."""
+    vocabulary = Vocabulary.load(VOCABULARY_FILE)
+
+    @F.arrow_udf("string")
+    def ids_digest(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+
+    return encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        ids_digest("ids").alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
