@@ -43,14 +43,12 @@ def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
     )
     stretch = Window.partitionBy("document", "stretch")
     onward = stretch.orderBy("offset")
-    lines = lines.withColumns(
-        {
-            "needed": F.count("*").over(onward.rangeBetween(0, min_chars - 1)).cast("int"),
-            "chars_left": F.max(F.col("offset") + F.col("chars")).over(stretch) - F.col("offset"),
-        }
-    )
-    lengths = F.struct(F.col("needed").alias("least"), F.greatest("needed", F.lead("needed").over(onward)).alias("most"))
-    payload = F.when(F.col("chars_left") >= min_chars, lengths).alias("payload")
+    too_short = F.max(F.col("offset") + F.col("chars")).over(stretch) - F.col("offset") < min_chars
+    # Where the rest of a stretch is too short, a run would need at least one line more than there is.
+    needed = F.count("*").over(onward.rangeBetween(0, min_chars - 1)).cast("int") + too_short.cast("int")
+    lines = lines.withColumns({"too_short": too_short, "needed": needed})
+    most = F.greatest("needed", F.lead("needed").over(onward))
+    payload = F.when(~F.col("too_short"), F.struct(F.col("needed").alias("least"), most.alias("most"))).alias("payload")
     return lines.select(F.struct("document", "stretch").alias("sequence"), "position", "symbol", payload)
 
 
