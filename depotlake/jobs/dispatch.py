@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlake.operators.notifications import screen_messages, started_records, summarize_notifications
+from depotlake.operators.notifications import (
+    screen_messages,
+    started_records,
+    summarize_notifications,
+    unusable_notifications,
+)
 from depotlake.sources.tables import append_if_any
 from depotlake.sources.workspace import materialize
 
@@ -16,3 +21,8 @@ def dispatch_notifications(messages: DataFrame, requests_path: str, output_root:
     )
     append_if_any(requests, requests_path)
     return summarize_notifications(screened)
+
+
+def quarantine_notifications(messages: DataFrame, quarantine: str) -> DataFrame:
+    """Set aside what the handler cannot use, for repair and replay, and return the folder. A rerun adds nothing."""
+    return append_if_any(unusable_notifications(messages), quarantine, skip_stored=True)

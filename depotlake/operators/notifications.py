@@ -1,65 +1,94 @@
 """Upload notifications: unpack the store's JSON messages and decide which records start a load.
 
-Payloads are parsed as VARIANT, which keeps ``s3`` apart from ``S3`` and a string apart from a number,
-and lets one faulty record fail without its neighbours. All steps work on batches and streams.
+A payload is taken apart level by level, with every value kept as text, so a faulty record fails without its
+neighbours. As text, the string "7" would look like the number 7. All strings are therefore given a mark
+first. Of a repeated name the last value counts. No session setting matters, and all steps also work on streams.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.objects import decode_key, is_folder, object_uri
-
-# The members of a record that may hold its body, in order of precedence.
-BODY_MEMBERS = ("s3", "S3")
-
-# The JSON values that count as no body.
-EMPTY_VALUES = ("null", "{}", "[]", '""')
+from depotlake.functions.text import is_blank
 
 # What a record tells beyond its object's address. None of it affects the record's status.
 EVENT_DETAILS = ("sequencer", "event_name", "size_bytes")
 
+_STRING_MARK = "_"
+# A JSON string after its opening quote. Leaving the closing one optional keeps cut-off text linear to match.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _members(value: Column, *names: str) -> Column:
+    """A struct with the named members of a JSON object; null for any other value."""
+    marked = ", ".join(f"{_STRING_MARK}{name} string" for name in names)
+    plain = ", ".join(f"{name}: string" for name in names)
+    return F.when(value.startswith("{"), F.from_json(value, marked).cast(f"struct<{plain}>"))
+
+
+def _elements(value: Column) -> Column:
+    """The elements of a JSON list; null for any other value."""
+    return F.from_json(value, "array<string>", _STANDARD_JSON)
 
-def _records(payload: Column) -> Column:
-    """The payload's top-level list ``Records``, null for any other payload.
 
-    Each record is reduced to a struct of its event's name and ``BODY_MEMBERS``, or to null if it is no
-    object. The fields are renamed by position, as Spark would take ``s3`` and ``S3`` for one name.
+def _text(value: Column) -> Column:
+    """The content of a JSON string; null for any other value."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+
+
+def _json_value(payload: Column) -> Column:
+    """A list of the one JSON value that the whole payload is. It is empty or null if the payload is anything else.
+
+    The parser ignores what follows a complete value. So the payload is parsed in a list before its own hash,
+    which it cannot contain: only if it is exactly one value does the hash come out as the second element.
     """
-    # The parser ignores what follows the first JSON value. Within an enclosing one, such text is a fault.
-    enclosed = F.try_parse_json(F.concat(F.lit('[{"payload":'), payload, F.lit("}]")))
-    by_name = ", ".join(f"{name}: variant" for name in BODY_MEMBERS)
-    by_position = ", ".join(f"member_{i}: variant" for i in range(len(BODY_MEMBERS)))
-    records = F.try_variant_get(enclosed, "$[0].payload.Records", f"array<struct<eventName: string, {by_name}>>")
-    return records.cast(f"array<struct<event_name: string, {by_position}>>")
+    seal = F.sha2(payload, 256)
+    marked = F.regexp_replace(payload, _STRING, f'"{_STRING_MARK}$1')
+    parsed = F.array(_elements(F.concat(F.lit("["), marked, F.lit(',"'), seal, F.lit('"]'))))
+    return F.transform(F.filter(parsed, lambda pair: F.get(pair, 1) == seal), lambda pair: pair[0])
 
 
-def _text(value: Column, path: str) -> Column:
-    """The JSON string at a path; null if it is absent or of another type."""
-    is_text = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
-    return F.when(is_text, F.try_variant_get(value, path, "string"))
+def _records(payload: Column) -> Column:
+    """The payload's top-level list ``Records``, null for any other payload."""
+    return F.get(F.transform(_json_value(payload), lambda value: _elements(_members(value, "Records")["Records"])), 0)
 
 
-def _is_body(member: Column) -> Column:
-    """Whether a member is present and not empty. The usual one has a bucket and is not looked at further."""
-    has_bucket = F.try_variant_get(member, "$.bucket", "variant").isNotNull()
-    return has_bucket | ~F.to_json(member).isin(*EMPTY_VALUES)
+def _open_record(record: Column) -> Column:
+    # Spark would take the two spellings for one field, so each is read on its own.
+    bodies = F.array(*[_members(record, name)[name] for name in ("s3", "S3")])
+    filled = F.filter(bodies, lambda body: ~body.rlike(rf"^({_STRING_MARK}|[\[{{]\s*[\]}}])\z"))
+    return F.struct(
+        F.coalesce(record.startswith("{"), F.lit(False)).alias("is_object"),
+        _members(record, "eventName")["eventName"].alias("event_name"),
+        F.get(filled, 0).alias("body"),
+    )
 
 
-def _unpack(record: Column) -> Column:
-    members = [record[f"member_{i}"] for i in range(len(BODY_MEMBERS))]
-    body = F.coalesce(*[F.when(_is_body(member), member) for member in members])
-    return F.struct(record.isNotNull().alias("is_object"), record["event_name"].alias("event_name"), body.alias("body"))
+def _open_body(record: Column) -> Column:
+    return record.withField("parts", _members(record["body"], "bucket", "object"))
 
 
-def _read(unpacked: Column) -> Column:
-    body = unpacked["body"]
+def _open_parts(record: Column) -> Column:
+    with_bucket = record.withField("bucket", _members(record["parts"]["bucket"], "name"))
+    return with_bucket.withField("object", _members(record["parts"]["object"], "key", "sequencer", "size"))
+
+
+def _read(record: Column) -> Column:
+    bucket_name, key, size = _text(record["bucket"]["name"]), _text(record["object"]["key"]), record["object"]["size"]
+    fault = (
+        F.when(~record["is_object"], "not_object")
+        .when(record["body"].isNull(), "no_body")
+        .when(bucket_name.isNull(), "no_bucket")
+        .when(key.isNull(), "no_key")
+    )
     return F.struct(
-        (unpacked["is_object"] & body.isNull()).alias("without_body"),
-        _text(body, "$.bucket.name").alias("bucket_name"),
-        _text(body, "$.object.key").alias("encoded_key"),
-        _text(body, "$.object.sequencer").alias("sequencer"),
-        unpacked["event_name"].alias("event_name"),
-        F.try_variant_get(body, "$.object.size", "string").try_cast("bigint").alias("size_bytes"),
+        fault.alias("fault"),
+        bucket_name.alias("bucket_name"),
+        key.alias("encoded_key"),
+        _text(record["object"]["sequencer"]).alias("sequencer"),
+        _text(record["event_name"]).alias("event_name"),
+        F.coalesce(_text(size), size).try_cast("bigint").alias("size_bytes"),
     )
 
 
@@ -72,7 +101,7 @@ def _screen(record: Column) -> Column:
     key = record["object_key"]
     complete = bucket_name.isNotNull() & key.isNotNull()
     status = (
-        F.when(record["without_body"], "skipped")
+        F.when(record["fault"] == "no_body", "skipped")
         .when(~complete, "error")
         .when(is_folder(key), "ignored")
         .otherwise("started")
@@ -82,17 +111,23 @@ def _screen(record: Column) -> Column:
         F.when(complete, bucket_name).alias("bucket_name"),
         F.when(complete, key).alias("object_key"),
         object_uri(bucket_name, key).alias("object_uri"),
-        *[record[name].alias(name) for name in EVENT_DETAILS],
+        *[record[name].alias(name) for name in ("fault", *EVENT_DETAILS)],
     )
 
 
 def announced_records(payload: Column) -> Column:
-    """A payload's records in order, as ``without_body, bucket_name, encoded_key`` and ``EVENT_DETAILS``."""
-    return F.transform(F.transform(_records(payload), _unpack), _read)
+    """A payload's records in order, as ``fault, bucket_name, encoded_key`` and ``EVENT_DETAILS``.
+
+    The fault is the first that applies of ``not_object``, ``no_body``, ``no_bucket`` and ``no_key``, or null.
+    """
+    records = _records(payload)
+    for step in (_open_record, _open_body, _open_parts, _read):
+        records = F.transform(records, step)
+    return records
 
 
 def screened_records(payload: Column) -> Column:
-    """A payload's records in order, as ``status, bucket_name, object_key, object_uri`` and ``EVENT_DETAILS``.
+    """A payload's records in order, as ``status, bucket_name, object_key, object_uri, fault`` and ``EVENT_DETAILS``.
 
     The status is ``skipped`` for a record without a body, ``error`` for one that is no object or lacks
     bucket or key, ``ignored`` for a folder, and else ``started``, whatever the event or file suffix.
@@ -132,6 +167,28 @@ def started_records(messages: DataFrame) -> DataFrame:
     return classify_notifications(messages).where(F.col("status") == "started").drop("status")
 
 
+def unusable_notifications(messages: DataFrame) -> DataFrame:
+    """The messages again, once for each faulty record, with its ``record_no`` and its fault as ``reason``.
+
+    A message without records comes once with the number 0, for ``no_payload``, ``not_json`` or ``no_records``.
+    """
+    payload = F.col("payload")
+    records = messages.select("*", F.posexplode_outer(announced_records(payload)["fault"]).alias("index", "fault"))
+    reason = (
+        F.when(F.isnotnull("index"), F.col("fault"))
+        .when(is_blank(payload), "no_payload")
+        .when(F.array_size(_json_value(payload)) == 1, "no_records")
+        .otherwise("not_json")
+    )
+    return records.where(F.isnull("index") | F.isnotnull("fault")).select(
+        "message_id",
+        F.zeroifnull(F.col("index") + 1).alias("record_no"),
+        "received_at",
+        reason.alias("reason"),
+        payload,
+    )
+
+
 def summarize_notifications(messages: DataFrame) -> DataFrame:
     """The reply to each message: 400 without records, else 200 and a status per record, even if all fail."""
     records = F.col("records")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depotlake.functions.dates import seconds_between
 from depotlake.operators.joins import lookup
 from depotlake.operators.ordered import scan_in_order
+from depotlake.operators.versions import uploaded_files
 
 WAIT = ("wait_id", "object_uri")
 READING = ("observed_at", "reading_id", "size_bytes")
@@ -75,3 +76,11 @@ def settled_objects(readings: DataFrame, timeout_seconds: float = TIMEOUT_SECOND
         "size_bytes",
         "readings",
     )
+
+
+def unfinished_uploads(uploads: DataFrame, waits: DataFrame) -> DataFrame:
+    """The ``object_uri`` of each object for which no wait has settled or timed out since its latest upload."""
+    latest = uploaded_files(uploads).groupBy("object_uri").agg(F.max("uploaded_at").alias("uploaded_at"))
+    ended = waits.groupBy("object_uri").agg(F.max("decided_at").alias("ended_at"))
+    is_going_on = F.isnull("ended_at") | (F.col("ended_at") < F.col("uploaded_at"))
+    return latest.join(ended, "object_uri", "left").where(is_going_on).select("object_uri")

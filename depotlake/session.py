@@ -13,7 +13,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.variant.allowDuplicateKeys": "true",
         # Lets Spark drop the checkpoints of finished steps, which a long-running stream would pile up.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression doubles the time spent building plans.

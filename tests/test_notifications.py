@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from depotlake.jobs.dispatch import dispatch_notifications
-from depotlake.operators.notifications import classify_notifications
-from depotlake.operators.settling import decide_waits, settled_objects
+from depotlake.jobs.dispatch import dispatch_notifications, quarantine_notifications
+from depotlake.operators.notifications import classify_notifications, explode_notifications
+from depotlake.operators.settling import decide_waits, settled_objects, unfinished_uploads
 from tests.compare import assert_same_rows
 from tests.rows import at, messages, payload, record, table
 
@@ -41,6 +41,7 @@ def test_dispatch_replies_to_every_message_and_requests_every_started_file(spark
     mixed = payload(record("a"), {}, record("b/"), 1, record("a"))
     # These payloads are made up, and broken on purpose.
     broken = [None, "", mixed[:-3], mixed + "x", f"[{mixed}]", mixed.replace("Records", "records"), '{"Records": {}}']
+    broken += [mixed + ',"y":1', mixed + "}] junk", mixed + "] junk", f"{mixed},{mixed}", mixed.replace('"', "'")]
     requests = str(tmp_path / "requests")
     replies = dispatch_notifications(messages(spark, mixed, payload({}), payload(), *broken), requests, "lake")
     assert_same_rows(
@@ -54,6 +55,46 @@ def test_dispatch_replies_to_every_message_and_requests_every_started_file(spark
     assert_same_rows(spark.read.parquet(requests).select("object_uri", "output_root"), [("s3://landing/a", "lake")] * 2)
 
 
+def test_of_a_repeated_name_the_last_value_counts_in_any_session(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    text = payload(record("good"), "twice", record("second")).replace('"twice"', '{"x": 1, "x": 2}')
+    text = text.replace('"key": "second"', '"key": "first", "key": "second"').replace("{", '{"Records": 1, ', 1)
+    classified = classify_notifications(messages(spark, text)).select("record_no", "status", "object_key")
+    assert_same_rows(classified, [(1, "started", "good"), (2, "skipped", None), (3, "started", "second")])
+
+
+def test_records_are_unpacked_in_order_with_their_keys_as_written(spark):
+    keys = ["a+b%2F", "_", '"{\\', "7", "ä😀"]
+    exploded = explode_notifications(messages(spark, None, payload(*map(record, keys), record(7), None)))
+    expected = [(2, n, "landing", key) for n, key in enumerate([*keys, None], 1)] + [(2, 7, None, None)]
+    assert_same_rows(exploded.select("message_id", "record_no", "bucket_name", "encoded_key"), expected)
+
+
+def test_what_cannot_be_used_is_set_aside_once_with_its_reason(spark, tmp_path):
+    # These payloads are made up, and broken on purpose.
+    whole = {
+        "no_payload": [None, "", "  "],
+        "not_json": ["\t", "{", '"cut', "1 2", "1,2", "NaN", "{'a': 1}", '{"a": 01}', payload(record("a")) + "x"],
+        "no_records": ["null", "7", ' "text" ', "[]", '{"Records": "[1]"}', '{"a": 1, "a": 2}', payload()],
+    }
+    cases = [(text, 0, reason) for reason, texts in whole.items() for text in texts]
+    mixed = payload(record("good"), None, {"s3": {}}, record("k", bucket=1), record(None), record("folder/"))
+    given = messages(spark, *[text for text, _, _ in cases], mixed, mixed)
+    for _ in range(2):
+        held = quarantine_notifications(given, str(tmp_path / "held"))
+    faults = [(mixed, *fault) for fault in enumerate(["not_object", "no_body", "no_bucket", "no_key"], 2)]
+    assert_same_rows(held.select("payload", "record_no", "reason"), cases + faults * 2)
+
+
+def test_an_upload_is_unfinished_until_a_wait_ends_at_or_after_it(spark):
+    uploaded = {"settled": [1], "again": [0, 2], "timed out": [0], "growing": [0], "unchecked": [0]}
+    sizes = {"settled": {0: 5, 1: 5}, "again": {0: 5, 1: 5}, "timed out": {0: 1, 31: 2}, "growing": {0: 1, 1: 2}}
+    versions = table(spark, "uploads", [(1, "b", key, at(moment)) for key in uploaded for moment in uploaded[key]])
+    readings = [(moment, 1, f"s3://b/{key}", at(moment), size) for key in sizes for moment, size in sizes[key].items()]
+    unfinished = unfinished_uploads(versions, decide_waits(table(spark, "size_readings", readings)))
+    assert_same_rows(unfinished, [(f"s3://b/{key}",) for key in ("again", "growing", "unchecked")])
+
+
 def test_settling_rules(spark):
     waits = {
         "steady": ([(0, 5), (1, 5), (2, 9)], (True, at(1), 5, 2)),
