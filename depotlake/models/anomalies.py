@@ -1,5 +1,7 @@
 """Days on which a region's revenue points to a missing, doubled or misread load."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,18 @@ from depotlake.operators.joins import lookup, lookup_table
 from depotlake.schema import SALES_COLUMNS
 from depotlake.sources.workspace import materialize
 
-# A day is compared with this many days to either side, and judged only if as many of those are known.
+# A day is compared with this many trading days to either side.
 REACH_DAYS = 14
 
-# A longer silence is taken for a region that was not trading, or for the gap to a stray date.
-LONGEST_OUTAGE_DAYS = 60
+# A region has begun to trade once it has sales on this many days within this many. A stray date begins nothing.
+OPENING_DAYS = 5
+OPENING_SPAN = 60
+
+# Single silent days are suspect in a region where at most this share of trading days is followed by one.
+RARE_SILENCE = 0.05
+
+# In any region, a silence is suspect if chance would make it as long less often than this.
+IMPROBABLE_SILENCE = 1e-4
 
 # A line is taken for misread if it charges this many times its product's typical price.
 MISREAD_FACTOR = 10
@@ -54,74 +63,101 @@ def _daily_figures(sales: DataFrame) -> DataFrame:
     )
 
 
-def _with_silent_days(days: DataFrame) -> DataFrame:
-    """Add the days without any line, with zero for every figure."""
-    following = F.lead("sales_date").over(Window.partitionBy("region").orderBy("sales_date"))
-    silence = F.datediff(following, "sales_date") - 1
-    figures = [name for name in days.columns if name not in ("region", "sales_date")]
-    return (
-        days.withColumn("silence", F.when(silence <= LONGEST_OUTAGE_DAYS, silence).otherwise(0))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "silence")))
-        .select(
-            "region",
-            F.date_add("sales_date", "offset").alias("sales_date"),
-            *[F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name) for name in figures],
-        )
-    )
+def _since_opening(days: DataFrame) -> DataFrame:
+    region = Window.partitionBy("region")
+    soon = F.datediff(F.lead("sales_date", OPENING_DAYS - 1).over(region.orderBy("sales_date")), "sales_date")
+    days = days.withColumn("opens", F.when(soon < OPENING_SPAN, F.col("sales_date")))
+    days = days.withColumn("opens", F.min("opens").over(region))
+    return days.where(F.col("sales_date") >= F.col("opens")).drop("opens")
 
 
-def _with_weekday_factor(days: DataFrame) -> DataFrame:
-    """Add how busy the day of the week is, over all regions, relative to the mean day."""
-    days = days.withColumn("weekday", F.weekday("sales_date"))
-    lines = dict(days.groupBy("weekday").agg(F.sum("lines")).collect())
+def _weekday_factor(days: DataFrame) -> Column:
+    """How busy the day of the week is, over all regions, relative to the mean day."""
+    lines = dict(days.groupBy(F.weekday("sales_date")).agg(F.sum("lines")).collect())
     factors = [7 * lines.get(weekday, 0) / max(sum(lines.values()), 1) for weekday in range(7)]
-    return days.withColumn("weekday_factor", F.get(F.lit(factors), "weekday"))
+    return F.get(F.lit(factors), F.weekday("sales_date"))
+
 
+def _residual(figure: str, factor: Column) -> Column:
+    """The distance from the expected value. Square roots make the noise of quiet and busy days comparable."""
+    return F.sqrt(F.greatest(figure, F.lit(0))) - F.sqrt(F.col(f"{figure}_level") * factor)
 
-def _expected(figure: str) -> Column:
-    """The median of the surrounding weeks, adjusted for the day of the week."""
-    nearby = Window.partitionBy("region").orderBy(F.unix_date("sales_date")).rangeBetween(-REACH_DAYS, REACH_DAYS)
-    level = F.percentile(ratio(F.col(figure), F.col("weekday_factor")), 0.5).over(nearby)
-    return F.when(F.count("*").over(nearby) > REACH_DAYS, level * F.col("weekday_factor"))
 
+def _with_normal(days: DataFrame, figure: str, factor: Column) -> DataFrame:
+    """Add to trading days the median of those around them, and the tails of the region's residuals."""
+    region = Window.partitionBy("region")
+    nearby = region.orderBy("sales_date").rowsBetween(-REACH_DAYS, REACH_DAYS)
+    level = F.greatest(F.percentile(ratio(F.col(figure), factor), 0.5).over(nearby), F.lit(0))
+    tails = F.percentile(_residual(figure, factor), [TAIL_SHARE, 1 - TAIL_SHARE]).over(region)
+    return days.withColumn(f"{figure}_level", level).withColumn(f"{figure}_tails", tails)
 
-def _score(figure: str) -> Column:
-    """The distance from the expected value in the region's robust standard deviations.
 
-    Square roots make the noise of quiet and busy days comparable. Bulk orders stretch it upwards only,
-    so each side has its own deviation. The floor keeps a region with next to no noise from being
-    flagged for a change of a few percent.
+def _score(figure: str, factor: Column) -> Column:
+    """The residual in the region's robust standard deviations.
+
+    Bulk orders stretch the noise upwards only, so each side has its own deviation. The floor keeps a region
+    with next to no noise from being flagged for a change of a few percent.
     """
-    expected = F.sqrt(f"expected_{figure}")
-    residual = F.sqrt(F.greatest(figure, F.lit(0))) - expected
-    tails = F.percentile(residual, [TAIL_SHARE, 1 - TAIL_SHARE]).over(Window.partitionBy("region"))
+    residual, tails = _residual(figure, factor), F.col(f"{figure}_tails")
     deviation = F.when(residual < 0, -tails[0]).otherwise(tails[1]) / TAIL_DEVIATIONS
-    return residual / F.greatest(deviation, expected / 20)
+    return ratio(residual, F.greatest(deviation, F.sqrt(F.col(f"{figure}_level") * factor) / 20))
 
 
-def detect_revenue_anomalies(sales: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """The days on which a region's revenue is off its learned normal, with the ``suspected_cause``.
+def _with_silent_days(days: DataFrame, figures: list[str], factor: Column, as_of: date) -> DataFrame:
+    """Add the days without any line before ``as_of``, with zero figures and the normal of the last trading day.
 
-    ``misread_prices`` and ``doubled_load`` are days above normal whose own lines show the fault.
-    ``missing_load`` is a day whose lines, ``lost_totals`` one whose revenue alone, falls ``threshold``
-    deviations short. ``unexplained_peak`` lies as far above without a visible fault, as a bulk order does.
-    All windows run over one row per region and day.
+    ``silence`` is the length of their stretch in mean days, so closed weekdays do not count. ``silence_rate``
+    is how often the region falls silent at all, to which the longest outage adds no more than the shortest.
     """
-    days = _with_weekday_factor(materialize(_with_silent_days(_daily_figures(sales))))
-    judged = (
-        days.withColumns({f"expected_{figure}": _expected(figure) for figure in ("lines", "revenue")})
-        .where((F.col("expected_lines") > 0) & (F.col("expected_revenue") > 0))
-        .withColumns({f"{figure}_score": _score(figure) for figure in ("lines", "revenue")})
+    region = Window.partitionBy("region")
+    following = F.coalesce(F.lead("sales_date").over(region.orderBy("sales_date")), F.lit(as_of))
+    is_silent = F.col("offset") > 0
+    all_days = (
+        days.withColumns({"last_trade": F.col("sales_date"), "gap": F.datediff(following, "sales_date") - 1})
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumn("sales_date", F.date_add("sales_date", "offset"))
+        .withColumns({name: F.when(is_silent, 0).otherwise(F.col(name)) for name in figures})
+        .withColumn("silence", F.sum(F.when(is_silent, factor)).over(Window.partitionBy("region", "last_trade")))
     )
-    score = F.col("revenue_score")
+    silences = F.count_if(~is_silent & (F.col("silence") >= 0.5)).over(region)
+    return all_days.withColumn("silence_rate", (silences + 1) / (F.count_if(~is_silent).over(region) + 2))
+
+
+def detect_revenue_anomalies(
+    sales: DataFrame, as_of: date, since: date | None = None, threshold: float = 3.5, with_peaks: bool = False
+) -> DataFrame:
+    """The days before ``as_of`` on which a region's revenue is off its learned normal, with the ``suspected_cause``.
+
+    ``misread_prices`` and ``doubled_load`` are days above normal whose own lines show the fault. ``missing_load``
+    is a day whose lines, ``lost_totals`` one whose revenue alone, falls ``threshold`` deviations short. The normal
+    is learned from trading days only, so every day of an outage is flagged, however long it lasts and also if it
+    is still going on. ``with_peaks`` adds ``unexplained_peak`` for days far above normal that show no fault.
+
+    The report begins at ``since``, or else where each region began to trade regularly. All windows run over
+    one row per region and day.
+    """
+    period = (F.col("order_date") < as_of) & (F.col("order_date") >= since if since else F.lit(True))
+    days = materialize(_daily_figures(sales.where(period)))
+    figures = [name for name in days.columns if name not in ("region", "sales_date")]
+    days = days if since else _since_opening(days)
+    factor = _weekday_factor(days)
+    days = _with_normal(_with_normal(days, "lines", factor), "revenue", factor)
+    judged = _with_silent_days(days, figures, factor, as_of)
+    for figure in ("lines", "revenue"):
+        expected = F.col(f"{figure}_level") * factor
+        judged = judged.withColumns({f"expected_{figure}": expected, f"{figure}_score": _score(figure, factor)})
+
+    score, rate = F.col("revenue_score"), F.col("silence_rate")
+    lacks_lines = F.col("lines_score") <= -threshold
+    is_outage = (F.pow(rate, "silence") < IMPROBABLE_SILENCE) & (factor > 0) | (rate <= RARE_SILENCE) & lacks_lines
     looks_doubled = F.col("repeated_lines") >= F.greatest(F.col("lines") * EVIDENCE_SHARE, F.lit(MIN_REPEATS))
     cause = (
-        F.when((score > 1) & (F.col("misread_share") >= EVIDENCE_SHARE), "misread_prices")
+        F.when(F.col("lines") == 0, F.when(is_outage, "missing_load"))
+        .when((score > 1) & (F.col("misread_share") >= EVIDENCE_SHARE), "misread_prices")
         .when((score > 0) & looks_doubled, "doubled_load")
-        .when(F.col("lines_score") <= -threshold, "missing_load")
-        .when((score <= -threshold) & (F.col("lines") * 2 < F.col("expected_lines")), "missing_load")
+        .when(lacks_lines | (score <= -threshold) & (F.col("lines") * 2 < F.col("expected_lines")), "missing_load")
         .when(score <= -threshold, "lost_totals")
-        .when(score >= threshold, "unexplained_peak")
+        .when((score >= threshold) & F.lit(with_peaks), "unexplained_peak")
     )
     return judged.select(
         "region",

@@ -14,9 +14,6 @@ from depotlake.sources.workspace import materialize
 # Order days are counted over these trailing spans.
 ACTIVITY_DAYS = (30, 91, 182, 365)
 
-# The model learns from this many consecutive periods before the cut-off.
-TRAINING_PERIODS = 4
-
 # The last bits of a fitted weight depend on the order of a distributed sum, so they are rounded off.
 WEIGHT_PLACES = 4
 
@@ -58,13 +55,17 @@ def _fit_probability(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, round(model.intercept, WEIGHT_PLACES))))
 
 
-def predict_repeat_purchase(sales: DataFrame, cutoff: date, horizon_days: int = 91) -> DataFrame:
+def predict_repeat_purchase(
+    sales: DataFrame, cutoff: date, horizon_days: int = 91, training_periods: int = 4
+) -> DataFrame:
     """The ``probability`` that each customer orders within ``horizon_days`` from ``cutoff``.
 
     The model is trained by asking the same question at earlier dates whose answer was known by the
-    cut-off. ``ordered_again`` is what really happened, and is never trained on.
+    cut-off. There are ``training_periods`` such dates, one horizon apart, which bounds the labelled rows per
+    customer; their features cover the whole history. ``ordered_again`` is what really happened, and is never
+    trained on.
     """
-    as_of = [cutoff - timedelta(days=horizon_days * back) for back in range(TRAINING_PERIODS + 1)]
+    as_of = [cutoff - timedelta(days=horizon_days * back) for back in range(training_periods + 1)]
     snapshots = materialize(_snapshots(sales, as_of, horizon_days))
     probability = _fit_probability(snapshots.where(F.col("as_of") < cutoff))
     return snapshots.where(F.col("as_of") == cutoff).select(

@@ -17,8 +17,7 @@ WEEKS_PER_YEAR = 52
 # A category's level is its mean over this many weeks before the cut-off.
 LEVEL_WEEKS = 13
 
-# Its season is read from this many earlier years, smoothed over this many weeks to either side.
-SEASON_YEARS = 3
+# Its season is read from all earlier years, smoothed over this many weeks to either side.
 SEASON_REACH = 2
 
 
@@ -28,11 +27,14 @@ def _category_forecasts(weekly: DataFrame, horizon: int) -> DataFrame:
     units = F.col("units")
     in_level = week.between(-LEVEL_WEEKS, -1)
     around = [week.between(ahead - SEASON_REACH, ahead + SEASON_REACH) for ahead in range(horizon)]
+    # A week matters to those years in which it falls between the start of the level and the end of the horizon.
+    edges = -LEVEL_WEEKS, horizon + SEASON_REACH
+    nearest, farthest = (F.floor((edge - F.col("week")) / WEEKS_PER_YEAR) for edge in edges)
     years = (
         weekly.where(F.col("week") < 0)
         .groupBy("known_category", "week")
         .agg(F.sum(units).alias("units"))
-        .withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(SEASON_YEARS))))
+        .withColumn("years_back", F.explode(F.sequence(nearest, farthest)))
         .groupBy("known_category", "years_back")
         .agg(
             F.count_if(in_level).alias("level_weeks"),
@@ -42,7 +44,7 @@ def _category_forecasts(weekly: DataFrame, horizon: int) -> DataFrame:
     )
     # A year in which the records were only beginning would show growth, not season.
     comparable = (F.col("years_back") > 0) & (F.col("level_weeks") >= LEVEL_WEEKS - 1)
-    level = F.sum(F.when(F.col("years_back") == 0, F.col("level")))
+    level = sum_or_zero(F.when(F.col("years_back") == 0, F.col("level")))
     earlier_level = F.sum(F.when(comparable, F.col("level"))) * (2 * SEASON_REACH + 1)
     factors = [ratio(F.sum(F.when(comparable, F.col("ahead")[i])), earlier_level) for i in range(horizon)]
     forecasts = [level * F.coalesce(factor, F.lit(1 / LEVEL_WEEKS)) for factor in factors]

@@ -39,9 +39,9 @@ def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = date(2
     return recommendations.recommend_products(read_table(spark, data_dir, "sales_history"), cutoff)
 
 
-def detect_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_revenue_anomalies(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The days whose revenue in a region points to a faulty load."""
-    return anomalies.detect_revenue_anomalies(read_table(spark, data_dir, "sales_history"))
+    return anomalies.detect_revenue_anomalies(read_table(spark, data_dir, "sales_history"), report_date)
 
 
 def match_unknown_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,8 +135,35 @@ def test_planted_load_faults_are_found_and_normal_days_are_not(spark):
         for i in range(round(usual * draw.uniform(0.9, 1.1))):
             total = {"misread_prices": 1000.0, "lost_totals": NAN}.get(fault, draw.uniform(8, 12))
             lines += [sale(day, order_id=f"ORD{i}", totalprice=total)] * (2 if fault == "doubled_load" else 1)
-    found = anomalies.detect_revenue_anomalies(sales(spark, *lines)).select("sales_date", "suspected_cause")
-    assert_same_rows(found, [(before_cutoff(age), fault) for age, fault in faults.items()])
+    found = anomalies.detect_revenue_anomalies(sales(spark, *lines), before_cutoff(-1))
+    planted = [(before_cutoff(age), fault) for age, fault in faults.items()]
+    assert_same_rows(found.select("sales_date", "suspected_cause"), planted)
+
+
+def test_every_day_of_any_outage_is_flagged_and_stray_dates_add_none(spark):
+    draw = random.Random(15)
+    outages = {f"{days} days": range(100, 100 + days) for days in (1, 15, 30, 90)}
+    outages |= {"ongoing": range(1, 41), "none": []}
+    stray_days = date(1970, 1, 1), date(2099, 12, 31)
+    lines = [sale(day, region=region) for region in [*outages, "stray"] for day in stray_days]
+    for age in range(1, 366):
+        trading = [region for region in outages if age not in outages[region]]
+        for region in trading:
+            lines += [sale(before_cutoff(age), region=region, order_id=str(n)) for n in range(draw.randint(9, 11))]
+        lines += [sale(before_cutoff(age), region="quiet")] * (draw.random() < 0.3)
+    lines.append(sale(before_cutoff(50), region="none", quantity=5000, totalprice=10_000.0))
+
+    history, columns = sales(spark, *lines), ["region", "sales_date", "suspected_cause"]
+    missing = [(region, before_cutoff(age), "missing_load") for region, ages in outages.items() for age in ages]
+    assert_same_rows(anomalies.detect_revenue_anomalies(history, CUTOFF).select(*columns), missing)
+    with_peaks = anomalies.detect_revenue_anomalies(history, CUTOFF, before_cutoff(365), with_peaks=True)
+    assert_same_rows(with_peaks.select(*columns), [*missing, ("none", before_cutoff(50), "unexplained_peak")])
+
+
+def test_a_season_that_only_old_years_show_still_counts(spark):
+    weeks = [*range(1, 14), *range(5 * 52 - 3, 5 * 52 + 14)]
+    history = [sale(before_cutoff(7 * week), quantity=60 if week == 5 * 52 else 10) for week in weeks]
+    assert demand.forecast_weekly_demand(sales(spark, *history), CUTOFF, horizon=1).first().forecast_units == 20
 
 
 def test_foreign_headers_are_matched_by_their_values_and_notes_are_not(spark):
