@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.operators.joins import lookup
-from depotlake.sources.workspace import store_pass
+from depotlake.sources.workspace import scratch_folder, store_pass
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = store_pass(edges.where(F.col("node") != F.col("parent")).distinct())
-    while not _only_stars(edges):
-        edges = store_pass(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("parent", "root")
+    with scratch_folder(links.sparkSession) as scratch:
+        edges = store_pass(edges.where(F.col("node") != F.col("parent")).distinct(), scratch)
+        while not _only_stars(edges):
+            edges = store_pass(_small_star(_large_star(edges)), scratch)
+        return store_pass(edges.withColumnRenamed("parent", "root"))

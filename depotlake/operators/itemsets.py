@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.operators.joins import lookup, lookup_table
-from depotlake.sources.workspace import materialize, store_pass
+from depotlake.sources.workspace import materialize, scratch_folder, store_pass
 
 # Wide baskets are multiplied as 0/1 matrices of about this many baskets by this many items.
 TILE_BASKETS = 1024
@@ -91,43 +91,48 @@ def frequent_pairs(narrow: DataFrame, wide: DataFrame, min_baskets: int) -> Data
     return counts.groupBy("a", "b").agg(F.sum("count").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
 
-def _grow(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """Extend each set by each of its ``options``, and keep those options that are partners of the new item."""
-    extended = lookup(sets.withColumn("item", F.explode("options")), partners, ["item"], "left")
-    return extended.select(
-        F.array_append("items", F.col("item")).alias("items"),
-        F.array_intersect("partners", "options").alias("options"),
-        "baskets",
-    )
+def _split_last(sets: DataFrame) -> DataFrame:
+    """Each set as its last ``item`` and the ``items`` before that."""
+    return sets.select(F.slice("items", 1, F.size("items") - 1).alias("items"), F.element_at("items", -1).alias("item"))
+
+
+def _candidates(frequent: DataFrame, size: int) -> DataFrame:
+    """The sets of one more item than ``size`` whose every subset of that size is frequent."""
+    first_and_rest = frequent.select(F.col("items")[0].alias("first"), F.slice("items", 2, size - 1).alias("items"))
+    joined = lookup(first_and_rest, _split_last(frequent), ["items"])
+    grown = joined.select(F.concat(F.array("first"), "items", F.array("item")).alias("items"))
+    for left_out in range(1, size):
+        subsets = grown.withColumn("subset", F.array_remove("items", F.col("items")[left_out]))
+        grown = lookup(subsets, frequent.select(F.col("items").alias("subset")), ["subset"], "left_semi").drop("subset")
+    return grown
 
 
-def _merge_equal(sets: DataFrame) -> DataFrame:
-    return sets.groupBy("items", "options").agg(F.sum("baskets").alias("baskets"))
+def _extend(occurrences: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``basket, items`` of all occurrences of the sets, from those of the sets without their last item."""
+    tried = lookup(occurrences, lookup_table(_split_last(sets)), ["items"])
+    found = lookup(tried, members, ["basket", "item"], "left_semi")
+    return found.select("basket", F.array_append("items", F.col("item")).alias("items"))
 
 
 def frequent_sets(members: DataFrame, pairs: DataFrame, min_baskets: int) -> DataFrame:
     """The stored ``frequent_pairs`` and all larger sets in ``min_baskets`` baskets, as ``items, baskets``.
 
-    Sets grow by one item per pass. Each carries its ``options``: the items of its basket that form a
-    frequent pair with all of its own. Baskets that agree in both are merged into one row, and sets
-    that fall short are dropped. The number of different items must be bounded, since a basket's are
-    held in one array. Spark's FP-growth is not used: its trees are as deep as the widest basket, and
-    one of a thousand items brings down the executor.
+    Sets grow by one item per pass. The candidates come from the frequent sets of the pass before, and are
+    counted by joins on basket and item. No row ever holds a basket, so the widest is spread over all tasks.
+    Spark's FP-growth is not used: its trees are as deep as the widest basket, and one of a thousand items
+    brings down the executor.
     """
-    later_partners = F.sort_array(F.collect_list("b")).alias("partners")
-    partners = lookup_table(pairs.groupBy(F.col("a").alias("item")).agg(later_partners))
-    empty_sets = members.groupBy("basket").agg(
-        F.array().cast("array<bigint>").alias("items"),
-        F.collect_list("item").alias("options"),
-        F.lit(1).alias("baskets"),
-    )
-    # The pairs are known, so only sets that can still reach three items are followed.
-    singles = _grow(empty_sets.where(F.size("options") >= 3), partners).where(F.size("options") >= 2)
-    growing = _grow(_merge_equal(singles), partners)
-
     found = [pairs.select(F.array("a", "b").alias("items"), "baskets")]
-    while not (larger := store_pass(_merge_equal(_grow(growing, partners)))).isEmpty():
-        counted = larger.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        found.append(counted.where(F.col("baskets") >= min_baskets))
-        growing = lookup(larger.where(F.size("options") > 0), found[-1], ["items"], "left_semi")
+    with scratch_folder(members.sparkSession) as scratch:
+        candidates = store_pass(_candidates(found[0], 2), scratch)
+        wanted = lookup_table(candidates.select(F.explode("items").alias("item")).distinct())
+        members = store_pass(lookup(members.select("basket", "item"), wanted, ["item"], "left_semi"), scratch)
+        # The pairs are counted already, so only those that begin a candidate are looked for.
+        beginnings = _split_last(candidates).select("items").distinct()
+        occurrences = _extend(members.select("basket", F.array("item").alias("items")), beginnings, members)
+        while not candidates.isEmpty():
+            occurrences = store_pass(_extend(occurrences, candidates, members), scratch)
+            counted = occurrences.groupBy("items").agg(F.count("*").alias("baskets"))
+            found.append(store_pass(counted.where(F.col("baskets") >= min_baskets)))
+            candidates = store_pass(_candidates(found[-1], len(found) + 1), scratch)
     return reduce(DataFrame.union, found)

@@ -79,8 +79,7 @@ def frequent_baskets(sales: DataFrame, min_baskets: int = 5, one_in: int = 1000)
     """Candidates for bundles: all sets of two or more products in ``min_baskets`` baskets and one in ``one_in``.
 
     ``products`` has the sorted names, one per line, and ``support`` their share of all baskets. A set
-    is ``maximal`` if no larger one contains it. Rare products are removed first. That bounds every
-    basket, as at most ``one_in`` times the mean basket size of products can be frequent.
+    is ``maximal`` if no larger one contains it. Rare products are removed first.
     """
     baskets = _find_baskets(sales)
     threshold = max(min_baskets, math.ceil(baskets.count / one_in))
