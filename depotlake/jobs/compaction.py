@@ -15,6 +15,9 @@ from depotlake.sources.partitioned import PLACE_COLUMNS, files_of
 from depotlake.sources.tables import small_table
 from depotlake.sources.workspace import materialize
 
+# The most rows in a compacted file, unless the caller or ``spark.sql.files.maxRecordsPerFile`` says otherwise.
+MAX_ROWS_PER_FILE = 1_000_000
+
 
 def month_files(lake: SalesLake) -> DataFrame:
     """Per month, its ``lines`` and the number of ``files`` that hold them. No column is read."""
@@ -38,11 +41,11 @@ def _deal_out(located: DataFrame, new_files: Mapping[Month, int]) -> DataFrame:
 def compact_partitions(lake: SalesLake, max_rows: int | None = None) -> list[Month]:
     """Combine each month's files of less than half ``max_rows`` rows, and return the months that changed.
 
-    ``max_rows`` is by default the lake's limit per file. Larger files stay as they are, so the work
-    follows what was appended since the last run. The new files are up to three quarters full.
+    Larger files stay as they are, so the work follows what was appended since the last run. The new files are
+    up to three quarters full.
     """
     lake.recover()
-    max_rows = max_rows or lake.max_rows_per_file
+    max_rows = max_rows or max(int(lake.spark.conf.get("spark.sql.files.maxRecordsPerFile")), 0) or MAX_ROWS_PER_FILE
     sizes = filter_dated(lake.locate()).groupBy(*PARTITION_KEYS, "file", "file_bytes").count()
     small = materialize(sizes.where(F.col("count") * 2 < max_rows))
     new_files = {}

@@ -1,105 +1,168 @@
 """The batch load: sales CSV files in, registered Parquet table out.
 
-Spark's CSV reader would apply one file's header to all the others, so the files are read as text. It
-is scanned twice, once for each file's header and once for its records. It is parsed once, never
-cached, and shuffled once, by month. Detecting each file's dialect takes one more scan.
+Spark's CSV reader would apply one file's header to all the others. So each file is first opened just for
+its header. The records are then read once, parsed once, never cached, and shuffled once, by month.
+Detecting each file's dialect takes one more read, and so does checking a packed file for damage.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PythonException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlake.operators.cleaning import clean_fields, file_fields
+from depotlake.functions.money import revenue
+from depotlake.functions.text import is_blank
+from depotlake.operators.cleaning import clean_fields, field_numbers, file_fields, split_records
 from depotlake.operators.headers import file_layouts, likeliest_separator
+from depotlake.operators.joins import fits_broadcast, lookup
 from depotlake.operators.records import file_headers
 from depotlake.operators.routing import route_counts
 from depotlake.quality.dialects import ISO_FORMAT, file_dialects, in_standard_dialect
 from depotlake.schema import SEPARATORS, STANDARD_CSV, TABLE_NAME, CsvFormat
 from depotlake.sources.catalog import Month
-from depotlake.sources.csv_files import open_lines
+from depotlake.sources.csv_files import READ_FAILURE, list_files, read_headers, read_records, reading_cost
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import KEYLESS, Change
-from depotlake.sources.tables import append_if_any, read_folder
+from depotlake.sources.partitioned import KEYLESS
+from depotlake.sources.tables import append_rows, read_folder
 from depotlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-ACCEPTED_FOLDER = "accepted_files"
-REJECTED_FOLDER = "rejected_files"
+OUTCOMES_FOLDER = "file_outcomes"
+_ATTEMPTS_SCHEMA = """
+    source_file string, outcome string, error_text string, clashing_names array<string>,
+    load_name string, checked_at timestamp"""
+LOADED, REJECTED, UNREADABLE, MISSING = "loaded", "rejected", "unreadable", "missing"
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load added. ``rejected_files`` has ``source_file``, ``clashing_names`` and ``header_text``."""
+    """What one load added. ``files`` has each ``source_file`` with its ``outcome`` and ``error_text``."""
 
     dated_rows: int
     undated_rows: int
     months: list[Month]
-    rejected_files: DataFrame
+    files: DataFrame
+
+    @property
+    def failed_files(self) -> DataFrame:
+        return self.files.where(F.col("outcome") != LOADED)
 
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """One layout per file that has a header, and the cleaned rows of the accepted files."""
+    """The files' ``layouts``, and the records of the accepted ones: as text in ``fields``, cleaned in ``rows``."""
 
     layouts: DataFrame
-    rows: DataFrame
+    fields: DataFrame
+    file_key: str
+    csv_format: CsvFormat
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        if not self.csv_format.detect:
+            return clean_fields(self.fields, self.file_key, self.csv_format.date_formats)
+        date_formats = list(dict.fromkeys([ISO_FORMAT, *self.csv_format.date_formats]))
+        return clean_fields(in_standard_dialect(self.fields, self.file_key), self.file_key, date_formats)
+
+    def dialects(self) -> DataFrame:
+        """The separator, date order and decimal mark of each accepted file that has records."""
+        return materialize(file_dialects(self.fields, self.file_key))
+
 
+def _separator(csv_format: CsvFormat) -> Column | str:
+    return likeliest_separator([csv_format.separator, *SEPARATORS]) if csv_format.detect else csv_format.separator
 
-def find_layouts(
-    lines: DataFrame, file_key: str, csv_format: CsvFormat = STANDARD_CSV, strip_mark: bool = True
-) -> DataFrame:
-    """Read every file's header now, and store how the file is to be split."""
-    separator = likeliest_separator([csv_format.separator, *SEPARATORS]) if csv_format.detect else csv_format.separator
-    return materialize(file_layouts(file_headers(lines, file_key, strip_mark), separator))
 
+def parse_lines(lines: DataFrame, file_key: str, csv_format: CsvFormat = STANDARD_CSV) -> ParsedFiles:
+    """Find the layout of every file in a table of lines now, and declare how its records are cleaned."""
+    layouts = materialize(file_layouts(file_headers(lines, file_key), _separator(csv_format)))
+    return ParsedFiles(layouts, file_fields(lines, layouts, file_key), file_key, csv_format)
 
-def parse_lines(
-    lines: DataFrame, file_key: str, csv_format: CsvFormat = STANDARD_CSV, strip_mark: bool = True
-) -> ParsedFiles:
-    """Find the layout of every file now, and declare how its records are cleaned."""
-    layouts = find_layouts(lines, file_key, csv_format, strip_mark)
-    fields = file_fields(lines, layouts, file_key)
-    date_formats = csv_format.date_formats
-    if csv_format.detect:
-        fields = in_standard_dialect(fields, file_key)
-        date_formats = list(dict.fromkeys([ISO_FORMAT, *date_formats]))
-    return ParsedFiles(layouts, clean_fields(fields, file_key, date_formats))
 
+def ingest_files(files: DataFrame, csv_format: CsvFormat = STANDARD_CSV, verify: bool = False) -> ParsedFiles:
+    """Like ``parse_lines``, for a table of paths. Each file's layout also has its ``outcome`` and ``error_text``."""
+    outcome = F.when(F.col("missing"), MISSING).when(F.isnotnull("read_error"), UNREADABLE)
+    clash = F.when(F.col("rejected"), F.concat(F.lit("The header repeats "), F.array_join("clashing_names", ", ")))
+    layouts = materialize(
+        file_layouts(read_headers(files, verify), _separator(csv_format))
+        .withColumn("outcome", outcome.when(F.col("rejected"), REJECTED).otherwise(LOADED))
+        .withColumn("error_text", F.coalesce("read_error", clash))
+    )
+    accepted = layouts.where(F.col("outcome") == LOADED)
+    rules = accepted.select("file_no", "source_file", "separator", *field_numbers(), "pieces")
+    is_small, cost = rules.agg(fits_broadcast(rules.drop("pieces")), reading_cost()).first()
+    records = read_records(accepted, cost).where(~is_blank(F.col("line_text")))
+    records = lookup(records, (F.broadcast(rules) if is_small else rules).drop("pieces"), ["file_no"])
+    return ParsedFiles(layouts, split_records(records), "source_file", csv_format)
 
-def detect_dialects(lines: DataFrame, file_key: str, strip_mark: bool = True) -> DataFrame:
-    """How a detecting load would read each accepted file that has records. Nothing is loaded."""
-    layouts = find_layouts(lines, file_key, CsvFormat(detect=True), strip_mark)
-    return materialize(file_dialects(file_fields(lines, layouts, file_key), file_key))
 
+def _attempts(lake: SalesLake) -> DataFrame:
+    return read_folder(lake.spark, lake.side_folder(OUTCOMES_FOLDER), _ATTEMPTS_SCHEMA)
+
+
+def file_outcomes(lake: SalesLake) -> DataFrame:
+    """What became of each file of each load: ``loaded``, ``rejected``, ``unreadable`` or ``missing``, and why.
+
+    Of a load that was tried several times, the last attempt counts.
+    """
+    last = F.max(F.struct("checked_at", "outcome", "error_text", "clashing_names")).alias("last")
+    return _attempts(lake).groupBy("load_name", "source_file").agg(last).select("load_name", "source_file", "last.*")
 
-@contextmanager
-def ingest_files(
-    spark: SparkSession, paths: str | Sequence[str], csv_format: CsvFormat = STANDARD_CSV
-) -> Iterator[ParsedFiles]:
-    """Read and clean CSV files, each by its own header, for use within the block."""
-    with open_lines(spark, paths) as lines:
-        yield parse_lines(lines, "source_file", csv_format, strip_mark=False)
 
+def file_totals(lake: SalesLake, files: DataFrame | None = None) -> DataFrame:
+    """Add the rows and the revenue that the lake holds of each ``source_file``, by default to all ``file_outcomes``."""
+    stored = lake.read().groupBy("source_file").agg(*route_counts(), revenue())
+    totalled = lookup(file_outcomes(lake) if files is None else files, stored, ["source_file"], "left")
+    return totalled.fillna({"dated_rows": 0, "undated_rows": 0, "revenue": 0.0})
 
-def _store(lake: SalesLake, parsed: ParsedFiles, name: str | None, replace: bool) -> Change:
+
+def _store(lake: SalesLake, parsed: ParsedFiles, name: str, replace: bool) -> LoadReport:
     """Add the files' rows to the lake, with ``replace`` in place of earlier rows from the same paths.
 
-    Every load lists its paths before it stores a row. A path that is not on that list can have no rows
+    Every load lists its files before it stores a row. A path that is not on that list can have no rows
     yet, so the lake is searched only for files that really come again.
     """
-    folder = lake.side_folder(ACCEPTED_FOLDER)
-    accepted = parsed.layouts.where(~F.col("rejected")).select("source_file")
-    listed_before = read_folder(lake.spark, folder, accepted.schema)
-    append_if_any(accepted, folder)
-    repeated = accepted.join(listed_before, "source_file", "left_semi")
-    if replace and not repeated.isEmpty():
-        return lake.merge(repeated, ["source_file"], lambda earlier: parsed.rows, name)
-    return lake.append(parsed.rows, name)
+    files = parsed.layouts.select("source_file", "outcome", "error_text", "clashing_names")
+    if lake.is_applied(name):
+        return LoadReport(0, 0, [], files)
+    is_loaded = F.col("outcome") == LOADED
+    loaded = files.where(is_loaded).select("source_file")
+    repeated = loaded.join(_attempts(lake).where(is_loaded), "source_file", "left_semi") if replace else None
+    attempt = {"load_name": F.lit(name), "checked_at": F.current_timestamp()}
+    append_rows(files.withColumns(attempt), lake.side_folder(OUTCOMES_FOLDER))
+    if repeated is None or repeated.isEmpty():
+        change = lake.append(parsed.rows, name)
+        counts = change.keyed_rows, change.keyless_rows
+    else:
+        change = lake.merge(repeated, ["source_file"], lambda earlier: parsed.rows, name)
+        # The new files also hold what stayed of the files that they replace.
+        counts = lake.read(change.added).join(loaded, "source_file", "left_semi").agg(*route_counts()).first()
+    log.info("Loaded %d dated and %d undated rows into %s", *counts, lake.root)
+    return LoadReport(*counts, [month for month in change.partitions if month != KEYLESS], files)
+
+
+def load_listed_files(
+    lake: SalesLake,
+    files: DataFrame,
+    csv_format: CsvFormat = STANDARD_CSV,
+    name: str | None = None,
+    replace: bool = False,
+) -> LoadReport:
+    """``load_files`` for a table with the full path of each file, once, as ``source_file``."""
+    name = name or uuid.uuid4().hex
+    try:
+        return _store(lake, ingest_files(files, csv_format), name, replace)
+    except PythonException as error:
+        if READ_FAILURE not in str(error):
+            raise
+        log.warning("A file failed beyond its header and nothing was stored; checking all files: %s", error)
+        return _store(lake, ingest_files(files, csv_format, verify=True), name, replace)
 
 
 def load_files(
@@ -108,22 +171,18 @@ def load_files(
     csv_format: CsvFormat = STANDARD_CSV,
     name: str | None = None,
     replace: bool = False,
+    ignore: Sequence[str] = (),
 ) -> LoadReport:
     """Clean CSV files, append their rows to a lake and register the months they fall in.
 
-    A file whose header names a column twice is rejected and listed in the lake's ``rejected_files``
-    folder; the others are loaded. Nothing is deduplicated, so loading a file again doubles its rows.
-    There are two ways to prevent that. A load that is given a ``name`` adds its rows once, however
-    often it is retried. With ``replace``, each file's rows take the place of those that the lake
-    holds from the same path.
+    Every file counts unless its name matches an ``ignore`` pattern, and is taken wholly or not at all. One that
+    is damaged, or whose header names a column twice, is reported in ``file_outcomes``; the others are loaded.
+
+    Nothing is deduplicated, so loading a file again doubles its rows. There are two ways to prevent that.
+    A load that is given a ``name`` adds its rows once, however often it is retried. With ``replace``, each
+    file's rows take the place of those that the lake holds from the same path.
     """
-    with ingest_files(lake.spark, paths, csv_format) as parsed:
-        rejected = parsed.layouts.where("rejected").select("source_file", "clashing_names", "header_text")
-        append_if_any(rejected, lake.side_folder(REJECTED_FOLDER), skip_stored=True)
-        change = _store(lake, parsed, name, replace)
-        dated_rows, undated_rows = lake.read(change.added).agg(*route_counts()).first()
-    log.info("Loaded %d dated and %d undated rows into %s", dated_rows, undated_rows, lake.root)
-    return LoadReport(dated_rows, undated_rows, [month for month in change.partitions if month != KEYLESS], rejected)
+    return load_listed_files(lake, list_files(lake.spark, paths, ignore), csv_format, name, replace)
 
 
 def load_sales(

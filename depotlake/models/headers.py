@@ -7,7 +7,7 @@ from depotlake.functions.numbers import parse_amount
 from depotlake.functions.text import is_blank, split_fields
 from depotlake.operators.headers import resolve_headers
 from depotlake.operators.joins import broadcast_if_small, lookup
-from depotlake.operators.records import HEADER_PLACE, file_records
+from depotlake.operators.records import file_records
 from depotlake.schema import HEADER_ALIASES, PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources.workspace import materialize
 
@@ -53,7 +53,7 @@ def match_unknown_headers(
     field = ["layout", "field_no"]
     is_unknown = ~F.col("normal_name").isin(*SALES_COLUMNS, *HEADER_ALIASES)
 
-    files = broadcast_if_small(accepted.select(file_key, *HEADER_PLACE, "separator", "layout"))
+    files = broadcast_if_small(accepted.select(file_key, "header_no", "separator", "layout"))
     counts = (
         file_records(lines, files, file_key)
         .select("layout", F.posexplode(split_fields(F.col("line_text"), F.col("separator"))).alias("index", "value"))

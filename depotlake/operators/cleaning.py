@@ -13,7 +13,7 @@ from depotlake.functions.dates import parse_date, undated_reason
 from depotlake.functions.text import field_at, split_fields
 from depotlake.operators.headers import normalize_headers, resolve_aliases
 from depotlake.operators.joins import broadcast_if_small
-from depotlake.operators.records import HEADER_PLACE, file_records
+from depotlake.operators.records import file_records
 from depotlake.operators.routing import has_keys
 from depotlake.schema import DATE_FORMATS, NUMBER_COLUMNS, PARTITION_KEYS, SALES_COLUMNS, SALES_SCHEMA
 
@@ -85,19 +85,21 @@ def clean_sales(
     return conform_schema(_clean_values(text, lambda name: F.lit(name in named.columns), date_formats), keep=keep)
 
 
-def file_fields(lines: DataFrame, layouts: DataFrame, file_key: str) -> DataFrame:
-    """The records of many CSV files in the sales columns, still as text, each file by its own stored layout.
+def field_numbers() -> list[Column]:
+    """From a file's layout, as ``<column>_no``: the number of the field that feeds each sales column, or null."""
+    return [(F.col("indexes")[name] + 1).alias(f"{name}_no") for name in SALES_COLUMNS]
 
-    ``<column>_no`` is the number of the field that feeds a column, null if the file has none. Rejected
-    files give no rows.
-    """
-    field_numbers = [(F.col("indexes")[name] + 1).alias(f"{name}_no") for name in SALES_COLUMNS]
-    accepted = layouts.where(~F.col("rejected")).select(file_key, *HEADER_PLACE, "separator", *field_numbers)
-    return (
-        file_records(lines, broadcast_if_small(accepted), file_key)
-        .withColumn("fields", split_fields(F.col("line_text"), F.col("separator")))
-        .withColumns({name: field_at(F.col("fields"), F.col(f"{name}_no")) for name in SALES_COLUMNS})
-    )
+
+def split_records(records: DataFrame) -> DataFrame:
+    """Add the sales columns, still as text, to records that come with their ``separator`` and ``field_numbers``."""
+    split = records.withColumn("fields", split_fields(F.col("line_text"), F.col("separator")))
+    return split.withColumns({name: field_at(F.col("fields"), F.col(f"{name}_no")) for name in SALES_COLUMNS})
+
+
+def file_fields(lines: DataFrame, layouts: DataFrame, file_key: str) -> DataFrame:
+    """The ``split_records`` of many CSV files, each by its own stored layout. Rejected files give no rows."""
+    accepted = layouts.where(~F.col("rejected")).select(file_key, "header_no", "separator", *field_numbers())
+    return split_records(file_records(lines, broadcast_if_small(accepted), file_key))
 
 
 def clean_fields(fields: DataFrame, file_key: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:

@@ -1,66 +1,41 @@
 """Split the lines of many CSV files into headers and records.
 
 ``lines`` has a column that names the file (``file_key``), ``line_no`` and ``line_text``. Headers are
-found by aggregation and joined back, so no file is ever sorted or gathered in one task.
+found by a hash aggregation of line numbers, so no text is sorted and no file is gathered in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.text import BYTE_ORDER_MARK, is_blank, split_fields
 from depotlake.operators.joins import lookup, lookup_table
 
-# The columns of ``file_headers`` that ``file_records`` needs.
-HEADER_PLACE = ("header_no", "header_hash")
 
+def header_bounds(lines: DataFrame, file_key: str) -> DataFrame:
+    """Per file, the ``first_no`` of any line and the ``plain_no`` of the first that is certainly not blank.
 
-def _hash_without_mark(text: Column) -> Column:
-    return F.hash(F.ltrim(text, F.lit(BYTE_ORDER_MARK)))
-
-
-def _is_only_mark(text: Column) -> Column:
-    return F.rtrim(text) == BYTE_ORDER_MARK
-
-
-def _unmarked_candidates(lines: DataFrame, file_key: str) -> DataFrame:
-    """The lines that may be their file's header, without a byte-order mark that opens the file."""
+    A line that holds only a byte-order mark is blank if it opens the file, but not otherwise.
+    """
     text = F.col("line_text")
-    # A line holding only a mark is blank if it opens the file, so it stays a candidate of its own.
-    candidates = lines.groupBy(file_key, F.when(_is_only_mark(text), F.col("line_no"))).agg(
-        F.min("line_no").alias("first_no"),
-        F.min(F.when(~is_blank(text), F.struct("line_no", "line_text"))).alias("line"),
-    )
-    opens_file = F.col("line_no") == F.min("first_no").over(Window.partitionBy(file_key))
-    unmarked = F.when(opens_file, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
-    return candidates.select(file_key, "first_no", "line.*").withColumn("line_text", unmarked)
+    is_plain = ~is_blank(text) & (F.rtrim(text) != BYTE_ORDER_MARK)
+    bounds = F.min("line_no").alias("first_no"), F.min(F.when(is_plain, F.col("line_no"))).alias("plain_no")
+    return lines.groupBy(file_key).agg(*bounds)
 
 
-def file_headers(lines: DataFrame, file_key: str, strip_mark: bool = True) -> DataFrame:
-    """Each file's first line that is not blank, as ``header_no``, ``header_text`` and ``header_hash``.
-
-    A byte-order mark that opens the file is dropped. Spark's text reader has done that already, so
-    lines read from files take ``strip_mark=False``.
-    """
-    candidates = _unmarked_candidates(lines, file_key) if strip_mark else lines
-    line = F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header_text"))
-    filled = candidates.where(~is_blank(F.col("line_text")))
-    headers = filled.groupBy(file_key).agg(F.min(line).alias("first")).select(file_key, "first.*")
-    return headers.withColumn("header_hash", _hash_without_mark(F.col("header_text")))
+def file_headers(lines: DataFrame, file_key: str) -> DataFrame:
+    """Each file's first line that is not blank, as ``header_no`` and ``header_text``, without an opening mark."""
+    number, text = F.col("line_no"), F.col("line_text")
+    candidates = lookup(lines, lookup_table(header_bounds(lines, file_key)), [file_key])
+    unmarked = F.when(number == F.col("first_no"), F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
+    line = F.struct(number.alias("header_no"), unmarked.alias("header_text"))
+    filled = candidates.where((number <= F.coalesce("plain_no", number)) & ~is_blank(unmarked))
+    return filled.groupBy(file_key).agg(F.min(line).alias("first")).select(file_key, "first.*")
 
 
 def file_records(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
-    """The lines after each file's header that are not blank, with the columns of ``headers``.
-
-    The job fails if a file no longer begins with its header, as when it was overwritten since that was
-    read. Its records would otherwise be taken for other columns.
-    """
-    text = F.col("line_text")
-    is_record = (
-        F.when(F.col("line_no") > F.col("header_no"), True)
-        .when((_hash_without_mark(text) == F.col("header_hash")) | _is_only_mark(text), False)
-        .otherwise(F.raise_error(F.format_string("File %s changed while it was being read", file_key)))
-    )
-    return lookup(lines.where(~is_blank(text)), headers, [file_key]).where(is_record)
+    """The lines after each file's ``header_no`` that are not blank, with the columns of ``headers``."""
+    filled = lines.where(~is_blank(F.col("line_text")))
+    return lookup(filled, headers, [file_key]).where(F.col("line_no") > F.col("header_no"))
 
 
 def csv_scan(lines: DataFrame, file_key: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from depotlake.operators.routing import has_keys
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
+from depotlake.sources import storage
+from depotlake.sources.csv_files import write_csv_files
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.tables import read_table
 from depotlake.sources.workspace import new_folder
@@ -25,6 +27,21 @@ def history_lake(spark: SparkSession, data_dir: str) -> SalesLake:
     return lake
 
 
+def empty_landing(spark: SparkSession) -> str:
+    landing = storage.qualified(spark, new_folder(spark, "landing"))
+    storage.make_folder(spark, landing)
+    return landing
+
+
+def restored_uploads(spark: SparkSession, data_dir: str) -> str:
+    """A new landing folder that holds each upload of ``upload_lines`` as ``<upload_id>.csv``."""
+    landing = empty_landing(spark)
+    lines = read_table(spark, data_dir, "upload_lines")
+    path = F.format_string("%s/%d.csv", F.lit(landing), "upload_id")
+    write_csv_files(lines, lines.select("upload_id").distinct().withColumn("path", path))
+    return landing
+
+
 def routed_rows(lake: SalesLake) -> DataFrame:
     """The sales rows by ``route``: ``dated`` as SQL sees them, ``undated`` from their folder."""
     dated = lake.catalog.read().select(F.lit("dated").alias("route"), *SALES_COLUMNS)

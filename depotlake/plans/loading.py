@@ -7,16 +7,15 @@ from depotlake.functions.money import revenue, units
 from depotlake.jobs import deliveries, dispatch, load, uploads
 from depotlake.operators import cleaning, headers, notifications, records, routing, settling
 from depotlake.operators.joins import lookup
-from depotlake.operators.versions import uploaded_files
-from depotlake.plans.lakes import by_folder, empty_lake, history_lake, routed_rows
+from depotlake.operators.versions import VERSION, uploaded_files
+from depotlake.plans.lakes import by_folder, empty_lake, empty_landing, history_lake, restored_uploads, routed_rows
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS, TABLE_FOLDER, TABLE_NAME, CsvFormat
-from depotlake.session import batched_listing
 from depotlake.sources import storage
-from depotlake.sources.csv_files import write_csv_files
+from depotlake.sources.csv_files import stored_name, write_csv_files
 from depotlake.sources.tables import read_table
 from depotlake.sources.workspace import materialize, new_folder
-from depotlake.streaming import arrival
-from depotlake.streaming.replay import cut_into_waves
+from depotlake.streaming import announcements, arrival
+from depotlake.streaming.replay import cut_into_waves, replay
 
 REVENUE_BY_CATEGORY = f"""
     SELECT year, month, category,
@@ -32,30 +31,55 @@ REVENUE_BY_CATEGORY = f"""
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the uploads as CSV files, load them into an empty lake and read every row back."""
     lake = empty_lake(spark)
-    landing = new_folder(spark, "landing")
-    write_csv_files(read_table(spark, data_dir, "upload_lines"), landing)
-    load.load_sales(spark, [landing], lake.root, lake.database, lake.table)
+    load.load_sales(spark, [restored_uploads(spark, data_dir)], lake.root, lake.database, lake.table)
     return routed_rows(lake)
 
 
 def ingest_on_arrival(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
-    """Let the uploads arrive in waves, with the watcher stopped in between, and total the lake by month."""
+    """Let the uploads arrive under their keys in waves, with a stop in between, and total the lake by month."""
     lake = empty_lake(spark)
-    landing = new_folder(spark, "landing")
+    landing = empty_landing(spark)
     checkpoint = new_folder(spark, "progress")
-    files = uploaded_files(read_table(spark, data_dir, "uploads"))
-    lines = read_table(spark, data_dir, "upload_lines")
+    path = F.format_string("%s/%s.%d.csv", F.lit(landing), stored_name(F.col("object_uri")), "upload_id")
+    files = uploaded_files(read_table(spark, data_dir, "uploads")).withColumn("path", path)
     wave_of = cut_into_waves(files, "uploaded_at", waves)
     for wave in range(waves):
-        arriving = files.where(wave_of("uploaded_at") == wave)
-        write_csv_files(lookup(lines, arriving, ["upload_id"], "left_semi"), landing)
-        with batched_listing(spark):
-            arrival.ingest_on_arrival(lake, landing, checkpoint).awaitTermination()
+        write_csv_files(read_table(spark, data_dir, "upload_lines"), files.where(wave_of("uploaded_at") == wave))
+        arrival.ingest_on_arrival(lake, landing, checkpoint).awaitTermination()
     return by_folder(routed_rows(lake)).agg(
         F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"), units(), revenue()
     )
 
 
+def ingest_on_notification(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+    """Fill a store with each object's latest upload, stream the notifications, and report on every announced object."""
+    lake = empty_lake(spark)
+    landing = empty_landing(spark)
+    checkpoint = new_folder(spark, "progress")
+    versions = read_table(spark, data_dir, "uploads")
+    waits = settling.decide_waits(read_table(spark, data_dir, "size_readings"))
+    unfinished = materialize(settling.unfinished_uploads(versions, waits))
+    store = announcements.LandingStore(
+        locate=lambda object_uri: F.format_string("%s/%s.csv", F.lit(landing), stored_name(object_uri)),
+        unfinished=lambda: unfinished,
+    )
+    latest = F.max(F.struct(*VERSION))["upload_id"].alias("upload_id")
+    stored = uploaded_files(versions).groupBy("object_uri").agg(latest)
+    files = stored.withColumn("path", store.locate(F.col("object_uri")))
+    write_csv_files(read_table(spark, data_dir, "upload_lines"), files)
+    replay(
+        {"upload_notifications": read_table(spark, data_dir, "upload_notifications")},
+        new_folder(spark, "inbox"),
+        lambda messages: announcements.ingest_on_notification(lake, messages, checkpoint, store=store),
+        waves,
+        cut_into_waves(versions, "uploaded_at", waves),
+    )
+    report = announcements.announced_objects(lake).join(stored, "object_uri", "left")
+    return report.select(
+        "object_uri", "announcements", "upload_id", "outcome", "error_text", "dated_rows", "undated_rows", "revenue"
+    )
+
+
 def load_notified_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the file behind every started notification record, and report what each load added."""
     tables = [read_table(spark, data_dir, name) for name in ("upload_notifications", "uploads", "upload_lines")]
@@ -113,7 +137,7 @@ def clean_semicolon_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's separator, date order and decimal mark."""
-    return load.detect_dialects(read_table(spark, data_dir, "upload_lines"), "upload_id")
+    return load.parse_lines(read_table(spark, data_dir, "upload_lines"), "upload_id", CsvFormat(detect=True)).dialects()
 
 
 def load_mixed_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +174,7 @@ def partition_manifest(spark: SparkSession, data_dir: str, root: str = TABLE_FOL
 def classify_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every notification record with its status and decoded object."""
     messages = read_table(spark, data_dir, "upload_notifications")
-    return notifications.classify_notifications(messages).drop("received_at", *notifications.EVENT_DETAILS)
+    return notifications.classify_notifications(messages).drop("received_at", "fault", *notifications.EVENT_DETAILS)
 
 
 def dispatch_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +184,12 @@ def dispatch_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.dispatch_notifications(messages, storage.join(root, "load_requests"), root)
 
 
+def quarantine_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the messages and records that the handler cannot use, each with the reason and its payload."""
+    messages = read_table(spark, data_dir, "upload_notifications")
+    return dispatch.quarantine_notifications(messages, new_folder(spark, "unusable"))
+
+
 def settled_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each awaited upload was complete."""
     return settling.settled_objects(read_table(spark, data_dir, "size_readings"))

@@ -17,14 +17,9 @@ from depotlake.plans.shared_sql import (
     REVENUE,
     SALES,
     UNITS,
+    UPLOAD_TOTALS,
 )
 
-_UPLOAD_TOTALS = f"""
-    totals AS (
-        SELECT upload_id, count(*) FILTER ({DATED}) AS dated, count(*) FILTER (NOT {DATED}) AS undated,
-               {REVENUE} AS revenue
-        FROM loaded GROUP BY upload_id)"""
-
 LOAD_SALES = f"WITH {LOADED} SELECT IF({DATED}, 'dated', 'undated') AS route, {SALES} FROM loaded"
 
 INGEST_ON_ARRIVAL = f"""
@@ -32,8 +27,27 @@ INGEST_ON_ARRIVAL = f"""
     SELECT {FOLDER}, count(*) AS lines, count(DISTINCT order_id) AS orders, {UNITS} AS units, {REVENUE} AS revenue
     FROM loaded JOIN files USING (upload_id) GROUP BY 1, 2"""
 
+INGEST_ON_NOTIFICATION = f"""
+    WITH {LOADED}, {FILES}, {CLASSIFIED}, {DECISIONS}, {UPLOAD_TOTALS},
+    objects AS (SELECT object_uri, count(*) AS announcements FROM classified WHERE status = 'started' GROUP BY ALL),
+    stored AS (
+        SELECT * FROM files
+        QUALIFY row_number() OVER (PARTITION BY object_uri ORDER BY uploaded_at DESC, upload_id DESC) = 1),
+    judged AS (
+        SELECT object_uri, announcements, upload_id, given,
+               CASE WHEN upload_id IS NULL THEN 'missing'
+                    WHEN NOT EXISTS (SELECT * FROM decisions d WHERE d.object_uri = stored.object_uri
+                                     AND deciding.observed_at >= uploaded_at) THEN 'waiting'
+                    WHEN rejected THEN 'failed' ELSE 'loaded' END AS outcome
+        FROM objects LEFT JOIN stored USING (object_uri) LEFT JOIN headers USING (upload_id))
+    SELECT object_uri, announcements, j.upload_id, outcome,
+           IF(outcome = 'failed', 'The header repeats ' || array_to_string(list_sort(list_distinct(
+               list_filter(given, lambda n, i: list_position(given, n) < i))), ', '), NULL) AS error_text,
+           coalesce(dated, 0) AS dated_rows, coalesce(undated, 0) AS undated_rows, coalesce(revenue, 0) AS revenue
+    FROM judged j LEFT JOIN totals t ON t.upload_id = j.upload_id AND outcome = 'loaded'"""
+
 LOAD_NOTIFIED_UPLOADS = f"""
-    WITH {LOADED}, {FILES}, {CLASSIFIED}, {_UPLOAD_TOTALS},
+    WITH {LOADED}, {FILES}, {CLASSIFIED}, {UPLOAD_TOTALS},
     requests AS (
         SELECT message_id, record_no, c.object_uri, upload_id
         FROM classified c LEFT JOIN files f ON f.object_uri = c.object_uri AND uploaded_at <= received_at
@@ -45,7 +59,7 @@ LOAD_NOTIFIED_UPLOADS = f"""
     FROM requests LEFT JOIN headers USING (upload_id) LEFT JOIN totals USING (upload_id)"""
 
 RESUME_UNLOADED_UPLOADS = f"""
-    WITH {LOADED}, {FILES}, {_UPLOAD_TOTALS},
+    WITH {LOADED}, {FILES}, {UPLOAD_TOTALS},
     newest AS (
         SELECT * FROM files QUALIFY row_number() OVER (
             PARTITION BY bucket_name, object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1),
@@ -126,6 +140,18 @@ NOTIFICATION_REPLIES = f"""
            coalesce(n, 0) AS records, statuses, started_uris
     FROM upload_notifications LEFT JOIN replies USING (message_id)"""
 
+QUARANTINE_NOTIFICATIONS = f"""
+    WITH {CLASSIFIED}
+    SELECT message_id, 0 AS record_no, received_at,
+           CASE WHEN coalesce(trim(payload, ' '), '') = '' THEN 'no_payload'
+                WHEN json_valid(payload) THEN 'no_records' ELSE 'not_json' END AS reason, payload
+    FROM lists WHERE coalesce(len(list), 0) = 0
+    UNION ALL
+    SELECT message_id, record_no, a.received_at,
+           CASE WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'not_object' WHEN body IS NULL THEN 'no_body'
+                WHEN bucket IS NULL THEN 'no_bucket' ELSE 'no_key' END, payload
+    FROM announced a JOIN upload_notifications USING (message_id) WHERE bucket IS NULL OR encoded_key IS NULL"""
+
 SETTLED_OBJECTS = f"""
     WITH {DECISIONS}
     SELECT wait_id, object_uri, coalesce(deciding.settles, false) AS settled,

@@ -218,6 +218,13 @@ def _split_at(separator: str) -> str:
 LOADED = f"{_split_at(',')}, {_loaded('file_text')}"
 LOADED_AT_SEMICOLONS = f"{_split_at(';')}, {_loaded('file_text')}"
 
+# ``totals``: the rows and the revenue of each upload in ``loaded``.
+UPLOAD_TOTALS = f"""
+    totals AS (
+        SELECT upload_id, count(*) FILTER ({DATED}) AS dated, count(*) FILTER (NOT {DATED}) AS undated,
+               {REVENUE} AS revenue
+        FROM loaded GROUP BY upload_id)"""
+
 # How many sales columns a row of ``headers`` names.
 KNOWN_NAMES = f"len(list_intersect(names, {[*SALES_COLUMNS, *HEADER_ALIASES]}))"
 

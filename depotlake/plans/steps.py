@@ -8,12 +8,12 @@ from depotlake.jobs import load
 from depotlake.jobs.deliveries import clean_deliveries
 from depotlake.operators import cleaning, headers, notifications, routing
 from depotlake.operators.records import file_headers
-from depotlake.plans.lakes import empty_lake
+from depotlake.plans.lakes import empty_lake, restored_uploads
 from depotlake.plans.loading import resolve_headers
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
-from depotlake.sources.csv_files import write_csv_files
+from depotlake.sources.csv_files import list_files
 from depotlake.sources.tables import read_table
-from depotlake.sources.workspace import materialize, new_folder
+from depotlake.sources.workspace import materialize
 
 
 def _raw_lines(spark: SparkSession, data_dir: str, **values: Column) -> DataFrame:
@@ -22,7 +22,7 @@ def _raw_lines(spark: SparkSession, data_dir: str, **values: Column) -> DataFram
 
 
 def _cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_deliveries(read_table(spark, data_dir, "raw_order_lines")).drop(*cleaning.UNDATED_NOTES)
+    return clean_deliveries(read_table(spark, data_dir, "raw_order_lines")).drop("received_at", *cleaning.UNDATED_NOTES)
 
 
 def _discount() -> Column:
@@ -148,10 +148,8 @@ def append_undated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the uploads as CSV files and clean them, each by its own header, without loading them."""
-    landing = new_folder(spark, "landing")
-    write_csv_files(read_table(spark, data_dir, "upload_lines"), landing)
-    with load.ingest_files(spark, landing) as parsed:
-        return materialize(parsed.rows.select(*SALES_COLUMNS))
+    files = list_files(spark, restored_uploads(spark, data_dir))
+    return load.ingest_files(files).rows.select(*SALES_COLUMNS)
 
 
 def explode_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

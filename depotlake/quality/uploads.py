@@ -7,14 +7,14 @@ from depotlake.functions.objects import sender
 from depotlake.operators.headers import file_layouts
 from depotlake.operators.joins import broadcast_if_small, lookup, lookup_table
 from depotlake.operators.ordered import scan_in_order
-from depotlake.operators.records import HEADER_PLACE, file_headers, file_records
+from depotlake.operators.records import file_headers, file_records
 from depotlake.operators.versions import OBJECT, VERSION, uploaded_files
 from depotlake.sources.workspace import materialize
 
 
 def _record_counts(lines: DataFrame) -> DataFrame:
     """How often each upload holds each record. A SHA-256 ``digest`` stands in for the record's text."""
-    headers = lookup_table(file_headers(lines, "upload_id").select("upload_id", *HEADER_PLACE))
+    headers = lookup_table(file_headers(lines, "upload_id").select("upload_id", "header_no"))
     digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
     return file_records(lines, headers, "upload_id").groupBy("upload_id", digest).count()
 
@@ -111,7 +111,7 @@ def reconcile_uploads(lines: DataFrame, stored: DataFrame) -> DataFrame:
     or ``too_many`` as after a repeated load.
     """
     layouts = file_layouts(file_headers(lines, "upload_id"))
-    layouts = lookup_table(layouts.select("upload_id", *HEADER_PLACE, "rejected"))
+    layouts = lookup_table(layouts.select("upload_id", "header_no", "rejected"))
     sent = file_records(lines, layouts, "upload_id").groupBy("upload_id", "rejected").agg(F.count("*").alias("records"))
     held = stored.dropna(subset="upload_id").groupBy("upload_id").agg(F.count("*").alias("stored_rows"))
     records, stored_rows = F.col("records"), F.col("stored_rows")

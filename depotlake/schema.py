@@ -45,6 +45,7 @@ LINEAGE_SCHEMA = StructType(
         StructField("record_no", IntegerType()),
         StructField("delivery_id", LongType()),
         StructField("line_id", LongType()),
+        StructField("received_at", TimestampNTZType()),
         StructField("origin", StringType()),
         StructField("raw_order_date", StringType()),
         StructField("reason", StringType()),

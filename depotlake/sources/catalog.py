@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from depotlake.schema import SALES_SCHEMA
+from depotlake.sources import storage
 
 Month = tuple[int, int]
 
@@ -79,9 +80,11 @@ class CatalogTable:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(tuple(map(int, re.findall(r"=(-?\d+)", row.partition))) for row in listed)
 
-    def locations(self) -> dict[Month, str]:
-        """The folder that each registered month points to."""
-        return {month: self._location_of(month) for month in self.months()}
+    def locations(self, spellings: Mapping[Month, str] | None = None) -> dict[Month, str]:
+        """The folder that each registered month points to: as in ``spellings`` if that names it, else tidied."""
+        tidied = {month: storage.qualified(self.spark, self._location_of(month)) for month in self.months()}
+        given = (spellings or {}).items()
+        return tidied | {m: text for m, text in given if storage.qualified(self.spark, text) == tidied.get(m)}
 
     def refresh(self) -> None:
         """Make SQL see files that were written since it last read the table."""

@@ -1,75 +1,169 @@
-"""CSV files in the landing store."""
+"""CSV files in the landing store as tables: their paths, their headers and their records."""
 
 import math
+import posixpath
+import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from fnmatch import fnmatchcase
+from itertools import groupby, islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from depotlake.functions.text import BYTE_ORDER_MARK
-from depotlake.operators.joins import lookup, lookup_table
-from depotlake.operators.records import file_headers
-from depotlake.session import batched_listing, default_settings
+from depotlake.operators.joins import lookup_table
 from depotlake.sources import storage
+from depotlake.sources.landing import CODECS, PIECES_SUFFIX, READ_ERRORS, Piece, Stores
+from depotlake.sources.tables import small_table
+from depotlake.sources.workspace import new_folder
 
-MAX_LINES_PER_FILE = 250_000
+PATHS_SCHEMA = "source_file string"
 
+# A task reads this much of a large file at most, and small inputs are not cut finer than the minimum.
+MAX_SPLIT_BYTES = 128 * 2**20
+MIN_SPLIT_BYTES = 2**20
+# Opening a file takes about as long as reading this much.
+OPEN_COST_BYTES = 2**16
 
-@contextmanager
-def open_lines(spark: SparkSession, paths: str | Sequence[str]) -> Iterator[DataFrame]:
-    """The lines of files and folders as ``source_file, line_no, line_text``, for use within the block.
+# The most paths that the application, or one task, holds at a time.
+PATHS_PER_STEP = 20_000
+LINES_PER_BATCH = 10_000
+MAX_LINES_PER_TASK = 250_000
 
-    Paths are taken literally and folders are searched to any depth. Large files are read in parallel
-    splits, so ``line_no`` is no count but a value that sorts a file's lines. It depends on where the
-    splits fall. The block keeps them in place from scan to scan, even if executors come and go.
+# Begins the error of a task that could not read records after all.
+READ_FAILURE = "Could not read the records of"
+
+_PIECE = pa.struct({"path": pa.string(), "size": pa.int64(), "version": pa.string(), "skip": pa.int64()})
+_HEADERS = pa.schema(
+    {
+        "source_file": pa.string(),
+        "header_text": pa.binary(),
+        "pieces": pa.list_(_PIECE),
+        "missing": pa.bool_(),
+        "read_error": pa.string(),
+    }
+)
+
+
+def list_files(spark: SparkSession, paths: str | Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
+    """The ``source_file`` of the given files, and of all files at any depth in the given folders.
+
+    Paths are taken literally, and one that does not exist is an error. No file is left out unless its name
+    matches one of the ``ignore`` patterns, such as ``*.tmp``. A long listing goes to a table as it is made.
+    """
+    stores = Stores()
+    roots = dict.fromkeys(storage.qualified(spark, path) for path in ([paths] if isinstance(paths, str) else paths))
+    found = (file for root in roots for file in stores.files_below(root))
+    wanted = ((file,) for file in found if not any(fnmatchcase(posixpath.basename(file), name) for name in ignore))
+    if len(listed := list(islice(wanted, PATHS_PER_STEP))) < PATHS_PER_STEP:
+        return small_table(spark, listed, PATHS_SCHEMA)
+    folder = new_folder(spark, "listing")
+    while listed:
+        small_table(spark, listed, PATHS_SCHEMA).write.parquet(folder, mode="append")
+        listed = list(islice(wanted, PATHS_PER_STEP))
+    return spark.read.schema(PATHS_SCHEMA).parquet(folder)
+
+
+def read_headers(files: DataFrame, verify: bool = False) -> DataFrame:
+    """One row per ``source_file``, with its ``header_text``, the ``pieces`` that hold its records, and a ``file_no``.
+
+    A file that is ``missing`` or damaged has a ``read_error`` instead. With ``verify``, every file is read to its
+    end in search of one. The result must be stored before it is used, which fixes the numbers.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = Stores()
+        for batch in batches:
+            found = batch.to_pylist()
+            for file in found:
+                try:
+                    file["header_text"], file["pieces"] = stores.header(file["source_file"], verify)
+                except READ_ERRORS as error:
+                    file["missing"], file["read_error"] = isinstance(error, FileNotFoundError), repr(error)
+            yield pa.RecordBatch.from_pylist(found, _HEADERS)
+
+    headers = files.select("source_file").mapInArrow(read, from_arrow_schema(_HEADERS))
+    text = F.col("header_text").cast("string")
+    return headers.withColumns({"header_text": text, "file_no": F.monotonically_increasing_id()})
+
+
+def reading_cost() -> Column:
+    """Aggregate over ``read_headers``: the work of reading all records, in bytes."""
+    none = F.lit(0).cast("bigint")
+    return F.zeroifnull(F.sum(F.aggregate("pieces.size", none, lambda total, size: total + size + OPEN_COST_BYTES)))
+
+
+def read_records(headers: DataFrame, cost: int) -> DataFrame:
+    """``file_no`` and ``line_text`` of all lines after the stored headers. Large plain files are read in splits.
+
+    A task fails if its file has changed since the header was read, as its records might be taken for other columns.
+    """
+    cores = headers.sparkSession.sparkContext.defaultParallelism
+    split_bytes = min(max(cost // (8 * cores), MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+    tasks = max(min(cores, cost // MIN_SPLIT_BYTES), math.ceil(cost / MAX_SPLIT_BYTES), 1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores, held, count = Stores(), [], 0
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            piece = Piece(**split["piece"])
+            try:
+                for lines in stores.records(piece, split["start"], split["start"] + split_bytes):
+                    if count >= LINES_PER_BATCH:
+                        yield pa.concat_batches(held)
+                        held, count = [], 0
+                    held.append(pa.record_batch([pa.repeat(split["file_no"], len(lines)), lines], ["file_no", "line"]))
+                    count += len(lines)
+            except READ_ERRORS as error:
+                raise OSError(f"{READ_FAILURE} {piece.path}: {error}") from error
+        if held:
+            yield pa.concat_batches(held)
+
+    is_packed = F.col("piece.path").rlike(f"({'|'.join(map(re.escape, CODECS))})\\z")
+    starts = F.sequence(F.lit(0), F.when(is_packed, 0).otherwise(F.col("piece.size")), F.lit(split_bytes))
+    splits = headers.select("file_no", F.explode("pieces").alias("piece")).withColumn("start", F.explode(starts))
+    lines = splits.repartition(tasks).mapInArrow(read, "file_no bigint, line binary")
+    return lines.select("file_no", F.col("line").cast("string").alias("line_text"))
+
+
+def stored_name(object_uri: Column) -> Column:
+    """A relative path for an object that any file system accepts, and from which its address can be read back.
+
+    It is the form-encoded bucket and key. A long one is cut into folders whose names end in ``=``.
     """
-    literal = [storage.escape_glob(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, fixed_splits), batched_listing(spark):
-        text = spark.read.text(list(dict.fromkeys(literal)), recursiveFileLookup=True)
-        position = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("row"))
-        yield text.select(
-            F.col("_metadata.file_path").alias("source_file"),
-            position.alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
-
-
-def _in_parts(lines: DataFrame, long_uploads: DataFrame, max_lines: int) -> DataFrame:
-    """Add the ``part`` of its upload that each line goes to, and a copy of the header to every later part."""
-    headers = lookup_table(file_headers(lines, "upload_id").join(long_uploads, "upload_id"))
-    start = F.col("header_no").cast("double")
-    progress = F.try_divide(F.col("line_no") - start, F.col("last_no") - start + 1)
-    parts = F.ceil(F.col("lines") / max_lines)
-    part = F.greatest(F.least(F.floor(progress * parts), parts - 1), F.lit(0)).alias("part")
-    text = lookup(lines, headers, ["upload_id"], "left")
-    # A reader drops one byte-order mark, so this one protects any that the header itself begins with.
-    header_copy = F.concat(F.lit(BYTE_ORDER_MARK), "header_text")
-    copies = text.select("upload_id", part, "header_no", header_copy).where(F.col("part") > 0).distinct()
-    return text.select("upload_id", part, "line_no", "line_text").union(copies)
-
-
-def write_csv_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
-    """Restore archived uploads (``upload_id, line_no, line_text``) as CSV files in ``<folder>/upload_id=N``.
-
-    An upload of more than ``max_lines`` lines is continued in further files that each repeat its
-    header, so that no task writes a huge upload alone.
+    encoded = F.url_encode(F.regexp_replace(object_uri, "^[a-z0-9]+://", ""))
+    return F.regexp_replace(encoded, "(.{200})", "$1=/")
+
+
+def write_csv_files(lines: DataFrame, files: DataFrame, max_lines: int = MAX_LINES_PER_TASK) -> None:
+    """Restore archived uploads (``upload_id, line_no, line_text``) at the ``path`` that ``files`` gives for each.
+
+    An upload without lines becomes an empty file. One of more than ``max_lines`` is shared among tasks by the
+    rank of its lines and stored in pieces, which are listed, loaded and reported as the one file at its path.
     """
-    sizes = lines.groupBy("upload_id").agg(F.count("*").alias("lines"), F.max("line_no").alias("last_no"))
-    total, longest = sizes.agg(F.sum("lines"), F.max("lines")).fillna(0).first()
-    if longest > max_lines:
-        parts = _in_parts(lines, sizes.where(F.col("lines") > max_lines), max_lines)
-    else:
-        parts = lines.withColumn("part", F.lit(0))
-    # The parts of an upload go to consecutive tasks, and so never share a file.
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(total / max_lines))
-    task = F.pmod(F.hash("upload_id") + F.col("part"), F.lit(tasks)).cast("int")
-    (
-        parts.repartitionById(tasks, task)
-        .sortWithinPartitions("upload_id", "line_no")
-        .select("upload_id", "line_text")
-        .write.partitionBy("upload_id")
-        .mode("append")
-        .text(folder)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["upload_id"]).run_ends.to_pylist()
+            yield from (batch.slice(start, end - start) for start, end in zip([0, *ends], ends))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = Stores()
+        for path, own in groupby(runs(batches), lambda run: run["path"][0].as_py()):
+            with stores.create(path) as file:
+                for run in own:
+                    file.write(b"".join(run["line"].drop_null().to_pylist()))
+        return iter(())
+
+    sizes = files.select("upload_id", "path").join(lines.groupBy("upload_id").count(), "upload_id", "left")
+    targets = lookup_table(sizes.withColumn("in_pieces", F.col("count") > max_lines))
+    text = lines.join(targets, "upload_id").unionByName(targets.where(F.isnull("count")), allowMissingColumns=True)
+    dealt = text.repartitionByRange("upload_id", F.when(F.col("in_pieces"), F.col("line_no")))
+    piece = F.when(F.col("in_pieces"), F.format_string(f"{PIECES_SUFFIX}/%010d", F.spark_partition_id()))
+    placed = dealt.sortWithinPartitions("upload_id", "line_no").select(
+        "upload_id",
+        F.concat_ws("", "path", piece).alias("path"),
+        F.concat("line_text", F.lit("\n")).cast("binary").alias("line"),
     )
+    placed.mapInArrow(write, PATHS_SCHEMA).write.format("noop").mode("append").save()

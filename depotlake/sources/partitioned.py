@@ -9,7 +9,7 @@ Beside the table, ``<path>_changes`` holds:
 ``pending`` and ``done``
     one note per change, which lists its files;
 ``superseded``
-    the files that rewrites took out of the table. They are kept, so a mistaken rewrite loses nothing.
+    the files that rewrites took out of the table, until they are purged.
 """
 
 import json
@@ -20,12 +20,12 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotlake.operators.joins import fits_broadcast, lookup
-from depotlake.operators.routing import cluster_by_partition, has_keys
+from depotlake.operators.routing import cluster_by_partition, has_keys, route_counts
 from depotlake.session import batched_listing, default_settings
 from depotlake.sources import storage
 from depotlake.sources.tables import no_rows
@@ -38,11 +38,14 @@ Partition = tuple[int, ...]
 # Stands for the rows that lack a partition key.
 KEYLESS: Partition = ()
 
-# The most rows in one file, unless the session sets ``spark.sql.files.maxRecordsPerFile``.
-MAX_ROWS_PER_FILE = 1_000_000
+# A large partition is split into writing tasks of this many shuffled bytes, which give files of about 150 MB.
+WRITE_TASK_BYTES = 768 * 2**20
 
-# A writing task gets this many shuffled bytes for each row that a file may hold. A sales row takes about 60.
-TASK_BYTES_PER_ROW = 40
+_WRITE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(WRITE_TASK_BYTES),
+    # The JVM only interprets longer methods. Beyond this, Spark generates code per operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 # A merge combines the files below this size that it rewrites, so that a stream leaves no pile of tiny ones.
 SMALL_FILE_BYTES = 2**19
@@ -56,10 +59,12 @@ _NULL_FOLDER = "=__HIVE_DEFAULT_PARTITION__/"
 
 @dataclass(frozen=True)
 class Change:
-    """The files that a write added to a table, and the partitions that gained or lost a file."""
+    """The files that a write added to a table, the partitions that gained or lost a file, and the rows written."""
 
     added: list[str]
     partitions: list[Partition]
+    keyed_rows: int = 0
+    keyless_rows: int = 0
 
 
 def files_of(located: DataFrame) -> dict[str, int]:
@@ -89,11 +94,8 @@ class PartitionedTable:
         self.keys = tuple(keys)
         self.keyless_path = storage.qualified(spark, keyless_path or f"{self.path}_keyless")
         self.changes_path = f"{self.path}_changes"
-
-    @property
-    def max_rows_per_file(self) -> int:
-        chosen = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile"))
-        return chosen if chosen > 0 else MAX_ROWS_PER_FILE
+        self._own_files: set[str] = set()
+        self._own_superseded: set[str] = set()
 
     def folder(self, partition: Partition) -> str:
         """Where the files of a partition lie."""
@@ -151,8 +153,9 @@ class PartitionedTable:
         """Replace the stored rows that equal any of ``changes`` in ``on``, in whatever partition they lie.
 
         Their place is taken by ``changes``, or by what ``combine`` makes of the replaced rows. Only the
-        files that hold such a row are rewritten. To find them, just the ``on`` columns are read, and
-        only in row groups whose range of the first one overlaps that of the changes.
+        files that hold such a row are rewritten. To find them, just the ``on`` columns are read: only in
+        row groups whose range of the first one overlaps that of the changes, and, if they include partition
+        keys, only in the partitions that the changes name.
         """
         if combine is None:
             with cached(changes):
@@ -164,7 +167,8 @@ class PartitionedTable:
             return self.append(combine(self.read([])), name)
         match = {f"_on_{i}": F.col(column) if isinstance(column, str) else column for i, column in enumerate(on)}
         with cached(changes.withColumns(match).select(*match).distinct()) as keys:
-            broadcast, in_range = _measure_keys(keys)
+            folders = [key for key, column in zip(match, on) if isinstance(column, str) and column in self.keys]
+            broadcast, in_range = _measure_keys(keys, folders)
             wanted = F.broadcast(keys) if broadcast else keys
 
             def compared(files: Collection[str], how: str) -> DataFrame:
@@ -212,16 +216,32 @@ class PartitionedTable:
         if self.is_applied(name):
             return Change([], [])
         name = name or uuid.uuid4().hex
+        # Rows are counted after the shuffle, where a retried task is counted once.
+        written = Observation()
+        rows = (rows if clustered else cluster_by_partition(rows, self.keys)).observe(written, *route_counts(self.keys))
         with storage.staging_folder(self.spark, storage.join(self.changes_path, "staged")) as staging:
-            staged = self._stage(rows if clustered else cluster_by_partition(rows, self.keys), staging)
+            staged = self._stage(rows, staging)
             moves = {
                 "in": {file: storage.moved_to(self.folder(self._partition_of(file)), file) for file in staged},
                 "out": {file: self._superseded_path(file, name) for file in files},
             }
             storage.write_note(self.spark, self._note("pending", name), json.dumps(moves))
+            self._own_superseded.update(moves["out"][file] for file in self._own_files.intersection(files))
+            self._own_files.difference_update(files)
+            self._own_files.update(moves["in"].values())
             self._carry_out(self._note("pending", name))
         log.info("Change %s added %d files to %s and took out %d", name, len(staged), self.path, len(files))
-        return self._change(moves)
+        return self._change(moves, *(written.get.values() if staged else ()))
+
+    def purge_superseded(self) -> None:
+        """Delete the files that this very object wrote and has since taken out of the table.
+
+        Files from earlier runs are never deleted. They stay under ``superseded`` for the store's lifecycle rules.
+        """
+        if self._own_superseded:
+            self.recover()
+            storage.remove_own_files(self.spark, self._own_superseded)
+            self._own_superseded.clear()
 
     def recover(self) -> None:
         """Finish every change that was interrupted. Call this before reading the table in order to rewrite it."""
@@ -254,25 +274,15 @@ class PartitionedTable:
         known = {(field.name, field.dataType.simpleString()) for field in self.schema}
         if foreign := [column for column in rows.dtypes if column not in known]:
             raise ValueError(f"Columns that do not fit the table at {self.path}: {foreign}")
-        options = {"compression": "snappy", "maxRecordsPerFile": self.max_rows_per_file}
         by_key = storage.join(staging, "keyed")
         side = storage.join(staging, "keyless")
-        with default_settings(rows.sparkSession, self._write_settings()):
-            rows.write.options(**options).partitionBy(*self.keys).parquet(by_key)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.partitionBy(*self.keys).parquet(by_key, compression="snappy")
         files = storage.find(self.spark, by_key, "*/" * len(self.keys) + "part-*")
         if keyless := [file for file in files if _NULL_FOLDER in file]:
-            self._scan(keyless, by_key).select(*rows.columns).write.options(**options).parquet(side)
+            self._scan(keyless, by_key).select(*rows.columns).write.parquet(side, compression="snappy")
         return [file for file in files if _NULL_FOLDER not in file] + storage.find(self.spark, side, "part-*")
 
-    def _write_settings(self) -> dict[str, str]:
-        task_bytes = max(self.max_rows_per_file, MAX_ROWS_PER_FILE) * TASK_BYTES_PER_ROW
-        return {
-            # A large partition is split into tasks of this size, so larger files need larger tasks.
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
-            # The JVM only interprets longer methods. Beyond this, Spark generates code per operator instead.
-            "spark.sql.codegen.hugeMethodLimit": "8000",
-        }
-
     def _scan(self, paths: Collection[str], base: str) -> DataFrame:
         if not paths:
             return no_rows(self.spark, f"{self.schema.toDDL()}, file string, file_bytes bigint, row_no bigint")
@@ -306,9 +316,9 @@ class PartitionedTable:
             raise ValueError(f"The name of a change may hold letters, digits, '-' and '_' only: {name!r}")
         return storage.join(self.changes_path, state, f"{name}.json")
 
-    def _change(self, moves: dict[str, dict[str, str]]) -> Change:
+    def _change(self, moves: dict[str, dict[str, str]], *row_counts: int) -> Change:
         added = list(moves["in"].values())
-        return Change(added, sorted({self._partition_of(file) for file in [*added, *moves["out"]]}))
+        return Change(added, sorted({self._partition_of(file) for file in [*added, *moves["out"]]}), *row_counts)
 
     def _as_added(self, rows: DataFrame) -> DataFrame:
         """New rows as they are to be stored."""
@@ -318,11 +328,16 @@ class PartitionedTable:
         """Called once the files of a change are in place; again if the job stops before it is noted as done."""
 
 
-def _measure_keys(keys: DataFrame) -> tuple[bool, Column]:
-    """Whether the keys may be broadcast, and the range of the first as a filter for Parquet scans."""
+def _measure_keys(keys: DataFrame, folders: Sequence[str]) -> tuple[bool, Column]:
+    """Whether the keys may be broadcast, and a filter for scans: the range of the first, the values of ``folders``."""
     first = keys.schema[0]
     # Passed as text, the bounds stay exact and free of any time zone.
     bounds = [bound(first.name).cast("string") for bound in (F.min, F.max)]
-    small, has_null, *ends = keys.agg(fits_broadcast(keys), F.bool_or(F.isnull(first.name)), *bounds).first()
-    in_range = F.col(first.name).between(*[F.lit(end).cast(first.dataType) for end in ends])
-    return small, (in_range | F.isnull(first.name) if has_null else in_range)
+    measures = fits_broadcast(keys), F.bool_or(F.isnull(first.name)), *bounds, *map(F.collect_set, folders)
+    small, has_null, low, high, *values = keys.agg(*measures).first()
+    wanted = F.col(first.name).between(*[F.lit(end).cast(first.dataType) for end in (low, high)])
+    if has_null:
+        wanted |= F.isnull(first.name)
+    for name, own in zip(folders, values):
+        wanted &= F.col(name).isin(own) | F.isnull(name)
+    return small, wanted

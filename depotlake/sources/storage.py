@@ -3,10 +3,9 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import compress
 
 from pyspark.sql import SparkSession
 
@@ -44,17 +43,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def readable_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Those of the paths at which there is a file, unless Spark would skip it for a leading ``_`` or ``.``."""
-
-    def is_readable(path: str) -> bool:
-        store, location = _locate(spark, path)
-        return not posixpath.basename(path).startswith(("_", ".")) and store.isFile(location)
-
-    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
-        return list(compress(paths, pool.map(is_readable, paths)))
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
     store, location = _locate(spark, join(escape_glob(folder), pattern))
@@ -111,12 +99,16 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_own_files(spark: SparkSession, files: Iterable[str]) -> None:
+    """Delete single files. Only for files that the caller has itself written in this run."""
+    for file in files:
+        store, location = _locate(spark, file)
+        store.delete(location, False)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder and remove it once the block has succeeded. After a failure it stays.
-
-    This is the only place where the library deletes anything.
-    """
+    """Make a new folder and remove it once the block has succeeded. After a failure it stays."""
     path = join(parent, f"staging-{uuid.uuid4().hex}")
     store, location = _locate(spark, path)
     store.mkdirs(location)

@@ -83,19 +83,24 @@ def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in rows.columns], "left_anti")
 
 
-def append_if_any(rows: DataFrame, path: str, skip_stored: bool = False) -> DataFrame:
-    """Add rows to a Parquet folder in few files, writing nothing without any; return the whole folder.
+def append_rows(rows: DataFrame, path: str, skip_stored: bool = False) -> None:
+    """Add rows to a Parquet folder in few files.
 
-    With ``skip_stored``, rows that the folder holds already are left out, so a rerun adds nothing.
-    The files are staged beside the folder, because Spark's own appends to one folder cannot overlap.
+    With ``skip_stored``, rows that the folder holds already are left out, so a rerun adds nothing. The files are
+    staged beside the folder, because Spark's own appends to one folder cannot overlap.
     """
     spark = rows.sparkSession
     path = storage.qualified(spark, path)
+    check = skip_stored and bool(storage.find(spark, path, "part-*"))
+    new = _not_among(rows, read_folder(spark, path, rows.schema)) if check else rows
+    with storage.staging_folder(spark, posixpath.dirname(path)) as staging:
+        staged = save_table(new.hint("rebalance"), storage.join(staging, "rows"))
+        files = [] if check and staged.isEmpty() else storage.find(spark, staging, "rows/part-*")
+        storage.move_files(spark, {file: storage.moved_to(path, file) for file in files})
+
+
+def append_if_any(rows: DataFrame, path: str, skip_stored: bool = False) -> DataFrame:
+    """Like ``append_rows``, but write nothing without any rows, and return the whole folder."""
     if not rows.isEmpty():
-        check = skip_stored and storage.exists(spark, path)
-        new = _not_among(rows, read_folder(spark, path, rows.schema)) if check else rows
-        with storage.staging_folder(spark, posixpath.dirname(path)) as staging:
-            staged = save_table(new.hint("rebalance"), storage.join(staging, "rows"))
-            files = [] if check and staged.isEmpty() else storage.find(spark, staging, "rows/part-*")
-            storage.move_files(spark, {file: storage.moved_to(path, file) for file in files})
-    return read_folder(spark, path, rows.schema)
+        append_rows(rows, path, skip_stored)
+    return read_folder(rows.sparkSession, path, rows.schema)

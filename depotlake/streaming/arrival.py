@@ -1,86 +1,71 @@
-"""Load sales files as they arrive, by watching their folder or by following the store's notifications.
+"""Load sales files as they arrive in a landing folder.
 
-A CSV stream would need one header for all files. These streams therefore carry only paths, and the
-batch load reads the files, each by its own header.
+A CSV stream would need one header for all files, and Spark's listing hides some names. So new paths are
+noted in a journal, and the stream follows that. The batch load then reads the files, each by its own header.
 """
 
-from itertools import islice
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+from threading import Thread
+from time import sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depotlake.functions.objects import STORE_SCHEME
-from depotlake.jobs.load import load_files
-from depotlake.operators.notifications import started_records
+from depotlake.jobs.load import load_listed_files
 from depotlake.schema import STANDARD_CSV, CsvFormat
 from depotlake.sources import storage
+from depotlake.sources.csv_files import PATHS_SCHEMA, list_files
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.tables import MAX_FILE_AGE, append_if_any, small_table
+from depotlake.sources.tables import MAX_FILE_AGE, append_rows
 from depotlake.streaming.runner import store_batches
 
-# The most paths that the application holds, and hands to one load, at a time.
-FILES_PER_LOAD = 2000
+log = logging.getLogger(__name__)
 
-MISSING_FOLDER = "missing_files"
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+def _note_arrivals(spark: SparkSession, landing: str, journal: str, ignore: Sequence[str]) -> None:
+    append_rows(list_files(spark, landing, ignore), journal, skip_stored=True)
 
 
-def ingest_on_arrival(
-    lake: SalesLake,
-    landing: str,
-    checkpoint: str,
-    interval: str | None = None,
-    csv_format: CsvFormat = STANDARD_CSV,
-    files_per_load: int = FILES_PER_LOAD,
-) -> StreamingQuery:
-    """Watch a folder and load each new file exactly once, also across a stop and restart.
+def _repeat_while_active(query: StreamingQuery, seconds: float, look: Callable[[], None]) -> None:
+    sleep(seconds)
+    while query.isActive:
+        try:
+            look()
+        except Exception:
+            log.exception("Could not list the landing folder; trying again in %g seconds", seconds)
+        sleep(seconds)
 
-    Files must appear complete: upload under a name that starts with ``_`` or ``.``, which Spark does
-    not list, and then rename. A file that is overwritten in place is not loaded again.
-    """
-    listing = lake.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    arrivals = listing.load(
-        storage.escape_glob(landing),
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_load,
-        maxFileAge=MAX_FILE_AGE,
-    )
 
-    def load(batch: DataFrame, name: str) -> None:
-        # Spark lists a batch's files several times if one of them has a glob character in its name.
-        if paths := sorted(row.path for row in batch.distinct().collect()):
-            load_files(lake, paths, csv_format, name)
-
-    return store_batches(arrivals.select("path"), lake, load, checkpoint, interval)
-
-
-def ingest_on_notification(
+def ingest_on_arrival(
     lake: SalesLake,
-    messages: DataFrame,
+    landing: str,
     checkpoint: str,
     interval: str | None = None,
     csv_format: CsvFormat = STANDARD_CSV,
-    store: str = STORE_SCHEME,
-    files_per_load: int = FILES_PER_LOAD,
+    ignore: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Load every file that a stream of upload notifications announces, from ``<store><bucket>/<key>``.
+    """Watch a folder and load each new file exactly once, whatever its name, also across a stop and restart.
 
-    No folder is listed, so this suits a landing store of any size. A file's rows replace those loaded
-    from its path before: a repeated message doubles nothing, and a corrected upload takes effect.
-    Paths that hold no file by then, or one whose name hides it from Spark, are listed in the lake's
-    ``missing_files`` folder.
+    A file that fails is reported in ``file_outcomes`` and holds up no other. Files must appear complete: upload
+    under a name that matches an ``ignore`` pattern, and then rename. One that is overwritten in place is not
+    loaded again. Every look lists the whole folder, so ``ingest_on_notification`` suits a large store better.
     """
-    announced = started_records(messages).select(F.concat(F.lit(store), "bucket_name", F.lit("/"), "object_key"))
+    spark = lake.spark
+    journal = storage.join(checkpoint, "arrivals")
+    storage.make_folder(spark, journal)
+    look = partial(_note_arrivals, spark, landing, journal, ignore)
+    look()
 
     def load(batch: DataFrame, name: str) -> None:
-        remaining = (path for (path,) in batch.distinct().toLocalIterator())
-        while paths := list(islice(remaining, files_per_load)):
-            found = storage.readable_files(lake.spark, paths)
-            missing = small_table(lake.spark, [(path,) for path in set(paths) - set(found)], "path string")
-            append_if_any(missing, lake.side_folder(MISSING_FOLDER), skip_stored=True)
-            if found:
-                load_files(lake, found, csv_format, replace=True)
-
-    return store_batches(announced, lake, load, checkpoint, interval)
+        load_listed_files(lake, batch.repartition(spark.sparkContext.defaultParallelism), csv_format, name)
+
+    reader = spark.readStream.schema(PATHS_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    arrivals = reader.parquet(storage.escape_glob(journal))
+    query = store_batches(arrivals, lake, load, checkpoint, interval)
+    if interval:
+        pause = spark.range(1).select(F.expr(f"INTERVAL '{interval}'")).first()[0]
+        Thread(target=_repeat_while_active, args=(query, pause.total_seconds(), look), daemon=True).start()
+    return query

@@ -30,16 +30,20 @@ def cut_into_waves(rows: DataFrame, column: str, waves: int) -> Callable[[str],
 
 
 def replay(
-    tables: Mapping[str, DataFrame], inbox: str, start_job: Callable[..., StreamingQuery], waves: int = 3
+    tables: Mapping[str, DataFrame],
+    inbox: str,
+    start_job: Callable[..., StreamingQuery],
+    waves: int = 3,
+    wave_of: Callable[[str], Column] | None = None,
 ) -> None:
     """Deliver all rows of the tables in waves, starting the job for each wave and letting it stop after.
 
-    ``start_job`` gets one stream per table. The first table decides where the waves are cut. Each table
-    is written once, and its files are then moved into the ``inbox`` wave by wave.
+    ``start_job`` gets one stream per table. Unless ``wave_of`` is given, the first table decides where the
+    waves are cut. Each table is written once, and its files are then moved into the ``inbox`` wave by wave.
     """
     first = next(iter(tables))
     spark = tables[first].sparkSession
-    wave_of = cut_into_waves(tables[first], ARRIVAL_COLUMNS[first], waves)
+    wave_of = wave_of or cut_into_waves(tables[first], ARRIVAL_COLUMNS[first], waves)
     with storage.staging_folder(spark, inbox) as waiting:
         for name, rows in tables.items():
             numbered = rows.withColumn("wave", wave_of(ARRIVAL_COLUMNS[name]))

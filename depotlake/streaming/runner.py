@@ -19,17 +19,23 @@ _ROCKSDB_SETTINGS = {
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str | None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start a query that runs every ``interval``, or without one until it has caught up.
 
-    A checkpoint fixes the state store and its number of partitions for good. Unless the session has
-    chosen, state goes to RocksDB, which is not limited by the heap, with one partition per core.
+    A checkpoint fixes the state store and its number of ``state_partitions`` for good, so choose that for the
+    state that the query will have one day. The default is the session's number of shuffle partitions. Unless
+    the session has chosen a store, state goes to RocksDB, which is not limited by the heap.
     """
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if spark.conf.get(_STATE_STORE, None) is None:
-        defaults.update(_ROCKSDB_SETTINGS)
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    store = _ROCKSDB_SETTINGS if spark.conf.get(_STATE_STORE, None) is None else {}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(spark, defaults):
+    with default_settings(spark, store), temporary_settings(spark, partitions):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -40,11 +46,12 @@ def store_batches(
     checkpoint: str,
     interval: str | None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``store`` with each batch and the name to change ``table`` under.
 
     After a stop Spark hands out the last batch again. Its name is then the same, so a batch that has
-    reached the table is not stored twice.
+    reached the table is not stored twice. Files that a batch replaces are purged, or they would pile up.
     """
     query_id = Future()
 
@@ -57,19 +64,25 @@ def store_batches(
         # Such a query also runs without adaptive execution, which the batch's own joins and writes need.
         with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             store(batch, name)
+        table.purge_superseded()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    query = start(stream.sparkSession, writer, checkpoint, interval)
+    query = start(stream.sparkSession, writer, checkpoint, interval, state_partitions)
     query_id.set_result(query.id)
     return query
 
 
 def upsert_changes(
-    totals: DataFrame, table: PartitionedTable, identity: list[str], checkpoint: str, interval: str | None
+    totals: DataFrame,
+    table: PartitionedTable,
+    identity: list[str],
+    checkpoint: str,
+    interval: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     """Start a query that upserts the changed groups of a streaming aggregation into a table."""
 
     def store(changes: DataFrame, name: str) -> None:
         table.merge(changes, identity, name=name)
 
-    return store_batches(totals, table, store, checkpoint, interval, output_mode="update")
+    return store_batches(totals, table, store, checkpoint, interval, "update", state_partitions)

@@ -1,23 +1,29 @@
 """The batch load, from files on disk to SQL."""
 
+import bz2
 import gzip
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote_plus
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import PythonException
 
-from depotlake import CsvFormat, clean_sales, load_files, load_sales
-from depotlake.jobs.load import ingest_files, parse_lines
+from depotlake import CsvFormat, SalesLake, clean_sales, load_files, load_sales
+from depotlake.jobs import load
+from depotlake.jobs.load import file_outcomes, ingest_files, parse_lines
 from depotlake.operators import joins
+from depotlake.operators.records import header_bounds
 from depotlake.schema import SALES_COLUMNS, SALES_SCHEMA
 from depotlake.session import temporary_settings
-from depotlake.sources.csv_files import write_csv_files
+from depotlake.sources import csv_files
+from depotlake.sources.csv_files import list_files, stored_name, write_csv_files
+from depotlake.sources.tables import small_table
 from tests.compare import assert_same_rows, physical_plan
-from tests.rows import HEADER, upload_lines, write_file
+from tests.rows import HEADER, apply, table, upload_lines, write_file
 from tests.stops import stop_at_move
 
 LINE = 'ORD1,CUS1,B2B,"Cola, 1 l",Soft,"1,250.00",2,10,,North,07/03/2024'
@@ -34,7 +40,7 @@ def test_files_with_different_headers_reach_one_table(lake, tmp_path):
     report = load_files(lake, str(landing))
 
     assert (report.dated_rows, report.undated_rows, report.months) == (2, 1, [(2024, 3), (2024, 4)])
-    [rejected] = report.rejected_files.collect()
+    [rejected] = report.failed_files.collect()
     assert rejected.source_file.endswith("clash.csv") and rejected.clashing_names == ["region"]
     table = lake.query("SELECT * FROM processed_sales")
     assert table.schema == SALES_SCHEMA
@@ -63,7 +69,8 @@ def test_the_folders_are_plain_snappy_parquet(spark, tmp_path):
 
 def test_nothing_is_written_for_rows_that_do_not_exist(lake, tmp_path):
     load_files(lake, write_file(tmp_path / "a.csv", HEADER, LINE))
-    assert not (tmp_path / "lake/no_date").exists() and not (tmp_path / "lake/rejected_files").exists()
+    assert not (tmp_path / "lake/no_date").exists()
+    assert_same_rows(file_outcomes(lake).select("outcome", "error_text"), [("loaded", None)])
 
 
 def test_a_load_without_records_leaves_an_empty_table(lake, tmp_path):
@@ -88,7 +95,8 @@ def test_a_replacing_load_takes_out_only_the_same_files_rows(lake, tmp_path):
     load_files(lake, str(landing))
     corrected = write_file(landing / "corrected.csv", "Order_ID,Order_Date", "new,2025-05-07")
     broken = write_file(landing / "broken.csv", "Order_ID,order id", "a,b")
-    load_files(lake, [corrected, broken], replace=True)
+    report = load_files(lake, [corrected, broken], replace=True)
+    assert (report.dated_rows, report.undated_rows) == (1, 0)
     assert_same_rows(lake.read().select("order_id", "month"), [("new", 5), ("broken", None), ("other", None)])
 
 
@@ -126,32 +134,86 @@ def test_any_file_name_and_line_ending_is_read(lake, tmp_path):
     assert (report.dated_rows, report.undated_rows) == (len(names) + 1, 0)
 
 
+def test_no_name_hides_a_file_unless_it_is_to_be_ignored(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "PATHS_PER_STEP", 3)
+    names = ["ok.csv", "_export.csv", "_depot/a.csv", ".b.csv", "export 10:00.csv"]
+    for name in [*names, "half.csv.tmp"]:
+        write_file(tmp_path / "landing" / name, "Order_ID", name)
+    load_files(lake, str(tmp_path / "landing"), ignore=["*.tmp"])
+    assert_same_rows(lake.read().select("order_id"), zip(names))
+
+
+def test_damaged_files_are_reported_once_and_their_neighbours_loaded(lake, tmp_path):
+    landing = tmp_path / "landing"
+    text = "".join(f"{line}\n" for line in ["Order_ID", *range(5000)]).encode()
+    packed = gzip.compress(text)
+    write_file(landing / "ok.csv", "Order_ID", "A")
+    (landing / "sound.csv.bz2").write_bytes(bz2.compress(b"Order_ID\nB"))
+    # These files are damaged on purpose.
+    damaged = {"plain.csv.gz": text, "half.csv.gz": packed[: len(packed) // 2], "end.csv.gz": packed[:-4]}
+    for name, content in damaged.items():
+        (landing / name).write_bytes(content)
+
+    with stop_at_move(0):
+        load_files(lake, str(landing), name="monday")
+    load_files(lake, str(landing), name="monday")
+
+    assert_same_rows(lake.read().select("order_id"), [("A",), ("B",)])
+    outcomes = file_outcomes(lake).selectExpr("endswith(source_file, '.gz')", "outcome", "isnotnull(error_text)")
+    assert_same_rows(outcomes, [(False, "loaded", False)] * 2 + [(True, "unreadable", True)] * 3)
+
+
 def test_a_missing_file_fails_the_load_before_anything_is_stored(lake, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
         load_files(lake, [write_file(tmp_path / "a.csv", HEADER, LINE), str(tmp_path / "gone.csv")])
     assert lake.files() == {}
 
 
 def test_a_file_that_is_overwritten_during_its_load_is_not_read_by_the_old_header(spark, lake, tmp_path):
-    source = write_file(tmp_path / "a.csv", "Product,Region", "Cola,North")
-    with ingest_files(spark, source) as parsed:
-        write_file(tmp_path / "a.csv", "Region,Product", "North,Cola")
-        with pytest.raises(SparkRuntimeException, match="a.csv changed while it was being read"):
-            lake.append(parsed.rows)
+    parsed = ingest_files(list_files(spark, write_file(tmp_path / "a.csv", "Product,Region", "Cola,North")))
+    write_file(tmp_path / "a.csv", "Region,Product", "North,Cola")
+    with pytest.raises(PythonException, match="a.csv changed while it was being read"):
+        lake.append(parsed.rows)
     assert lake.files() == {}
 
 
+def test_a_file_that_fails_after_its_header_was_read_stops_no_other(lake, tmp_path, monkeypatch):
+    paths = [write_file(tmp_path / "a.csv", "Order_ID", "A"), str(tmp_path / "b.csv.gz")]
+    Path(paths[1]).write_bytes(gzip.compress(b"Order_ID\nB\n"))
+
+    def damage_and_read(*arguments):
+        write_file(Path(paths[1]), "damaged for the test")
+        return csv_files.read_records(*arguments)
+
+    monkeypatch.setattr(load, "read_records", damage_and_read)
+    assert_same_rows(load_files(lake, paths).files.select("outcome"), [("loaded",), ("unreadable",)])
+    assert_same_rows(file_outcomes(lake).select("outcome"), [("loaded",), ("unreadable",)])
+    assert_same_rows(lake.read().select("order_id"), [("A",)])
+
+
 @pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_a_large_file_is_read_in_splits_and_loses_only_its_header(spark, lake, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(csv_files, "MAX_SPLIT_BYTES", 2048)
     orders = [f"ORD{i}" if i % 100 else "Order_ID" for i in range(3000)]
     source = write_file(tmp_path / "large.csv", *[" " * 50] * 100, "Order_ID", *orders)
-    small_splits = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with temporary_settings(spark, small_splits):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         load_files(lake, source)
     assert_same_rows(lake.read().select("order_id"), zip(orders))
 
 
+def test_no_text_is_sorted_to_find_the_headers(spark, tmp_path):
+    from_files = ingest_files(list_files(spark, write_file(tmp_path / "a.csv", HEADER, LINE))).rows
+    assert "Sort" not in physical_plan(from_files)
+    assert "Sort" not in physical_plan(header_bounds(upload_lines(spark, {1: [HEADER, LINE]}), "upload_id"))
+
+
+def test_the_rows_are_counted_without_reading_them_back(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(SalesLake, "locate", None)
+    report = load_files(lake, write_file(tmp_path / "a.csv", HEADER, LINE, LINE, "undated"))
+    assert (report.dated_rows, report.undated_rows) == (2, 1)
+
+
 def test_month_first_dates_load_with_their_own_format(lake, tmp_path):
     source = write_file(tmp_path / "a.csv", "Order_Date", "8/23/2023", "10/11/2023")
     assert load_files(lake, source, CsvFormat(date_formats=["M/d/yyyy"])).months == [(2023, 8), (2023, 10)]
@@ -187,10 +249,23 @@ def test_sql_takes_parameters_and_leaves_the_current_database(spark, lake, tmp_p
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_uploads_restored_in_parts_load_like_the_originals(spark, lake, tmp_path):
-    long_upload = ["\N{ZERO WIDTH NO-BREAK SPACE}", "Order_ID,Region", *[f"ORD{i}, a " for i in range(40)], ""]
-    lines = upload_lines(spark, {1: long_upload, 2: [HEADER, LINE], 3: [" "] * 20})
-    write_csv_files(lines, str(tmp_path / "landing"), max_lines=10)
-    load_files(lake, str(tmp_path / "landing"))
-    assert len(list((tmp_path / "landing").glob("upload_id=1/part-*"))) == 5
+def test_uploads_restored_in_pieces_load_and_are_reported_like_the_originals(spark, lake, many_tasks, tmp_path):
+    long_upload = ["\N{ZERO WIDTH NO-BREAK SPACE}", "Order_ID,Region", *[f"ORD{i}, a " for i in range(80)], ""]
+    lines = upload_lines(spark, {1: long_upload, 2: [HEADER, LINE], 3: [" "] * 20, 4: ["a,A"] * 60})
+    lines = lines.union(table(spark, "upload_lines", [(1, 10**15, "after a gap")]))
+    landing = tmp_path / "landing"
+    files = small_table(spark, [(n, str(landing / f"{n}.csv")) for n in range(1, 6)], "upload_id long, path string")
+    write_csv_files(lines, files, max_lines=10)
+
+    report = load_files(lake, str(landing))
+    assert max(len(piece.read_text().splitlines()) for piece in landing.glob("1.csv.in-pieces/*")) < 50
+    assert len(list(landing.glob("4.csv.in-pieces/*"))) > 1 and (landing / "5.csv").read_text() == ""
+    assert_same_rows(report.files.select("outcome"), [("loaded",)] * 4 + [("rejected",)])
     assert_same_rows(lake.read().select(*SALES_COLUMNS), parse_lines(lines, "upload_id").rows.select(*SALES_COLUMNS))
+
+
+def test_every_key_has_its_own_safe_name_and_can_be_read_from_it(spark):
+    keys = ["a", "a/b", "../a", "_a", "a b", "a+b", "a%20b", "10:00", "x[1]=", "", "ä" * 400]
+    names = apply(spark, stored_name, [f"s3://b/{key}" for key in keys])
+    assert [unquote_plus(name.replace("=/", "")) for name in names] == [f"b/{key}" for key in keys]
+    assert all(len(part) < 220 and part != ".." and ":" not in part for name in names for part in name.split("/"))

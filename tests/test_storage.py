@@ -78,6 +78,26 @@ def test_replaced_files_are_kept_outside_the_table(stored, tmp_path):
     assert (tmp_path / "table_changes/superseded/trim/part=1" / old.rpartition("/")[2]).exists()
 
 
+def test_a_purge_deletes_only_files_that_the_same_table_object_wrote(spark, stored, tmp_path):
+    later_run = PartitionedTable(spark, stored.path, SCHEMA, ["part"])
+    [foreign] = later_run.files()[(2,)]
+    for amount in (7, 8):
+        later_run.merge(small_table(spark, [("c", amount, 2)], SCHEMA), ["name"])
+    later_run.purge_superseded()
+    assert [file.name for file in tmp_path.glob("table_changes/superseded/*/*/part-*")] == [foreign.rpartition("/")[2]]
+    assert_same_rows(later_run.read().where("part = 2"), [("c", 8, 2)])
+
+
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, stored):
+    numbers = spark.range(0, 40_000, numPartitions=8)
+    rows = numbers.selectExpr("md5(string(id)) AS name", "IF(id % 1000 = 0, 5, 4) AS part")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k", "spark.sql.shuffle.partitions": "200"}
+    with temporary_settings(spark, settings):
+        change = stored.append(rows)
+    files = stored.files()
+    assert len(files[(4,)]) >= 3 and len(files[(5,)]) == 1 and change.keyed_rows == 40_000
+
+
 def test_rows_that_do_not_fit_and_unsafe_names_are_refused(spark, stored):
     with pytest.raises(ValueError, match="amount"):
         stored.append(small_table(spark, [("a", "1", 1)], "name string, amount string, part int"))
