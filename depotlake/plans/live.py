@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from depotlake.session import default_settings
 from depotlake.sources import storage
 from depotlake.sources.tables import read_table
 from depotlake.sources.workspace import new_folder
@@ -17,7 +18,9 @@ def _run(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery],
     folder = new_folder(spark, "stream")
     inbox, output, checkpoint = (storage.join(folder, name) for name in ("inbox", "output", "progress"))
     rows = {name: read_table(spark, data_dir, name) for name in tables}
-    replay(rows, inbox, lambda *streams: job(*streams, output, checkpoint))
+    # This state ends with the run, so the cores that are there now are the right measure for it.
+    with default_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        replay(rows, inbox, lambda *streams: job(*streams, output, checkpoint))
     return output
 
 

@@ -21,12 +21,12 @@ _HOURLY_STATUS_SCHEMA = """
 
 
 def stream_dispatch_once(
-    messages: DataFrame, path: str, checkpoint: str, interval: str | None = None
+    messages: DataFrame, path: str, checkpoint: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Append one load request per upload event to ``path``, however often and however late it is announced.
 
     An event is a decoded address and a sequencer, which may be null. Seen events are kept without a time
-    limit.
+    limit, so ``state_partitions`` should suit all events that there will ever be.
 
     Streaming deduplication sends all copies of an event to one task. A first stage, salted by message,
     therefore leaves only a few copies of even a flood.
@@ -41,7 +41,7 @@ def stream_dispatch_once(
         .dropDuplicates(event)
     )
     writer = requests.writeStream.format("parquet").option("path", path)
-    return start(messages.sparkSession, writer, checkpoint, interval)
+    return start(messages.sparkSession, writer, checkpoint, interval, state_partitions)
 
 
 def hourly_status_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -50,7 +50,7 @@ def hourly_status_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def stream_status_per_hour(
-    messages: DataFrame, path: str, checkpoint: str, interval: str | None = None
+    messages: DataFrame, path: str, checkpoint: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep the counts of messages and of records by status current in ``hourly_status_table``.
 
@@ -69,4 +69,4 @@ def stream_status_per_hour(
         .withColumn("year", F.year("hour_start"))
     )
     table = hourly_status_table(messages.sparkSession, path)
-    return upsert_changes(totals, table, ["hour_start"], checkpoint, interval)
+    return upsert_changes(totals, table, ["hour_start"], checkpoint, interval, state_partitions)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depotlake.functions.dates import month_number
 from depotlake.functions.money import cents, revenue, to_amount
 from depotlake.operators.cleaning import clean_sales
 from depotlake.operators.joins import lookup
+from depotlake.sources import storage
 from depotlake.sources.partitioned import PartitionedTable
 from depotlake.sources.workspace import cached
 from depotlake.streaming.runner import store_batches, upsert_changes
@@ -19,7 +19,7 @@ _DAILY_REVENUE_SCHEMA = """
     order_date date, region string, lines bigint, late_lines bigint, revenue double, order_year int"""
 _ORDER_VERSIONS_SCHEMA = """
     order_id string, delivery_id bigint, versions bigint, lines bigint, order_date date, revenue double,
-    received_at timestamp_ntz, cents decimal(38,0), outdated int, received_month int"""
+    received_at timestamp_ntz, cents decimal(38,0), outdated boolean, bucket_count int, bucket int"""
 
 
 def daily_revenue_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -27,7 +27,9 @@ def daily_revenue_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _DAILY_REVENUE_SCHEMA, ["order_year"])
 
 
-def stream_daily_revenue(raw: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def stream_daily_revenue(
+    raw: DataFrame, path: str, checkpoint: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep lines, late lines and revenue per order day and region current in ``daily_revenue_table``.
 
     Undated lines show under a null day. Spark holds the running totals, one per day and region, and emits
@@ -41,17 +43,17 @@ def stream_daily_revenue(raw: DataFrame, path: str, checkpoint: str, interval: s
         .agg(F.count("*").alias("lines"), F.count_if(late).alias("late_lines"), revenue())
         .withColumn("order_year", F.zeroifnull(F.year("order_date")))
     )
-    return upsert_changes(totals, table, ["order_date", "region"], checkpoint, interval)
+    return upsert_changes(totals, table, ["order_date", "region"], checkpoint, interval, state_partitions)
 
 
 def order_versions_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row per order and delivery: the current ones under ``outdated=0``, the others under ``outdated=1``."""
-    return PartitionedTable(spark, path, _ORDER_VERSIONS_SCHEMA, ["outdated", "received_month"])
+    """One row per order and delivery, in the folder of the order's hash ``bucket``."""
+    return PartitionedTable(spark, path, _ORDER_VERSIONS_SCHEMA, ["bucket_count", "bucket"])
 
 
 def current_orders(spark: SparkSession, path: str) -> DataFrame:
     """The one current row of every order in ``order_versions_table``."""
-    current = order_versions_table(spark, path).read().where(F.col("outdated") == 0)
+    current = order_versions_table(spark, path).read().where(~F.col("outdated"))
     return current.select("order_id", "delivery_id", "versions", "lines", "order_date", "revenue")
 
 
@@ -74,28 +76,34 @@ def _mark_current(versions: DataFrame) -> DataFrame:
         *versions.columns,
         "versions",
         to_amount(F.col("cents")).alias("revenue"),
-        (F.col("delivery_id") != F.col("latest.delivery_id")).cast("int").alias("outdated"),
-        month_number(F.col("received_at")).alias("received_month"),
+        (F.col("delivery_id") != F.col("latest.delivery_id")).alias("outdated"),
     )
 
 
-def stream_current_orders(raw: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def stream_current_orders(
+    raw: DataFrame, path: str, checkpoint: str, interval: str | None = None, buckets: int = 16
+) -> StreamingQuery:
     """Keep one row per order, from its latest delivery, for ``current_orders`` to read.
 
-    An order can be sent again at any time, so its state could never leave a state store. The table
-    holds it instead: each batch is summed up per order and delivery and merged with the stored rows
-    of just those orders.
+    An order can be sent again at any time, so its state could never leave a state store. The table holds it
+    instead: each batch is summed up per order and delivery and merged with the stored rows of just those
+    orders. It reads only their ``buckets``. That number is fixed for the life of the table; allow one for every
+    few million orders that it will hold.
     """
     table = order_versions_table(raw.sparkSession, path)
+    own_folder = storage.join(table.path, f"bucket_count={buckets}")
+    if others := set(storage.find(raw.sparkSession, table.path, "bucket_count=*")) - {own_folder}:
+        raise ValueError(f"The table was begun with another number of buckets than {buckets}: {others.pop()}")
+    place = {"bucket_count": F.lit(buckets), "bucket": F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")}
 
     def store(batch: DataFrame, name: str) -> None:
         parts = _totals_by_delivery(batch)
 
         def add_parts(stored: DataFrame) -> DataFrame:
-            return _mark_current(_totals_by_delivery(parts.union(stored.select(*parts.columns))))
+            return _mark_current(_totals_by_delivery(parts.union(stored.select(*parts.columns)))).withColumns(place)
 
         with cached(parts):
-            table.merge(parts, ["order_id"], add_parts, name)
+            table.merge(parts.withColumns(place), ["order_id", "bucket"], add_parts, name)
 
     lines = clean_sales(raw.dropna(subset="order_id"), keep=["delivery_id", "received_at"]).select(
         "order_id",

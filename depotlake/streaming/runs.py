@@ -7,11 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from depotlake.functions.dates import event_time, month_number
 from depotlake.operators.versions import uploaded_files
 from depotlake.sources.partitioned import PartitionedTable
+from depotlake.sources.workspace import materialize
 from depotlake.streaming.runner import store_batches
 
 # A run belongs to an upload if it starts at most this long after it.
 MATCH_MINUTES = 15
 
+LANES = 8
+
 _MATCHES_SCHEMA = "upload_id bigint, run_id bigint, object_uri string, delay_seconds double, upload_month int"
 
 
@@ -28,44 +31,71 @@ def _upload_month() -> Column:
     return month_number(F.col("uploaded_at")).alias("upload_month")
 
 
-def stream_upload_run_match(
-    uploads: DataFrame,
-    runs: DataFrame,
-    path: str,
-    checkpoint: str,
-    interval: str | None = None,
-    max_disorder: str = "1 hour",
-) -> StreamingQuery:
-    """Append each matching upload and run to ``matches_table``, and each upload without a run once.
+def match_runs(uploads: DataFrame, runs: DataFrame, max_disorder: str = "0 seconds", lanes: int = LANES) -> DataFrame:
+    """Join uploads and runs, as tables or as streams. ``max_disorder`` matters only to streams.
 
-    A miss is known when both streams have moved past the upload's window by ``max_disorder``; rows that
-    are further out of order than that are not matched. The join key includes a time slot, so the
-    uploads and runs of one busy object are spread over tasks and meet only their neighbours in time.
+    The join key includes a time slot, so the rows of one object meet only their neighbours in time. Within a
+    slot, its uploads are dealt into ``lanes`` and its runs copied to each, so a burst is shared by as many tasks.
     """
-    table = matches_table(uploads.sparkSession, path)
     uploaded, started = F.col("uploaded"), F.col("started")
     files = (
         uploaded_files(uploads)
         .select("upload_id", "object_uri", "uploaded_at", event_time(F.col("uploaded_at")).alias("uploaded"))
-        .withColumn("slot", _slot(uploaded))
+        .withColumns({"slot": _slot(uploaded), "lane": F.pmod(F.hash("upload_id"), F.lit(lanes))})
         .withWatermark("uploaded", max_disorder)
     )
     starts = (
         runs.select("run_id", F.col("object_uri").alias("run_uri"), event_time(F.col("started_at")).alias("started"))
         .withColumn("run_slot", F.explode(F.array(_slot(started) - 1, _slot(started))))
+        .withColumn("run_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         .withWatermark("started", max_disorder)
     )
     follows = [
         F.col("object_uri") == F.col("run_uri"),
         F.col("slot") == F.col("run_slot"),
+        F.col("lane") == F.col("run_lane"),
         started >= uploaded,
         started <= uploaded + F.expr(f"INTERVAL {MATCH_MINUTES} MINUTES"),
     ]
     delay = (F.unix_micros(started) - F.unix_micros(uploaded)) / 1e6
-    matches = files.join(starts, follows, "left").select(
+    return files.join(starts, follows, "left").select(
         "upload_id", "run_id", "object_uri", delay.alias("delay_seconds"), _upload_month()
     )
-    return store_batches(matches, table, table.append, checkpoint, interval)
+
+
+def stream_upload_run_match(
+    uploads: DataFrame,
+    runs: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    max_disorder: str = "1 hour",
+    state_partitions: int | None = None,
+    lanes: int = LANES,
+) -> StreamingQuery:
+    """Append each matching upload and run to ``matches_table``, and each upload without a run once.
+
+    A miss is known when both streams have moved past the upload's window by ``max_disorder``. Rows that come
+    later than that are left to ``reconcile_matches``. ``lanes`` must stay the same for one checkpoint.
+    """
+    table = matches_table(uploads.sparkSession, path)
+    matches = match_runs(uploads, runs, max_disorder, lanes)
+    return store_batches(matches, table, table.append, checkpoint, interval, state_partitions=state_partitions)
+
+
+def reconcile_matches(uploads: DataFrame, runs: DataFrame, path: str) -> DataFrame:
+    """Store and return the matches that rows came too late for, and take back the misses that they disprove.
+
+    Give it the rows that the stream has read, once that has caught up and stopped.
+    """
+    table = matches_table(uploads.sparkSession, path)
+    table.recover()
+    matches = match_runs(uploads, runs).dropna(subset="run_id")
+    late = materialize(matches.join(table.read(), ["upload_id", "run_id"], "left_anti"))
+    false_misses = table.read().where(F.isnull("run_id")).join(matches, "upload_id", "left_semi")
+    changed = materialize(late.unionByName(false_misses))
+    table.merge(changed, ["upload_id", "upload_month"], lambda stored: stored.dropna(subset="run_id").unionByName(late))
+    return late
 
 
 def close_matches(uploads: DataFrame, path: str) -> None:

@@ -1,12 +1,17 @@
 """The streaming jobs batch by batch: every batch is a restart, and some are stopped and replayed."""
 
+import time
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from depotlake.sources.tables import stream_table
-from depotlake.streaming import notifications, orders, runs, waits
-from depotlake.streaming.arrival import ingest_on_arrival, ingest_on_notification
+from depotlake.jobs.load import file_outcomes
+from depotlake.sources.tables import small_table, stream_table
+from depotlake.streaming import announcements, notifications, orders, runs, waits
+from depotlake.streaming.arrival import ingest_on_arrival
 from tests.compare import assert_same_rows
 from tests.rows import NOON, at, messages, payload, raw_lines, record, table, write_file
 from tests.stops import stop_at_move
@@ -34,12 +39,14 @@ def test_every_arriving_file_is_loaded_once(spark, lake, tmp_path):
     landing = tmp_path / "landing"
 
     def catch_up() -> None:
-        ingest_on_arrival(lake, str(landing), str(tmp_path / "progress")).awaitTermination()
+        ingest_on_arrival(lake, str(landing), str(tmp_path / "progress"), ignore=["*.tmp"]).awaitTermination()
 
+    awkward_names = ["_export.csv", "_depot/a.csv", ".b.csv", "export 10:00.csv"]
+    for name in [*awkward_names, "unfinished.csv.tmp", "not really packed.csv.gz"]:
+        write_file(landing / name, "Order_ID", name)
     write_file(landing / "x[1].csv", "Order_ID,Order_Date", "A,2025-05-07", "B,2025-06-07")
     write_file(landing / "north" / "100% a+b.csv", "Order_Date,Order_ID", "soon,C")
     write_file(landing / "clash.csv", "Region,REGION", "North,South")
-    write_file(landing / "_unfinished.csv", "Order_ID", "hidden")
     with stop_at_move(1):
         catch_up()
     write_file(landing / "late.csv", "Order_ID,Order_Date", "D,1999-01-01")
@@ -47,27 +54,63 @@ def test_every_arriving_file_is_loaded_once(spark, lake, tmp_path):
     catch_up()
 
     assert_same_rows(lake.catalog.read().select("order_id", "year"), [("A", 2025), ("B", 2025), ("D", 1999)])
-    assert_same_rows(lake.read_keyless().select("order_id"), [("C",)])
-    assert spark.read.parquet(lake.side_folder("rejected_files")).count() == 1
-
+    assert_same_rows(lake.read_keyless().select("order_id"), zip(["C", *awkward_names]))
+    outcomes = file_outcomes(lake).groupBy("outcome").agg(F.count("*"), F.count("error_text"))
+    assert_same_rows(outcomes, [("loaded", 7, 0), ("rejected", 1, 1), ("unreadable", 1, 1)])
+
+
+def test_a_running_watcher_picks_up_later_files(lake, tmp_path):
+    (tmp_path / "landing").mkdir()
+    query = ingest_on_arrival(lake, str(tmp_path / "landing"), str(tmp_path / "progress"), "1 second", ignore=["*.tmp"])
+    Path(write_file(tmp_path / "landing/a.tmp", "Order_ID", "A")).rename(tmp_path / "landing/a.csv")
+    deadline = time.monotonic() + 60
+    while not any(batch.numInputRows for batch in query.recentProgress) and time.monotonic() < deadline:
+        query.awaitTermination(0.2)
+    query.stop()
+    assert_same_rows(lake.read().select("order_id"), [("A",)])
+
+
+def test_announced_files_are_loaded_in_their_latest_version_once_their_upload_has_ended(spark, lake, tmp_path):
+    unfinished = [("s3://landing/slow.csv",)]
+    store = announcements.LandingStore(
+        locate=lambda uri: F.replace(uri, F.lit("s3:/"), F.lit(str(tmp_path))),
+        unfinished=lambda: small_table(spark, unfinished, "object_uri string"),
+    )
 
-def test_announced_files_are_loaded_in_their_latest_version(spark, lake, tmp_path):
     def announce(*keys: str) -> None:
         inbox = str(tmp_path / "inbox")
-        messages(spark, payload(*map(record, keys))).write.parquet(inbox, mode="append")
+        if keys:
+            messages(spark, payload(*map(record, keys))).write.parquet(inbox, mode="append")
         stream = stream_table(spark, inbox, "upload_notifications")
-        progress = str(tmp_path / "progress")
-        ingest_on_notification(lake, stream, progress, store=f"{tmp_path}/", files_per_load=2).awaitTermination()
+        announcements.ingest_on_notification(lake, stream, str(tmp_path / "progress"), store=store).awaitTermination()
 
-    for name, order in (("a b.csv", "old"), ("c.csv", "C"), ("unannounced.csv", "D"), ("_hidden.csv", "E")):
-        write_file(tmp_path / "landing" / name, "Order_ID,Order_Date", f"{order},2025-05-07")
-    announce("a+b.csv", "c.csv", "c.csv", "expired.csv", "folder/", "", "_hidden.csv")
-    write_file(tmp_path / "landing" / "a b.csv", "Order_Date,Order_ID", "2025-06-07,new")
-    announce("a%20b.csv", "c.csv", "expired.csv")
+    def report():
+        key = F.substring_index("object_uri", "/", -1)
+        objects = announcements.announced_objects(lake)
+        return objects.select(key, "announcements", "outcome", F.isnotnull("error_text"), "dated_rows")
 
-    assert_same_rows(lake.catalog.read().select("order_id", "month"), [("new", 6), ("C", 5)])
-    missing = [(f"{tmp_path}/landing/{key}",) for key in ("expired.csv", "", "_hidden.csv")]
-    assert_same_rows(spark.read.parquet(lake.side_folder("missing_files")), missing)
+    for name in ("a b.csv", "unannounced.csv", "_10:00.csv", "slow.csv", "plain.gz"):
+        write_file(tmp_path / "landing" / name, "Order_ID,Order_Date", f"{name},2025-05-07")
+    with stop_at_move(4):
+        announce("a+b.csv", "_10%3A00.csv", "_10:00.csv", "expired.csv", "folder/", "", "slow.csv", "plain.gz")
+    write_file(tmp_path / "landing" / "a b.csv", "Order_Date,Order_ID", "2025-06-07,new")
+    announce("a%20b.csv", "expired.csv")
+    files = lake.files()
+    announce()
+
+    assert lake.files() == files
+    assert_same_rows(lake.catalog.read().select("order_id", "month"), [("new", 6), ("_10:00.csv", 5)])
+    settled = [
+        ("a b.csv", 2, "loaded", False, 1),
+        ("_10:00.csv", 2, "loaded", False, 1),
+        ("expired.csv", 2, "missing", False, 0),
+        ("", 1, "missing", False, 0),
+        ("plain.gz", 1, "failed", True, 0),
+    ]
+    assert_same_rows(report(), [*settled, ("slow.csv", 1, "waiting", False, 0)])
+    unfinished.clear()
+    announcements.load_waiting_objects(lake, store)
+    assert_same_rows(report(), [*settled, ("slow.csv", 1, "loaded", False, 1)])
 
 
 def test_daily_revenue_corrects_old_days_and_counts_a_replayed_batch_once(spark, deliver, output):
@@ -95,6 +138,25 @@ def test_an_older_version_of_an_order_never_wins_unless_it_grows_newer(spark, de
     )
 
 
+def test_a_small_batch_of_orders_leaves_the_other_buckets_unread(spark, deliver, output):
+    deliver(orders.stream_current_orders, raw_order_lines=raw_lines(spark, *[{"order_id": f"O{n}"} for n in range(60)]))
+    versions = orders.order_versions_table(spark, output)
+    own_bucket = versions.read().where("order_id = 'O30'").first().bucket
+    for file in Path(output).rglob("*.parquet"):
+        if file.parent.name != f"bucket={own_bucket}":
+            file.write_text("made unreadable for the test")
+    deliver(orders.stream_current_orders, raw_order_lines=raw_lines(spark, {"order_id": "O30"}))
+    assert versions.read().where(f"bucket = {own_bucket} AND order_id = 'O30'").first().lines == 2
+    with pytest.raises(ValueError, match="another number of buckets"):
+        deliver(partial(orders.stream_current_orders, buckets=3), raw_order_lines=raw_lines(spark, {}))
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, deliver, tmp_path):
+    job = partial(notifications.stream_dispatch_once, state_partitions=3)
+    deliver(job, upload_notifications=messages(spark, payload(record("a"))))
+    assert sorted(folder.name for folder in tmp_path.glob("progress/state/0/[0-9]*")) == ["0", "1", "2"]
+
+
 def test_an_upload_event_is_requested_once_however_it_is_encoded(spark, deliver, output):
     first = payload(record("a+b", sequencer="1"), record("a%20b", sequencer="1"), record("c"), record("folder/"))
     later = payload(record("a+b", sequencer="2"), record("c", sequencer=3))
@@ -157,3 +219,27 @@ def test_an_upload_with_a_zeroed_clock_is_matched_too(spark, deliver, output):
     attempts = table(spark, "load_runs", [(2, "s3://b/k", zero, None, "RUNNING")])
     deliver(runs.stream_upload_run_match, uploads=uploads, load_runs=attempts)
     assert_same_rows(runs.matches_table(spark, output).read().select("run_id", "delay_seconds"), [(2, 0.0)])
+
+
+def test_rows_that_come_too_late_for_the_stream_are_reconciled(spark, deliver, output):
+    def attempts(*starts: tuple[int, str, float]):
+        return table(spark, "load_runs", [(run, f"s3://b/{key}", at(t), None, "FAILED") for run, key, t in starts])
+
+    early = table(spark, "uploads", [(1, "b", "k", at(0)), (2, "b", "next", at(9000))]), attempts((20, "next", 9000))
+    late = table(spark, "uploads", [(3, "b", "k", at(5))]), attempts((10, "k", 7))
+    for uploads, load_runs in (early, late):
+        deliver(runs.stream_upload_run_match, uploads=uploads, load_runs=load_runs)
+    whole = [first.union(second) for first, second in zip(early, late)]
+
+    assert_same_rows(runs.reconcile_matches(*whole, output).select("upload_id", "run_id"), [(1, 10), (3, 10)])
+    assert runs.reconcile_matches(*whole, output).isEmpty()
+    stored = runs.matches_table(spark, output).read()
+    assert_same_rows(stored.select("upload_id", "run_id"), [(1, 10), (3, 10), (2, 20)])
+
+
+def test_a_burst_on_one_object_is_matched_by_several_tasks(spark, many_tasks):
+    uploads = table(spark, "uploads", [(n, "b", "k", at(0)) for n in range(200)]).hint("merge")
+    attempts = table(spark, "load_runs", [(n, "s3://b/k", at(1), None, "FAILED") for n in range(5)])
+    per_task = runs.match_runs(uploads, attempts).groupBy(F.spark_partition_id()).count()
+    pairs = [row["count"] for row in per_task.collect()]
+    assert sum(pairs) == 1000 and max(pairs) < 600
