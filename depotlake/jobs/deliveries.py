@@ -20,8 +20,8 @@ WITHDRAWN_FOLDER = "withdrawn_rows"
 
 
 def clean_deliveries(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """The sales columns of each line, with its ids and, if it is undated, its date text and the reason."""
-    return clean_sales(raw, date_formats, keep=["line_id", "delivery_id", *UNDATED_NOTES])
+    """The sales columns of each line, with its ids and time and, if it is undated, its date text and the reason."""
+    return clean_sales(raw, date_formats, keep=["line_id", "delivery_id", "received_at", *UNDATED_NOTES])
 
 
 def append_sales(
@@ -67,26 +67,27 @@ def _current_lines(raw: DataFrame) -> DataFrame:
 def upsert_resent_orders(lake: SalesLake, raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Change:
     """Merge deliveries by order: the latest delivery of an order replaces its stored rows in any month.
 
-    The latest is the one that holds the order's last received line, the highest on a tie. Lines without
-    an order id replace nothing. New rows are stored with the ``origin`` ``replaced`` or ``inserted``. A
-    rerun recognises its own rows, by delivery or, without an order id, by line, and so ends in the same
-    lake.
+    The latest is the one that holds the order's last received line, the highest on a tie. That also holds
+    from call to call: stored rows of a later delivery stay. Lines without an order id replace nothing. New
+    rows are stored with the ``origin`` ``replaced`` or ``inserted``. A rerun recognises its own rows, by
+    delivery or, without an order id, by line, and so ends in the same lake.
     """
-    lines = clean_deliveries(_current_lines(raw), date_formats)
+    lines = materialize(clean_deliveries(_current_lines(raw), date_formats))
     order_or_line = ["order_id", F.when(F.isnull("order_id"), F.col("line_id"))]
-
-    def with_origin(replaced: DataFrame) -> DataFrame:
-        inserted = F.col("origin").eqNullSafe("inserted")
-        known = (
-            replaced.dropna(subset="order_id")
-            .groupBy("order_id")
-            .agg(F.bool_and(inserted).alias("was_inserted"), F.max("delivery_id").alias("stored_delivery"))
-        )
-        own_insert = F.col("was_inserted") & (F.col("stored_delivery") == F.col("delivery_id"))
+    arrival = F.max(F.struct("received_at", "delivery_id"))
+
+    def newest(stored: DataFrame) -> DataFrame:
+        was_inserted = F.bool_and(F.col("origin").eqNullSafe("inserted")).alias("was_inserted")
+        known = stored.groupBy("order_id").agg(was_inserted, arrival.alias("stored"))
+        known = known.join(lines.groupBy("order_id").agg(arrival.alias("offered")), "order_id")
+        known = materialize(known.withColumn("outdated", F.col("offered") < F.col("stored")))
+        own_insert = F.col("was_inserted") & (F.col("stored.delivery_id") == F.col("delivery_id"))
         origin = F.when(F.isnull("was_inserted") | own_insert, "inserted").otherwise("replaced")
-        return lookup(lines, known, ["order_id"], "left").select(*lines.columns, origin.alias("origin"))
+        winners = lookup(lines, known, ["order_id"], "left").where(~F.col("outdated").eqNullSafe(True))
+        staying = lookup(stored, broadcast_if_small(known.where("outdated")), ["order_id"], "left_semi")
+        return staying.unionByName(winners.select(*lines.columns, origin.alias("origin")), allowMissingColumns=True)
 
-    return lake.merge(raw, order_or_line, with_origin)
+    return lake.merge(raw, order_or_line, newest)
 
 
 def reload_misread_deliveries(lake: SalesLake, raw: DataFrame) -> Change:
@@ -109,14 +110,21 @@ def reload_misread_deliveries(lake: SalesLake, raw: DataFrame) -> Change:
     return lake.merge(lines, ["line_id"], in_place_of)
 
 
-def withdraw_deliveries(lake: SalesLake, deliveries: DataFrame) -> DataFrame:
+def withdraw_deliveries(lake: SalesLake, deliveries: DataFrame, force: bool = False) -> DataFrame:
     """Undo the loads of the given ``delivery_id`` values, and return the lake's folder of withdrawn rows.
 
-    Their rows leave every month and the undated folder, after they have been set aside.
+    Their rows leave every month and the undated folder, after they have been set aside. A merge that replaced
+    an order's earlier lines cannot be undone, as the order would be left with none. That raises a ``ValueError``
+    and changes nothing, unless ``force`` is set; the earlier delivery should then be merged again.
     """
     folder = lake.side_folder(WITHDRAWN_FOLDER)
 
     def set_aside(withdrawn: DataFrame) -> DataFrame:
+        if not force and (row := withdrawn.where(F.col("origin") == "replaced").first()):
+            raise ValueError(
+                f"Delivery {row.delivery_id} replaced earlier lines of order {row.order_id}, which withdrawing it "
+                "would not bring back. Force the withdrawal, and then merge the earlier delivery again."
+            )
         append_if_any(withdrawn, folder, skip_stored=True)
         return withdrawn.limit(0)
 

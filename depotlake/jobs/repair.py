@@ -1,18 +1,18 @@
 """Jobs that put a lake right: doubled loads, undated rows, misread prices, stray spellings and a stale catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlake.functions.numbers import round_total
+from depotlake.functions.numbers import line_total, round_total
 from depotlake.operators.joins import is_small, lookup, lookup_table
 from depotlake.operators.routing import has_keys
 from depotlake.quality.dates import RECOVERY_FORMATS, possible_dates
 from depotlake.quality.products import label_variants
 from depotlake.quality.rows import median_prices
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
-from depotlake.sources import storage
+from depotlake.sources.catalog import Month
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.partitioned import PLACE_COLUMNS, Change, files_of
 from depotlake.sources.tables import append_if_any, small_table
@@ -23,6 +23,7 @@ REMOVED_FOLDER = "removed_rows"
 # The ``origin`` of rows in which a repair has inferred a value.
 DATED_BY_ORDER = "dated_by_order"
 PRICE_CORRECTED = "price_corrected"
+TOTAL_IN_DOUBT = "price_corrected_total_in_doubt"
 
 # The text columns that reports group by.
 LABEL_COLUMNS = ("customer_type", "product", "category", "region")
@@ -103,22 +104,26 @@ def correct_hundredfold_prices(lake: SalesLake, tolerance: float = 2) -> Change:
     """Divide by 100 the stored prices whose decimal comma a load deleted, where the raw text is long gone.
 
     Such a price is a whole number whose hundredth lies within a factor of ``tolerance`` of its product's
-    median. The line's total is divided too, unless it fits the corrected price already. Corrected rows
-    get the ``origin`` ``price_corrected``.
+    median. The line's total may have lost a comma before one or two digits, or none. It is divided by
+    whichever of 1, 10 and 100 brings it within that factor of price x quantity x (1 - discount), and the row gets
+    the ``origin`` ``price_corrected``. If none does, the total stays and the origin is
+    ``price_corrected_total_in_doubt``.
     """
     lake.recover()
     medians = lookup_table(median_prices(lake.read()))
     median = F.col("median_price")
     price = F.col("unit_price") / 100
     total = F.col("totalprice")
-    total_fits = F.abs(total) <= F.abs(price * F.col("quantity")) * tolerance
+    due = line_total(price, F.col("quantity"), F.zeroifnull("discount"))
+    fitting = [F.when(F.try_divide(total / n, due).between(1 / tolerance, tolerance), n) for n in (1, 10, 100)]
+    divisor = F.coalesce(*fitting)
     return lake.update(
         lambda rows: lookup(rows, medians, ["product"], "left"),
         where=(F.col("unit_price") == F.rint("unit_price")) & (price / median).between(1 / tolerance, tolerance),
         values={
             "unit_price": price,
-            "totalprice": F.when(total_fits, total).otherwise(round_total(total / 100)),
-            "origin": F.lit(PRICE_CORRECTED),
+            "totalprice": F.when(divisor > 1, round_total(total / divisor)).otherwise(total),
+            "origin": F.when(total.isNotNull() & divisor.isNull(), TOTAL_IN_DOUBT).otherwise(PRICE_CORRECTED),
         },
         in_place=is_small(medians),
     )
@@ -148,17 +153,20 @@ def unify_labels(lake: SalesLake, columns: Sequence[str] = LABEL_COLUMNS) -> Cha
     )
 
 
-def repair_catalog(lake: SalesLake) -> DataFrame:
+def repair_catalog(lake: SalesLake, spellings: Mapping[Month, str] | None = None) -> DataFrame:
     """Make the catalog agree with the month folders, changing no data file, and report each month.
 
     The ``finding`` is ``empty`` (unregistered now), ``missing`` (added), ``misplaced`` (repointed) or
     ``ok``. ``old_location`` and ``new_location`` are the folder before and after, null if unregistered.
+
+    Locations are compared as text, but for closing slashes: on an object store, ``a//b`` is not ``a/b``. Spark
+    tidies the paths that it shows, so ``spellings`` may give the locations as they were really registered.
     """
     lake.recover()
     catalog = lake.catalog
     catalog.create()
     lines = {(year, month): n for year, month, n in lake.read_keyed().groupBy(*PARTITION_KEYS).count().collect()}
-    registered = catalog.locations()
+    registered = catalog.locations(spellings)
     folders = {month: lake.folder(month) for month in lines}
 
     findings = dict.fromkeys(registered, "empty")
@@ -166,7 +174,7 @@ def repair_catalog(lake: SalesLake) -> DataFrame:
         if month not in registered:
             findings[month] = "missing"
         else:
-            findings[month] = "ok" if storage.qualified(lake.spark, registered[month]) == folder else "misplaced"
+            findings[month] = "ok" if registered[month].rstrip("/") == folder else "misplaced"
 
     catalog.add_partitions({month: folders[month] for month in folders if findings[month] == "missing"})
     catalog.move_partitions({month: folders[month] for month in folders if findings[month] == "misplaced"})

@@ -107,7 +107,8 @@ def replace_reuploaded_files(
 
     A rejected version changes nothing, and one without records leaves the object no rows. Applied
     versions are recorded beside the lake, because such a version leaves no other trace. So batches may
-    come in any order, and applying one again touches no file.
+    come in any order, and applying one again touches no file. Superseded rows are deleted from storage as far as
+    ``purge_superseded`` may do so.
     """
     record = lake.side_folder(APPLIED_FOLDER)
     offered = uploaded_files(uploads).select(*OBJECT, *VERSION)
@@ -120,3 +121,4 @@ def replace_reuploaded_files(
     rows = lookup(parsed.rows, broadcast_if_small(winners.select("upload_id", *OBJECT)), ["upload_id"])
     lake.merge(winners, OBJECT, lambda superseded: rows)
     append_if_any(winners, record)
+    lake.purge_superseded()

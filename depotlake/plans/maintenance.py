@@ -4,71 +4,66 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlake.functions.money import revenue
-from depotlake.jobs import compaction, deliveries, repair, summary, uploads
+from depotlake.jobs import compaction, deliveries, export, repair, summary, uploads
 from depotlake.operators.routing import distinct_partitions, filter_dated
+from depotlake.operators.versions import OBJECT, VERSION
 from depotlake.plans.lakes import by_folder, empty_lake, history_lake
 from depotlake.quality.dates import recovery_outcome
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources import storage
+from depotlake.sources.catalog import Month
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.tables import read_table, small_table
-from depotlake.sources.workspace import materialize
+from depotlake.sources.tables import read_table, save_table, small_table
+from depotlake.sources.workspace import materialize, new_folder
 from depotlake.streaming.replay import cut_into_waves
 
 
-def _restore_catalog(lake: SalesLake, data_dir: str) -> DataFrame:
-    """Register the partitions that ``catalog_partitions`` lists for the lake's table, and return them."""
+def _restore_catalog(lake: SalesLake, data_dir: str) -> dict[Month, str]:
+    """Register the partitions that ``catalog_partitions`` lists for the lake's table, and return their locations."""
     known = read_table(lake.spark, data_dir, "catalog_partitions").where(F.col("table_name") == lake.table)
-    lake.catalog.add_partitions({(p.year, p.month): storage.join(lake.root, p.location_path) for p in known.collect()})
-    return known
+    locations = {(row.year, row.month): storage.join(lake.root, row.location_path) for row in known.collect()}
+    lake.catalog.add_partitions(locations)
+    return locations
 
 
 def _relative(lake: SalesLake, location: str) -> Column:
-    """A folder relative to the lake's root, ending in one slash."""
-    return F.concat(F.rtrim(F.substr(location, F.lit(len(lake.root) + 2)), F.lit("/")), F.lit("/"))
+    """A folder relative to the lake's root. One that is not written as lying below it stays as it is."""
+    root = f"{lake.root}/"
+    return F.when(F.col(location).startswith(root), F.substr(location, F.lit(len(root) + 1))).otherwise(F.col(location))
 
 
 def register_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the raw lines' months to a catalog that knows some already, and list the catalog."""
     lake = empty_lake(spark)
-    _restore_catalog(lake, data_dir)
-    known = set(lake.catalog.months())
+    known = _restore_catalog(lake, data_dir)
     loaded = distinct_partitions(deliveries.clean_deliveries(read_table(spark, data_dir, "raw_order_lines")))
     lake.register(map(tuple, loaded.collect()))
     listed = small_table(
         spark,
-        [(*month, location, month not in known) for month, location in lake.catalog.locations().items()],
+        [(*month, location, month not in known) for month, location in lake.catalog.locations(known).items()],
         "year int, month int, location_path string, added boolean",
     )
-    return listed.withColumn("location_path", _relative(lake, "location_path"))
+    folder = F.rtrim(_relative(lake, "location_path"), F.lit("/"))
+    return listed.withColumn("location_path", F.concat(folder, F.lit("/")))
 
 
 def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history behind a catalog with gaps and wrong locations, and repair the catalog."""
     lake = empty_lake(spark)
     SalesLake(spark, lake.root).append(filter_dated(read_table(spark, data_dir, "sales_history")))
-    known = _restore_catalog(lake, data_dir)
-    return (
-        repair.repair_catalog(lake)
-        .join(known, list(PARTITION_KEYS), "left")
-        .select(
-            *PARTITION_KEYS,
-            "lines",
-            F.col("location_path").alias("old_location"),
-            _relative(lake, "new_location").alias("new_location"),
-            "finding",
-        )
-    )
+    findings = repair.repair_catalog(lake, _restore_catalog(lake, data_dir))
+    new_location = F.concat(_relative(lake, "new_location"), F.lit("/"))
+    return findings.withColumns({"old_location": _relative(lake, "old_location"), "new_location": new_location})
 
 
-def replace_reuploaded_files(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Apply the uploads in batches, each version replacing its object's earlier rows; return the lake."""
+def replace_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first version of every object, then let the later ones replace its rows; return the lake."""
     lake = empty_lake(spark)
     versions = read_table(spark, data_dir, "uploads")
     lines = read_table(spark, data_dir, "upload_lines")
-    batch_of = cut_into_waves(versions, "uploaded_at", batches)
-    for batch in range(batches):
-        uploads.replace_reuploaded_files(lake, versions.where(batch_of("uploaded_at") == batch), lines)
+    firsts = versions.groupBy(*OBJECT).agg(F.min(F.struct(*VERSION))["upload_id"].alias("upload_id"))
+    for batch in ("left_semi", "left_anti"):
+        uploads.replace_reuploaded_files(lake, versions.join(firsts, "upload_id", batch), lines)
     return lake.read().select("upload_id", *SALES_COLUMNS)
 
 
@@ -126,7 +121,8 @@ def correct_hundredfold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, correct the prices that lost their decimal comma, and return the lake."""
     lake = history_lake(spark, data_dir)
     repair.correct_hundredfold_prices(lake)
-    return lake.read().select(*SALES_COLUMNS, F.col("origin").eqNullSafe(repair.PRICE_CORRECTED).alias("corrected"))
+    in_doubt = F.col("origin").eqNullSafe(repair.TOTAL_IN_DOUBT).alias("total_in_doubt")
+    return lake.read().select(*SALES_COLUMNS, F.isnotnull("origin").alias("corrected"), in_doubt)
 
 
 def unify_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +158,11 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = deliveries.append_sales(lake, read_table(spark, data_dir, "raw_order_lines")).partitions
     stored = summary.refresh_monthly_summary(lake, touched)
     return stored.read().drop("fingerprint").withColumn("refreshed", stored.within(touched))
+
+
+def export_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, export it as CSV with a report of the sizes, and read the files back."""
+    lake = history_lake(spark, data_dir)
+    folder = new_folder(spark, "export")
+    save_table(export.export_sales_csv(lake, folder), lake.side_folder("export_sizes"))
+    return export.read_export(spark, folder)

@@ -105,12 +105,18 @@ CORRECT_HUNDREDFOLD_PRICES = f"""
     judged AS (
         SELECT *, coalesce(unit_price % 1 = 0 AND unit_price / 100 / median_price BETWEEN 0.5 AND 2, false) AS corrected
         FROM sales_history LEFT JOIN medians USING (product)),
+    fitted AS (
+        SELECT *, unit_price / 100 * quantity * (1 - coalesce(discount, 0)) AS due,
+               list_filter([1, 10, 100], lambda d: totalprice / d / nullif(due, 0) BETWEEN 0.5 AND 2)[1] AS divisor
+        FROM judged),
     repaired AS (
         SELECT * REPLACE (IF(corrected, unit_price / 100, unit_price) AS unit_price,
-            IF(NOT corrected OR abs(totalprice) <= abs(unit_price / 100 * quantity) * 2,
-               totalprice, {rounded("totalprice / 100", 2)}) AS totalprice)
-        FROM judged)
-    SELECT {SALES}, corrected FROM repaired"""
+            IF(corrected AND divisor > 1, {rounded("totalprice / divisor", 2)}, totalprice) AS totalprice)
+        FROM fitted)
+    SELECT {SALES}, corrected, corrected AND totalprice IS NOT NULL AND divisor IS NULL AS total_in_doubt
+    FROM repaired"""
+
+EXPORT_SALES_CSV = f"SELECT {SALES} FROM sales_history"
 
 
 def _usual(column: str) -> str:

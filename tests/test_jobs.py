@@ -2,15 +2,18 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from depotlake import SalesLake
-from depotlake.jobs import compaction, deliveries, repair, summary, uploads
+from depotlake.jobs import compaction, deliveries, export, migration, repair, summary, uploads
+from depotlake.plans import maintenance
+from depotlake.schema import SALES_COLUMNS, TABLE_NAME
 from depotlake.sources import storage
 from depotlake.sources.partitioned import KEYLESS
 from tests.compare import assert_same_rows
-from tests.rows import NAN, at, payload, raw_lines, record, sale, sales, table, upload_lines
+from tests.rows import INF, NAN, at, payload, raw_lines, record, sale, sales, table, upload_lines
 from tests.stops import stop_at_move
 
 JANUARY, JUNE = date(2025, 1, 15), date(2025, 6, 15)
@@ -68,6 +71,29 @@ def test_a_resent_order_replaces_its_rows_in_any_month_even_across_a_stop(spark,
     assert lake.files()[2025, 1] == january and lake.catalog.read().count() == 6
 
 
+def test_an_older_delivery_in_a_later_call_does_not_overwrite_a_newer_one(spark, lake):
+    def merge(delivery: int, seconds: int, *order_ids: str) -> None:
+        lines = [{"order_id": order_id, "delivery_id": delivery, "received_at": at(seconds)} for order_id in order_ids]
+        deliveries.upsert_resent_orders(lake, raw_lines(spark, *lines, first_id=10 * delivery))
+
+    merge(5, 60, "A", "A", "B")
+    merge(7, 0, "A", "C")
+    merge(6, 60, "B")
+    expected = [("A", 5, "inserted")] * 2 + [("B", 6, "replaced"), ("C", 7, "inserted")]
+    assert_same_rows(lake.read().select("order_id", "delivery_id", "origin"), expected)
+
+
+def test_a_delivery_that_replaced_an_order_is_withdrawn_only_by_force(spark, lake):
+    lake.append(sales(spark, sale()))
+    resent = raw_lines(spark, {"delivery_id": 2})
+    deliveries.upsert_resent_orders(lake, resent)
+    files = lake.files()
+    with pytest.raises(ValueError, match="Delivery 2 replaced earlier lines of order ORD1"):
+        deliveries.withdraw_deliveries(lake, resent)
+    assert lake.files() == files
+    assert deliveries.withdraw_deliveries(lake, resent, force=True).count() == 1 and lake.read().isEmpty()
+
+
 def test_misread_deliveries_are_corrected_in_place(spark, lake):
     month_first = [{"delivery_id": 2, "order_date": text} for text in ("10/27/2025", "10/11/2025")]
     raw = raw_lines(spark, {"order_date": "10/11/2025"}, *month_first, {"delivery_id": 3, "unit_price": "1,75"})
@@ -133,6 +159,24 @@ def test_only_a_whole_price_near_a_hundred_medians_is_corrected(spark, lake):
     assert lake.files()[2025, 1] == january
 
 
+def test_a_total_is_divided_only_by_what_makes_it_fit(spark, lake):
+    doubt, sure = repair.TOTAL_IN_DOUBT, repair.PRICE_CORRECTED
+    cases = [
+        ((None, 0.0, 12.5), (12.5, doubt)),
+        ((10, 0.0, 125.0), (12.5, sure)),
+        ((10, None, 1250.0), (12.5, sure)),
+        ((10, 0.9, 125.0), (1.25, sure)),
+        ((-10, 0.0, -12.5), (-12.5, sure)),
+        ((10, 0.0, 400.0), (400.0, doubt)),
+        ((0, 0.0, 125.0), (125.0, doubt)),
+    ]
+    suspects = [sale(unit_price=125.0, quantity=n, discount=off, totalprice=total) for (n, off, total), _ in cases]
+    lake.append(sales(spark, *[sale(JANUARY)] * 10, *suspects))
+    repair.correct_hundredfold_prices(lake)
+    corrected = lake.read().where("unit_price = 1.25").select("quantity", "totalprice", "origin")
+    assert_same_rows(corrected, [(before[0], *after) for before, after in cases])
+
+
 def test_labels_take_the_commonest_spelling_of_their_own_column(spark, lake):
     usual = sale(JANUARY, product="Kölsch fine")
     variant = sale(None, product="Ko\N{COMBINING DIAERESIS}lsch  \N{LATIN SMALL LIGATURE FI}ne", region=" NORTH")
@@ -188,6 +232,64 @@ def test_a_repaired_catalog_shows_every_row_once(spark, lake):
     assert lake.files() == files
 
 
+def test_locations_are_judged_and_listed_as_they_were_registered(spark, tmp_path):
+    locations = {
+        1: "processed//year=2025/month=1/",
+        2: "/processed/year=2025/month=2/",
+        3: "processed/year=2025/month=3//",
+        4: "../old/year=2025/month=4/",
+    }
+    tables = {
+        "catalog_partitions": table(spark, "catalog_partitions", [(TABLE_NAME, 2025, *p) for p in locations.items()]),
+        "sales_history": sales(spark, *[sale(date(2025, month, 1)) for month in locations]),
+        "raw_order_lines": raw_lines(spark, {}),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    findings = maintenance.repair_catalog(spark, str(tmp_path)).select("old_location", "finding")
+    assert_same_rows(findings, zip(locations.values(), ["misplaced", "misplaced", "ok", "misplaced"]))
+    listed = maintenance.register_partitions(spark, str(tmp_path)).select("month", "location_path")
+    assert_same_rows(listed, (locations | {month: f"processed/year=2025/month={month}/" for month in (3, 5)}).items())
+
+
+def test_a_legacy_lake_is_migrated_without_losing_a_row_even_across_a_stop(spark, lake, monkeypatch):
+    dated = [sale(), sale(None, year=2025, month=5), sale(None, year=2024, month=7), sale(None, year=2024, month=13)]
+    rows = sales(spark, *dated, sale(None, year=2023), sale(None, year=2023)).select(*SALES_COLUMNS).coalesce(1)
+    padded = F.when(F.isnull("order_date"), F.lpad("month", 2, "0")).otherwise(F.col("month").cast("string"))
+    rows.dropna(subset="month").withColumn("month", padded).write.partitionBy("year", "month").parquet(lake.path)
+    rows.where("month IS NULL").write.parquet(storage.join(lake.path, "no_date"))
+    move_files = storage.move_files
+
+    def move_two_and_stop(session, targets) -> None:
+        move_files(session, dict(list(targets.items())[:2]))
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped by the test"):
+        patched.setattr(storage, "move_files", move_two_and_stop)
+        migration.migrate_legacy_lake(lake)
+    assert_same_rows(migration.migrate_legacy_lake(lake), [(2025, 5, 1), (2024, 7, 1), (2024, 13, 0)])
+    assert_same_rows(lake.catalog.read().union(lake.read_keyless().select(*SALES_COLUMNS)), rows)
+    assert_same_rows(spark.read.parquet(lake.path), lake.catalog.read())
+
+
+def test_an_export_reads_back_exactly(spark, lake, tmp_path):
+    texts = [None, "", " ", " a ", '"', '""', 'say "hi", twice', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "\tä😀"]
+    texts += ["null", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}", "order_id"]
+    numbers = [NAN, INF, -INF, 0.1 + 0.2, 5e-324, 1e300, None]
+    rows = [sale(order_id=text, region=text) for text in texts] + [sale(JUNE, totalprice=number) for number in numbers]
+    rows += [sale(None, year=2024), *[{"loaded_at": at(0)}] * 2, sale(date(1, 1, 1)), sale(date(9999, 12, 31))]
+    lake.append(sales(spark, *rows))
+    sizes = export.export_sales_csv(lake, str(tmp_path / "export"))
+
+    read_back, stored = export.read_export(spark, str(tmp_path / "export")), sales(spark, *rows).select(*SALES_COLUMNS)
+    assert sorted(map(repr, read_back.collect())) == sorted(map(repr, stored.collect()))
+    counts = {"2025-05": len(texts), "2025-06": len(numbers), "no_date": 3, "0001-01": 1, "9999-12": 1}
+    assert_same_rows(sizes.select("period", "parquet_rows", "csv_rows"), [(name, n, n) for name, n in counts.items()])
+    written = sum(file.stat().st_size for file in tmp_path.glob("export/*/*.csv"))
+    assert sizes.agg(F.sum("csv_bytes")).first()[0] == written
+
+
 def test_a_summary_refresh_touches_only_the_given_months(spark, lake):
     lake.append(sales(spark, sale(JANUARY, region=None), sale()))
     january = summary.refresh_monthly_summary(lake).files()[2025, 1]
@@ -275,3 +377,16 @@ def test_an_object_contributes_only_its_newest_accepted_version(spark, lake, bat
         uploads.replace_reuploaded_files(lake, table(spark, "uploads", versions), lines)
     expected = [("corrected", "new", 6), ("corrected", "new", 6), ("broken", "stays", 5)]
     assert_same_rows(lake.read().select("object_key", "order_id", "month"), expected)
+
+
+def test_superseded_rows_leave_every_file_of_the_lake_even_across_a_stop(spark, lake, tmp_path):
+    lines = upload_lines(spark, {1: [*orders("old"), "old,soon"], 2: orders("other"), 3: orders("new")})
+    first, second = [(1, "b", "k", at(0)), (2, "b", "other", at(0))], [(3, "b", "k", at(1))]
+    uploads.replace_reuploaded_files(lake, table(spark, "uploads", first), lines)
+    with stop_at_move(2):
+        uploads.replace_reuploaded_files(lake, table(spark, "uploads", second), lines)
+    uploads.replace_reuploaded_files(lake, table(spark, "uploads", second), lines)
+
+    files = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    stored = [row.get("order_id") for file in files for row in file.to_pylist()]
+    assert sorted(filter(None, stored)) == ["new", "other"]
