@@ -50,9 +50,9 @@ PLAIN_REPORTS = (
     attributes.fill_missing_attributes,
     products.unify_product_names,
     demand.price_elasticity,
-    anomalies.detect_revenue_anomalies,
 )
 DATED_REPORTS = (
+    anomalies.detect_revenue_anomalies,
     daily_moving_revenue,
     customers.customer_rfm,
     customers.reorder_intervals,
@@ -73,6 +73,13 @@ STREAMS = {
     "upload_run_match": (runs.stream_upload_run_match, ["uploads", "load_runs"]),
 }
 
+# The parameters that some of those jobs have, with their types and help.
+STREAM_OPTIONS = {
+    "state_partitions": (int, "the number of state stores; the checkpoint fixes it for good"),
+    "buckets": (int, "current_orders: the number of hash buckets; the table fixes it for good"),
+    "max_disorder": (str, "upload_run_match: how late a row may come, such as '6 hours'"),
+}
+
 # The complete runs: every public function of these modules.
 PLANS = {
     name: plan

@@ -1,18 +1,25 @@
 """One function per command. Its docstring is the command's help, and a DataFrame that it returns is the output."""
 
 import argparse
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from depotlake.cli.choices import DATED_REPORTS, PLANS, REPORTS, STREAMS
+from depotlake.cli.choices import DATED_REPORTS, PLANS, REPORTS, STREAM_OPTIONS, STREAMS
+from depotlake.functions.objects import STORE_SCHEME
 from depotlake.jobs import compaction, deliveries, repair, summary, uploads
-from depotlake.jobs.dispatch import dispatch_notifications
-from depotlake.jobs.load import detect_dialects, load_files
+from depotlake.jobs.dispatch import dispatch_notifications, quarantine_notifications
+from depotlake.jobs.export import export_sales_csv
+from depotlake.jobs.load import file_totals, ingest_files, load_files
+from depotlake.jobs.migration import migrate_legacy_lake
+from depotlake.operators.settling import unfinished_uploads
 from depotlake.schema import CsvFormat
-from depotlake.sources.csv_files import open_lines
+from depotlake.sources import storage
+from depotlake.sources.csv_files import list_files
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.tables import SCHEMAS, read_table, small_table, stream_table
-from depotlake.streaming import arrival
+from depotlake.sources.tables import SCHEMAS, read_folder, read_table, small_table, stream_table
+from depotlake.streaming import announcements, arrival, runs, waits
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> SalesLake:
@@ -36,35 +43,53 @@ def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Clean CSV files, append them to the lake and list any that were rejected."""
-    loaded = load_files(_lake(spark, args), args.paths, _csv_format(args), args.name, args.replace)
+    """Clean CSV files, append them to the lake and list any that failed."""
+    loaded = load_files(_lake(spark, args), args.paths, _csv_format(args), args.name, args.replace, args.ignore)
     print(f"Added {loaded.dated_rows} dated rows in {len(loaded.months)} months and {loaded.undated_rows} undated rows")
-    return None if loaded.rejected_files.isEmpty() else loaded.rejected_files
+    return None if loaded.failed_files.isEmpty() else loaded.failed_files
 
 
 def dialects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show each CSV file's separator, date order and decimal mark, without loading it."""
-    with open_lines(spark, args.paths) as lines:
-        return detect_dialects(lines, "source_file", strip_mark=False)
+    return ingest_files(list_files(spark, args.paths), CsvFormat(detect=True)).dialects()
+
+
+def files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what became of each file that a load was given, and what the lake holds of it."""
+    return file_totals(_lake(spark, args)).drop("clashing_names")
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each file that arrives in a landing folder exactly once."""
-    lake = _lake(spark, args)
-    arrival.ingest_on_arrival(lake, args.landing, args.checkpoint, args.interval, _csv_format(args)).awaitTermination()
+    options = args.checkpoint, args.interval, _csv_format(args), args.ignore
+    arrival.ingest_on_arrival(_lake(spark, args), args.landing, *options).awaitTermination()
 
 
-def listen(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load each file that upload notifications announce, in place of its earlier version."""
-    messages = stream_table(spark, args.messages, "upload_notifications")
-    arrival.ingest_on_notification(
-        _lake(spark, args), messages, args.checkpoint, args.interval, _csv_format(args), args.store
-    ).awaitTermination()
+def listen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load each file that upload notifications announce, in place of its earlier version, and list those not loaded."""
+    prefix = args.store if args.store.endswith("://") else f"{storage.qualified(spark, args.store)}/"
+
+    def unfinished() -> DataFrame:
+        versions, decisions = args.wait_for
+        decided = waits.waits_table(spark, decisions).read()
+        return unfinished_uploads(read_folder(spark, versions, SCHEMAS["uploads"]), decided)
+
+    store = announcements.LandingStore(
+        lambda object_uri: F.overlay(object_uri, F.lit(prefix), 1, len(STORE_SCHEME)),
+        unfinished if args.wait_for else None,
+        _csv_format(args),
+    )
+    lake, messages = _lake(spark, args), stream_table(spark, args.messages, "upload_notifications")
+    announcements.load_waiting_objects(lake, store)
+    announcements.ingest_on_notification(lake, messages, args.checkpoint, args.interval, store).awaitTermination()
+    return announcements.announced_objects(lake).where("outcome <> 'loaded'")
 
 
 def dispatch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a load request for each file that upload notifications announce, and reply to each message."""
     messages = spark.read.schema(SCHEMAS["upload_notifications"]).parquet(args.messages)
+    if args.quarantine:
+        quarantine_notifications(messages, args.quarantine)
     return dispatch_notifications(messages, args.requests, args.root)
 
 
@@ -89,7 +114,7 @@ def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 def withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take the rows of some deliveries out of the lake and set them aside."""
     unwanted = small_table(spark, [(delivery,) for delivery in args.deliveries], "delivery_id bigint")
-    return deliveries.withdraw_deliveries(_lake(spark, args), unwanted)
+    return deliveries.withdraw_deliveries(_lake(spark, args), unwanted, args.force)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +123,16 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if len(args.inboxes) != len(tables):
         raise SystemExit(f"{args.stream} follows one folder for each of: {', '.join(tables)}")
     inputs = [stream_table(spark, inbox, table) for inbox, table in zip(args.inboxes, tables)]
-    job(*inputs, args.into, args.checkpoint, args.interval).awaitTermination()
+    options = {name: value for name in STREAM_OPTIONS if (value := getattr(args, name)) is not None}
+    if foreign := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.stream} has no option --{foreign.pop().replace('_', '-')}")
+    job(*inputs, args.into, args.checkpoint, args.interval, **options).awaitTermination()
+
+
+def reconcile_matches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add to the table of the stopped stream upload_run_match what came too late for it, and list that."""
+    tables = read_folder(spark, args.uploads, SCHEMAS["uploads"]), read_folder(spark, args.runs, SCHEMAS["load_runs"])
+    return runs.reconcile_matches(*tables, args.into)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,6 +155,16 @@ def repair_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return repair.repair_catalog(_lake(spark, args))
 
 
+def migrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take over a table with zero-padded month folders or with its undated folder inside it."""
+    return migrate_legacy_lake(_lake(spark, args))
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the whole lake as monthly CSV files, and compare their size with that of the Parquet files."""
+    return export_sales_csv(_lake(spark, args), args.folder)
+
+
 def remove_doubles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Set aside the rows that a later load appended again."""
     return repair.remove_doubled_loads(_lake(spark, args))

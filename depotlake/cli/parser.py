@@ -5,7 +5,7 @@ from collections.abc import Callable
 from datetime import date, timedelta
 
 from depotlake.cli import commands
-from depotlake.cli.choices import PLANS, REPORTS, STREAMS
+from depotlake.cli.choices import PLANS, REPORTS, STREAM_OPTIONS, STREAMS
 from depotlake.functions.objects import STORE_SCHEME
 from depotlake.schema import DATE_FORMATS, TABLE_NAME
 
@@ -43,6 +43,10 @@ def _csv(command: ArgumentParser) -> None:
     command.add_argument("--detect", action="store_true", help="find each file's separator, date order, decimal mark")
 
 
+def _listing(command: ArgumentParser) -> None:
+    command.add_argument("--ignore", action="append", default=[], metavar="PATTERN", help="skip names like '*.tmp'")
+
+
 def _streaming(command: ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="where progress is saved")
     command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
@@ -58,7 +62,7 @@ def _output(command: ArgumentParser) -> None:
 
 
 def _add_file_loads(add: AddCommand) -> None:
-    command = add(commands.load, _lake, _csv)
+    command = add(commands.load, _lake, _csv, _listing)
     command.add_argument("paths", nargs="+", help="CSV files, or folders of them")
     command.add_argument("--name", help="a name under which this load is applied only once")
     command.add_argument("--replace", action="store_true", help="replace rows loaded from the same paths before")
@@ -66,14 +70,23 @@ def _add_file_loads(add: AddCommand) -> None:
     command = add(commands.dialects, _output)
     command.add_argument("paths", nargs="+", help="CSV files, or folders of them")
 
-    command = add(commands.watch, _lake, _csv, _streaming)
+    add(commands.files, _lake, _output)
+
+    command = add(commands.watch, _lake, _csv, _listing, _streaming)
     command.add_argument("landing", help="the folder in which files arrive")
 
-    command = add(commands.listen, _lake, _csv, _streaming)
+    command = add(commands.listen, _lake, _csv, _streaming, _output)
     command.add_argument("messages", help="the folder in which notifications arrive as Parquet")
     command.add_argument("--store", default=STORE_SCHEME, help="what precedes bucket/key (default: %(default)s)")
+    command.add_argument(
+        "--wait-for",
+        nargs=2,
+        metavar=("UPLOADS", "WAITS"),
+        help="load a file only after its wait has ended, by the uploads and the table of the stream settled_objects",
+    )
 
     command = add(commands.dispatch, _output)
+    command.add_argument("--quarantine", help="a folder for the messages and records that cannot be used")
     command.add_argument("messages", help="notifications as Parquet")
     command.add_argument("--requests", required=True, help="the folder that the load requests are added to")
     command.add_argument("--root", required=True, help="the lake that the files are to be loaded into")
@@ -91,11 +104,13 @@ def _add_delivery_loads(add: AddCommand) -> None:
 
     command = add(commands.withdraw, _lake, _output)
     command.add_argument("deliveries", nargs="+", type=int, metavar="DELIVERY_ID")
+    command.add_argument("--force", action="store_true", help="also if they replaced earlier lines of an order")
 
 
 def _add_maintenance(add: AddCommand) -> None:
     add(commands.compact, _lake)
     add(commands.repair_catalog, _registered_lake, _output)
+    add(commands.migrate, _lake, _output)
     add(commands.remove_doubles, _lake, _output)
     add(commands.recover_undated, _lake)
     add(commands.correct_prices, _lake)
@@ -113,6 +128,9 @@ def _add_queries(add: AddCommand) -> None:
     command.add_argument("year", type=int)
     command.add_argument("month", type=int)
 
+    command = add(commands.export, _lake, _output)
+    command.add_argument("folder", help="a new folder for the CSV files")
+
     tomorrow = date.today() + timedelta(days=1)
     command = add(commands.report, _lake, _output)
     command.add_argument("report", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
@@ -123,6 +141,13 @@ def _add_queries(add: AddCommand) -> None:
     command.add_argument("stream", choices=STREAMS, metavar="NAME", help=", ".join(STREAMS))
     command.add_argument("inboxes", nargs="+", metavar="FOLDER", help="one for each input table")
     command.add_argument("--into", required=True, help="the folder of the live table")
+    for name, (kind, meaning) in STREAM_OPTIONS.items():
+        command.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
+
+    command = add(commands.reconcile_matches, _output)
+    command.add_argument("uploads", help="the stream's folder of uploads")
+    command.add_argument("runs", help="the stream's folder of load runs")
+    command.add_argument("--into", required=True, help="the folder of the live table")
 
     command = add(commands.run, _tables, _output)
     command.add_argument("plan", choices=PLANS, metavar="NAME", help=", ".join(PLANS))

@@ -75,6 +75,23 @@ def test_a_stream_follows_one_folder_per_input(spark, tmp_path):
     assert_same_rows(spark.read.parquet(live).select("lines", "revenue"), [(2, 20.0)])
     with pytest.raises(SystemExit, match="uploads, load_runs"):
         cli.main(["stream", "upload_run_match", *options])
+    with pytest.raises(SystemExit, match="no option --max-disorder"):
+        cli.main(["stream", "daily_revenue", *options, "--max-disorder", "1 day"])
+
+
+def test_announced_files_are_loaded_listed_and_exported(spark, lake, tmp_path, capsys):
+    write_file(tmp_path / "store/landing/a.csv", "Order_ID,Order_Date", "A,2025-05-07")
+    inbox, root = str(tmp_path / "inbox"), ["--root", lake.root]
+    messages(spark, payload(record("a.csv"), record("gone.csv"))).write.parquet(inbox)
+    commands = {
+        ("listen", inbox, "--store", str(tmp_path / "store"), "--checkpoint", str(tmp_path / "progress")): "missing",
+        ("files",): "loaded",
+        ("migrate",): "recovered_lines",
+        ("export", str(tmp_path / "export")): "2025-05",
+    }
+    for command, shown in commands.items():
+        cli.main([*command, *root])
+        assert shown in capsys.readouterr().out
 
 
 def test_dispatch_shows_the_replies(spark, tmp_path, capsys):
