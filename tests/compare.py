@@ -56,7 +56,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """A result has the column names, types and rows of a DuckDB query."""
     expected = run_sql(sql, data_dir)
     assert result.dtypes == [(n, SPARK_TYPES.get(str(t), t)) for n, t in zip(expected.columns, expected.types)]
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "The tables hold no case for this query"
+    assert_same_rows(result, rows)
 
 
 def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:

@@ -23,6 +23,9 @@ from tests.compare import assert_matches_sql
 PLANS_WITH_SQL = {
     loading.load_sales: loading_sql.LOAD_SALES,
     loading.ingest_on_arrival: loading_sql.INGEST_ON_ARRIVAL,
+    loading.ingest_on_notification: loading_sql.INGEST_ON_NOTIFICATION,
+    loading.quarantine_notifications: loading_sql.QUARANTINE_NOTIFICATIONS,
+    maintenance.export_sales_csv: maintenance_sql.EXPORT_SALES_CSV,
     loading.load_notified_uploads: loading_sql.LOAD_NOTIFIED_UPLOADS,
     loading.resume_unloaded_uploads: loading_sql.RESUME_UNLOADED_UPLOADS,
     loading.append_sales: loading_sql.APPEND_SALES,
@@ -124,10 +127,14 @@ PLANS_WITH_SQL = {
     steps.summarize_notifications: loading_sql.NOTIFICATION_REPLIES,
 }
 
+# The smallest tables hold no case for these, and a comparison of no rows would prove nothing.
+NEED_LARGER_TABLES = {loading.clean_semicolon_files, audits.sender_silences}
+
 
 @pytest.mark.parametrize("plan", PLANS_WITH_SQL, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), PLANS_WITH_SQL[plan], data_dir)
+def test_plan_matches_its_sql(spark, data_root, data_dir, plan):
+    tables = str(data_root / "sf0.1") if plan in NEED_LARGER_TABLES else data_dir
+    assert_matches_sql(plan(spark, tables), PLANS_WITH_SQL[plan], tables)
 
 
 def test_compacted_history_has_the_same_totals_in_one_file_per_month(spark, data_dir):
