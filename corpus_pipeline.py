@@ -39,7 +39,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Repeated rows are such a group, and so are all texts without words."""
+    """Keep one row of each group of near duplicates. Repeated rows form a group, and so do all texts without words."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 

@@ -68,7 +68,9 @@ class _BloomFilter:
         return passed
 
 
-def _cut(batch: pa.RecordBatch, rules: MatchRules, sizes: Sequence[int], known: _BloomFilter | None) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batch: pa.RecordBatch, rules: MatchRules, sizes: Sequence[int], known: _BloomFilter | None
+) -> Iterator[pa.RecordBatch]:
     read = Words.read(batch["text"].to_pylist())
     for verbatim, words in ((True, read.verbatim()), (False, read.template(rules.lexicon))):
         edges = np.searchsorted(words.text, np.arange(len(batch) + 1))

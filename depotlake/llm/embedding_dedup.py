@@ -128,7 +128,8 @@ def _tile_pairs(tiled: DataFrame, threshold: float) -> DataFrame:
     extents = store(tiled.groupBy("tile").agg(F.min("lead").alias("low"), F.max("lead").alias("high")))
     limits = extents.select(F.col("tile").alias("left"), (F.col("high") + reach).alias("lead"))
     starts = extents.select(F.col("low").alias("lead"), F.col("tile").alias("farthest"))
-    pairs = as_of_join(limits, starts, [], "lead").select("left", F.explode(F.sequence("left", "farthest")).alias("right"))
+    partners = F.explode(F.sequence("left", "farthest")).alias("right")
+    pairs = as_of_join(limits, starts, [], "lead").select("left", partners)
     return pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
 
 
@@ -164,16 +165,18 @@ def similar_vector_groups(vectors: DataFrame, threshold: float = 0.9, tile_size:
         raise ValueError("threshold must be from -1 to 1, and tile_size positive")
     embedding = F.col("embedding")
     rows = vectors.select("vec_id", "embedding", F.coalesce(_has_direction(embedding), F.lit(False)).alias("usable"))
-    distinct = rows.where("usable").groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    copies = F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    distinct = rows.where("usable").groupBy("embedding").agg(*copies)
     distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     widths = distinct.groupBy(F.size(embedding)).count().where(F.col("count") > 1).collect()
-    found = [_compare_all(distinct.where(F.size(embedding) == width), width, threshold, tile_size) for width, _ in widths]
+    found = [_compare_all(distinct.where(F.size(embedding) == size), size, threshold, tile_size) for size, _ in widths]
     findings = store(reduce(DataFrame.union, found, no_rows(vectors.sparkSession, _FINDINGS)))
 
     counts = findings.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(findings.select("node", "linked_to"))
-    nodes = distinct.join(counts, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes = distinct.join(counts, "node", "left").join(roots, "node", "left")
+    nodes = nodes.withColumn("root", F.coalesce("root", "node"))
     named = lookup(nodes, nodes.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     linked = rows.where("usable").join(named, "embedding").select("vec_id", n_links, F.col("component_id").cast("long"))

@@ -96,7 +96,8 @@ def _split_crowded(
     in_crowd = F.isnotnull("count")
     moved = F.col("probe").bitwiseXOR(F.col("flips"))
     balls = F.array(*[_ball(bits, max_distance) for bits in outside])
-    affordable = F.filter(balls[F.col("segment")], lambda more: F.bit_count(more) + F.bit_count("flips") <= max_distance)
+    remaining = max_distance - F.bit_count("flips")
+    affordable = F.filter(balls[F.col("segment")], lambda more: F.bit_count(more) <= remaining)
     wanted = F.when(in_crowd, F.transform(affordable, lambda more: moved.bitwiseXOR(more))).otherwise(F.lit([0]))
     table = table.withColumn("whole", F.when(in_crowd, F.col("fingerprint")).otherwise(0))
     return table.drop("count"), probes.withColumn("whole", F.explode(wanted)).drop("count")

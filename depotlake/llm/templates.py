@@ -119,7 +119,9 @@ class Lexicon(NamedTuple):
     kinds: np.ndarray
 
     @classmethod
-    def of(cls, numbers: str = NUMBER_WORDS, units: str = UNIT_WORDS, function_words: str = FUNCTION_WORDS) -> "Lexicon":
+    def of(
+        cls, numbers: str = NUMBER_WORDS, units: str = UNIT_WORDS, function_words: str = FUNCTION_WORDS
+    ) -> "Lexicon":
         """Each argument lists words, separated by white space."""
         words = Words.read([numbers, units, function_words])
         order = np.argsort(words.value, kind="stable")

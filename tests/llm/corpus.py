@@ -30,7 +30,8 @@ def prose(random_source: random.Random, words: int, syllables: str = "ta re on m
 def junk(random_source: random.Random, words: int) -> str:
     """Prose that is spoilt on purpose: shouted, strewn with symbols, made into a menu, or stuck on one word."""
     plain = prose(random_source, words).split()
-    return random_source.choice(["!! ".join(plain).upper(), "### ".join(plain), " | ".join(plain), f"{plain[0]} " * words])
+    spoilt = ["!! ".join(plain).upper(), "### ".join(plain), " | ".join(plain), f"{plain[0]} " * words]
+    return random_source.choice(spoilt)
 
 
 def odd_rows(first_id: int = 1000) -> list[tuple]:

@@ -25,7 +25,8 @@ def model(spark):
 
 
 def guesses(spark, model, rows: list[tuple]) -> list[tuple]:
-    return [(text, lang, *guess) for text, lang, guess in documents(spark, rows, LABELLED).select("text", "lang", identify_language(model)).collect()]
+    guessed = documents(spark, rows, LABELLED).select("text", "lang", identify_language(model))
+    return [(text, lang, *guess) for text, lang, guess in guessed.collect()]
 
 
 def test_the_l1_penalty_zeroes_useless_weights_and_l2_shrinks_the_rest():

@@ -55,7 +55,8 @@ def test_the_sampler_visits_seatings_as_often_as_the_exact_posterior_says():
 @pytest.mark.parametrize("pull", [0.01, 3, 100, 5000])
 def test_popular_dishes_are_seated_like_those_just_below_the_exact_limit(pull):
     level, source = PitmanYor(0.75, 1), np.random.default_rng(1)
-    exact, popular = (level.draw_tables(np.full(3000, EXACT_CUSTOMERS + n), np.full(3000, pull), source) for n in (0, 1))
+    sizes = EXACT_CUSTOMERS, EXACT_CUSTOMERS + 1
+    exact, popular = (level.draw_tables(np.full(3000, size), np.full(3000, pull), source) for size in sizes)
     assert popular.mean() == pytest.approx(exact.mean(), rel=0.03)
     assert popular.std() == pytest.approx(exact.std(), rel=0.25, abs=0.05)
     assert 1 <= level.draw_tables(np.array([10**12]), np.array([pull]), source)[0] < 10**5
@@ -139,7 +140,8 @@ def test_counts_and_the_baseline_are_exact_for_odd_rows(spark):
         return sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in tokens(text))
 
     expected = [(n, len(tokens(t)), sum(w in counts for w in tokens(t)), total, round(baseline(t), 4)) for n, t in rows]
-    assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in found) == Counter(expected)
+    measured = [(row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 4)) for row in found]
+    assert Counter(measured) == Counter(expected)
     assert all(-math.inf < row.score < 0 for row in found)
 
 

@@ -59,7 +59,8 @@ def test_runs_are_reported_and_odd_rows_come_back(spark):
     shortened = delete_repeated_runs(documents(spark, rows + odd_rows()))
 
     assert shortened.columns == ["doc_id", "text", *CLASHING_NAMES, "notes", "deleted_lines", "deleted_runs"]
-    found = [(r.doc_id, r.text, r.deleted_lines, list(map(tuple, r.deleted_runs)), r["a.b"]) for r in shortened.collect()]
+    found = shortened.select("doc_id", "text", "deleted_lines", "deleted_runs", "`a.b`").collect()
+    found = [(*row[:3], list(map(tuple, row.deleted_runs)), row[4]) for row in found]
     changed = [(2, "Yes.\nOwn line.\nOwn too.", 3, [(2, 3), (5, 5)], "mine"), (3, "", 1, [(0, 0)], "mine")]
     assert_same_rows(found, changed + [(*row, 0, [], "mine") for row in [rows[0], *odd_rows()]])
 

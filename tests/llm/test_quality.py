@@ -55,7 +55,7 @@ def test_held_out_accuracy(spark, model):
 
 def test_lines_are_labelled_and_weighted_by_their_length(spark, model):
     source = random.Random(4)
-    lines = [prose(source, 50), prose(source, 50), junk(source, 40), junk(source, 40), prose(source, 60), prose(source, 9)]
+    lines = [write(source, 50) for write in (prose, prose, junk, junk, prose)] + [prose(source, 9)]
     (judged,) = documents(spark, [(1, "\n".join(lines))]).select(quality(model)).first()
     assert [round(score) for score in judged.line_scores] == [1, 1, 0, 0, 1, 1]
     assert judged.score == pytest.approx(np.average(judged.line_scores, weights=[len(line) + 1 for line in lines]))

@@ -67,7 +67,8 @@ def test_quality_scores(spark, data_dir, texts):
     found = queries.quality_scores(spark, data_dir).collect()
     assert_same_rows([(row.doc_id, row.held_out) for row in found], [(n, fold(n, 5) == 0) for n in texts])
     assert all(row.predicted == (row.score >= 0.3) for row in found)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]) > 0.9
+    hits = [row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]
+    assert np.mean(hits) > 0.9
 
 
 def test_language_model_scores(spark, data_dir, texts):

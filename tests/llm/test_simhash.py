@@ -62,7 +62,8 @@ def test_a_crowded_bucket_is_probed_without_losing_a_pair(spark):
 def assert_close_pairs(spark, prints: set[int], distance: int, **options) -> None:
     table = small_table(spark, [(signed(bits),) for bits in prints], "fingerprint long")
     found = {frozenset(pair) for pair in close_fingerprints(table, distance, **options).collect()}
-    close = {frozenset(map(signed, pair)) for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance}
+    pairs = [(one, other) for one, other in combinations(prints, 2) if (one ^ other).bit_count() <= distance]
+    close = {frozenset(map(signed, pair)) for pair in pairs}
     assert found == close and bool(close) == (distance > 0)
 
 
