@@ -48,17 +48,21 @@ MODIFIERS = frozenset("category has no tag with without".split())
 MINOR_SHARE = 0.2
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Line(NamedTuple):
-    """``length`` leaves out links. ``article`` is the number of the ``<article>`` that holds the line, or 0."""
+    """``length`` leaves out links. ``article`` is the number of the ``<article>`` that holds the line, or 0.
+
+    A ``certain`` line, such as the page's title, makes a surge however short it is.
+    """
 
     text: str = ""
     length: int = 0
     article: int = 0
     in_main: bool = False
-    is_title: bool = False
+    certain: bool = False
 
 
 @dataclass(slots=True)
@@ -143,6 +147,9 @@ class _MarkupStripper(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # Browsers drop a tag or comment that never ends. The base class would rescan it in quadratic time.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
 
@@ -155,17 +162,32 @@ class _MarkupStripper(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _declared_content(lines: list[Line]) -> list[Line]:
-    """The lines in the page's own ``<article>`` or ``<main>``, without mere teasers of other articles."""
+def _declared_content(lines: list[Line]) -> list[bool]:
+    """Which lines stand in the page's own ``<article>``, or else in its ``<main>``. Teasers of others do not."""
     sizes = Counter()
     for line in lines:
         sizes[line.article] += line.length
     articles = {article for article, size in sizes.items() if article and size}
     if len(articles) > 1:
-        titled = {line.article for line in lines if line.is_title} & articles
+        titled = {line.article for line in lines if line.certain} & articles
         least = MINOR_SHARE * max(sizes.values())
         articles = titled or {article for article in articles if sizes[article] >= least}
-    return [line for line in lines if line.article in articles] or [line for line in lines if line.in_main]
+    return [line.article in articles if articles else line.in_main for line in lines]
+
+
+def _lines_with_blanks(page: _MarkupStripper, window: int) -> list[Line]:
+    """The page's lines, with a window of blank ones at each gap in its layout.
+
+    If the page declares its content, the prose in that is marked ``certain`` and all other lines become blank.
+    """
+    declared, lines = _declared_content(page.lines), []
+    declares_any = any(declared)
+    for number, (line, inside) in enumerate(zip(page.lines, declared)):
+        lines += [Line()] * (window if number in page.gaps else 0)
+        if declares_any:
+            line = line._replace(certain=line.length > 0) if inside else Line()
+        lines.append(line)
+    return lines
 
 
 def dense_spans(lengths: np.ndarray, window: int, surge: int) -> list[slice]:
@@ -186,18 +208,12 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     page = _MarkupStripper()
     page.feed(html)
     page.close()
-    if lines := _declared_content(page.lines):
-        # Here the layout causes no dives, only lists of links do, and all prose between them counts.
-        spans = dense_spans(np.array([1, *(line.length for line in lines), 1]), window, 1)
-        lines = [Line(), *lines]
-    else:
-        for number, line in enumerate(page.lines):
-            lines += [Line()] * (window if number in page.gaps else 0) + [line]
-        lengths = np.array([max(line.length, surge * line.is_title) for line in lines])
-        spans = dense_spans(lengths, window, surge)
-        least = MINOR_SHARE * max((lengths[span].sum() for span in spans), default=0)
-        spans = [span for span in spans if lengths[span].sum() >= least or any(line.is_title for line in lines[span])]
-    return " ".join(line.text for span in spans for line in lines[span] if line.text)
+    lines = _lines_with_blanks(page, window)
+    lengths = np.array([max(line.length, surge * line.certain) for line in lines])
+    spans = dense_spans(lengths, window, surge)
+    least = MINOR_SHARE * max((lengths[span].sum() for span in spans), default=0)
+    kept = [span for span in spans if lengths[span].sum() >= least or any(line.certain for line in lines[span])]
+    return " ".join(line.text for span in kept for line in lines[span] if line.text)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -205,7 +221,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
     The whole ``html`` is read, however long or badly formed. Character references are decoded, and blocks
     are joined in page order with single spaces throughout. ``window`` is the number of lines per sum, and
-    ``surge`` the characters that a sum must reach where the page does not declare its content itself.
+    ``surge`` the characters that a sum must reach. Prose in the page's ``<article>`` or ``<main>`` always does.
 
     Null or empty HTML gives an empty text. Every row is kept, repeated ones too, with its other columns and
     their nulls; a column ``text`` is replaced. No rows give no rows. Nothing is shuffled.

@@ -52,6 +52,8 @@ def test_a_page_without_hints_is_cut_by_its_distribution_alone():
         ("<p>1 < 2<![odd]></p></div></b>", "1 < 2"),
         (MENU, ""),
         ("<script>never closed", ""),
+        pytest.param("Start" + "<!--x>" * 200_000, "Start", id="endless comment"),
+        pytest.param("Start" + "<a b" * 200_000, "Start", id="endless tag"),
     ],
 )
 def test_small_pages(html, text):
