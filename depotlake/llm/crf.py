@@ -58,18 +58,21 @@ class ChainCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def _forward_backward(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        evidence = (features @ self.weights.astype(features.dtype)).astype(float)
+    def evidence(self, features: np.ndarray) -> np.ndarray:
+        return (features @ self.weights.astype(features.dtype)).astype(float)
+
+    def _forward_backward(self, evidence: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         backward = _messages(evidence[::-1], lengths[::-1], self.transitions.T)[::-1]
-        return _messages(evidence, lengths, self.transitions), evidence, backward
+        return _messages(evidence, lengths, self.transitions), backward
 
-    def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each position's probability of label 1, given its whole chain."""
-        return _probability(sum(self._forward_backward(features, lengths)))
+    def marginals(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each position's probability of label 1, given the evidence of its whole chain."""
+        return _probability(evidence + sum(self._forward_backward(evidence, lengths)))
 
     def loss(self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """The negative log likelihood of the labels, and its gradient in the weights and then the transitions."""
-        forward, evidence, backward = self._forward_backward(features, lengths)
+        evidence = self.evidence(features)
+        forward, backward = self._forward_backward(evidence, lengths)
         so_far, from_here = forward + evidence, evidence + backward
         last = lengths.cumsum() - 1
         inner = np.delete(np.arange(len(labels)), last)

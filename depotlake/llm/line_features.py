@@ -1,6 +1,7 @@
 """What a line looks like, in measures that do not depend on its language."""
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ MEASURES = len(_CLASSES) + 9
 _KNOTS = np.array([0, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 1], np.float32)
 _SHORT_WORD_BYTES = 3
 
+LINES_PER_BLOCK = 4096
+
 
 def _character_class(character: str) -> int:
     category = unicodedata.category(character)
@@ -79,17 +82,20 @@ def measure_lines(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.stack(measures, axis=1, dtype=np.float32), chars, lengths
 
 
-def line_features(measures: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def line_features(measures: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     """Each line's own measures, those of the lines before and after it, and whether it is its text's first or last.
 
     Shares say little in a line of few words, so all but the plain measures are weighted by their line's length.
+    The rows come in blocks, as they are ten times as wide as the measures.
     """
-    trust = measures[:, :1]
-    ramps = np.clip((measures[:, :, None] - _KNOTS[:-1]) / np.diff(_KNOTS), 0, 1)
-    ramps = (ramps.reshape(len(measures), MEASURES * (len(_KNOTS) - 1)) - np.float32(0.5)) * trust
     is_first, is_last = np.zeros((2, len(measures), 1), np.float32)
     edges = offsets(lengths)
     is_first[edges[:-1]], is_last[edges[1:] - 1] = 1, 1
-    before = np.roll(measures * trust, 1, axis=0) * (1 - is_first)
-    after = np.roll(measures * trust, -1, axis=0) * (1 - is_last)
-    return np.hstack([np.ones_like(trust), is_first, is_last, measures, ramps, before, after])
+    trust = measures[:, :1]
+    for lines in np.split(np.arange(len(measures)), range(LINES_PER_BLOCK, len(measures), LINES_PER_BLOCK)):
+        own, previous, following = measures[lines], lines - 1, (lines + 1) % len(measures)
+        ramps = np.clip((own[:, :, None] - _KNOTS[:-1]) / np.diff(_KNOTS), 0, 1) - np.float32(0.5)
+        ramps = ramps.reshape(len(lines), MEASURES * (len(_KNOTS) - 1)) * trust[lines]
+        before = measures[previous] * trust[previous] * (1 - is_first[lines])
+        after = measures[following] * trust[following] * (1 - is_last[lines])
+        yield np.hstack([np.ones_like(trust[lines]), is_first[lines], is_last[lines], own, ramps, before, after])

@@ -48,12 +48,14 @@ def fit_quality_model(labelled: DataFrame, label: str = "quality", max_examples:
     lines = list_lengths(measures) // MEASURES
     labels = np.repeat(sample["good"].to_numpy(), lines).astype(int)
     chains = np.add.reduceat(lines, np.arange(0, len(lines), 2))
-    return ChainCrf.fit(line_features(measures.flatten().to_numpy().reshape(-1, MEASURES), chains), chains, labels)
+    features = np.vstack(list(line_features(measures.flatten().to_numpy().reshape(-1, MEASURES), chains)))
+    return ChainCrf.fit(features, chains, labels)
 
 
 def _judge(texts: pa.StringArray, model: ChainCrf) -> pa.StructArray:
     measures, chars, lengths = measure_lines(texts)
-    good = model.marginals(line_features(measures, lengths), lengths)
+    evidence = np.concatenate([model.evidence(block) for block in line_features(measures, lengths)])
+    good = model.marginals(evidence, lengths)
     text, weights = owners(lengths), chars + 1
     scores = np.minimum(np.bincount(text, good * weights) / np.bincount(text, weights), 1)
     return pa.StructArray.from_arrays([scores, as_lists(good.astype(np.float32), lengths)], ["score", "line_scores"])

@@ -41,7 +41,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
 
     labellings = np.array(list(product([0, 1], repeat=9)))
     weights = np.array([weight(labelling) for labelling in labellings])
-    assert crf(parameters).marginals(features, lengths) == pytest.approx(weights @ labellings / weights.sum())
+    evidence = crf(parameters).evidence(features)
+    assert crf(parameters).marginals(evidence, lengths) == pytest.approx(weights @ labellings / weights.sum())
     loss, gradient = crf(parameters).loss(features, lengths, labels)
     assert loss == pytest.approx(-np.log(weight(labels) / weights.sum()))
     slopes = [(crf(parameters + 1e-6 * step).loss(features, lengths, labels)[0] - loss) / 1e-6 for step in np.eye(6)]
