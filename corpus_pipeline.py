@@ -5,15 +5,17 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 and extra columns included, and every stage turns no rows into no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlake.llm.byte_bpe import Vocabulary, encode
+from depotlake import build_session
 from depotlake.llm.decontamination import drop_contaminated
 from depotlake.llm.documents import store
 from depotlake.llm.line_dedup import delete_repeated_runs
 from depotlake.llm.quality import quality
-from depotlake.llm.queries import MIN_QUALITY, VOCABULARY_FILE, quality_model, read_table
+from depotlake.llm.queries import MIN_QUALITY, quality_model, read_table, round_trip
 from depotlake.llm.simhash import drop_near_duplicates
 
 
@@ -49,8 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``. A null or empty text has no tokens."""
-    return encode(docs, Vocabulary.load(VOCABULARY_FILE)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's ``doc_id`` and token ``ids``, with digests of them and of their decoding. A null text has none."""
+    return round_trip(docs)
 
 
 STAGES = [
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)

@@ -109,17 +109,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", fold(10).eqNullSafe(0).alias("held_out"), *measures)
 
 
-def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode each document, and give the number of its tokens and digests of both results."""
+def round_trip(docs: DataFrame) -> DataFrame:
+    """Encode and decode each document: its ``ids``, their number, and the SHA-256 of them and of their bytes."""
     vocabulary = Vocabulary.load(VOCABULARY_FILE)
 
     @F.arrow_udf("string")
     def ids_digest(lists: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
-    return encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    return encode(docs, vocabulary).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": ids_digest("ids"),
+            "decoded_sha256": F.sha2(decode(F.col("ids"), vocabulary), 256),
+        }
     )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of each document's tokens, with digests of them and of what they decode to."""
+    return round_trip(read_table(spark, data_dir, "documents")).drop("ids")
