@@ -26,11 +26,11 @@ def summary_table(lake: SalesLake) -> PartitionedTable:
     return PartitionedTable(lake.spark, lake.side_folder(SUMMARY_FOLDER), SUMMARY_SCHEMA, PARTITION_KEYS)
 
 
-def _fingerprints(lake: SalesLake) -> dict[Partition, str]:
+def _fingerprints(lake: SalesLake, months: Collection[Partition] | None = None) -> dict[Partition, str]:
     """A hash of each month's file names. Files are never altered, so it changes whenever the rows do."""
     return {
         month: hashlib.sha256("/".join(map(posixpath.basename, files)).encode()).hexdigest()
-        for month, files in lake.files().items()
+        for month, files in lake.files(months).items()
         if month != KEYLESS
     }
 
@@ -54,7 +54,7 @@ def refresh_monthly_summary(lake: SalesLake, months: Collection[Partition] | Non
     months = stale_months(lake) if months is None else set(months)
     if not months:
         return summary
-    fingerprints = [(*month, fingerprint) for month, fingerprint in _fingerprints(lake).items()]
+    fingerprints = [(*month, fingerprint) for month, fingerprint in _fingerprints(lake, months).items()]
     figures = (
         lake.read_keyed()
         .where(lake.within(months))
@@ -62,6 +62,5 @@ def refresh_monthly_summary(lake: SalesLake, months: Collection[Partition] | Non
         .agg(F.count("*").alias("lines"), F.count_distinct("customer_id").alias("customers"), revenue())
         .join(small_table(lake.spark, fingerprints, "year int, month int, fingerprint string"), list(PARTITION_KEYS))
     )
-    stored = summary.files()
-    summary.rewrite([file for month in months for file in stored.get(month, [])], figures)
+    summary.rewrite([file for files in summary.files(months).values() for file in files], figures)
     return summary

@@ -1,13 +1,17 @@
 """Running totals, previous values and as-of joins over groups that may be too large for one task."""
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlake.operators.joins import lookup
+from depotlake.operators.joins import lookup, lookup_table
 from depotlake.sources.workspace import materialize
 
+# The most rows of one group that a single task scans.
+MAX_WINDOW_ROWS = 100_000
+
 _BLOCK = "_block"
 _CARRY = "_carry"
 _EVERYTHING = "_everything"
@@ -33,6 +37,51 @@ def _carries(
     return summaries.select(_BLOCK, *keys, F.when(spans_blocks, carry).alias(_CARRY)).dropna(subset=_CARRY)
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """The columns that ``scan_in_order`` adds, and its two ways of computing them."""
+
+    order: Sequence[str]
+    running: Mapping[str, str]
+    totals: Mapping[str, str]
+    previous: Mapping[str, str]
+
+    def _within(self, keys: Sequence[str]) -> dict[str, Column]:
+        group = Window.partitionBy(*keys).orderBy(*self.order)
+        before_row, up_to_row, whole = (
+            group.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)
+        )
+        return {
+            **{name: F.zeroifnull(F.sum(column).over(up_to_row)) for name, column in self.running.items()},
+            **{name: F.sum(column).over(whole) for name, column in self.totals.items()},
+            **{name: F.last(column, True).over(before_row) for name, column in self.previous.items()},
+        }
+
+    def by_window(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.withColumns(self._within(keys))
+
+    def by_blocks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Range-partition the rows into blocks of similar size, and scan each block on its own.
+
+        A group that reaches into other blocks then gets their summary carried in. Only a block's first
+        and last group can do that, so the carry has at most two rows per block and is safe to broadcast.
+        """
+        blocks = materialize(rows.repartitionByRange(*keys, *self.order).withColumn(_BLOCK, F.spark_partition_id()))
+        summed = {*self.running.values(), *self.totals.values()}
+        carries = _carries(blocks, keys, self.order, summed, {*self.previous.values()})
+        added, carry = self._within([_BLOCK, *keys]), F.col(_CARRY)
+        for name, column in self.running.items():
+            added[name] += F.zeroifnull(carry[f"before_{column}"])
+        for name, column in self.totals.items():
+            added[name] = F.coalesce(carry[f"total_{column}"], added[name])
+        for name, column in self.previous.items():
+            added[name] = F.coalesce(added[name], carry[f"last_{column}"])
+        # Hashing the block numbers would put several blocks in some tasks and none in others.
+        one_per_task = blocks.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BLOCK)
+        joined = lookup(one_per_task, F.broadcast(carries), [_BLOCK, *keys], "left")
+        return joined.withColumns(added).drop(_BLOCK, _CARRY)
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -41,41 +90,24 @@ def scan_in_order(
     totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add what a window over ``keys`` in ascending ``order`` would, without sorting a group in one task.
+    """Add what a window over ``keys`` in ascending ``order`` would, without sorting a large group in one task.
 
     Each mapping leads from a new column to the column that it is made from: ``running`` sums it up to
     and including the row, ``totals`` over the whole group, and ``previous`` takes its last non-null
     value before the row. ``keys`` and ``order`` together must identify a row.
 
-    The rows are range-partitioned into blocks of similar size and each block is scanned on its own.
-    A group that reaches into other blocks then gets their summary carried in. Only a block's first
-    and last group can do that, so the carry has at most two rows per block and is safe to broadcast.
+    The groups are measured first. Ordinary ones take one plain window, and only hot ones are cut into blocks.
     """
-    running = running or {}
-    totals = totals or {}
-    previous = previous or {}
+    scan = _Scan(order, running or {}, totals or {}, previous or {})
     if not keys:
-        rows = rows.withColumn(_EVERYTHING, F.lit(True))
-        keys = [_EVERYTHING]
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    carries = _carries(blocks, keys, order, {*running.values(), *totals.values()}, {*previous.values()})
-
-    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
-    carry = F.col(_CARRY)
-    before_row, up_to_row, whole = (
-        in_block.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)
-    )
-    added = {}
-    for name, column in running.items():
-        added[name] = F.zeroifnull(F.sum(column).over(up_to_row)) + F.zeroifnull(carry[f"before_{column}"])
-    for name, column in totals.items():
-        added[name] = F.coalesce(carry[f"total_{column}"], F.sum(column).over(whole))
-    for name, column in previous.items():
-        added[name] = F.coalesce(F.last(column, True).over(before_row), carry[f"last_{column}"])
-    # Hashing the block numbers would put several blocks in some tasks and none in others.
-    one_per_task = blocks.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BLOCK)
-    joined = lookup(one_per_task, F.broadcast(carries), [_BLOCK, *keys], "left")
-    return joined.withColumns(added).drop(_BLOCK, _EVERYTHING, _CARRY)
+        return scan.by_blocks(rows.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]).drop(_EVERYTHING)
+    rows = materialize(rows)
+    hot = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > MAX_WINDOW_ROWS).drop("_rows")
+    if hot.isEmpty():
+        return scan.by_window(rows, keys)
+    hot = lookup_table(hot)
+    ordinary = scan.by_window(lookup(rows, hot, keys, "left_anti"), keys)
+    return ordinary.unionByName(scan.by_blocks(lookup(rows, hot, keys, "left_semi"), keys))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -108,11 +108,15 @@ class PartitionedTable:
         name = F.when(has_keys(self.keys), F.concat_ws("/", *self.keys)).otherwise("")
         return name.isin(["/".join(map(str, partition)) for partition in partitions])
 
-    def files(self) -> dict[Partition, list[str]]:
-        """The data files of every partition that has any."""
-        keyed = storage.find(self.spark, self.path, "".join(f"{key}=*/" for key in self.keys) + "[!_.]*")
+    def files(self, partitions: Collection[Partition] | None = None) -> dict[Partition, list[str]]:
+        """The data files of those ``partitions``, or else of all, that have any."""
+        if partitions is None:
+            listed = storage.find(self.spark, self.path, "".join(f"{key}=*/" for key in self.keys) + "[!_.]*")
+            listed += storage.find(self.spark, self.keyless_path, "[!_.]*")
+        else:
+            listed = [file for one in partitions for file in storage.find(self.spark, self.folder(one), "[!_.]*")]
         found = {}
-        for file in keyed + storage.find(self.spark, self.keyless_path, "[!_.]*"):
+        for file in listed:
             found.setdefault(self._partition_of(file), []).append(file)
         return found
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from depotlake.operators import joins
+from depotlake.operators import joins, ordered
 from depotlake.operators.components import connected_components
 from depotlake.operators.ordered import as_of_join, number_rows, scan_in_order
 from depotlake.operators.quantiles import interpolated_percentile, lower_percentile, rank_values
@@ -19,6 +19,12 @@ from tests.compare import assert_same_rows, physical_plan
 from tests.rows import at, table
 
 
+@pytest.fixture(autouse=True)
+def small_windows(monkeypatch):
+    """Makes the larger groups of these tests count as hot, so that both ways of scanning are compared."""
+    monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 40)
+
+
 @pytest.fixture
 def skewed_rows() -> list[tuple]:
     draw = random.Random(4)
