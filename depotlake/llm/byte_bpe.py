@@ -115,7 +115,7 @@ def encode(
     words = there.carry(handle_each(about(blocks.parcels, "words"), send_words))
     ids = back.carry(handle_each(words, encode_distinct))
     schema = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("ids", ArrayType(IntegerType()))
-    return handle_each(ids, _reassemble, schema, residents=blocks.parcels.where(F.col("topic") != "words"))
+    return handle_each(ids, _reassemble, schema, residents=about(blocks.parcels, "documents", "positions"))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:

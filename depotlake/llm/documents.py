@@ -35,10 +35,10 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def store(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def store(rows: DataFrame, parent: str | None = None, compression: str = "zstd", **options: str) -> DataFrame:
     """Compute rows now and keep them as a table in the shared folder, where a lost executor cannot take them."""
     spark = rows.sparkSession
     path = new_folder(spark, "corpus", parent)
     with shuffles_released(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path, compression=compression)
     return read_folder(spark, path, rows.schema)

@@ -7,9 +7,12 @@ Gibbs sweeps seat the context restaurants and the parent in turn, and prediction
 No table is ever collected or broadcast. A *dish*, a word in one context, lives in the shard of that pair's
 hash, so the restaurant of a very frequent word is spread over all shards. A restaurant's totals and the
 parent's seating live in the shard of the word's hash. Words and pairs are told apart by 64-bit hashes.
+
+The words are numbered first, as small numbers take a third of the space of hashes in every later shuffle.
+Each shard remembers which blocks of documents asked for its words or dishes, and answers them at the end.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,14 +25,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotlake.llm.batches import as_lists, hash_strings, nonempty_words, offsets, scramble
-from depotlake.llm.documents import store, text_or_empty
-from depotlake.llm.parcels import Blocks, Mail, Route, about, columns, handle_each, parcel, questions, store_blocks
+from depotlake.llm.documents import text_or_empty
+from depotlake.llm.parcels import (
+    Mail,
+    Route,
+    about,
+    columns,
+    handle_each,
+    parcel,
+    questions,
+    store_blocks,
+    store_parcels,
+)
 from depotlake.llm.seating import PitmanYor
 from depotlake.sources.workspace import scratch_folder
 
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
+_SLOTS = 2**31
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 Parcels = Iterator[pa.RecordBatch]
 
@@ -43,53 +57,66 @@ def _tokens(texts: pa.StringArray) -> pa.ListArray:
     """The hashes of each text's words, and then of the empty word as its end."""
     words, indices, text_of = nonempty_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
     lengths = np.bincount(text_of, minlength=len(texts))
-    return as_lists(np.insert(hash_strings(words)[indices], lengths.cumsum(), hash_strings(pa.array([""]))), lengths + 1)
+    end = hash_strings(pa.array([""]))
+    return as_lists(np.insert(hash_strings(words)[indices], lengths.cumsum(), end), lengths + 1)
+
+
+def _pairs_by_position(block: Mail) -> np.ndarray:
+    """The slots of each token's context and of the token itself, in one number."""
+    slots = block["positions"]["slot"].to_numpy().astype(np.int64)
+    # A text's first word follows the end of some text, so the end is also the context of a start.
+    return np.roll(slots, 1) * _SLOTS + slots
 
 
 def _pair_hash(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return scramble(scramble(contexts) + words)
+    return scramble(scramble(contexts.view(np.uint64)) + words.view(np.uint64))
 
 
-class _BlockPairs(NamedTuple):
-    """A block's distinct pairs of word slots, with their training counts, and the pair at each position."""
+def _local_numbers(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct word ids of some dishes, and the places of their contexts and words among those."""
+    coded = pa.array(np.concatenate([contexts, words])).dictionary_encode()
+    ids, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return ids, *np.split(places[coded.indices.to_numpy()], 2)
 
-    context: np.ndarray
-    word: np.ndarray
-    customers: np.ndarray
-    at_position: np.ndarray
 
-    @classmethod
-    def of(cls, mail: Mail) -> "_BlockPairs":
-        slots = mail["positions"]["slot"].to_numpy().astype(np.int64)
-        # A text's first word follows the end of some text, so the end is also the context of a start.
-        pairs, at_position = np.unique(np.roll(slots, 1) << 32 | slots, return_inverse=True)
-        learned = np.repeat(*columns(mail["documents"], "learn", "length"))
-        return cls(pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(at_position[learned], minlength=len(pairs)), at_position)
+def _is_learned(block: Mail) -> np.ndarray:
+    return np.repeat(*columns(block["documents"], "learn", "length"))
 
 
-def _sums(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
+def _sums(groups: np.ndarray, values: np.ndarray | None, size: int = 0) -> np.ndarray:
     return np.bincount(groups, values, size).astype(np.int64)
 
 
-def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the wanted hashes are among the sorted known ones, and where those are."""
-    places = np.searchsorted(known, wanted)
-    found = np.flatnonzero(places < len(known))
-    found = found[known[places[found]] == wanted[found]]
-    return found, places[found]
+def _reported(reports: pa.Table | None, words: int) -> dict[str, np.ndarray]:
+    """What the dishes have reported for each word of a shard, in all."""
+    names = "in_restaurant", "serving"
+    return {name: _sums(*columns(reports, "place", name), words) if reports else np.zeros(words, int) for name in names}
 
 
-def _by_slot(answers: pa.Table | None, name: str, size: int) -> np.ndarray:
-    """A column of the answers that a block got, in the order of its questions. No answer means zero."""
-    values = np.zeros(size, np.int64)
+def _by_slot(answers: pa.Table | None, name: str, default: np.ndarray) -> np.ndarray:
+    """A column of the answers that a block got, in the order of its questions."""
+    values = default.copy()
     if answers is not None:
         values[answers["slot"].to_numpy()] = answers[name].to_numpy()
     return values
 
 
+class _Summary(NamedTuple):
+    """All that is known of the model outside its shards: two counts, and the parent's totals in each sample."""
+
+    tokens: int
+    words: int
+    samples: dict[int, _Totals]
+
+    @property
+    def uniform(self) -> float:
+        """All unknown words together count as one more word."""
+        return 1 / (self.words + 1)
+
+
 @dataclass(frozen=True)
 class _Franchise:
-    """What the tasks do. ``dishes`` and ``words`` lead to the two kinds of shards."""
+    """What the tasks do, in the order in which they do it. The routes lead to the shards and back to the blocks."""
 
     context: PitmanYor
     parent: PitmanYor
@@ -97,168 +124,153 @@ class _Franchise:
     words: Route
     blocks: Route
     seed: int
+    sampled_sweeps: range
+
+    def count_words(self, block: int, mail: Mail) -> Parcels:
+        hashes = mail["words"]["word"].to_numpy()
+        counts = _sums(mail["positions"]["slot"].to_numpy()[_is_learned(mail)], None, len(hashes))
+        return self.words.send("counts", self.words.shard_of(hashes), questions(block, hash=hashes, count=counts))
+
+    def number_words(self, shard: int, mail: Mail) -> Parcels:
+        """A word's id is its place in its shard, most frequent first, times the number of shards, plus its shard."""
+        hashes, counts, blocks, slots = columns(mail["counts"], "hash", "count", "block", "slot")
+        _, word = np.unique(hashes, return_inverse=True)
+        counts = _sums(word, counts)
+        order = np.argsort(-counts, kind="stable")
+        place = np.argsort(order)[word]
+        yield parcel("counts", shard, pa.table({"count": counts[order]}), [counts.sum(), np.count_nonzero(counts)])
+        yield parcel("askers", shard, pa.table({"block": blocks, "slot": slots, "place": place}))
+        yield from self.blocks.send("ids", blocks, pa.table({"slot": slots, "id": place * self.words.count + shard}))
 
     def count_pairs(self, block: int, mail: Mail) -> Parcels:
-        pairs, hashes = _BlockPairs.of(mail), mail["words"]["word"].to_numpy()
-        seen = pairs.customers > 0
-        contexts, words = hashes[pairs.context[seen]], hashes[pairs.word[seen]]
-        counts = pa.table({"context": contexts, "word": words, "customers": pairs.customers[seen]})
+        marked = np.sort(_pairs_by_position(mail) * 2 + _is_learned(mail))
+        starts = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+        ids = mail["ids"].sort_by("slot")["id"].to_numpy()
+        contexts, words = (ids[slots] for slots in np.divmod(marked[starts] >> 1, _SLOTS))
+        counts = questions(block, context=contexts, word=words, count=np.add.reduceat(marked & 1, starts))
         return self.dishes.send("pairs", self.dishes.shard_of(_pair_hash(contexts, words)), counts)
 
     def open_tables(self, shard: int, mail: Mail) -> Parcels:
-        """Give every dish its first table. Only those with several customers can get more, and are kept."""
-        contexts, words, customers = columns(mail["pairs"], "context", "word", "customers")
-        _, first, dish = np.unique(_pair_hash(contexts, words), return_index=True, return_inverse=True)
-        contexts, words, customers = contexts[first], words[first], _sums(dish, customers)
-        yield from self._report("first tables", shard, contexts, words, np.ones_like(customers), count=customers)
-        contexts, words, customers = (values[customers > 1] for values in (contexts, words, customers))
-        yield parcel("dishes", shard, pa.table({"context": contexts, "word": words, "customers": customers}))
-        yield from self._report("more tables", shard, contexts, words, np.zeros_like(customers))
+        """Give every dish its first table.
+
+        Most dishes have one customer, and so one table for good, and are known only to the block that has that
+        customer. They are neither kept nor answered for.
+        """
+        contexts, words, counts, blocks, slots = columns(mail["pairs"], "context", "word", "count", "block", "slot")
+        hashes, dish = np.unique(_pair_hash(contexts, words), return_inverse=True)
+        customers, example = _sums(dish, counts), np.empty(len(hashes), int)
+        example[dish] = np.arange(len(dish))
+        contexts, words = contexts[example], words[example]
+        yield from self._report("first tables", shard, *_local_numbers(contexts, words), np.minimum(customers, 1))
+
+        kept = (customers > 1) | (customers == 1) & (np.bincount(dish) > 1)
+        if kept.any():
+            ids, contexts, words = _local_numbers(contexts[kept], words[kept])
+            yield parcel("dishes", shard, pa.table({"context": contexts, "word": words, "customers": customers[kept]}))
+            askers = pa.table({"block": blocks, "slot": slots, "place": (kept.cumsum() - 1)[dish]})
+            yield parcel("askers", shard, askers.filter(kept[dish]))
+            yield from self._report("more tables", shard, ids, contexts, words, np.zeros(len(words)))
 
     def _report(
-        self, topic: str, shard: int, contexts: np.ndarray, words: np.ndarray, tables: np.ndarray, **more: np.ndarray
+        self, topic: str, shard: int, ids: np.ndarray, contexts: np.ndarray, words: np.ndarray, tables: np.ndarray
     ) -> Parcels:
         """Tell each word how many of these tables stand ``in_restaurant`` and how many are ``serving`` it."""
-        hashes, places = np.unique(np.concatenate([contexts, words]), return_inverse=True)
-        as_context, as_word = np.split(places, 2)
-        sums = {name: _sums(as_word, values, len(hashes)) for name, values in {"serving": tables, **more}.items()}
-        sums["in_restaurant"] = _sums(as_context, tables, len(hashes))
-        report = pa.table({"word": hashes, "shard": np.full(len(hashes), shard), **sums})
-        return self.words.send(topic, self.words.shard_of(hashes), report)
-
-    def gather_vocabulary(self, shard: int, mail: Mail) -> Parcels:
-        reports = mail["first tables"]
-        hashes, word = np.unique(reports["word"].to_numpy(), return_inverse=True)
-        sums = {name: _sums(word, reports[name].to_numpy()) for name in ("count", "in_restaurant", "serving")}
-        yield parcel("vocabulary", shard, pa.table({"word": hashes, **sums}), [sums["count"].sum(), len(hashes)])
+        sums = {"in_restaurant": _sums(contexts, tables, len(ids)), "serving": _sums(words, tables, len(ids))}
+        places, word_shards = np.divmod(ids, self.words.count)
+        report = pa.table({"place": places, "shard": np.full(len(ids), shard), **sums})
+        return self.words.send(topic, word_shards, report)
+
+    def gather_tables(self, shard: int, mail: Mail) -> Parcels:
+        yield parcel("vocabulary", shard, pa.table(_reported(mail.get("first tables"), len(mail["counts"]))))
 
     def seat_parent(self, sweep: int, before: _Totals, uniform: float, shard: int, mail: Mail) -> Parcels:
         """Seat the contexts' tables in the parent. Then draw what the dishes need to be seated again."""
-        hashes, in_restaurant, serving = columns(mail["vocabulary"], "word", "in_restaurant", "serving")
-        if reports := mail.get("more tables"):
-            word = np.searchsorted(hashes, reports["word"].to_numpy())
-            in_restaurant = in_restaurant + _sums(word, reports["in_restaurant"].to_numpy(), len(hashes))
-            serving = serving + _sums(word, reports["serving"].to_numpy(), len(hashes))
+        first, reports = mail["vocabulary"], mail.get("more tables")
+        more = _reported(reports, len(first))
+        in_restaurant, serving = (first[name].to_numpy() + more[name] for name in ("in_restaurant", "serving"))
 
         # The parent is one restaurant, so all shards must draw the same openness for it.
         openness = self.parent.draw_openness(before.tables, np.random.default_rng([self.seed, sweep, 1]))
-        random = np.random.default_rng([self.seed, sweep, 2, shard])
-        tables = self.parent.draw_tables(serving, np.full(len(hashes), openness * uniform), random)
+        # With a generator for each draw, the unknown words at the end of a shard have no effect on the others.
+        for_tables, for_probability, for_openness = np.random.default_rng([self.seed, sweep, 2, shard]).spawn(3)
+        tables = self.parent.draw_tables(serving, np.full(len(serving), openness * uniform), for_tables)
         seating = pa.table({"in_restaurant": in_restaurant, "serving": serving, "tables": tables})
         yield parcel(f"parent {sweep}", shard, seating, [serving.sum(), tables.sum()])
-        if reports:
+        if reports and sweep < self.sampled_sweeps[-1]:
             mass = self.parent.strength + before.customers
-            probability = random.gamma(self.parent.predict(serving, tables, *before, uniform) * mass) / mass
-            draws = {"probability": probability, "openness": self.context.draw_openness(in_restaurant, random)}
-            answers = {name: values[word].astype(np.float32) for name, values in draws.items()}
-            yield from self.dishes.send("draws", reports["shard"].to_numpy(), pa.table({"word": hashes[word], **answers}))
+            probability = for_probability.gamma(self.parent.predict(serving, tables, *before, uniform) * mass) / mass
+            draws = {"probability": probability, "openness": self.context.draw_openness(in_restaurant, for_openness)}
+            places, dish_shards = columns(reports, "place", "shard")
+            draws = {name: values[places].astype(np.float32) for name, values in draws.items()}
+            ids = places * self.words.count + shard
+            yield from self.dishes.send("draws", dish_shards, pa.table({"id": ids, **draws}))
 
     def seat_contexts(self, sweep: int, shard: int, mail: Mail) -> Parcels:
         contexts, words, customers = columns(mail["dishes"], "context", "word", "customers")
-        hashes, openness, probability = columns(mail["draws"].sort_by("word"), "word", "openness", "probability")
-        pull = openness[np.searchsorted(hashes, contexts)].astype(float) * probability[np.searchsorted(hashes, words)]
-        tables = self.context.draw_tables(customers, pull, np.random.default_rng([self.seed, sweep, 3, shard]))
+        ids, openness, probability = columns(mail["draws"].sort_by("id"), "id", "openness", "probability")
+        random = np.random.default_rng([self.seed, sweep, 3, shard])
+        tables = self.context.draw_tables(customers, openness[contexts].astype(float) * probability[words], random)
         yield parcel(f"contexts {sweep}", shard, pa.table({"tables": tables}))
-        yield from self._report("more tables", shard, contexts, words, tables - 1)
-
-    def ask_for_pairs(self, block: int, mail: Mail) -> Parcels:
-        pairs, hashes = _BlockPairs.of(mail), mail["words"]["word"].to_numpy()
-        keys = _pair_hash(hashes[pairs.context], hashes[pairs.word])
-        return self.dishes.send("pairs", self.dishes.shard_of(keys), questions(block, pair=keys, seen=pairs.customers))
-
-    def ask_for_words(self, block: int, mail: Mail) -> Parcels:
-        hashes = mail["words"]["word"].to_numpy()
-        return self.words.send("words", self.words.shard_of(hashes), questions(block, word=hashes))
-
-    def answer_for_pairs(self, sweeps: Sequence[int], shard: int, mail: Mail) -> Parcels:
-        """The questions bring their own counts, so the many dishes with one customer were never stored."""
-        keys, seen, blocks, slots = columns(mail["pairs"], "pair", "seen", "block", "slot")
-        keys, dish = np.unique(keys, return_inverse=True)
-        customers = _sums(dish, seen)
-        answers = {"customers": customers} | {f"tables {sweep}": np.minimum(customers, 1) for sweep in sweeps}
-        if "dishes" in mail:
-            kept = np.searchsorted(keys, _pair_hash(*columns(mail["dishes"], "context", "word")))
-            for sweep in sweeps:
-                answers[f"tables {sweep}"][kept] = mail[f"contexts {sweep}"]["tables"].to_numpy()
-        known = customers[dish] > 0
-        dish = dish[known]
-        answers = pa.table({"slot": slots[known]} | {name: values[dish] for name, values in answers.items()})
-        return self.blocks.send("pair answers", blocks[known], answers)
-
-    def answer_for_words(self, sweeps: Sequence[int], shard: int, mail: Mail) -> Parcels:
-        if "vocabulary" in mail:
-            hashes, blocks, slots = columns(mail["words"], "word", "block", "slot")
-            known, word = _find(mail["vocabulary"]["word"].to_numpy(), hashes)
-            answers = {"slot": slots[known], "count": mail["vocabulary"]["count"].take(word)}
-            for sweep in sweeps:
-                seating = mail[f"parent {sweep}"].take(word)
-                answers |= {f"{name} {sweep}": seating[name] for name in seating.column_names}
-            yield from self.blocks.send("word answers", blocks[known], pa.table(answers))
-
-    def score(self, model: "_Summary", block: int, mail: Mail) -> Iterator[pa.RecordBatch]:
-        pairs = _BlockPairs.of(mail)
-        of_pairs = partial(_by_slot, mail.get("pair answers"), size=len(pairs.word))
-        of_words = partial(_by_slot, mail.get("word answers"), size=len(mail["words"]))
-        customers, counts = of_pairs("customers"), of_words("count")
-
-        probability = np.zeros(len(customers))
+        yield from self._report("more tables", shard, ids, contexts, words, tables - 1)
+
+    def answer(self, level: str, shard: int, mail: Mail) -> Parcels:
+        """Send the blocks what they asked for: the counts, and the seating of each sample at this level."""
+        blocks, slots, places = columns(mail["askers"], "block", "slot", "place")
+        known = {"count": mail["counts"]["count"] if level == "parent" else mail["dishes"]["customers"]}
+        for sweep in self.sampled_sweeps:
+            seating = mail[f"{level} {sweep}"]
+            known |= {f"{name} {sweep}": seating[name] for name in seating.column_names}
+        return self.blocks.send(level, blocks, pa.table(known).take(places).append_column("slot", [slots]))
+
+    def score(self, model: _Summary, block: int, mail: Mail) -> Iterator[pa.RecordBatch]:
+        pairs, at_position = np.unique(_pairs_by_position(mail), return_inverse=True)
+        context, word = np.divmod(pairs, _SLOTS)
+        # A pair without an answer has no customer but, at most, one in this block, and as many tables.
+        own_customers = _sums(at_position[_is_learned(mail)], None, len(pairs))
+        of_pairs = partial(_by_slot, mail.get("contexts"), default=own_customers)
+        of_words = partial(_by_slot, mail["parent"], default=np.zeros(len(mail["parent"]), np.int64))
+        customers, counts = of_pairs("count"), of_words("count")
+
+        probability = np.zeros(len(pairs))
         for sweep, totals in model.samples.items():
-            parent = self.parent.predict(of_words(f"serving {sweep}"), of_words(f"tables {sweep}"), *totals, model.uniform)
+            in_parent = of_words(f"serving {sweep}"), of_words(f"tables {sweep}")
+            parent = self.parent.predict(*in_parent, *totals, model.uniform)
             # Each occurrence of a word is followed by one token, so its count is its restaurant's customers.
-            restaurant = counts[pairs.context], of_words(f"in_restaurant {sweep}")[pairs.context]
-            probability += self.context.predict(customers, of_pairs(f"tables {sweep}"), *restaurant, parent[pairs.word])
+            restaurant = counts[context], of_words(f"in_restaurant {sweep}")[context]
+            probability += self.context.predict(customers, of_pairs(f"tables {sweep}"), *restaurant, parent[word])
 
         base = np.log10((counts + BASE_SMOOTHING) / (model.tokens + BASE_SMOOTHING * (model.words + 1)))
-        per_pair = {
-            "n_known": np.sign(counts)[pairs.word],
-            "base_score": base[pairs.word],
-            "score": np.log10(probability / len(model.samples)),
-        }
+        score = np.log10(probability / len(model.samples))
+        per_pair = {"n_known": np.sign(counts)[word], "base_score": base[word], "score": score}
         lengths = mail["documents"]["length"].to_numpy()
-        sums = {name: np.add.reduceat(value[pairs.at_position], offsets(lengths)[:-1]) for name, value in per_pair.items()}
+        sums = {name: np.add.reduceat(value[at_position], offsets(lengths)[:-1]) for name, value in per_pair.items()}
         yield pa.record_batch({"doc_id": mail["documents"]["doc_id"].combine_chunks(), "n_tokens": lengths, **sums})
 
 
-class _Summary(NamedTuple):
-    """All that is known of the model outside its shards: two counts, and the parent's totals in each sample."""
-
-    tokens: int
-    words: int
-    samples: dict[int, _Totals]
-
-    @property
-    def uniform(self) -> float:
-        """All unknown words together count as one more word."""
-        return 1 / (self.words + 1)
-
-
 def _sum_totals(parcels: DataFrame) -> tuple[int, int]:
     return tuple(parcels.agg(*[F.zeroifnull(F.sum(F.get("totals", place))) for place in (0, 1)]).first())
 
 
-def _fit(franchise: _Franchise, blocks: Blocks, burn_in: int, samples: int) -> tuple[_Summary, DataFrame]:
-    """Run the Gibbs sampler from one table per dish. Returns the parcels of the shards beside their summary."""
-    with scratch_folder(blocks.parcels.sparkSession) as scratch:
-        pairs = franchise.dishes.carry(handle_each(blocks.parcels, franchise.count_pairs))
-        seated = store(handle_each(pairs, franchise.open_tables), scratch)
-        dishes = about(seated, "dishes").where(F.col("rows") > 0)
-        first_tables = franchise.words.carry(about(seated, "first tables"))
-        vocabulary = store(handle_each(first_tables, franchise.gather_vocabulary), scratch)
-        summary, kept = _Summary(*_sum_totals(vocabulary), samples={}), [dishes, vocabulary]
-
-        totals = _Totals(summary.tokens, summary.words)
-        for sweep in range(burn_in + samples + 1):
+def _sample_seatings(franchise: _Franchise, counts: DataFrame, opened: DataFrame) -> tuple[_Summary, DataFrame]:
+    """Run the Gibbs sampler from one table per dish. Returns the samples' totals and their seatings at both levels."""
+    summary, seatings = _Summary(*_sum_totals(counts), samples={}), []
+    totals, dishes, seated = _Totals(summary.tokens, summary.words), about(opened, "dishes"), opened
+    with scratch_folder(counts.sparkSession) as scratch:
+        first_tables = franchise.words.carry(about(opened, "first tables"))
+        vocabulary = store_parcels(handle_each(first_tables, franchise.gather_tables, residents=counts), scratch)
+        for sweep in range(franchise.sampled_sweeps.stop):
             reports = franchise.words.carry(about(seated, "more tables"))
             seat_parent = partial(franchise.seat_parent, sweep, totals, summary.uniform)
-            parent = store(handle_each(reports, seat_parent, residents=vocabulary), scratch)
+            parent = store_parcels(handle_each(reports, seat_parent, residents=vocabulary), scratch)
             totals = _Totals(*_sum_totals(parent))
-            if sweep > burn_in:
+            if sweep in franchise.sampled_sweeps:
                 summary.samples[sweep] = totals
-                kept += [about(seated, f"contexts {sweep}"), about(parent, f"parent {sweep}")]
-            if len(summary.samples) < samples:
+                seatings += [about(seated, f"contexts {sweep}"), about(parent, f"parent {sweep}")]
+            if sweep < franchise.sampled_sweeps[-1]:
                 draws = franchise.dishes.carry(about(parent, "draws"))
-                seated = store(handle_each(draws, partial(franchise.seat_contexts, sweep + 1), residents=dishes), scratch)
-        return summary, store(reduce(DataFrame.union, kept))
+                seat_contexts = partial(franchise.seat_contexts, sweep + 1)
+                seated = store_parcels(handle_each(draws, seat_contexts, residents=dishes), scratch)
+        return summary, store_parcels(reduce(DataFrame.union, seatings))
 
 
 def score_texts(
@@ -287,18 +299,23 @@ def score_texts(
         raise ValueError("samples must be positive, and burn_in must not be negative")
     learn = F.coalesce(learn_from, F.lit(False)).alias("learn")
     blocks = store_blocks(docs.select("doc_id", learn, text_or_empty()), _tokens, block_bytes)
-    # Each of a block's words is reported both as a context and as a dish.
-    routes = Route.to_shards(blocks.positions, rows_per_shard), Route.to_shards(2 * blocks.words, rows_per_shard)
-    franchise = _Franchise(context, parent, *routes, blocks.route, seed)
-    summary, model = _fit(franchise, blocks, burn_in, samples)
-
-    by_pair = F.col("topic").rlike("^(dishes|contexts)")
-    pairs = franchise.dishes.carry(handle_each(blocks.parcels, franchise.ask_for_pairs))
-    words = franchise.words.carry(handle_each(about(blocks.parcels, "words"), franchise.ask_for_words))
-    pairs = handle_each(pairs, partial(franchise.answer_for_pairs, list(summary.samples)), residents=model.where(by_pair))
-    words = handle_each(words, partial(franchise.answer_for_words, list(summary.samples)), residents=model.where(~by_pair))
-
+    routes = *(Route.to_shards(rows, rows_per_shard) for rows in (blocks.positions, blocks.words)), blocks.route
+    franchise = _Franchise(context, parent, *routes, seed, range(burn_in + 1, burn_in + samples + 1))
+    texts = about(blocks.parcels, "documents", "positions")
+
+    counts = franchise.words.carry(handle_each(blocks.parcels, franchise.count_words))
+    words = store_parcels(handle_each(counts, franchise.number_words))
+    pairs = handle_each(blocks.route.carry(about(words, "ids")), franchise.count_pairs, residents=texts)
+    opened = store_parcels(handle_each(franchise.dishes.carry(pairs), franchise.open_tables))
+    summary, seatings = _sample_seatings(franchise, about(words, "counts"), opened)
+
+    def answers(level: str, kept: DataFrame) -> DataFrame:
+        own_seatings = seatings.where(F.col("topic").startswith(level))
+        return handle_each(kept.union(own_seatings), partial(franchise.answer, level))
+
+    answered = answers("parent", about(words, "askers", "counts"))
+    answered = answered.union(answers("contexts", about(opened, "askers", "dishes")))
     schema = StructType.fromDDL(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_SCORES}")
-    scored = handle_each(blocks.route.carry(pairs.union(words)), partial(franchise.score, summary), schema, blocks.parcels)
+    scored = handle_each(blocks.route.carry(answered), partial(franchise.score, summary), schema, texts)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return scored.withColumns({"train_tokens": F.lit(summary.tokens).cast("long"), "perplexity": perplexity})

@@ -9,6 +9,7 @@ of words, and each is sized to fit in a task's memory.
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from depotlake.llm.batches import by_size
+from depotlake.llm.documents import store
 from depotlake.sources.workspace import new_folder
 
 # A task splits its rows into at most 2 ** HOP_BITS parcels. More receivers are reached in several shuffles.
@@ -37,6 +39,9 @@ _PARCEL = pa.schema(
 )
 PARCELS = from_arrow_schema(_PARCEL)
 
+# Writer options for rows that are large and compressed already.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+
 # What one receiver holds: for each topic, the rows of all its parcels.
 Mail = dict[str, pa.Table]
 Handler = Callable[[int, Mail], Iterable[pa.RecordBatch]]
@@ -74,6 +79,8 @@ def handle_each(
 
     def handle(key: tuple, *groups: pa.Table) -> pa.Table:
         results = handler(key[0].as_py(), _unpack(*groups))
+        if arrow_schema == _PARCEL:
+            return pa.Table.from_batches(results, _PARCEL).combine_chunks()
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in results], arrow_schema)
 
     if residents is None:
@@ -84,19 +91,25 @@ def handle_each(
     return together.applyInArrow(lambda key, arrived, kept: handle(key, arrived, kept), schema)
 
 
-def _split(topic: str, rows: pa.Table, unused_bits: int) -> Iterator[pa.RecordBatch]:
-    stops = rows["receiver"].to_numpy() >> unused_bits
-    order = np.argsort(stops, kind="stable")
-    rows = rows.take(order)
-    for stop, start, count in zip(*np.unique(stops[order], return_index=True, return_counts=True)):
-        yield parcel(topic, stop, rows.slice(start, count))
+def _split(topic: str, rows: pa.Table, receivers: np.ndarray, unused_bits: int) -> Iterator[pa.RecordBatch]:
+    """One parcel per next stop. Rows that have further to go take the number of their receiver along."""
+    stops = receivers >> unused_bits
+    if not len(stops):
+        return
+    # Numbers of 16 bits are sorted in linear time.
+    order = np.argsort(stops.astype(np.uint16) if np.ptp(stops) < 2**16 else stops, kind="stable")
+    rows, stops = (rows.append_column("receiver", [receivers]) if unused_bits else rows).take(order), stops[order]
+    for start, end in pairwise(np.flatnonzero(np.diff(stops, prepend=-1, append=-1))):
+        yield parcel(topic, stops[start], rows.slice(start, end - start))
 
 
 def _relay(parcels: DataFrame, lanes: int, unused_bits: int) -> DataFrame:
     """Merge parcels that go the same way, a receiver's worth at a time, and split them by further bits."""
 
     def repack(group: pa.Table) -> pa.Table:
-        parts = [part for topic, rows in _unpack(group).items() for part in _split(topic, rows, unused_bits)]
+        parts = []
+        for topic, rows in _unpack(group).items():
+            parts += _split(topic, rows.drop_columns("receiver"), rows["receiver"].to_numpy(), unused_bits)
         return pa.Table.from_batches(parts, _PARCEL)
 
     dealt = parcels.withColumn("lane", F.pmod(F.xxhash64("content"), F.lit(lanes)))
@@ -128,7 +141,7 @@ class Route:
 
     def send(self, topic: str, receivers: np.ndarray, rows: pa.Table) -> Iterator[pa.RecordBatch]:
         """In a task: pack each row for its receiver."""
-        return _split(topic, rows.append_column("receiver", pa.array(receivers)), self.stops[-1] - self.stops[0])
+        return _split(topic, rows, receivers, self.stops[-1] - self.stops[0])
 
     def carry(self, parcels: DataFrame) -> DataFrame:
         """Take what ``send`` made through all stops but the last, so that each parcel has a single receiver."""
@@ -152,13 +165,16 @@ class Blocks:
     words: int
 
 
+def store_parcels(parcels: DataFrame, parent: str | None = None) -> DataFrame:
+    return store(parcels, parent, **_AS_THEY_ARE)
+
+
 def _store_bucketed(parcels: DataFrame) -> DataFrame:
     """Store parcels so that grouping them by receiver needs no shuffle. That takes a passing catalog entry."""
     spark = parcels.sparkSession
     name = f"corpus_blocks_{uuid.uuid4().hex}"
     writer = parcels.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "receiver")
-    writer = writer.option("parquet.enable.dictionary", "false").option("parquet.page.size.row.check.min", "1")
-    writer.saveAsTable(name, "parquet", path=new_folder(spark, "blocks"), compression="none")
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "blocks"), **_AS_THEY_ARE)
     try:
         return spark.table(name)
     finally:
@@ -187,8 +203,8 @@ def store_blocks(docs: DataFrame, split: Callable[[pa.StringArray], pa.ListArray
     return Blocks(parcels, Route.to_blocks(count), positions, words)
 
 
-def about(parcels: DataFrame, topic: str) -> DataFrame:
-    return parcels.where(F.col("topic") == topic)
+def about(parcels: DataFrame, *topics: str) -> DataFrame:
+    return parcels.where(F.col("topic").isin(*topics))
 
 
 def questions(block: int, **values: np.ndarray | pa.ChunkedArray) -> pa.Table:
