@@ -83,7 +83,7 @@ def _reassemble(block: int, mail: Mail) -> Iterator[pa.RecordBatch]:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 * 2**20, words_per_shard: int = 250_000
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 * 2**20, words_per_shard: int = 750_000
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` of its whole text, without special tokens.
 
@@ -125,7 +125,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     unknown = max(by_id) + 1
-    token_bytes = SparkSession.active().sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
+    table = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
+    token_bytes = SparkSession.active().sparkContext.broadcast(table)
 
     def join_tokens(lists: pa.ListArray) -> pa.BinaryArray:
         keys = lists.flatten().fill_null(unknown).to_numpy()

@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
 from pyspark import TaskContext
@@ -39,6 +40,8 @@ _PARCEL = pa.schema(
 )
 PARCELS = from_arrow_schema(_PARCEL)
 
+_NUMBERS = pa.int32(), pa.int64(), pa.uint64(), pa.float32()
+
 # Writer options for rows that are large and compressed already.
 _AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 
@@ -49,11 +52,11 @@ Handler = Callable[[int, Mail], Iterable[pa.RecordBatch]]
 
 def parcel(topic: str, receiver: int, rows: pa.Table, totals: Sequence[int] = ()) -> pa.RecordBatch:
     """Pack rows for one receiver. Spark can sum up ``totals`` without unpacking anything."""
-    # Storing numbers byte by byte helps to compress all but hashes.
-    numbers = [field.name for field in rows.schema if pa.types.is_signed_integer(field.type)]
+    encodings = {field.name: "DELTA_BYTE_ARRAY" for field in rows.schema if pa.types.is_string(field.type)}
+    encodings |= {field.name: "BYTE_STREAM_SPLIT" for field in rows.schema if field.type in _NUMBERS}
     content = pa.BufferOutputStream()
     lean = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
-    pq.write_table(rows, content, compression="zstd", use_byte_stream_split=numbers, **lean)
+    pq.write_table(rows, content, compression="zstd", column_encoding=encodings, **lean)
     values = topic, receiver, len(rows), list(totals), content.getvalue().to_pybytes()
     return pa.record_batch([[value] for value in values], schema=_PARCEL)
 
@@ -79,9 +82,11 @@ def handle_each(
 
     def handle(key: tuple, *groups: pa.Table) -> pa.Table:
         results = handler(key[0].as_py(), _unpack(*groups))
-        if arrow_schema == _PARCEL:
-            return pa.Table.from_batches(results, _PARCEL).combine_chunks()
-        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in results], arrow_schema)
+        typed = [batch if batch.schema == arrow_schema else batch.cast(arrow_schema) for batch in results]
+        # A worker that waits for its next task would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
+        table = pa.Table.from_batches(typed, arrow_schema)
+        return table.combine_chunks() if arrow_schema == _PARCEL else table
 
     if residents is None:
         return parcels.groupBy("receiver").applyInArrow(lambda key, group: handle(key, group), schema)
@@ -181,6 +186,15 @@ def _store_bucketed(parcels: DataFrame) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def _assign_slots(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words and each word's slot. Frequent words come first and similar ones together, to pack well."""
+    coded = words.dictionary_encode()
+    seen = coded.indices.to_numpy()
+    ranking = pa.table({"frequency": np.frexp(np.bincount(seen))[1], "word": coded.dictionary})
+    order = pc.sort_indices(ranking, [("frequency", "descending"), ("word", "ascending")]).to_numpy()
+    return coded.dictionary.take(order), np.argsort(order).astype(np.int32)[seen]
+
+
 def store_blocks(docs: DataFrame, split: Callable[[pa.StringArray], pa.ListArray], block_bytes: int) -> Blocks:
     """Explode each ``text`` by ``split`` into words with positions, in blocks of about ``block_bytes`` of text.
 
@@ -191,11 +205,12 @@ def store_blocks(docs: DataFrame, split: Callable[[pa.StringArray], pa.ListArray
         for number, batch in enumerate(by_size(batches, block_bytes)):
             block = xxhash.xxh3_64_intdigest(f"{TaskContext.get().partitionId()} {number}".encode()) >> 1
             words = split(batch["text"])
-            coded = words.flatten().dictionary_encode()
+            distinct, slots = _assign_slots(words.flatten())
             documents = batch.drop_columns("text").append_column("length", words.value_lengths())
             yield parcel("documents", block, pa.table(documents))
-            yield parcel("words", block, pa.table({"word": coded.dictionary}))
-            yield parcel("positions", block, pa.table({"slot": coded.indices}))
+            yield parcel("words", block, pa.table({"word": distinct}))
+            yield parcel("positions", block, pa.table({"slot": slots}))
+        pa.default_memory_pool().release_unused()
 
     parcels = _store_bucketed(docs.mapInArrow(explode, PARCELS))
     rows_of = [F.zeroifnull(F.sum(F.when(F.col("topic") == topic, F.col("rows")))) for topic in ("positions", "words")]
