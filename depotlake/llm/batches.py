@@ -75,7 +75,8 @@ def character_table(points: np.ndarray) -> tuple[list[str], Callable[[Iterable,
 
 
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_pylist()), np.uint64, len(strings))
+    as_bytes = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(strings))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

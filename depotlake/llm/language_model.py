@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotlake.llm.batches import as_lists, hash_strings, nonempty_words, offsets, scramble
+from depotlake.llm.batches import hash_strings, offsets, scramble
 from depotlake.llm.documents import text_or_empty
 from depotlake.llm.parcels import (
     Mail,
@@ -54,11 +54,9 @@ class _Totals(NamedTuple):
 
 
 def _tokens(texts: pa.StringArray) -> pa.ListArray:
-    """The hashes of each text's words, and then of the empty word as its end."""
-    words, indices, text_of = nonempty_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-    lengths = np.bincount(text_of, minlength=len(texts))
-    end = hash_strings(pa.array([""]))
-    return as_lists(np.insert(hash_strings(words)[indices], lengths.cumsum(), end), lengths + 1)
+    """Each text's words, and as its end the empty word, which is what follows a single closing space."""
+    closed = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_rtrim_whitespace(texts), " ", ""))
+    return pc.ascii_split_whitespace(pc.ascii_lower(closed))
 
 
 def _pairs_by_position(block: Mail) -> np.ndarray:
@@ -127,7 +125,7 @@ class _Franchise:
     sampled_sweeps: range
 
     def count_words(self, block: int, mail: Mail) -> Parcels:
-        hashes = mail["words"]["word"].to_numpy()
+        hashes = hash_strings(mail["words"]["word"])
         counts = _sums(mail["positions"]["slot"].to_numpy()[_is_learned(mail)], None, len(hashes))
         return self.words.send("counts", self.words.shard_of(hashes), questions(block, hash=hashes, count=counts))
 
