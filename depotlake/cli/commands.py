@@ -11,7 +11,7 @@ from depotlake.functions.objects import STORE_SCHEME
 from depotlake.jobs import compaction, deliveries, repair, summary, uploads
 from depotlake.jobs.dispatch import dispatch_notifications, quarantine_notifications
 from depotlake.jobs.export import export_sales_csv
-from depotlake.jobs.load import file_totals, ingest_files, load_files
+from depotlake.jobs.load import LoadReport, file_totals, ingest_files, load_files, retry_failed_files
 from depotlake.jobs.migration import migrate_legacy_lake
 from depotlake.operators.settling import unfinished_uploads
 from depotlake.schema import CsvFormat
@@ -42,13 +42,22 @@ def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["raw_order_lines"]).parquet(args.lines)
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Clean CSV files, append them to the lake and list any that failed."""
-    loaded = load_files(_lake(spark, args), args.paths, _csv_format(args), args.name, args.replace, args.ignore)
+def _reported(loaded: LoadReport) -> DataFrame | None:
     print(f"Added {loaded.dated_rows} dated rows in {len(loaded.months)} months and {loaded.undated_rows} undated rows")
     return None if loaded.failed_files.isEmpty() else loaded.failed_files
 
 
+def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Clean CSV files, append them to the lake and list any that failed."""
+    lake = _lake(spark, args)
+    return _reported(load_files(lake, args.paths, _csv_format(args), args.name, args.replace, args.ignore))
+
+
+def retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Load again the files that were rejected, unreadable or missing, and list those that still are."""
+    return _reported(retry_failed_files(_lake(spark, args), _csv_format(args)))
+
+
 def dialects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show each CSV file's separator, date order and decimal mark, without loading it."""
     return ingest_files(list_files(spark, args.paths), CsvFormat(detect=True)).dialects()

@@ -71,6 +71,7 @@ def _add_file_loads(add: AddCommand) -> None:
     command.add_argument("paths", nargs="+", help="CSV files, or folders of them")
 
     add(commands.files, _lake, _output)
+    add(commands.retry, _lake, _csv)
 
     command = add(commands.watch, _lake, _csv, _listing, _streaming)
     command.add_argument("landing", help="the folder in which files arrive")

@@ -27,7 +27,7 @@ from depotlake.schema import SEPARATORS, STANDARD_CSV, TABLE_NAME, CsvFormat
 from depotlake.sources.catalog import Month
 from depotlake.sources.csv_files import READ_FAILURE, list_files, read_headers, read_records, reading_cost
 from depotlake.sources.lake import SalesLake
-from depotlake.sources.partitioned import KEYLESS
+from depotlake.sources.partitioned import KEYLESS, writing_about
 from depotlake.sources.tables import append_rows, read_folder
 from depotlake.sources.workspace import materialize
 
@@ -62,6 +62,7 @@ class ParsedFiles:
     fields: DataFrame
     file_key: str
     csv_format: CsvFormat
+    text_bytes: int | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -85,6 +86,11 @@ def parse_lines(lines: DataFrame, file_key: str, csv_format: CsvFormat = STANDAR
     return ParsedFiles(layouts, file_fields(lines, layouts, file_key), file_key, csv_format)
 
 
+def detect_dialects(lines: DataFrame, file_key: str) -> DataFrame:
+    """How a detecting load would read each accepted file in a table of lines. Nothing is loaded."""
+    return parse_lines(lines, file_key, CsvFormat(detect=True)).dialects()
+
+
 def ingest_files(files: DataFrame, csv_format: CsvFormat = STANDARD_CSV, verify: bool = False) -> ParsedFiles:
     """Like ``parse_lines``, for a table of paths. Each file's layout also has its ``outcome`` and ``error_text``."""
     outcome = F.when(F.col("missing"), MISSING).when(F.isnotnull("read_error"), UNREADABLE)
@@ -98,8 +104,8 @@ def ingest_files(files: DataFrame, csv_format: CsvFormat = STANDARD_CSV, verify:
     rules = accepted.select("file_no", "source_file", "separator", *field_numbers(), "pieces")
     is_small, cost = rules.agg(fits_broadcast(rules.drop("pieces")), reading_cost()).first()
     records = read_records(accepted, cost).where(~is_blank(F.col("line_text")))
-    records = lookup(records, (F.broadcast(rules) if is_small else rules).drop("pieces"), ["file_no"])
-    return ParsedFiles(layouts, split_records(records), "source_file", csv_format)
+    records = records.join((F.broadcast(rules) if is_small else rules).drop("pieces"), "file_no")
+    return ParsedFiles(layouts, split_records(records), "source_file", csv_format, cost)
 
 
 def _attempts(lake: SalesLake) -> DataFrame:
@@ -137,7 +143,9 @@ def _store(lake: SalesLake, parsed: ParsedFiles, name: str, replace: bool) -> Lo
     attempt = {"load_name": F.lit(name), "checked_at": F.current_timestamp()}
     append_rows(files.withColumns(attempt), lake.side_folder(OUTCOMES_FOLDER))
     if repeated is None or repeated.isEmpty():
-        change = lake.append(parsed.rows, name)
+        # Cleaned rows take about half the bytes of their text.
+        with writing_about(files.sparkSession, parsed.text_bytes // 2):
+            change = lake.append(parsed.rows, name)
         counts = change.keyed_rows, change.keyless_rows
     else:
         change = lake.merge(repeated, ["source_file"], lambda earlier: parsed.rows, name)
@@ -185,6 +193,13 @@ def load_files(
     return load_listed_files(lake, list_files(lake.spark, paths, ignore), csv_format, name, replace)
 
 
+def retry_failed_files(lake: SalesLake, csv_format: CsvFormat = STANDARD_CSV) -> LoadReport:
+    """Load again the files whose latest load did not take them, as after an outage of the store or a correction."""
+    latest = _attempts(lake).groupBy("source_file").agg(F.max_by("outcome", "checked_at").alias("outcome"))
+    failed = latest.where(F.col("outcome") != LOADED).repartition(lake.spark.sparkContext.defaultParallelism)
+    return load_listed_files(lake, failed, csv_format, replace=True)
+
+
 def load_sales(
     spark: SparkSession,
     paths: str | Sequence[str],

@@ -21,8 +21,8 @@ from depotlake.sources.workspace import new_folder
 
 PATHS_SCHEMA = "source_file string"
 
-# A task reads this much of a large file at most, and small inputs are not cut finer than the minimum.
-MAX_SPLIT_BYTES = 128 * 2**20
+# A task reads about this much at most, and files are not cut finer than the minimum.
+MAX_TASK_BYTES = 128 * 2**20
 MIN_SPLIT_BYTES = 2**20
 # Opening a file takes about as long as reading this much.
 OPEN_COST_BYTES = 2**16
@@ -101,8 +101,9 @@ def read_records(headers: DataFrame, cost: int) -> DataFrame:
     A task fails if its file has changed since the header was read, as its records might be taken for other columns.
     """
     cores = headers.sparkSession.sparkContext.defaultParallelism
-    split_bytes = min(max(cost // (8 * cores), MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
-    tasks = max(min(cores, cost // MIN_SPLIT_BYTES), math.ceil(cost / MAX_SPLIT_BYTES), 1)
+    # Whole waves of tasks with several splits each, so that all cores finish at about the same time.
+    tasks = max(min(cores * math.ceil(cost / cores / MAX_TASK_BYTES), cost // MIN_SPLIT_BYTES), 1)
+    split_bytes = max(cost // (8 * tasks), MIN_SPLIT_BYTES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores, held, count = Stores(), [], 0

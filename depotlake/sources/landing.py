@@ -11,8 +11,8 @@ import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -63,6 +63,13 @@ def _whole_lines(stream: pa.NativeFile, read_bytes: int, limit: float = float("i
     yield b"".join(begun)
 
 
+def _as_lines(block: bytes) -> pa.BinaryArray:
+    line_feeds = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
+    text = block.replace(b"\n", b"")
+    edges = np.concatenate([[0], line_feeds - np.arange(len(line_feeds)), [len(text)]]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(text)])
+
+
 def _line_start(file: pa.NativeFile, offset: int, size: int) -> int:
     """Where the first line begins that does so at or after an offset."""
     if not 0 < offset < size:
@@ -98,13 +105,18 @@ class Stores:
         return store.open_output_stream(inner, compression=None)
 
     def files_below(self, path: str) -> Iterator[str]:
-        """The file at a path, or all files at any depth below it, whatever their names."""
+        """The file at a path, or all files at any depth below it, whatever their names.
+
+        The checksum that Hadoop keeps beside a local file belongs to that file and is not listed.
+        """
         store, inner = self.locate(path)
         if store.get_file_info(inner).type != fs.FileType.Directory:
             self.pieces(path)
             yield path
             return
-        for entry in store.get_file_info(fs.FileSelector(inner)):
+        entries = store.get_file_info(fs.FileSelector(inner))
+        checksums = {f".{entry.base_name}.crc" for entry in entries}
+        for entry in (entry for entry in entries if entry.base_name not in checksums):
             below = f"{path.rstrip('/')}/{entry.base_name}"
             if entry.type != fs.FileType.Directory:
                 yield below
@@ -156,7 +168,6 @@ class Stores:
                 start, end = (_line_start(file, max(edge, piece.skip), piece.size) for edge in (start, end))
                 file.seek(start)
                 blocks = _whole_lines(file, _LARGE_READ, end - start)
-            for block in blocks:
-                yield pc.split_pattern(pa.scalar(block), "\n").values
+            yield from map(_as_lines, blocks)
         if _version(store.get_file_info(inner)) != piece.version:
             raise OSError(f"File {piece.path} changed while it was being read")

@@ -17,6 +17,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -38,11 +39,12 @@ Partition = tuple[int, ...]
 # Stands for the rows that lack a partition key.
 KEYLESS: Partition = ()
 
-# A large partition is split into writing tasks of this many shuffled bytes, which give files of about 150 MB.
-WRITE_TASK_BYTES = 768 * 2**20
+# A large partition is split into writing tasks of this many shuffled bytes. The maximum gives files of about 150 MB.
+MIN_TASK_BYTES, MAX_TASK_BYTES = 32 * 2**20, 768 * 2**20
 
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _WRITE_SETTINGS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(WRITE_TASK_BYTES),
+    _TASK_BYTES: str(MAX_TASK_BYTES),
     # The JVM only interprets longer methods. Beyond this, Spark generates code per operator instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -72,6 +74,12 @@ def files_of(located: DataFrame) -> dict[str, int]:
     return {unquote(file): size for file, size in located.select("file", "file_bytes").distinct().collect()}
 
 
+def writing_about(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Within a block, writes of about ``size`` shuffled bytes get tasks that are small enough to use all cores."""
+    per_task = size // (2 * spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {_TASK_BYTES: str(min(max(per_task, MIN_TASK_BYTES), MAX_TASK_BYTES))})
+
+
 class PartitionedTable:
     """Snappy Parquet in ``key=value`` folders with integer keys; rows lacking a key lie in a side folder.
 

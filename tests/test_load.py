@@ -162,6 +162,16 @@ def test_damaged_files_are_reported_once_and_their_neighbours_loaded(lake, tmp_p
     outcomes = file_outcomes(lake).selectExpr("endswith(source_file, '.gz')", "outcome", "isnotnull(error_text)")
     assert_same_rows(outcomes, [(False, "loaded", False)] * 2 + [(True, "unreadable", True)] * 3)
 
+    (landing / "half.csv.gz").write_bytes(gzip.compress(b"Order_ID\nC"))
+    assert load.retry_failed_files(lake).failed_files.count() == 2
+    assert_same_rows(lake.read().select("order_id"), zip("ABC"))
+
+
+def test_a_folder_that_spark_wrote_loads_without_its_checksums(spark, lake, tmp_path):
+    spark.range(5000, numPartitions=1).toDF("order_id").write.csv(str(tmp_path / "landing"), header=True)
+    report = load_files(lake, str(tmp_path / "landing"), ignore=["_SUCCESS"])
+    assert list(tmp_path.glob("landing/.*.crc")) and (report.files.count(), report.undated_rows) == (1, 5000)
+
 
 def test_a_missing_file_fails_the_load_before_anything_is_stored(lake, tmp_path):
     with pytest.raises(FileNotFoundError, match="gone.csv"):
@@ -194,7 +204,7 @@ def test_a_file_that_fails_after_its_header_was_read_stops_no_other(lake, tmp_pa
 @pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_a_large_file_is_read_in_splits_and_loses_only_its_header(spark, lake, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
-    monkeypatch.setattr(csv_files, "MAX_SPLIT_BYTES", 2048)
+    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 1024)
     orders = [f"ORD{i}" if i % 100 else "Order_ID" for i in range(3000)]
     source = write_file(tmp_path / "large.csv", *[" " * 50] * 100, "Order_ID", *orders)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
