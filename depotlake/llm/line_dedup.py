@@ -5,7 +5,7 @@ it only separates stretches of ids. In the suffix array of those stretches, all
 form one interval whose longest common prefixes are n or more. The earliest copy in an interval stays.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlake.llm.documents import document_key, keyed, store
@@ -81,6 +81,16 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     return copies.groupBy("document", "run").agg(*extent).drop("run")
 
 
+def _deleted_flags(runs: Column) -> Column:
+    """For each line up to the end of the last run, whether it is in one."""
+
+    def up_to(run: Column, previous_end: Column) -> Column:
+        between, within = run["first_line"] - previous_end - 1, run["last_line"] - run["first_line"] + 1
+        return F.concat(F.array_repeat(F.lit(False), between), F.array_repeat(F.lit(True), within))
+
+    return F.flatten(F.array_compact(F.zip_with(runs, F.array_prepend(runs["last_line"], -1), up_to)))
+
+
 def delete_repeated_runs(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     """Delete every run of whole lines that has ``min_chars`` or more and also starts somewhere earlier.
 
@@ -96,17 +106,11 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     listed = F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs")
     deletions = store(repeated_runs(docs, min_chars).groupBy("document").agg(listed))
     marked = keyed(docs).join(broadcast_if_small(deletions), "document", "left")
-    marked = marked.select(
-        "row",
-        "runs",
-        F.when(F.isnotnull("runs"), F.split("row.text", "\n")).alias("lines"),
-        F.flatten(F.transform("runs", lambda run: F.sequence(run["first_line"], run["last_line"]))).alias("deleted"),
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
-    shortened = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+    deleted = _deleted_flags(F.col("runs"))
+    kept = F.zip_with(F.split("row.text", "\n"), deleted, lambda line, gone: F.when(~gone.eqNullSafe(True), line))
     columns = {name: F.col("row")[name] for name in docs.columns} | {
-        "text": F.when(F.isnull("runs"), F.col("row.text")).otherwise(shortened),
-        "deleted_lines": F.zeroifnull(F.array_size("deleted")),
+        "text": F.when(F.isnull("runs"), F.col("row.text")).otherwise(F.array_join(kept, "\n")),
+        "deleted_lines": F.zeroifnull(F.array_size(F.array_remove(deleted, False))),
         "deleted_runs": F.coalesce("runs", F.array()),
     }
     return marked.select(*[column.alias(name) for name, column in columns.items()])

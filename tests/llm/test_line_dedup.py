@@ -65,5 +65,11 @@ def test_runs_are_reported_and_odd_rows_come_back(spark):
     assert_same_rows(found, changed + [(*row, 0, [], "mine") for row in [rows[0], *odd_rows()]])
 
 
+def test_a_filter_on_a_shortened_text_of_very_many_lines_takes_linear_time(spark):
+    lines = [f"line {number}" for number in range(150_000)]
+    shortened = delete_repeated_runs(documents(spark, [(1, "\n".join([*lines, lines[0]]))]), min_chars=1)
+    assert shortened.where("text <> ''").first().text == "\n".join(lines)
+
+
 def test_no_rows(spark):
     assert delete_repeated_runs(documents(spark, [])).isEmpty()
