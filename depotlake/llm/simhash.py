@@ -156,6 +156,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the smallest id; a null id comes last, and a hash of the text decides between equal ids.
     """
     preference = F.struct(F.isnull("document.doc_id"), "document")
-    members = _members(docs, shingle_words, max_distance)
-    keepers = members.groupBy("root").agg(F.min_by("document", preference).alias("document"))
-    return keyed(docs).dropDuplicates(["document"]).join(keepers, "document").select("row.*")
+    members = store(_members(docs, shingle_words, max_distance))
+    groups = members.groupBy("root").agg(F.min_by("document", preference).alias("keeper"), F.count("*").alias("size"))
+    shared = lookup(members, groups.where(F.col("size") > 1), ["root"])
+    judged = shared.groupBy("document", (F.col("document") == F.col("keeper")).alias("keeps")).count()
+    # Only these are joined with the texts: the documents that go, and those that stay but have several equal rows.
+    exceptions = store(judged.where(~F.col("keeps") | (F.col("count") > 1)))
+    rows, repeated = keyed(docs), exceptions.where("keeps")
+    kept = rows.join(broadcast_if_small(exceptions), "document", "anti")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(broadcast_if_small(repeated), "document", "semi").dropDuplicates(["document"]))
+    return kept.select("row.*")
