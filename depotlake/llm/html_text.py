@@ -7,8 +7,10 @@ surges and ends where it dives back to zero.
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -68,6 +70,7 @@ class Line(NamedTuple):
 @dataclass(slots=True)
 class _Element:
     tag: str
+    number: int = 0
     first_line: int = 0
     muted: bool = False
     article: int = 0
@@ -93,15 +96,20 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_content: bool)
 
 
 class _MarkupStripper(HTMLParser):
-    """Gathers a page's ``lines`` of text, and the ``gaps`` before which a part of its layout starts or ends."""
+    """Gathers a page's ``lines`` of text, and the ``gaps`` before which a part of its layout starts or ends.
 
-    def __init__(self) -> None:
+    ``around_title`` gets the numbers of the elements that hold an ``<h1>``. The ``spared`` are never furniture.
+    """
+
+    def __init__(self, spared: Collection[int] = ()) -> None:
         super().__init__()
+        self.around_title: set[int] = set()
+        self._spared = spared
         self.lines: list[Line] = []
         self.gaps: set[int] = set()
         self._stack = [_Element("")]
         self._open = Counter()
-        self._articles = 0
+        self._elements = 0
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -119,10 +127,14 @@ class _MarkupStripper(HTMLParser):
         is_main = tag == "main" or attributes.get("role") == "main"
         # Highlighted code has classes such as ``comment``.
         named = {} if self._open["pre"] or self._open["code"] else attributes
-        muted = parent.muted and not is_main or _is_furniture(tag, named, bool(parent.article or parent.in_main))
-        self._articles += tag == "article"
-        article = parent.article or (self._articles if tag == "article" else 0)
-        self._stack.append(_Element(tag, len(self.lines), muted, article, parent.in_main or is_main))
+        number = self._elements = self._elements + 1
+        in_content = bool(parent.article or parent.in_main)
+        muted = parent.muted and not is_main or number not in self._spared and _is_furniture(tag, named, in_content)
+        article = parent.article or (number if tag == "article" else 0)
+        if tag == "h1":
+            holders = (element.number for element in reversed(self._stack))
+            self.around_title.update(list(takewhile(lambda holder: holder not in self.around_title, holders)))
+        self._stack.append(_Element(tag, number, len(self.lines), muted, article, parent.in_main or is_main))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -168,11 +180,11 @@ def _declared_content(lines: list[Line]) -> list[bool]:
     for line in lines:
         sizes[line.article] += line.length
     articles = {article for article, size in sizes.items() if article and size}
-    if len(articles) > 1:
-        titled = {line.article for line in lines if line.certain} & articles
+    titled = {line.article for line in lines if line.certain}
+    if len(articles | titled) > 1:
         least = MINOR_SHARE * max(sizes.values())
-        articles = titled or {article for article in articles if sizes[article] >= least}
-    return [line.article in articles if articles else line.in_main for line in lines]
+        articles = titled & articles or {article for article in articles if sizes[article] >= least}
+    return [line.article in articles or line.in_main and (line.certain or not articles) for line in lines]
 
 
 def _lines_with_blanks(page: _MarkupStripper, window: int) -> list[Line]:
@@ -203,9 +215,7 @@ def dense_spans(lengths: np.ndarray, window: int, surge: int) -> list[slice]:
     return [slice(rise, dive - window + 1) for rise, dive in zip(rises[surges], dives[surges])]
 
 
-def main_text(html: str, window: int = 3, surge: int = 80) -> str:
-    """The main text of one page; see ``extract_main_text``."""
-    page = _MarkupStripper()
+def _cut(page: _MarkupStripper, html: str, window: int, surge: int) -> str:
     page.feed(html)
     page.close()
     lines = _lines_with_blanks(page, window)
@@ -216,6 +226,16 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     return " ".join(line.text for span in kept for line in lines[span] if line.text)
 
 
+def main_text(html: str, window: int = 3, surge: int = 80) -> str:
+    """The main text of one page; see ``extract_main_text``."""
+    page = _MarkupStripper()
+    if (text := _cut(page, html, window, surge)) or not page.around_title:
+        return text
+    # The whole article may lie in what passed for furniture, such as a form or a ``sidebar-left`` layout.
+    text = _cut(_MarkupStripper(spared=page.around_title), html, window, surge)
+    return text if len(text) >= 2 * surge else ""
+
+
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
     """Add ``text``: each page's article without menus, headers, footers, adverts, forms, comments and markup.
 

@@ -47,6 +47,10 @@ def test_a_page_without_hints_is_cut_by_its_distribution_alone():
         (f"<main><p>{FIRST}</p>{MENU}<p>End.</p></main>", f"{FIRST} End."),
         (f"<article><p>{FIRST}<p><a href='/'>One link</a><p>End.</article>", f"{FIRST} One link End."),
         (f"<article>Teaser</article><article>{FIRST}</article>", FIRST),
+        (f"<div><h1>Hi</h1><p>{FIRST}</p></div><article>Teaser</article>", f"Hi {FIRST}"),
+        (f"<main><h1>Hi</h1><p>By us</p><article>{FIRST}</article></main>", f"Hi {FIRST}"),
+        (f"<form><div class='sidebar-left'><nav>Go</nav><h1>Hi</h1><p>{FIRST}<p>{SECOND}", f"Hi {FIRST} {SECOND}"),
+        (f"<header><h1>Site</h1></header><div class='cookies'>{FIRST} {SECOND}</div>", ""),
         ("<form><main><p>Inside</p></main></form>", "Inside"),
         ("<article><table><tr><td>a<td>b</table><pre><span class='comment'># c</span></pre></article>", "a b # c"),
         ("<p>1 < 2<![odd]></p></div></b>", "1 < 2"),
