@@ -1,5 +1,7 @@
 """Every complete run whose result SQL can state returns exactly what DuckDB computes from the same tables."""
 
+from unittest.mock import patch
+
 import pytest
 
 from depotlake.plans import (
@@ -18,6 +20,7 @@ from depotlake.plans import (
     steps,
     steps_sql,
 )
+from depotlake.sources import storage
 from tests.compare import assert_matches_sql
 
 PLANS_WITH_SQL = {
@@ -142,3 +145,9 @@ def test_compacted_history_has_the_same_totals_in_one_file_per_month(spark, data
     assert_matches_sql(months.drop("files_before", "files_after"), maintenance_sql.MONTH_TOTALS, data_dir)
     before, after = zip(*months.select("files_before", "files_after").collect())
     assert max(before) >= 3 and set(after) == {1}
+
+
+def test_later_uploads_really_replace_and_purge_stored_files(spark, data_dir):
+    with patch.object(storage, "remove_own_files", wraps=storage.remove_own_files) as purge:
+        maintenance.replace_reuploaded_files(spark, data_dir)
+    assert purge.called
