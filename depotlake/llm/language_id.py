@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from depotlake.llm.batches import as_lists, by_size, code_points, owners
 from depotlake.llm.documents import store, text_or_empty
 from depotlake.llm.ftrl import Example, Ftrl, fit_temperature, softmax
-from depotlake.session import temporary_settings
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -89,14 +88,13 @@ def _inverse_document_frequencies(rows: DataFrame, count: int) -> np.ndarray:
     return (1 + np.log((1 + count) / (1 + texts))).astype(np.float32)
 
 
-def _sample(rows: DataFrame, per_language: int, seed: int) -> DataFrame:
-    """Up to ``per_language`` distinct texts of each language with their ``rank`` in it, and an excerpt of each."""
-    rows = rows.withColumn("key", F.xxhash64(F.lit(seed), "text"))
-    ranked = rows.select("lang", "key").distinct()
-    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
-    # With this setting each task passes on only its own best rows, so no language meets in one task.
-    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}):
-        chosen = store(ranked.where(F.col("rank") <= per_language))
+def _sample(rows: DataFrame, keys: DataFrame, per_language: int) -> DataFrame:
+    """The ``per_language`` texts of each language with the lowest keys, with their ``rank`` and an excerpt of each."""
+    # The keys are uniform, so the wanted ones lie well within this share. No whole language meets in one task.
+    shares = keys.groupBy("lang").agg(((2 * per_language + 50) / F.count("*")).alias("share"))
+    lowest = keys.join(F.broadcast(shares), "lang").where(F.col("key") / 2.0**64 + 0.5 <= F.col("share"))
+    ranked = lowest.select("lang", "key", F.row_number().over(Window.partitionBy("lang").orderBy("key")).alias("rank"))
+    chosen = store(ranked.where(F.col("rank") <= per_language))
     size = F.pmod("key", F.lit(len(EXCERPT_CHARS))) + EXCERPT_CHARS.start
     start = F.pmod(F.xxhash64("key"), F.greatest(F.length("text") - size, F.lit(1))) + 1
     versions = F.posexplode(F.array("text", F.substring("text", start.cast("int"), size.cast("int"))))
@@ -129,12 +127,14 @@ def fit_language_identifier(
     """
     rows = labelled.select(F.col(label).cast("string").alias("lang"), text_or_empty())
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    counts = dict(rows.groupBy("lang").count().take(max_examples + 1))
+    rows = rows.withColumn("key", F.xxhash64(F.lit(seed), "text"))
+    keys = store(rows.groupBy("lang", "key").count())
+    counts = dict(keys.groupBy("lang").sum("count").take(max_examples + 1))
     if len(counts) > max_examples:
         raise ValueError(f"max_examples must be at least the number of languages in {label}")
     languages = sorted(counts) or [UNDETERMINED]
     idf = _inverse_document_frequencies(rows, sum(counts.values()))
-    sample = _vectors(_sample(rows, max_examples // len(languages), seed), idf)
+    sample = _vectors(_sample(rows, keys, max_examples // len(languages)), idf)
 
     seen = np.unique(pc.list_flatten(sample["features"]).to_numpy())
     row_of = np.zeros(_FEATURES, np.int32)
