@@ -15,7 +15,7 @@ from depotlake.llm.decontamination import drop_contaminated
 from depotlake.llm.documents import store
 from depotlake.llm.line_dedup import delete_repeated_runs
 from depotlake.llm.quality import quality
-from depotlake.llm.queries import MIN_QUALITY, quality_model, read_table, round_trip
+from depotlake.llm.queries import MIN_QUALITY, quality_model, read_table, tokenized
 from depotlake.llm.simhash import drop_near_duplicates
 
 
@@ -51,8 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id`` and token ``ids``, with digests of them and of their decoding. A null text has none."""
-    return round_trip(docs)
+    """Each row's ``doc_id`` and ``packed_ids``, with digests of them and their decoding. A null text has none."""
+    return tokenized(docs)
 
 
 STAGES = [

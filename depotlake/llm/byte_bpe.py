@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from depotlake.llm.batches import as_lists, hash_strings, list_lengths, offsets
 from depotlake.llm.documents import text_or_empty
@@ -28,6 +28,8 @@ from depotlake.llm.parcels import Mail, Route, about, handle_each, questions, st
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLOCK_BYTES = 8 * 2**20
+WORDS_PER_SHARD = 750_000
 DOCUMENTS_PER_STEP = 256
 
 
@@ -44,6 +46,11 @@ class Vocabulary:
         lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
 
+    def token_table(self) -> pa.BinaryArray:
+        """Each id's bytes, and then a null for all other ids."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one word: keep joining the neighbouring parts of lowest rank, the leftmost first.
@@ -69,28 +76,30 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _reassemble(block: int, mail: Mail) -> Iterator[pa.RecordBatch]:
-    """Put each word's ids at all its positions."""
+def _reassemble(block: Mail) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Put each word's ids at all its positions. Yields some documents at a time, as their own ids and their tokens'."""
     ids = pa.array([], pa.list_(pa.int32()))
-    if "ids" in mail:
-        ids = mail["ids"].sort_by("slot")["ids"].combine_chunks()
-    ids_per_slot, slots = list_lengths(ids), mail["positions"]["slot"].to_numpy()
-    for documents in mail["documents"].to_batches(DOCUMENTS_PER_STEP):
+    if "ids" in block:
+        ids = block["ids"].sort_by("slot")["ids"].combine_chunks()
+    ids_per_slot, slots = list_lengths(ids), block["positions"]["slot"].to_numpy()
+    for documents in block["documents"].to_batches(DOCUMENTS_PER_STEP):
         edges = offsets(documents["length"].to_numpy())
         own, slots = slots[: edges[-1]], slots[edges[-1] :]
-        lists = as_lists(ids.take(own).flatten(), np.diff(offsets(ids_per_slot[own])[edges]))
-        yield pa.record_batch({"doc_id": documents["doc_id"], "ids": lists})
+        yield documents["doc_id"], as_lists(ids.take(own).flatten(), np.diff(offsets(ids_per_slot[own])[edges]))
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 * 2**20, words_per_shard: int = 750_000
-) -> DataFrame:
-    """One row per input row: ``doc_id`` and the ``ids`` of its whole text, without special tokens.
+def _join_tokens(lists: pa.ListArray, token_table: pa.BinaryArray) -> pa.BinaryArray:
+    """Join ids with the token-byte table, and put each list's bytes together."""
+    unknown = len(token_table) - 1
+    keys = lists.flatten().fill_null(unknown).to_numpy()
+    tokens = token_table.take(np.where((keys >= 0) & (keys < unknown), keys, unknown))
+    return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(tokens, list_lengths(lists)), b""), None)
 
-    A null or empty text has no ids. Texts and words may have any length. Repeated rows and null or repeated
-    ids each keep their own row, other columns are ignored, and no rows give no rows. ``block_bytes`` and
-    ``words_per_shard`` bound what a task holds at a time and do not change the result.
-    """
+
+def _encode_words(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int, words_per_shard: int
+) -> tuple[DataFrame, DataFrame]:
+    """The parcels that bring each block the ids of its words, and those with the block's documents and positions."""
     pattern = regex.compile(vocabulary.pattern)
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
@@ -98,7 +107,7 @@ def encode(
         words = [pa.array(pattern.findall(text.as_py()), pa.string()) for text in texts]
         return as_lists(pa.concat_arrays(words), np.fromiter(map(len, words), int))
 
-    blocks = store_blocks(docs.select("doc_id", text_or_empty()), split, block_bytes)
+    blocks = store_blocks(docs.select(F.col("doc_id").cast("long"), text_or_empty()), split, block_bytes)
     there, back = Route.to_shards(blocks.words, words_per_shard), blocks.route
 
     def send_words(block: int, mail: Mail) -> Iterator[pa.RecordBatch]:
@@ -113,9 +122,24 @@ def encode(
         return back.send("ids", asked["block"].to_numpy(), answers)
 
     words = there.carry(handle_each(about(blocks.parcels, "words"), send_words))
-    ids = back.carry(handle_each(words, encode_distinct))
-    schema = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("ids", ArrayType(IntegerType()))
-    return handle_each(ids, _reassemble, schema, residents=about(blocks.parcels, "documents", "positions"))
+    return back.carry(handle_each(words, encode_distinct)), about(blocks.parcels, "documents", "positions")
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, words_per_shard: int = WORDS_PER_SHARD
+) -> DataFrame:
+    """One row per input row: ``doc_id`` and the ``ids`` of its whole text, without special tokens.
+
+    A null or empty text has no ids. Texts and words may have any length. Repeated rows and null or repeated
+    ids each keep their own row, other columns are ignored, and no rows give no rows. ``block_bytes`` and
+    ``words_per_shard`` bound what a task holds at a time and do not change the result.
+    """
+
+    def finish(block: int, mail: Mail) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"doc_id": doc_ids, "ids": lists}) for doc_ids, lists in _reassemble(mail))
+
+    ids, texts = _encode_words(docs, vocabulary, block_bytes, words_per_shard)
+    return handle_each(ids, finish, StructType.fromDDL("doc_id long, ids array<int>"), texts)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -123,19 +147,28 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     This is a map-side join with the token-byte table, which is broadcast since a vocabulary is of fixed size.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    table = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
-    token_bytes = SparkSession.active().sparkContext.broadcast(table)
-
-    def join_tokens(lists: pa.ListArray) -> pa.BinaryArray:
-        keys = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = token_bytes.value.take(np.where((keys >= 0) & (keys < unknown), keys, unknown))
-        return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(tokens, list_lengths(lists)), b""), None)
+    token_table = SparkSession.active().sparkContext.broadcast(vocabulary.token_table())
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        starts = range(0, len(lists), DOCUMENTS_PER_STEP)
-        return pa.concat_arrays([join_tokens(lists.slice(start, DOCUMENTS_PER_STEP)) for start in starts])
+        steps = (lists.slice(start, DOCUMENTS_PER_STEP) for start in range(0, len(lists), DOCUMENTS_PER_STEP))
+        return pa.concat_arrays([_join_tokens(step, token_table.value) for step in steps])
 
     return decoded(ids)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, by the same rules: ``doc_id``, ``packed_ids`` and the ``decoded`` bytes.
+
+    The ids come as trainers read them, as little-endian unsigned 32-bit integers.
+    """
+    token_table = docs.sparkSession.sparkContext.broadcast(vocabulary.token_table())
+
+    def finish(block: int, mail: Mail) -> Iterator[pa.RecordBatch]:
+        for doc_ids, lists in _reassemble(mail):
+            packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+            decoded = _join_tokens(lists, token_table.value)
+            yield pa.record_batch({"doc_id": doc_ids, "packed_ids": packed, "decoded": decoded})
+
+    ids, texts = _encode_words(docs, vocabulary, BLOCK_BYTES, WORDS_PER_SHARD)
+    return handle_each(ids, finish, StructType.fromDDL("doc_id long, packed_ids binary, decoded binary"), texts)

@@ -1,12 +1,9 @@
 """Each corpus operator applied to its whole table in a folder of Parquet tables."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlake.llm.byte_bpe import Vocabulary, decode, encode
+from depotlake.llm.byte_bpe import Vocabulary, encode_and_decode
 from depotlake.llm.crf import ChainCrf
 from depotlake.llm.decontamination import flag_contaminated
 from depotlake.llm.embedding_dedup import similar_vector_groups
@@ -109,23 +106,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", fold(10).eqNullSafe(0).alias("held_out"), *measures)
 
 
-def round_trip(docs: DataFrame) -> DataFrame:
-    """Encode and decode each document: its ``ids``, their number, and the SHA-256 of them and of their bytes."""
-    vocabulary = Vocabulary.load(VOCABULARY_FILE)
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    return encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": ids_digest("ids"),
-            "decoded_sha256": F.sha2(decode(F.col("ids"), vocabulary), 256),
-        }
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Each document's ``packed_ids``, their number, and the SHA-256 of them and of the bytes that they decode to."""
+    return encode_and_decode(docs, Vocabulary.load(VOCABULARY_FILE)).select(
+        "doc_id",
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
     )
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's tokens, with digests of them and of what they decode to."""
-    return round_trip(read_table(spark, data_dir, "documents")).drop("ids")
+    return tokenized(read_table(spark, data_dir, "documents")).drop("packed_ids")

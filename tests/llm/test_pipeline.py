@@ -1,12 +1,14 @@
 """The documents and the benchmark item here are made up."""
 
+import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from depotlake.llm.byte_bpe import Vocabulary, decode
+from depotlake.llm.byte_bpe import Vocabulary
 from depotlake.llm.documents import store
 from depotlake.llm.queries import VOCABULARY_FILE, read_table
 from depotlake.sources.tables import small_table
@@ -53,8 +55,13 @@ def test_each_stage_removes_just_its_own_cases(spark, tables):
 
 
 def test_the_tokens_decode_to_the_cleaned_texts(spark, tables):
-    text = decode(F.col("ids"), Vocabulary.load(VOCABULARY_FILE)).cast("string")
-    assert_same_rows(corpus_pipeline.run(spark, tables).select("doc_id", text), (CLEAN | {QUOTE: OWN_LINE}).items())
+    tokens, cleaned = Vocabulary.load(VOCABULARY_FILE).token_table().to_pylist(), CLEAN | {QUOTE: OWN_LINE}
+    found = corpus_pipeline.run(spark, tables).collect()
+    assert sorted(row.doc_id for row in found) == sorted(cleaned)
+    for row in found:
+        text = cleaned[row.doc_id].encode()
+        assert b"".join(tokens[n] for n in np.frombuffer(row.packed_ids, "<u4")) == text
+        assert row.decoded_sha256 == hashlib.sha256(text).hexdigest()
 
 
 @pytest.mark.parametrize(("number", "kept"), [(0, range(5, 12)), (1, [11]), (2, [8]), (3, [11]), (4, [11])])
