@@ -45,7 +45,8 @@ def _character_measures(lines: pa.StringArray) -> list[np.ndarray]:
     return [*(counts.reshape(-1, len(_CLASSES)).T / np.maximum(chars, 1)), ends_a_sentence]
 
 
-def _word_measures(lines: pa.StringArray) -> list[np.ndarray]:
+def _word_measures(lines: pa.StringArray, copies: np.ndarray) -> list[np.ndarray]:
+    """All ``copies`` of a line in its text count as one long line: repetition is alike with or without line breaks."""
     dictionary, word, line = nonempty_words(pc.ascii_split_whitespace(lines))
     sizes = pc.binary_length(dictionary).to_numpy()[word]
     words = np.bincount(line, minlength=len(lines))
@@ -55,14 +56,18 @@ def _word_measures(lines: pa.StringArray) -> list[np.ndarray]:
     def mean(values: np.ndarray) -> np.ndarray:
         return np.bincount(line[len(line) - len(values) :], values, len(lines)) / np.maximum(words, 1)
 
+    def repeated(within_line: np.ndarray) -> np.ndarray:
+        """In all copies of a line but one, every word is a repeat."""
+        return 1 - (1 - mean(within_line)) / copies
+
     return [
-        _on_log_scale(words, 200),
+        _on_log_scale(words * copies, 200),
         _on_log_scale(mean(sizes), 30),
         mean(sizes <= _SHORT_WORD_BYTES),
         mean(pc.utf8_is_alpha(dictionary).to_numpy(zero_copy_only=False)[word]),
-        mean(in_order[1:] == in_order[:-1]),
-        mean(placed[1:] == placed[:-1]),
-        mean(placed[2:] == placed[:-2]),
+        repeated(in_order[1:] == in_order[:-1]),
+        repeated(placed[1:] == placed[:-1]),
+        repeated(placed[2:] == placed[:-2]),
     ]
 
 
@@ -78,7 +83,8 @@ def measure_lines(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.nda
     placed = owners(lengths) << 32 | lines.dictionary_encode().indices.to_numpy()
     _, which, copies = np.unique(placed, return_inverse=True, return_counts=True)
     chars = pc.utf8_length(lines).to_numpy()
-    measures = [*_word_measures(lines), *_character_measures(lines), (copies[which] > 1) & (chars > 0)]
+    copies = np.where(chars > 0, copies[which], 1)
+    measures = [*_word_measures(lines, copies), *_character_measures(lines), copies > 1]
     return np.stack(measures, axis=1, dtype=np.float32), chars, lengths
 
 
