@@ -16,7 +16,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,9 +23,7 @@ from pyspark.sql.types import StructType
 from depotlake.llm.batches import as_lists, hash_strings, list_lengths, offsets
 from depotlake.llm.documents import text_or_empty
 from depotlake.llm.parcels import Mail, Route, about, handle_each, questions, store_blocks
-
-# The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from depotlake.llm.pretokens import SPLIT_PATTERN, splitter
 
 BLOCK_BYTES = 8 * 2**20
 WORDS_PER_SHARD = 750_000
@@ -100,13 +97,8 @@ def _encode_words(
     docs: DataFrame, vocabulary: Vocabulary, block_bytes: int, words_per_shard: int
 ) -> tuple[DataFrame, DataFrame]:
     """The parcels that bring each block the ids of its words, and those with the block's documents and positions."""
-    pattern = regex.compile(vocabulary.pattern)
+    split = splitter(vocabulary.pattern)
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-
-    def split(texts: pa.StringArray) -> pa.ListArray:
-        words = [pa.array(pattern.findall(text.as_py()), pa.string()) for text in texts]
-        return as_lists(pa.concat_arrays(words), np.fromiter(map(len, words), int))
-
     blocks = store_blocks(docs.select(F.col("doc_id").cast("long"), text_or_empty()), split, block_bytes)
     there, back = Route.to_shards(blocks.words, words_per_shard), blocks.route
 

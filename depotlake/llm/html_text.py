@@ -2,7 +2,7 @@
 
 Stripping the markup leaves one line per block of text, and blank lines where the layout and the page's
 furniture were. Text lengths are summed over a sliding window of lines. The article starts where that sum
-surges and ends where it dives back to zero.
+surges and ends where it dives back to zero. Surges in other branches of the page's layout are not part of it.
 """
 
 import re
@@ -48,6 +48,7 @@ MODIFIERS = frozenset("category has no tag with without".split())
 
 # A passage or article is left out if it has less than this share of the text of the page's longest.
 MINOR_SHARE = 0.2
+MENU_LINKS = 3
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -57,7 +58,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Line(NamedTuple):
     """``length`` leaves out links. ``article`` is the number of the ``<article>`` that holds the line, or 0.
 
-    A ``certain`` line, such as the page's title, makes a surge however short it is.
+    A ``certain`` line, such as the page's title, makes a surge however short it is. ``place`` is where it
+    stands in the page's ``_Layout``.
     """
 
     text: str = ""
@@ -65,6 +67,34 @@ class Line(NamedTuple):
     article: int = 0
     in_main: bool = False
     certain: bool = False
+    place: int | None = None
+
+
+class _Layout:
+    """The tree of a page's places, numbered from the root, 0. Sibling elements that look alike share a place."""
+
+    def __init__(self) -> None:
+        self.parents = [0]
+        self._places: dict[tuple[int, str, str], int] = {}
+
+    def place(self, parent: int, tag: str, attributes: dict[str, str | None]) -> int:
+        # The sections of one text have different ids.
+        names = (attributes.get("class") or tag != "section" and attributes.get("id") or "").split()
+        place = self._places.setdefault((parent, tag, names[0] if names else ""), len(self.parents))
+        if place == len(self.parents):
+            self.parents.append(parent)
+        return place
+
+    def branch(self, place: int) -> set[int]:
+        """A place with all those inside it and around it."""
+        places = {place}
+        for other in range(place + 1, len(self.parents)):
+            if self.parents[other] in places:
+                places.add(other)
+        while place:
+            place = self.parents[place]
+            places.add(place)
+        return places
 
 
 @dataclass(slots=True)
@@ -75,6 +105,7 @@ class _Element:
     muted: bool = False
     article: int = 0
     in_main: bool = False
+    place: int = 0
     holds_blocks: bool = False
 
 
@@ -107,7 +138,9 @@ class _MarkupStripper(HTMLParser):
         self._spared = spared
         self.lines: list[Line] = []
         self.gaps: set[int] = set()
+        self.layout = _Layout()
         self._stack = [_Element("")]
+        self._parts = self._stack[:]
         self._open = Counter()
         self._elements = 0
         self._pieces: list[str] = []
@@ -136,6 +169,9 @@ class _MarkupStripper(HTMLParser):
             self.around_title.update(list(takewhile(lambda holder: holder not in self.around_title, holders)))
         self._stack.append(_Element(tag, number, len(self.lines), muted, article, parent.in_main or is_main))
         self._open[tag] += 1
+        if tag in LAYOUT:
+            self._stack[-1].place = self.layout.place(self._parts[-1].place, tag, attributes)
+            self._parts.append(self._stack[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -143,8 +179,10 @@ class _MarkupStripper(HTMLParser):
         while self._open[tag]:
             element = self._stack.pop()
             self._open[element.tag] -= 1
-            if element.tag in LAYOUT and element.holds_blocks and not element.muted:
-                self.gaps.update((element.first_line, len(self.lines)))
+            if element.tag in LAYOUT:
+                self._parts.pop()
+                if element.holds_blocks and not element.muted:
+                    self.gaps.update((element.first_line, len(self.lines)))
             if element.tag == tag:
                 break
 
@@ -169,8 +207,10 @@ class _MarkupStripper(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             # The separators between the links of a menu are no prose either.
             length = 0 if self._link_chars > 0.6 * len(text) else len(text) - self._link_chars
-            within = self._stack[-1]
-            self.lines.append(Line(text, length, within.article, within.in_main, self._open["h1"] > 0))
+            within, part = self._stack[-1], self._parts[-1]
+            # A ``<div>`` that holds just text is a paragraph of the place around it.
+            place = part.place if part.holds_blocks else self.layout.parents[part.place]
+            self.lines.append(Line(text, length, within.article, within.in_main, self._open["h1"] > 0, place))
         self._pieces, self._link_chars = [], 0
 
 
@@ -187,13 +227,12 @@ def _declared_content(lines: list[Line]) -> list[bool]:
     return [line.article in articles or line.in_main and (line.certain or not articles) for line in lines]
 
 
-def _lines_with_blanks(page: _MarkupStripper, window: int) -> list[Line]:
+def _lines_with_blanks(page: _MarkupStripper, declared: list[bool], window: int) -> list[Line]:
     """The page's lines, with a window of blank ones at each gap in its layout.
 
     If the page declares its content, the prose in that is marked ``certain`` and all other lines become blank.
     """
-    declared, lines = _declared_content(page.lines), []
-    declares_any = any(declared)
+    declares_any, lines = any(declared), []
     for number, (line, inside) in enumerate(zip(page.lines, declared)):
         lines += [Line()] * (window if number in page.gaps else 0)
         if declares_any:
@@ -215,15 +254,40 @@ def dense_spans(lengths: np.ndarray, window: int, surge: int) -> list[slice]:
     return [slice(rise, dive - window + 1) for rise, dive in zip(rises[surges], dives[surges])]
 
 
+def _article_spans(lines: list[Line], spans: list[slice], layout: _Layout, surge: int) -> list[slice]:
+    """Choose among the dense passages of a page that does not declare its content.
+
+    The article's core is the passage with a title and several full paragraphs, or else the longest. The article
+    reaches from the last title before its core to the last long passage in the core's branch of the layout.
+    That leaves out sidebars, notices and reader comments whose names do not give them away.
+    """
+    passages = [lines[span] for span in spans]
+    sizes = [sum(line.length for line in passage) for passage in passages]
+    titled = [any(line.certain for line in passage) for passage in passages]
+    paragraphs = [sum(line.length >= surge and not line.certain for line in passage) for passage in passages]
+    core = max(range(len(passages)), key=lambda n: (titled[n] and paragraphs[n] > 1, sizes[n]))
+    branch = layout.branch(max(passages[core], key=lambda line: (line.length, line.certain)).place)
+    in_branch = [any(line.place in branch for line in passage) for passage in passages]
+    long = [size >= MINOR_SHARE * sizes[core] for size in sizes]
+    title = max((n for n in range(core + 1) if titled[n]), default=core)
+    links = sum(line.text != "" and not line.length for line in lines[spans[title].stop : spans[core].start])
+    # A bare heading elsewhere, with a menu between it and the text, is the name of the site.
+    if links >= MENU_LINKS and not in_branch[title] and not paragraphs[title]:
+        title = core
+    ends = [title, *(n for n in range(len(passages)) if in_branch[n] and (long[n] or titled[n] and n > core))]
+    return [spans[n] for n in range(min(ends), max(ends) + 1) if n == title or in_branch[n] or long[n]]
+
+
 def _cut(page: _MarkupStripper, html: str, window: int, surge: int) -> str:
     page.feed(html)
     page.close()
-    lines = _lines_with_blanks(page, window)
+    declared = _declared_content(page.lines)
+    lines = _lines_with_blanks(page, declared, window)
     lengths = np.array([max(line.length, surge * line.certain) for line in lines])
     spans = dense_spans(lengths, window, surge)
-    least = MINOR_SHARE * max((lengths[span].sum() for span in spans), default=0)
-    kept = [span for span in spans if lengths[span].sum() >= least or any(line.certain for line in lines[span])]
-    return " ".join(line.text for span in kept for line in lines[span] if line.text)
+    if len(spans) > 1 and not any(declared):
+        spans = _article_spans(lines, spans, page.layout, surge)
+    return " ".join(line.text for span in spans for line in lines[span] if line.text)
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:

@@ -1,15 +1,17 @@
 import random
+import sys
 from collections import Counter
 
+import pyarrow as pa
 import pytest
-import regex
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from depotlake.llm import byte_bpe
 from depotlake.llm.byte_bpe import Vocabulary, decode, encode, merge_bytes
+from depotlake.llm.pretokens import SPLIT_PATTERN, splitter
 from depotlake.llm.queries import VOCABULARY_FILE
 from depotlake.sources.tables import small_table
 from tests.compare import assert_same_rows
@@ -26,15 +28,35 @@ def library(vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def split():
+    return splitter()
+
+
+@settings(deadline=None)
 @given(text=st.text() | st.text("aAsté'  \n\t\x1c\x85  😀1½."))
-def test_splitting_and_merging_agree_with_tiktoken(vocabulary, library, text):
-    words = regex.findall(vocabulary.pattern, text)
+def test_splitting_and_merging_agree_with_tiktoken(vocabulary, library, split, text):
+    words = split(pa.array([text]))[0].as_py()
     assert [n for word in words for n in merge_bytes(word.encode(), vocabulary.ranks)] == library.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("before", ["a", "1"])
+def test_every_character_continues_a_word_exactly_if_it_does_in_tiktoken(split, before):
+    # In this made-up vocabulary ``before`` merges with any next byte, so the ids show where its word ends.
+    tokens = [start + bytes([byte]) for start in (b"", before.encode()) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    points = [*range(128, 0xD800), *range(0xE000, sys.maxunicode + 1)]
+    text = "".join(f"{before}{chr(point)}\n" for point in points)
+    expected = [n >= 256 for n in library.encode_ordinary(text) if tokens[n].startswith(before.encode())]
+    found = [word != before for word in split(pa.array([text]))[0].as_py() if word.startswith(before)]
+    assert not [point for point, ours, theirs in zip(points, found, expected, strict=True) if ours != theirs]
+
+
 def test_a_corpus_in_many_blocks_encodes_like_tiktoken_and_decodes_to_itself(spark, short_hops, vocabulary, library):
     source = random.Random(8)
     rows = [(n, prose(source, 40)) for n in range(300)] + [(300, "I'll  say <|endoftext|>\n\n 12,5 ")] + odd_rows()
+    rows.append((301, "A recent letter \U000323b0's and digit \U00011de0's ids"))
     encoded = encode(documents(spark, rows), vocabulary, block_bytes=8000, words_per_shard=1000)
     found = encoded.withColumn("decoded", decode(F.col("ids"), vocabulary))
     assert_same_rows(found, [(n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows])

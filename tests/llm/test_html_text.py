@@ -39,6 +39,28 @@ def test_a_page_without_hints_is_cut_by_its_distribution_alone():
     assert main_text(html) == f"Harbour news {FIRST} Yes. {SECOND} End."
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<div class='k4'><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p></div>",
+        "<div id='k4'><h2>{}</h2><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<h1>{}</h1><div class='k4'><p>{}</p><p>{}</p><p>{}</p></div>",
+        "<div class='k3'><h1>{}</h1><p>{}</p></div><div class='k4'><p>{}</p><p>{}</p></div>",
+        "<div class='k4 first'><h1>{}</h1><p>{}</p><p>{}</p></div><div class='k4'><p>{}</p></div>",
+        "<h1>{}</h1><section id='one'><p>{}</p><p>{}</p></section><section id='two'><p>{}</p></section>",
+        "<div class='k4'><h1>{}</h1><div class='k5'><p>{}</p><p>{}</p></div><p>{}</p></div>",
+        "<div class='k4'><h1>{}</h1><p>{}</p><p>{}</p><div class='k5'><p>{}</p></div></div>",
+    ],
+)
+def test_prose_in_other_branches_of_the_layout_goes_whatever_its_name(article):
+    other = "Here are some words that have nothing to do with the article, although they fill a whole line."
+    comments = f"<div class='k8'><div>A reader</div><p>{other}</p></div>" * 4
+    html = f"""<body><div class='k0'><h1>Site</h1>{MENU}</div><div class='k1'><p>{other}</p></div>
+        <div class='k2'>{article.format("Harbour news", FIRST, SECOND, FIRST)}<div class='k7'>{comments}</div></div>
+        <div class='k9'><h3>About us</h3><p>{other}</p></div>"""
+    assert main_text(html) == f"Harbour news {FIRST} {SECOND} {FIRST}"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -54,6 +76,16 @@ def test_a_page_without_hints_is_cut_by_its_distribution_alone():
         ("<form><main><p>Inside</p></main></form>", "Inside"),
         ("<article><table><tr><td>a<td>b</table><pre><span class='comment'># c</span></pre></article>", "a b # c"),
         ("<p>1 < 2<![odd]></p></div></b>", "1 < 2"),
+        pytest.param(
+            f"<div id='a'><h1>Hi</h1><p>{FIRST}<p>{SECOND}</div><div id='b'><ol>{f'<li>{FIRST}' * 30}</ol></div>",
+            f"Hi {FIRST} {SECOND}",
+            id="comments longer than the article",
+        ),
+        pytest.param(
+            f"<section>{f'<p>{FIRST}' * 9}</section><section><p>{SECOND}</section><section>{f'<p>{FIRST}' * 9}",
+            " ".join([*[FIRST] * 9, SECOND, *[FIRST] * 9]),
+            id="short section between long ones",
+        ),
         (MENU, ""),
         ("<script>never closed", ""),
         pytest.param("Start" + "<!--x>" * 200_000, "Start", id="endless comment"),
