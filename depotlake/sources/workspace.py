@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from depotlake.sources import storage
 from depotlake.sources.tables import save_table
 
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only local mode may leave that unset."""
@@ -25,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
     """A shared path that nothing has used yet."""
-    return storage.join(parent or shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return storage.join(parent or _STEP_FOLDER.get() or shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
@@ -33,6 +36,20 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return storage.staging_folder(spark, shared_root(spark))
 
 
+@contextmanager
+def tidy_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block once it has succeeded: all new folders that were given no parent.
+
+    The block must write its result elsewhere, since a DataFrame may still read from those tables.
+    """
+    with scratch_folder(spark) as folder:
+        token = _STEP_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _STEP_FOLDER.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage with a reliable checkpoint."""
     shared_root(rows.sparkSession)

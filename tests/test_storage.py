@@ -13,7 +13,7 @@ from depotlake.session import temporary_settings
 from depotlake.sources import partitioned, storage
 from depotlake.sources.partitioned import KEYLESS, PartitionedTable
 from depotlake.sources.tables import append_if_any, save_table, small_table
-from depotlake.sources.workspace import new_folder
+from depotlake.sources.workspace import new_folder, store_pass, tidy_step
 from tests.compare import assert_same_rows
 from tests.rows import sale, sales
 from tests.stops import stop_at_move
@@ -185,3 +185,12 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     folder = new_folder(spark, "trial")
     assert folder.startswith(spark.sparkContext.getCheckpointDir()) and folder != new_folder(spark, "trial")
     assert spark.conf.get("spark.checkpoint.dir", "") in folder
+
+
+def test_a_tidy_step_removes_only_its_own_intermediate_tables(spark, tmp_path):
+    before = store_pass(spark.range(3))
+    with tidy_step(spark):
+        intermediate = store_pass(before)
+        result = store_pass(intermediate, str(tmp_path))
+    tables = before, intermediate, result, store_pass(result)
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in tables] == [True, False, True, True]
