@@ -5,6 +5,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 and extra columns included, and every stage turns no rows into no rows.
 """
 
+import posixpath
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from depotlake.llm.line_dedup import delete_repeated_runs
 from depotlake.llm.quality import quality
 from depotlake.llm.queries import MIN_QUALITY, quality_model, read_table, tokenized
 from depotlake.llm.simhash import drop_near_duplicates
+from depotlake.sources import storage
+from depotlake.sources.workspace import new_folder, tidy_step
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +67,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet below ``work_dir`` and read again.
+
+    By default that is a new shared folder. Given the same one again, a run that was stopped goes on after its last
+    finished stage, so other input needs another folder. A stage's intermediate tables are removed when it ends.
+    """
+    work_dir = work_dir or new_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        attempts = storage.join(work_dir, name)
+        if finished := storage.find(spark, attempts, "*/_SUCCESS"):
+            docs = spark.read.parquet(storage.escape_glob(posixpath.dirname(finished[0])))
+        else:
+            with tidy_step(spark):
+                docs = store(stage(spark, docs, sf_dir), attempts)
     return docs
 
 
@@ -76,5 +89,6 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    parser.add_argument("--work-dir", help="a shared folder for the stages' results; name it again to resume a run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    run(build_session(), arguments.data_dir, arguments.work_dir).write.parquet(arguments.output)

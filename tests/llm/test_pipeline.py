@@ -11,6 +11,7 @@ import corpus_pipeline
 from depotlake.llm.byte_bpe import Vocabulary
 from depotlake.llm.documents import store
 from depotlake.llm.queries import VOCABULARY_FILE, read_table
+from depotlake.sources import storage
 from depotlake.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, junk, odd_rows, prose
@@ -64,6 +65,30 @@ def test_the_tokens_decode_to_the_cleaned_texts(spark, tables):
         assert row.decoded_sha256 == hashlib.sha256(text).hexdigest()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tables, tmp_path, monkeypatch):
+    calls, intermediate = [], []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        kept = store(docs.where("doc_id < 3"))
+        intermediate.extend(kept.inputFiles())
+        return kept
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        stops = F.lit(calls.count("second") == 1) & (F.col("doc_id") == 2)
+        return docs.select(F.when(stops, F.raise_error("stopped on purpose")).otherwise(F.col("doc_id")).alias("id"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    work_dir = str(tmp_path / "work [1]")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, tables, work_dir)
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.run(spark, tables, work_dir), [(0,), (1,), (2,)])
+    assert calls == ["first", "second", "second"]
+    assert intermediate and not any(storage.exists(spark, file) for file in intermediate)
+
+
 @pytest.mark.parametrize(("number", "kept"), [(0, range(5, 12)), (1, [11]), (2, [8]), (3, [11]), (4, [11])])
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tables, number, kept):
     _, stage = corpus_pipeline.STAGES[number]
