@@ -99,18 +99,19 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     orders documents with equal ids. So the first occurrence of every line stays, as do short chance repeats.
 
     Every row comes back with its columns, the shortened ``text``, ``deleted_lines`` and ``deleted_runs``
-    (line numbers from 0), which replace columns of those names. A null text stays null, and a copy of a whole
-    text becomes empty. Rows with the same id and text are one document and get the same result. Texts and
-    runs may have any length. No rows give no rows.
+    (line numbers from 0), which replace columns of those names in any case. A null text stays null, and a copy
+    of a whole text becomes empty. Rows with the same id and text are one document and get the same result. Texts
+    and runs may have any length. No rows give no rows.
     """
     listed = F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs")
     deletions = store(repeated_runs(docs, min_chars).groupBy("document").agg(listed))
     marked = keyed(docs).join(broadcast_if_small(deletions), "document", "left")
     deleted = _deleted_flags(F.col("runs"))
     kept = F.zip_with(F.split("row.text", "\n"), deleted, lambda line, gone: F.when(~gone.eqNullSafe(True), line))
-    columns = {name: F.col("row")[name] for name in docs.columns} | {
+    added = {
         "text": F.when(F.isnull("runs"), F.col("row.text")).otherwise(F.array_join(kept, "\n")),
         "deleted_lines": F.zeroifnull(F.array_size(F.array_remove(deleted, False))),
         "deleted_runs": F.coalesce("runs", F.array()),
     }
-    return marked.select(*[column.alias(name) for name, column in columns.items()])
+    given = {name.lower() if name.lower() in added else name: F.col("row")[name] for name in docs.columns}
+    return marked.select(*[column.alias(name) for name, column in (given | added).items()])

@@ -73,3 +73,8 @@ def test_a_filter_on_a_shortened_text_of_very_many_lines_takes_linear_time(spark
 
 def test_no_rows(spark):
     assert delete_repeated_runs(documents(spark, [])).isEmpty()
+
+
+def test_columns_that_clash_in_another_case_are_replaced(spark):
+    docs = small_table(spark, [(1, "One line.", "mine")], "doc_id long, Text string, DELETED_LINES string")
+    assert_same_rows(delete_repeated_runs(docs).select("text", "deleted_lines"), [("One line.", 0)])
