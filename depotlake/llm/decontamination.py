@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from depotlake.llm.batches import by_size
 from depotlake.llm.documents import document_key, keyed, store, text_or_empty
 from depotlake.llm.templates import Lexicon, Words
-from depotlake.operators.joins import broadcast_if_small
+from depotlake.operators.joins import broadcast_if_small, lookup
 
 TEXT_BYTES_PER_STEP = 2**17
 # The Bloom filter grows with the benchmark up to 32 MiB. Beyond that it only lets more windows on to the join.
@@ -113,25 +113,23 @@ def _consistency(pairs: Column) -> Column:
     return F.coalesce(F.try_divide(F.least(olds, news), F.size(pairs)), F.lit(1.0))
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rules: MatchRules | None = None) -> DataFrame:
-    """One row per passage that repeats a ``benchmark`` item (``item_id``, ``text``).
+def _item_key() -> Column:
+    return F.xxhash64("text").alias("item")
 
-    It has the ``document``, the ``item_id``, its ``first_word`` and ``last_word`` from 0, whether it matched
-    ``verbatim`` or as a template, its ``coverage`` of the item and the ``consistency`` of its slots. An
-    unchanged copy matches in both ways. The benchmark may have any size: only a filter of it is broadcast.
-    """
+
+def _passages(docs: DataFrame, benchmark: DataFrame, rules: MatchRules | None) -> DataFrame:
+    """The passages of each distinct ``item`` text, so that copies of an item do not multiply the join."""
     rules = rules or MatchRules()
-    items = benchmark.select("item_id", "text").distinct()
-    items = _windows(items, F.col("item_id"), rules, range(rules.min_words, rules.window + 1))
+    items = _windows(benchmark.select("text").distinct(), _item_key(), rules, range(rules.min_words, rules.window + 1))
     items = store(items.where(F.col("size") == F.least("text_length", F.lit(rules.window))))
     sizes = [row.size for row in items.select("size").distinct().collect()]
     found = _windows(docs, document_key(), rules, sizes, _BloomFilter(items)).withColumnRenamed("owner", "document")
 
     keys = ["hash", "verbatim", "size"]
-    names = {"owner": "item_id", "start": "item_start", "text_length": "item_length", "slots": "item_slots"}
+    names = {"owner": "item", "start": "item_start", "text_length": "item_length", "slots": "item_slots"}
     matches = found.join(broadcast_if_small(items.select(*keys, *names).withColumnsRenamed(names)), keys)
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    passages = matches.groupBy("document", "item_id", "item_length", "verbatim", "size", offset).agg(
+    passages = matches.groupBy("document", "item", "item_length", "verbatim", "size", offset).agg(
         F.min("first_word").alias("first_word"),
         F.max("last_word").alias("last_word"),
         F.collect_set("start").alias("starts"),
@@ -141,9 +139,19 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     coverage = F.size(F.array_distinct(covered)) / F.col("item_length")
     measured = passages.withColumns({"coverage": coverage, "consistency": _consistency(F.col("pairs"))})
     refilled = (F.col("coverage") >= rules.min_coverage) & (F.col("consistency") >= rules.min_consistency)
-    return measured.where(F.col("verbatim") | refilled).select(
-        "document", "item_id", "first_word", "last_word", "verbatim", "coverage", "consistency"
-    )
+    return measured.where(F.col("verbatim") | refilled)
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rules: MatchRules | None = None) -> DataFrame:
+    """One row per passage that repeats a ``benchmark`` item (``item_id``, ``text``).
+
+    It has the ``document``, the ``item_id``, its ``first_word`` and ``last_word`` from 0, whether it matched
+    ``verbatim`` or as a template, its ``coverage`` of the item and the ``consistency`` of its slots. An
+    unchanged copy matches in both ways. The benchmark may have any size: only a filter of it is broadcast.
+    """
+    ids = store(benchmark.select(_item_key(), "item_id").distinct())
+    named = lookup(_passages(docs, benchmark, rules), broadcast_if_small(ids), ["item"])
+    return named.select("document", "item_id", "first_word", "last_word", "verbatim", "coverage", "consistency")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules | None = None) -> DataFrame:
@@ -171,5 +179,5 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules |
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules | None = None) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` finds clean."""
-    contaminated = store(benchmark_passages(docs, benchmark, rules).select("document").distinct())
+    contaminated = store(_passages(docs, benchmark, rules).select("document").distinct())
     return keyed(docs).join(broadcast_if_small(contaminated), "document", "anti").select("row.*")
