@@ -27,6 +27,7 @@ from depotlake.llm.pretokens import SPLIT_PATTERN, splitter
 
 BLOCK_BYTES = 8 * 2**20
 WORDS_PER_SHARD = 750_000
+WORDS_PER_STEP = 4096
 DOCUMENTS_PER_STEP = 256
 
 
@@ -73,6 +74,13 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _merge_all(words: pa.BinaryArray, ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """The ids of each word. Only a few are Python objects at a time, as which they take several times the space."""
+    steps = (words.slice(start, WORDS_PER_STEP).to_pylist() for start in range(0, len(words), WORDS_PER_STEP))
+    ids = [pa.array([merge_bytes(word, ranks) for word in step], pa.list_(pa.int32())) for step in steps]
+    return pa.concat_arrays(ids)
+
+
 def _reassemble(block: Mail) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """Put each word's ids at all its positions. Yields some documents at a time, as their own ids and their tokens'."""
     ids = pa.array([], pa.list_(pa.int32()))
@@ -109,7 +117,7 @@ def _encode_words(
     def encode_distinct(shard: int, mail: Mail) -> Iterator[pa.RecordBatch]:
         asked = mail["words"]
         words = asked["word"].combine_chunks().cast(pa.binary()).dictionary_encode()
-        ids = pa.array([merge_bytes(word, ranks.value) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
+        ids = _merge_all(words.dictionary, ranks.value)
         answers = pa.table({"slot": asked["slot"], "ids": ids.take(words.indices)})
         return back.send("ids", asked["block"].to_numpy(), answers)
 
