@@ -1,4 +1,5 @@
 import random
+import struct
 import sys
 from collections import Counter
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from depotlake.llm import byte_bpe
-from depotlake.llm.byte_bpe import Vocabulary, decode, encode, merge_bytes
+from depotlake.llm.byte_bpe import Vocabulary, decode, encode, encode_and_decode, merge_bytes
 from depotlake.llm.pretokens import SPLIT_PATTERN, splitter
 from depotlake.llm.queries import VOCABULARY_FILE
 from depotlake.sources.tables import small_table
@@ -62,6 +63,17 @@ def test_a_corpus_in_many_blocks_encodes_like_tiktoken_and_decodes_to_itself(spa
     assert_same_rows(found, [(n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows])
 
 
+def test_one_pass_in_small_steps_packs_the_same_ids(spark, monkeypatch, vocabulary, library):
+    monkeypatch.setattr(byte_bpe, "WORDS_PER_STEP", 7)
+    monkeypatch.setattr(byte_bpe, "DOCUMENTS_PER_STEP", 3)
+    source = random.Random(9)
+    rows = [(n, prose(source, 20)) for n in range(40)] + odd_rows()
+    encoded = [(n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows]
+    expected = [(n, struct.pack(f"<{len(ids)}I", *ids), text) for n, ids, text in encoded]
+    assert_same_rows(encode_and_decode(documents(spark, rows), vocabulary), expected)
+    assert encode_and_decode(documents(spark, []), vocabulary).isEmpty()
+
+
 def test_each_distinct_word_is_encoded_once(spark, monkeypatch, vocabulary):
     # Stands in for the merging: a word that is encoded twice gets two different ids.
     monkeypatch.setattr(byte_bpe, "merge_bytes", lambda word, ranks: [random.SystemRandom().getrandbits(31)])
