@@ -6,7 +6,7 @@ surges and ends where it dives back to zero. Surges in other branches of the pag
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -25,14 +25,25 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LAYOUT = frozenset("article aside body center div footer form header main nav section table".split())
 BLOCKS = LAYOUT.union(
-    HEADINGS, "address blockquote caption dd details dl dt figcaption figure hr li ol p pre summary td th tr ul".split()
+    HEADINGS,
+    """address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol p pre summary
+    td th tr ul""".split(),
 )
 NEVER_TEXT = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
-# The open elements that a start tag ends, since their end tags are optional.
-ENDED_BY = {"a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# The open elements that a start tag ends, since their end tags are optional, and the containers that it stays within.
+ENDED_BY = {
+    "a": (("a",), BLOCKS),
+    "li": (("li",), ("menu", "ol", "table", "ul")),
+    "dd": (("dd", "dt"), ("dl",)),
+    "dt": (("dd", "dt"), ("dl",)),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("td", "th", "tr"), ("table",)),
+}
 
 # Words in a class, id or role that mark the page's furniture, its header and its content.
 FURNITURE_WORDS = frozenset(
@@ -120,6 +131,9 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_content: bool)
     sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     labels = " ".join(attributes.get(source) or "" for source in sources).split()
     names = [words for label in labels if (words := [word.lower() for word in _NAME_WORDS.findall(label)])]
+    # Sidebars and comments have content too, so their plain names outweigh that word.
+    if tag != "article" and any(FURNITURE_WORDS.issuperset(words) for words in names):
+        return True
     if any(CONTENT_WORDS.issuperset(words) for words in names):
         return False
     marks = FURNITURE_WORDS if in_content else FURNITURE_WORDS | HEADER_WORDS
@@ -141,14 +155,14 @@ class _MarkupStripper(HTMLParser):
         self.layout = _Layout()
         self._stack = [_Element("")]
         self._parts = self._stack[:]
-        self._open = Counter()
+        self._open: dict[str, list[int]] = defaultdict(list)
         self._elements = 0
         self._pieces: list[str] = []
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._stack[-1].tag in ENDED_BY.get(tag, ()):
-            self.handle_endtag(self._stack[-1].tag)
+        if tag in ENDED_BY:
+            self._end_siblings(*ENDED_BY[tag])
         if tag in BLOCKS:
             self.handle_endtag("p")
             self._stack[-1].holds_blocks = True
@@ -157,6 +171,9 @@ class _MarkupStripper(HTMLParser):
         if tag in VOID:
             return
         parent, attributes = self._stack[-1], dict(attrs)
+        # An anchor that only names a place is no link, and is often left open.
+        if tag == "a" and attributes and attributes.keys() <= {"id", "name"}:
+            return
         is_main = tag == "main" or attributes.get("role") == "main"
         # Highlighted code has classes such as ``comment``.
         named = {} if self._open["pre"] or self._open["code"] else attributes
@@ -168,7 +185,7 @@ class _MarkupStripper(HTMLParser):
             holders = (element.number for element in reversed(self._stack))
             self.around_title.update(list(takewhile(lambda holder: holder not in self.around_title, holders)))
         self._stack.append(_Element(tag, number, len(self.lines), muted, article, parent.in_main or is_main))
-        self._open[tag] += 1
+        self._open[tag].append(number)
         if tag in LAYOUT:
             self._stack[-1].place = self.layout.place(self._parts[-1].place, tag, attributes)
             self._parts.append(self._stack[-1])
@@ -176,9 +193,11 @@ class _MarkupStripper(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
+        if tag == "br":
+            self.handle_data(" ")
         while self._open[tag]:
             element = self._stack.pop()
-            self._open[element.tag] -= 1
+            self._open[element.tag].pop()
             if element.tag in LAYOUT:
                 self._parts.pop()
                 if element.holds_blocks and not element.muted:
@@ -203,6 +222,13 @@ class _MarkupStripper(HTMLParser):
         super().close()
         self._end_line()
 
+    def _end_siblings(self, tags: Collection[str], containers: Collection[str]) -> None:
+        """End the innermost open element of each tag, with all in it, unless a container was opened inside it."""
+        for tag in tags:
+            numbers = self._open[tag]
+            if numbers and all(self._open[other][-1] < numbers[-1] for other in containers if self._open[other]):
+                self.handle_endtag(tag)
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             # The separators between the links of a menu are no prose either.
@@ -210,7 +236,7 @@ class _MarkupStripper(HTMLParser):
             within, part = self._stack[-1], self._parts[-1]
             # A ``<div>`` that holds just text is a paragraph of the place around it.
             place = part.place if part.holds_blocks else self.layout.parents[part.place]
-            self.lines.append(Line(text, length, within.article, within.in_main, self._open["h1"] > 0, place))
+            self.lines.append(Line(text, length, within.article, within.in_main, bool(self._open["h1"]), place))
         self._pieces, self._link_chars = [], 0
 
 

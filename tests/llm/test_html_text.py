@@ -96,6 +96,30 @@ def test_small_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<table><tr><td class='sidebar'><p>Offers<td><h2>Hi</h2><p>{}<p>{}</table>",
+        "<table><tr class='nav'><td><b>Home<tr><td><h1>Hi</h1><p>{}<p>{}</table>",
+        "<table><tr><td class='sidebar'><table><tr><td>Offers<td>More</table><td><h2>Hi</h2><p>{}<p>{}</table>",
+        "<article><h1>Hi</h1><ul><li class='ad'><p>Buy<ul><li>this<li>that</ul><li><p>{}<li>{}</ul></article>",
+        "<article><h1>Hi</h1><dl><dt class='ad'><i>Buy<dd>{}<dd>{}</dl></article>",
+        "<article><a name='top'><h1>Hi</h1><p>{}</p><p>{}</p></article>",
+        "<article><hgroup>Hi</hgroup>{}</br>{}<noframes>Get another browser</noframes></article>",
+    ],
+)
+def test_sloppy_markup_loses_no_text(html):
+    assert main_text(html.format(FIRST, SECOND)) == f"Hi {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "names", ["class='comment content'", "id='sidebar' class='content'", "role='navigation' class='main'"]
+)
+def test_furniture_goes_even_if_it_is_also_called_content(names):
+    html = f"<main><div class='post comments-open'><p>{FIRST}</p></div><div {names}><p>{SECOND}</p></div></main>"
+    assert main_text(html) == FIRST
+
+
 @given(st.lists(st.sampled_from([*"<>&;#!-[]/='\" a1", "<p>", "</p>", "<div", "<a>", "<![", "<article>", "&#x"])))
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces))
