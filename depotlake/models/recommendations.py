@@ -5,6 +5,9 @@ mixture of multinomials, fitted by alternately estimating the distributions and
 customers. A pass costs two joins and two aggregations over the purchases. Customers are never paired
 with all products, nor products with each other, and scores are summed as integers, so the result
 does not depend on row order or partitioning.
+
+Only tables of products are broadcast, and only once they are measured. Whatever grows with the customers is
+joined by a shuffle.
 """
 
 from datetime import date
@@ -12,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlake.operators.joins import lookup
+from depotlake.operators.joins import broadcast_or_merge, lookup
 from depotlake.operators.ordered import number_rows
 from depotlake.sources.workspace import materialize, store_pass
 
@@ -45,7 +48,7 @@ def _likeliest_groups(purchases: DataFrame, sizes: list[int]) -> DataFrame:
 
     Their own purchases are first taken out of their present group, or they would hardly ever leave it.
     """
-    products = _product_counts(purchases, sizes).withColumn("logs", F.transform("counts", _whole_log))
+    products = materialize(_product_counts(purchases, sizes).withColumn("logs", F.transform("counts", _whole_log)))
     taste, bought = F.col("taste"), F.col("bought")
 
     def fit(size: Column, group: Column) -> Column:
@@ -53,7 +56,7 @@ def _likeliest_groups(purchases: DataFrame, sizes: list[int]) -> DataFrame:
         return F.when(group == taste, staying).otherwise(F.get("sums", group) - bought * _whole_log(size))
 
     return (
-        lookup(purchases, products, ["product"])
+        lookup(purchases, broadcast_or_merge(products), ["product"])
         .groupBy("customer_id", taste)
         .agg(
             F.count("*").alias("bought"),
@@ -65,18 +68,25 @@ def _likeliest_groups(purchases: DataFrame, sizes: list[int]) -> DataFrame:
     )
 
 
+def _purchases_by_taste(baskets: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per customer and product, with the customer's present ``taste``."""
+    joined = lookup(baskets, members.hint("merge"), ["customer_id"])
+    return joined.select("customer_id", "taste", F.explode("basket").alias("product"))
+
+
 def learn_tastes(purchases: DataFrame, groups: int, passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Fit the mixture to distinct ``customer_id, product`` rows.
 
     Returns each customer's ``taste``, and per taste and product a ``score``: its share of the group's purchases.
     """
     first_guess = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(groups)).cast("int").alias("taste")
-    members = store_pass(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), first_guess))
+    baskets = store_pass(purchases.groupBy("customer_id").agg(F.collect_list("product").alias("basket")))
+    members = baskets.select("customer_id", F.size("basket").cast("long").alias("bought"), first_guess)
     for _ in range(passes):
         sizes = _group_sizes(members, groups)
-        members = store_pass(_likeliest_groups(lookup(purchases, members, ["customer_id"]), sizes))
+        members = store_pass(_likeliest_groups(_purchases_by_taste(baskets, members), sizes))
     sizes = _group_sizes(members, groups)
-    counts = _product_counts(lookup(purchases, members, ["customer_id"]), sizes)
+    counts = _product_counts(_purchases_by_taste(baskets, members), sizes)
     shares = F.zip_with("counts", F.lit(sizes), lambda count, size: count / size)
     return members, counts.select("product", F.posexplode(shares).alias("taste", "score"))
 
@@ -90,8 +100,11 @@ def recommend_products(
     """
     pair = ["customer_id", "product"]
     early = F.col("order_date") < cutoff
+    lines = sales.select(*pair, "order_date").dropna().withColumnRenamed("product", "name")
+    # From here on a product is its number in the order of names, which is far less to shuffle than its name.
+    names = broadcast_or_merge(materialize(number_rows(lines.select("name").distinct(), [], ["name"], "product")))
     history = materialize(
-        sales.dropna(subset=[*pair, "order_date"])
+        lookup(lines, names, ["name"])
         .groupBy(*pair)
         .agg(F.bool_or(early).alias("bought_before"), F.bool_or(~early).alias("bought_later"))
     )
@@ -100,12 +113,13 @@ def recommend_products(
 
     # The top of a chart holds enough new products once it is longer by all that the customer has bought.
     reach = members.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought") + places)))
-    return (
-        lookup(reach, charts, ["taste", "rank"])
-        .join(history, pair, "left")
+    suggestions = (
+        lookup(reach, broadcast_or_merge(materialize(charts.drop("falling"))), ["taste", "rank"])
+        .join(history.hint("merge"), pair, "left")
         .fillna(False, ["bought_before", "bought_later"])
         .where(~F.col("bought_before"))
         .withColumn("place", F.row_number().over(Window.partitionBy("customer_id").orderBy("rank")))
         .where(F.col("place") <= places)
-        .select("customer_id", "place", "product", "score", "bought_later")
     )
+    named = lookup(suggestions, names, ["product"])
+    return named.select("customer_id", "place", F.col("name").alias("product"), "score", "bought_later")

@@ -42,6 +42,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def broadcast_or_merge(table: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, but if the table does not fit, neither side of the join is broadcast.
+
+    Spark would choose by its own estimate, which takes packed files and exploded arrays for far less than they are.
+    """
+    return table.hint("broadcast" if is_small(table) else "merge")
+
+
 def lookup_table(table: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once and broadcast it if it fits.
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from depotlake.jobs.load import parse_lines
 from depotlake.models import anomalies, customers, demand, headers, recommendations
+from depotlake.operators import joins
 from depotlake.operators.cleaning import clean_files
 from depotlake.plans import learning
 from depotlake.sources.tables import read_table
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.rows import NAN, sale, sales, upload_lines
 
 CUTOFF = date(2025, 3, 31)
@@ -126,6 +127,18 @@ def test_suggestions_are_new_ordered_and_blind_to_later_lines(spark):
     assert_same_rows(blind, [row[:-1] for row in suggested])
 
 
+def test_suggestions_broadcast_nothing_that_was_not_measured_to_fit(spark, monkeypatch):
+    draw = random.Random(16)
+    bought = [sale(before_cutoff(1), customer_id=f"CUS{i % 30}", product=f"P{draw.randrange(20)}") for i in range(150)]
+    history = sales(spark, *bought)
+    expected = recommendations.recommend_products(history, CUTOFF, passes=1).collect()
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    suggested = recommendations.recommend_products(history, CUTOFF, passes=1)
+    assert_same_rows(suggested, expected)
+    assert "BroadcastExchange" not in physical_plan(suggested)
+
+
 def test_planted_load_faults_are_found_and_normal_days_are_not(spark):
     draw, lines = random.Random(12), [sale(None), sale(date(1970, 1, 1)), sale(region=None)]
     faults = {30: "missing_load", 61: "doubled_load", 90: "misread_prices", 110: "lost_totals"}
