@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from depotlake.functions.money import cents, revenue_cents, sum_cents, sum_or_zero, to_amount, units
 from depotlake.functions.numbers import ratio
+from depotlake.operators.joins import broadcast_or_merge, lookup
 from depotlake.operators.quantiles import interpolated_percentile, rank_values
 from depotlake.operators.routing import filter_dated
 from depotlake.sources.workspace import materialize
 
 CUBE_DIMENSIONS = ("year", "region", "category", "customer_type")
 
+# The cube's distinct counts get a task for every so many lines.
+CUBE_LINES_PER_TASK = 500_000
+
 
 def monthly_revenue_trend(sales: DataFrame) -> DataFrame:
     """Each category's monthly revenue against the month before, the year before and the year to date.
@@ -41,12 +45,12 @@ def monthly_revenue_trend(sales: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_per_cell(dated: DataFrame, column: str, name: str) -> DataFrame:
-    """Count a column's distinct values in every cell of the cube.
+def _distinct_per_cell(dated: DataFrame, cells: DataFrame, column: str, name: str, tasks: int) -> DataFrame:
+    """Count a column's distinct values in every cell of the cube, given the numbers of the finest ``cells``.
 
-    ``cube`` would shuffle each value sixteen times. Here a value's finest cells, which cannot outnumber
-    the cube's own, are brought together once. They are rolled up and made distinct within that task,
-    and only counts are shuffled from there.
+    ``cube`` would make sixteen rows of each value. Here a value's finest cells, which cannot outnumber
+    the cube's own, are brought together once. Values with the same set of cells count in the same places,
+    so each set is rolled up only once, and weighs as much as it has values.
     """
     rolled_up = F.col("rolled_up")
     subsets = 2 ** len(CUBE_DIMENSIONS)
@@ -54,13 +58,23 @@ def _distinct_per_cell(dated: DataFrame, column: str, name: str) -> DataFrame:
         F.when(rolled_up.bitwiseAND(subsets >> place) == 0, F.col(dimension)).alias(dimension)
         for place, dimension in enumerate(CUBE_DIMENSIONS, start=1)
     ]
-    finest = dated.select(column, *CUBE_DIMENSIONS).dropna(subset=column).distinct().repartition(column)
+    finest = lookup(dated.dropna(subset=column), cells, CUBE_DIMENSIONS).select(column, "_cell").distinct()
+    sets = (
+        finest.repartition(tasks, column)
+        .groupBy(column)
+        .agg(F.sort_array(F.collect_list("_cell")).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("weight"))
+    )
+    numbered = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
+    members = numbered.repartition(tasks, "set_no").select("set_no", "weight", F.explode("cells").alias("_cell"))
     return (
-        finest.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(subsets - 1))))
-        .select(column, rolled_up, *cell)
+        lookup(members, cells, ["_cell"])
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(subsets - 1))))
+        .select("set_no", "weight", rolled_up, *cell)
         .distinct()
         .groupBy(rolled_up, *CUBE_DIMENSIONS)
-        .agg(F.count("*").alias(name))
+        .agg(F.sum("weight").alias(name))
     )
 
 
@@ -73,14 +87,17 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     """
     dated = filter_dated(sales)
     sums = [F.sum(name).alias(name) for name in ("lines", "units", "cents")]
-    cube = (
+    finest = materialize(
         dated.groupBy(*CUBE_DIMENSIONS)
         .agg(F.count("*").alias("lines"), units(), revenue_cents().alias("cents"))
-        .cube(*CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+        .withColumn("_cell", F.monotonically_increasing_id())
     )
+    cells = broadcast_or_merge(finest.select(*CUBE_DIMENSIONS, "_cell"))
+    lines = finest.agg(sum_or_zero("lines")).first()[0]
+    tasks = max(lines // CUBE_LINES_PER_TASK, sales.sparkSession.sparkContext.defaultParallelism)
+    cube = finest.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
     for column, name in (("order_id", "orders"), ("customer_id", "customers")):
-        cube = cube.unionByName(_distinct_per_cell(dated, column, name), allowMissingColumns=True)
+        cube = cube.unionByName(_distinct_per_cell(dated, cells, column, name, tasks), allowMissingColumns=True)
     return cube.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
         *[sum_or_zero(name).alias(name) for name in ("lines", "orders", "customers", "units")],
         to_amount(F.sum("cents")).alias("revenue"),

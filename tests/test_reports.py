@@ -15,6 +15,7 @@ from depotlake.operators import itemsets
 from depotlake.reports import baskets, customers, estimates, revenue
 from tests.compare import assert_same_rows
 from tests.rows import INF, NAN, sale, sales
+from tests.work import recorded_work
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,15 @@ def test_the_cube_equals_sparks_own(spark, lines):
     assert_same_rows(revenue.sales_cube(history), [(row[-1], *row[:-1]) for row in expected])
 
 
+def test_orders_in_the_same_cells_are_rolled_up_only_once(spark, tmp_path):
+    order_ids = spark.range(5000).select(F.col("id").cast("string").alias("order_id"))
+    history = order_ids.crossJoin(sales(spark, sale(), sale(category=None)).drop("order_id"))
+    with recorded_work(spark, tmp_path) as work:
+        cube = revenue.sales_cube(history).collect()
+    assert [(row.orders, row.customers) for row in cube] == [(5000, 1)] * 24
+    assert work.most_rows <= 10_000
+
+
 def test_the_trend_follows_the_calendar_and_not_the_rows(spark):
     months = [(2024, 1, 8.0), (2024, 12, 2.0), (2025, 1, 10.0), (2025, 3, 1.0), (2025, 13, 99.0)]
     trend = revenue.monthly_revenue_trend(sales(spark, *[sale(year=y, month=m, totalprice=t) for y, m, t in months]))
