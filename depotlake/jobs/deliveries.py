@@ -18,10 +18,12 @@ from depotlake.sources.workspace import materialize
 
 WITHDRAWN_FOLDER = "withdrawn_rows"
 
+_LINE_NOTES = ("line_id", "delivery_id", "received_at", *UNDATED_NOTES)
+
 
 def clean_deliveries(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """The sales columns of each line, with its ids and time and, if it is undated, its date text and the reason."""
-    return clean_sales(raw, date_formats, keep=["line_id", "delivery_id", "received_at", *UNDATED_NOTES])
+    return clean_sales(raw, date_formats, keep=_LINE_NOTES)
 
 
 def append_sales(
@@ -53,17 +55,6 @@ def quarantine_undated(raw: DataFrame, quarantine: str, date_formats: Sequence[s
     return append_if_any(filter_undated(clean_deliveries(raw, date_formats)), quarantine, skip_stored=True)
 
 
-def _current_lines(raw: DataFrame) -> DataFrame:
-    """Each order's lines in its latest delivery, and all lines without an order id."""
-    latest = (
-        raw.dropna(subset="order_id")
-        .groupBy("order_id")
-        .agg(F.max(F.struct("received_at", "delivery_id"))["delivery_id"].alias("latest"))
-    )
-    is_current = F.isnull("order_id") | (F.col("delivery_id") == F.col("latest"))
-    return lookup(raw, latest, ["order_id"], "left").where(is_current).drop("latest")
-
-
 def upsert_resent_orders(lake: SalesLake, raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Change:
     """Merge deliveries by order: the latest delivery of an order replaces its stored rows in any month.
 
@@ -72,20 +63,29 @@ def upsert_resent_orders(lake: SalesLake, raw: DataFrame, date_formats: Sequence
     rows are stored with the ``origin`` ``replaced`` or ``inserted``. A rerun recognises its own rows, by
     delivery or, without an order id, by line, and so ends in the same lake.
     """
-    lines = materialize(clean_deliveries(_current_lines(raw), date_formats))
     order_or_line = ["order_id", F.when(F.isnull("order_id"), F.col("line_id"))]
     arrival = F.max(F.struct("received_at", "delivery_id"))
+    offered = raw.dropna(subset="order_id").groupBy("order_id").agg(arrival.alias("offered"))
 
     def newest(stored: DataFrame) -> DataFrame:
         was_inserted = F.bool_and(F.col("origin").eqNullSafe("inserted")).alias("was_inserted")
         known = stored.groupBy("order_id").agg(was_inserted, arrival.alias("stored"))
-        known = known.join(lines.groupBy("order_id").agg(arrival.alias("offered")), "order_id")
-        known = materialize(known.withColumn("outdated", F.col("offered") < F.col("stored")))
-        own_insert = F.col("was_inserted") & (F.col("stored.delivery_id") == F.col("delivery_id"))
+        latest = F.col("offered.delivery_id")
+        own_insert = F.col("was_inserted") & (F.col("stored.delivery_id") == latest)
         origin = F.when(F.isnull("was_inserted") | own_insert, "inserted").otherwise("replaced")
-        winners = lookup(lines, known, ["order_id"], "left").where(~F.col("outdated").eqNullSafe(True))
-        staying = lookup(stored, broadcast_if_small(known.where("outdated")), ["order_id"], "left_semi")
-        return staying.unionByName(winners.select(*lines.columns, origin.alias("origin")), allowMissingColumns=True)
+        outdated = (F.col("offered") < F.col("stored")).eqNullSafe(True)
+        # Everything is decided per order first, so that the lines take part in one join only.
+        orders = materialize(
+            offered.where(latest.isNotNull())
+            .join(known, "order_id", "left")
+            .select("order_id", latest.alias("_latest"), outdated.alias("_outdated"), origin.alias("origin"))
+        )
+        wins = F.isnull("order_id") | ((F.col("delivery_id") == F.col("_latest")) & ~F.col("_outdated"))
+        winners = lookup(raw.drop("origin"), orders.hint("merge"), ["order_id"], "left").where(wins)
+        winners = winners.drop("_latest", "_outdated").withColumn("origin", F.coalesce("origin", F.lit("inserted")))
+        lines = materialize(clean_sales(winners, date_formats, keep=[*_LINE_NOTES, "origin"]))
+        staying = broadcast_if_small(orders.where("_outdated").select("order_id"))
+        return lookup(stored, staying, ["order_id"], "left_semi").unionByName(lines, allowMissingColumns=True)
 
     return lake.merge(raw, order_or_line, newest)
 

@@ -29,6 +29,7 @@ from depotlake.operators.joins import fits_broadcast, lookup
 from depotlake.operators.routing import cluster_by_partition, has_keys, route_counts
 from depotlake.session import batched_listing, default_settings
 from depotlake.sources import storage
+from depotlake.sources.marks import RowMarks, matching_places
 from depotlake.sources.tables import no_rows
 from depotlake.sources.workspace import cached
 
@@ -167,7 +168,8 @@ class PartitionedTable:
         Their place is taken by ``changes``, or by what ``combine`` makes of the replaced rows. Only the
         files that hold such a row are rewritten. To find them, just the ``on`` columns are read: only in
         row groups whose range of the first one overlaps that of the changes, and, if they include partition
-        keys, only in the partitions that the changes name.
+        keys, only in the partitions that the changes name. If the changes have too many keys to broadcast,
+        those columns are shuffled once, and the rows that match are from then on known by their places.
         """
         if combine is None:
             with cached(changes):
@@ -181,20 +183,28 @@ class PartitionedTable:
         with cached(changes.withColumns(match).select(*match).distinct()) as keys:
             folders = [key for key, column in zip(match, on) if isinstance(column, str) and column in self.keys]
             broadcast, in_range = _measure_keys(keys, folders)
-            wanted = F.broadcast(keys) if broadcast else keys
-
-            def compared(files: Collection[str], how: str) -> DataFrame:
-                return lookup(self.read(files).withColumns(match), wanted, [*match], how).drop(*match)
-
-            found = files_of(lookup(self.locate().withColumns(match).where(in_range), wanted, [*match], "left_semi"))
-            rows = self._as_added(combine(compared(found, "left_semi")))
+            candidates = self.locate().withColumns(match).where(in_range)
+            if broadcast:
+                marks = None
+                found = files_of(lookup(candidates, F.broadcast(keys), [*match], "left_semi"))
+            else:
+                marks = RowMarks(matching_places(candidates, keys, [*match]))
+                found, broadcast = files_of(marks.blocks), marks.broadcast
+
+            def stored(files: Collection[str], replaced: bool) -> DataFrame:
+                if marks:
+                    return marks.pick(self.locate(files), marked=replaced).drop(*PLACE_COLUMNS)
+                how = "left_semi" if replaced else "left_anti"
+                return lookup(self.read(files).withColumns(match), F.broadcast(keys), [*match], how).drop(*match)
+
+            rows = self._as_added(combine(stored(found, replaced=True)))
             # After a broadcast join, what stays of a file is still together and needs no shuffle.
             in_place = {file for file, size in found.items() if broadcast and size >= SMALL_FILE_BYTES}
             if others := found.keys() - in_place:
-                rows = compared(others, "left_anti").unionByName(rows, allowMissingColumns=True)
+                rows = stored(others, replaced=False).unionByName(rows, allowMissingColumns=True)
             rows = cluster_by_partition(rows, self.keys)
             if in_place:
-                rows = compared(in_place, "left_anti").unionByName(rows, allowMissingColumns=True)
+                rows = stored(in_place, replaced=False).unionByName(rows, allowMissingColumns=True)
             return self.rewrite(found, rows, name, clustered=True)
 
     def update(
