@@ -14,6 +14,7 @@ from depotlake.quality.rows import median_prices
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
 from depotlake.sources.catalog import Month
 from depotlake.sources.lake import SalesLake
+from depotlake.sources.marks import RowMarks, matching_places
 from depotlake.sources.partitioned import PLACE_COLUMNS, Change, files_of
 from depotlake.sources.tables import append_if_any, small_table
 from depotlake.sources.workspace import materialize
@@ -37,7 +38,11 @@ def _repeated_rows(stored: DataFrame) -> DataFrame:
     """
     hashed = stored.withColumn("hash", F.xxhash64(*SALES_COLUMNS))
     reloaded = hashed.groupBy("hash").agg((F.min("loaded_at") < F.max("loaded_at")).alias("again")).where("again")
-    suspects = materialize(lookup(hashed, lookup_table(reloaded.select("hash")), ["hash"], "left_semi"))
+    hashes = materialize(reloaded.select("hash"))
+    if is_small(hashes):
+        suspects = materialize(lookup(hashed, F.broadcast(hashes), ["hash"], "left_semi"))
+    else:
+        suspects = materialize(RowMarks(matching_places(hashed, hashes, ["hash"])).pick(stored, marked=True))
     first_loads = suspects.groupBy(*SALES_COLUMNS).agg(F.min("loaded_at").alias("first_load"))
     later = lookup(suspects, first_loads, SALES_COLUMNS).where(F.col("loaded_at") > F.col("first_load"))
     return later.select(*stored.columns)
@@ -54,10 +59,9 @@ def remove_doubled_loads(lake: SalesLake) -> DataFrame:
     repeats = materialize(_repeated_rows(lake.locate()))
     removed = append_if_any(repeats.drop(*PLACE_COLUMNS), lake.side_folder(REMOVED_FOLDER), skip_stored=True)
     if files := files_of(repeats):
-        places = repeats.select("file", "row_no")
-        in_place = is_small(places)
-        kept = lake.locate(files).join(F.broadcast(places) if in_place else places, places.columns, "left_anti")
-        lake.rewrite(files, kept.drop(*PLACE_COLUMNS), clustered=in_place)
+        marks = RowMarks(repeats)
+        kept = marks.pick(lake.locate(files), marked=False)
+        lake.rewrite(files, kept.drop(*PLACE_COLUMNS), clustered=marks.broadcast)
     return removed
 
 

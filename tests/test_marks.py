@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlake.jobs import deliveries
+from depotlake.jobs import deliveries, repair
 from depotlake.operators import joins
 from depotlake.sources.marks import RowMarks, matching_places
 from tests.compare import assert_same_rows
@@ -49,3 +49,16 @@ def test_a_merge_of_many_orders_does_not_shuffle_the_rows_that_stay(spark, lake,
 
     deliveries.upsert_resent_orders(lake, raw)
     assert_same_rows(lake.read().groupBy("origin").count(), expected)
+
+
+def test_removing_many_doubled_rows_does_not_shuffle_the_rows_that_stay(spark, lake, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", BROADCAST_BYTES)
+    first_load = wide_orders(spark).unionByName(sales(spark, sale(None, order_id="0"), sale(None, order_id="0")))
+    again = first_load.where("order_id % 20 = 0").withColumn("loaded_at", F.expr("loaded_at + INTERVAL 1 HOUR"))
+    lake.append(first_load.union(again))
+
+    with recorded_work(spark, tmp_path) as work:
+        removed = repair.remove_doubled_loads(lake)
+    assert_same_rows(lake.read().select(*first_load.columns), first_load)
+    assert_same_rows(removed.select(*again.columns), again)
+    assert work.shuffled_bytes < ORDERS * PRODUCT_BYTES / 2
