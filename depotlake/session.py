@@ -5,6 +5,9 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A writing task keeps a file open for up to this many folders. Only if it meets more does it sort its remaining rows.
+MAX_OPEN_FILES = 64
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
@@ -47,3 +50,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, list many folders with two tasks per core. By default Spark starts one per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
+def unsorted_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, a partitioned write hands each row straight to the file of its folder.
+
+    By default a task first sorts all its rows by folder, unpacked, even if they all go to the same one.
+    """
+    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)})

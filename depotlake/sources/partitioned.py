@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from depotlake.operators.joins import fits_broadcast, lookup
 from depotlake.operators.routing import cluster_by_partition, has_keys, route_counts
-from depotlake.session import batched_listing, default_settings
+from depotlake.session import batched_listing, default_settings, unsorted_writing
 from depotlake.sources import storage
 from depotlake.sources.marks import RowMarks, matching_places
 from depotlake.sources.tables import no_rows
@@ -298,7 +298,7 @@ class PartitionedTable:
             raise ValueError(f"Columns that do not fit the table at {self.path}: {foreign}")
         by_key = storage.join(staging, "keyed")
         side = storage.join(staging, "keyless")
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS), unsorted_writing(rows.sparkSession):
             rows.write.partitionBy(*self.keys).parquet(by_key, compression="snappy")
         files = storage.find(self.spark, by_key, "*/" * len(self.keys) + "part-*")
         if keyless := [file for file in files if _NULL_FOLDER in file]:
