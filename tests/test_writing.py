@@ -12,6 +12,7 @@ from tests.work import recorded_work
 
 RUNS = [
     loading.append_sales,
+    maintenance.date_rows_by_order,
 ]
 
 
