@@ -13,6 +13,7 @@ from tests.work import recorded_work
 RUNS = [
     loading.append_sales,
     maintenance.date_rows_by_order,
+    loading.query_sales,
 ]
 
 
