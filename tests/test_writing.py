@@ -14,6 +14,7 @@ RUNS = [
     loading.append_sales,
     maintenance.date_rows_by_order,
     loading.query_sales,
+    maintenance.refresh_monthly_summary,
 ]
 
 
