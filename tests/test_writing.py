@@ -15,6 +15,7 @@ RUNS = [
     maintenance.date_rows_by_order,
     loading.query_sales,
     maintenance.refresh_monthly_summary,
+    maintenance.repair_catalog,
 ]
 
 
