@@ -16,6 +16,7 @@ RUNS = [
     loading.query_sales,
     maintenance.refresh_monthly_summary,
     maintenance.repair_catalog,
+    loading.scan_month,
 ]
 
 
