@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotlake.operators.routing import has_keys
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS, SALES_SCHEMA, UNDATED_FOLDER
+from depotlake.session import unsorted_writing
 from depotlake.sources import storage
 from depotlake.sources.lake import SalesLake
 
@@ -41,11 +42,12 @@ def _sizes(located: DataFrame, kind: str) -> DataFrame:
 def export_sales_csv(lake: SalesLake, folder: str) -> DataFrame:
     """Write the sales columns of all rows below a new folder, in ``period=2025-05`` and ``period=no_date``.
 
-    Nothing is shuffled. Returns, per ``period``, the rows and bytes of the CSV files and of the Parquet files.
+    No row is shuffled or sorted. Returns, per ``period``, the rows and bytes of the CSV and of the Parquet files.
     """
     stored = lake.locate()
     writer = stored.select(*SALES_COLUMNS, _period()).write.partitionBy("period")
-    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    with unsorted_writing(lake.spark):
+        writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
     places = "_metadata.file_path AS file", "_metadata.file_size AS file_bytes"
     exported = read_export(lake.spark, folder).selectExpr(*PARTITION_KEYS, *places)
     return _sizes(stored, "parquet").join(_sizes(exported, "csv"), "period", "full")

@@ -17,6 +17,7 @@ RUNS = [
     maintenance.refresh_monthly_summary,
     maintenance.repair_catalog,
     loading.scan_month,
+    maintenance.export_sales_csv,
 ]
 
 
