@@ -160,7 +160,10 @@ def write_csv_files(lines: DataFrame, files: DataFrame, max_lines: int = MAX_LIN
     sizes = files.select("upload_id", "path").join(lines.groupBy("upload_id").count(), "upload_id", "left")
     targets = lookup_table(sizes.withColumn("in_pieces", F.col("count") > max_lines))
     text = lines.join(targets, "upload_id").unionByName(targets.where(F.isnull("count")), allowMissingColumns=True)
-    dealt = text.repartitionByRange("upload_id", F.when(F.col("in_pieces"), F.col("line_no")))
+    # A task sorts its lines, so their number and not the session's partitions decides how many tasks there are.
+    total = targets.agg(F.sum("count")).first()[0] or 0
+    tasks = max(math.ceil(total / max_lines), lines.sparkSession.sparkContext.defaultParallelism)
+    dealt = text.repartitionByRange(tasks, "upload_id", F.when(F.col("in_pieces"), F.col("line_no")))
     piece = F.when(F.col("in_pieces"), F.format_string(f"{PIECES_SUFFIX}/%010d", F.spark_partition_id()))
     placed = dealt.sortWithinPartitions("upload_id", "line_no").select(
         "upload_id",

@@ -274,6 +274,16 @@ def test_uploads_restored_in_pieces_load_and_are_reported_like_the_originals(spa
     assert_same_rows(lake.read().select(*SALES_COLUMNS), parse_lines(lines, "upload_id").rows.select(*SALES_COLUMNS))
 
 
+def test_more_lines_are_restored_by_more_tasks_and_not_by_larger_ones(spark, tmp_path):
+    lines = ["Order_ID", *[f"ORD{i}" for i in range(199)]]
+    files = small_table(spark, [(1, str(tmp_path / "1.csv"))], "upload_id long, path string")
+    write_csv_files(upload_lines(spark, {1: lines}), files, max_lines=20)
+
+    pieces = [piece.read_text().splitlines() for piece in sorted(tmp_path.glob("1.csv.in-pieces/*"))]
+    assert [line for piece in pieces for line in piece] == lines
+    assert max(map(len, pieces)) <= 25
+
+
 def test_every_key_has_its_own_safe_name_and_can_be_read_from_it(spark):
     keys = ["a", "a/b", "../a", "_a", "a b", "a+b", "a%20b", "10:00", "x[1]=", "", "ä" * 400]
     names = apply(spark, stored_name, [f"s3://b/{key}" for key in keys])
