@@ -18,6 +18,7 @@ RUNS = [
     maintenance.repair_catalog,
     loading.scan_month,
     maintenance.export_sales_csv,
+    maintenance.unify_labels,
 ]
 
 
