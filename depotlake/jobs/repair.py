@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.numbers import line_total, round_total
-from depotlake.operators.joins import is_small, lookup, lookup_table
+from depotlake.operators.joins import broadcast_or_hash, is_small, lookup, lookup_table
 from depotlake.operators.routing import has_keys
 from depotlake.quality.dates import RECOVERY_FORMATS, possible_dates
 from depotlake.quality.products import label_variants
 from depotlake.quality.rows import median_prices
 from depotlake.schema import PARTITION_KEYS, SALES_COLUMNS
+from depotlake.session import enough_tasks
 from depotlake.sources.catalog import Month
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.marks import RowMarks, matching_places
@@ -87,21 +88,25 @@ def date_rows_by_order(lake: SalesLake) -> Change:
     """Give undated rows the date of their order, where its other lines agree on one, and move them to that month.
 
     This reaches rows whose own date text is lost or beyond repair. Moved rows get the ``origin``
-    ``dated_by_order``. Only files of the undated folder are rewritten.
+    ``dated_by_order``. Only files of the undated folder are rewritten, and tasks hold only the orders
+    that have an undated row, never the lake's lines.
     """
     lake.recover()
-    incomplete = lookup_table(lake.read_keyless().select("order_id").dropna().distinct())
-    agreed = lookup_table(
-        lookup(lake.read(), incomplete, ["order_id"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.when(F.min("order_date") == F.max("order_date"), F.min("order_date")).alias("agreed_date"))
-        .dropna()
-    )
-    return lake.update(
-        lambda rows: lookup(rows, agreed, ["order_id"], "left"),
-        where=~has_keys() & F.isnotnull("agreed_date"),
-        values={**_dated(F.col("agreed_date")), "origin": F.lit(DATED_BY_ORDER)},
-    )
+    undated = lake.read_keyless()
+    with enough_tasks(undated):
+        incomplete = broadcast_or_hash(materialize(undated.select("order_id").dropna().distinct()))
+        dates = (
+            lookup(lake.read(), incomplete, ["order_id"], "left_semi")
+            .groupBy("order_id")
+            .agg(F.when(F.min("order_date") == F.max("order_date"), F.min("order_date")).alias("agreed_date"))
+            .dropna()
+        )
+        agreed = broadcast_or_hash(materialize(dates))
+        return lake.update(
+            lambda rows: lookup(rows, agreed, ["order_id"], "left"),
+            where=~has_keys() & F.isnotnull("agreed_date"),
+            values={**_dated(F.col("agreed_date")), "origin": F.lit(DATED_BY_ORDER)},
+        )
 
 
 def correct_hundredfold_prices(lake: SalesLake, tolerance: float = 2) -> Change:

@@ -50,6 +50,14 @@ def broadcast_or_merge(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if is_small(table) else "merge")
 
 
+def broadcast_or_hash(table: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, but if the table does not fit, each task of the join holds its share of it.
+
+    The rows of the other side then pass through unsorted. A share cannot spill, so join within ``enough_tasks``.
+    """
+    return table.hint("broadcast" if is_small(table) else "shuffle_hash")
+
+
 def lookup_table(table: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once and broadcast it if it fits.
 

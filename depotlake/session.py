@@ -1,13 +1,17 @@
 """Spark sessions for the command line, and settings that last for one step."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A writing task keeps a file open for up to this many folders. Only if it meets more does it sort its remaining rows.
 MAX_OPEN_FILES = 64
 
+# A task that keeps a key per row in memory gets about this many rows, which is a few hundred megabytes.
+ROWS_PER_TASK = 2_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
@@ -52,6 +56,17 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
+def tasks_for(rows: DataFrame, at_least: int) -> int:
+    """Count stored rows, and tell how many tasks they need for none to get more than about ``ROWS_PER_TASK``."""
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), at_least)
+
+
+def enough_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within a block, shuffles have more tasks than the session's if these stored rows need more."""
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    return temporary_settings(spark, {setting: str(tasks_for(rows, int(spark.conf.get(setting))))})
+
+
 def unsorted_writing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, a partitioned write hands each row straight to the file of its folder.
 

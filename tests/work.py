@@ -40,6 +40,11 @@ class Work:
         steps = [step["simpleString"] for write in writes for step in _nodes(write, down_to=("Exchange", "Join"))]
         return any(step.startswith(("Sort [year#", "Sort [period#")) for step in steps)
 
+    def sorted_by(self, column: str) -> bool:
+        """Whether any plan sorts by a column, be it for a join."""
+        nodes = [node for event in self.events if "sparkPlanInfo" in event for node in _nodes(event["sparkPlanInfo"])]
+        return any(node["nodeName"] == "Sort" and f"{column}#" in node["simpleString"] for node in nodes)
+
 
 @contextmanager
 def recorded_work(spark: SparkSession, tmp_path: Path) -> Iterator[Work]:
