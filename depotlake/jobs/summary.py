@@ -4,10 +4,12 @@ import hashlib
 import posixpath
 from collections.abc import Collection
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlake.functions.money import revenue
 from depotlake.schema import PARTITION_KEYS
+from depotlake.session import tasks_for
 from depotlake.sources.lake import SalesLake
 from depotlake.sources.partitioned import KEYLESS, Partition, PartitionedTable
 from depotlake.sources.tables import small_table
@@ -42,6 +44,21 @@ def stale_months(lake: SalesLake) -> set[Partition]:
     return {month for month, _ in summarised ^ _fingerprints(lake).items()}
 
 
+def _summarise(lines: DataFrame) -> DataFrame:
+    """The summary's figures of stored lines.
+
+    Counting distinct customers keeps every pair of group and customer in memory. The lines are therefore first
+    dealt by that pair to a number of tasks that follows their count, and that a write cannot combine into fewer.
+    """
+    group = [*PARTITION_KEYS, "region", "category"]
+    tasks = tasks_for(lines, lines.sparkSession.sparkContext.defaultParallelism)
+    return (
+        lines.repartition(tasks, *group, "customer_id")
+        .groupBy(*group)
+        .agg(F.count("*").alias("lines"), F.count_distinct("customer_id").alias("customers"), revenue())
+    )
+
+
 def refresh_monthly_summary(lake: SalesLake, months: Collection[Partition] | None = None) -> PartitionedTable:
     """Summarise the given months afresh, or else the stale ones, and leave the others' files alone.
 
@@ -55,12 +72,8 @@ def refresh_monthly_summary(lake: SalesLake, months: Collection[Partition] | Non
     if not months:
         return summary
     fingerprints = [(*month, fingerprint) for month, fingerprint in _fingerprints(lake, months).items()]
-    figures = (
-        lake.read_keyed()
-        .where(lake.within(months))
-        .groupBy(*PARTITION_KEYS, "region", "category")
-        .agg(F.count("*").alias("lines"), F.count_distinct("customer_id").alias("customers"), revenue())
-        .join(small_table(lake.spark, fingerprints, "year int, month int, fingerprint string"), list(PARTITION_KEYS))
+    figures = _summarise(lake.read_keyed().where(lake.within(months))).join(
+        small_table(lake.spark, fingerprints, "year int, month int, fingerprint string"), list(PARTITION_KEYS)
     )
     summary.rewrite([file for files in summary.files(months).values() for file in files], figures)
     return summary

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from depotlake import session
-from depotlake.jobs import repair
+from depotlake.jobs import repair, summary
 from depotlake.operators import joins
 from tests.compare import assert_same_rows
 from tests.rows import sale, sales
@@ -40,3 +40,13 @@ def test_dating_many_orders_does_not_sort_the_lake(spark, lake, monkeypatch, tmp
         [("agreed", 5, repair.DATED_BY_ORDER), *[(*row, None) for row in stayed]],
     )
     assert not work.sorted_by("order_id")
+
+
+def test_a_summary_spreads_the_customers_of_one_group_over_small_tasks(spark, lake, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    lines = [sale(customer_id=f"CUS{number % 3000}") for number in range(4000)]
+    lake.append(sales(spark, *lines, sale(customer_id=None)))
+    with recorded_work(spark, tmp_path) as work:
+        stored = summary.refresh_monthly_summary(lake)
+    assert_same_rows(stored.read().select("lines", "customers", "revenue"), [(4001, 3000, 40010.0)])
+    assert work.most_shuffled_rows < 300

@@ -31,6 +31,12 @@ class Work:
         figures = [one for event in self.events for one in event.get("Stage Info", {}).get("Accumulables", [])]
         return max(int(one["Value"]) for one in figures if one["Name"] == "number of output rows")
 
+    @property
+    def most_shuffled_rows(self) -> int:
+        """The most rows that any one task took from a shuffle."""
+        tasks = [event["Task Metrics"] for event in self.events if "Task Metrics" in event]
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
     @property
     def sorted_to_write(self) -> bool:
         """Whether a task sorted the rows that it wrote by their folders. The sorts of a join do not count."""
