@@ -142,24 +142,30 @@ def unify_labels(lake: SalesLake, columns: Sequence[str] = LABEL_COLUMNS) -> Cha
     """Give labels that differ only in case, spacing or Unicode form their commonest spelling.
 
     Reports compare text exactly, so ``north`` would otherwise show as a region of its own. Misspelt
-    labels stay: one letter is all that tells ``B2B`` from ``B2C``.
+    labels stay: one letter is all that tells ``B2B`` from ``B2C``. Rows are shuffled only by a column
+    that has too many variants to broadcast, and even then a task holds just its share of the variants.
     """
     lake.recover()
-    variants = lookup_table(label_variants(lake.read(), columns))
+    variants = materialize(label_variants(lake.read(), columns))
     usual = {column: f"usual_{column}" for column in columns}
+    all_small = is_small(variants)
+    spellings = {}
+    for column, name in usual.items():
+        own = variants.where(F.col("column_name") == column).select("label", "usual").toDF(column, name)
+        spellings[column] = F.broadcast(own) if all_small else broadcast_or_hash(own)
 
     def with_usual(rows: DataFrame) -> DataFrame:
-        for column, name in usual.items():
-            own = variants.where(F.col("column_name") == column).select("label", "usual").toDF(column, name)
+        for column, own in spellings.items():
             rows = lookup(rows, own, [column], "left")
         return rows
 
-    return lake.update(
-        with_usual,
-        where=F.coalesce(*usual.values()).isNotNull(),
-        values={column: F.coalesce(name, column) for column, name in usual.items()},
-        in_place=is_small(variants),
-    )
+    with enough_tasks(variants):
+        return lake.update(
+            with_usual,
+            where=F.coalesce(*usual.values()).isNotNull(),
+            values={column: F.coalesce(name, column) for column, name in usual.items()},
+            in_place=all_small,
+        )
 
 
 def repair_catalog(lake: SalesLake, spellings: Mapping[Month, str] | None = None) -> DataFrame:

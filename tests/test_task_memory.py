@@ -50,3 +50,15 @@ def test_a_summary_spreads_the_customers_of_one_group_over_small_tasks(spark, la
         stored = summary.refresh_monthly_summary(lake)
     assert_same_rows(stored.read().select("lines", "customers", "revenue"), [(4001, 3000, 40010.0)])
     assert work.most_shuffled_rows < 300
+
+
+def test_unifying_many_labels_does_not_sort_the_lake(spark, lake, monkeypatch, tmp_path, measured_broadcasts_only):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
+    usual = [sale(product=f"Cola {number}") for number in range(20)]
+    variants = [sale(product=f"COLA {number}", region="north") for number in range(20)]
+    lake.append(sales(spark, *usual * 2, *variants, sale(product=None)))
+    with recorded_work(spark, tmp_path) as work:
+        repair.unify_labels(lake)
+    expected = sales(spark, *usual * 3, sale(product=None))
+    assert_same_rows(lake.read().select(*expected.columns), expected)
+    assert not any(map(work.sorted_by, repair.LABEL_COLUMNS))
